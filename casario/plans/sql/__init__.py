@@ -1,0 +1,20 @@
+"""The table queries stated plainly in DuckDB SQL, without regard for scale. Tests compare the Spark jobs with them.
+
+The input tables are expected as views under their own names. A file whose first line is ``-- uses: a, b`` can also read
+the results of ``a.sql`` and ``b.sql`` under those names.
+"""
+
+from importlib import resources
+
+_USES = "-- uses:"
+
+
+def plain_sql(name: str) -> str:
+    """The statement in ``<name>.sql``, together with those that it uses."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    first_line, _, rest = text.partition("\n")
+    if not first_line.startswith(_USES):
+        return text
+    used = [other.strip() for other in first_line.removeprefix(_USES).split(",")]
+    definitions = ",\n".join(f"{other} AS MATERIALIZED (\n{plain_sql(other)})" for other in used)
+    return f"WITH {definitions}\nSELECT * FROM (\n{rest})\n"
