@@ -7,7 +7,6 @@ formatting tags and cut input. It does not move misplaced content out of tables,
 import re
 from html import unescape
 from html.entities import html5 as NAMED_ENTITIES
-from typing import NamedTuple
 
 
 def _names(names: str) -> frozenset[str]:
@@ -15,6 +14,7 @@ def _names(names: str) -> frozenset[str]:
 
 
 # Element categories of the HTML standard.
+_FRAME = _names("html head body")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _HEAD = _names("base link meta noscript script style template title")
 _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
@@ -44,15 +44,21 @@ _IMPLIED_ENDS = {
     "option": ({"option"}, _SPECIAL),
     "button": ({"button"}, _SCOPE),
 }
-
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TOKENS = re.compile(
-    rf"""(?: <((script|style|title|textarea|template|iframe|noembed|noframes|xmp)(?=[\s/>]){_TAG_REST})>
-               ((?:[^<]++|<(?!/\2[\s/>]))*+) (?:</{_TAG_REST}>?)?
-           | <(/?[a-z]{_TAG_REST})>
-           | (<)(?:!--(?:-?>|.*?(?:--!?>|\Z)) | /?[a-z].* | [!?/](?!(?<=/)\Z)[^>]*+>?)
-           | \A
-         ) ((?:[^<]++|<(?![a-z!?]|/.))*+)""",
+# Start tags that need more thought than being nested in the current element.
+_IRREGULAR = _FRAME | _TABLE_PARTS | _HEADINGS | _IMPLIED_ENDS.keys() | {"a"}
+
+# Browsers stop nesting at this depth. It also bounds every search among the open elements.
+_MAX_DEPTH = 512
+
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_MARKUP = re.compile(
+    rf"""<(?: ((script|style|title|textarea|template|iframe|noembed|noframes|xmp)(?=[\s/>]){_TAG_REST})>
+              ((?:[^<]++|<(?!/\2[\s/>]))*+) (?:</{_TAG_REST}>?)?  # an element whose content is not markup
+            | (/?[a-z]{_TAG_REST})>                               # any other tag
+            | !--(?:-?>|.*?(?:--!?>|\Z))                          # a comment
+            | /?[a-z].*                                           # a tag that is cut off
+            | (?:[!?]|/(?!\Z))[^>]*+>?                            # a declaration
+          )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
@@ -60,29 +66,39 @@ _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
 
-class Tag(NamedTuple):
-    name: str
-    is_end: bool
-    self_closing: bool
-    attributes: dict[str, str]
-    classes: frozenset[str]
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses numbers with thousands of digits. Eight are enough to be beyond Unicode.
+        return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
 def _attribute_entity(match: re.Match) -> str:
     """Attributes decode only whole entity names, which keeps ``?a=1&copy=2`` intact."""
-    return unescape(match[0]) if match[1].startswith("#") else NAMED_ENTITIES.get(match[1], match[0])
+    return _decoded(match[0]) if match[1].startswith("#") else NAMED_ENTITIES.get(match[1], match[0])
+
+
+class Tag:
+    """A start or end tag, from the text between its angle brackets."""
+
+    __slots__ = ("name", "is_end", "self_closing", "attributes", "classes")
+
+    def __init__(self, source: str):
+        name = _TAG_NAME.match(source)
+        self.name = name[1].lower()
+        self.is_end, self.self_closing = source[0] == "/", source[-1] == "/"
+        self.attributes: dict[str, str] = {}
+        for key, *value in _ATTRIBUTE.findall(source, name.end()):
+            self.attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(value)))
+        self.classes = frozenset(re.findall(r"[^ \t\n\f\r]+", self.attributes.get("class", "")))
 
 
 class TagCache(dict):
     """Tags by their source text. Pages of one site repeat most tags, so each is taken apart only once."""
 
     def __missing__(self, source: str) -> Tag:
-        name = _TAG_NAME.match(source)
-        attributes: dict[str, str] = {}
-        for key, *value in _ATTRIBUTE.findall(source, name.end()):
-            attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(value)))
-        classes = frozenset(re.findall(r"[^ \t\n\f\r]+", attributes.get("class", "")))
-        tag = self[source] = Tag(name[1].lower(), source[0] == "/", source[-1] == "/", attributes, classes)
+        tag = self[source] = Tag(source)
         return tag
 
 
@@ -109,102 +125,116 @@ class Page:
         self._open = self.elements[:]
         self._open_names = ["html", "head"]
         self._interrupted: list[Tag] = []
-        self._text_owner = None
-
-        source = html.replace("\r\n", "\n").replace("\r", "\n")
-        for raw_tag, _, raw_text, tag_source, comment, text in _TOKENS.findall(source):
-            if tag_source:
-                tag = tags[tag_source]
-                if tag.is_end:
-                    self._end(tag.name)
-                else:
-                    self._start(tag)
-                    text = text.removeprefix("\n") if tag.name == "pre" else text
-            elif raw_tag:
-                self._raw_element(tags[raw_tag], raw_text)
-            elif comment:
-                self._text_owner = None
-            if text:
-                if self._open_names[1] == "head" and text.strip(" \t\n\f"):
-                    self._start(tags["body"])
-                if self._interrupted:
-                    self._resume_formatting()
-                self._add_text((unescape(text) if "&" in text else text).replace("\0", ""))
+        self._read(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
 
     def text(self, element: Element) -> str:
         """All text inside the element."""
         return "".join(self.texts[element.start : element.end])
 
-    def _add_text(self, text: str) -> None:
-        current = self._open[-1]
-        if self._text_owner is current:
-            self.texts[-1] += text
-        elif text:
-            if current.own is None:
-                current.own = len(self.texts)
-            self.texts.append(text)
-            self._text_owner = current
+    def _read(self, html: str) -> None:
+        """The loop over all tags and texts. It runs for every page, so its most common cases call no method."""
+        tags, texts, opened, names = self._tags, self.texts, self._open, self._open_names
+        pieces = iter([None] * _MARKUP.groups + _MARKUP.split(html))
+        text_owner = None
+        for raw_tag, _, raw_text, tag_source, text in zip(pieces, pieces, pieces, pieces, pieces):
+            last_owner, text_owner = text_owner, None
+            if tag_source:
+                tag = tags[tag_source]
+                if not tag.is_end:
+                    self._start(tag)
+                    if tag.name == "pre":
+                        text = text.removeprefix("\n")
+                elif tag.name == names[-1] and len(names) > 2 and not self._interrupted:
+                    names.pop()
+                    opened.pop().end = len(texts)
+                elif not self._end(tag.name):
+                    text_owner = last_owner
+            elif raw_tag:
+                self._raw_element(tags[raw_tag.rstrip("/")], raw_text)
+            if not text:
+                continue
+            if names[1] == "head" and text.strip(" \t\n\f"):
+                self._start(tags["body"])
+            if self._interrupted:
+                self._resume_formatting()
+            if "&" in text:
+                text = _decoded(text)
+            if text_owner is opened[-1]:
+                texts[-1] += text
+            else:
+                text_owner = opened[-1]
+                if text_owner.own is None:
+                    text_owner.own = len(texts)
+                texts.append(text)
 
     def _raw_element(self, tag: Tag, text: str) -> None:
-        self._start(tag._replace(self_closing=False) if tag.self_closing else tag)
+        self._start(tag)
         if tag.name in ("title", "textarea"):
-            self._add_text(unescape(text.removeprefix("\n") if tag.name == "textarea" else text))
-        elif tag.name != "template":
-            self._add_text(text)
+            text = _decoded(text.removeprefix("\n") if tag.name == "textarea" else text)
+        if text and tag.name != "template":
+            self._open[-1].own = len(self.texts)
+            self.texts.append(text)
         self._pop()
 
     def _start(self, tag: Tag) -> None:
         name, names = tag.name, self._open_names
-        if names[1] == "head" and name not in _HEAD and name not in ("html", "head"):
-            self._close_from(1)
-            self._push(self._tags["body"])
-        if name in ("html", "head", "body"):
-            if tag.attributes and name in names:
-                self._open[names.index(name)].tag = tag
+        if (name in _IRREGULAR or names[1] == "head") and not self._make_room(tag):
             return
-        if name in _TABLE_PARTS and "table" not in names:
-            return
-        if name in _IMPLIED_ENDS and (depth := self._find_open(*_IMPLIED_ENDS[name])):
-            self._close_from(depth)
         if name in _BLOCKS:
             if "p" in names and (depth := self._find_open(("p",), _END_BARRIERS["p"])):
                 self._close_from(depth)
-        else:
-            if name == "a" and (self._interrupted or "a" in names):
-                self._end("a")
-            if self._interrupted and name not in _HEAD and name not in _TABLE_PARTS:
-                self._resume_formatting()
+        elif self._interrupted and name not in _HEAD and name not in _TABLE_PARTS:
+            self._resume_formatting()
         self._push(tag)
         if name in _VOID or (tag.self_closing and ("svg" in names or "math" in names)):
             self._pop()
 
-    def _end(self, name: str) -> None:
-        if name in ("html", "head", "body"):
-            return
+    def _make_room(self, tag: Tag) -> bool:
+        """Close the elements that a start tag ends, and tell whether it opens one of its own."""
+        name, names = tag.name, self._open_names
+        if names[1] == "head" and name not in _HEAD and name not in ("html", "head"):
+            self._close_from(1)
+            self._push(self._tags["body"])
+        if name in _FRAME:
+            if tag.attributes and name in names:
+                self._open[names.index(name)].tag = tag
+            return False
+        if name == "a" and (self._interrupted or "a" in names):
+            self._end("a")
+        elif name in _HEADINGS and names[-1] in _HEADINGS:
+            self._pop()
+        elif name in _IMPLIED_ENDS and (depth := self._find_open(*_IMPLIED_ENDS[name])):
+            self._close_from(depth)
+        return name not in _TABLE_PARTS or "table" in names
+
+    def _end(self, name: str) -> bool:
+        """Apply an end tag that does not simply close the current element, and tell whether it had any effect."""
         for tag in reversed(self._interrupted):
             if tag.name == name:
                 self._interrupted.remove(tag)
-                return
-        if self._open_names[-1] == name and name not in _SCOPE:
-            self._pop()
-        elif depth := self._find_open(_HEADINGS if name in _HEADINGS else (name,), _END_BARRIERS.get(name, _SPECIAL)):
+                return False
+        if depth := self._find_open(_HEADINGS if name in _HEADINGS else (name,), _END_BARRIERS.get(name, _SPECIAL)):
             if name in _FORMATTING and not _SPECIAL.isdisjoint(self._open_names[depth:]):
                 # Blocks that were opened inside a formatting element outlive it.
                 self._open[depth + 1].parent = self._open[depth].parent
                 self._pop(depth)
             else:
                 self._close_from(depth)
-        elif name in ("p", "br") and self._open_names[1] == "body":
+            return True
+        if name in ("p", "br") and self._open_names[1] == "body":
             self._push(self._tags[name])
             self._pop()
+            return True
+        return False
 
     def _find_open(self, wanted, barriers) -> int | None:
-        for depth in range(len(self._open_names) - 1, 1, -1):
-            if self._open_names[depth] in wanted:
-                return depth
-            if self._open_names[depth] in barriers:
-                break
-        return None
+        names = self._open_names
+        depth = len(names) - 1
+        while depth > 1 and names[depth] not in wanted:
+            if names[depth] in barriers:
+                return None
+            depth -= 1
+        return depth if depth > 1 else None
 
     def _close_from(self, depth: int) -> None:
         """Close an element and all inside it. Formatting that this cuts short resumes later, up to three alike."""
@@ -221,11 +251,12 @@ class Page:
         self._interrupted.clear()
 
     def _push(self, tag: Tag) -> None:
+        if len(self._open) == _MAX_DEPTH:
+            self._pop()
         element = Element(tag, self._open[-1], len(self.texts))
         self.elements.append(element)
         self._open.append(element)
         self._open_names.append(tag.name)
-        self._text_owner = None
 
     def _pop(self, depth: int = -1) -> Tag:
         del self._open_names[depth]

@@ -1,5 +1,7 @@
 """Result pages: their listing links, their next links, and the walks that searches take through them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ def _origin(site: SiteProfile) -> Column:
     return F.lit(site.origin) if site.origin else url_origin("url")
 
 
-def parse_result_pages(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
-    """The loaded captures with these columns in place of ``html``:
+def parse_result_pages(
+    captures: DataFrame, site: SiteProfile = PORTAL, also: Mapping[str, Selection] | None = None
+) -> DataFrame:
+    """The loaded captures with the selections in ``also`` and these columns in place of ``html``:
 
     - ``hrefs`` and ``links``: one entry per card, as written and as a URL. A card without a link has a null URL.
     - ``next_url`` and ``rule_num``: the next page, and which of the site's rules found it, counted from 1.
@@ -36,7 +40,7 @@ def parse_result_pages(captures: DataFrame, site: SiteProfile = PORTAL) -> DataF
         "next_url": resolve_url(F.coalesce(*map(non_empty, rules), nothing.cast("string")), origin),
         "rule_num": F.coalesce(*matched, nothing.cast("int")),
     }
-    return select_html(loaded(captures), {"hrefs": cards, **rules}).withColumns(columns).drop(*rules)
+    return select_html(loaded(captures), {"hrefs": cards, **rules, **(also or {})}).withColumns(columns).drop(*rules)
 
 
 def standing_pages(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:

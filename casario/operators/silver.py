@@ -88,17 +88,15 @@ def fill_missing_fields(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select("run_id", "listing_id", "scraped_at", *columns, (F.col("_gaps") - gaps).alias("filled"))
 
 
-def parse_titles(listings: DataFrame) -> DataFrame:
-    """Read ``kind``, ``typology``, ``street`` and ``door`` from titles like ``T2 flat for sale in Rua Nova, 8``."""
-    what, where = F.col("what"), F.col("where")
+def with_title_parts(listings: DataFrame) -> DataFrame:
+    """Add ``kind``, ``typology``, ``street`` and ``door`` from titles like ``T2 flat for sale in Rua Nova, 8``."""
+    sides = {"_what": F.regexp_extract("title", _TITLE, 1), "_where": F.regexp_extract("title", _TITLE, 2)}
+    what, where = map(F.col, sides)
     has_door = where.rlike(rf",{SPACE}*+[0-9][^,]*+\z")
-    sides = listings.withColumns(
-        {"what": F.regexp_extract("title", _TITLE, 1), "where": F.regexp_extract("title", _TITLE, 2)}
-    )
-    return sides.select(
-        "listing_id",
-        cleaned(F.lower(F.regexp_replace(what, _TYPOLOGY, ""))).alias("kind"),
-        F.regexp_extract(what, _TYPOLOGY, 1).try_cast("int").alias("typology"),
-        F.when(has_door, values.before_last_comma(where)).otherwise(cleaned(where)).alias("street"),
-        F.when(has_door, values.after_last_comma(where)).alias("door"),
-    )
+    parts = {
+        "kind": cleaned(F.lower(F.regexp_replace(what, _TYPOLOGY, ""))),
+        "typology": F.regexp_extract(what, _TYPOLOGY, 1).try_cast("int"),
+        "street": F.when(has_door, values.before_last_comma(where)).otherwise(cleaned(where)),
+        "door": F.when(has_door, values.after_last_comma(where)),
+    }
+    return listings.withColumns(sides).withColumns(parts).drop(*sides)

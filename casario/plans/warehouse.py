@@ -137,4 +137,4 @@ def listing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dwelling kind, typology, street and door number in each listing's latest title."""
-    return silver.parse_titles(read_latest(spark, data_dir))
+    return silver.with_title_parts(read_latest(spark, data_dir)).select("listing_id", "kind", "typology", "street", "door")

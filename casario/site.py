@@ -54,6 +54,7 @@ class SiteProfile:
 
     :param card: the elements of a result page that each stand for one listing.
     :param card_link: the link inside a card.
+    :param card_price: the price inside a card.
     :param fields: the text fields of a listing page, by column name.
     :param origin: the scheme and host that relative links lead to; ``None`` takes them from each page's own URL.
     :param search_path: the path of a search, from its operation, property type and city slugs.
@@ -67,6 +68,7 @@ class SiteProfile:
     card_link: str
     fields: Mapping[str, TextField]
     origin: str | None = None
+    card_price: str | None = None
     search_path: str = "/en/%s-%s/%s/"
     regular_path: str = "/imovel/"
     development_path: str = "/empreendimento/"
@@ -82,6 +84,7 @@ PORTAL = SiteProfile(
     origin="https://listings.example",
     card="article.item",
     card_link="a.item-link",
+    card_price=".item-price",
     next_links=(
         Selection("li.next a", read="@href"),
         Selection("a.icon-arrow-right-after", read="@href"),
