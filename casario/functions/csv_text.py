@@ -24,7 +24,11 @@ def csv_fields(record: Column | str) -> Column:
 
 
 def csv_value(field: Column) -> Column:
-    """The value of a field: outer quotes removed and inner ones undoubled. Text after the closing quote is kept."""
+    """The value of a field, or null if it is empty. Outer quotes are removed and inner ones undoubled."""
     quoted = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
     inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2))).otherwise(field)
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2)))
+        .otherwise(field)
+    )

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casario.functions.text import SPACE, first_group, first_keyword, literal_pattern
+from casario.functions.text import SPACE, captured, first_group, first_keyword, literal_pattern
 from casario.site import Vocabulary
 
 
@@ -22,7 +22,7 @@ def room_count(text: Column, phrases: Iterable[str]) -> Column:
 
 def completion_year(text: Column, earliest: int, latest: int) -> Column:
     """The text's first four consecutive digits, if they are a plausible year. Later digits are not tried."""
-    year = F.regexp_extract(text, "[0-9]{4}", 0).try_cast("int")
+    year = captured(text, "([0-9]{4})").cast("int")
     return F.when(year.between(earliest, latest), year)
 
 
@@ -40,7 +40,8 @@ def feature_columns(text: Column, vocabulary: Vocabulary) -> dict[str, Column]:
 def energy_grade(text: Column, vocabulary: Vocabulary) -> Column:
     """The letter and optional sign after the first energy label that occurs. Labels ignore case; grades keep it."""
     labels = map(literal_pattern, vocabulary.energy_labels)
-    return first_group(text, [f"(?iu:{label}):{SPACE}*+([A-Za-z][+-]?)" for label in labels])
+    # Finding a colon and then looking back is several times faster than trying each label at every position.
+    return first_group(text, [f":(?<=(?iu:{label}):){SPACE}*+([A-Za-z][+-]?)" for label in labels])
 
 
 def first_energy_grade(texts: Column, vocabulary: Vocabulary) -> Column:

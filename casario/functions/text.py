@@ -53,10 +53,14 @@ def literal_pattern(text: str) -> str:
     return "".join(char if char.isalnum() else f"\\{char}" for char in text)
 
 
+def captured(text: Column | str, pattern: str) -> Column:
+    """Group 1 of the pattern's leftmost match; null without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
 def first_group(text: Column | str, patterns: Iterable[str]) -> Column:
-    """Group 1 of the first pattern that matches, at its leftmost match; null if none does."""
-    groups = [non_empty(F.regexp_extract(text, pattern, 1)) for pattern in patterns]
-    return F.coalesce(*groups, F.lit(None).cast("string"))
+    """What the first of the patterns that matches has captured; null if none does."""
+    return F.coalesce(*[captured(text, pattern) for pattern in patterns], F.lit(None).cast("string"))
 
 
 def first_keyword(text: Column, keywords: Iterable[str]) -> Column:

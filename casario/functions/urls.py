@@ -24,6 +24,14 @@ def search_url(operation: Column | str, property_type: Column | str, city: Colum
     return F.concat(F.lit(site.origin or ""), F.format_string(site.search_path, operation, property_type, city))
 
 
+def without_page_number(url: Column) -> Column:
+    """The URL without the last three digits of its last number, as the pair of what stands before and after them.
+
+    The numbered pages of a search share this value, and no more than 1,110 URLs can.
+    """
+    return F.split(url, r"[0-9]{1,3}+(?=[^0-9]*+\z)")
+
+
 def listing_id(url: Column | str) -> Column:
     """The URL's second-to-last piece. A URL without a slash gets a stable temporary id from its hash."""
     return F.coalesce(F.try_element_at(F.split(url, "/"), F.lit(-2)), F.concat(F.lit("temp_"), F.md5(url)))

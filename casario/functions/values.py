@@ -3,17 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casario.functions.text import SPACE, cleaned, literal_pattern
+from casario.functions.text import SPACE, captured, cleaned, literal_pattern
 
 MONTHS = "January February March April May June July August September October November December".split()
+THOUSANDS_SEPARATORS = ",. \xa0"
 
-_NUMBER = r"[0-9]{1,3}(?:[,. \xA0][0-9]{3}){1,3}|[0-9]{1,12}"
+_NUMBER = f"[0-9]{{1,3}}(?:[{THOUSANDS_SEPARATORS}][0-9]{{3}}){{1,3}}|[0-9]{{1,12}}"
+_NOT_ZERO = f"(?=[0{THOUSANDS_SEPARATORS}]*+[1-9])"
 _UPDATE_NOTE = rf"\AListing updated on ([0-9]{{1,2}}) (?:{'|'.join(MONTHS)})\z"
 
 
 def _amount(text: Column | str, unit: str) -> Column:
-    number = F.regexp_extract(text, rf"\A{SPACE}*+({_NUMBER}){SPACE}*+{literal_pattern(unit)}", 1)
-    return F.nullif(F.translate(number, ",. \xa0", "").try_cast("long"), F.lit(0))
+    number = captured(text, rf"\A{SPACE}*+{_NOT_ZERO}({_NUMBER}){SPACE}*+{literal_pattern(unit)}")
+    return F.translate(number, THOUSANDS_SEPARATORS, "").cast("long")
 
 
 def price_eur(price: Column | str) -> Column:
@@ -38,7 +40,7 @@ def before_last_comma(text: Column | str) -> Column:
 
 def update_day(note: Column | str) -> Column:
     """The day of the month in a note such as ``Listing updated on 3 May``."""
-    return F.regexp_extract(note, _UPDATE_NOTE, 1).try_cast("int")
+    return captured(note, _UPDATE_NOTE).cast("int")
 
 
 def update_month(note: Column | str) -> Column:

@@ -12,6 +12,7 @@ from casario.lineage import checkpointed
 # A title names the dwelling; a description mostly talks about other things. So title words count this many times.
 _TITLE_WEIGHT = 4
 _HASHED_WORDS = 1 << 14
+_TEMPERATURES = (1, 2, 3, 4, 6, 8, 12, 16)
 
 
 def _words(text: Column) -> Column:
@@ -28,6 +29,20 @@ def _tokens() -> Column:
     )
 
 
+def _confidence(temperature: Column | float) -> Column:
+    """The probability of the likeliest type once the log-likelihoods in ``evidence`` are divided by the temperature."""
+    best = F.array_max("evidence")
+    return 1 / F.aggregate("evidence", F.lit(0.0), lambda total, one: total + F.exp((one - best) / temperature))
+
+
+def _best_temperature(labelled: DataFrame) -> int:
+    """The temperature with the least Brier score. Naive Bayes takes words as independent and is far too sure without."""
+    is_right = (F.col("predicted_type") == F.col("property_type_detail")).cast("int")
+    trials = labelled.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
+    errors = trials.groupBy("temperature").agg(F.avg((_confidence(F.col("temperature")) - is_right) ** 2).alias("error"))
+    return errors.orderBy("error", "temperature").first().temperature
+
+
 def infer_dwelling_types(listings: DataFrame) -> tuple[DataFrame, dict]:
     """Predict ``property_type_detail`` for every listing by naive Bayes, from the stated types that are not held out.
 
@@ -47,12 +62,15 @@ def infer_dwelling_types(listings: DataFrame) -> tuple[DataFrame, dict]:
         unknown = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         return rows.select(*known).withColumns(unknown), {}
 
-    model = NaiveBayes(smoothing=0.5).fit(training.withColumn("label", F.array_position(F.lit(types), stated) - 1))
+    training = training.withColumn("label", F.array_position(F.lit(types), stated) - 1)
+    model = NaiveBayes(smoothing=0.5).fit(training)
     predictions = model.transform(rows).select(
         *known,
         F.get(F.lit(types), F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        vector_to_array("rawPrediction").alias("evidence"),
     )
+    temperature = _best_temperature(predictions.where(stated.isNotNull() & ~F.col("held_out")))
+    predictions = predictions.withColumn("confidence", _confidence(temperature)).drop("evidence")
     scores = predictions.where(F.col("held_out") & stated.isNotNull()).agg(
         F.count("*").alias("listings"),
         F.avg((stated == F.col("predicted_type")).cast("int")).alias("model"),

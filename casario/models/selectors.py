@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.selection import Selection
 from casario.functions.text import shortened, trimmed
+from casario.functions.values import THOUSANDS_SEPARATORS
 from casario.lineage import checkpointed
 from casario.operators.captures import loaded
 from casario.operators.html import select_fields
@@ -20,7 +21,7 @@ def _fingerprint(text: Column, site: SiteProfile) -> Column:
     """A hash of the text as a run would record it, without spaces and thousands separators; null if it is empty."""
     limits = [field.max_chars for field in site.fields.values() if field.max_chars]
     recorded = shortened(trimmed(text), min(limits)) if limits else trimmed(text)
-    return F.nullif(F.xxhash64(F.translate(recorded, ",. \xa0", "")), F.xxhash64(F.lit("")))
+    return F.nullif(F.xxhash64(F.translate(recorded, THOUSANDS_SEPARATORS, "")), F.xxhash64(F.lit("")))
 
 
 def _field_values(site: SiteProfile) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.functions.csv_text import csv_fields, csv_records, csv_value
-from casario.functions.text import non_empty
 from casario.functions.times import iso_time
 from casario.functions.urls import folder_run_id
 from casario.schemas import BRONZE
@@ -23,17 +22,28 @@ RECORD = ("file_path", "record_num")
 _NUMBERS = ("bedrooms", "bathrooms", "completion_year")
 
 
-def _with_records(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the fields of the ``header``, null without one, and the ``records`` after it."""
+def _split(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by its ``lines`` and the fields of the first as ``header``, which is null without lines."""
     lines = files.select("file_path", csv_records("content").alias("lines"))
-    return lines.select(
-        "file_path", csv_fields(F.get("lines", 0)).alias("header"), F.slice("lines", 2, F.size("lines")).alias("records")
-    )
+    return lines.withColumn("header", csv_fields(F.get("lines", 0)))
+
+
+def _after_header() -> Column:
+    return F.slice("lines", 2, F.size("lines"))
 
 
-def _field(name: str) -> Column:
-    positions = [F.when(F.col("width") == width, names.index(name)) for width, names in LAYOUTS.items() if name in names]
-    return F.get("values", F.coalesce(*positions))
+def _once(value: Column) -> Column:
+    """The value as a generated column, which keeps Spark from repeating its expression in every later filter."""
+    return F.explode(F.array(value))
+
+
+def _positions() -> Column:
+    """Where each of ``COLUMNS`` stands in a record of this ``width``; beyond the end if its layout lacks the column."""
+    layouts = [
+        F.when(F.col("width") == width, F.lit([names.index(name) if name in names else width for name in COLUMNS]))
+        for width, names in LAYOUTS.items()
+    ]
+    return F.coalesce(*layouts)
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -41,26 +51,26 @@ def read_records(files: DataFrame) -> DataFrame:
 
     ``reason`` is null for a sound record, and otherwise names its first fault.
     """
-    records = _with_records(files).select(
-        "file_path", folder_run_id("file_path").alias("run_id"), F.size("header").alias("header_width"), "records"
-    )
     texts = (
-        records.select("file_path", "run_id", "header_width", F.posexplode("records").alias("index", "record"))
-        .withColumn("values", F.transform(csv_fields("record"), csv_value))
-        .withColumn("width", F.size("values"))
-        .withColumns({name: non_empty(_field(name)) for name in COLUMNS})
+        _split(files)
+        .withColumns({"run_id": folder_run_id("file_path"), "header_width": F.size("header")})
+        .select("file_path", "run_id", "header_width", F.posexplode(_after_header()).alias("index", "record"))
+        .withColumn("fields", _once(csv_fields("record")))
+        .withColumn("width", F.size("fields"))
+        .withColumn("values", _once(F.transform(_positions(), lambda position: csv_value(F.get("fields", position)))))
+        .selectExpr("*", *[f"get(values, {position}) AS {name}" for position, name in enumerate(COLUMNS)])
         .withColumn("scraped_at", iso_time(F.col("scraped_at")))
     )
     reason = (
-        F.when(~F.col("width").isin(list(LAYOUTS)), "unknown_width")
+        F.when(F.col("values").isNull(), "unknown_width")
         .when(F.col("width") < F.col("header_width"), "narrower_than_header")
         .when(F.col("scraped_at").isNull(), "bad_scraped_at")
     )
     for name in _NUMBERS:
         reason = reason.when(~F.col(name).rlike(r"\A[0-9]{1,9}\z"), f"bad_{name}")
-    values = [F.col(name).try_cast("int") if name in _NUMBERS else name for name in COLUMNS]
-    record_num = (F.col("index") + 1).alias("record_num")
-    return texts.select("file_path", record_num, "run_id", *values, reason.alias("reason"), "record")
+    values = [f"try_cast({name} AS int) AS {name}" if name in _NUMBERS else name for name in COLUMNS]
+    checked = texts.withColumn("reason", reason)
+    return checked.selectExpr("file_path", "index + 1 AS record_num", "run_id", *values, "reason", "record")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -88,17 +98,17 @@ def ledger(files: DataFrame, records: DataFrame) -> DataFrame:
 def audit_layouts(files: DataFrame) -> DataFrame:
     """For each file: the name of its layout, and how the widths of its records compare with that of its header."""
     header_width = F.col("header_width")
-    widths = _with_records(files).select(
+    widths = _split(files).select(
         "file_path",
         F.coalesce(F.array_size("header"), F.lit(0)).alias("header_width"),
         csv_value(F.try_element_at("header", F.lit(-1))).alias("last_name"),
-        F.transform("records", lambda record: F.size(csv_fields(record))).alias("widths"),
+        F.transform(_after_header(), lambda record: F.size(csv_fields(record))).alias("widths"),
     )
     layout = (
         F.when(header_width == 0, "empty")
         .when(header_width == 5, "A")
         .when(header_width == 19, "B")
-        .when(header_width == 18, F.when(F.col("last_name") == "", "D1").otherwise("C"))
+        .when(header_width == 18, F.when(F.col("last_name").isNull(), "D1").otherwise("C"))
         .when(header_width == 17, F.when(F.array_contains("widths", 18), "D2").otherwise("E"))
         .otherwise("unknown")
     )

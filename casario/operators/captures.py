@@ -40,7 +40,8 @@ def loaded_urls(captures: DataFrame) -> DataFrame:
 def attempts_per_page(captures: DataFrame) -> DataFrame:
     """Per run and URL: its distinct ``attempts``, the ``failures`` among them, and ``last_attempt_at``."""
     return (
-        distinct_captures(outcomes(captures))
+        outcomes(captures.select("capture_id", *PAGE, "fetched_at", "html"))
+        .distinct()
         .groupBy(*PAGE)
         .agg(
             F.count("*").alias("attempts"),

@@ -1,38 +1,67 @@
 """Graph algorithms as joins. The number of passes grows with the logarithm of a path's length, not with the length."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.lineage import checkpointed, written
 from casario.operators.skew import lookup
 
 
-def walk(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int) -> DataFrame:
-    """Follow ``edges(scope, node, successor)``, at most one per node, from every row of ``starts(scope, start)``.
+def _paths_within_blocks(
+    starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``path`` from every start and every node where an edge enters a block, up to the first node outside it."""
+    node, successor = F.col("node"), F.col("successor")
+    entries = edges.where(block(node) != block(successor)).select(scope, successor.alias("node"))
+    blocks = (
+        edges.unionByName(entries, allowMissingColumns=True)
+        .unionByName(starts.select(scope, "start", F.col("start").alias("node")), allowMissingColumns=True)
+        .groupBy(scope, block(node).alias("block"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.when(successor.isNotNull(), F.struct(node, successor)))).alias("edges"),
+            F.collect_set(F.when(successor.isNull(), node)).alias("heads"),
+            F.collect_set("start").alias("starts"),
+        )
+    )
+
+    def extended(path: Column, _: Column) -> Column:
+        following = F.try_element_at("edges", F.element_at(path, -1))
+        return F.when(following.isNull(), path).otherwise(F.array_append(path, following))
+
+    steps = F.array_repeat(F.lit(0), F.least(F.size("edges"), F.lit(max_nodes)))
+    paths = blocks.withColumn("head", F.explode("heads")).withColumn(
+        "path", F.aggregate(steps, F.array("head").cast("array<string>"), extended)
+    )
+    is_open = block(F.element_at("path", -1)) != F.col("block")
+    return paths.select(scope, "head", F.array_contains("starts", F.col("head")).alias("is_start"), "path", is_open.alias("is_open"))
+
+
+def walk(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block: Callable[[Column], Column]) -> DataFrame:
+    """Follow ``edges(scope, node, successor)``, at most one per node, from each distinct ``starts(scope, start)``.
 
     Returns ``(scope, start, step, node)`` with steps counted from 0. A walk ends at a node without an edge, before it
     would revisit a node, or after ``max_nodes`` nodes.
 
-    Each pass extends all walks by a jump as long as they already are, and doubles the jumps in the same join.
+    ``block`` maps each node to a group of bounded size. Edges within a block are followed in one pass, and each
+    further pass doubles the number of blocks that a path spans. The result is the same for any ``block``; one that
+    keeps neighbours together only saves passes.
     """
-    trail = starts.select(scope, "start", F.lit(0).alias("step"), F.col("start").alias("node"))
-    no_step = F.lit(None).cast("int").alias("step")
-    jumps = edges.select(scope, F.col("node").alias("start"), no_step, F.col("successor").alias("node"))
-    stride = 1
-    while stride < max_nodes and not jumps.isEmpty():
-        movers = trail.where(F.col("step") + stride < max_nodes)
-        if 2 * stride < max_nodes:
-            movers = movers.unionByName(jumps)
-        targets = jumps.select(scope, F.col("start").alias("node"), F.col("node").alias("target"))
-        moved = checkpointed(
-            lookup(movers, targets, [scope, "node"]).select(
-                scope, "start", (F.col("step") + stride).alias("step"), F.col("target").alias("node")
-            )
-        )
-        trail = trail.unionByName(moved.where(F.col("step").isNotNull()))
-        jumps = moved.where(F.col("step").isNull())
-        stride *= 2
-    return trail.groupBy(scope, "start", "node").agg(F.min("step").alias("step"))
+
+    def settled(paths: DataFrame) -> DataFrame:
+        distinct = F.array_distinct("path")
+        goes_on = F.col("is_open") & (F.size("path") < max_nodes) & (F.size("path") == F.size(distinct))
+        return checkpointed(paths.withColumns({"path": F.slice(distinct, 1, max_nodes), "is_open": goes_on}))
+
+    paths = settled(_paths_within_blocks(starts, edges, scope, max_nodes, block))
+    unfinished = paths.where("is_open")
+    while not unfinished.isEmpty():
+        onward = paths.selectExpr(scope, "head AS last", "slice(path, 2, size(path)) AS rest", "is_open")
+        joined = lookup(unfinished.drop("is_open").withColumn("last", F.element_at("path", -1)), onward, [scope, "last"])
+        longer = settled(joined.withColumn("path", F.concat("path", "rest")).select(paths.columns))
+        paths, unfinished = paths.where("NOT is_open").union(longer), longer.where("is_open")
+    return paths.where("is_start").select(scope, F.col("head").alias("start"), F.posexplode("path").alias("step", "node"))
 
 
 def find_roots(edges: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.functions.times import period_number
-from casario.lineage import checkpointed
+from casario.lineage import checkpointed, written
 from casario.operators.ordered import with_nearest
 from casario.operators.silver import STATE_COLUMNS, latest_rows, typed, with_numeric_id
 from casario.operators.skew import first_per_key, lookup
 from casario.schemas import MARKET
 
-_PRICE_CHUNK_SECONDS = 600
+_PRICE_CHUNK_SECONDS = 60
 
 
 def listing_states(bronze: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ def with_market_runs(silver: DataFrame) -> DataFrame:
         "previous_run_id": F.lag("run_id").over(in_order),
         "next_run_id": F.lead("run_id").over(in_order),
     }
-    return lookup(silver, silver.select(*MARKET, "run_id").distinct().withColumns(places), [*MARKET, "run_id"])
+    market_runs = written(silver.select(*MARKET, "run_id").distinct().withColumns(places))
+    return lookup(silver, market_runs, [*MARKET, "run_id"])
 
 
 def snapshot_diff(silver: DataFrame) -> DataFrame:

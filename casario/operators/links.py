@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.selection import Selection
 from casario.functions.text import non_empty
-from casario.functions.urls import link_kinds, resolve_url, url_origin
+from casario.functions.urls import link_kinds, resolve_url, url_origin, without_page_number
 from casario.lineage import checkpointed
 from casario.operators.captures import latest_per_page, loaded
 from casario.operators.graphs import walk
@@ -51,7 +51,7 @@ def standing_pages(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame
 
 def explode_links(pages: DataFrame) -> DataFrame:
     """Replace ``links`` by one row per link, with its ``url`` and the ``position`` of its card among all cards."""
-    cards = pages.select("*", F.posexplode("links").alias("position", "url"))
+    cards = pages.select("*", F.posexplode_outer("links").alias("position", "url"))
     return cards.where(F.col("url").isNotNull()).drop("links")
 
 
@@ -75,11 +75,11 @@ def visit_pages(searches: DataFrame, pages: DataFrame, site: SiteProfile = PORTA
     visited before, or after the site's ``max_pages``.
     """
     pages = checkpointed(pages)
-    starts = searches.select("run_id", F.col("search_url").alias("start")).distinct()
+    starts = searches.select("run_id", F.col("search_url").alias("start"))
     edges = pages.where(F.col("next_url") != F.col("page_url")).select(
         "run_id", F.col("page_url").alias("node"), F.col("next_url").alias("successor")
     )
-    trail = walk(checkpointed(starts), edges, "run_id", site.max_pages).select(
+    trail = walk(starts, edges, "run_id", site.max_pages, without_page_number).select(
         "run_id",
         F.col("start").alias("search_url"),
         (F.col("step") + 1).alias("page_num"),

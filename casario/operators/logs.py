@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casario.functions.text import captured
 from casario.functions.times import CLOCK_PATTERN, DATE_PATTERN, seconds_between
 from casario.lineage import checkpointed
 from casario.operators.ordered import with_nearest
 from casario.operators.skew import first_per_key
 
-# A record's first line: time, logger, level and message.
-_RECORD = rf"(?s)\A({DATE_PATTERN} {CLOCK_PATTERN},[0-9]{{3}}) - ([^ ]++) - ([^ ]++) - (.*)"
+# How a record's first line begins: time, logger and level. The message follows.
+_RECORD_START = rf"\A({DATE_PATTERN} {CLOCK_PATTERN},[0-9]{{3}}) - [^ ]++ - [^ ]++ - "
 
 # How the messages begin that mark a session's start, and the opening and closing of its output file.
 SESSION_START = "Logger setup completed"
@@ -21,28 +22,18 @@ _CHUNK_LINES = 10_000
 
 def parse_records(lines: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFrame:
     """One row per log record. Lines that start no record continue the message of the record above them."""
-    line_no, is_start = F.col("line_no"), F.col("logged_at").isNotNull()
-    logged_at = F.translate(F.regexp_extract("line", _RECORD, 1), ",", ".").try_cast("timestamp_ntz")
-    timed = first_per_key(lines.withColumn("logged_at", logged_at), ["line_no", "log_path"], ["line_no"])
-    chunk = F.floor(line_no / chunk_lines)
-    continuations = (
-        with_nearest(timed, ["log_path"], ["line_no"], chunk, {"start": F.when(is_start, line_no)})
-        .where(~is_start & F.col("start").isNotNull())
-        .groupBy("log_path", "start")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("further_lines"))
-        .withColumnRenamed("start", "line_no")
-    )
+    line_no = F.col("line_no")
+    logged_at = F.replace(captured("line", _RECORD_START), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    timed = lines.distinct().withColumn("logged_at", logged_at)
+    own_start = F.when(F.col("logged_at").isNotNull(), line_no)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     return (
-        timed.where(is_start)
-        .join(continuations, ["log_path", "line_no"], "left")
-        .select(
-            "log_path",
-            "line_no",
-            "logged_at",
-            F.regexp_extract("line", _RECORD, 2).alias("logger"),
-            F.regexp_extract("line", _RECORD, 3).alias("level"),
-            F.concat_ws("\n", F.regexp_extract("line", _RECORD, 4), "further_lines").alias("message"),
-        )
+        with_nearest(timed, ["log_path"], ["line_no"], F.floor(line_no / chunk_lines), {"last_start": own_start})
+        .withColumn("start", F.coalesce(own_start, "last_start"))
+        .dropna(subset="start")
+        .groupBy("log_path", "start")
+        .agg(F.min("logged_at").alias("logged_at"), F.split(text, " - ", 4).alias("parts"))
+        .selectExpr("log_path", "start AS line_no", "logged_at", "parts[1] AS logger", "parts[2] AS level", "parts[3] AS message")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.text import trimmed
 from casario.functions.times import period_number, seconds_between
-from casario.operators.captures import distinct_captures, latest_per_page, loaded, outcomes
+from casario.operators.captures import latest_per_page, loaded, outcomes
 from casario.operators.html import select_html
 from casario.operators.ordered import with_nearest
 from casario.operators.quantiles import Quantile, aggregate
@@ -23,7 +23,7 @@ _CHUNK_SECONDS = 60
 def capture_pacing(captures: DataFrame, pause_seconds: float = 8) -> DataFrame:
     """Per run and city: the gaps between consecutive page loads, and how many are shorter than the crawler's pause."""
     time = F.col("fetched_at")
-    loads = distinct_captures(captures).select(*CITY_CRAWL, time)
+    loads = captures.select("capture_id", *CITY_CRAWL, time).distinct()
     paired = with_nearest(loads, CITY_CRAWL, ["fetched_at"], period_number(time, _CHUNK_SECONDS), {"before": time})
     return aggregate(
         paired.select(*CITY_CRAWL, seconds_between(F.col("before"), time).alias("gap")),
@@ -58,7 +58,7 @@ def failure_streaks(captures: DataFrame, min_failures: int = 2) -> DataFrame:
     """The stretches of consecutive failed loads in a run and city. Failures belong together if one success ends them."""
     order = ["fetched_at", "capture_id"]
     attempt = F.struct(*order)
-    loads = distinct_captures(outcomes(captures)).select(*CITY_CRAWL, *order, "is_loaded")
+    loads = outcomes(captures).select(*CITY_CRAWL, *order, "is_loaded").distinct()
     chunk = period_number(F.col("fetched_at"), _CHUNK_SECONDS)
     return (
         with_nearest(loads, CITY_CRAWL, order, chunk, {"success": F.when(F.col("is_loaded"), attempt)}, following=True)

@@ -23,7 +23,7 @@ def with_nearest(
 ) -> DataFrame:
     """Add, for each of ``values``, its nearest non-null value among the earlier rows of the same group.
 
-    With ``following``, the later rows are searched instead. A row never supplies its own value.
+    With ``following``, the later rows are searched instead. A row never supplies its own value. Keys must not be null.
     """
     direction, outermost = (F.desc, F.min_by) if following else (F.asc, F.max_by)
 
@@ -33,8 +33,9 @@ def with_nearest(
 
     chunk_keys = [*keys, "_chunk"]
     chunked = rows.withColumn("_chunk", chunk)
+    place = F.struct(*order) if len(order) > 1 else F.col(*order)
     ends = chunked.groupBy(chunk_keys).agg(
-        *[outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in values.items()]
+        *[outermost(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items()]
     )
     carried = ends.select(*chunk_keys, *[nearest(name, keys, ["_chunk"]).alias(name) for name in values])
     filled = {name: F.coalesce(nearest(value, chunk_keys, order), name) for name, value in values.items()}

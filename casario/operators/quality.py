@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.text import is_blank, is_digits
 from casario.functions.values import area_m2, price_eur
+from casario.lineage import written
 from casario.operators.skew import first_per_key, lookup
 from casario.schemas import BRONZE, PAGE, RUN_BRONZE
 
@@ -32,7 +33,8 @@ def require_bronze(rows: DataFrame) -> DataFrame:
 
 def with_broken_rules(bronze: DataFrame) -> DataFrame:
     """The distinct rows with ``rules``, the names of the rules that each breaks."""
-    first_scrapes = bronze.groupBy(*PAGE).agg(F.min("scraped_at").alias("_first_scraped_at"))
+    first_of_several = F.nullif(F.min("scraped_at"), F.max("scraped_at")).alias("_first_scraped_at")
+    repeated = written(bronze.groupBy(*PAGE).agg(first_of_several).dropna())
     rules = {
         "bad_id": ~is_digits("listing_id"),
         "empty_page": is_blank(F.concat_ws("", "title", "price", "area", "location", "description")),
@@ -41,7 +43,8 @@ def with_broken_rules(bronze: DataFrame) -> DataFrame:
         "repeated_url": F.col("scraped_at") > F.col("_first_scraped_at"),
     }
     broken = F.array_remove(F.array(*[F.when(test, name).otherwise("") for name, test in rules.items()]), "")
-    return lookup(distinct_scrapes(bronze), first_scrapes, PAGE).withColumn("rules", broken).drop("_first_scraped_at")
+    rows = lookup(distinct_scrapes(bronze), repeated, PAGE, "left")
+    return rows.withColumn("rules", broken).drop("_first_scraped_at")
 
 
 def column_fill_rates(bronze: DataFrame) -> DataFrame:

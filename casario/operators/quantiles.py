@@ -1,7 +1,8 @@
 """Exact quantiles for groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. Here a histogram with narrow
-logarithmic bins first tells which bins hold the wanted ranks, and only the values in those bins are sorted.
+Spark's ``percentile`` gathers all distinct values of a group in the memory of one task, so it is used only for groups
+that were counted and found small. For the others, a histogram with narrow logarithmic bins first tells which bins hold
+the wanted ranks, and only the distinct values in those bins are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casario.lineage import checkpointed
+from casario.lineage import checkpointed, written
 from casario.operators.skew import lookup
 
+SMALL_GROUP_ROWS = 20_000
+
 # Bins are about 0.4% wide, which gives a group at most 7,100 of them for values from 0 to 10^12.
 _BINS_PER_LOG_UNIT = 256
 
@@ -24,47 +27,40 @@ class Quantile(NamedTuple):
     p: float = 0.5
 
 
-def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    value = F.col("_value")
+def _covers(p: float) -> Column:
+    """Whether the ranks from ``_start`` up to ``_stop`` include a neighbour of the quantile's position."""
+    position = (F.col("_total") - 1) * p
+    return (F.ceil(position) >= F.col("_start")) & (F.floor(position) < F.col("_stop"))
+
+
+def _by_histogram(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+    columns = sorted({quantile.column for quantile in wanted.values()})
+    bin_keys, value = [*keys, "_column", "_bin"], F.col("_value")
     numbers = F.array(*[F.col(column).cast("double") for column in columns])
-    return (
+    binned = (
         rows.select(*keys, F.posexplode(numbers).alias("_column", "_value"))
         .where(value.isNotNull())
         .withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
-        .groupBy(*keys, "_column", "_bin", "_value")
-        .agg(F.count("*").alias("_count"))
     )
-
-
-def _quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
-    columns = sorted({quantile.column for quantile in wanted.values()})
-    series, bin_keys = [*keys, "_column"], [*keys, "_column", "_bin"]
-    counts = _value_counts(rows, keys, columns)
-
-    def covers(p: float) -> Column:
-        """Whether the ranks from ``_start`` up to ``_stop`` include a neighbour of the quantile's position."""
-        position = (F.col("_total") - 1) * p
-        return (F.ceil(position) >= F.col("_start")) & (F.floor(position) < F.col("_stop"))
-
-    histogram = Window.partitionBy(series)
-    bins = (
-        counts.groupBy(bin_keys)
-        .agg(F.sum("_count").alias("_size"))
-        .withColumns(
-            {"_stop": F.sum("_size").over(histogram.orderBy("_bin")), "_total": F.sum("_size").over(histogram)}
-        )
-        .withColumn("_start", F.col("_stop") - F.col("_size"))
-        .where(F.array_contains(F.array(*[covers(p) for p in {quantile.p for quantile in wanted.values()}]), True))
+    histogram = Window.partitionBy(*keys, "_column")
+    wanted_bins = written(
+        binned.groupBy(bin_keys)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_stop", F.sum("_size").over(histogram.orderBy("_bin")))
+        .withColumns({"_start": F.col("_stop") - F.col("_size"), "_total": F.sum("_size").over(histogram)})
+        .where(F.array_contains(F.array(*[_covers(quantile.p) for quantile in wanted.values()]), True))
     )
     ranked = (
-        lookup(counts, bins, bin_keys)
-        .withColumn("_stop", F.col("_start") + F.sum("_count").over(Window.partitionBy(bin_keys).orderBy("_value")))
-        .withColumn("_start", F.col("_stop") - F.col("_count"))
+        lookup(binned, wanted_bins, bin_keys)
+        .groupBy(*bin_keys, "_start", "_total", value)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_stop", F.col("_start") + F.sum("_size").over(Window.partitionBy(bin_keys).orderBy(value)))
+        .withColumn("_start", F.col("_stop") - F.col("_size"))
     )
 
     def interpolated(column: str, p: float) -> Column:
-        is_neighbour = (F.col("_column") == columns.index(column)) & covers(p)
-        neighbour = F.when(is_neighbour, F.col("_value"))
+        is_neighbour = (F.col("_column") == columns.index(column)) & _covers(p)
+        neighbour = F.when(is_neighbour, value)
         fraction = F.max(F.when(is_neighbour, (F.col("_total") - 1) * p % 1))
         return F.min(neighbour) + (F.max(neighbour) - F.min(neighbour)) * fraction
 
@@ -76,8 +72,19 @@ def aggregate(rows: DataFrame, keys: Sequence[str], **measures: Column | Quantil
 
     The rows are checkpointed, so pass only the columns that are needed.
     """
-    rows = checkpointed(rows)
     wanted = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
-    ordinary = [measure.alias(name) for name, measure in measures.items() if name not in wanted]
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *ordinary)
-    return lookup(groups, _quantiles(rows, keys, wanted), keys, "left").select(*keys, *measures)
+
+    def grouped(source: DataFrame, is_small: Column) -> DataFrame:
+        quantiles = {name: F.percentile(F.when(is_small, F.col(column)), p) for name, (column, p) in wanted.items()}
+        return source.groupBy(*keys).agg(*[measure.alias(name) for name, measure in (measures | quantiles).items()])
+
+    rows = checkpointed(rows)
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > SMALL_GROUP_ROWS)
+    if large.isEmpty():
+        return grouped(rows, F.lit(True))
+
+    marked = lookup(rows, written(large), keys, "left")
+    is_small = F.col("_rows").isNull()
+    of_large = _by_histogram(marked.where(~is_small), keys, {f"_{name}": one for name, one in wanted.items()})
+    both = lookup(grouped(marked, is_small), of_large, keys, "left")
+    return both.withColumns({name: F.coalesce(name, f"_{name}") for name in wanted}).select(*keys, *measures)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.functions import values
-from casario.functions.text import SPACE, cleaned, is_digits
+from casario.functions.text import SPACE, captured, cleaned, is_digits
 from casario.operators.skew import first_per_key
 from casario.schemas import MARKET
 
@@ -95,7 +95,7 @@ def with_title_parts(listings: DataFrame) -> DataFrame:
     has_door = where.rlike(rf",{SPACE}*+[0-9][^,]*+\z")
     parts = {
         "kind": cleaned(F.lower(F.regexp_replace(what, _TYPOLOGY, ""))),
-        "typology": F.regexp_extract(what, _TYPOLOGY, 1).try_cast("int"),
+        "typology": captured(what, _TYPOLOGY).cast("int"),
         "street": F.when(has_door, values.before_last_comma(where)).otherwise(cleaned(where)),
         "door": F.when(has_door, values.after_last_comma(where)),
     }

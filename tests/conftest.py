@@ -12,6 +12,7 @@ def spark():
     # A zone with daylight saving time, so that any expression that depends on the session's zone shows up.
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "Europe/Lisbon",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

@@ -88,9 +88,9 @@ def test_times_ignore_daylight_saving(spark, value):
 def test_csv_text(spark, value):
     table = F.transform(csv_text.csv_records(value), lambda line: F.transform(csv_text.csv_fields(line), csv_text.csv_value))
     cases = {
-        'a,"b,\r\n""c""",\r\n\r\n,\n': [["a", 'b,\r\n"c"', ""], ["", ""]],
+        'a,"b,\r\n""c""",\r\n\r\n,\n': [["a", 'b,\r\n"c"', None], [None, None]],
         'a,"cut\nhere,': [["a", "cut\nhere,"]],
-        '5" pipe,"a"b\n""': [['5" pipe', "ab"], [""]],
+        '5" pipe,"a"b\n""': [['5" pipe', "ab"], [None]],
         '"' + 'a""' * 100_000 + '"': [['a"' * 100_000]],
         "": [],
     }

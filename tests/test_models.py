@@ -71,7 +71,9 @@ def test_dwelling_types_beat_the_most_common_one_and_ignore_held_out_labels(spar
     assert all(0 <= row["confidence"] <= 1 for row in rows)
     judged = [row for row in rows if row["held_out"] and row["property_type_detail"]]
     [(_, most_common)] = Counter(row["property_type_detail"] for row in judged).most_common(1)
-    assert sum(row["predicted_type"] == row["property_type_detail"] for row in judged) >= most_common + 0.4 * len(judged)
+    accuracy = fmean(row["predicted_type"] == row["property_type_detail"] for row in judged)
+    assert accuracy >= most_common / len(judged) + 0.4
+    assert fmean(row["confidence"] for row in judged) == pytest.approx(accuracy, abs=0.08)
 
     changed_dir = with_changed_held_out_rows(sample_dir, tmp_path, property_type_detail="castle")
     assert_same_rows(result.drop("property_type_detail"), predictions.infer_dwelling_type(spark, changed_dir))

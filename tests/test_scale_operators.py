@@ -13,7 +13,9 @@ from casario.operators.quantiles import Quantile, aggregate
 from tests.support import assert_same_rows, values
 
 
-def test_quantiles_are_exact(spark):
+@pytest.mark.parametrize("small_group_rows", [0, 200, 20_000])
+def test_quantiles_are_exact(spark, monkeypatch, small_group_rows):
+    monkeypatch.setattr("casario.operators.quantiles.SMALL_GROUP_ROWS", small_group_rows)
     random = Random(0)
     groups = {
         "spread": [random.lognormvariate(5, 3) for _ in range(2000)],
@@ -54,8 +56,9 @@ def test_rows_are_numbered_across_chunks(sparse_rows):
     assert_same_rows(with_row_number(sparse_rows, ["key"], ["n"], F.floor(F.col("n") / 15), "rank", "of"), expected)
 
 
+@pytest.mark.parametrize("blocks", [1, 2, 1000])
 @pytest.mark.parametrize("max_nodes", [1, 2, 8, 21])
-def test_walks_through_a_random_graph(spark, max_nodes):
+def test_walks_through_a_random_graph(spark, max_nodes, blocks):
     random = Random(2)
     edges = {(scope, f"n/{n}"): f"n/{random.randrange(420)}" for scope in "ab" for n in range(400)}
     starts = [(scope, f"n/{n}") for scope in "abc" for n in range(0, 420, 7)]
@@ -67,7 +70,8 @@ def test_walks_through_a_random_graph(spark, max_nodes):
             node = edges.get((scope, node))
         expected += [{"run": scope, "start": start, "step": step, "node": node} for step, node in enumerate(trail)]
     edge_rows = spark.createDataFrame([(*key, to) for key, to in edges.items()], ["run", "node", "successor"])
-    assert_same_rows(walk(spark.createDataFrame(starts, ["run", "start"]), edge_rows, "run", max_nodes), expected)
+    start_rows = spark.createDataFrame(starts * 2, ["run", "start"])
+    assert_same_rows(walk(start_rows, edge_rows, "run", max_nodes, lambda node: F.hash(node) % blocks), expected)
 
 
 def test_roots_of_a_deep_tree_and_a_wide_one(spark):
