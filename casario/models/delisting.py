@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.lineage import checkpointed
-from casario.models.evaluation import area_under_roc, clipped, log_median
+from casario.models.evaluation import clipped, log_median
 from casario.operators.history import with_market_runs
 from casario.operators.skew import lookup
 from casario.schemas import MARKET
@@ -52,7 +52,7 @@ def delisting_risk(silver: DataFrame, held_out_runs: int = 4) -> DataFrame:
     examples = checkpointed(_examples(silver))
     last_runs = examples.select("run_id").distinct().orderBy(F.desc("run_id")).take(held_out_runs)
     examples = examples.withColumn("held_out", F.col("run_id").isin([row.run_id for row in last_runs]))
-    training = examples.where(~F.col("held_out")).select(F.col("gone").cast("double").alias("label"), "features").dropna()
+    training = examples.where("NOT held_out AND gone IS NOT NULL").withColumn("label", F.col("gone").cast("double"))
 
     share_gone = training.agg(F.avg("label")).first()[0]
     if share_gone in (None, 0, 1):
@@ -61,12 +61,3 @@ def delisting_risk(silver: DataFrame, held_out_runs: int = 4) -> DataFrame:
         examples = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).transform(examples)
         risk = vector_to_array("probability")[1]
     return examples.select("run_id", "listing_id", "held_out", "gone", risk.alias("risk"))
-
-
-def risk_scores(predictions: DataFrame) -> dict:
-    """Over the rows with a known outcome: their number, the ``share_gone``, the ``mean_risk`` and the ``auc``."""
-    known = checkpointed(predictions.select("gone", "risk").dropna())
-    summary = known.agg(
-        F.count("*").alias("rows"), F.avg(F.col("gone").cast("int")).alias("share_gone"), F.avg("risk").alias("mean_risk")
-    )
-    return {**summary.first().asDict(), "auc": area_under_roc(known, "gone", "risk")}

@@ -36,11 +36,11 @@ def _confidence(temperature: Column | float) -> Column:
 
 
 def _best_temperature(labelled: DataFrame) -> int:
-    """The temperature with the least Brier score. Naive Bayes takes words as independent and is far too sure without."""
+    """The temperature with the least Brier score. Naive Bayes takes words as independent, which makes it too sure."""
     is_right = (F.col("predicted_type") == F.col("property_type_detail")).cast("int")
+    error = F.avg((_confidence(F.col("temperature")) - is_right) ** 2).alias("error")
     trials = labelled.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
-    errors = trials.groupBy("temperature").agg(F.avg((_confidence(F.col("temperature")) - is_right) ** 2).alias("error"))
-    return errors.orderBy("error", "temperature").first().temperature
+    return trials.groupBy("temperature").agg(error).orderBy("error", "temperature").first().temperature
 
 
 def infer_dwelling_types(listings: DataFrame) -> tuple[DataFrame, dict]:

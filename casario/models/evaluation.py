@@ -19,11 +19,22 @@ def clipped(value: Column | str, low: float, high: float, missing: float = 0.0)
     return F.least(F.greatest(F.coalesce(value, F.lit(missing)), F.lit(low)), F.lit(high)).cast("double")
 
 
-def area_under_roc(rows: DataFrame, outcome: str, probability: str) -> float | None:
-    """The chance that a true outcome scores above a false one, from scores in 10,000 steps; ``None`` without both."""
-    steps = rows.groupBy(F.round(probability, 4).alias("score")).agg(
-        F.count_if(outcome).cast("double").alias("true"), F.count_if(~F.col(outcome)).cast("double").alias("false")
+def probability_scores(rows: DataFrame, outcome: str, probability: str) -> dict:
+    """How well probabilities fit known outcomes: ``rows``, their ``actual`` and ``predicted`` rate, and ``auc``.
+
+    Rows are first counted by their probability to four decimals, so the ranking has at most 10,001 steps.
+    """
+    true, false, score = F.col("true"), F.col("false"), F.col("score")
+    steps = (
+        rows.dropna(subset=[outcome, probability])
+        .groupBy(F.round(probability, 4).alias("score"))
+        .agg(F.count_if(outcome).alias("true"), F.count_if(~F.col(outcome)).cast("double").alias("false"))
+        .withColumn("false_below", F.sum(false).over(Window.orderBy(score)) - false / 2)
     )
-    false_below = F.sum("false").over(Window.orderBy("score")) - F.col("false") / 2
-    ranked = steps.withColumn("wins", F.col("true") * false_below)
-    return ranked.agg(F.try_divide(F.sum("wins"), F.sum("true") * F.sum("false"))).first()[0]
+    scores = steps.agg(
+        F.sum(true + false).cast("long").alias("rows"),
+        (F.sum(true) / F.sum(true + false)).alias("actual"),
+        (F.sum(score * (true + false)) / F.sum(true + false)).alias("predicted"),
+        F.try_divide(F.sum(true * F.col("false_below")), F.sum(true) * F.sum(false)).alias("auc"),
+    )
+    return scores.first().asDict()

@@ -32,7 +32,7 @@ def price_inputs(listings: DataFrame, *kept: str) -> DataFrame:
 
 
 def _with_features(inputs: DataFrame) -> DataFrame:
-    sizes = {"_area": F.log("area_m2"), "_bedrooms": clipped("bedrooms", 0, 8), "_bathrooms": clipped("bathrooms", 0, 6)}
+    sizes = {"_area": F.log("area_m2"), "_beds": clipped("bedrooms", 0, 8), "_baths": clipped("bathrooms", 0, 6)}
     kinds = FeatureHasher(inputCols=[*_SEGMENT, "kind"], outputCol="_kinds", numFeatures=256)
     assembler = VectorAssembler(inputCols=[*sizes, "_kinds"], outputCol="features")
     return assembler.transform(kinds.transform(inputs.withColumns(sizes)))
@@ -91,18 +91,18 @@ class PriceModel:
         )
 
     def save(self, path: str) -> None:
-        """Store the model under ``path``, in place of an earlier one."""
-        segments = self.segments.withColumn("overall_level", F.lit(self.overall_level))
-        for name, table in {"segments": segments, "cities": self.cities, "parishes": self.parishes}.items():
-            table.write.parquet(f"{path}/{name}", mode="overwrite")
-        self.regression.write().overwrite().save(f"{path}/regression")
+        """Store the model in a new folder."""
+        self.cities.write.parquet(f"{path}/cities")
+        self.parishes.write.parquet(f"{path}/parishes")
+        self.segments.withColumn("overall_level", F.lit(self.overall_level)).write.parquet(f"{path}/segments")
+        self.regression.save(f"{path}/regression")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         """Read a stored model."""
-        segments, cities, parishes = (spark.read.parquet(f"{path}/{name}") for name in ("segments", "cities", "parishes"))
+        segments, *places = (spark.read.parquet(f"{path}/{name}") for name in ("segments", "cities", "parishes"))
         regression = LinearRegressionModel.load(f"{path}/regression")
-        return cls(segments.first().overall_level, segments.drop("overall_level"), cities, parishes, regression)
+        return cls(segments.first().overall_level, segments.drop("overall_level"), *places, regression)
 
 
 def price_errors(predictions: DataFrame) -> dict:

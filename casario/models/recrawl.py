@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casario.functions.selection import Selection
 from casario.functions.times import seconds_between
 from casario.functions.urls import listing_id
-from casario.functions.values import price_eur
 from casario.lineage import checkpointed
-from casario.operators.captures import latest_per_page
-from casario.operators.links import explode_links, parse_result_pages
+from casario.operators.links import priced_cards
 from casario.operators.ordered import with_row_number
 from casario.operators.silver import with_numeric_id
 from casario.operators.skew import first_per_key, lookup
@@ -54,19 +51,12 @@ def change_rates(silver: DataFrame) -> DataFrame:
 
 def listings_on_offer(result_captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     """Each listing that the result pages link to: its ``url``, and the ``card_price_eur`` it showed at ``seen_at``."""
-    prices = {"prices": Selection(site.card, inner=site.card_price, every=True)}
-    pages = latest_per_page(parse_result_pages(result_captures, site, also=prices))
-    cards = explode_links(pages.drop("url")).select(
-        listing_id("url").alias("listing_id"),
-        "url",
-        F.col("fetched_at").alias("seen_at"),
-        price_eur(F.get("prices", F.col("position"))).alias("card_price_eur"),
-    )
+    cards = priced_cards(result_captures, site).withColumn("listing_id", listing_id("url"))
     return first_per_key(with_numeric_id(cards), ["listing_id"], [F.desc("seen_at"), "url", F.desc("card_price_eur")])
 
 
 def recrawl_schedule(offers: DataFrame, rates: DataFrame, budget_share: float) -> DataFrame:
-    """Rank the listings on offer by the chance that a load finds a change; the first ``budget_share`` are ``in_budget``.
+    """Rank the offers by the chance that a load finds a change. The first ``budget_share`` are ``in_budget``.
 
     The chance is 1 for a listing that was never loaded (``reason`` "new") or whose card shows another price
     ("repriced"). Otherwise ("due") it follows from the listing's change rate and the time since its last load.

@@ -18,10 +18,10 @@ _SUGGESTION = ("run_id", "field", "class")
 
 
 def _fingerprint(text: Column, site: SiteProfile) -> Column:
-    """A hash of the text as a run would record it, without spaces and thousands separators; null if it is empty."""
+    """A hash of the text as a run would record it, without spaces and thousands separators."""
     limits = [field.max_chars for field in site.fields.values() if field.max_chars]
     recorded = shortened(trimmed(text), min(limits)) if limits else trimmed(text)
-    return F.nullif(F.xxhash64(F.translate(recorded, THOUSANDS_SEPARATORS, "")), F.xxhash64(F.lit("")))
+    return F.xxhash64(F.regexp_replace(recorded, f"[{THOUSANDS_SEPARATORS}]", ""))
 
 
 def _field_values(site: SiteProfile) -> Column:
@@ -33,10 +33,9 @@ def _page_prints(captures: DataFrame, site: SiteProfile) -> DataFrame:
     """One page per run and listing: the fingerprints of its ``fields``, and of its ``elements`` under each class."""
 
     def per_class(names: Column, value: Column) -> Column:
-        classes = F.filter(F.split(names, r"\s+"), lambda name: name.rlike(r"\A[\w-]+\z"))
-        return F.transform(classes, lambda name: F.struct(name.alias("class"), value.alias("found")))
+        return F.transform(F.split(names, r"\s+"), lambda name: F.struct(name.alias("class"), value.alias("found")))
 
-    classed = {name: Selection("[class]", read=read, every=True) for name, read in (("names", "@class"), ("texts", "text"))}
+    classed = {"names": Selection("[class]", read="@class", every=True), "texts": Selection("[class]", every=True)}
     pages = select_fields(with_numeric_id(with_identity(loaded(captures))), site.fields, also=classed)
     elements = F.flatten(F.zip_with("names", F.transform("texts", lambda text: _fingerprint(text, site)), per_class))
     prints = pages.withColumns({"fields": _field_values(site), "elements": elements})
@@ -44,50 +43,60 @@ def _page_prints(captures: DataFrame, site: SiteProfile) -> DataFrame:
     return latest.select("run_id", "listing_id", "fields", "elements")
 
 
-def suggest_selectors(
-    captures: DataFrame, bronze: DataFrame, site: SiteProfile = PORTAL, min_confirmed: int = 2, min_agreement: float = 0.3
-) -> DataFrame:
-    """Class selectors that find a field on pages where the site's own selector finds nothing.
+def _finds(pages: DataFrame) -> DataFrame:
+    """One row per page and ``class``, with what extraction would have ``found`` there: its first element's text."""
+    first = F.element_at("elements.found", F.array_position("elements.class", F.col("class")).cast("int"))
+    classes = pages.withColumn("class", F.explode(F.array_distinct("elements.class")))
+    return classes.withColumn("found", F.nullif(first, F.xxhash64(F.lit(""))))
 
-    One row per run, field and selector, with the run's ``empty_pages`` for the field, the ``recovered_pages`` among
-    them on which the selector finds text, and the ``confirmed_pages`` on which that text is a value recorded for the
-    listing in an earlier run. ``agreement`` is the share of checkable finds that were right. Pages on which the field
-    is not empty are checked too, which exposes look-alikes such as a crossed-out old price.
-    """
-    pages = checkpointed(_page_prints(captures, site))
+
+def _gaps(pages: DataFrame, bronze: DataFrame, site: SiteProfile) -> DataFrame:
+    """One row per page and empty ``field``, with the fingerprints ``known`` for it from the listing's earlier runs."""
     history = (
-        latest_rows(bronze, ["listing_id", "run_id"])
+        latest_rows(bronze.withColumn("fields", _field_values(site)), ["listing_id", "run_id"])
         .groupBy("listing_id")
-        .agg(F.collect_list(F.struct("run_id", _field_values(site).alias("fields"))).alias("history"))
+        .agg(F.collect_list(F.struct("run_id", "fields")).alias("history"))
     )
     earlier = F.transform("history", lambda run: F.when(run["run_id"] < F.col("run_id"), run["fields"][F.col("field")]))
-    fields = pages.select("run_id", "listing_id", "elements", F.explode("fields").alias("field", "value"))
-    gaps = checkpointed(
-        fields.where(F.col("value").isNull())
+    return (
+        pages.select("run_id", "listing_id", "elements", F.explode("fields").alias("field", "value"))
+        .where(F.col("value").isNull())
         .join(history, "listing_id", "left")
         .select("run_id", "field", "elements", F.array_compact(earlier).alias("known"))
     )
 
-    def finds(rows: DataFrame) -> DataFrame:
-        """One row per page and class, with what the first element of that class holds, as extraction would read it."""
-        first = F.element_at("elements.found", F.array_position("elements.class", F.col("class")).cast("int"))
-        return rows.withColumn("class", F.explode(F.array_distinct("elements.class"))).withColumn("found", first)
 
+def suggest_selectors(
+    captures: DataFrame,
+    bronze: DataFrame,
+    site: SiteProfile = PORTAL,
+    min_confirmed: int = 2,
+    min_agreement: float = 0.3,
+) -> DataFrame:
+    """Class selectors that find a field on pages where the site's own selector finds nothing.
+
+    One row per run, field and selector, with the run's ``empty_pages`` for the field, the ``recovered_pages`` among
+    them on which the selector finds text, and the ``confirmed_pages`` on which that text is a value recorded for the
+    listing in an earlier run. ``agreement`` is the share of checkable finds that were right. Pages on which the field
+    is not empty are checked too, which exposes look-alikes such as a crossed-out old price.
+    """
+    pages = checkpointed(_page_prints(captures, site))
+    gaps = checkpointed(_gaps(pages, bronze, site))
     found = F.col("found")
     candidates = checkpointed(
-        finds(gaps)
+        _finds(gaps)
         .groupBy(*_SUGGESTION)
         .agg(
             F.count(found).alias("recovered_pages"),
             F.count_if(F.array_contains("known", found)).alias("confirmed_pages"),
             F.count_if(found.isNotNull() & (F.size("known") > 0)).alias("checked_gaps"),
         )
-        .where(F.col("confirmed_pages") >= min_confirmed)
+        .where((F.col("confirmed_pages") >= min_confirmed) & F.col("class").rlike(r"\A[\w-]+\z"))
     )
     agrees = found == F.col("fields")[F.col("field")]
     agreement = (F.col("confirmed_pages") + F.count_if(agrees)) / (F.col("checked_gaps") + F.count(agrees))
     verified = (
-        lookup(finds(pages), candidates, ["run_id", "class"])
+        lookup(_finds(pages), candidates, ["run_id", "class"])
         .groupBy(candidates.columns)
         .agg(agreement.alias("agreement"))
         .where(F.col("agreement") >= min_agreement)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from casario.lineage import checkpointed, written
 from casario.operators.skew import lookup
 
+Blocking = Callable[[Column], Column]
 
-def _paths_within_blocks(
-    starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block: Callable[[Column], Column]
-) -> DataFrame:
+
+def _paths_within_blocks(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block: Blocking) -> DataFrame:
     """The ``path`` from every start and every node where an edge enters a block, up to the first node outside it."""
     node, successor = F.col("node"), F.col("successor")
     entries = edges.where(block(node) != block(successor)).select(scope, successor.alias("node"))
@@ -31,22 +31,24 @@ def _paths_within_blocks(
         return F.when(following.isNull(), path).otherwise(F.array_append(path, following))
 
     steps = F.array_repeat(F.lit(0), F.least(F.size("edges"), F.lit(max_nodes)))
-    paths = blocks.withColumn("head", F.explode("heads")).withColumn(
-        "path", F.aggregate(steps, F.array("head").cast("array<string>"), extended)
+    return (
+        blocks.withColumn("head", F.explode("heads"))
+        .withColumn("path", F.aggregate(steps, F.array("head").cast("array<string>"), extended))
+        .withColumn("is_start", F.array_contains("starts", F.col("head")))
+        .withColumn("is_open", block(F.element_at("path", -1)) != F.col("block"))
+        .select(scope, "head", "path", "is_start", "is_open")
     )
-    is_open = block(F.element_at("path", -1)) != F.col("block")
-    return paths.select(scope, "head", F.array_contains("starts", F.col("head")).alias("is_start"), "path", is_open.alias("is_open"))
 
 
-def walk(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block: Callable[[Column], Column]) -> DataFrame:
+def walk(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block: Blocking) -> DataFrame:
     """Follow ``edges(scope, node, successor)``, at most one per node, from each distinct ``starts(scope, start)``.
 
     Returns ``(scope, start, step, node)`` with steps counted from 0. A walk ends at a node without an edge, before it
     would revisit a node, or after ``max_nodes`` nodes.
 
-    ``block`` maps each node to a group of bounded size. Edges within a block are followed in one pass, and each
-    further pass doubles the number of blocks that a path spans. The result is the same for any ``block``; one that
-    keeps neighbours together only saves passes.
+    ``block`` maps each node, a text, to a group of bounded size. Edges within a block are followed in one pass, and
+    each further pass doubles the number of blocks that a path spans. The result is the same for any ``block``; one
+    that keeps neighbours together only saves passes.
     """
 
     def settled(paths: DataFrame) -> DataFrame:
@@ -57,11 +59,12 @@ def walk(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block:
     paths = settled(_paths_within_blocks(starts, edges, scope, max_nodes, block))
     unfinished = paths.where("is_open")
     while not unfinished.isEmpty():
+        ends = unfinished.drop("is_open").withColumn("last", F.element_at("path", -1))
         onward = paths.selectExpr(scope, "head AS last", "slice(path, 2, size(path)) AS rest", "is_open")
-        joined = lookup(unfinished.drop("is_open").withColumn("last", F.element_at("path", -1)), onward, [scope, "last"])
-        longer = settled(joined.withColumn("path", F.concat("path", "rest")).select(paths.columns))
+        joined = lookup(ends, onward, [scope, "last"]).withColumn("path", F.concat("path", "rest"))
+        longer = settled(joined.select(paths.columns))
         paths, unfinished = paths.where("NOT is_open").union(longer), longer.where("is_open")
-    return paths.where("is_start").select(scope, F.col("head").alias("start"), F.posexplode("path").alias("step", "node"))
+    return paths.where("is_start").selectExpr(scope, "head AS start", "posexplode(path) AS (step, node)")
 
 
 def find_roots(edges: DataFrame) -> DataFrame:

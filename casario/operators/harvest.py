@@ -83,27 +83,28 @@ def page_link_stats(visits: DataFrame, detail_captures: DataFrame, site: SitePro
         "regular_links": F.filter("links", lambda url: link_kinds(url, site)["is_regular"]),
         "development_links": F.filter("links", lambda url: link_kinds(url, site)["is_development"]),
     }
-    counts = visits.select(*VISIT, "page_url", *[F.size(urls).cast("long").alias(name) for name, urls in counted.items()])
+    counts = [F.size(urls).cast("long").alias(name) for name, urls in counted.items()]
     fresh = new_links(visits, detail_captures).groupBy(*VISIT).agg(F.count("*").alias("new_links"))
-    return counts.join(fresh, list(VISIT), "left").fillna(0, ["new_links"])
+    return visits.select(*VISIT, "page_url", *counts).join(fresh, list(VISIT), "left").fillna(0, ["new_links"])
 
 
 def running_progress(visits: DataFrame, detail_captures: DataFrame) -> DataFrame:
-    """For each harvested link: its ``link_index`` among its page's ``new_links``, and the search's ``running_total``."""
+    """Each harvested link's ``link_index`` among its page's ``new_links``, and its search's ``running_total``."""
     page = Window.partitionBy(*VISIT)
     search = Window.partitionBy(*SEARCH).orderBy("page_num", "position")
     return (
         new_links(visits, detail_captures)
         .withColumn("running_total", F.count_if("is_loaded").over(search))
-        .withColumns({"link_index": F.row_number().over(page.orderBy("position")), "new_links": F.count("*").over(page)})
+        .withColumn("link_index", F.row_number().over(page.orderBy("position")))
+        .withColumn("new_links", F.count("*").over(page))
         .where("is_loaded")
         .select(*PAGE, "search_url", "page_num", "link_index", "new_links", "running_total")
     )
 
 
 def run_totals(runs: DataFrame, targets: DataFrame, visits: DataFrame, detail_captures: DataFrame) -> DataFrame:
-    """For each of ``runs``: its distinct ``searches``, ``pages`` and ``links``, split into ``listings`` and ``failed``."""
-    pages = checkpointed(first_per_key(visits.select("run_id", "page_url", "links"), ["run_id", "page_url"], ["run_id"]))
+    """Each run's distinct ``searches``, ``pages`` and ``links``, the last split into ``listings`` and ``failed``."""
+    pages = checkpointed(visits.select("run_id", "page_url", "links").distinct())
     harvested = loaded_urls(detail_captures).withColumn("is_loaded", F.lit(True))
     links = explode_links(pages).select(*PAGE).distinct().join(harvested, list(PAGE), "left")
     counts = [
@@ -133,7 +134,7 @@ def orphan_captures(visits: DataFrame, result_captures: DataFrame, detail_captur
 
 
 def search_rank_moves(visits: DataFrame) -> DataFrame:
-    """Each link's ``result_rank`` in a search, beside its rank in the last earlier run in which the search had links."""
+    """Each link's ``result_rank`` in a search, beside its rank in the search's last earlier run with links."""
     pages_in_order = F.array_sort(F.collect_list(F.struct("page_num", "links")))
     rankings = (
         visits.groupBy(*SEARCH)

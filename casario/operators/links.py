@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casario.functions.selection import Selection
 from casario.functions.text import non_empty
 from casario.functions.urls import link_kinds, resolve_url, url_origin, without_page_number
+from casario.functions.values import price_eur
 from casario.lineage import checkpointed
 from casario.operators.captures import latest_per_page, loaded
 from casario.operators.graphs import walk
@@ -60,6 +61,14 @@ def listing_links(pages: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     return explode_links(pages.select("run_id", "page_url", "links")).withColumns(link_kinds(F.col("url"), site))
 
 
+def priced_cards(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """``(run_id, url, seen_at, card_price_eur)`` for every link on the latest loaded capture of each result page."""
+    prices = {"prices": Selection(site.card, inner=site.card_price, every=True)}
+    cards = explode_links(latest_per_page(parse_result_pages(captures, site, also=prices)).drop("url"))
+    price = price_eur(F.get("prices", F.col("position")))
+    return cards.select("run_id", "url", F.col("fetched_at").alias("seen_at"), price.alias("card_price_eur"))
+
+
 def first_links(pages: DataFrame, count: int) -> DataFrame:
     """The first ``count`` links of each page, numbered from 1 in ``link_num``."""
     cards = F.transform("links", lambda url, position: F.struct(position.alias("position"), url.alias("url")))

@@ -1,6 +1,6 @@
 """From captured listing pages to bronze rows. Nothing here shuffles, and all of it also works on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -45,6 +45,11 @@ def with_energy_certificate(pages: DataFrame, site: SiteProfile = PORTAL) -> Dat
     return pages.withColumns(grades).withColumns(choice).drop("energy_notes", *grades)
 
 
+def shows_listing() -> Column:
+    """Whether an extracted page has a title or a price. One with neither is blank, blocked or withdrawn."""
+    return (F.col("title") != "") | (F.col("price") != "")
+
+
 def with_identity(captures: DataFrame) -> DataFrame:
     """Add ``listing_id`` and ``scraped_at``. Both come from the capture, so a retry gives the same row."""
     return captures.withColumns({"listing_id": listing_id("url"), "scraped_at": F.col("fetched_at")})
@@ -68,7 +73,7 @@ def extract(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
 
 
 def to_bronze(rows: DataFrame, *leading: str) -> DataFrame:
-    """The ``leading`` columns, then the bronze columns in order. Absent text is ``""``; other absent values are null."""
+    """The ``leading`` columns, then the bronze columns in order. Absent text is ``""``, other absent values null."""
     present = set(rows.columns)
     absent = {
         field.name: F.lit("" if field.dataType == StringType() else None).cast(field.dataType)

@@ -7,7 +7,6 @@ from casario.functions.text import captured
 from casario.functions.times import CLOCK_PATTERN, DATE_PATTERN, seconds_between
 from casario.lineage import checkpointed
 from casario.operators.ordered import with_nearest
-from casario.operators.skew import first_per_key
 
 # How a record's first line begins: time, logger and level. The message follows.
 _RECORD_START = rf"\A({DATE_PATTERN} {CLOCK_PATTERN},[0-9]{{3}}) - [^ ]++ - [^ ]++ - "
@@ -33,7 +32,9 @@ def parse_records(lines: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFram
         .dropna(subset="start")
         .groupBy("log_path", "start")
         .agg(F.min("logged_at").alias("logged_at"), F.split(text, " - ", 4).alias("parts"))
-        .selectExpr("log_path", "start AS line_no", "logged_at", "parts[1] AS logger", "parts[2] AS level", "parts[3] AS message")
+        .withColumns({name: F.col("parts")[index] for index, name in enumerate(("logger", "level", "message"), 1)})
+        .withColumnRenamed("start", "line_no")
+        .drop("parts")
     )
 
 

@@ -137,9 +137,8 @@ def relisting_chains(listings: DataFrame) -> DataFrame:
         )
         .dropna(subset="predecessor_id")
     )
-    relisted = checkpointed(
-        lookup(adverts, predecessors, [*_SAME_ADVERT, "first_run_id"]).select("listing_id", "predecessor_id", "price_eur")
-    )
+    relisted = lookup(adverts, predecessors, [*_SAME_ADVERT, "first_run_id"])
+    relisted = checkpointed(relisted.select("listing_id", "predecessor_id", "price_eur"))
     chains = find_roots(relisted.select(F.col("listing_id").alias("node"), F.col("predecessor_id").alias("parent")))
     originals = adverts.select(
         F.col("listing_id").alias("original_id"),

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from casario.functions.text import trimmed
 from casario.functions.times import period_number, seconds_between
+from casario.functions.values import price_eur
 from casario.operators.captures import latest_per_page, loaded, outcomes
-from casario.operators.html import select_html
+from casario.operators.html import select_fields, select_html
+from casario.operators.links import priced_cards
+from casario.operators.listings import shows_listing
 from casario.operators.ordered import with_nearest
 from casario.operators.quantiles import Quantile, aggregate
-from casario.operators.skew import lookup
+from casario.operators.skew import first_per_key, lookup
 from casario.schemas import PAGE
-from casario.site import PORTAL, SiteProfile
+from casario.site import PORTAL, SiteProfile, TextField
 
 CITY_CRAWL = ("run_id", "city")
 _CHUNK_SECONDS = 60
@@ -55,7 +58,7 @@ def retry_outcomes(captures: DataFrame) -> DataFrame:
 
 
 def failure_streaks(captures: DataFrame, min_failures: int = 2) -> DataFrame:
-    """The stretches of consecutive failed loads in a run and city. Failures belong together if one success ends them."""
+    """The stretches of consecutive failed loads in a run and city, found as the failures that one success ends."""
     order = ["fetched_at", "capture_id"]
     attempt = F.struct(*order)
     loads = outcomes(captures).select(*CITY_CRAWL, *order, "is_loaded").distinct()
@@ -96,6 +99,36 @@ def selector_coverage(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFr
     return per_run.select("run_id", F.inline("counts")).withColumn("coverage", F.col("with_text") / F.col("pages"))
 
 
+def soft_failures(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """The listing pages whose latest loaded capture shows no listing.
+
+    ``notice`` is the page's heading or title, and ``last_good_capture_id`` an earlier capture in that run that does
+    show the listing, if there is one.
+    """
+    fields = {name: site.fields[name] for name in ("title", "price")} | {"notice": TextField(("h1", "title"))}
+    attempt = F.struct("fetched_at", "capture_id", F.when(~shows_listing(), F.col("notice")).alias("notice"))
+    return (
+        select_fields(loaded(captures), fields)
+        .groupBy(*PAGE)
+        .agg(F.max(attempt).alias("last"), F.max(F.when(shows_listing(), attempt)).alias("last_good"))
+        .select(*PAGE, "last.*", F.col("last_good.capture_id").alias("last_good_capture_id"))
+        .dropna(subset="notice")
+    )
+
+
+def card_price_checks(result_captures: DataFrame, detail_captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """The loaded listing pages whose price is ``missing`` or ``different`` from that on their last card in the run."""
+    cards = priced_cards(result_captures, site).dropna(subset="card_price_eur")
+    last_cards = first_per_key(cards, PAGE, [F.desc("seen_at"), "card_price_eur"])
+    pages = latest_per_page(select_fields(loaded(detail_captures), {"price": site.fields["price"]}))
+    on_page, on_card = F.col("page_price_eur"), F.col("card_price_eur")
+    return (
+        last_cards.join(pages.select(*PAGE, price_eur("price").alias("page_price_eur")), list(PAGE))
+        .where(~on_page.eqNullSafe(on_card))
+        .select(*PAGE, F.when(on_page.isNull(), "missing").otherwise("different").alias("finding"), on_card, on_page)
+    )
+
+
 def crawl_sessions(slots: DataFrame, pause_seconds: int) -> DataFrame:
     """Join time slots into sessions, which end at a gap of more than ``pause_seconds``.
 

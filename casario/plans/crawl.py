@@ -73,7 +73,8 @@ def update_seen_links(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def page_link_stats(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:
     """How many cards, links and not yet harvested links each visited result page shows."""
-    return harvest.page_link_stats(read_visits(spark, data_dir, site), read_table(spark, data_dir, "detail_pages"), site)
+    details = read_table(spark, data_dir, "detail_pages")
+    return harvest.page_link_stats(read_visits(spark, data_dir, site), details, site)
 
 
 def running_progress(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:

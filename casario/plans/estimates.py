@@ -8,17 +8,17 @@ from casario.operators.links import explode_links
 from casario.plans.inputs import read_result_pages, read_silver
 from casario.schemas import PAGE
 from casario.site import PORTAL, SiteProfile
-from casario.sources.folders import write_table
 from casario.sources.tables import read_table
+from casario.sources.versions import write_version
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """About how many different listings were seen per city and month, per city, per month and overall.
 
-    Writes ``listing_sketches`` per city and month, and derives every figure from the stored sketches.
+    Writes a new version of ``listing_sketches``, one sketch per city and month, and derives every figure from that.
     """
     path = f"{output_dir or new_folder(spark, 'approx_distinct_listings')}/listing_sketches"
-    stored = write_table(sketches.listing_sketches(read_table(spark, data_dir, "bronze_listings")), path)
+    stored = write_version(sketches.listing_sketches(read_table(spark, data_dir, "bronze_listings")), path)
     return sketches.distinct_listings(stored)
 
 
@@ -30,12 +30,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_seen_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, site: SiteProfile = PORTAL
 ) -> DataFrame:
-    """Whether each link may have been seen, judged from a summary of the seen set that is small enough to hand out.
+    """Whether each link may have been seen, going by a summary of the seen set that is small enough to hand out.
 
-    Writes ``seen_filter``, a Bloom filter per run, and answers from the stored filter alone.
+    Writes a new version of ``seen_filter``, a Bloom filter per run, and answers from the stored filter alone.
     """
     path = f"{output_dir or new_folder(spark, 'approx_seen_filter')}/seen_filter"
-    seen_filter = write_table(sketches.build_seen_filter(read_table(spark, data_dir, "seen_links")), path, "run_id")
+    seen_filter = write_version(sketches.build_seen_filter(read_table(spark, data_dir, "seen_links")), path, "run_id")
     links = explode_links(read_result_pages(spark, data_dir, site)).select(*PAGE).distinct()
     return sketches.probe_seen_filter(links, seen_filter)
 

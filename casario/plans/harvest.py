@@ -16,9 +16,10 @@ from casario.plans.inputs import read_result_pages, read_visits
 from casario.schemas import MARKET, PAGE, TABLES
 from casario.site import PORTAL, SiteProfile
 from casario.sources.files import read_config_files
-from casario.sources.folders import read_stored, write_table
+from casario.sources.folders import read_stored
 from casario.sources.run_folders import append_csv_runs, append_new, read_snapshots, write_runs, write_snapshots
 from casario.sources.tables import only_runs, read_documents, read_table
+from casario.sources.versions import write_version
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +52,10 @@ def plan_searches(
     """Expand each profile's configuration into the searches to crawl, with their URLs.
 
     Reads ``<config_dir>/<profile>/*.json``, or else the table ``site_configs``, and warns about every profile that
-    falls back to defaults. Writes ``planned_searches``.
+    falls back to defaults. Writes a new version of ``planned_searches``.
     """
     path = f"{output_dir or new_folder(spark, 'plan_searches')}/planned_searches"
-    return write_table(searches.plan_searches(_read_profiles(spark, data_dir, config_dir), site), path)
+    return write_version(searches.plan_searches(_read_profiles(spark, data_dir, config_dir), site), path)
 
 
 def harvest_run(

@@ -22,7 +22,9 @@ def read_result_pages(
     return links.standing_pages(read_documents(spark, data_dir, "result_pages", runs), site)
 
 
-def read_visits(spark: SparkSession, data_dir: str, site: SiteProfile, runs: Collection[str] | None = None) -> DataFrame:
+def read_visits(
+    spark: SparkSession, data_dir: str, site: SiteProfile, runs: Collection[str] | None = None
+) -> DataFrame:
     """The result pages that each search target visits."""
     targets = read_table(spark, data_dir, "search_targets", runs)
     return links.visit_pages(targets, read_result_pages(spark, data_dir, site, runs), site)

@@ -37,6 +37,17 @@ def selector_coverage(spark: SparkSession, data_dir: str, site: SiteProfile = PO
     return monitoring.selector_coverage(read_documents(spark, data_dir, "detail_pages"), site)
 
 
+def soft_failures(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:
+    """The pages that count as loaded but are blank, blocked or withdrawn, and so put an empty row in the snapshot."""
+    return monitoring.soft_failures(read_documents(spark, data_dir, "detail_pages"), site)
+
+
+def card_price_checks(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:
+    """The listings whose extracted price is missing or differs from their result card's, which can stand in for it."""
+    results, details = read_documents(spark, data_dir, "result_pages"), read_documents(spark, data_dir, "detail_pages")
+    return monitoring.card_price_checks(results, details, site)
+
+
 def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each extracted column is filled, run by run. A drop betrays a broken selector."""
     return quality.column_fill_rates(read_table(spark, data_dir, "bronze_listings"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from casario.lineage import checkpointed, new_folder
 from casario.models import delisting, dwelling_types, prices, recrawl, segments, selectors
-from casario.models.evaluation import with_held_out
+from casario.models.evaluation import probability_scores, with_held_out
 from casario.operators.captures import loaded
 from casario.plans.inputs import read_latest, read_silver
 from casario.site import PORTAL, SiteProfile
 from casario.sources.tables import read_documents, read_table
+from casario.sources.versions import next_version
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 def price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the asking price of every listing with an area, from its size, place and features.
 
-    Writes ``price_model``, which ``PriceModel.load`` reads for use on other listings.
+    Writes a new version of ``price_model``, which ``PriceModel.load`` reads for use on other listings.
     """
     inputs = checkpointed(prices.price_inputs(with_held_out(read_latest(spark, data_dir)), "listing_id", "held_out"))
     model = prices.PriceModel.fit(inputs.where(~F.col("held_out")))
@@ -27,7 +28,7 @@ def price_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         log.warning("No priced listing to learn from")
         predictions = inputs.withColumn("predicted_eur", F.lit(None).cast("double"))
     else:
-        model.save(f"{output_dir or new_folder(spark, 'price_model')}/price_model")
+        model.save(next_version(spark, f"{output_dir or new_folder(spark, 'price_model')}/price_model"))
         predictions = checkpointed(model.predict(inputs))
         log.info("Held-out median log error of prices: %s", prices.price_errors(predictions.where("held_out")))
     return predictions.select("listing_id", "held_out", "price_eur", "predicted_eur")
@@ -49,7 +50,8 @@ def infer_dwelling_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each listing in each snapshot is gone by the next one."""
     predictions = delisting.delisting_risk(read_silver(spark, data_dir))
-    log.info("Held-out quality of delisting risks: %s", delisting.risk_scores(predictions.where("held_out")))
+    scores = probability_scores(predictions.where("held_out"), "gone", "risk")
+    log.info("Held-out quality of delisting risks: %s", scores)
     return predictions
 
 
@@ -67,7 +69,7 @@ def suggest_selectors(spark: SparkSession, data_dir: str, site: SiteProfile = PO
 def recrawl_schedule(
     spark: SparkSession, data_dir: str, budget_share: float = 0.6, site: SiteProfile = PORTAL
 ) -> DataFrame:
-    """The listings linked in the last captured run, in the order that catches the most changes within a fetch budget."""
+    """The listings linked in the last captured run, ordered to catch the most changes within a fetch budget."""
     last_run = loaded(read_table(spark, data_dir, "result_pages")).agg(F.max("run_id")).first()
     offers = recrawl.listings_on_offer(read_documents(spark, data_dir, "result_pages", last_run), site)
     return recrawl.recrawl_schedule(offers, recrawl.change_rates(read_silver(spark, data_dir)), budget_share)

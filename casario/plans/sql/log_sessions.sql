@@ -1,7 +1,8 @@
 -- uses: parse_scraper_logs
 WITH numbered AS (
     SELECT *,
-        count(*) FILTER (message LIKE 'Logger setup completed%') OVER (PARTITION BY log_path ORDER BY line_no) AS session
+        count(*) FILTER (message LIKE 'Logger setup completed%') OVER (PARTITION BY log_path ORDER BY line_no)
+            AS session
     FROM parse_scraper_logs
 ), opened AS (
     SELECT *, min(line_no) FILTER (message LIKE 'CSV created:%') OVER (PARTITION BY log_path, session) AS opening_line

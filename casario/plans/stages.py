@@ -44,7 +44,8 @@ def resolved_hrefs(spark: SparkSession, data_dir: str, site: SiteProfile = PORTA
 
 def linked_captures(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:
     """Each discovered link and its search beside the capture that supplies its values, null if none loaded."""
-    found = harvest.links_with_context(read_table(spark, data_dir, "search_targets"), read_visits(spark, data_dir, site))
+    targets = read_table(spark, data_dir, "search_targets")
+    found = harvest.links_with_context(targets, read_visits(spark, data_dir, site))
     pages = captures.loaded(read_table(spark, data_dir, "detail_pages")).select(*PAGE, "capture_id", "fetched_at")
     return found.join(captures.latest_per_page(pages), list(PAGE), "left")
 

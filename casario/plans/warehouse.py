@@ -98,14 +98,15 @@ def merge_new_captures(
     The table starts from each listing's latest bronze row. Pages with neither title nor price are blank or blocked,
     and never replace what is known.
     """
-    table = KeyedTable(spark, f"{output_dir or new_folder(spark, 'merge_captures')}/listings", RUN_BRONZE, ["listing_id"])
+    output_dir = output_dir or new_folder(spark, "merge_new_captures")
+    table = KeyedTable(spark, f"{output_dir}/listings", RUN_BRONZE, ["listing_id"])
     if table.is_new():
         table.replace(silver.latest_rows(read_table(spark, data_dir, "bronze_listings")))
     stored = table.read()
 
-    pages = silver.with_numeric_id(listings.extract(read_documents(spark, data_dir, "detail_pages", runs), site))
-    telling = pages.where((F.col("title") != "") | (F.col("price") != ""))
-    incoming = first_per_key(telling, ["listing_id"], [F.desc("scraped_at"), F.desc("capture_id")])
+    pages = listings.extract(read_documents(spark, data_dir, "detail_pages", runs), site)
+    usable = silver.with_numeric_id(pages).where(listings.shows_listing())
+    incoming = first_per_key(usable, ["listing_id"], [F.desc("scraped_at"), F.desc("capture_id")])
     changes = checkpointed(history.newer_rows(stored, listings.to_bronze(incoming, "run_id")))
     table.upsert(changes)
 
@@ -137,4 +138,5 @@ def listing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dwelling kind, typology, street and door number in each listing's latest title."""
-    return silver.with_title_parts(read_latest(spark, data_dir)).select("listing_id", "kind", "typology", "street", "door")
+    parts = silver.with_title_parts(read_latest(spark, data_dir))
+    return parts.select("listing_id", "kind", "typology", "street", "door")

@@ -35,9 +35,3 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     if not exists(spark, path):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-
-
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store the rows as Parquet in place of the table's earlier content, and return them as stored."""
-    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return read_stored(rows.sparkSession, path, rows.schema)

@@ -10,19 +10,20 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from casario.lineage import checkpointed
 from casario.operators.skew import first_per_key
-from casario.sources.folders import child_names, exists, no_rows
+from casario.sources.folders import no_rows
+from casario.sources.versions import finished_versions, write_version
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES = "-full", "-changes"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key and one writer at a time.
 
-    Every write goes to a new numbered folder, holding either the full table or changes to it, and counts only once
-    Spark has marked it with ``_SUCCESS``. A write that is cut short therefore leaves the table as it was, and a
-    DataFrame from ``read`` stays valid while the table moves on. An upsert costs as much as its own rows; after
-    ``max_changes`` of them the table is written in full again. Folders before the last full one are no longer read.
+    Every write is a new version, holding either the full table or changes to it. A write that is cut short therefore
+    leaves the table as it was, and a DataFrame from ``read`` stays valid while the table moves on. An upsert costs as
+    much as its own rows; after ``max_changes`` of them the table is written in full again. Versions before the last
+    full one are no longer read.
 
     Of the rows upserted for a key, the first in the order ``precedence`` stands, and among equals the last written.
     """
@@ -37,66 +38,49 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; empty if nothing was written yet."""
-        parts = [self._read(name).withColumn("_version", F.lit(name)) for name in self._current_versions()]
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("_removed", BooleanType())]))
+        parts = [reader.parquet(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(self._versions())]
         if not parts:
             return no_rows(self.spark, self.schema)
         rows = reduce(DataFrame.unionByName, parts)
         if len(parts) > 1:
-            rows = first_per_key(rows, self.keys, [*self.precedence, F.desc("_version")]).where("_removed IS NULL")
+            rows = first_per_key(rows, self.keys, [*self.precedence, "_age"]).where("_removed IS NULL")
         return self._columns(rows)
 
     def is_new(self) -> bool:
         """Whether nothing was written yet."""
-        return not self._current_versions()
+        return not self._versions()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table's whole content, and return them as stored."""
-        return self._write(self._columns(rows), _FULL)
+        return write_version(self._columns(rows), self.path, *self.partition_by, suffix=_FULL)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Insert or overwrite ``rows``, drop the keys of ``removed``, and return the rows as stored.
-
-        No key may occur twice in the two together.
-        """
-        versions = self._current_versions()
-        if not versions:
-            return self.replace(rows)
-        changes = self._columns(rows)
-        if removed is not None:
-            markers = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        stored = self._write(changes, _CHANGES)
-        if len(versions) >= self.max_changes:
-            self.replace(self.read())
-        return stored
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or overwrite rows with distinct keys, and return them as stored."""
+        return self.replace(rows) if self.is_new() else self._write_changes(self._columns(rows))
 
     def exchange(self, outdated: DataFrame, fresh: DataFrame) -> None:
-        """Put ``fresh`` rows in the place of ``outdated`` stored ones, writing only the difference between the two."""
+        """Put ``fresh`` rows in the place of ``outdated`` stored ones, writing only the difference between the two.
+
+        This removes keys, and so is only for tables without a ``precedence``.
+        """
         outdated, fresh = checkpointed(self._columns(outdated)), checkpointed(self._columns(fresh))
-        self.upsert(fresh.exceptAll(outdated), removed=outdated.join(fresh, list(self.keys), "left_anti"))
+        removed = outdated.join(fresh, list(self.keys), "left_anti").withColumn("_removed", F.lit(True))
+        self._write_changes(fresh.exceptAll(outdated).unionByName(removed, allowMissingColumns=True))
 
     def _columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
-    def _version_folders(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if name.endswith((_FULL, _CHANGES))]
-
-    def _current_versions(self) -> list[str]:
+    def _versions(self) -> list[str]:
         versions = []
-        for name in reversed(self._version_folders()):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                versions.append(name)
-                if name.endswith(_FULL):
-                    break
+        for folder in finished_versions(self.spark, self.path):
+            versions.append(folder)
+            if folder.endswith(_FULL):
+                break
         return versions
 
-    def _read(self, version: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_removed", BooleanType())])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{version}")
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(name.partition("-")[0]) for name in self._version_folders()), default=0) + 1
-        version = f"{number:010d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{version}")
-        return self._columns(self._read(version).where("_removed IS NULL"))
+    def _write_changes(self, changes: DataFrame) -> DataFrame:
+        stored = write_version(changes, self.path, *self.partition_by, suffix=_CHANGES)
+        if len(self._versions()) > self.max_changes:
+            self.replace(self.read())
+        return stored

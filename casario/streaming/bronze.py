@@ -37,7 +37,8 @@ def stream_price_changes(
     rows = with_numeric_id(stream_table(spark, data_dir, "bronze_listings", pace.files_per_batch))
     priced = rows.select("listing_id", "scraped_at", "run_id", price_eur("price").alias("price_eur")).dropna()
     prices = KeyedTable(spark, f"{output_dir}/prices", priced.schema, ["listing_id", "scraped_at"])
-    alerts = KeyedTable(spark, f"{output_dir}/alerts", price_changes(prices.read()).schema, ["listing_id", "changed_at"])
+    alert_schema = price_changes(prices.read()).schema
+    alerts = KeyedTable(spark, f"{output_dir}/alerts", alert_schema, ["listing_id", "changed_at"])
     store = derive_from_facts(prices, alerts, ["listing_id"], price_changes)
     run_stream(priced, lambda batch: store(batch.distinct()), output_dir, pace)
     return alerts.read()

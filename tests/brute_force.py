@@ -24,6 +24,7 @@ FIELDS = {
     "agency": ".professional-name .name",
 }
 FEATURE_BLOCKS = (".details-property_features", ".info-features", ".details-property")
+PROBES = ("[class*='price']", "[class*='Price']", ".price", ".preco")
 TYPES = ("terraced house", "apartment", "studio", "villa", "house", "flat")
 STATES = ("new build", "new construction", "renovated", "to renovate", "new home", "brand new")
 LABELS = "Energy Rating|Energy Certificate|Energy certification|Certificado Energético|Classificação Energética"
@@ -84,8 +85,8 @@ def extracted(capture):
     page = parse(capture["html"])
     row = capture | {name: page.first_text(css) for name, css in FIELDS.items()}
     description, text = shorten(row["description"]), page.first_text(*FEATURE_BLOCKS).lower()
-    grades = {"description": grade_in(description)}
-    grades["page"] = description and first(grade_in(node.text) for node in page.mentioning("Energy Rating", "Certificado"))
+    notes = page.mentioning("Energy Rating", "Certificado") if description else []
+    grades = {"description": grade_in(description), "page": first(grade_in(node.text) for node in notes)}
     year = int(first(re.findall("[0-9]{4}", text)) or 0)
     return row | {
         "listing_id": id_of(capture["url"]),
@@ -120,7 +121,7 @@ def find_elements_by_text(data_dir):
 
 
 def probe_price_selectors(data_dir):
-    for row, css in product(loads(data_dir, "detail_pages"), ("[class*='price']", "[class*='Price']", ".price", ".preco")):
+    for row, css in product(loads(data_dir, "detail_pages"), PROBES):
         page = parse(row["html"])
         if texts := [node.text.strip()[:50] for node in page.select(css)]:
             samples = dict(zip(("first_text", "second_text"), [*texts, None]))
@@ -135,6 +136,31 @@ def selector_coverage(data_dir):
             yield counts | {"run_id": run_id, "selector": css, "coverage": counts["with_text"] / len(rows)}
 
 
+def soft_failures(data_dir):
+    for rows in grouped(extract_listings(data_dir), "run_id", "url").values():
+        good = [None] + [row["capture_id"] for row in rows if row["title"] or row["price"]]
+        if good[-1] != rows[-1]["capture_id"]:
+            notice = parse(rows[-1]["html"]).first_text("h1", "title")
+            yield rows[-1] | {"notice": notice, "last_good_capture_id": good[-1]}
+
+
+def euros(text):
+    match = re.match(r"([0-9]+|[0-9]{1,3}([,. \xa0][0-9]{3})+)\s*€", text)
+    return match and int(re.sub("[^0-9]", "", match[1])) or None
+
+
+def card_price_checks(data_dir):
+    cards = defaultdict(list)
+    for link in listing_links(data_dir):
+        if price := euros(parse(link["html"]).select("article.item")[link["position"]].first_text(".item-price")):
+            cards[by_page(link)].append((link["fetched_at"], -price))
+    for key, page in standing(data_dir, "detail_pages").items():
+        on_page = euros(extracted(page)["price"])
+        if key in cards and (on_card := -max(cards[key])[1]) != on_page:
+            finding = "different" if on_page else "missing"
+            yield page | {"finding": finding, "card_price_eur": on_card, "page_price_eur": on_page}
+
+
 def other_site_fields(data_dir):
     for row in table_rows(data_dir, "pages"):
         text = parse(row["html"]).first_text
@@ -381,15 +407,16 @@ def translated_values(data_dir):
 def plan_searches(data_dir):
     for flags, lists, slugs in profiles(data_dir):
         for choice in set(product(*lists.values())):
-            path = "/en/{}-{}/{}/".format(*[slugs.get(name, {}).get(value, value) for name, value in zip(lists, choice)])
-            yield flags | dict(zip(MARKET, choice)) | {"search_url": ORIGIN + path}
+            parts = [slugs.get(name, {}).get(value, value) for name, value in zip(lists, choice)]
+            yield flags | dict(zip(MARKET, choice)) | {"search_url": ORIGIN + "/en/{}-{}/{}/".format(*parts)}
 
 
 def search_coverage(data_dir):
     tried, loaded = grouped(attempts(data_dir, "result_pages"), "url"), grouped(loads(data_dir, "result_pages"), "url")
     for search in plan_searches(data_dir):
         runs, good = (grouped(rows[search["search_url"]], "run_id") for rows in (tried, loaded))
-        yield search | {"runs_tried": len(runs), "runs_loaded": len(good), "last_loaded_run_id": max(good, default=None)}
+        last = max(good, default=None)
+        yield search | {"runs_tried": len(runs), "runs_loaded": len(good), "last_loaded_run_id": last}
 
 
 def split_csv(file):
@@ -401,7 +428,8 @@ def audit_csv_layouts(data_dir):
     for file in table_rows(data_dir, "bronze_files"):
         header, records = split_csv(file)
         widths = [len(record) for record in records]
-        names = {0: "empty", 5: "A", 19: "B", 18: "D1" if header[-1:] == [""] else "C", 17: "D2" if 18 in widths else "E"}
+        names = {0: "empty", 5: "A", 19: "B"}
+        names |= {18: "D1" if header[-1:] == [""] else "C", 17: "D2" if 18 in widths else "E"}
         yield file | {
             "layout": names.get(len(header), "unknown"),
             "header_width": len(header),
@@ -426,10 +454,10 @@ def archived_row(record, header):
     if not all(re.fullmatch("[0-9]{1,9}", text) for text in numbers.values()):
         return None
     try:
-        shape = "%Y-%m-%dT%H:%M:%S" + (".%f" if "." in record[2] else "")
-        return row | {name: int(text) for name, text in numbers.items()} | {"scraped_at": datetime.strptime(record[2], shape)}
+        row["scraped_at"] = datetime.strptime(record[2], "%Y-%m-%dT%H:%M:%S" + (".%f" if "." in record[2] else ""))
     except ValueError:
         return None
+    return row | {name: int(text) for name, text in numbers.items()}
 
 
 def stream_archive_ingest(data_dir):
@@ -465,13 +493,15 @@ def listing_timeline(data_dir):
     for listing_id, rows in grouped(sightings, "listing_id").items():
         runs = grouped(rows, "run_id")
         counts = {name: len({row["run_id"] for row in rows if row["from"] == name}) for name in sources}
-        yield counts | {"listing_id": listing_id, "first_run_id": min(runs), "last_run_id": max(runs), "runs": len(runs)}
+        span = {"first_run_id": min(runs), "last_run_id": max(runs), "runs": len(runs)}
+        yield counts | span | {"listing_id": listing_id}
 
 
 def merge_new_captures(data_dir):
     bronze = sorted(with_real_id(table_rows(data_dir, "bronze_listings")), key=itemgetter("scraped_at"))
     table = {row["listing_id"]: row | {"action": "kept"} for row in bronze}
-    incoming = {row["listing_id"]: row for row in with_real_id(extract_listings(data_dir)) if row["title"] or row["price"]}
+    pages = with_real_id(extract_listings(data_dir))
+    incoming = {row["listing_id"]: row for row in pages if row["title"] or row["price"]}
     for listing_id, row in incoming.items():
         if listing_id not in table or row["scraped_at"] > table[listing_id]["scraped_at"]:
             table[listing_id] = row | {"action": "updated" if listing_id in table else "inserted"}

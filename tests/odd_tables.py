@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 from casario.operators.archive import LAYOUTS
-from tests.support import ORIGIN
+from tests.support import ORIGIN, SEARCH
 
 RUNS = [f"2024-03-{day:02d}T08-00-00" for day in range(1, 8)] + ["x 1/2=%"]
 CITIES = ["alfa", "alfa", "Alfa", "évora", "𝔞", "ﬁm"]
@@ -22,8 +22,9 @@ PRICES = [None, "", " \xa0", "0 €", "1 €", "From 9 €", "12,34 €", "1.234
 PRICES += ["999,999,999,999 €", "1,000,000,000,000 €", "0000000000007 €", "1234,567 €", "100000 $"]
 AREAS = [None, "", "0 m²", "85.5 m²", "1,400 m²", "93\xa0m² built", "93 m2", "Flat, 70 m²"]
 LOCATIONS = [None, "", ",", "Sé", "Se\u0301", "SÉ", "a, b , Sé\xa0", "Alto,", "São  João", "são\xa0joão", "a\nb,c"]
-TITLES = [None, "", "T2 Flat for sale in Rua A, 7 B", "T123 x for rent , Rua, B, ", " for sale in ", "Óptima for rent in , 3"]
-TITLES += ["T1  for sale , a for rent in b,\xa09", "Casa", "T0 studio for sale in Largo\n1, c"]
+TITLES = [None, "", "T2 Flat for sale in Rua A, 7 B", "T123 x for rent , Rua, B, ", " for sale in "]
+TITLES += ["Óptima for rent in , 3", "T1  for sale , a for rent in b,\xa09", "Casa"]
+TITLES += ["T0 studio for sale in Largo\n1, c"]
 NOTES = [None, "", "Listing updated on 29 February", "Listing updated on 31 April", "Listing updated on 0 May"]
 NOTES += ["Listing updated on 07 April", "Listing updated on 31 March", "Listing updated on 1 march"]
 NOTES += ["Listing updated on 1 March\n", "Listing updated on 25 December"]
@@ -75,7 +76,7 @@ def _bronze_listings(random: Random) -> list[dict]:
 
     rows = {}
     for listing_id in [*map(str, range(1, 400)), *["7"] * 150, "007", "imovel", "12\n", "١٢", ""]:
-        market = {"operation": "sale", "property_type": "homes", "city": "alfa"} if random.random() < 0.5 else _market(random)
+        market = SEARCH if random.random() < 0.5 else _market(random)
         price, area, first = random.randrange(100, 160) * 1000, random.randrange(50, 80), random.randrange(len(RUNS))
         for run in range(first, min(first + random.choice([1, 1, 2, 6]), len(RUNS))):
             if random.random() < 0.15:
@@ -117,7 +118,8 @@ def _absolute(href: str) -> str:
 def _result_html(random: Random, next_href: str) -> str:
     cards = [
         '<article class="item"><a class="item-link" href="{}">Home</a><a class="item-link" href="/2">2</a></article>',
-        "<ARTICLE CLASS='wide item'><a href=/p><img></a><div><A class=item-link HREF='{}'>Home</A></div></ARTICLE>",
+        "<ARTICLE CLASS='wide item'><a href=/p><img></a><div><A class=item-link HREF='{}'>Home</A></div>"
+        f"<i class=item-price>{random.choice(['1,000 €', '900 €', 'ask'])}</i></ARTICLE>",
         '<article class="item"><a class="item-link">none</a><a class="item-link" href="{}">Home</a></article>',
         '<article class="item-banner"><a class="item-link" href="{}">Advert</a></article>',
         '<article class="item"></article>',
@@ -135,7 +137,8 @@ def _result_html(random: Random, next_href: str) -> str:
 def _captures(random: Random, pages: list[dict]) -> list[dict]:
     ids = random.sample(range(-5, 10 * len(pages)), len(pages))
     offsets = [random.randrange(40) * 300 + random.choice([0, 0, 0, 1e-6, 7.999999, 8]) for _ in pages]
-    rows = [page | {"capture_id": i, "fetched_at": START + timedelta(seconds=s)} for page, i, s in zip(pages, ids, offsets)]
+    times = [START + timedelta(seconds=offset) for offset in offsets]
+    rows = [page | {"capture_id": number, "fetched_at": time} for page, number, time in zip(pages, ids, times)]
     return _with_copies(random, rows)
 
 
@@ -145,7 +148,8 @@ def _result_pages(random: Random) -> list[dict]:
         html = _result_html(random, random.choice([f"/s/{random.randrange(24)}"] * 5 + [""]))
         url = random.choice([f"{ORIGIN}/s/{random.randrange(24)}"] * 6 + [f"{ORIGIN}/en/venda-apartamento/lisboa/"])
         pages.append({"run_id": random.choice(RUNS[-3:]), "url": url, "html": random.choice([html] * 8 + [None, ""])})
-    for name, length, last_href in (("long", 104, ""), ("full", 100, ""), ("ring", 100, "/ring/50"), ("cut", 100, "/x")):
+    chains = [("long", 104, ""), ("full", 100, ""), ("ring", 100, "/ring/50"), ("cut", 100, "/x")]
+    for name, length, last_href in chains:
         hrefs = [f"/{name}/{number}" for number in range(length)]
         for href, next_href in zip(hrefs, [*hrefs[1:], last_href]):
             pages.append({"run_id": RUNS[-2], "url": ORIGIN + href, "html": _result_html(random, next_href)})
@@ -205,9 +209,10 @@ def _bronze_files(random: Random) -> list[dict]:
 
 
 def _scraper_logs(random: Random) -> list[dict]:
-    messages = ["Logger setup completed for a", "CSV created: x/run_1//run_2/a.csv", "CSV created: x/run_", "CSV file closed"]
-    messages += ["CSV created: /run_/", "", "a - b - c ", "csv created: x"]
-    others = ["", "  a/b", "2024-03-31 01:", "2023-02-29 00:00:00,000 - a - INFO - x", "2024-01-01 00:00:00,000 - a b - c - d"]
+    messages = ["Logger setup completed for a", "CSV created: x/run_1//run_2/a.csv", "CSV created: x/run_"]
+    messages += ["CSV file closed", "CSV created: /run_/", "", "a - b - c ", "csv created: x"]
+    others = ["", "  a/b", "2024-03-31 01:", "2023-02-29 00:00:00,000 - a - INFO - x"]
+    others += ["2024-01-01 00:00:00,000 - a b - c - d"]
     rows = []
     for path, count in (("big.log", 400), ("small.log", 30), ("one.log", 1)):
         for line_no in random.sample(range(1, 2_000_000), count):
@@ -226,14 +231,18 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         for _ in range(700)
     ]
     starts = [(random.choice(RUNS[-3:]), f"/s/{random.randrange(26)}") for _ in range(50)]
-    starts += [(RUNS[-2], path) for path in ("/long/0", "/long/30", "/full/0", "/ring/0", "/cut/0")] + [(RUNS[0], "/s/1")]
+    starts += [(RUNS[-2], path) for path in ("/long/0", "/long/30", "/full/0", "/ring/0", "/cut/0")]
+    starts += [(RUNS[0], "/s/1")]
     targets = [{"run_id": run, "search_url": ORIGIN + path, **_market(random)} for run, path in starts]
     seen = [{"run_id": random.choice(RUNS[-2:]), "url": _absolute(_href(random))} for _ in range(80)]
-    paths = ["a/run_1/sale/homes/alfa/listings/{}.html", "run_2\\rent/land\\é\\listings\\{}.html", "run_/a/b/c/listings/{}.html"]
-    paths += ["a/rerun_1/a/b/c/listings/{}.html", "run_1/a/b/c/listings/{}.HTML", "run_1/a/b/c/listings/{}.html.html"]
+    paths = ["a/run_1/sale/homes/alfa/listings/{}.html", "run_2\\rent/land\\é\\listings\\{}.html"]
+    paths += ["run_/a/b/c/listings/{}.html", "a/rerun_1/a/b/c/listings/{}.html"]
+    paths += ["run_1/a/b/c/listings/{}.HTML", "run_1/a/b/c/listings/{}.html.html"]
     urls = [None, "no-scheme/x", "HTTP://Host", "https://a.example?x=/y", "ftp://a.example:21/b://c", "://#"]
-    menu = '<ul><li><a href="/a">a</a><li>none<li><a href="//b/c">b</a><ul><li><a href=" d">d</a></ul><li><a href=""></a></ul>'
-    articles = [None, "", f'{menu}<div class="ad">{"ad " * 30}</div><article><h1> </h1>{"é" * 201}</article><footer>End']
+    menu = '<ul><li><a href="/a">a</a><li>none<li><a href="//b/c">b</a>'
+    menu += '<ul><li><a href=" d">d</a></ul><li><a href=""></a></ul>'
+    advert = f'<div class="ad">{"ad " * 30}</div>'
+    articles = [None, "", f"{menu}{advert}<article><h1> </h1>{'é' * 201}</article><footer>End"]
     return {
         "crawl_runs": [{"run_id": run, "started_at": START} for run in RUNS if run != RUNS[-3]],
         "site_configs": _site_configs(random),

@@ -28,7 +28,8 @@ def listing_url(number: int | str) -> str:
 
 
 def result_page(*numbers: int, next_href: str | None = None) -> str:
-    cards = "".join(f'<article class="item"><a class="item-link" href="/en/imovel/{n}/">x</a></article>' for n in numbers)
+    card = '<article class="item"><a class="item-link" href="/en/imovel/{}/">Home</a></article>'
+    cards = "".join(map(card.format, numbers))
     return cards + (f'<li class="next"><a href="{next_href}">on</a></li>' if next_href else "")
 
 
@@ -38,7 +39,8 @@ def listing_page(title: str, price: str = "1,000 €") -> str:
 
 def capture(capture_id: int, run_id: str, url: str, html: str | None, seconds: float | None = None, **more) -> dict:
     fetched_at = at(capture_id if seconds is None else seconds)
-    return {"capture_id": capture_id, "run_id": run_id, "url": url, "fetched_at": fetched_at, "html": html} | SEARCH | more
+    row = {"capture_id": capture_id, "run_id": run_id, "url": url, "fetched_at": fetched_at, "html": html}
+    return row | SEARCH | more
 
 
 def scrape(number: int | str, run: int, seconds: float = 0, **values) -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casario.operators import sketches
 from casario.plans import estimates
-from casario.sources.folders import write_table
+from casario.sources.versions import write_version
 from tests import brute_force
 from tests.brute_force import by_page, grouped
 from tests.support import files_under, rows_of, sql_result, table_rows
@@ -67,8 +67,8 @@ def test_seen_filter(spark, data_dir):
 
 
 def test_large_seen_filter_is_small_and_rarely_wrong(spark, tmp_path):
-    links = spark.range(400_000).select(F.lit("a").alias("run_id"), F.hex("id").alias("url"), "id")
-    stored = write_table(sketches.build_seen_filter(links.where("id < 300000")), str(tmp_path), "run_id")
+    links = spark.range(400_000).selectExpr("if(id % 2 = 0, 'a', 'b') AS run_id", "hex(id) AS url", "id")
+    stored = write_version(sketches.build_seen_filter(links.where("id < 300000")), str(tmp_path), "run_id")
     assert sum(map(len, files_under(tmp_path).values())) <= 4 * 300_000
     positives = sketches.probe_seen_filter(links, stored).where("maybe_seen")
     assert positives.where("id < 300000").count() == 300_000

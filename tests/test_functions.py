@@ -52,28 +52,35 @@ def test_energy_grade_follows_label_order(spark, value):
 
 
 def test_text_is_trimmed_and_cut_by_code_points(spark, value):
-    check(spark, text.cleaned(value), {"\xa0\n a  b　": "a  b", "​": "​", " ": None, None: None})
+    check(spark, text.cleaned(value), {"\xa0\n a  b\N{IDEOGRAPHIC SPACE}": "a  b", " ": None, None: None})
     check(spark, text.shortened(value, 2, "..."), {"🏠🏠": "🏠🏠", "🏠🏠🏠": "🏠🏠..."})
 
 
+def test_trimming_knows_exactly_unicodes_white_space(spark, value):
+    characters = spark.createDataFrame([(chr(code),) for code in range(0x3100)], "value string")
+    assert characters.where(text.is_blank(value) != value.rlike(text.SPACE)).isEmpty()
+
+
 def test_urls(spark, value):
     links = {"/a": "http://h/a", "//g/a": "http://g/a", "a/b": "a/b", " /a": " /a", "https://g": "https://g"}
     check(spark, urls.resolve_url(value, F.lit("http://h")), links)
     ids = {"/imovel/7/": "7", "/imovel/7": "imovel", "/7": "", "a": "temp_0cc175b9c0f1b6a831c399e269772661"}
     check(spark, urls.listing_id(value), ids)
-    check(spark, urls.folder_run_id(value), {"a/run_1/b.csv": "1", "run_1\\b.csv": "1", "run_1/a/b.csv": None, "b": None})
+    runs = {"a/run_1/b.csv": "1", "run_1\\b.csv": "1", "run_1/a/b.csv": None, "b": None}
+    check(spark, urls.folder_run_id(value), runs)
 
 
 def test_prices(spark, value):
-    cases = {"291,000 €": 291000, " 1.010€/month": 1010, "4\xa0880 445,000 €": 4880445000, "0 €": None, "From 9 €": None}
-    check(spark, values.price_eur(value), cases | {"85.5 €": None, "1234567890123 €": None})
+    cases = {"291,000 €": 291000, " 1.010€/month": 1010, "4\xa0880 445,000 €": 4880445000, "0 €": None}
+    check(spark, values.price_eur(value), cases | {"From 9 €": None, "85.5 €": None, "1234567890123 €": None})
 
 
 def test_update_dates_look_back_from_the_scrape(spark, value):
     def updated_on(today):
         return values.latest_date(values.update_month(value), values.update_day(value), F.lit(today))
 
-    days = {"28 February": date(2024, 2, 28), "1 March": date(2023, 3, 1), "29 February": date(2020, 2, 29), "31 April": None}
+    days = {"28 February": date(2024, 2, 28), "1 March": date(2023, 3, 1)}
+    days |= {"29 February": date(2020, 2, 29), "31 April": None}
     check(spark, updated_on(date(2024, 2, 28)), {f"Listing updated on {day}": when for day, when in days.items()})
     check(spark, updated_on(date(2103, 5, 1)), {"Listing updated on 29 February": date(2096, 2, 29)})
 
@@ -86,7 +93,8 @@ def test_times_ignore_daylight_saving(spark, value):
 
 
 def test_csv_text(spark, value):
-    table = F.transform(csv_text.csv_records(value), lambda line: F.transform(csv_text.csv_fields(line), csv_text.csv_value))
+    records = csv_text.csv_records(value)
+    table = F.transform(records, lambda line: F.transform(csv_text.csv_fields(line), csv_text.csv_value))
     cases = {
         'a,"b,\r\n""c""",\r\n\r\n,\n': [["a", 'b,\r\n"c"', None], [None, None]],
         'a,"cut\nhere,': [["a", "cut\nhere,"]],

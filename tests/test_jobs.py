@@ -61,7 +61,7 @@ def crawl_dir(tmp_path):
         crawl_runs=[{"run_id": run, "started_at": at()} for run in "abc"],
         search_targets=[{"run_id": run, "search_url": f"{ORIGIN}/s"} | SEARCH for run in "ab"],
         result_pages=[capture(ord(run), run, f"{ORIGIN}/s", result_page(*pages)) for run in "ab"],
-        detail_pages=[capture(10 * ord(run) + n, run, listing_url(n), html) for run in "ab" for n, html in pages.items()],
+        detail_pages=[capture(10 * ord(run) + n, run, listing_url(n), pages[n]) for run in "ab" for n in pages],
         seen_links=[{"run_id": "a", "url": listing_url(1)}],
     )
 
@@ -191,7 +191,8 @@ def test_archive_load_from_a_folder_can_be_cut_short_and_repeated(spark, odd_dir
         load()
     load()
     assert_same_rows(load().drop("file_path"), brute_force.load_bronze_archive(odd_dir))
-    store, ledger = archive_store.ArchiveStore(spark, f"{tmp_path}/out"), list(brute_force.stream_archive_ingest(odd_dir))
+    store = archive_store.ArchiveStore(spark, f"{tmp_path}/out")
+    ledger = list(brute_force.stream_archive_ingest(odd_dir))
     assert_same_rows(store.ledger().drop("file_path"), ledger)
     assert store.quarantine().dropna(subset="reason").count() == sum(file["rejected"] for file in ledger)
 
@@ -224,12 +225,14 @@ def test_late_unpriced_scrape_withdraws_a_price_version(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", bronze_listings=rows)
     assert warehouse.price_history(spark, data_dir, str(tmp_path)).count() == 3
     add_file(tmp_path / "data", "bronze_listings", [scrape(1, 1, seconds=9)])
-    assert values(warehouse.price_history(spark, data_dir, str(tmp_path), ["r001"]), "version", "observations") == [(1, 2)]
+    history = warehouse.price_history(spark, data_dir, str(tmp_path), ["r001"])
+    assert values(history, "version", "observations") == [(1, 2)]
 
 
 def test_merging_the_same_captures_again_changes_nothing(spark, odd_dir, tmp_path):
     first = rows_of(warehouse.merge_new_captures(spark, odd_dir, str(tmp_path)))
-    assert_same_rows(warehouse.merge_new_captures(spark, odd_dir, str(tmp_path)), [row | {"action": "kept"} for row in first])
+    again = warehouse.merge_new_captures(spark, odd_dir, str(tmp_path))
+    assert_same_rows(again, [row | {"action": "kept"} for row in first])
 
 
 def test_keyed_table_ignores_a_failed_write_and_compacts(spark, tmp_path):
@@ -243,7 +246,7 @@ def test_keyed_table_ignores_a_failed_write_and_compacts(spark, tmp_path):
         table.replace(rows((1, "b")).withColumn("value", F.raise_error("stop").cast("string")))
     assert values(table.read(), "value") == ["a"] * 3
 
-    table.upsert(rows((1, "c")), removed=rows((2, "a")))
+    table.exchange(table.read().where("key < 3"), rows((1, "c")))
     table.upsert(rows((4, "d")))
     assert max(path.name for path in tmp_path.iterdir()).endswith("full")
     assert values(table.read(), "key", "value") == [(1, "c"), (3, "a"), (4, "d")]

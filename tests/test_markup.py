@@ -99,7 +99,9 @@ def test_unsupported_selections_are_refused(selection):
         page_reader(selection)
 
 
-@pytest.mark.parametrize("unit", ["<a ", "<a b='", "<!--", "<", "&a", "<p><b>x", "<div>", "<li><span>", "</i>x", "<script "])
+@pytest.mark.parametrize(
+    "unit", ["<a ", "<a b='", "<!--", "<", "&a", "<p><b>x", "<div>", "<li><span>", "</i>x", "<script "]
+)
 def test_repetitive_markup_is_read_quickly(unit):
     started = time.perf_counter()
     select(unit * 30_000, ".a .b")

@@ -1,4 +1,4 @@
-"""The learned models, judged on rows that they have not seen."""
+"""The learned models, scored on rows that they have not seen."""
 
 import math
 from collections import Counter
@@ -52,7 +52,7 @@ def test_price_model_beats_the_median_and_can_be_reloaded(spark, sample_dir, tmp
     baseline = error(lambda row: row["area_m2"] * unit[row["operation"], row["property_type"]])
     assert error(lambda row: predicted[row["listing_id"]]) <= 0.6 * baseline
 
-    reloaded = PriceModel.load(spark, f"{tmp_path}/price_model")
+    reloaded = PriceModel.load(spark, f"{tmp_path}/price_model/0000000001")
     again = reloaded.predict(price_inputs(read_latest(spark, sample_dir), "listing_id"))
     assert_same_rows(again.select("listing_id", "predicted_eur"), result)
 
@@ -69,11 +69,11 @@ def test_dwelling_types_beat_the_most_common_one_and_ignore_held_out_labels(spar
     rows = rows_of(result)
     assert len(rows) == sum(row["bedrooms"] is not None for row in current(sample_dir).values())
     assert all(0 <= row["confidence"] <= 1 for row in rows)
-    judged = [row for row in rows if row["held_out"] and row["property_type_detail"]]
-    [(_, most_common)] = Counter(row["property_type_detail"] for row in judged).most_common(1)
-    accuracy = fmean(row["predicted_type"] == row["property_type_detail"] for row in judged)
-    assert accuracy >= most_common / len(judged) + 0.4
-    assert fmean(row["confidence"] for row in judged) == pytest.approx(accuracy, abs=0.08)
+    labelled = [row for row in rows if row["held_out"] and row["property_type_detail"]]
+    [(_, most_common)] = Counter(row["property_type_detail"] for row in labelled).most_common(1)
+    accuracy = fmean(row["predicted_type"] == row["property_type_detail"] for row in labelled)
+    assert accuracy >= most_common / len(labelled) + 0.4
+    assert fmean(row["confidence"] for row in labelled) == pytest.approx(accuracy, abs=0.08)
 
     changed_dir = with_changed_held_out_rows(sample_dir, tmp_path, property_type_detail="castle")
     assert_same_rows(result.drop("property_type_detail"), predictions.infer_dwelling_type(spark, changed_dir))
@@ -105,7 +105,8 @@ def check_segments(result):
         own = np.array([(row["centre_log_area"], row["centre_log_eur_m2"]) for row in rows])
         segments = np.array([row["segment"] for row in rows])
         assert set(segments) == set(range(min(5, len(np.unique(points, axis=0)))))
-        assert all(np.abs(points[segments == one].mean(axis=0) - own[segments == one]).max() <= 0.05 for one in segments)
+        assert all(np.abs((points - own)[segments == one].mean(axis=0)).max() <= 0.05 for one in segments)
+        assert len(np.unique(own, axis=0)) == len(set(segments))
         distances = np.square(points - own).sum(axis=1)
         assert np.allclose(distances, np.square(points[:, None] - np.unique(own, axis=0)).sum(axis=2).min(axis=1))
         assert len(rows) < 100 or distances.sum() <= 0.6 * np.square(points - points.mean(axis=0)).sum()
@@ -140,7 +141,7 @@ def test_models_with_one_row_or_none_to_learn_from(spark, tmp_path):
 def test_selectors_of_the_redesigned_price_are_found(spark, sample_dir):
     found = values(predictions.suggest_selectors(spark, sample_dir), "suggestion_rank", "field", "selector")
     assert found[0] == (1, "price", ".askingPrice")
-    assert {".askingPrice", ".price", ".preco"} <= {row[2] for row in found} <= {".askingPrice", ".price", ".preco", ".big"}
+    assert {selector for *_, selector in found} - {".big"} == {".askingPrice", ".price", ".preco"}
 
 
 def test_an_old_price_is_not_suggested_as_the_price(spark, tmp_path):
@@ -161,6 +162,7 @@ def test_schedule_catches_more_changes_than_its_share_of_loads(spark, sample_dir
     assert all(a["change_chance"] >= b["change_chance"] for a, b in zip(schedule, schedule[1:]))
 
     known = {key: str(row["price_eur"]) for key, row in current(sample_dir).items()}
-    actual = {row["listing_id"]: "".join(filter(str.isdigit, row["price"])) for row in brute_force.extract_listings(sample_dir)}
+    pages = brute_force.extract_listings(sample_dir)
+    actual = {row["listing_id"]: "".join(filter(str.isdigit, row["price"])) for row in pages}
     changed = [row for row in schedule if actual.get(row["listing_id"], "") not in ("", known.get(row["listing_id"]))]
     assert fmean(row["in_budget"] for row in changed) > 0.8

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from casario import cli
 from casario.catalog import jobs
@@ -38,7 +37,9 @@ def test_extraction_parses_once_and_does_not_shuffle(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(html)]" in plan
 
 
-@pytest.mark.parametrize("name", ["listing_links", "find_elements_by_text", "probe_price_selectors", "other_site_links"])
+@pytest.mark.parametrize(
+    "name", ["listing_links", "find_elements_by_text", "probe_price_selectors", "other_site_links", "soft_failures"]
+)
 def test_pages_are_parsed_once(spark, tiny_dir, name):
     assert plan_of(jobs()[name](spark, tiny_dir)).count("EvalPython") == 1
 
@@ -51,7 +52,7 @@ def test_listing_queries_prune_columns_and_reduce_before_the_shuffle(spark, tiny
 
 
 def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark):
-    rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), F.md5(F.hex("id")))
+    rows = spark.range(300_000).selectExpr("if(id % 3 > 0, 0, id) AS key", "md5(hex(id)) AS payload")
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -75,7 +76,8 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 
 def test_command_line_passes_options_to_the_job(spark, tiny_dir, tmp_path):
     run = values(read_table(spark, tiny_dir, "bronze_listings"), "run_id")[0]
-    cli.main(["silver_listings", tiny_dir, "--output-dir", str(tmp_path), "--runs", run, "--save", f"{tmp_path}/result"])
+    options = ["--output-dir", str(tmp_path), "--runs", run, "--save", f"{tmp_path}/result"]
+    cli.main(["silver_listings", tiny_dir, *options])
     assert set(values(spark.read.parquet(f"{tmp_path}/result"), "run_id")) == {run}
     assert all(name in cli.build_parser().format_help() for name in jobs())
 

@@ -37,7 +37,8 @@ def test_quantiles_are_exact(spark, monkeypatch, small_group_rows):
 @pytest.fixture(scope="module")
 def sparse_rows(spark):
     random = Random(1)
-    rows = [(random.choice("aab"), n, n if random.random() < 0.1 else None) for n in random.sample(range(-500, 500), 300)]
+    numbers = random.sample(range(-500, 500), 300)
+    rows = [(random.choice("aab"), n, n if random.random() < 0.1 else None) for n in numbers]
     return spark.createDataFrame(rows, "key string, n int, value int")
 
 
@@ -52,7 +53,8 @@ def test_nearest_value_is_carried_across_chunks(sparse_rows, following):
 
 def test_rows_are_numbered_across_chunks(sparse_rows):
     group = Window.partitionBy("key")
-    expected = sparse_rows.withColumns({"rank": F.row_number().over(group.orderBy("n")), "of": F.count("*").over(group)})
+    rank, size = F.row_number().over(group.orderBy("n")), F.count("*").over(group)
+    expected = sparse_rows.withColumns({"rank": rank, "of": size})
     assert_same_rows(with_row_number(sparse_rows, ["key"], ["n"], F.floor(F.col("n") / 15), "rank", "of"), expected)
 
 
