@@ -9,7 +9,6 @@ from casario.functions.selection import Selection
 from casario.functions.text import non_empty
 from casario.functions.urls import link_kinds, resolve_url, url_origin, without_page_number
 from casario.functions.values import price_eur
-from casario.lineage import checkpointed
 from casario.operators.captures import latest_per_page, loaded
 from casario.operators.graphs import walk
 from casario.operators.html import select_html
@@ -81,9 +80,8 @@ def visit_pages(searches: DataFrame, pages: DataFrame, site: SiteProfile = PORTA
     """The standing pages that each search visits, with its ``search_url`` and their ``page_num`` from 1.
 
     A walk follows next links within its run. It ends without a next link, at a page that did not load or that it has
-    visited before, or after the site's ``max_pages``.
+    visited before, or after the site's ``max_pages``. ``pages`` is read several times, so checkpoint it first.
     """
-    pages = checkpointed(pages)
     starts = searches.select("run_id", F.col("search_url").alias("start"))
     edges = pages.where(F.col("next_url") != F.col("page_url")).select(
         "run_id", F.col("page_url").alias("node"), F.col("next_url").alias("successor")

@@ -107,10 +107,10 @@ def plan_searches(profiles: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     )
 
 
-def captured_searches(searches: DataFrame, result_captures: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each planned search once for every one of ``runs`` that tried its first page, with that ``run_id``."""
-    tried = result_captures.select("run_id", F.col("url").alias("search_url")).distinct()
-    return lookup(searches, lookup(tried, runs.select("run_id"), ["run_id"], "left_semi"), ["search_url"])
+def started_searches(searches: DataFrame, result_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each planned search once for every one of ``runs`` that loaded its first page, with that ``run_id``."""
+    first_pages = result_pages.select("run_id", F.col("page_url").alias("search_url"))
+    return lookup(lookup(searches, first_pages, ["search_url"]), runs.select("run_id"), ["run_id"], "left_semi")
 
 
 def search_coverage(searches: DataFrame, result_captures: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.concurrency import side_by_side
 from casario.lineage import checkpointed, new_folder
 from casario.operators import html, links, listings
 from casario.operators.captures import distinct_captures, failed
@@ -28,9 +29,13 @@ def extract_listings(
     """
     output_dir = output_dir or new_folder(spark, "extract_listings")
     captures = read_table(spark, data_dir, "detail_pages", runs)
-    write_runs(distinct_captures(failed(captures)), f"{output_dir}/rejects", covering=captures)
     rows = listings.to_bronze(listings.extract(spread(captures), site), "capture_id", "run_id")
-    return write_runs(distinct_captures(rows), f"{output_dir}/bronze", covering=captures)
+    bronze, _ = side_by_side(
+        spark,
+        lambda: write_runs(distinct_captures(rows), f"{output_dir}/bronze", covering=captures),
+        lambda: write_runs(distinct_captures(failed(captures)), f"{output_dir}/rejects", covering=captures),
+    )
+    return bronze
 
 
 def listing_fields(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:

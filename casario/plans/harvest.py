@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.concurrency import side_by_side
 from casario.lineage import checkpointed, new_folder, written
 from casario.operators import searches
 from casario.operators.harvest import links_with_context, standing_listings, unseen
@@ -74,14 +75,21 @@ def harvest_run(
     targets = read_table(spark, data_dir, "search_targets", runs)
     own_runs = read_table(spark, data_dir, "crawl_runs", runs).select("run_id").union(targets.select("run_id"))
 
-    links = links_with_context(targets, read_visits(spark, data_dir, site, runs))
-    pages = standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)
+    links, pages = side_by_side(
+        spark,
+        lambda: links_with_context(targets, read_visits(spark, data_dir, site, runs)),
+        lambda: checkpointed(standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)),
+    )
     outcome = checkpointed(to_bronze(links.join(pages, list(PAGE), "left"), "run_id", "search_url"))
     has_page = F.col("scraped_at").isNotNull()
     listings = outcome.where(has_page).drop("search_url")
+    rejects = outcome.where(~has_page).select(*PAGE, "search_url", *MARKET)
 
-    write_snapshots(listings, f"{output_dir}/snapshots", own_runs)
-    write_runs(outcome.where(~has_page).select(*PAGE, "search_url", *MARKET), f"{output_dir}/rejects", own_runs)
+    side_by_side(
+        spark,
+        lambda: write_snapshots(listings, f"{output_dir}/snapshots", own_runs),
+        lambda: write_runs(rejects, f"{output_dir}/rejects", covering=own_runs),
+    )
     _report_totals(listings, own_runs)
     return listings
 
@@ -101,13 +109,18 @@ def harvest_from_config(
     """
     output_dir = output_dir or new_folder(spark, "harvest_from_config")
     own_runs = read_table(spark, data_dir, "crawl_runs", runs)
-    planned = searches.plan_searches(_read_profiles(spark, data_dir, config_dir), site)
-    attempts = read_table(spark, data_dir, "result_pages", runs)
-    targets = checkpointed(searches.captured_searches(planned, attempts, own_runs))
 
-    visits = visit_pages(targets, read_result_pages(spark, data_dir, site, runs), site)
-    links = links_with_context(targets, visits, per=["profile"])
-    pages = standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)
+    def profile_links() -> DataFrame:
+        planned = searches.plan_searches(_read_profiles(spark, data_dir, config_dir), site)
+        result_pages = checkpointed(read_result_pages(spark, data_dir, site, runs))
+        targets = checkpointed(searches.started_searches(planned, result_pages, own_runs))
+        return links_with_context(targets, visit_pages(targets, result_pages, site), per=["profile"])
+
+    links, pages = side_by_side(
+        spark,
+        profile_links,
+        lambda: checkpointed(standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)),
+    )
     listings = checkpointed(to_bronze(lookup(links, pages, PAGE), "profile", "run_id"))
 
     write_snapshots(listings, f"{output_dir}/profile_snapshots", own_runs)
@@ -137,8 +150,12 @@ def resume_harvest(
     finished = written(only_runs(finished, runs).distinct())
 
     targets = read_table(spark, data_dir, "search_targets", runs)
-    links = links_with_context(targets, read_visits(spark, data_dir, site, runs))
-    pages = standing_listings(unseen(read_documents(spark, data_dir, "detail_pages", runs), finished), site)
+    open_captures = unseen(read_documents(spark, data_dir, "detail_pages", runs), finished)
+    links, pages = side_by_side(
+        spark,
+        lambda: links_with_context(targets, read_visits(spark, data_dir, site, runs)),
+        lambda: checkpointed(standing_listings(open_captures, site)),
+    )
     listings = checkpointed(to_bronze(links.join(pages, list(PAGE)), "run_id"))
 
     append_csv_runs(listings, snapshots)

@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casario.lineage import checkpointed
 from casario.operators import links, silver
 from casario.operators.captures import loaded
 from casario.site import SiteProfile
@@ -27,7 +28,7 @@ def read_visits(
 ) -> DataFrame:
     """The result pages that each search target visits."""
     targets = read_table(spark, data_dir, "search_targets", runs)
-    return links.visit_pages(targets, read_result_pages(spark, data_dir, site, runs), site)
+    return links.visit_pages(targets, checkpointed(read_result_pages(spark, data_dir, site, runs)), site)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.concurrency import side_by_side
 from casario.lineage import new_folder
 from casario.operators import archive
 from casario.operators.captures import attempts_per_page, latest_per_page, loaded
@@ -32,7 +33,8 @@ def latest_captures(
         pages = attempts_per_page(captures).join(kept, list(PAGE), "left").withColumn("kind", F.lit(kind))
         return pages.select("kind", *PAGE, "capture_id", "fetched_at", "html_length", "attempts", "failures")
 
-    return compact("result").unionByName(compact("detail"))
+    results, details = side_by_side(spark, lambda: compact("result"), lambda: compact("detail"))
+    return results.unionByName(details)
 
 
 def export_bronze_csv(

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.concurrency import side_by_side
 from casario.lineage import checkpointed, new_folder
 from casario.operators import archive, history, listings, quality, silver
 from casario.operators.captures import loaded
@@ -32,8 +33,11 @@ def validate_bronze(
     bronze = only_runs(quality.require_bronze(spark.read.parquet(table_path(data_dir, "bronze_listings"))), runs)
     checked = checkpointed(quality.with_broken_rules(bronze))
     is_sound = F.size("rules") == 0
-    write_runs(checked.where(is_sound).drop("rules"), f"{output_dir}/clean", covering=bronze)
-    write_runs(checked.where(~is_sound), f"{output_dir}/quarantine", covering=bronze)
+    side_by_side(
+        spark,
+        lambda: write_runs(checked.where(is_sound).drop("rules"), f"{output_dir}/clean", covering=bronze),
+        lambda: write_runs(checked.where(~is_sound), f"{output_dir}/quarantine", covering=bronze),
+    )
 
     faults = checked.select("listing_id", "scraped_at", F.explode("rules").alias("rule"), "run_id", "url")
     for run_id, rule, count in sorted(faults.groupBy("run_id", "rule").count().collect()):

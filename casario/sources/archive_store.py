@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casario.concurrency import side_by_side
 from casario.lineage import checkpointed
 from casario.operators import archive
 from casario.schemas import ARCHIVE_BRONZE, ARCHIVE_LEDGER, ARCHIVE_QUARANTINE
@@ -37,6 +38,9 @@ class ArchiveStore:
         """
         new_files = files.join(self.ledger(), "file_path", "left_anti")
         records = checkpointed(archive.read_records(new_files))
-        append_new(archive.accepted(records), f"{self.path}/bronze", archive.RECORD)
-        append_new(archive.rejected(records), f"{self.path}/quarantine", archive.RECORD)
+        side_by_side(
+            self.spark,
+            lambda: append_new(archive.accepted(records), f"{self.path}/bronze", archive.RECORD),
+            lambda: append_new(archive.rejected(records), f"{self.path}/quarantine", archive.RECORD),
+        )
         append_new(archive.ledger(new_files, records), f"{self.path}/ledger", ["file_path"])
