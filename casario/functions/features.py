@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from casario.functions.text import SPACE, captured, first_group, first_keyword, literal_pattern
 from casario.site import Vocabulary
 
+# Makes \s match Unicode white space, and starts no match inside a number, so that long numbers take linear time.
+_COUNT_PREFIX = r"(?U)(?![0-9](?<=[0-9]{2}))"
 
-def _count_pattern(phrase: str) -> str:
-    before, after = phrase.split("#")
-    gap = f"{SPACE}*+" if after.startswith(" ") else ""
-    return f"{literal_pattern(before)}([0-9](?<![0-9]{{2}})[0-9]*+){gap}{literal_pattern(after.lstrip())}"
 
-
-def room_count(text: Column, phrases: Iterable[str]) -> Column:
-    """The number in the first phrase that occurs; null if none does or the number does not fit an int."""
-    return first_group(text, map(_count_pattern, phrases)).try_cast("int")
+def room_count(text: Column, patterns: Iterable[str]) -> Column:
+    """The number that the first matching pattern captures; null if none matches or the number does not fit an int."""
+    return first_group(text, [_COUNT_PREFIX + pattern for pattern in patterns]).try_cast("int")
 
 
 def completion_year(text: Column, earliest: int, latest: int) -> Column:

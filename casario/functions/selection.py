@@ -103,20 +103,20 @@ def page_reader(selection: Selection) -> Callable[[Page], str | list | None]:
 
 
 def select_elements(html: Column, selections: Mapping[str, Selection]) -> Column:
-    """A struct with one field per selection. Null HTML counts as an empty page."""
+    """A struct with one field per selection. Null HTML counts as an empty page; copies in a batch are parsed once."""
     names = list(selections)
     readers = [page_reader(selection) for selection in selections.values()]
     repeated = [selection.every for selection in selections.values()]
 
     def select(pages: pa.Array) -> pa.Array:
-        tags = TagCache()
+        distinct, tags = pages.fill_null("").dictionary_encode(), TagCache()
         columns = [[] for _ in names]
-        for source in pages:
-            page = Page(source.as_py() or "", tags)
+        for source in distinct.dictionary:
+            page = Page(source.as_py(), tags)
             for column, read in zip(columns, readers):
                 column.append(read(page))
         types = [pa.list_(pa.string()) if many else pa.string() for many in repeated]
-        return pa.StructArray.from_arrays(list(map(pa.array, columns, types)), names=names)
+        return pa.StructArray.from_arrays(list(map(pa.array, columns, types)), names=names).take(distinct.indices)
 
     fields = [
         StructField(name, ArrayType(StringType()) if many else StringType()) for name, many in zip(names, repeated)

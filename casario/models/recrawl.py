@@ -16,7 +16,7 @@ _SEGMENT = ("operation", "property_type")
 _DAY_SECONDS = 86_400
 
 # A listing's own history counts as much as its segment's rate once it has been watched for this long.
-_PRIOR_DAYS = 30
+_PRIOR_DAYS = 90
 
 # Listings with the same chance are ranked in this many separate lots, so that no task has to sort them all.
 _LOTS = 256

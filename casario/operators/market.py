@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.functions.text import SPACE
-from casario.lineage import checkpointed
+from casario.lineage import checkpointed, written
 from casario.operators.history import with_market_runs
 from casario.operators.quantiles import Quantile, aggregate
 from casario.operators.silver import with_unit_price
@@ -157,7 +157,7 @@ def price_outliers(listings: DataFrame, reach: float = 1.5) -> DataFrame:
     quartiles = aggregate(priced.drop("listing_id"), MARKET, q1=Quantile("eur_m2", 0.25), q3=Quantile("eur_m2", 0.75))
     value, q1, q3 = F.col("eur_m2"), F.col("q1"), F.col("q3")
     side = F.when(value < q1 - reach * (q3 - q1), "low").when(value > q3 + reach * (q3 - q1), "high")
-    return lookup(priced, quartiles, MARKET).withColumn("side", side).where(F.col("side").isNotNull())
+    return lookup(priced, written(quartiles), MARKET).withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def best_value_listings(silver: DataFrame, count: int = 3) -> DataFrame:

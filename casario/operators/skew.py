@@ -25,7 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution broadcasts the table if it measures as small, and otherwise splits oversized partitions of
     ``rows``. It can split only if each side has a shuffle of its own, which a table that was just grouped by the same
-    keys would lack. Null-safe equality partitions on derived values, so it always provides one.
+    keys would lack. Null-safe equality partitions on derived values and so provides one, unless a side comes straight
+    from another lookup on the same keys; cut its lineage first in that case.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

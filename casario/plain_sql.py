@@ -1,7 +1,7 @@
 """The table queries stated plainly in DuckDB SQL, without regard for scale. Tests compare the Spark jobs with them.
 
-The input tables are expected as views under their own names. A file whose first line is ``-- uses: a, b`` can also read
-the results of ``a.sql`` and ``b.sql`` under those names.
+The statements lie in the ``sql`` folders beside the jobs, and expect the input tables as views under their own names.
+A file whose first line is ``-- uses: a, b`` can also read the results of ``a.sql`` and ``b.sql`` under those names.
 """
 
 from importlib import resources
@@ -11,7 +11,8 @@ _USES = "-- uses:"
 
 def plain_sql(name: str) -> str:
     """The statement in ``<name>.sql``, together with those that it uses."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    places = [resources.files("casario") / package / "sql" / f"{name}.sql" for package in ("plans", "streaming")]
+    text = next((place for place in places if place.is_file()), places[0]).read_text(encoding="utf-8")
     first_line, _, rest = text.partition("\n")
     if not first_line.startswith(_USES):
         return text

@@ -11,7 +11,7 @@ from casario.models.evaluation import probability_scores, with_held_out
 from casario.operators.captures import loaded
 from casario.plans.inputs import read_latest, read_silver
 from casario.site import PORTAL, SiteProfile
-from casario.sources.tables import read_documents, read_table
+from casario.sources.tables import last_run_id, read_documents, read_table
 from casario.sources.versions import next_version
 
 log = logging.getLogger(__name__)
@@ -67,9 +67,9 @@ def suggest_selectors(spark: SparkSession, data_dir: str, site: SiteProfile = PO
 
 
 def recrawl_schedule(
-    spark: SparkSession, data_dir: str, budget_share: float = 0.6, site: SiteProfile = PORTAL
+    spark: SparkSession, data_dir: str, budget_share: float = 0.25, site: SiteProfile = PORTAL
 ) -> DataFrame:
     """The listings linked in the last captured run, ordered to catch the most changes within a fetch budget."""
-    last_run = loaded(read_table(spark, data_dir, "result_pages")).agg(F.max("run_id")).first()
-    offers = recrawl.listings_on_offer(read_documents(spark, data_dir, "result_pages", last_run), site)
+    last_run = last_run_id(loaded(read_table(spark, data_dir, "result_pages")))
+    offers = recrawl.listings_on_offer(read_documents(spark, data_dir, "result_pages", [last_run]), site)
     return recrawl.recrawl_schedule(offers, recrawl.change_rates(read_silver(spark, data_dir)), budget_share)

@@ -14,7 +14,7 @@ from casario.schemas import PAGE
 from casario.sources.archive_store import ArchiveStore
 from casario.sources.files import read_csv_files
 from casario.sources.run_folders import read_snapshots, run_folders, write_runs, write_snapshots
-from casario.sources.tables import only_runs, read_documents, read_table
+from casario.sources.tables import last_run_id, only_runs, read_documents, read_table
 
 
 def latest_captures(
@@ -58,7 +58,7 @@ def replace_run_snapshot(
     path = f"{output_dir or new_folder(spark, 'replace_run_snapshot')}/bronze"
     bronze = read_table(spark, data_dir, "bronze_listings")
     write_runs(bronze.where(~F.col("run_id").isin(list(run_folders(spark, path)))), path)
-    chosen = only_runs(bronze, runs or bronze.agg(F.max("run_id")).first())
+    chosen = only_runs(bronze, runs or [last_run_id(bronze)])
     return write_runs(first_per_key(chosen, PAGE, ["scraped_at", "listing_id"]), path)
 
 

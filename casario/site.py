@@ -30,11 +30,23 @@ class TextField:
 class Vocabulary:
     """English and Portuguese wording of listing features. In every list the earliest entry that occurs wins.
 
-    ``#`` stands for a number. A space after it stands for any white space, or none.
+    ``bathrooms`` and ``bedrooms`` are patterns that capture the number; all others are plain text.
     """
 
-    bathrooms: tuple[str, ...] = ("# bathroom", "# banho", "# casa de banho", "# wc", "# bath")
-    bedrooms: tuple[str, ...] = ("# bedroom", "# quarto", "t#", "# room", "# hab")
+    bathrooms: tuple[str, ...] = (
+        r"([0-9]+)\s*bathroom",
+        r"([0-9]+)\s*banho",
+        r"([0-9]+)\s*casa de banho",
+        r"([0-9]+)\s*wc",
+        r"([0-9]+)\s*bath",
+    )
+    bedrooms: tuple[str, ...] = (
+        r"([0-9]+)\s*bedroom",
+        r"([0-9]+)\s*quarto",
+        r"t([0-9]+)",
+        r"([0-9]+)\s*room",
+        r"([0-9]+)\s*hab",
+    )
     dwelling_types: tuple[str, ...] = ("terraced house", "apartment", "studio", "villa", "house", "flat")
     conditions: tuple[str, ...] = ("new build", "new construction", "renovated", "to renovate", "new home", "brand new")
     completion_years: tuple[int, int] = (1901, 2029)

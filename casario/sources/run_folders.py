@@ -34,6 +34,12 @@ def _run_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.partitionBy("run_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def run_folders(spark: SparkSession, path: str) -> Mapping[str, str]:
+    """The path of each stored run's folder, by run id."""
+    names = [name for name in child_names(spark, path) if name.startswith(_FOLDER_PREFIX)]
+    return {unquote(name.removeprefix(_FOLDER_PREFIX)): f"{path}/{name}" for name in names}
+
+
 def write_runs(rows: DataFrame, path: str, covering: DataFrame | None = None) -> DataFrame:
     """Store the rows as Parquet, replacing the folders of their runs, and return the whole stored table.
 
@@ -41,41 +47,27 @@ def write_runs(rows: DataFrame, path: str, covering: DataFrame | None = None) ->
     now, its folder is written empty, so that no outdated rows stay behind.
     """
     spark = rows.sparkSession
-    folders = {} if covering is None else run_folders(spark, path)
-    if not folders:
-        _run_writer(rows).parquet(path)
-        return read_stored(spark, path, rows.schema)
-
-    redone = {name: child_names(spark, f"{path}/{name}") for run in run_ids(covering) if (name := folders.get(run))}
+    stored = {} if covering is None else run_folders(spark, path)
+    redone = stored.keys() & run_ids(covering) if stored else ()
+    earlier_files = {stored[run]: child_names(spark, stored[run]) for run in redone}
     _run_writer(rows).parquet(path)
-    for name, earlier_files in redone.items():
-        if child_names(spark, f"{path}/{name}") == earlier_files:
-            no_rows(spark, rows.schema).drop("run_id").write.mode("overwrite").parquet(f"{path}/{name}")
+    for folder, files in earlier_files.items():
+        if child_names(spark, folder) == files:
+            no_rows(spark, rows.schema).drop("run_id").write.mode("overwrite").parquet(folder)
     return read_stored(spark, path, rows.schema)
 
 
-def run_folders(spark: SparkSession, path: str) -> Mapping[str, str]:
-    """The name of each stored run's folder, by run id."""
-    names = [name for name in child_names(spark, path) if name.startswith(_FOLDER_PREFIX)]
-    return {unquote(name.removeprefix(_FOLDER_PREFIX)): name for name in names}
-
-
 def in_runs(rows: DataFrame, runs: Collection[str | None]) -> DataFrame:
     """Stored rows of the given runs, by a filter that skips all other folders. Rows without a run always pass."""
     return rows.where(F.col("run_id").isin([run for run in runs if run]) | F.col("run_id").isNull())
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Append the rows whose key is not stored yet, and return the whole stored table.
-
-    Repeating a call that was cut short, or that finished, stores each row exactly once.
-    """
-    spark, schema = rows.sparkSession, rows.schema
-    if exists(spark, path):
-        stored = in_runs(read_stored(spark, path, schema), run_ids(rows))
+def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose key is not stored yet, so that repeating a call stores each row exactly once."""
+    if exists(rows.sparkSession, path):
+        stored = in_runs(read_stored(rows.sparkSession, path, rows.schema), run_ids(rows))
         rows = rows.join(stored, list(keys), "left_anti")
     rows.write.partitionBy("run_id").mode("append").parquet(path)
-    return read_stored(spark, path, schema)
 
 
 def write_csv_runs(rows: DataFrame, path: str, empty_runs: DataFrame | None = None) -> None:

@@ -18,6 +18,11 @@ def only_runs(rows: DataFrame, runs: Collection[str] | None) -> DataFrame:
     return rows if runs is None else rows.where(F.col("run_id").isin(list(runs)))
 
 
+def last_run_id(rows: DataFrame) -> str | None:
+    """The latest run among the rows; ``None`` without rows."""
+    return rows.agg(F.max("run_id")).first()[0]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, runs: Collection[str] | None = None) -> DataFrame:
     """Read an input table with its declared schema, optionally only some runs of it."""
     return only_runs(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)), runs)

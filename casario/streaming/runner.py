@@ -4,21 +4,17 @@ Rows may arrive any time late and must still count, so no stream sets a watermar
 Spark's state store, on disk. Whole rows and histories live in the stored tables instead.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casario.operators.skew import lookup
 from casario.sources.keyed_table import KeyedTable
 from casario.sources.run_folders import in_runs, run_ids
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -37,28 +33,41 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Keep state on disk, in one store per core, unless the session says otherwise.
+
+    A query copies the session's settings when it starts, so they are needed only for that moment.
+    """
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_stream(rows: DataFrame, store: Callable[[DataFrame], object], output_dir: str, pace: Pace) -> None:
     """Hand the new or changed rows of every micro-batch to ``store`` until the stream ends.
 
     Progress is kept in ``<output_dir>/_progress``. A batch that was cut short is handed over again after a restart,
     so ``store`` has to be idempotent.
     """
-    settings = rows.sparkSession.conf
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/_progress")
         .foreachBatch(lambda batch, _: store(batch))
         .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
     )
-    # A query copies the session's settings when it starts, so these defaults apply to it alone.
-    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-    try:
-        for name in unset:
-            settings.set(name, _STATE_SETTINGS[name])
+    with _stream_defaults(rows.sparkSession):
         query = writer.start()
-    finally:
-        for name in unset:
-            settings.unset(name)
     try:
         query.awaitTermination()
     finally:

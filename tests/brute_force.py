@@ -27,7 +27,13 @@ FEATURE_BLOCKS = (".details-property_features", ".info-features", ".details-prop
 PROBES = ("[class*='price']", "[class*='Price']", ".price", ".preco")
 TYPES = ("terraced house", "apartment", "studio", "villa", "house", "flat")
 STATES = ("new build", "new construction", "renovated", "to renovate", "new home", "brand new")
-LABELS = "Energy Rating|Energy Certificate|Energy certification|Certificado Energético|Classificação Energética"
+LABELS = (
+    "Energy Rating",
+    "Energy Certificate",
+    "Energy certification",
+    "Certificado Energético",
+    "Classificação Energética",
+)
 MARKET = ("operation", "property_type", "city")
 by_time = itemgetter("fetched_at", "capture_id")
 by_page = itemgetter("run_id", "url")
@@ -73,7 +79,7 @@ def count_in(text, *patterns):
 
 
 def grade_in(text):
-    match = first(re.search(rf"(?i:{label}):\s*([A-Za-z][-+]?)", text) for label in LABELS.split("|"))
+    match = first(re.search(rf"(?i:{label}):\s*([A-Za-z][-+]?)", text) for label in LABELS)
     return match and match[1]
 
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from casario.plans.sql import plain_sql
+from casario.plain_sql import plain_sql
 from casario.schemas import TABLES
 
 ORIGIN = "https://listings.example"
