@@ -7,10 +7,11 @@ formatting tags and cut input. It does not move misplaced content out of tables,
 import re
 from html import unescape
 from html.entities import html5 as NAMED_ENTITIES
+from sys import intern
 
 
 def _names(names: str) -> frozenset[str]:
-    return frozenset(names.split())
+    return frozenset(map(intern, names.split()))
 
 
 # Element categories of the HTML standard.
@@ -86,7 +87,7 @@ class Tag:
 
     def __init__(self, source: str):
         name = _TAG_NAME.match(source)
-        self.name = name[1].lower()
+        self.name = intern(name[1].lower())
         self.is_end, self.self_closing = source[0] == "/", source[-1] == "/"
         self.attributes: dict[str, str] = {}
         for key, *value in _ATTRIBUTE.findall(source, name.end()):

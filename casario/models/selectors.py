@@ -24,11 +24,6 @@ def _fingerprint(text: Column, site: SiteProfile) -> Column:
     return F.xxhash64(F.regexp_replace(recorded, f"[{THOUSANDS_SEPARATORS}]", ""))
 
 
-def _field_values(site: SiteProfile) -> Column:
-    values = [F.when(F.col(name) != "", _fingerprint(F.col(name), site)) for name in site.fields]
-    return F.map_from_arrays(F.lit(list(site.fields)), F.array(*values))
-
-
 def _page_prints(captures: DataFrame, site: SiteProfile) -> DataFrame:
     """One page per run and listing: the fingerprints of its ``fields``, and of its ``elements`` under each class."""
 
@@ -38,7 +33,8 @@ def _page_prints(captures: DataFrame, site: SiteProfile) -> DataFrame:
     classed = {"names": Selection("[class]", read="@class", every=True), "texts": Selection("[class]", every=True)}
     pages = select_fields(with_numeric_id(with_identity(loaded(captures))), site.fields, also=classed)
     elements = F.flatten(F.zip_with("names", F.transform("texts", lambda text: _fingerprint(text, site)), per_class))
-    prints = pages.withColumns({"fields": _field_values(site), "elements": elements})
+    values = F.array(*[F.when(F.col(name) != "", _fingerprint(F.col(name), site)) for name in site.fields])
+    prints = pages.withColumns({"fields": F.map_from_arrays(F.lit(list(site.fields)), values), "elements": elements})
     latest = first_per_key(prints, ["listing_id", "run_id"], [F.desc("fetched_at"), F.desc("capture_id")])
     return latest.select("run_id", "listing_id", "fields", "elements")
 
@@ -52,18 +48,19 @@ def _finds(pages: DataFrame) -> DataFrame:
 
 def _gaps(pages: DataFrame, bronze: DataFrame, site: SiteProfile) -> DataFrame:
     """One row per page and empty ``field``, with the fingerprints ``known`` for it from the listing's earlier runs."""
+    fields = pages.select("run_id", "listing_id", "elements", F.explode("fields").alias("field", "value"))
+    gaps = fields.where(F.col("value").isNull())
+    text = F.map_from_arrays(F.lit(list(site.fields)), F.array(*site.fields))[F.col("field")]
     history = (
-        latest_rows(bronze.withColumn("fields", _field_values(site)), ["listing_id", "run_id"])
-        .groupBy("listing_id")
-        .agg(F.collect_list(F.struct("run_id", "fields")).alias("history"))
-    )
-    earlier = F.transform("history", lambda run: F.when(run["run_id"] < F.col("run_id"), run["fields"][F.col("field")]))
-    return (
-        pages.select("run_id", "listing_id", "elements", F.explode("fields").alias("field", "value"))
-        .where(F.col("value").isNull())
-        .join(history, "listing_id", "left")
-        .select("run_id", "field", "elements", F.array_compact(earlier).alias("known"))
+        latest_rows(bronze, ["listing_id", "run_id"])
+        .join(gaps.select("listing_id", "field").distinct(), "listing_id")
+        .where(text != "")
+        .groupBy("listing_id", "field")
+        .agg(F.collect_list(F.struct("run_id", _fingerprint(text, site).alias("value"))).alias("history"))
     )
+    earlier = F.filter("history", lambda recorded: recorded["run_id"] < F.col("run_id"))
+    with_history = gaps.join(history, ["listing_id", "field"], "left")
+    return with_history.select("run_id", "field", "elements", earlier["value"].alias("known"))
 
 
 def suggest_selectors(

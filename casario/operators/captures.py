@@ -32,6 +32,20 @@ def latest_per_page(captures: DataFrame) -> DataFrame:
     return first_per_key(captures, PAGE, [F.desc("fetched_at"), F.desc("capture_id")])
 
 
+def thin_hot_pages(captures: DataFrame, max_pages: int = 10_000) -> DataFrame:
+    """The loaded captures, of which the ``max_pages`` most often loaded pages keep only their latest.
+
+    This spares parsing a promoted listing over and over, and shuffles no HTML: the list of those pages is broadcast,
+    which its fixed length allows. ``latest_per_page`` still has to settle all other pages.
+    """
+    captures = loaded(captures)
+    latest = F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("_latest")
+    repeated = captures.groupBy(*PAGE).agg(latest, F.count("*").alias("_loads")).where("_loads > 1")
+    hottest = repeated.orderBy(F.desc("_loads"), *PAGE).limit(max_pages)
+    marked = captures.join(F.broadcast(hottest), list(PAGE), "left")
+    return marked.where("_latest IS NULL OR _latest = capture_id").select(captures.columns)
+
+
 def loaded_urls(captures: DataFrame) -> DataFrame:
     """The distinct ``(run_id, url)`` that loaded at least once."""
     return loaded(captures).select(*PAGE).distinct()

@@ -58,7 +58,7 @@ def walk(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block:
 
     paths = settled(_paths_within_blocks(starts, edges, scope, max_nodes, block))
     unfinished = paths.where("is_open")
-    while not unfinished.isEmpty():
+    while not unfinished.where("is_start").isEmpty():
         ends = unfinished.drop("is_open").withColumn("last", F.element_at("path", -1))
         onward = paths.selectExpr(scope, "head AS last", "slice(path, 2, size(path)) AS rest", "is_open")
         joined = lookup(ends, onward, [scope, "last"]).withColumn("path", F.concat("path", "rest"))
@@ -68,22 +68,20 @@ def walk(starts: DataFrame, edges: DataFrame, scope: str, max_nodes: int, block:
 
 
 def find_roots(edges: DataFrame) -> DataFrame:
-    """For every node of the forest ``edges(node, parent)`` that has a parent: ``(node, root, depth)``."""
-    paths = edges.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("is_open"))
-    stride = 1
-    while not paths.where("is_open").isEmpty():
-        stride *= 2
-        onward = paths.select(F.col("node").alias("root"), F.col("root").alias("beyond"), F.col("depth").alias("extra"))
-        depth = F.col("depth") + F.coalesce("extra", F.lit(0))
-        paths = checkpointed(
-            lookup(paths, onward, ["root"], "left").select(
-                "node",
-                F.coalesce("beyond", "root").alias("root"),
-                depth.alias("depth"),
-                (depth == stride).alias("is_open"),
-            )
-        )
-    return paths.drop("is_open")
+    """For every node of the forest ``edges(node, parent)`` that has a parent: ``(node, root, depth)``.
+
+    Each pass doubles the length of the paths that may not have reached their root yet.
+    """
+    paths = unfinished = edges.selectExpr("node", "parent AS root", "1 AS depth")
+    length = 1
+    while not unfinished.isEmpty():
+        onward = paths.selectExpr("node AS root", "root AS beyond", "depth AS extra")
+        joined = lookup(unfinished, onward, ["root"], "left")
+        longer = written(joined.selectExpr("node", "nvl(beyond, root) AS root", "depth + nvl(extra, 0) AS depth"))
+        paths = paths.where(F.col("depth") < length).union(longer)
+        length *= 2
+        unfinished = longer.where(F.col("depth") == length)
+    return paths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

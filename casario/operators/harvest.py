@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.urls import link_kinds
 from casario.lineage import checkpointed
-from casario.operators.captures import attempts_per_page, latest_per_page, loaded, loaded_urls
+from casario.operators.captures import attempts_per_page, latest_per_page, loaded, loaded_urls, thin_hot_pages
 from casario.operators.links import SEARCH, VISIT, explode_links
 from casario.operators.listings import extract, to_bronze
 from casario.operators.skew import first_per_key, lookup
@@ -46,7 +46,7 @@ def links_with_context(targets: DataFrame, visits: DataFrame, per: Sequence[str]
 
 def standing_listings(detail_captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     """The bronze row of the latest loaded capture of each listing page, without the search that led to it."""
-    return to_bronze(latest_per_page(extract(detail_captures, site)), "run_id").drop(*MARKET)
+    return to_bronze(latest_per_page(extract(thin_hot_pages(detail_captures), site)), "run_id").drop(*MARKET)
 
 
 def failed_links(links: DataFrame, detail_captures: DataFrame) -> DataFrame:

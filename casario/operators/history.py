@@ -70,7 +70,7 @@ def price_versions(silver: DataFrame) -> DataFrame:
         .agg(
             F.min("scraped_at").alias("valid_from"),
             F.count("*").alias("observations"),
-            F.collect_list(F.struct("run_id", "scraped_at")).alias("sightings"),
+            F.sort_array(F.collect_list(F.struct("run_id", "scraped_at"))).alias("sightings"),
         )
         .select(
             "listing_id",

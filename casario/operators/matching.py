@@ -88,11 +88,9 @@ def duplicate_properties(listings: DataFrame, area_gap: int = 2, price_gap_perce
         )
     )
     sizes = labelled.groupBy("property_id").agg(F.sum("listings").alias("listings"))
-    return lookup(placed, lookup(labelled.drop("listings"), sizes, ["property_id"]), ["node"], "left").select(
-        "listing_id",
-        F.coalesce("property_id", "listing_id").alias("property_id"),
-        F.coalesce("listings", F.lit(1)).alias("listings"),
-    )
+    properties = lookup(labelled.drop("listings"), sizes, ["property_id"])
+    grouped = lookup(placed.dropna(subset="node"), properties, ["node"]).select("listing_id", "property_id", "listings")
+    return grouped.union(placed.where("node IS NULL").selectExpr("listing_id", "listing_id", "1L"))
 
 
 def _touching_cells(cells: DataFrame, area_gap: int, price_gap_percent: int) -> DataFrame:

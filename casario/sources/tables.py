@@ -29,10 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, runs: Collection[s
 
 
 def spread(rows: DataFrame, splits: int | None = None) -> DataFrame:
-    """Deal scanned rows out to all cores if the scan has too few splits for them. A large input is left in place."""
+    """Deal scanned rows out evenly if there are too few splits to keep all cores busy. A large input is left in place.
+
+    One split per core is not enough: splits of a file with few row groups may well be empty.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = rows.rdd.getNumPartitions() if splits is None else splits
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    return rows.repartition(cores) if splits < 2 * cores else rows
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str, runs: Collection[str] | None = None) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from casario.operators.captures import latest_per_page, loaded, thin_hot_pages
 from casario.operators.graphs import connected_components, find_roots, walk
 from casario.operators.ordered import with_nearest, with_row_number
 from casario.operators.quantiles import Quantile, aggregate
+from casario.sources.tables import read_table
 from tests.support import assert_same_rows, values
 
 
@@ -76,6 +78,14 @@ def test_walks_through_a_random_graph(spark, max_nodes, blocks):
     assert_same_rows(walk(start_rows, edge_rows, "run", max_nodes, lambda node: F.hash(node) % blocks), expected)
 
 
+@pytest.mark.parametrize("max_pages", [1, 10_000])
+def test_thinning_hot_pages_keeps_every_latest_capture(spark, odd_dir, max_pages):
+    captures = read_table(spark, odd_dir, "detail_pages")
+    thinned = thin_hot_pages(captures, max_pages)
+    assert thinned.count() < loaded(captures).count()
+    assert_same_rows(latest_per_page(thinned), latest_per_page(loaded(captures)))
+
+
 def test_roots_of_a_deep_tree_and_a_wide_one(spark):
     edges = [(n, n - 1) for n in range(1, 34)] + [(n, 100) for n in range(101, 120)]
     roots = find_roots(spark.createDataFrame(edges, ["node", "parent"]))
