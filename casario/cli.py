@@ -16,6 +16,7 @@ _OPTIONS = {
     "runs": {"nargs": "+", "metavar": "RUN_ID", "help": "process only these runs"},
     "config_dir": {"help": "read <profile>/*.json from this folder instead of the site_configs table"},
     "files_dir": {"help": "read the files below this folder instead of a table of files"},
+    "max_lateness": {"metavar": "INTERVAL", "help": "ignore captures that arrive later, and drop older state"},
     "site": {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME", "help": "use this SiteProfile"},
 }
 

@@ -13,9 +13,28 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)").cast("double")
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def since_epoch(time: Column) -> Column:
+    """The interval from the start of 1970 to the time."""
+    return time - _epoch()
+
+
 def period_number(time: Column, seconds: int) -> Column:
     """The number of the period of this length that holds the time. Later times never get smaller numbers."""
-    return F.floor((time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long") / seconds)
+    return F.floor(since_epoch(time).cast("long") / seconds)
+
+
+def as_instant(time: Column) -> Column:
+    """The local time read as UTC, for watermarks, which take no local times."""
+    return F.timestamp_seconds(since_epoch(time).cast("decimal(20,6)"))
+
+
+def as_local_time(instant: Column) -> Column:
+    """The inverse of ``as_instant``."""
+    return _epoch() + F.make_dt_interval(secs=F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000)
 
 
 def iso_time(text: Column) -> Column:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casario.functions.times import since_epoch
 from casario.lineage import checkpointed
 from casario.operators.graphs import connected_components, find_roots
 from casario.operators.silver import with_unit_price
@@ -119,8 +120,7 @@ def relisting_chains(listings: DataFrame) -> DataFrame:
             *_SAME_ADVERT, "listing_id", "run_id", "scraped_at", "first_run_id", "first_seen_at", "price_eur"
         )
     )
-    before_epoch = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("scraped_at")
-    latest_first = F.struct(before_epoch.alias("age"), "listing_id")
+    latest_first = F.struct(-since_epoch(F.col("scraped_at")), "listing_id")
     departures = adverts.select(*_SAME_ADVERT, "run_id", latest_first.alias("left"))
     arrivals = adverts.select(*_SAME_ADVERT, F.col("first_run_id").alias("run_id"))
     earlier_runs = Window.partitionBy(*_SAME_ADVERT).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)

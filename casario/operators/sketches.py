@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casario.lineage import checkpointed
 from casario.operators.silver import with_numeric_id
 from casario.operators.skew import lookup
 
@@ -78,7 +77,7 @@ def build_seen_filter(seen: DataFrame) -> DataFrame:
     All bits of a URL lie in one 64-bit word. The filter is thus an ordinary table that is built by grouping and
     probed by a join, and no machine has to hold the whole of it.
     """
-    hashes = checkpointed(seen.select("run_id", F.xxhash64("url").alias("hash")).distinct())
+    hashes = seen.select("run_id", F.xxhash64("url").alias("hash")).distinct()
     sizes = hashes.groupBy("run_id").agg((F.ceil(F.count("*") / _URLS_PER_WORD) + _SPARE_WORDS).alias("words"))
     url_hash = F.col("hash")
     sized = lookup(hashes, sizes, ["run_id"])

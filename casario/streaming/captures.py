@@ -1,10 +1,12 @@
 """Streams over arriving captures. Each keeps its tables in ``output_dir`` and resumes from there."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from casario.functions.times import as_instant, as_local_time
 from casario.lineage import new_folder
 from casario.operators.captures import distinct_captures, failed, loaded, outcomes
 from casario.operators.html import select_fields
@@ -27,6 +29,14 @@ def _link_sightings(spark: SparkSession, data_dir: str, pace: Pace, site: SitePr
     return explode_links(pages.withColumnRenamed("url", "page_url"))
 
 
+def _per_period(captures: DataFrame, keys: Sequence[str], length: str, max_lateness: str | None) -> GroupedData:
+    """The distinct captures, grouped by ``keys`` and ``window``. Without ``max_lateness`` no state is ever dropped."""
+    timed = captures.withColumn("event_time", as_instant(F.col("fetched_at")))
+    if max_lateness:
+        timed = timed.withWatermark("event_time", max_lateness)
+    return timed.dropDuplicates(["capture_id", "event_time"]).groupBy(*keys, F.window("event_time", length))
+
+
 def stream_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, site: SiteProfile = PORTAL
 ) -> DataFrame:
@@ -64,20 +74,25 @@ def stream_new_links(
 
 
 def stream_capture_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, site: SiteProfile = PORTAL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    site: SiteProfile = PORTAL,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Watch a crawl in ``capture_health``: loads, failures and pages without a price, per run and ten minutes."""
     output_dir = output_dir or new_folder(spark, "stream_capture_health")
     captures = stream_documents(spark, data_dir, "detail_pages", pace.files_per_batch)
+    pages = select_fields(captures.withColumn("is_failed", F.col("html").isNull()), {"price": site.fields["price"]})
     counts = (
-        select_fields(captures.withColumn("is_failed", F.col("html").isNull()), {"price": site.fields["price"]})
-        .dropDuplicates(["capture_id"])
-        .groupBy("run_id", F.window("fetched_at", "10 minutes")["start"].alias("period_start"))
+        _per_period(pages, ["run_id"], "10 minutes", max_lateness)
         .agg(
             F.count("*").alias("captures"),
             F.count_if("is_failed").alias("failed"),
             F.count_if(~F.col("is_failed") & (F.col("price") == "")).alias("no_price"),
         )
+        .select("run_id", as_local_time(F.col("window.start")).alias("period_start"), "captures", "failed", "no_price")
         .withColumn("failure_rate", F.col("failed") / F.col("captures"))
     )
     table = KeyedTable(spark, f"{output_dir}/capture_health", counts.schema, ["run_id", "period_start"])
@@ -86,7 +101,12 @@ def stream_capture_health(
 
 
 def stream_crawl_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, pause_seconds: int = 300
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    pause_seconds: int = 300,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Keep ``sessions``, the bursts of page loads in each run and city between longer pauses.
 
@@ -94,19 +114,15 @@ def stream_crawl_sessions(
     those, so that a late load can still unite two of them.
     """
     output_dir = output_dir or new_folder(spark, "stream_crawl_sessions")
-    counts = (
-        outcomes(stream_table(spark, data_dir, "detail_pages", pace.files_per_batch))
-        .dropDuplicates(["capture_id"])
-        .groupBy(*CITY_CRAWL, F.window("fetched_at", f"{pause_seconds} seconds")["start"].alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("captures"),
-            F.count_if(~F.col("is_loaded")).alias("failed"),
-        )
+    captures = outcomes(stream_table(spark, data_dir, "detail_pages", pace.files_per_batch))
+    counts = _per_period(captures, CITY_CRAWL, f"{pause_seconds} seconds", max_lateness).agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("captures"),
+        F.count_if(~F.col("is_loaded")).alias("failed"),
     )
     derive = partial(crawl_sessions, pause_seconds=pause_seconds)
-    slots = KeyedTable(spark, f"{output_dir}/slots", counts.schema, [*CITY_CRAWL, "slot"])
+    slots = KeyedTable(spark, f"{output_dir}/slots", counts.schema, [*CITY_CRAWL, "window"])
     sessions = KeyedTable(spark, f"{output_dir}/sessions", derive(slots.read()).schema, [*CITY_CRAWL, "started_at"])
     run_stream(counts, derive_from_facts(slots, sessions, CITY_CRAWL, derive), output_dir, pace)
     return sessions.read()

@@ -1,12 +1,13 @@
 """What all streams share: how they are run, and how a stored result follows stored facts.
 
-Rows may arrive any time late and must still count, so no stream sets a watermark. Small per-key values live in
-Spark's state store, on disk. Whole rows and histories live in the stored tables instead.
+Rows may arrive any time late and must still count, so no stream sets a watermark unless it is asked to. Small per-key
+values live in Spark's state store, on disk. Whole rows and histories live in the stored tables instead.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from casario.sources.keyed_table import KeyedTable
 from casario.sources.run_folders import in_runs, run_ids
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def run_stream(rows: DataFrame, store: Callable[[DataFrame], object], output_dir
         .foreachBatch(lambda batch, _: store(batch))
         .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
     )
-    with _stream_defaults(rows.sparkSession):
+    with _STARTING, _stream_defaults(rows.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()

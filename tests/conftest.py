@@ -1,7 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
+from casario.catalog import jobs
 from casario.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -38,6 +41,21 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a job's result as an Arrow table. Small jobs mostly wait for planning, so several run at a time."""
+    users = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users if "result_of" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+
+    @cache
+    def start_all(data_dir):
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs()[name]) for name in names}
+
+    yield lambda name, data_dir: start_all(data_dir)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

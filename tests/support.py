@@ -95,10 +95,11 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping] | DataFrame) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Mapping] | DataFrame) -> None:
     """Compare in the columns of ``actual``, in any order of rows, repeats included."""
-    columns = actual.columns
-    sides = rows_of(actual), rows_of(expected) if isinstance(expected, DataFrame) else expected
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    columns = table.column_names
+    sides = table.to_pylist(), rows_of(expected) if isinstance(expected, DataFrame) else expected
     found, wanted = (sorted((tuple(row[name] for name in columns) for row in side), key=_sort_key) for side in sides)
     for one, other in zip(found, wanted):
         assert all(map(_same, one, other)), f"{columns}\nfound  {one}\nwanted {other}"

@@ -89,6 +89,7 @@ def test_times_ignore_daylight_saving(spark, value):
     start = F.lit("2024-03-31 00:30:00").cast("timestamp_ntz")
     cases = {datetime(2024, 3, 31, 1, 30, 0, 1): 3600.000001, datetime(2024, 3, 31, 2, 30): 7200.0}
     check(spark, times.seconds_between(start, value), cases, "timestamp_ntz")
+    check(spark, times.as_local_time(times.as_instant(value)), {time: time for time in cases}, "timestamp_ntz")
     check(spark, times.run_name(value), {datetime(2024, 3, 31, 1, 30, 0, 5): "2024-03-31T01-30-00"}, "timestamp_ntz")
 
 

@@ -70,8 +70,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(result_of, empty_dir, name):
+    assert result_of(name, empty_dir).num_rows == 0
 
 
 def test_command_line_passes_options_to_the_job(spark, tiny_dir, tmp_path):

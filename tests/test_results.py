@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from casario.catalog import jobs
 from tests import brute_force
@@ -34,15 +33,15 @@ def columns_of(schema: pa.Schema) -> list:
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_agrees_with_plain_sql(spark, data_dir, name):
-    result, expected = jobs()[name](spark, data_dir), sql_result(data_dir, SQL[name])
+def test_agrees_with_plain_sql(result_of, data_dir, name):
+    result, expected = result_of(name, data_dir), sql_result(data_dir, SQL[name])
     assert expected.num_rows > 0
-    assert columns_of(to_arrow_schema(result.schema)) == columns_of(expected.schema)
+    assert columns_of(result.schema) == columns_of(expected.schema)
     assert_same_rows(result, expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_agrees_with_brute_force(spark, data_dir, name):
+def test_agrees_with_brute_force(result_of, data_dir, name):
     expected = list(BRUTE_FORCE[name](data_dir))
     assert expected
-    assert_same_rows(jobs()[name](spark, data_dir), expected)
+    assert_same_rows(result_of(name, data_dir), expected)

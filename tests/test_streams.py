@@ -6,7 +6,7 @@ import pytest
 
 from casario.catalog import jobs
 from casario.streaming.bronze import stream_archive_ingest, stream_price_changes
-from casario.streaming.captures import stream_crawl_sessions
+from casario.streaming.captures import stream_capture_health, stream_crawl_sessions
 from casario.streaming.runner import Pace
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, at, capture, scrape, sql_result, table_rows, values
@@ -62,6 +62,16 @@ def test_late_capture_unites_two_sessions(spark, tmp_path):
     assert deliver_and_run(300) == [(at(0), 3), (at(901), 1)]
 
 
+@pytest.mark.parametrize("job", [stream_capture_health, stream_crawl_sessions])
+def test_bounded_lateness_ignores_only_what_is_too_late(spark, tmp_path, job):
+    def deliver_and_run(*hours):
+        add_file(tmp_path, "detail_pages", [capture(hour, "a", "url", "", 3600 * hour) for hour in hours])
+        return values(job(spark, str(tmp_path), f"{tmp_path}/out", max_lateness="5 hours"), "captures")
+
+    assert deliver_and_run(0, 10) == [1, 1]
+    assert deliver_and_run(0, 1, 8, 10) == [1, 1, 1]
+
+
 def test_late_price_moves_an_alert(spark, tmp_path):
     def deliver_and_run(prices):
         add_file(tmp_path, "bronze_listings", [scrape(1, run, price=price) for run, price in prices.items()])
