@@ -31,7 +31,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, which gives the planner its true size.
 
-    A checkpoint inherits its plan's size estimate, and in a long loop of joins those estimates grow without bound.
+    A checkpoint only inherits its plan's estimate. With the true size, a small summary of a large table is broadcast
+    before the other side of a join is shuffled, and estimates cannot grow without bound in a long loop of joins.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")

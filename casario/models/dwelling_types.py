@@ -1,6 +1,6 @@
 """Inferring a listing's dwelling type from its words and size."""
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -9,48 +9,32 @@ from pyspark.sql import functions as F
 from casario.functions.text import or_empty
 from casario.lineage import checkpointed
 
-# A title names the dwelling; a description mostly talks about other things. So title words count this many times.
-_TITLE_WEIGHT = 4
-_HASHED_WORDS = 1 << 14
-_TEMPERATURES = (1, 2, 3, 4, 6, 8, 12, 16)
+_HASHED_WORDS = 1 << 13
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
 
 
 def _tokens() -> Column:
-    title = F.transform(_words(or_empty("title")), lambda word: F.concat(F.lit("title:"), word))
+    """Title words are kept apart from the rest: a title names the dwelling, a description mostly other things."""
     sizes = {"area": F.round(2 * F.log("area_m2")), "bedrooms": F.col("bedrooms"), "bathrooms": F.col("bathrooms")}
     return F.concat(
-        F.flatten(F.array_repeat(title, _TITLE_WEIGHT)),
-        F.array_distinct(_words(or_empty("description"))),
+        F.transform(_words("title"), lambda word: F.concat(F.lit("title:"), word)),
+        _words("description"),
         F.array(*[F.concat_ws(":", F.lit(name), size) for name, size in sizes.items()]),
     )
 
 
-def _confidence(temperature: Column | float) -> Column:
-    """The probability of the likeliest type once the log-likelihoods in ``evidence`` are divided by the temperature."""
-    best = F.array_max("evidence")
-    return 1 / F.aggregate("evidence", F.lit(0.0), lambda total, one: total + F.exp((one - best) / temperature))
-
-
-def _best_temperature(labelled: DataFrame) -> int:
-    """The temperature with the least Brier score. Naive Bayes takes words as independent, which makes it too sure."""
-    is_right = (F.col("predicted_type") == F.col("property_type_detail")).cast("int")
-    error = F.avg((_confidence(F.col("temperature")) - is_right) ** 2).alias("error")
-    trials = labelled.withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
-    return trials.groupBy("temperature").agg(error).orderBy("error", "temperature").first().temperature
-
-
 def infer_dwelling_types(listings: DataFrame) -> tuple[DataFrame, dict]:
-    """Predict ``property_type_detail`` for every listing by naive Bayes, from the stated types that are not held out.
+    """Predict ``property_type_detail`` for every listing, from the stated types that are not ``held_out``.
 
-    Returns the listings' ids and labels with ``predicted_type`` and ``confidence``, and the scores: the number of
-    labelled held-out ``listings``, and the accuracy of the ``model`` and of the most common type as ``baseline``.
+    The model is a logistic regression whose penalty leaves weight on only the few telling words. Returns the listings'
+    ids and labels with ``predicted_type`` and ``confidence``, and the scores: the number of labelled held-out
+    ``listings``, and the accuracy of the ``model`` and of the most common type as ``baseline``.
     """
     stated = F.col("property_type_detail")
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_WORDS)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
     known = ["listing_id", "held_out", "property_type_detail"]
     rows = checkpointed(hasher.transform(listings.withColumn("tokens", _tokens())).select(*known, "features"))
     training = rows.where(stated.isNotNull() & ~F.col("held_out"))
@@ -58,22 +42,18 @@ def infer_dwelling_types(listings: DataFrame) -> tuple[DataFrame, dict]:
     # The types come from the site's short list of keywords. The most common one is first.
     counts = training.groupBy(stated).count().collect()
     types = [name for name, _ in sorted(counts, key=lambda row: (-row["count"], row.property_type_detail))]
-    if not types:
-        unknown = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return rows.select(*known).withColumns(unknown), {}
-
-    training = training.withColumn("label", F.array_position(F.lit(types), stated) - 1)
-    model = NaiveBayes(smoothing=0.5).fit(training)
-    predictions = model.transform(rows).select(
-        *known,
-        F.get(F.lit(types), F.col("prediction").cast("int")).alias("predicted_type"),
-        vector_to_array("rawPrediction").alias("evidence"),
-    )
-    temperature = _best_temperature(predictions.where(stated.isNotNull() & ~F.col("held_out")))
-    predictions = predictions.withColumn("confidence", _confidence(temperature)).drop("evidence")
+    most_common = F.lit(types[0] if types else None).cast("string")
+    predicted, confidence = most_common, F.when(most_common.isNotNull(), 1.0)
+    if len(types) > 1:
+        learner = LogisticRegression(regParam=0.01, elasticNetParam=1, maxIter=20)
+        rows = learner.fit(training.withColumn("label", F.array_position(F.lit(types), stated) - 1)).transform(rows)
+        predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
+        confidence = F.array_max(vector_to_array("probability"))
+
+    predictions = rows.select(*known, predicted.alias("predicted_type"), confidence.alias("confidence"))
     scores = predictions.where(F.col("held_out") & stated.isNotNull()).agg(
         F.count("*").alias("listings"),
         F.avg((stated == F.col("predicted_type")).cast("int")).alias("model"),
-        F.avg((stated == types[0]).cast("int")).alias("baseline"),
+        F.avg((stated == most_common).cast("int")).alias("baseline"),
     )
     return predictions, scores.first().asDict()

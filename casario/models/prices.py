@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.lineage import checkpointed
+from casario.lineage import checkpointed, written
 from casario.models.evaluation import clipped, log_median
 from casario.operators.silver import with_title_parts, with_unit_price
 from casario.operators.skew import lookup
@@ -67,14 +67,14 @@ class PriceModel:
         overall_level = rows.agg(log_median(label)).first()[0]
         if overall_level is None:
             return None
-        segments = checkpointed(rows.groupBy(*_SEGMENT).agg(log_median(label).alias("level")))
+        segments = written(rows.groupBy(*_SEGMENT).agg(log_median(label).alias("level")))
         rows = lookup(rows, segments, _SEGMENT).withColumn("label", label - F.col("level"))
         rows = rows.withColumn("weight", F.when(F.abs(label) < _PLAUSIBLE, 1.0).otherwise(_IMPLAUSIBLE_WEIGHT))
 
         places = []
         for keys in (["city"], ["city", "parish"]):
             effect = f"{keys[-1]}_effect"
-            places.append(checkpointed(rows.groupBy(keys).agg(_shrunk_mean(label).alias(effect))))
+            places.append(written(rows.groupBy(keys).agg(_shrunk_mean(label).alias(effect))))
             rows = lookup(rows, places[-1], keys).withColumn("label", label - F.col(effect))
         regression = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")
         return cls(overall_level, segments, *places, regression.fit(_with_features(checkpointed(rows))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.times import seconds_between
 from casario.functions.urls import listing_id
-from casario.lineage import checkpointed
+from casario.lineage import checkpointed, written
 from casario.operators.links import priced_cards
 from casario.operators.ordered import with_row_number
 from casario.operators.silver import with_numeric_id
@@ -44,7 +44,7 @@ def change_rates(silver: DataFrame) -> DataFrame:
     )
     segments = watched.groupBy(*_SEGMENT).agg(((F.sum("changes") + 1) / (F.sum("days") + _PRIOR_DAYS)).alias("prior"))
     rate = (F.col("changes") + F.col("prior") * _PRIOR_DAYS) / (F.col("days") + _PRIOR_DAYS)
-    return lookup(watched, segments, _SEGMENT).select(
+    return lookup(watched, written(segments), _SEGMENT).select(
         "listing_id", "last_loaded_at", "last_price_eur", rate.alias("changes_per_day")
     )
 

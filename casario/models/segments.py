@@ -43,7 +43,7 @@ def _first_centres(points: DataFrame, count: int, attempts: int = 6) -> DataFram
     extent = F.greatest(*[F.max(axis) - F.min(axis) for axis in _AXES])
     grids = points.groupBy("operation").agg(clipped(extent / 100, _FINEST_CELL, _WIDEST_CELL).alias("cell_width"))
     cells = (
-        lookup(distinct, grids, ["operation"])
+        lookup(distinct, written(grids), ["operation"])
         .groupBy("operation", *[F.floor(F.col(axis) / F.col("cell_width")) for axis in _AXES])
         .agg(F.min(F.struct(*_AXES)).alias("point"), F.sum("weight").alias("weight"))
         .select("operation", "point.*", "weight")
@@ -82,7 +82,7 @@ def market_segments(listings: DataFrame, count: int = 5) -> DataFrame:
     """
     axes = [F.log("area_m2").alias("log_area"), F.log("eur_m2").alias("log_eur_m2")]
     points = checkpointed(with_unit_price(listings).select("listing_id", "operation", *axes))
-    centres = checkpointed(_first_centres(points, count))
+    centres = written(_first_centres(points, count))
     while True:
         assigned = _assign(points, centres)
         shift = F.greatest(*[F.abs(F.avg(F.col(axis) - F.col(middle))) for axis, middle in zip(_AXES, _CENTRE)])

@@ -13,7 +13,7 @@ from casario.operators.silver import STATE_COLUMNS, latest_rows, typed, with_num
 from casario.operators.skew import first_per_key, lookup
 from casario.schemas import MARKET
 
-_PRICE_CHUNK_SECONDS = 60
+_PRICE_CHUNK_SECONDS = 10
 
 
 def listing_states(bronze: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """How a crawl went: pacing, retries, outages and selector health.
 
-One city may hold much of a run's captures, so they are ordered minute by minute and never as a whole.
+One city may hold much of a run's captures, so they are ordered second by second and never as a whole.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +20,7 @@ from casario.schemas import PAGE
 from casario.site import PORTAL, SiteProfile, TextField
 
 CITY_CRAWL = ("run_id", "city")
-_CHUNK_SECONDS = 60
+_CHUNK_SECONDS = 1
 
 
 def capture_pacing(captures: DataFrame, pause_seconds: float = 8) -> DataFrame:

@@ -32,7 +32,8 @@ def with_nearest(
         return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     chunk_keys = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", chunk)
+    # The join would add this filter to one side only; with it on both, they share the work that comes before.
+    chunked = rows.withColumn("_chunk", chunk).where("_chunk IS NOT NULL")
     place = F.struct(*order) if len(order) > 1 else F.col(*order)
     ends = chunked.groupBy(chunk_keys).agg(
         *[outermost(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items()]

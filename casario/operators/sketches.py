@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casario.lineage import written
 from casario.operators.silver import with_numeric_id
 from casario.operators.skew import lookup
 
@@ -77,17 +78,16 @@ def build_seen_filter(seen: DataFrame) -> DataFrame:
     All bits of a URL lie in one 64-bit word. The filter is thus an ordinary table that is built by grouping and
     probed by a join, and no machine has to hold the whole of it.
     """
-    hashes = seen.select("run_id", F.xxhash64("url").alias("hash")).distinct()
-    sizes = hashes.groupBy("run_id").agg((F.ceil(F.count("*") / _URLS_PER_WORD) + _SPARE_WORDS).alias("words"))
-    url_hash = F.col("hash")
-    sized = lookup(hashes, sizes, ["run_id"])
+    url_hash = F.xxhash64("url")
+    words = F.ceil(F.hll_sketch_estimate(F.hll_sketch_agg(url_hash)) / _URLS_PER_WORD) + _SPARE_WORDS
+    sized = lookup(seen, written(seen.groupBy("run_id").agg(words.alias("words"))), ["run_id"])
     return sized.groupBy("run_id", "words", _word(url_hash)).agg(F.bit_or(_mask(url_hash)).alias("bits"))
 
 
 def probe_seen_filter(links: DataFrame, seen_filter: DataFrame) -> DataFrame:
     """Add ``maybe_seen``, which is true for every link that went into the filter and for about 1% of the others."""
     url_hash = F.xxhash64("url")
-    sized = lookup(links, seen_filter.select("run_id", "words").distinct(), ["run_id"], "left")
+    sized = lookup(links, written(seen_filter.select("run_id", "words").distinct()), ["run_id"], "left")
     probes = sized.select(*links.columns, _word(url_hash), _mask(url_hash).alias("mask"))
     answer = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return lookup(probes, seen_filter, ["run_id", "word"], "left").select(*links.columns, answer.alias("maybe_seen"))

@@ -99,13 +99,20 @@ def test_delisting_outcomes_are_the_departures_and_risks_ignore_the_future(spark
     assert_same_rows(*(one.where(one.run_id < last_run) for one in (result, other)))
 
 
+def test_an_incomplete_crawl_does_not_inflate_delisting_risks(spark, tmp_path):
+    stock = {run: range(10 * run, 10 * run + (5 if run == 3 else 100)) for run in range(11)}
+    data_dir = write_tables(tmp_path, bronze_listings=[scrape(n, run) for run in stock for n in stock[run]])
+    risks = values(predictions.delisting_risk(spark, data_dir).where("run_id = 'r002'"), "risk")
+    assert fmean(risks) < 0.2
+
+
 def check_segments(result):
     for rows in grouped(rows_of(result), "operation").values():
         points = np.array([(row["log_area"], row["log_eur_m2"]) for row in rows])
         own = np.array([(row["centre_log_area"], row["centre_log_eur_m2"]) for row in rows])
         segments = np.array([row["segment"] for row in rows])
         assert set(segments) == set(range(min(5, len(np.unique(points, axis=0)))))
-        assert all(np.abs((points - own)[segments == one].mean(axis=0)).max() <= 0.05 for one in segments)
+        assert all(np.abs((points - own)[segments == one].mean(axis=0)).max() <= 0.05 for one in set(segments))
         assert len(np.unique(own, axis=0)) == len(set(segments))
         distances = np.square(points - own).sum(axis=1)
         assert np.allclose(distances, np.square(points[:, None] - np.unique(own, axis=0)).sum(axis=2).min(axis=1))
