@@ -49,7 +49,7 @@ def _examples(silver: DataFrame) -> DataFrame:
 def _usual_shares(training: DataFrame) -> dict[str, float]:
     """The share of listings gone after each run, but for runs that lost over twice the median share.
 
-    Such a loss comes from an incomplete next crawl, not from the market, and would inflate every risk.
+    Such a loss is put down to an incomplete next crawl. Learning from it would inflate every risk.
     """
     shares = dict(training.groupBy("run_id").avg("label").collect())
     limit = 2 * median(shares.values() or [0])

@@ -21,6 +21,9 @@ COLUMNS = (*BRONZE.names, "completion_year", "status")
 RECORD = ("file_path", "record_num")
 _NUMBERS = ("bedrooms", "bathrooms", "completion_year")
 
+# The records of a file beyond this size are dealt out to several tasks before they are parsed.
+LARGE_FILE_BYTES = 2 << 20
+
 
 def _split(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its ``lines`` and the fields of the first as ``header``, which is null without lines."""
@@ -32,6 +35,12 @@ def _after_header() -> Column:
     return F.slice("lines", 2, F.size("lines"))
 
 
+def _record_texts(files: DataFrame) -> DataFrame:
+    described = _split(files).withColumns({"run_id": folder_run_id("file_path"), "header_width": F.size("header")})
+    records = F.posexplode(_after_header()).alias("index", "record")
+    return described.select("file_path", "run_id", "header_width", records)
+
+
 def _once(value: Column) -> Column:
     """The value as a generated column, which keeps Spark from repeating its expression in every later filter."""
     return F.explode(F.array(value))
@@ -51,10 +60,10 @@ def read_records(files: DataFrame) -> DataFrame:
 
     ``reason`` is null for a sound record, and otherwise names its first fault.
     """
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
     texts = (
-        _split(files)
-        .withColumns({"run_id": folder_run_id("file_path"), "header_width": F.size("header")})
-        .select("file_path", "run_id", "header_width", F.posexplode(_after_header()).alias("index", "record"))
+        _record_texts(files.where(~is_large))
+        .union(_record_texts(files.where(is_large)).hint("rebalance"))
         .withColumn("fields", _once(csv_fields("record")))
         .withColumn("width", F.size("fields"))
         .withColumn("values", _once(F.transform(_positions(), lambda position: csv_value(F.get("fields", position)))))

@@ -19,7 +19,7 @@ FILE_CLOSED = "CSV file closed"
 _CHUNK_LINES = 10_000
 
 
-def parse_records(lines: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFrame:
+def parse_records(lines: DataFrame) -> DataFrame:
     """One row per log record. Lines that start no record continue the message of the record above them."""
     line_no = F.col("line_no")
     logged_at = F.replace(captured("line", _RECORD_START), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
@@ -27,7 +27,7 @@ def parse_records(lines: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFram
     own_start = F.when(F.col("logged_at").isNotNull(), line_no)
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     return (
-        with_nearest(timed, ["log_path"], ["line_no"], F.floor(line_no / chunk_lines), {"last_start": own_start})
+        with_nearest(timed, ["log_path"], ["line_no"], F.floor(line_no / _CHUNK_LINES), {"last_start": own_start})
         .withColumn("start", F.coalesce(own_start, "last_start"))
         .dropna(subset="start")
         .groupBy("log_path", "start")
@@ -38,7 +38,7 @@ def parse_records(lines: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFram
     )
 
 
-def log_sessions(records: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFrame:
+def log_sessions(records: DataFrame) -> DataFrame:
     """One row per crawler session: its run, start-up and working time, errors, and whether it closed its file."""
     line_no, message = F.col("line_no"), F.col("message")
     is_start, is_opening, is_closing = map(message.startswith, (SESSION_START, FILE_OPENED, FILE_CLOSED))
@@ -48,7 +48,7 @@ def log_sessions(records: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFra
     opening = F.when(is_opening, line_no)
     closing = F.when(is_closing & (F.col("last_opening") > F.col("session")), line_no)
     sessions = (
-        with_nearest(events, ["log_path"], ["line_no"], F.floor(line_no / chunk_lines), markers)
+        with_nearest(events, ["log_path"], ["line_no"], F.floor(line_no / _CHUNK_LINES), markers)
         .withColumn("session", F.when(is_start, line_no).otherwise(F.col("last_start")))
         .dropna(subset="session")
         .groupBy("log_path", "session")
@@ -60,14 +60,13 @@ def log_sessions(records: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFra
             F.count_if(is_error).alias("errors"),
         )
     )
-    run_folder = "/run_([^/]*+)/"
     started_at, opened_at, closed_at = map(F.col, ("started_at", "opened_at", "closed_at"))
     outcome = F.when(closed_at.isNotNull(), "closed").when(opened_at.isNotNull(), "unclosed").otherwise("not_opened")
     return sessions.select(
         "log_path",
         F.col("session").alias("line_no"),
         started_at,
-        F.when(F.col("opening").rlike(run_folder), F.regexp_extract("opening", run_folder, 1)).alias("run_id"),
+        captured("opening", "/run_([^/]*+)/").alias("run_id"),
         seconds_between(started_at, opened_at).alias("startup_s"),
         seconds_between(opened_at, closed_at).alias("work_s"),
         "errors",

@@ -1,6 +1,6 @@
 """Window functions over groups that are too large for one task.
 
-Each group is cut into chunks by an expression that never decreases along the order, such as the minute of a time.
+Each group is cut into chunks by an expression that never decreases along the order, such as the second of a time.
 Windows run within chunks, and only one summary row per chunk passes through a window over the whole group.
 """
 

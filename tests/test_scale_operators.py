@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from casario.operators.archive import read_records
 from casario.operators.captures import latest_per_page, loaded, thin_hot_pages
 from casario.operators.graphs import connected_components, find_roots, walk
 from casario.operators.ordered import with_nearest, with_row_number
@@ -86,6 +87,13 @@ def test_thinning_hot_pages_keeps_every_latest_capture(spark, odd_dir, max_pages
     assert_same_rows(latest_per_page(thinned), latest_per_page(loaded(captures)))
 
 
+def test_records_of_large_files_are_dealt_out_without_loss(spark, odd_dir, monkeypatch):
+    files = read_table(spark, odd_dir, "bronze_files")
+    in_place = read_records(files)
+    monkeypatch.setattr("casario.operators.archive.LARGE_FILE_BYTES", 500)
+    assert_same_rows(read_records(files), in_place)
+
+
 def test_roots_of_a_deep_tree_and_a_wide_one(spark):
     edges = [(n, n - 1) for n in range(1, 34)] + [(n, 100) for n in range(101, 120)]
     roots = find_roots(spark.createDataFrame(edges, ["node", "parent"]))
