@@ -1,12 +1,16 @@
 """The per-page helper behind ``select_html``: lists a page's elements as a browser would nest them.
 
-It follows the HTML standard's recovery rules for raw text, void elements, implied and stray end tags, unclosed
-formatting tags and cut input. It does not move misplaced content out of tables, and it runs no scripts.
+It follows the HTML standard's recovery rules for raw text, void elements, inline SVG, implied and stray end tags,
+misnested formatting, content misplaced in tables and cut input. It runs no scripts.
 """
 
 import re
+from bisect import bisect_left, bisect_right, insort
+from collections import defaultdict
 from html import unescape
 from html.entities import html5 as NAMED_ENTITIES
+from itertools import pairwise
+from operator import attrgetter
 from sys import intern
 
 
@@ -21,7 +25,17 @@ _HEAD = _names("base link meta noscript script style template title")
 _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _TABLE_PARTS = _names("caption colgroup tbody td tfoot th thead tr")
-_SCOPE = _names("applet caption marquee object table td th")
+_TABLE_FRAME = _names("table tbody tfoot thead tr")
+_IN_TABLE_FRAME = _TABLE_PARTS | _names("col script style template")
+_RAW_TEXT = _names("iframe noembed noframes script style textarea title xmp")
+_FOREIGN = _names("math svg")
+_HTML_IN_FOREIGN = _names("desc foreignobject mi mn mo ms mtext title")
+_ENDS_FOREIGN = _HEADINGS | _names(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre ruby "
+    "s small span strike strong sub sup table tt u ul var"
+)
+_TABLE_SCOPE = _names("table template")
+_SCOPE = _TABLE_SCOPE | _names("applet caption marquee object td th")
 _BLOCKS = _HEADINGS | _names(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp"
@@ -31,37 +45,47 @@ _SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | _names("button noscript select")
 # The open elements that an end tag cannot reach past.
 _END_BARRIERS = {
     **dict.fromkeys(_SPECIAL | _FORMATTING, _SCOPE),
-    **dict.fromkeys(_TABLE_PARTS | {"table"}, _names("table")),
+    **dict.fromkeys(_TABLE_PARTS | {"table"}, _TABLE_SCOPE),
     "p": _SCOPE | {"button"},
     "li": _SCOPE | {"ol", "ul"},
+    "template": (),
 }
 # Start tags that end an open element of their own kind: the elements they end, and those they cannot reach past.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _SPECIAL - _names("address div p")),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SPECIAL - _names("address div p"))),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-    **dict.fromkeys(("tbody", "tfoot", "thead"), ({"tbody", "tfoot", "thead"}, {"table"})),
-    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, _TABLE_SCOPE)),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ({"tbody", "tfoot", "thead"}, _TABLE_SCOPE)),
+    "tr": ({"tr"}, _TABLE_SCOPE),
+    "table": ({"table"}, _SCOPE),
     "option": ({"option"}, _SPECIAL),
     "button": ({"button"}, _SCOPE),
 }
-# Start tags that need more thought than being nested in the current element.
-_IRREGULAR = _FRAME | _TABLE_PARTS | _HEADINGS | _IMPLIED_ENDS.keys() | {"a"}
-
-# Browsers stop nesting at this depth. It also bounds every search among the open elements.
-_MAX_DEPTH = 512
+# Start tags that always need more thought than being nested in the current element.
+_IRREGULAR = _FRAME | _VOID | _RAW_TEXT | _FOREIGN | _TABLE_PARTS | _HEADINGS | _names("dd dt pre table")
 
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?: ((script|style|title|textarea|template|iframe|noembed|noframes|xmp)(?=[\s/>]){_TAG_REST})>
-              ((?:[^<]++|<(?!/\2[\s/>]))*+) (?:</{_TAG_REST}>?)?  # an element whose content is not markup
-            | (/?[a-z]{_TAG_REST})>                               # any other tag
-            | !--(?:-?>|.*?(?:--!?>|\Z))                          # a comment
-            | /?[a-z].*                                           # a tag that is cut off
-            | (?:[!?]|/(?!\Z))[^>]*+>?                            # a declaration
-          )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
+_TEXT_AND_MARKUP = re.compile(
+    rf"""([^<]*+(?:<(?![a-z!?]|/.)[^<]*+)*+)
+         (?: <(/?[a-z]{_TAG_REST})>         # a tag
+           | <!--(?:-?>|.*?(?:--!?>|\Z))    # a comment
+           | </?[a-z].*                     # a tag that is cut off
+           | <[^>]*+>?                      # a declaration
+           | \Z
+         )""",
+    _FLAGS,
 )
+# Inside a comment in a script, a further script tag uses up the next end tag.
+_SCRIPT_END = r"</script[\s/>]"
+_IN_COMMENT = rf"(?:(?!-->|{_SCRIPT_END}).)"
+_SCRIPT_COMMENT = rf"<!(?=--)(?:<script[\s/>]{_IN_COMMENT}*+(?:{_SCRIPT_END})?|{_IN_COMMENT})*+|"
+_RAW_CONTENT = {
+    name: re.compile(
+        rf"((?:[^<]++|{_SCRIPT_COMMENT if name == 'script' else ''}<(?!/{name}[\s/>]))*+)(?:</{_TAG_REST}>?)?", _FLAGS
+    )
+    for name in _RAW_TEXT
+}
 _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
@@ -83,12 +107,12 @@ def _attribute_entity(match: re.Match) -> str:
 class Tag:
     """A start or end tag, from the text between its angle brackets."""
 
-    __slots__ = ("name", "is_end", "self_closing", "attributes", "classes")
-
     def __init__(self, source: str):
         name = _TAG_NAME.match(source)
         self.name = intern(name[1].lower())
         self.is_end, self.self_closing = source[0] == "/", source[-1] == "/"
+        self.is_special, self.is_irregular = self.name in _SPECIAL, self.name in _IRREGULAR
+        self.ends_p, self.ends_own_kind = self.name in _BLOCKS, self.name in _IMPLIED_ENDS or self.name == "a"
         self.attributes: dict[str, str] = {}
         for key, *value in _ATTRIBUTE.findall(source, name.end()):
             self.attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(value)))
@@ -104,163 +128,236 @@ class TagCache(dict):
 
 
 class Element:
-    """An element. Its text is ``page.texts[start:end]``, and ``own`` is the index of its first direct text node."""
+    """An element, which is ``page.elements[index]``. Those inside it follow up to ``stop``.
 
-    __slots__ = ("tag", "parent", "start", "end", "own")
+    Its text is ``page.texts[start:end]``, and ``own`` is the index of its first direct text node. ``level`` counts the
+    special elements from the root down to it, which tells whether an open barrier lies inside another open element.
+    """
 
-    def __init__(self, tag: Tag, parent: "Element | None", start: int):
-        self.tag = tag
-        self.parent = parent
-        self.start = start
-        self.end = self.own = None
+    __slots__ = ("tag", "children", "level", "index", "stop", "start", "end", "own")
 
+    def __init__(self, tag: Tag, level: int):
+        self.tag, self.level, self.children, self.own = tag, level, [], None
 
-class Page:
-    """The ``elements`` and text nodes (``texts``) of one page, both in document order."""
+
+class _Tree:
+    """Builds the tree under ``root``. Children are elements, texts, and ``None`` for comments."""
 
     def __init__(self, html: str, tags: TagCache):
-        root = Element(tags["html"], None, 0)
-        self.elements = [root, Element(tags["head"], root, 0)]
-        self.texts: list[str] = []
-        self._tags = tags
-        self._open = self.elements[:]
-        self._open_names = ["html", "head"]
+        self.root, self._tags = Element(tags["html"], 0), tags
+        self._open, self._open_by_name = [self.root], defaultdict(list)
         self._interrupted: list[Tag] = []
-        self._read(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-
-    def text(self, element: Element) -> str:
-        """All text inside the element."""
-        return "".join(self.texts[element.start : element.end])
-
-    def _read(self, html: str) -> None:
-        """The loop over all tags and texts. It runs for every page, so its most common cases call no method."""
-        tags, texts, opened, names = self._tags, self.texts, self._open, self._open_names
-        pieces = iter([None] * _MARKUP.groups + _MARKUP.split(html))
-        text_owner = None
-        for raw_tag, _, raw_text, tag_source, text in zip(pieces, pieces, pieces, pieces, pieces):
-            last_owner, text_owner = text_owner, None
-            if tag_source:
-                tag = tags[tag_source]
-                if not tag.is_end:
-                    self._start(tag)
-                    if tag.name == "pre":
-                        text = text.removeprefix("\n")
-                elif tag.name == names[-1] and len(names) > 2 and not self._interrupted:
-                    names.pop()
-                    opened.pop().end = len(texts)
-                elif not self._end(tag.name):
-                    text_owner = last_owner
-            elif raw_tag:
-                self._raw_element(tags[raw_tag.rstrip("/")], raw_text)
-            if not text:
+        self._table_parents: dict[Element, Element] = {}
+        self._foreign: set[Element] = set()
+        self._in_head = True
+        self._push(tags["head"])
+        position = 0
+        while position < len(html):
+            position = self._read(html, position)
+
+    def _read(self, html: str, position: int) -> int:
+        """Read until text has to be treated differently, and tell where to go on. Common cases call no method."""
+        tags, opened, by_name = self._tags, self._open, self._open_by_name
+        current, is_plain = opened[-1], False
+        for token in _TEXT_AND_MARKUP.finditer(html, position):
+            text, source = token.groups()
+            if text and is_plain:
+                current.children.append(_decoded(text) if "&" in text else text)
+            elif text:
+                self._text(_decoded(text))
+            if not source:
+                opened[-1].children.append(None)
                 continue
-            if names[1] == "head" and text.strip(" \t\n\f"):
-                self._start(tags["body"])
-            if self._interrupted:
-                self._resume_formatting()
-            if "&" in text:
-                text = _decoded(text)
-            if text_owner is opened[-1]:
-                texts[-1] += text
-            else:
-                text_owner = opened[-1]
-                if text_owner.own is None:
-                    text_owner.own = len(texts)
-                texts.append(text)
-
-    def _raw_element(self, tag: Tag, text: str) -> None:
-        self._start(tag)
-        if tag.name in ("title", "textarea"):
-            text = _decoded(text.removeprefix("\n") if tag.name == "textarea" else text)
-        if text and tag.name != "template":
-            self._open[-1].own = len(self.texts)
-            self.texts.append(text)
-        self._pop()
-
-    def _start(self, tag: Tag) -> None:
-        name, names = tag.name, self._open_names
-        if (name in _IRREGULAR or names[1] == "head") and not self._make_room(tag):
-            return
-        if name in _BLOCKS:
-            if "p" in names and (depth := self._find_open(("p",), _END_BARRIERS["p"])):
-                self._close_from(depth)
-        elif self._interrupted and name not in _HEAD and name not in _TABLE_PARTS:
+            tag = tags[source]
+            name = tag.name
+            if tag.is_end:
+                if is_plain and name is current.tag.name and name != "body":
+                    del opened[-1], by_name[name][-1]
+                    current = opened[-1]
+                    continue
+                self._end(name)
+            elif is_plain and not (tag.is_irregular or tag.ends_own_kind and by_name[name] or tag.ends_p and by_name["p"]):
+                siblings, current = current.children, Element(tag, current.level + tag.is_special)
+                siblings.append(current)
+                opened.append(current)
+                by_name[name].append(current)
+                continue
+            elif self._start(tag) and (name in _RAW_TEXT or name == "pre"):
+                position = token.end() + (name in ("pre", "textarea") and html.startswith("\n", token.end()))
+                if name == "pre":
+                    return position
+                content = _RAW_CONTENT[name].match(html, position)
+                self._pop().children.append(_decoded(content[1]) if name in ("title", "textarea") else content[1])
+                return content.end()
+            current, is_plain = opened[-1], not (self._in_head or self._interrupted or by_name["table"] or self._foreign)
+        return len(html)
+
+    def _text(self, text: str) -> None:
+        is_blank = not text.strip(" \t\n\f")
+        if not is_blank:
+            self._leave_head()
+        if not (is_blank and self._open[-1].tag.name in _TABLE_FRAME):
             self._resume_formatting()
+        self._insert(text, self._open[-1], is_blank)
+
+    def _leave_head(self) -> None:
+        if self._in_head and not self._open_by_name["template"]:
+            self._in_head = False
+            self._close(self._open[1])
+            self._push(self._tags["body"])
+
+    def _start(self, tag: Tag) -> bool:
+        """Apply a start tag, and tell whether it has opened an HTML element."""
+        name = tag.name
+        while name in _ENDS_FOREIGN and self._open[-1] in self._foreign:
+            self._pop()
+        is_foreign = self._open[-1] in self._foreign
+        if name in _TABLE_PARTS if is_foreign else not self._make_room(tag):
+            return False
         self._push(tag)
-        if name in _VOID or (tag.self_closing and ("svg" in names or "math" in names)):
+        is_foreign = is_foreign or name in _FOREIGN
+        if tag.self_closing if is_foreign else name in _VOID:
             self._pop()
+        elif is_foreign and name not in _HTML_IN_FOREIGN:
+            self._foreign.add(self._open[-1])
+        return not is_foreign
 
     def _make_room(self, tag: Tag) -> bool:
         """Close the elements that a start tag ends, and tell whether it opens one of its own."""
-        name, names = tag.name, self._open_names
-        if names[1] == "head" and name not in _HEAD and name not in ("html", "head"):
-            self._close_from(1)
-            self._push(self._tags["body"])
+        name = tag.name
+        if name not in _HEAD and name not in ("html", "head"):
+            self._leave_head()
         if name in _FRAME:
-            if tag.attributes and name in names:
-                self._open[names.index(name)].tag = tag
+            for element in self._open[:2] if tag.attributes and not self._open_by_name["template"] else ():
+                element.tag = tag if element.tag.name == name else element.tag
             return False
-        if name == "a" and (self._interrupted or "a" in names):
-            self._end("a")
-        elif name in _HEADINGS and names[-1] in _HEADINGS:
-            self._pop()
-        elif name in _IMPLIED_ENDS and (depth := self._find_open(*_IMPLIED_ENDS[name])):
-            self._close_from(depth)
-        return name not in _TABLE_PARTS or "table" in names
+        if name in _IMPLIED_ENDS:
+            self._close(self._find_open(*_IMPLIED_ENDS[name]))
+        if name in _BLOCKS:
+            self._close(self._find_open(("p",), _END_BARRIERS["p"]))
+            if name in _HEADINGS and self._open[-1].tag.name in _HEADINGS:
+                self._pop()
+        elif name in _TABLE_PARTS:
+            if not self._find_open(("table",), _TABLE_SCOPE):
+                return False
+            while self._open[-1].tag.name not in _TABLE_FRAME:
+                self._pop()
+        elif name not in _HEAD:
+            if name == "a":
+                self._end("a")
+            self._resume_formatting()
+        return True
 
-    def _end(self, name: str) -> bool:
-        """Apply an end tag that does not simply close the current element, and tell whether it had any effect."""
+    def _end(self, name: str) -> None:
         for tag in reversed(self._interrupted):
             if tag.name == name:
-                self._interrupted.remove(tag)
-                return False
-        if depth := self._find_open(_HEADINGS if name in _HEADINGS else (name,), _END_BARRIERS.get(name, _SPECIAL)):
-            if name in _FORMATTING and not _SPECIAL.isdisjoint(self._open_names[depth:]):
-                # Blocks that were opened inside a formatting element outlive it.
-                self._open[depth + 1].parent = self._open[depth].parent
-                self._pop(depth)
-            else:
-                self._close_from(depth)
-            return True
-        if name in ("p", "br") and self._open_names[1] == "body":
+                return self._interrupted.remove(tag)
+        wanted = _HEADINGS if name in _HEADINGS else () if name in _FRAME else (name,)
+        element = self._find_open(wanted, _END_BARRIERS.get(name, _SPECIAL))
+        if element and name in _FORMATTING:
+            self._end_formatting(element)
+        elif element:
+            self._close(element)
+        elif name in ("p", "br") and not self._in_head:
             self._push(self._tags[name])
             self._pop()
-            return True
-        return False
-
-    def _find_open(self, wanted, barriers) -> int | None:
-        names = self._open_names
-        depth = len(names) - 1
-        while depth > 1 and names[depth] not in wanted:
-            if names[depth] in barriers:
-                return None
-            depth -= 1
-        return depth if depth > 1 else None
-
-    def _close_from(self, depth: int) -> None:
+
+    def _end_formatting(self, element: Element) -> None:
+        """Blocks outlive a formatting element: each moves out and gets a copy inside. The standard moves eight."""
+        opened, by_name, level = self._open, self._open_by_name, attrgetter("level")
+        for _ in range(8):
+            if opened[-1].level == element.level:
+                return self._close(element)
+            start = opened.index(element, bisect_left(opened, element.level, key=level))
+            stop = bisect_right(opened, element.level, key=level)
+            block = opened[stop - 1].children.pop()
+            for passed in opened[start:stop]:
+                by_name[passed.tag.name].remove(passed)
+            around = [Element(e.tag, e.level) for e in opened[start + 1 : stop][-3:] if e.tag.name in _FORMATTING]
+            element = Element(element.tag, block.level)
+            element.children, block.children = block.children, []
+            for parent, child in pairwise([opened[start - 1], *around, block, element]):
+                self._insert(child, parent, False)
+            for copy in (*around, element):
+                insort(by_name[copy.tag.name], copy, key=level)
+            opened[start : stop + 1] = *around, block, element
+
+    def _find_open(self, wanted, barriers) -> Element | None:
+        """The innermost open element with a wanted name, unless one of the barriers is open inside it."""
+        by_name, found = self._open_by_name, None
+        for name in wanted:
+            if by_name[name] and (not found or by_name[name][-1].level > found.level):
+                found = by_name[name][-1]
+        if not found or found.level == self._open[-1].level:
+            return found
+        return None if any(by_name[name] and by_name[name][-1].level > found.level for name in barriers) else found
+
+    def _close(self, element: Element | None) -> None:
         """Close an element and all inside it. Formatting that this cuts short resumes later, up to three alike."""
-        while len(self._open) > depth:
-            tag = self._pop()
-            if tag.name in _SCOPE:
+        closed = None
+        while closed is not element:
+            closed = self._pop()
+            if closed.tag.name in _SCOPE:
                 self._interrupted.clear()
-            elif tag.name in _FORMATTING and len(self._open) > depth and self._interrupted.count(tag) < 3:
-                self._interrupted.insert(0, tag)
+            elif closed.tag.name in _FORMATTING and closed is not element and self._interrupted.count(closed.tag) < 3:
+                self._interrupted.insert(0, closed.tag)
 
     def _resume_formatting(self) -> None:
         for tag in self._interrupted:
             self._push(tag)
         self._interrupted.clear()
 
+    def _insert(self, node: Element | str, parent: Element, fits_table: bool) -> None:
+        """What has no place between the rows and cells of a table goes before that table."""
+        if parent.tag.name in _TABLE_FRAME and not fits_table and self._open_by_name["table"]:
+            self._table_parents[self._open_by_name["table"][-1]].children.insert(-1, node)
+        else:
+            parent.children.append(node)
+
     def _push(self, tag: Tag) -> None:
-        if len(self._open) == _MAX_DEPTH:
-            self._pop()
-        element = Element(tag, self._open[-1], len(self.texts))
-        self.elements.append(element)
+        parent = self._open[-1]
+        element = Element(tag, parent.level + (tag.name in _SPECIAL))
+        self._insert(element, parent, tag.name in _IN_TABLE_FRAME)
+        if tag.name == "table":
+            self._table_parents[element] = parent
         self._open.append(element)
-        self._open_names.append(tag.name)
+        self._open_by_name[tag.name].append(element)
+
+    def _pop(self) -> Element:
+        element = self._open.pop()
+        self._open_by_name[element.tag.name].pop()
+        self._foreign.discard(element)
+        return element
 
-    def _pop(self, depth: int = -1) -> Tag:
-        del self._open_names[depth]
-        element = self._open.pop(depth)
-        element.end = len(self.texts)
-        return element.tag
+
+class Page:
+    """The ``elements`` and text nodes (``texts``) of one page, both in document order, without those of templates."""
+
+    def __init__(self, html: str, tags: TagCache):
+        root = _Tree(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""), tags).root
+        self.elements, self.texts = elements, texts = [root], []
+        root.index = root.start = 0
+        element, children, above = root, iter(root.children), [(None, None)]
+        while element:
+            follows_text = False
+            for child in children:
+                if type(child) is Element:
+                    child.index, child.start = len(elements), len(texts)
+                    elements.append(child)
+                    above.append((element, children))
+                    element, children = child, iter(() if child.tag.name == "template" else child.children)
+                    break
+                if child and follows_text:
+                    texts[-1] += child
+                elif child:
+                    if element.own is None:
+                        element.own = len(texts)
+                    texts.append(child)
+                follows_text = child
+            else:
+                element.stop, element.end = len(elements), len(texts)
+                element, children = above.pop()
+
+    def text(self, element: Element) -> str:
+        """All text inside the element."""
+        return "".join(self.texts[element.start : element.end])

@@ -2,7 +2,8 @@
 
 import re
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from casario.functions.markup import Element, Page, TagCache
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CLASS_NAME = re.compile(r"[\w-]+")
 _STEP = re.compile(r"(\*|[a-zA-Z][\w-]*)?((?:\.[\w-]+)*)(?:\[([\w-]+)(?:\*='([^']+)')?\])?")
 
 
@@ -28,7 +30,8 @@ class Selection:
     :param css: steps of the form ``tag.class[attribute*='part']``, separated by spaces for "inside".
     :param containing: keep only elements whose first direct text node contains one of these strings.
     :param inner: read from the first element inside each match that fits this selector, null if there is none.
-    :param read: ``"text"`` for all text inside the element, untrimmed; ``"tag"``; or ``"@name"`` for an attribute.
+    :param read: ``"text"`` for all text inside the element, untrimmed; ``"tag"``; ``"@name"`` for an attribute; or
+        ``"selector"`` for one made of its classes and those of its nearest ancestor with any, empty without classes.
     :param every: give an array over all matches instead of the value of the first, which is null without a match.
     """
 
@@ -39,9 +42,13 @@ class Selection:
     every: bool = False
 
 
-def _ancestors(element: Element) -> Iterator[Element]:
-    while element := element.parent:
-        yield element
+def _inside(page: Page, outer: Iterable[Element]) -> Iterator[Element]:
+    """The elements inside any of the outer ones, each once and in document order."""
+    done = 0
+    for element in outer:
+        if element.index >= done:
+            yield from page.elements[element.index + 1 : element.stop]
+            done = element.stop
 
 
 def _step_filter(step: str) -> Callable:
@@ -64,28 +71,54 @@ def _step_filter(step: str) -> Callable:
 
 
 def _finder(css: str) -> Callable[[Page], Iterator[Element]]:
-    last, *outer = [_step_filter(step) for step in reversed(css.split() or [""])]
+    first, *further = map(_step_filter, css.split() or [""])
 
-    def is_nested(element):
-        ancestors = _ancestors(element)
-        return all(any(step(ancestors)) for step in outer)
+    def find(page):
+        found = first(page.elements)
+        for step in further:
+            found = step(_inside(page, found))
+        return iter(found)
 
-    return lambda page: filter(is_nested, last(page.elements)) if outer else iter(last(page.elements))
+    return find
 
 
-def _value_reader(read: str) -> Callable[[Page, Element], str | None]:
+def _first_inside(outer: Element, inner: Sequence[Element]) -> Element | None:
+    following = bisect_right(inner, outer.index, key=lambda element: element.index)
+    return inner[following] if following < len(inner) and inner[following].index < outer.stop else None
+
+
+def _class_selectors(page: Page) -> list[str]:
+    """For each element: the classes of its nearest ancestor that has any and its own, as in ``.box .big.price``."""
+    selectors, around = [], [(len(page.elements), "")]
+    for element in page.elements:
+        while around[-1][0] <= element.index:
+            around.pop()
+        own = "".join(f".{name}" for name in sorted(element.tag.classes) if _CLASS_NAME.fullmatch(name))
+        selectors.append(own and around[-1][1] + own)
+        if own:
+            around.append((element.stop, f"{own} "))
+    return selectors
+
+
+def _value_reader(read: str) -> Callable[[Page], Callable[[Element], str | None]]:
+    def selector_reader(page):
+        selectors = _class_selectors(page)
+        return lambda element: selectors[element.index]
+
     if read == "text":
-        return Page.text
+        return lambda page: page.text
     if read == "tag":
-        return lambda page, element: element.tag.name
+        return lambda page: lambda element: element.tag.name
+    if read == "selector":
+        return selector_reader
     if read.startswith("@"):
-        return lambda page, element: element.tag.attributes.get(read[1:])
+        return lambda page: lambda element: element.tag.attributes.get(read[1:])
     raise ValueError(f"Cannot read {read!r} from an element")
 
 
 def page_reader(selection: Selection) -> Callable[[Page], str | list | None]:
     """The function that applies a selection to one page. An unsupported selection fails here, not in a task."""
-    find, value = _finder(selection.css), _value_reader(selection.read)
+    find, value_reader = _finder(selection.css), _value_reader(selection.read)
     find_inner = _finder(selection.inner) if selection.inner else None
     mentions = re.compile("|".join(map(re.escape, selection.containing)))
 
@@ -94,9 +127,10 @@ def page_reader(selection: Selection) -> Callable[[Page], str | list | None]:
         if selection.containing:
             found = (e for e in found if e.own is not None and mentions.search(page.texts[e.own]))
         if find_inner:
-            first_inside = {outer: e for e in reversed(list(find_inner(page))) for outer in _ancestors(e)}
-            found = map(first_inside.get, found)
-        values = (element and value(page, element) for element in found)
+            inner = list(find_inner(page))
+            found = (_first_inside(element, inner) for element in found)
+        value = value_reader(page)
+        values = (element and value(element) for element in found)
         return list(values) if selection.every else next(values, None)
 
     return read

@@ -61,6 +61,23 @@ def select(html, css="*", **options):
         ("<div class=a><div class=a><i class=b>1</i></div></div><i class='a b'>2</i>", ".a .b", ["1"]),
         ("<div><p><b>1</b></p></div><p><b>2</b></p><div><b>3</b></div>", "div p b", ["1"]),
         ("<p class=old-price>1<p class=Price>2<p id=price>3", "[class*='price']", ["1"]),
+        ("<svg><title/></svg><p>5 €", "p", ["5 €"]),
+        ("<svg><style/><script/></svg><p>5 €", "p", ["5 €"]),
+        ("<svg><title>a<b>c</b></title><g><p>d", "svg", ["ac"]),
+        ("<svg><foreignObject><style><p>a</style><p>b</p></foreignObject></svg>", "svg p", ["b"]),
+        ("<title/><p>a", "title", ["<p>a"]),
+        ("<template><template></template><p>0 €</p></template><p>5 €", "p", ["5 €"]),
+        ("<div>a<template></div><td><table></template>b</div>c", "div", ["ab"]),
+        ("<script><!--<script>x</script><p>0 €</p>--></script><p>5 €", "p", ["5 €"]),
+        ("<script><!-- x</script><p>a</p><script><!--><script></script><p>b", "p", ["a", "b"]),
+        ("<table><tr><td class=a>80 m²</td></tr><div class=a>90 m²</div></table>", ".a", ["90 m²", "80 m²"]),
+        ("<div>a<table> <tr>b<td>c</td><i>d<tr><td>e</table></div>", "div", ["abd ce"]),
+        ("<table><tr><td>a</td></tr><table><tr><td>b</table>", "table", ["a", "b"]),
+        ("<table><td>a<table>b<td>c</table></table>", "td", ["abc", "c"]),
+        ("<b class=price>1<p>2</b>3</p>", ".price", ["1", "2"]),
+        ("<b>1<i>2<div>3<p>4</b>5</p></div>6", "b", ["12", "3", "4"]),
+        ("<b>1<i>2<div>3<p>4</b>5</p></div>6", "i", ["2", "3456"]),
+        pytest.param("<div>" * 600 + "<p><span>5</span> €", "p", ["5 €"], id="deep"),
     ],
 )
 def test_text_of_matches(html, css, texts):
@@ -100,7 +117,9 @@ def test_unsupported_selections_are_refused(selection):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<a ", "<a b='", "<!--", "<", "&a", "<p><b>x", "<div>", "<li><span>", "</i>x", "<script "]
+    "unit",
+    ["<a ", "<a b='", "<!--", "<", "&a", "<p><b>x", "<div>", "<li><span>", "</i>x", "<script "]
+    + ["<div class=b>", "<p><button>", "<b><div></b>", "<table>x<td>", "<svg><g>", "<template>", "<script><!--"],
 )
 def test_repetitive_markup_is_read_quickly(unit):
     started = time.perf_counter()
@@ -109,6 +128,7 @@ def test_repetitive_markup_is_read_quickly(unit):
 
 
 TAGS = "a b p li ul td tr table div span h1 br svg head body html title script noscript select option".split()
+TAGS += "i template tbody caption desc".split()
 PIECES = [f"<{tag}>" for tag in TAGS] + [f"</{tag}>" for tag in TAGS] + [f"<{tag}/>" for tag in TAGS]
 
 
