@@ -20,10 +20,11 @@ LONG_SUFFIXES = (
     "com.br", "com.cn", "com.mx", "com.pt", "com.tr", "github.io", "gov.uk", "net.au", "org.au", "org.uk",
 )
 
-# The least, usual and greatest number of pages for which a prior counts.
-_MIN_STRENGTH, _DEFAULT_STRENGTH, _MAX_STRENGTH = 2.0, 20.0, 1_000.0
 _LEVELS = ("host", "domain", "suffix", "everything")
 
+# For how many pages a prior counts at least, without evidence, and at most. Only hosts share an owner with siblings.
+_STRENGTHS = {"host": (2.0, 20.0, 1_000.0), "domain": (2.0, 5.0, 5.0), "suffix": (2.0, 20.0, 20.0)}
+
 
 def _with_parents(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame:
     """Add the registered ``domain`` and the ``suffix``. A numeric address is its own domain, under the suffix ``""``."""
@@ -40,7 +41,7 @@ def _with_parents(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame
     return hosts.withColumns({"domain": domain, "suffix": suffix, "everything": F.lit("")})
 
 
-def _prior_strength(nodes: DataFrame, parent: str) -> float:
+def _prior_strength(nodes: DataFrame, level: str, parent: str) -> float:
     """For how many pages a parent's share counts, from the spread among its children beyond binomial noise."""
     families = nodes.where("trials > 0").groupBy(parent).agg(
         F.expr("count(*) - 1 AS freedom"),
@@ -50,9 +51,10 @@ def _prior_strength(nodes: DataFrame, parent: str) -> float:
     )
     informative = families.where("freedom > 0 AND share BETWEEN 1e-9 AND 1 - 1e-9")
     excess, weight = informative.selectExpr("sum(spread / share / (1 - share) - freedom)", "sum(weight - freedom)").first()
+    least, usual, most = _STRENGTHS[level]
     if weight is None or weight < 1:
-        return _DEFAULT_STRENGTH
-    return min(max(weight / excess - 1, _MIN_STRENGTH), _MAX_STRENGTH) if excess > 0 else _MAX_STRENGTH
+        return usual
+    return min(max(weight / excess - 1, least), most) if excess > 0 else most
 
 
 def _posteriors(nodes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
@@ -62,16 +64,19 @@ def _posteriors(nodes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     if not above:
         return nodes.withColumns({"alpha": failures + 0.5, "beta": trials - failures + 0.5})
     nodes = stored(nodes)
-    strength = _prior_strength(nodes, above[0])
+    strength = _prior_strength(nodes, level, above[0])
 
     # Pages of one child are not independent evidence about its parent, so even a huge host counts as few pages there.
     worth = (strength + 1) / (strength + F.greatest(trials, F.lit(1)))
     evidence = F.sum(trials * worth).alias("trials"), F.sum(failures * worth).alias("failures")
     parents = _posteriors(nodes.groupBy(*above).agg(*evidence, F.count("*").alias(f"{level}_count")), tuple(above))
-    priors = stored(parents.selectExpr(above[0], f"{level}_count AS siblings", "alpha / (alpha + beta) AS prior"))
-    prior = F.col("prior")
-    posterior = {"alpha": failures + strength * prior, "beta": trials - failures + strength * (1 - prior)}
-    return salted_join(nodes, priors, above[:1], "siblings", level).withColumns(posterior)
+    parents = parents.selectExpr(above[0], f"{level}_count AS siblings", "alpha", "alpha + beta AS parent_trials")
+
+    # The prior is what the parent knows without this child, and is the weaker the less that is.
+    known = F.col("parent_trials") - trials * worth
+    share, weight = (F.col("alpha") - failures * worth) / known, strength * known / (strength + known + 1)
+    posterior = {"alpha": failures + weight * share, "beta": trials - failures + weight * (1 - share)}
+    return salted_join(nodes, stored(parents), above[:1], "siblings", level).withColumns(posterior)
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
