@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casario.llm.frames import stored
 from casario.llm.label_model import LabelModel, fit_label_model
-from casario.llm.signals import text_signals
+from casario.llm.signals import SIGNALS, text_signals
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,14 @@ def _judged(signals: DataFrame, rules: Sequence[Rule], model: LabelModel, min_qu
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
 
 
+def _fitted(signals: DataFrame, rules: Sequence[Rule]) -> LabelModel:
+    """Texts that agree in all signals count once, or a single much-copied text would define what junk looks like."""
+    return fit_label_model(signals.select(*SIGNALS).distinct(), [rule.vote() for rule in rules])
+
+
 def fit_rules(docs: DataFrame, text_column: str = "text", rules: Sequence[Rule] = RULES) -> LabelModel:
     """The accuracies of the rules, estimated from all texts. Pass the model on to judge later texts alike."""
-    return fit_label_model(_with_signals(docs, F.lit(0), text_column), [rule.vote() for rule in rules])
+    return _fitted(_with_signals(docs, F.lit(0), text_column), rules)
 
 
 def score_quality(
@@ -80,7 +85,7 @@ def score_quality(
     signals = _with_signals(docs, F.col(id_column), text_column).withColumnRenamed("carried", "doc_id")
     if model is None:
         signals = stored(signals)
-        model = fit_label_model(signals, [rule.vote() for rule in rules])
+        model = _fitted(signals, rules)
     return _judged(signals, rules, model, min_quality)
 
 
