@@ -75,5 +75,5 @@ def drop_copies(
     """
     rows, digest, content = _with_content(docs, text_column, content_hash)
     by_id = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep](id_column)
-    others = [docs[position] for position, name in enumerate(docs.columns) if name != text_column]
+    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_column]
     return first_per_key(rows, [digest, content], [by_id, F.struct(*others).cast("string")]).drop(digest, content)

@@ -5,6 +5,7 @@ Bulky results such as token ids are reported as digests, which is enough to comp
 """
 
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,10 @@ URL_RULES = {
     "com/de/": "block",
 }
 
+# Two of the queries stated plainly in DuckDB SQL, without regard for scale. Tests compare the Spark jobs with them.
+EXACT_DUPLICATES_SQL = resources.files(__package__).joinpath("sql/exact_duplicates.sql").read_text(encoding="utf-8")
+NEAR_DUPLICATES_SQL = resources.files(__package__).joinpath("sql/near_duplicates.sql").read_text(encoding="utf-8")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder with all the columns that it has."""
