@@ -2,7 +2,7 @@
 
 Shingles and whole sets are known by 64-bit hashes. Equal sets have the same ``set_id``, so copies are one set from
 the first step on, however many there are. Nearly all shingles of a corpus occur once, and finding the others takes
-one exchange of every hash. The hashes travel in packed arrays, as one Spark row each would be several times larger.
+one exchange of every hash.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casario.llm import arrays
+from casario.llm.exchange import bucket_count, packed, unpacked
 from casario.llm.frames import keyed_schema, stored
 
 SHINGLES_PER_TASK = 2_000_000
@@ -92,7 +93,8 @@ def _hot_counts(shingles: np.ndarray, hot: pa.Table) -> np.ndarray:
     return hot["sets"].take(pc.index_in(shingles, hot["shingle"])).fill_null(0).to_numpy()
 
 
-def _shared_in_bucket(shingles: np.ndarray, holders: np.ndarray, hot: pa.Table) -> pa.RecordBatch:
+def _shared_in_bucket(shingles: np.ndarray, holders: np.ndarray, hot: pa.Table) -> dict[str, np.ndarray]:
+    """The ``shingles`` that several sets hold, with their ``counts``, in the order of their ``holders``."""
     order = np.argsort(shingles)
     lengths = np.diff(arrays.run_bounds(shingles[order]))
     recurs = _hot_counts(shingles, hot) > 0
@@ -109,9 +111,16 @@ def _shared_in_bucket(shingles: np.ndarray, holders: np.ndarray, hot: pa.Table)
 
     shared = np.flatnonzero(counts > 1)
     shared = shared[np.argsort(holders[shared])]
-    bounds = arrays.run_bounds(holders[shared])
-    lists = {"shingles": arrays.list_array(shingles[shared], bounds), "counts": arrays.list_array(counts[shared], bounds)}
-    return pa.record_batch({"set_id": holders[shared[bounds[:-1]]], **lists})
+    return {"shingles": shingles[shared], "holders": holders[shared], "counts": counts[shared]}
+
+
+def _ranked_sets(shared: pa.Table, sizes: pa.Table) -> pa.Table:
+    shingles, counts, holders = unpacked(shared.to_batches(), "shingles", "counts", "holders")
+    order = np.lexsort((shingles, counts, holders))
+    bounds = arrays.run_bounds(holders[order])
+    ids = holders[order[bounds[:-1]]]
+    about = {"set_id": ids, "size": sizes["size"].take(pc.index_in(ids, sizes["set_id"])), "shared": np.diff(bounds)}
+    return pa.table({**about, "shingles": arrays.list_array(shingles[order], bounds)})
 
 
 def shared_shingles(texts: DataFrame, described: DataFrame, width: int) -> DataFrame:
@@ -122,37 +131,27 @@ def shared_shingles(texts: DataFrame, described: DataFrame, width: int) -> DataF
     """
     spark = texts.sparkSession
     total = described.agg(F.sum("size")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SHINGLES_PER_TASK))
+    buckets = bucket_count(spark, total, SHINGLES_PER_TASK)
     hot = spark.sparkContext.broadcast(_hot_shingles(described, total))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             _, _, shingles, holders = _shingle_sets(batch["text"], width)
-            targets = np.where(_hot_counts(shingles, hot.value) > 0, holders, shingles) % buckets
-            order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-            bounds = arrays.run_bounds(targets[order])
-            packed = [arrays.binary_array(values[order], bounds) for values in (shingles, holders)]
-            numbers = pa.array(targets[order[bounds[:-1]]], pa.int32())
-            yield pa.record_batch([numbers, *packed], ["bucket", "shingles", "holders"])
+            targets = np.where(_hot_counts(shingles, hot.value) > 0, holders, shingles)
+            yield packed(targets, buckets, shingles=shingles, holders=holders)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, holders = bytearray(), bytearray()
-        for batch in batches:
-            shingles.extend(arrays.bytes_of(batch["shingles"])[0])
-            holders.extend(arrays.bytes_of(batch["holders"])[0])
-        yield _shared_in_bucket(np.frombuffer(shingles, np.int64), np.frombuffer(holders, np.int64), hot.value)
+        shared = _shared_in_bucket(*unpacked(batches, "shingles", "holders"), hot.value)
+        yield packed(shared["holders"], buckets, **shared)
 
-    parts = (
+    by_set = (
         texts.select("text")
         .mapInArrow(deal, "bucket int, shingles binary, holders binary")
         .repartitionById(buckets, "bucket")
-        .mapInArrow(count, "set_id long, shingles array<long>, counts array<long>")
+        .mapInArrow(count, "bucket int, shingles binary, holders binary, counts binary")
+        .groupBy("bucket")
     )
     sizes = described.where("size > 0").select("set_id", "size").distinct()
-    ranked = F.collect_list(F.arrays_zip("counts", "shingles"))
-    gathered = parts.join(sizes, "set_id").groupBy("set_id", "size")
-    return (
-        gathered.agg(F.sum(F.size("shingles")).alias("shared"), ranked.alias("ranked"))
-        .withColumn("shingles", F.sort_array(F.flatten("ranked"))["shingles"])
-        .drop("ranked")
-    )
+    sizes_by_set = sizes.withColumn("bucket", F.pmod("set_id", F.lit(buckets)).cast("int")).groupBy("bucket")
+    ranked = "set_id long, size long, shared long, shingles array<long>"
+    return by_set.cogroup(sizes_by_set).applyInArrow(_ranked_sets, ranked)
