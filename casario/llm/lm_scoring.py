@@ -5,65 +5,63 @@ two models are matched: both are bigram models over the target's vocabulary, smo
 
 A model that has counted a text would know it by heart. Texts are therefore dealt into two halves by their hash, all
 are counted, and each is scored with the counts of the other half. Copies fall into the same half.
+
+Counts stay distributed, in buckets by the hash of a bigram. A batch of texts sends and asks for each of its distinct
+bigrams once, so even the most common one is no hot key.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from casario.llm import arrays
+from casario.llm.exchange import bucket_count, bucket_order, packed, unpacked
 from casario.llm.frames import keyed_schema, stored, text_of
 
-# The counts of the target and background model in each half of the texts.
-COUNTS = ("target_0", "target_1", "background_0", "background_1")
+BATCHES_PER_BUCKET = 8
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+_MODELS = ("target", "background")
 
 
 @dataclass(frozen=True)
 class PairedModels:
-    """The shared ``vocabulary``, and a stored table of the ``COUNTS`` of every ``bigram`` that was seen.
+    """The counts of the target (0) and the background (1) model.
 
-    Token 0 stands for the start and end of a text, 1 for any other word than the vocabulary's, and those follow.
-    A bigram is ``previous * tokens + next``.
+    :param vocabulary: the words of tokens 2 and up. Token 0 is the start and end of a text, and 1 any other word.
+    :param unigrams: counts indexed by token, half and model.
+    :param bigrams: a stored table with the sorted ``cells`` of each ``bucket`` and their ``counts``, as packed arrays.
+        A cell numbers a previous token, a next token, a half and a model.
     """
 
     vocabulary: pa.Array
+    unigrams: np.ndarray
     bigrams: DataFrame
-
-    @property
-    def tokens(self) -> int:
-        """How many tokens the models know."""
-        return len(self.vocabulary) + _FIRST_WORD
+    buckets: int
 
 
-class _Bigrams(NamedTuple):
-    """The distinct bigrams of each text as a ragged array, and how many ``times`` the text has each."""
-
-    values: np.ndarray
-    times: np.ndarray
-    bounds: np.ndarray
+def _halved(docs: DataFrame, text_column: str, *more: Column) -> DataFrame:
+    text = text_of(text_column)
+    return docs.select(*more, text.alias("text"), F.pmod(F.xxhash64(text), F.lit(2)).alias("half"))
 
 
-def _bigrams_of(texts: pa.Array, vocabulary: pa.Array) -> _Bigrams:
-    words, tokens = arrays.split_words(*arrays.bytes_of(texts)), len(vocabulary) + _FIRST_WORD
-    ids = pc.index_in(words.values, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + np.int64(_FIRST_WORD)
+def _tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts in a row, and how many each has. A text with words ends in the boundary token."""
+    words = arrays.split_words(*arrays.bytes_of(texts))
+    ids = pc.index_in(words.values, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
     counts = np.diff(words.bounds)
-    following = np.insert(ids, words.bounds[1:][counts > 0], _BOUNDARY)
-    owners = arrays.owners_of(arrays.bounds_of(counts + (counts > 0)))
-    placed, times = np.unique((owners * tokens + np.roll(following, 1)) * tokens + following, return_counts=True)
-    return _Bigrams(placed % tokens**2, times, np.searchsorted(placed, np.arange(len(texts) + 1) * tokens**2))
+    return np.insert(ids, words.bounds[1:][counts > 0], _BOUNDARY), counts + (counts > 0)
 
 
-def _halved(docs: DataFrame, text_column: str, *more: Column) -> DataFrame:
-    text = text_of(text_column)
-    return docs.select(*more, text.alias("text"), F.pmod(F.xxhash64(text), F.lit(2)).alias("half"))
+def _bigram_keys(ids: np.ndarray, halves: np.ndarray, tokens: int) -> np.ndarray:
+    """For each token, the cell of its bigram without the model."""
+    return (np.roll(ids, 1).astype(np.int64) * tokens + ids) * 2 + halves
 
 
 def _vocabulary(target: DataFrame, max_words: int, min_count: int) -> pa.Array:
@@ -77,6 +75,27 @@ def _vocabulary(target: DataFrame, max_words: int, min_count: int) -> pa.Array:
     return common.toArrow()["word"].combine_chunks().cast(pa.binary())
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    received = list(batches)
+    if received:
+        cells, counts = unpacked(received, "cells", "counts")
+        order = np.argsort(cells)
+        bounds = arrays.run_bounds(cells[order])
+        cells, counts = cells[order[bounds[:-1]]].tobytes(), arrays.sums_of(counts[order], bounds).tobytes()
+        yield pa.record_batch({"bucket": received[0]["bucket"][:1], "cells": [cells], "counts": [counts]})
+
+
+def _unigrams(bigrams: DataFrame, tokens: int) -> np.ndarray:
+    def by_next_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, counts = unpacked([batch], "cells", "counts")
+            sums = np.bincount(cells % (4 * tokens), counts)
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
+
+    cells, counts = bigrams.mapInArrow(by_next_token, "cell long, count double").groupBy("cell").sum("count").toArrow()
+    return np.bincount(cells.to_numpy(), counts.to_numpy(), 4 * tokens).reshape(tokens, 2, 2)
+
+
 def fit_models(
     target: DataFrame, background: DataFrame, text_column: str = "text", max_words: int = 65_536, min_count: int = 2
 ) -> PairedModels:
@@ -85,63 +104,77 @@ def fit_models(
     The vocabulary is the target's ``max_words`` most common words that occur ``min_count`` times. Null and empty texts
     add nothing, a repeated row counts each time, and an empty corpus gives a uniform model.
     """
-    if not 0 < max_words <= 1_000_000:
-        raise ValueError("max_words must lie between 1 and 1,000,000")
-    target, background = _halved(target, text_column), _halved(background, text_column)
+    target = _halved(target, text_column, F.lit(0).alias("model"))
+    texts = target.union(_halved(background, text_column, F.lit(1).alias("model")))
     vocabulary = _vocabulary(target.select("text"), max_words, min_count)
+    tokens, total_bytes = len(vocabulary) + _FIRST_WORD, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = bucket_count(texts.sparkSession, total_bytes, BATCHES_PER_BUCKET * arrays.BATCH_BYTES)
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            found = _bigrams_of(batch["text"], vocabulary)
-            cells = found.values * len(COUNTS) + np.repeat(batch["column"].to_numpy(), np.diff(found.bounds))
-            yield pa.record_batch(list(np.unique(np.repeat(cells, found.times), return_counts=True)), ["cell", "times"])
-
-    texts = target.selectExpr("text", "half AS column").union(background.selectExpr("text", "half + 2"))
-    column = F.col("cell") % len(COUNTS)
-    sums = [F.sum(F.when(column == n, F.col("times")).otherwise(0)).alias(name) for n, name in enumerate(COUNTS)]
-    cells = texts.mapInArrow(count_bigrams, "cell long, times long")
-    return PairedModels(vocabulary, stored(cells.groupBy(F.expr(f"cell div {len(COUNTS)}").alias("bigram")).agg(*sums)))
-
-
-def _count_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``COUNTS`` indexed by row, model and half."""
-    return np.column_stack([rows[name].fill_null(0).to_numpy() for name in COUNTS]).reshape(-1, 2, 2)
-
-
-def _most_frequent(bigrams: DataFrame, limit: int) -> DataFrame:
-    """The bigrams above the lowest count that admits at most ``limit``. A corpus of n tokens has under √2n counts."""
-    total = sum(map(F.col, COUNTS))
-    histogram = bigrams.groupBy(total.alias("total")).count().toArrow().sort_by([("total", "descending")])
-    left_out = histogram["total"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > limit]
-    return bigrams.where(total > int(left_out.max(initial=0)))
-
+            ids, lengths = _tokens(batch["text"], vocabulary)
+            halves, models = (np.repeat(batch[name].to_numpy(), lengths) for name in ("half", "model"))
+            cells, counts = np.unique(_bigram_keys(ids, halves, tokens) * 2 + models, return_counts=True)
+            yield packed(arrays.scrambled(cells // 2), buckets, cells=cells, counts=counts)
 
-class _Scorer:
-    """What tasks need of the models: all unigrams, and the counts of the ``max_common`` most frequent bigrams."""
+    schema = "bucket int, cells binary, counts binary"
+    bigrams = stored(texts.mapInArrow(count, schema).repartitionById(buckets, "bucket").mapInArrow(_add_up, schema))
+    return PairedModels(vocabulary, _unigrams(bigrams, tokens), bigrams, buckets)
 
-    def __init__(self, models: PairedModels, smoothing: float, max_common: int):
-        self.vocabulary, self._tokens, self._smoothing = models.vocabulary, models.tokens, smoothing
-        by_token = models.bigrams.groupBy((F.col("bigram") % self._tokens).alias("token"))
-        unigrams = by_token.agg(*(F.sum(name).alias(name) for name in COUNTS)).toArrow()
-        self._unigrams = np.zeros((self._tokens, 2, 2))
-        self._unigrams[unigrams["token"].to_numpy()] = _count_matrix(unigrams)
-        self._fallback = (self._unigrams + 1) / (self._unigrams.sum(axis=0) + self._tokens)
 
-        common = _most_frequent(models.bigrams, max_common).toArrow().sort_by("bigram")
-        self._common = np.append(common["bigram"].to_numpy(), self._tokens**2)
-        self._common_counts = _count_matrix(common)
+def _encoded_batches(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """A stored row per ``batch`` of texts: their ``doc_ids``, ``halves`` and ``lengths``, and all token ``ids``."""
 
-    def find_common(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the bigrams are common, and the counts of those."""
-        rows = np.searchsorted(self._common, bigrams)
-        is_common = self._common[rows] == bigrams
-        return is_common, self._common_counts[rows[is_common]]
-
-    def bits(self, bigrams: np.ndarray, halves: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The loss of each bigram's second token under the target and background model of the other half."""
-        previous, following, other = bigrams // self._tokens, bigrams % self._tokens, 1 - halves
-        seen = counts[np.arange(len(bigrams)), :, other] + self._smoothing * self._fallback[following, :, other]
-        return -np.log2(seen / (self._unigrams[previous, :, other] + self._smoothing)).T
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            ids, lengths = _tokens(batch["text"], vocabulary)
+            per_text = batch["doc_id"], batch["half"], lengths
+            lists = [arrays.list_array(values, np.array([0, len(batch)])) for values in per_text]
+            yield pa.record_batch([*lists, [pa.compress(ids, "zstd", asbytes=True)]], schema.names)
+
+    id_lists = StructField("doc_ids", ArrayType(texts.schema["doc_id"].dataType))
+    schema = StructType([id_lists, *StructType.fromDDL("halves array<long>, lengths array<long>, ids binary")])
+    return stored(texts.mapInArrow(encode, schema).withColumn("batch", F.monotonically_increasing_id()))
+
+
+def _held_out_keys(encoded: pa.RecordBatch | pa.Table, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the first row of encoded batches: each token's bigram in the other half, and the lengths of the texts."""
+    halves, lengths = (encoded[name][0].values.to_numpy() for name in ("halves", "lengths"))
+    ids = np.frombuffer(pa.decompress(encoded["ids"][0].as_buffer(), 4 * lengths.sum(), "zstd"), np.int32)
+    return _bigram_keys(ids, np.repeat(1 - halves, lengths), tokens), lengths
+
+
+def _looked_up(questions: pa.Table, bucket: pa.Table) -> pa.Table:
+    """Answer each row of ``keys`` with their counts in both models, in the same order."""
+    [keys] = unpacked(questions.to_batches(), "keys")
+    cells, counts = unpacked(bucket.to_batches(), "cells", "counts")
+    cells, counts = np.append(cells, np.iinfo(np.int64).max), np.append(counts, 0)
+    bounds = arrays.bounds_of(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
+    answers = questions.select(["batch", "bucket"])
+    for model, name in enumerate(_MODELS):
+        rows = np.searchsorted(cells, keys * 2 + model)
+        found = np.where(cells[rows] == keys * 2 + model, counts[rows], 0)
+        answers = answers.append_column(name, arrays.binary_array(found, bounds))
+    return answers
+
+
+def _bigram_counts(encoded: DataFrame, models: PairedModels) -> DataFrame:
+    """``(batch, bucket, target, background)``: the counts of each batch's distinct bigrams, as they were asked for."""
+    tokens, buckets = len(models.unigrams), models.buckets
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
+            keys, _ = np.unique(_held_out_keys(row, tokens)[0], return_counts=True)
+            questions = packed(arrays.scrambled(keys), buckets, keys=keys)
+            yield questions.append_column("batch", pa.repeat(row["batch"][0], len(questions)))
+
+    # When far more is scored than was counted, several tasks answer for each bucket.
+    lanes = encoded.count() // (buckets * BATCHES_PER_BUCKET) + 1
+    questions = encoded.mapInArrow(ask, "bucket int, keys binary, batch long")
+    asked = questions.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes))).groupBy("bucket", "lane")
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    known = models.bigrams.withColumn("lane", every_lane).groupBy("bucket", "lane")
+    return asked.cogroup(known).applyInArrow(_looked_up, "batch long, bucket int, target binary, background binary")
 
 
 def score_texts(
@@ -150,59 +183,34 @@ def score_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     smoothing: float = 1_000.0,
-    max_common: int = 500_000,
 ) -> DataFrame:
     """One row per input row: ``(doc_id, n_tokens, target_bits, background_bits, difference)``, in bits per token.
 
     The tokens are a text's words and its end. ``smoothing`` is the number of tokens for which the unigram prior counts
-    in each context. Common bigrams, at most ``max_common``, are broadcast and scored where the text is read. All others
-    are joined with the stored counts, and none of them can be a hot key. That limit never changes a score.
+    in each context.
 
     A null text or one without words has no tokens and null scores. Null ids and repeated rows pass through, other
     columns are ignored, and an empty table gives no rows.
     """
-    scorer = _Scorer(models, smoothing, max_common)
-    row = F.xxhash64(id_column, text_column).alias("row")
-    texts = _halved(docs, text_column, F.col(id_column).alias("doc_id"), row)
-    common_schema = keyed_schema(texts, "doc_id", "row long, n_tokens long, n_rare long, target double, background double")
-
-    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            bigrams, times, bounds = _bigrams_of(batch["text"], scorer.vocabulary)
-            is_common, counts = scorer.find_common(bigrams)
-            halves = np.repeat(batch["half"].to_numpy(), np.diff(bounds))
-            bits = np.zeros((2, len(bigrams)))
-            bits[:, is_common] = scorer.bits(bigrams[is_common], halves[is_common], counts)
-            sums = [arrays.sums_of(values, bounds, values.dtype) for values in (times, times * ~is_common, *bits * times)]
-            yield pa.record_batch([batch["doc_id"], batch["row"], *sums], common_schema.names)
-
-    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            bigrams, times, bounds = _bigrams_of(batch["text"], scorer.vocabulary)
-            is_rare = ~scorer.find_common(bigrams)[0]
-            askers = batch.select(["row", "half"]).take(arrays.owners_of(bounds)[is_rare])
-            yield pa.record_batch([*askers.columns, bigrams[is_rare], times[is_rare]], ["row", "half", "bigram", "times"])
-
-    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bigrams, halves, times = (batch[name].to_numpy() for name in ("bigram", "half", "times"))
-            target, background = scorer.bits(bigrams, halves, _count_matrix(batch)) * times
-            yield pa.record_batch({"row": batch["row"], "times": times, "target": target, "background": background})
-
-    # Means rather than sums, because repeated rows share their key.
-    means = [(F.sum(model) / F.sum("times")).alias(f"rare_{model}") for model in ("target", "background")]
-    rare = (
-        texts.mapInArrow(list_rare, "row long, half long, bigram long, times long")
-        .join(models.bigrams, "bigram", "left")
-        .mapInArrow(score_rare, "row long, times long, target double, background double")
-        .groupBy("row")
-        .agg(*means)
-    )
-
-    def per_token(model: str) -> Column:
-        total = F.col(model) + F.col("n_rare") * F.coalesce(f"rare_{model}", F.lit(0.0))
-        return F.try_divide(total, F.col("n_tokens")).alias(f"{model}_bits")
-
-    scored = texts.mapInArrow(score_common, common_schema).join(rare, "row", "left")
-    scored = scored.select("doc_id", "n_tokens", per_token("target"), per_token("background"))
+    unigrams, tokens, buckets = models.unigrams, len(models.unigrams), models.buckets
+
+    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        all_keys, lengths = _held_out_keys(batch, tokens)
+        keys, places = np.unique(all_keys, return_inverse=True)
+        counts = np.empty((len(keys), len(_MODELS)))
+        counts[bucket_order(arrays.scrambled(keys), buckets)] = np.transpose(
+            unpacked(answers.sort_by("bucket").to_batches(), *_MODELS)
+        )
+        previous, following, half = keys // 2 // tokens, keys // 2 % tokens, keys % 2
+        prior = (unigrams[following, half] + 1) / (unigrams.sum(axis=0)[half] + tokens)
+        bits = -np.log2((counts + smoothing * prior) / (unigrams[previous, half] + smoothing))
+        totals = (arrays.sums_of(of_model[places], arrays.bounds_of(lengths), float) for of_model in bits.T)
+        means = [pa.array(total / np.maximum(lengths, 1), mask=lengths == 0) for total in totals]
+        return pa.table([batch["doc_ids"][0].values, lengths, *means], schema.names)
+
+    texts = _halved(docs, text_column, F.col(id_column).alias("doc_id"))
+    schema = keyed_schema(texts, "doc_id", "n_tokens long, target_bits double, background_bits double")
+    encoded = _encoded_batches(texts, models.vocabulary)
+    answers = stored(_bigram_counts(encoded, models))
+    scored = encoded.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
     return scored.withColumn("difference", F.col("target_bits") - F.col("background_bits"))

@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, table_rows, values
 
 def plain_scores(rows, target, background, max_words, smoothing):
     counted = Counter(word for _, text in target for word in plain.words(text))
-    vocabulary = set(sorted((word for word in counted if counted[word] > 1), key=lambda word: (-counted[word], word))[:max_words])
+    vocabulary = set(
+        sorted((word for word in counted if counted[word] > 1), key=lambda word: (-counted[word], word))[:max_words]
+    )
 
     def bigrams(text):
         tokens = [word if word in vocabulary else " unknown" for word in plain.words(text)]
@@ -29,7 +31,9 @@ def plain_scores(rows, target, background, max_words, smoothing):
     def bits(text, corpus):
         pairs = Counter(pair for _, other in corpus if half(other) != half(text) for pair in bigrams(other))
         singles, total = Counter(first for first, _ in pairs.elements()), pairs.total() + len(vocabulary) + 2
-        chances = [(pairs[a, b] + smoothing * (singles[b] + 1) / total) / (singles[a] + smoothing) for a, b in bigrams(text)]
+        chances = [
+            (pairs[a, b] + smoothing * (singles[b] + 1) / total) / (singles[a] + smoothing) for a, b in bigrams(text)
+        ]
         return -fmean(map(math.log2, chances)) if chances else None
 
     for doc_id, text in rows:
@@ -38,13 +42,15 @@ def plain_scores(rows, target, background, max_words, smoothing):
         yield {"doc_id": doc_id, "n_tokens": len(bigrams(text)), **losses, "difference": difference}
 
 
-def test_odd_rows_score_alike_however_many_bigrams_are_broadcast(spark):
+def test_odd_rows_score_alike_however_they_are_batched(spark, monkeypatch):
     target, unseen = [(n, prose(n % 5)) for n in range(9)] + [(None, None)], [(20, "in in the of and and unheard")]
     models = fit_models(documents(spark, target), odd_documents(spark), max_words=150)
     docs = odd_documents(spark).unionByName(documents(spark, unseen), allowMissingColumns=True)
     expected = list(plain_scores(ODD_ROWS + unseen, target, ODD_ROWS, max_words=150, smoothing=5))
-    for max_common in (0, 20, 1_000_000):
-        assert_same_rows(score_texts(docs, models, smoothing=5, max_common=max_common), expected)
+    assert_same_rows(score_texts(docs, models, smoothing=5), expected)
+    monkeypatch.setattr("casario.llm.arrays.BATCH_BYTES", 10)
+    monkeypatch.setattr("casario.llm.lm_scoring.BATCHES_PER_BUCKET", 1)
+    assert_same_rows(score_texts(docs, models, smoothing=5), expected)
 
 
 def test_empty_corpora_give_uniform_models(spark):
