@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 
 from casario.llm import arrays
 
@@ -20,14 +21,12 @@ class MergeTable:
 
     def __init__(self, merges: Mapping[tuple[int, int], tuple[int, int]]):
         self._merges = dict(merges)
-        rows = sorted((left << 32 | right, rank, merged) for (left, right), (rank, merged) in merges.items())
-        self._keys, self._ranks, self._merged = np.array([*rows, (np.iinfo(np.int64).max, _NO_RANK, 0)]).T.copy()
+        self._rows = pd.Index([left << 32 | right for left, right in merges], np.int64)
+        self._ranks, self._merged = np.array([*merges.values(), (_NO_RANK, 0)]).T.copy()
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The row of each pair; the last row stands for pairs that do not merge."""
-        keys = left << 32 | right
-        rows = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[rows] == keys, rows, -1)
+        """The row of each pair; the last row, -1, stands for pairs that do not merge."""
+        return self._rows.get_indexer(left << 32 | right)
 
     def _in_rounds(self, symbols: np.ndarray, places: np.ndarray, owners: np.ndarray) -> None:
         """Merge the words at ``places``, one pair of every word in each round. Absorbed symbols become -1."""

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from casario.llm import arrays
 from casario.llm.frames import keyed_schema, text_of
-from casario.llm.tokens import WordCachedTokenizer
+from casario.llm.tokens import BatchTokenizer
 
 POOL_PIECES = 1_024
 _ROWS_PER_BATCH = 1_000
@@ -106,7 +106,7 @@ def fill_sequences(examples: Iterable[Piece], limits: Limits, max_gap: int | Non
         yield sequence
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch], tokenizer: WordCachedTokenizer, end_id: int) -> Iterator[Piece]:
+def _tokenized(batches: Iterable[pa.RecordBatch], tokenizer: BatchTokenizer, end_id: int) -> Iterator[Piece]:
     for whole in batches:
         for part in arrays.slices_by_size(whole["bytes"].to_numpy(), arrays.BATCH_BYTES):
             batch = whole[part]
@@ -129,14 +129,16 @@ def _placed(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
             offset += length
 
 
-def _pack(examples: DataFrame, tokenizer_path: str | Path, end_id: int, limits: Limits, max_gap: int | None) -> DataFrame:
+def _pack(
+    examples: DataFrame, tokenizer_path: str | Path, end_id: int, limits: Limits, max_gap: int | None
+) -> DataFrame:
     """Pack ``examples(doc_id, parts)``, where each part has a ``text`` and says whether it bears ``loss``."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     schema = keyed_schema(examples, "doc_id", _PLACED)
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = fill_sequences(_tokenized(batches, WordCachedTokenizer(definition), end_id), limits, max_gap)
+        sequences = fill_sequences(_tokenized(batches, BatchTokenizer(definition), end_id), limits, max_gap)
         rows = _placed(sequences, TaskContext.get().partitionId() << 32)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)

@@ -1,74 +1,87 @@
-"""Token ids from a ``tokenizers`` file, computed once for each distinct word that a task meets."""
+"""Token ids from a ``tokenizers`` file, computed once for each distinct word of a batch."""
 
 import json
+import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from casario.llm import arrays
+from casario.llm.merges import MergeTable
 
-CACHED_WORDS = 500_000
+# Latin, Greek or Cyrillic letters after at most one space. A byte-level tokenizer never splits these before merging.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+$"
 _WORDS_PER_CALL = 2_000
 
+# Byte-level vocabularies write these bytes as themselves, and the others in order as the characters from U+0100 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-def _reads_words_alone(settings: dict) -> bool:
-    """Whether the ids of a word, with the white space before it, never depend on the text around it."""
-    splitter = settings.get("pre_tokenizer") or {}
+
+def _is_plain_byte_bpe(settings: dict) -> bool:
+    """Whether the ids of a word, with the white space before it, depend only on its bytes and the merges."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added = settings.get("added_tokens") or []
-    takes_spaces = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
-    return is_byte_level and not (splitter["add_prefix_space"] or settings.get("normalizer") or takes_spaces)
+    options = [*map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))]
+    options += [splitter.get("add_prefix_space"), settings.get("normalizer")]
+    for token in settings.get("added_tokens") or ():
+        options += [token["rstrip"], token["single_word"], re.search(r"[\s.,]|^\w+$", token["content"])]
+    return is_byte_level and model.get("type") == "BPE" and not any(options)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """After which bytes ASCII white space follows a character that is certainly not white space in Unicode."""
-    ends_letter = (data > 0x20) & (data < 0x80)
-    ends_letter[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    ends_letter[2:] |= (data[:-2] == 0xE0) | ((data[:-2] >= 0xE4) & (data[:-2] <= 0xEF))
-    return ends_letter[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    """After which bytes a token must end: before a space that follows no space, or a stop that follows a letter."""
+    is_visible = (data > 0x20) & (data < 0x80)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_visible[2:] |= (data[:-2] == 0xE0) | ((data[:-2] >= 0xE4) & (data[:-2] <= 0xEF))
+    last, following = data[:-1], data[1:]
+    before_stop = (last >= ord("a")) & (last <= ord("z")) & ((following == ord(".")) | (following == ord(",")))
+    return before_stop | (is_visible[:-1] & ((following == ord(" ")) | (following == ord("\n"))))
 
 
-class WordCachedTokenizer:
+class BatchTokenizer:
     """Gives exactly the ids of the tokenizer in ``definition``, without added special tokens, padding or truncation.
 
-    A byte-level tokenizer sees only words that are not among the ``CACHED_WORDS`` remembered ones. Any other kind
-    sees whole texts.
+    For byte-level BPE, words of plain letters are merged in vectorised rounds, and the library sees only the other
+    distinct words. Any other kind of tokenizer is left to the library altogether.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._by_word = _reads_words_alone(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return arrays.binary_array(np.array(found.ids, "<u4"), bounds).to_numpy(zero_copy_only=False).tolist()
-
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
-        """The ids of each distinct word as bytes. The words met first are remembered; they include the common ones."""
-        ids = list(map(self._known.get, words))
-        missing = [number for number, found in enumerate(ids) if found is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            numbers = missing[start : start + _WORDS_PER_CALL]
-            for number, found in zip(numbers, self._tokenize([words[number] for number in numbers])):
-                ids[number] = found
-                if len(found) <= 64 and len(self._known) < CACHED_WORDS:
-                    self._known[words[number]] = found
-        return pa.array(ids, pa.large_binary())
+        self._library = Tokenizer.from_str(definition)
+        self._library.no_padding()
+        self._library.no_truncation()
+        settings, self._table = json.loads(definition), None
+        if _is_plain_byte_bpe(settings):
+            ids, hidden = settings["model"]["vocab"], sorted(set(range(256)) - set(_VISIBLE_BYTES))
+            self._byte_ids = np.array([ids[chr(256 + hidden.index(n) if n in hidden else n)] for n in range(256)])
+            pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
+            self._table = MergeTable({(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)})
+
+    def _by_merging(self, words: pa.Array) -> pa.Array:
+        data, bounds = arrays.bytes_of(words)
+        ids, bounds = self._table.apply(self._byte_ids[data], bounds)
+        return arrays.binary_array(ids.astype("<u4"), bounds)
+
+    def _by_library(self, words: pa.Array) -> pa.Array:
+        found = self._library.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        return arrays.binary_array(np.array(found.ids, "<u4"), np.searchsorted(found.word_ids, range(len(words) + 1)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, as a ragged array of little-endian unsigned 32-bit numbers."""
-        if not self._by_word:
-            lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        if self._table is None:
+            lists = [self._library.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain(*lists), "<u4"), arrays.bounds_of([len(ids) for ids in lists])
         data, bounds = arrays.bytes_of(texts)
         words = arrays.cut_at(data, bounds, _word_ends(data))
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        id_bytes, byte_bounds = arrays.bytes_of(self._word_ids(distinct).take(coded.indices))
+        distinct = coded.dictionary.cast(pa.string())
+
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = distinct.filter(is_plain), distinct.filter(~is_plain)
+        some_others = (others[start : start + _WORDS_PER_CALL] for start in range(0, len(others), _WORDS_PER_CALL))
+        found = pa.concat_arrays([self._by_merging(plain), *map(self._by_library, some_others)])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        id_bytes, byte_bounds = arrays.bytes_of(found.take(places[coded.indices.to_numpy()]))
         return id_bytes.view("<u4"), byte_bounds[words.bounds] // 4

@@ -14,13 +14,14 @@ from tokenizers import Tokenizer
 
 from casario.llm import queries
 from casario.llm.packing import Limits, Piece, fill_sequences, pack_conversations, pack_documents
-from casario.llm.tokens import WordCachedTokenizer
+from casario.llm.tokens import BatchTokenizer
 from tests.brute_force import grouped
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, table_rows
 
 PATH = queries.tokenizer_file(queries.BYTE_TOKENIZER)
-FRAGMENTS = st.sampled_from([*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000", "  ", "'s", "'", "é", "à", "好", "1", "<|endoftext|>"])
+SPACES = [*map(chr, (0x09, 0x0A, 0x0D, 0x1C, 0x20, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000)), "  "]
+FRAGMENTS = st.sampled_from([*SPACES, *"'éà好1.,×", "'s", "<|endoftext|>", "the", "aaa", "яΩ"])
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def ids_of():
 @pytest.fixture(scope="module", params=[queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def tokenizers(request):
     definition = queries.tokenizer_file(request.param).read_text()
-    return WordCachedTokenizer(definition), Tokenizer.from_str(definition)
+    return BatchTokenizer(definition), Tokenizer.from_str(definition)
 
 
 def example(name, tokens, loss_tokens):
@@ -45,7 +46,9 @@ def check_layout(pieces, limits=Limits()):
     for sequence in sequences:
         *offsets, length = accumulate((piece["length"] for piece in sequence), initial=0)
         assert [piece["offset"] for piece in sequence] == offsets and all(piece["length"] for piece in sequence)
-        assert np.less_equal((length, len(sequence), sum(piece["loss_tokens"] for piece in sequence)), astuple(limits)).all()
+        assert np.less_equal(
+            (length, len(sequence), sum(piece["loss_tokens"] for piece in sequence)), astuple(limits)
+        ).all()
     return 1 - sum(piece["length"] for piece in pieces) / (limits.tokens * len(sequences))
 
 
@@ -53,13 +56,15 @@ def placed_tokens(pieces, *keys):
     return Counter(
         (*(piece[key] for key in keys), position, token, bool(loss))
         for piece in pieces
-        for position, (token, loss) in enumerate(zip(np.frombuffer(piece["ids"], "<u4"), piece["loss_mask"]), piece["start"])
+        for position, (token, loss) in enumerate(
+            zip(np.frombuffer(piece["ids"], "<u4"), piece["loss_mask"]), piece["start"]
+        )
     )
 
 
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=6))
 @settings(max_examples=400, database=None, deadline=None)
-def test_remembering_words_changes_no_id(tokenizers, texts):
+def test_tokenizing_word_by_word_changes_no_id(tokenizers, texts):
     ids, bounds = tokenizers[0].encode(pa.array(texts))
     expected = [tokenizers[1].encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
@@ -76,7 +81,9 @@ def test_examples_with_opposite_demands_are_put_together():
 def test_each_limit_holds_and_no_token_is_lost(limits, max_gap):
     random = Random(0)
     examples = [example(n, size := random.choice([2, 9, 30, 70]), random.randint(0, size)) for n in range(1_200)]
-    demands = [np.sum([piece.demand() for piece in pieces], axis=0) for pieces in fill_sequences(examples, limits, max_gap)]
+    demands = [
+        np.sum([piece.demand() for piece in pieces], axis=0) for pieces in fill_sequences(examples, limits, max_gap)
+    ]
     assert np.less_equal(demands, astuple(limits)).all()
     assert np.array_equal(np.sum(demands, axis=0)[::2], np.sum([one.demand() for one in examples], axis=0)[::2])
 
@@ -91,7 +98,9 @@ def test_odd_rows_and_an_empty_table(spark, ids_of):
 
 def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
     rows = [(n // 2, prose(n, 5 * n)) for n in range(60)]
-    assert_same_rows(*(pack_documents(documents(spark, order).coalesce(1), PATH, end_id=1) for order in (rows, rows[::-1])))
+    assert_same_rows(
+        *(pack_documents(documents(spark, order).coalesce(1), PATH, end_id=1) for order in (rows, rows[::-1]))
+    )
 
 
 def test_only_the_assistant_bears_loss_and_conversations_that_fit_stay_whole(spark, ids_of):
@@ -113,7 +122,8 @@ def test_only_the_assistant_bears_loss_and_conversations_that_fit_stay_whole(spa
 
 def test_query_places_every_token_once_with_little_padding(spark, sample_dir, ids_of):
     result = queries.packed_documents(spark, sample_dir)
-    assert result.dtypes[:7] == [(name, "bigint") for name in "doc_id start length ids_crc32 doc_tokens sequence_id offset".split()]
+    names = "doc_id start length ids_crc32 doc_tokens sequence_id offset".split()
+    assert result.dtypes[:7] == [(name, "bigint") for name in names]
     pieces = rows_of(result.orderBy("start"))
     assert check_layout(pieces) < 0.005
     by_document = grouped(pieces, "doc_id")
