@@ -39,7 +39,8 @@ def patience_align(text: Sequence[Hashable], template: Sequence[Hashable]) -> li
         start, stop, template_start, template_stop = gaps.pop()
         if start >= stop or template_start >= template_stop:
             continue
-        in_text, in_template = _unique_positions(text, start, stop), _unique_positions(template, template_start, template_stop)
+        in_text = _unique_positions(text, start, stop)
+        in_template = _unique_positions(template, template_start, template_stop)
         anchors = [(position, in_template[word]) for word, position in in_text.items() if word in in_template]
         if not anchors:
             ends = (start, template_start), (stop - 1, template_stop - 1)

@@ -47,7 +47,8 @@ def mark_copies(
     chosen = {"smallest": F.min, "largest": F.max}[keep]
 
     def groups_of(members: DataFrame) -> DataFrame:
-        return members.groupBy(digest, content).agg(chosen(id_column).alias("keep_id"), F.count("*").alias("group_size"))
+        groups = members.groupBy(digest, content)
+        return groups.agg(chosen(id_column).alias("keep_id"), F.count("*").alias("group_size"))
 
     summary = chosen("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.count("*").alias("texts")
     hashes = stored(groups_of(rows).groupBy(digest).agg(*summary))

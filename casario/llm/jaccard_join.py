@@ -109,8 +109,8 @@ def _inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, entry, leader)`` for entries that might link within their list. A list's most central set leads it."""
     signatures = _signatures(sets, similarity, size_boundary(sets, similarity))
     entry = F.col("entry")
-    centrality = F.struct(entry["reach"] / entry["size"], entry["set_id"])
-    summary = F.count("*").alias("length"), F.min(entry["size"]).alias("least"), F.max_by(entry, centrality).alias("leader")
+    leader = F.max_by(entry, F.struct(entry["reach"] / entry["size"], entry["set_id"]))
+    summary = F.count("*").alias("length"), F.min(entry["size"]).alias("least"), leader.alias("leader")
     lists = stored(signatures.groupBy("key").agg(*summary).where("length > 1"))
     entries = salted_join(signatures, lists, ["key"], "length", "entry")
     hopeful = similarity.reached(entry["reach"], entry["size"] + F.col("least"))

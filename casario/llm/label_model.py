@@ -57,7 +57,7 @@ def _improved(model: LabelModel, votes: np.ndarray, counts: np.ndarray) -> Label
 
 
 def fit_label_model(items: DataFrame, votes: Sequence[Column], max_steps: int = 500) -> LabelModel:
-    """Fit on all items. Spark counts each pattern of votes, and only those counts, at most 3 ** rules, are collected."""
+    """Fit on all items. Only the count of each pattern of votes is collected, and there are 3 ** rules of those."""
     if not 0 < len(votes) <= MAX_RULES:
         raise ValueError(f"There must be between 1 and {MAX_RULES} rules")
     patterns = items.groupBy(*(vote.cast("byte").alias(f"rule_{n}") for n, vote in enumerate(votes))).count().toArrow()

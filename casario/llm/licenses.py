@@ -107,8 +107,9 @@ class _Scanner:
             if not taken[first : last + 1].any():
                 taken[first : last + 1] = True
                 places = byte_bounds[owner], words.starts[first], words.starts[last] + len(words.values[last].as_py())
-                origin, start, end = (places - np.searchsorted(inner_bytes, places)).tolist()
-                matches[owner].append({"license": license, "coverage": coverage, "start": start - origin, "end": end - origin})
+                code_points = places - np.searchsorted(inner_bytes, places)
+                start, end = (code_points[1:] - code_points[0]).tolist()
+                matches[owner].append({"license": license, "coverage": coverage, "start": start, "end": end})
         return [sorted(found, key=lambda match: match["start"]) for found in matches]
 
 

@@ -34,8 +34,9 @@ def fit_tagger(labelled: DataFrame, max_texts: int = 20_000) -> Tagger:
 
     At most ``max_texts`` rows, chosen by their hash, are collected for the fit. Null spans mark a text as clean.
     """
-    sample = labelled.select(text_of("text").alias("text"), "spans").orderBy(F.xxhash64("text", "spans")).limit(max_texts)
-    return Tagger.fit([(text, [Span(s.kind, s.start, s.end) for s in spans or ()]) for text, spans in sample.collect()])
+    sample = labelled.select(text_of("text").alias("text"), "spans").orderBy(F.xxhash64("text", "spans"))
+    rows = sample.limit(max_texts).collect()
+    return Tagger.fit([(text, [Span(s.kind, s.start, s.end) for s in spans or ()]) for text, spans in rows])
 
 
 def _detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, str, list[tuple]]]:
@@ -73,7 +74,7 @@ def find_personal_data(
 
     texts = texts_of(docs, id_column, text_column)
     added = "spans array<struct<kind: string, start: long, end: long, learned: boolean>>"
-    counts = [f"bigint(size(filter(spans, s -> s.kind = '{kind}' AND NOT s.learned))) AS n_{kind}" for kind in PATTERN_KINDS]
+    counts = map("bigint(size(filter(spans, s -> s.kind = '{0}' AND NOT s.learned))) AS n_{0}".format, PATTERN_KINDS)
     return texts.mapInArrow(find, keyed_schema(texts, "doc_id", added)).selectExpr("doc_id", *counts, "spans")
 
 

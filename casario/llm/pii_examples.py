@@ -26,7 +26,11 @@ _VALUES = (
          "2001:db8::%%%%:%%%", "%#:%%:%%:%%:%%:%%"),
     ),
     ("identity", ("{}", "SSN {}", "social security number {}"), ("###-##-####",)),
-    ("identity", ("passport {}", "passport number: {}", "tax number {}", "SSN: {}"), ("#" * 9, "C########", "AB#######")),
+    (
+        "identity",
+        ("passport {}", "passport number: {}", "tax number {}", "SSN: {}"),
+        ("#" * 9, "C########", "AB#######"),
+    ),
     (
         "mailbox",
         ("{}", "{}", "write to {}", "email: {}", "<{}>", "mailto:{}"),
@@ -61,7 +65,11 @@ _VALUES = (
          "# ## ###", "## ## ##", "19## 20## 20##", "###-###", "##km", "#x#", "~#", "~###", "~-##", "#th", "#.######",
          "###x###", "https://~.com/~/####", "~_~#.txt", "[##]", "@~", "1#########", "~## ~## ~##"),
     ),
-    (None, ("commit {}", "sha256: {}", "checksum {}", "md5 {}", "hash {}"), ("#" + "%" * 6, "%" * 32, "%" * 40, "%" * 64)),
+    (
+        None,
+        ("commit {}", "sha256: {}", "checksum {}", "md5 {}", "hash {}"),
+        ("#" + "%" * 6, "%" * 32, "%" * 40, "%" * 64),
+    ),
     (None, ("ISBN {}", "order {}", "invoice {}", "item {}"), ("978-#-###-#####-#", "978##########", "#" * 9, "A-####")),
 )
 

@@ -57,5 +57,7 @@ def _is_phone(match: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost matches of each kind that do not overlap each other and pass its test, kind after kind."""
     tested = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
-    numbers = (Span(kind, *m.span()) for kind, pattern, passes in tested for m in pattern.finditer(text) if passes(m[0]))
-    return [*_emails(text), *numbers]
+    spans = list(_emails(text))
+    for kind, pattern, passes in tested:
+        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if passes(match[0])]
+    return spans

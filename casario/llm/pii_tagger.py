@@ -118,7 +118,9 @@ class Tagger:
                         tokens = stretch[first : first + max_stretch_tokens]
                         starts, stops = ({token[side]: n + side for n, token in enumerate(tokens)} for side in (0, 1))
                         inside = (span for span in spans if span.start in starts and span.end in stops)
-                        truth = [Segment(starts[start], stops[end], kinds.index(kind) + 1) for kind, start, end in inside]
+                        truth = [
+                            Segment(starts[start], stops[end], kinds.index(kind) + 1) for kind, start, end in inside
+                        ]
                         yield _lattice(text, tokens, known), truth
 
         return cls(kinds, SemiCrf.fit(lattices(), len(kinds) + 1))

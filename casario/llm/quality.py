@@ -49,7 +49,8 @@ BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 
 def _with_signals(docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
-    return docs.select(carried.alias("carried"), text_signals(text_column).alias("signals")).select("carried", "signals.*")
+    measured = docs.select(carried.alias("carried"), text_signals(text_column).alias("signals"))
+    return measured.select("carried", "signals.*")
 
 
 def _judged(signals: DataFrame, rules: Sequence[Rule], model: LabelModel, min_quality: float) -> DataFrame:

@@ -27,7 +27,7 @@ _STRENGTHS = {"host": (2.0, 20.0, 1_000.0), "domain": (2.0, 5.0, 5.0), "suffix":
 
 
 def _with_parents(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame:
-    """Add the registered ``domain`` and the ``suffix``. A numeric address is its own domain, under the suffix ``""``."""
+    """Add the registered ``domain`` and the ``suffix``. A numeric address is its own domain and has no suffix."""
     host = F.col("host")
     labels = F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in long_suffixes}):
@@ -37,7 +37,8 @@ def _with_parents(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame
         return F.call_function("substring_index", host, F.lit("."), -count)
 
     is_address = host.rlike(r"^(\[.*|[0-9.]+)$")
-    domain, suffix = F.when(is_address, host).otherwise(ending(labels + 1)), F.when(is_address, "").otherwise(ending(labels))
+    domain = F.when(is_address, host).otherwise(ending(labels + 1))
+    suffix = F.when(is_address, "").otherwise(ending(labels))
     return hosts.withColumns({"domain": domain, "suffix": suffix, "everything": F.lit("")})
 
 
@@ -50,7 +51,8 @@ def _prior_strength(nodes: DataFrame, level: str, parent: str) -> float:
         F.expr("sum(trials) - sum(trials * trials) / sum(trials) AS weight"),
     )
     informative = families.where("freedom > 0 AND share BETWEEN 1e-9 AND 1 - 1e-9")
-    excess, weight = informative.selectExpr("sum(spread / share / (1 - share) - freedom)", "sum(weight - freedom)").first()
+    totals = informative.selectExpr("sum(spread / share / (1 - share) - freedom)", "sum(weight - freedom)")
+    excess, weight = totals.first()
     least, usual, most = _STRENGTHS[level]
     if weight is None or weight < 1:
         return usual

@@ -57,7 +57,8 @@ def _measure(texts: pa.Array) -> pa.Array:
     data, byte_bounds = arrays.bytes_of(texts)
     words = arrays.split_words(data, byte_bounds)
     coded = words.values.dictionary_encode()
-    distinct, codes, owners = coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), arrays.owners_of(words.bounds)
+    distinct, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+    owners = arrays.owners_of(words.bounds)
     placed_words = owners << 32 | codes
 
     def per_word(of_distinct: pa.Array) -> np.ndarray:

@@ -34,7 +34,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     ]
     pieces = grouped(rows_of(pack(spark, docs, "unused").orderBy("start")), "doc_id")
     ids = np.frombuffer(b"".join(piece["ids"] for piece in pieces[24]), "<u4").tolist()
-    assert Tokenizer.from_file(str(tokenizer_file(BYTE_TOKENIZER))).decode(ids[:-1]) == f"{prose(24)} Write to [EMAIL] soon."
+    assert Tokenizer.from_file(
+        str(tokenizer_file(BYTE_TOKENIZER))
+    ).decode(ids[:-1]) == f"{prose(24)} Write to [EMAIL] soon."
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
@@ -43,7 +45,9 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
 
 
 def test_it_runs_without_the_package_on_executors_and_writes_to_the_shared_folder(tiny_dir, tmp_path):
-    settings = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": f"{tmp_path}/shared"}
+    settings = {
+        "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": f"{tmp_path}/shared"
+    }
     script = f"""
 import sys
 sys.path.insert(0, {str(Path(__file__).parents[2])!r})

@@ -20,14 +20,18 @@ def marked(rows, choose):
         yield {"doc_id": doc_id, "text": text, "keep_id": keep_id, "group_size": len(ids), "kept": doc_id == keep_id}
 
 
-@pytest.mark.parametrize(("keep", "choose", "content_hash"), [("largest", max, md5_bytes), ("smallest", min, colliding_hash)])
+@pytest.mark.parametrize(
+    ("keep", "choose", "content_hash"), [("largest", max, md5_bytes), ("smallest", min, colliding_hash)]
+)
 def test_odd_rows_are_grouped_by_their_bytes_even_if_hashes_collide(spark, keep, choose, content_hash):
     docs, expected = odd_documents(spark), list(marked(ODD_ROWS, choose))
     assert_same_rows(mark_copies(docs, keep=keep, content_hash=content_hash).select(*expected[0]), expected)
 
     remaining = drop_copies(docs, keep=keep, content_hash=content_hash)
     assert remaining.schema == docs.schema
-    assert_same_rows(remaining.select("doc_id", "text"), {row["text"] or "": row for row in expected if row["kept"]}.values())
+    assert_same_rows(
+        remaining.select("doc_id", "text"), {row["text"] or "": row for row in expected if row["kept"]}.values()
+    )
 
 
 def test_empty_table(spark):

@@ -45,7 +45,9 @@ def test_groups_are_exact_with_hot_shingles_and_small_tiles(spark, monkeypatch):
     assert_same_rows(result, as_dicts(COLUMNS, plain.similarity_groups(rows)))
 
 
-@pytest.mark.parametrize(("threshold", "width", "boundary"), [(0.75, 5, 0), (0.75, 5, 15), (0.75, 5, 1023), (0.4, 1, 7)])
+@pytest.mark.parametrize(
+    ("threshold", "width", "boundary"), [(0.75, 5, 0), (0.75, 5, 15), (0.75, 5, 1023), (0.4, 1, 7)]
+)
 def test_every_link_is_found_once_wherever_the_boundary_lies(spark, monkeypatch, threshold, width, boundary):
     monkeypatch.setattr(jaccard_join, "size_boundary", lambda *_: boundary)
     monkeypatch.setattr(jaccard_join, "TILE_SIDE", 8)
@@ -69,7 +71,9 @@ def test_the_boundary_follows_the_cost_of_the_lists(spark):
 
 def test_a_crowd_of_near_copies_is_joined_with_few_comparisons(spark, monkeypatch):
     compared, verified = [], jaccard_join._verified
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.extend(rows_of(pairs)) or verified(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_verified", lambda pairs, *rest: compared.extend(rows_of(pairs)) or verified(pairs, *rest)
+    )
     words = prose(0, 150).split()
     rows = [(n, " ".join([*words[: n % 150], f"variant{n}", *words[n % 150 + 1 :]])) for n in range(3_000)]
     assert values(similarity_groups(documents(spark, rows)), "component_id") == [0] * len(rows)
@@ -77,6 +81,8 @@ def test_a_crowd_of_near_copies_is_joined_with_few_comparisons(spark, monkeypatc
 
 
 def test_query_agrees_with_plain_sql(spark, sample_dir):
-    result, expected = queries.near_duplicates(spark, sample_dir).toArrow(), sql_rows(sample_dir, queries.NEAR_DUPLICATES_SQL)
+    result, expected = queries.near_duplicates(spark, sample_dir).toArrow(), sql_rows(
+        sample_dir, queries.NEAR_DUPLICATES_SQL
+    )
     assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(result, expected.to_pylist())

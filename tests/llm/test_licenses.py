@@ -35,7 +35,9 @@ def test_alignments_rise_and_match_equal_words(text, template):
 
 
 def test_words_that_repeat_overall_are_aligned_within_the_gaps():
-    assert patience_align("x the A y the B the".split(), "the A the B z the".split()) == [(1, 0), (2, 1), (4, 2), (5, 3), (6, 5)]
+    assert patience_align(
+        "x the A y the B the".split(), "the A the B z the".split()
+    ) == [(1, 0), (2, 1), (4, 2), (5, 3), (6, 5)]
 
 
 def test_every_template_is_told_from_all_others(spark):
@@ -77,8 +79,12 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_query_finds_exactly_the_notices_of_the_sample(spark, sample_dir):
-    notices = {"MIT License": "MIT", "Apache License": "Apache-2.0", "GNU General": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"}
+    notices = {
+        "MIT License": "MIT", "Apache License": "Apache-2.0", "GNU General": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"
+    }
     notices["All rights reserved"] = "LicenseRef-All-Rights-Reserved"
     docs = table_rows(sample_dir, "documents")
-    expected = sorted((doc["doc_id"], name) for doc in docs for notice, name in notices.items() if notice in doc["text"])
+    expected = sorted(
+        (doc["doc_id"], name) for doc in docs for notice, name in notices.items() if notice in doc["text"]
+    )
     assert expected and values(queries.document_licenses(spark, sample_dir).dropna(), "doc_id", "license") == expected

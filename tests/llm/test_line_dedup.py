@@ -44,13 +44,14 @@ def without_repeats(rows, window=2, min_lines=2, keep_first=True):
             removed += [numbers] if (seen if keep_first else totals)[content] > 1 else []
         gone = set().union(*removed)
         text = "\n".join(line for number, line in enumerate(lines) if number not in gone)
-        yield {"doc_id": doc_id, "text": text, "n_lines": len(lines), "n_removed_lines": len(gone), "n_removed_chunks": len(removed)}
+        counts = {"n_lines": len(lines), "n_removed_lines": len(gone), "n_removed_chunks": len(removed)}
+        yield {"doc_id": doc_id, "text": text, **counts}
 
 
 @pytest.mark.parametrize("options", [{}, {"window": 3, "min_lines": 3, "keep_first": False}])
 def test_agrees_with_brute_force(spark, options):
-    random = Random(0)
-    rows = [(n, "\n".join(random.choices(["a", "b", "é", "A", "a ", "", " \r"], k=random.randrange(30)))) for n in range(300)]
+    random, lines = Random(0), ["a", "b", "é", "A", "a ", "", " \r"]
+    rows = [(n, "\n".join(random.choices(lines, k=random.randrange(30)))) for n in range(300)]
     assert_same_rows(remove_repeated_chunks(documents(spark, rows), **options), without_repeats(rows, **options))
 
 
@@ -79,5 +80,7 @@ def test_a_text_of_very_many_lines_takes_linear_time(spark):
 
 def test_query_agrees_with_brute_force_and_runs_no_python(spark, sample_dir):
     result = queries.repeated_line_chunks(spark, sample_dir)
-    assert_same_rows(result, without_repeats((doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")))
+    assert_same_rows(
+        result, without_repeats((doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents"))
+    )
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)

@@ -20,7 +20,10 @@ from tests.support import assert_same_rows, rows_of, table_rows, values
 FRAGMENTS = [*"@.+-_ ()aé٣0125", "255", "256", "0001", "1.2.3.4", "4111111111111111", "0000000", "a@b.c", "+1 555", "🏠"]
 
 TOKENS, LABELS = 4, 3
-LATTICE = [[Candidate(start, ((f"{start}-{stop}",),)) for start in range(max(stop - 3, 0), stop)] for stop in range(1, TOKENS + 1)]
+LATTICE = [
+    [Candidate(start, ((f"{start}-{stop}",),)) for start in range(max(stop - 3, 0), stop)]
+    for stop in range(1, TOKENS + 1)
+]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
@@ -62,13 +65,16 @@ def test_decoding_and_gradients_agree_with_enumerating_all_divisions(seed):
         return score(model, truth) - np.logaddexp.reduce([score(model, division) for division in divisions()])
 
     nudges = [1e-6 * random.normal(size=part.shape) for part in (field.weights, field.steps)]
-    change = log_likelihood(SemiCrf(features, field.weights + nudges[0], field.steps + nudges[1])) - log_likelihood(field)
+    change = log_likelihood(
+        SemiCrf(features, field.weights + nudges[0], field.steps + nudges[1])
+    ) - log_likelihood(field)
     assert sum(map(np.vdot, example.gradients(field.weights, field.steps), nudges)) == pytest.approx(change, rel=1e-3)
 
 
 def test_held_out_spans_are_found_with_their_kind_and_boundaries():
     texts, truth = zip(*made_up_examples(600, seed=1))
-    found, wanted = ({(n, span) for n, spans in enumerate(side) for span in spans} for side in (default_tagger().spans(texts), truth))
+    sides = default_tagger().spans(texts), truth
+    found, wanted = ({(n, span) for n, spans in enumerate(side) for span in spans} for side in sides)
     assert len(found & wanted) > 0.95 * max(len(found), len(wanted))
 
 
@@ -80,22 +86,30 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark):
         "Ask Dr. Vera Quental about SSN 900-12-3456": "Ask Dr. [PERSON] about SSN [IDENTITY]",
         'token = "ab4111111111111111cdef0a1b2c3d4e5f6a7b8c" ends': 'token = "[SECRET]" ends',
     }
-    harmless = ["On 2024-03-05 at 10:45 the 3 flats cost $291,000.50 each.", "Apache License, Version 2.0.", "From 1999 to 2004"]
+    harmless = [
+        "On 2024-03-05 at 10:45 the 3 flats cost $291,000.50 each.", "Apache License, Version 2.0.", "From 1999 to 2004"
+    ]
     docs = documents(spark, list(enumerate([*changed, *harmless]))).withColumn("length", F.lit(-1))
     expected = [(text, len(text)) for text in changed.values()] + [(text, -1) for text in harmless]
     assert values(redact_personal_data(docs, length_column="length"), "text", "length") == sorted(expected)
 
 
 def test_a_tagger_learns_new_kinds_from_labelled_rows(spark):
-    rows = [(f"bed {n} has patient P-{1000 + 37 * n} now", [("patient", 19, 25)]) for n in range(10, 60)] + [(None, None)]
-    tagger = fit_tagger(spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>"))
+    rows = [
+        (f"bed {n} has patient P-{1000 + 37 * n} now", [("patient", 19, 25)]) for n in range(10, 60)
+    ] + [(None, None)]
+    tagger = fit_tagger(
+        spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    )
     redacted = redact_personal_data(documents(spark, [(1, "moved P-9001 to bed 77")]), tagger=tagger)
     assert values(redacted, "text") == ["moved [PATIENT] to bed 77"]
 
 
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
-    assert_same_rows(find_personal_data(docs).select("doc_id", "spans"), [{"doc_id": row[0], "spans": []} for row in ODD_ROWS])
+    assert_same_rows(
+        find_personal_data(docs).select("doc_id", "spans"), [{"doc_id": row[0], "spans": []} for row in ODD_ROWS]
+    )
     assert redact_personal_data(docs).dtypes == docs.dtypes
     assert_same_rows(redact_personal_data(docs).select("doc_id", "text"), as_dicts("doc_id text", ODD_ROWS))
     at_the_end = find_personal_data(docs.withColumn("text", F.concat_ws(" ", "text", F.lit("a@b.example"))))

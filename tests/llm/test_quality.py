@@ -58,7 +58,9 @@ def test_an_unreliable_rule_rejects_nothing_by_itself(spark):
 @pytest.mark.parametrize("junk_copies", [0, 3_000])
 def test_clean_texts_stay_and_junk_goes_whatever_their_shares(spark, junk_copies):
     clean = [(n, prose(n, 30 + n).rstrip(".")) for n in range(300)]
-    junk = [(-1, "spam " * 80)] * junk_copies + [(-2, prose(1).replace(" ", " | ")), (-3, prose(2).upper().replace(" ", "!! "))]
+    junk = [(-1, "spam " * 80)] * junk_copies + [
+        (-2, prose(1).replace(" ", " | ")), (-3, prose(2).upper().replace(" ", "!! "))
+    ]
     assert values(drop_low_quality(documents(spark, clean + junk)), "doc_id") == list(range(300))
 
 
