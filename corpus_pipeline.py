@@ -5,7 +5,6 @@ last return the columns of their input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casario.llm.exact_dedup import drop_copies
 from casario.llm.frames import stored
