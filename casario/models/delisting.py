@@ -1,7 +1,5 @@
 """Predicting which listings will be gone by their market's next run."""
 
-from statistics import median
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -46,16 +44,6 @@ def _examples(silver: DataFrame) -> DataFrame:
     return assembler.transform(segments.transform(described)).select("run_id", "listing_id", "gone", "features")
 
 
-def _usual_shares(training: DataFrame) -> dict[str, float]:
-    """The share of listings gone after each run, but for runs that lost over twice the median share.
-
-    Such a loss is put down to an incomplete next crawl. Learning from it would inflate every risk.
-    """
-    shares = dict(training.groupBy("run_id").avg("label").collect())
-    limit = 2 * median(shares.values() or [0])
-    return {run_id: share for run_id, share in shares.items() if share <= limit or limit == 0}
-
-
 def delisting_risk(silver: DataFrame, held_out_runs: int = 4) -> DataFrame:
     """For each silver row: whether it was ``gone`` by the next run, if known, and the predicted ``risk`` of that.
 
@@ -66,11 +54,10 @@ def delisting_risk(silver: DataFrame, held_out_runs: int = 4) -> DataFrame:
     examples = examples.withColumn("held_out", F.col("run_id").isin([row.run_id for row in last_runs]))
     training = examples.where("NOT held_out AND gone IS NOT NULL").withColumn("label", F.col("gone").cast("double"))
 
-    shares = _usual_shares(training)
-    if set(shares.values()) in (set(), {0}, {1}):
-        risk = F.lit(max(shares.values(), default=None)).cast("double")
+    outcomes = [row.label for row in training.select("label").distinct().collect()]
+    if len(outcomes) < 2:
+        risk = F.lit(max(outcomes, default=None)).cast("double")
     else:
-        learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
-        examples = learner.fit(training.where(F.col("run_id").isin(list(shares)))).transform(examples)
+        examples = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).transform(examples)
         risk = vector_to_array("probability")[1]
     return examples.select("run_id", "listing_id", "held_out", "gone", risk.alias("risk"))
