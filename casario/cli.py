@@ -16,7 +16,6 @@ _OPTIONS = {
     "runs": {"nargs": "+", "metavar": "RUN_ID", "help": "process only these runs"},
     "config_dir": {"help": "read <profile>/*.json from this folder instead of the site_configs table"},
     "files_dir": {"help": "read the files below this folder instead of a table of files"},
-    "max_lateness": {"metavar": "INTERVAL", "help": "ignore captures that arrive later, and drop older state"},
     "site": {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME", "help": "use this SiteProfile"},
 }
 
@@ -25,6 +24,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.name == "pace":
         parser.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
         parser.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often")
+        parser.add_argument("--state-partitions", type=int, help="shuffle partitions; the first start fixes them")
         return
     number = {"type": type(parameter.default), "help": f"default: {parameter.default}"}
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS.get(parameter.name, number))
@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
-    if pace := {name: options.pop(name) for name in ("files_per_batch", "every") if name in options}:
+    if pace := {name: options.pop(name) for name in vars(Pace()) if name in options}:
         options["pace"] = Pace(**pace)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

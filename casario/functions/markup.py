@@ -176,7 +176,9 @@ class _Tree:
                     current = opened[-1]
                     continue
                 self._end(name)
-            elif is_plain and not (tag.is_irregular or tag.ends_own_kind and by_name[name] or tag.ends_p and by_name["p"]):
+            elif is_plain and not (
+                tag.is_irregular or (tag.ends_own_kind and by_name[name]) or (tag.ends_p and by_name["p"])
+            ):
                 siblings, current = current.children, Element(tag, current.level + tag.is_special)
                 siblings.append(current)
                 opened.append(current)
@@ -189,7 +191,8 @@ class _Tree:
                 content = _RAW_CONTENT[name].match(html, position)
                 self._pop().children.append(_decoded(content[1]) if name in ("title", "textarea") else content[1])
                 return content.end()
-            current, is_plain = opened[-1], not (self._in_head or self._interrupted or by_name["table"] or self._foreign)
+            current = opened[-1]
+            is_plain = not (self._in_head or self._interrupted or by_name["table"] or self._foreign)
         return len(html)
 
     def _text(self, text: str) -> None:

@@ -32,6 +32,12 @@ def without_page_number(url: Column) -> Column:
     return F.split(url, r"[0-9]{1,3}+(?=[^0-9]*+\z)")
 
 
+def search_of_page(url: Column | str) -> Column:
+    """What the result pages of one search share: their URL without a last segment that holds a number."""
+    last = F.substring_index(url, "/", -1)
+    return F.left(url, F.length(url) - F.when(last.rlike("[0-9]"), F.length(last)).otherwise(0))
+
+
 def listing_id(url: Column | str) -> Column:
     """The URL's second-to-last piece. A URL without a slash gets a stable temporary id from its hash."""
     return F.coalesce(F.try_element_at(F.split(url, "/"), F.lit(-2)), F.concat(F.lit("temp_"), F.md5(url)))

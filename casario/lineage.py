@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for all writes within the block. They keep their lineage, so a lost part is redone."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them, for a result that is used more than once."""
     shared_folder(rows.sparkSession)

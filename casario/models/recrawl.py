@@ -1,84 +1,138 @@
-"""Deciding which listing pages are most worth loading again."""
+"""Deciding which listing pages are most worth loading again.
 
-from pyspark.sql import DataFrame, Window
+A listing changes in two ways. A new price shows on its page and on its result card, so every run observes it. Other
+edits show only in the update date on its page. Each is taken as a Poisson process with a rate of the listing's own.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casario.functions.times import seconds_between
-from casario.functions.urls import listing_id
+from casario.functions.urls import listing_id, search_of_page
 from casario.lineage import checkpointed, written
-from casario.operators.links import priced_cards
+from casario.operators.captures import failed
+from casario.operators.links import cards_of, priced_pages
 from casario.operators.ordered import with_row_number
 from casario.operators.silver import with_numeric_id
-from casario.operators.skew import first_per_key, lookup
+from casario.operators.skew import lookup
+from casario.schemas import PAGE
 from casario.site import PORTAL, SiteProfile
 
 _SEGMENT = ("operation", "property_type")
+_WATCHED = {"price": "price_eur", "edit": "updated_on"}
 _DAY_SECONDS = 86_400
 
 # A listing's own history counts as much as its segment's rate once it has been watched for this long.
-_PRIOR_DAYS = 90
+_PRIOR_DAYS = 45
 
-# Listings with the same chance are ranked in this many separate lots, so that no task has to sort them all.
-_LOTS = 256
+# Listings are ranked in lots by their rounded priority and a hash, so that no task has to sort them all.
+_PRIORITY_STEPS, _LOTS_PER_STEP = 10_000, 32
 
 
-def change_rates(silver: DataFrame) -> DataFrame:
-    """Each listing's ``changes_per_day``, with its ``last_loaded_at`` and ``last_price_eur``.
+def _days(start: Column, end: Column) -> Column:
+    return seconds_between(start, end) / _DAY_SECONDS
 
-    A change is a new price or a new update date. Changes are taken as a Poisson process whose rate has a gamma prior
-    around the rate of the listing's operation and property type.
-    """
-    in_time = Window.partitionBy("listing_id").orderBy("scraped_at")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    changes = [F.col(name) != F.last(name, ignorenulls=True).over(so_far) for name in ("price_eur", "updated_on")]
-    watched = checkpointed(
-        silver.withColumn("is_change", F.greatest(*changes))
-        .groupBy("listing_id")
-        .agg(
-            *[F.max_by(name, "scraped_at").alias(name) for name in _SEGMENT],
-            F.max_by("price_eur", "scraped_at").alias("last_price_eur"),
-            F.max("scraped_at").alias("last_loaded_at"),
-            F.count_if("is_change").alias("changes"),
-            (seconds_between(F.min("scraped_at"), F.max("scraped_at")) / _DAY_SECONDS).alias("days"),
-        )
+
+def _last_complete_runs(pages: DataFrame, failures: DataFrame) -> DataFrame:
+    """For each ``search``, the last run in which every page that was tried or linked to loaded and had cards."""
+    mentions = (
+        pages.select(*PAGE, (F.size("links") > 0).alias("has_cards"))
+        .union(pages.where("next_url IS NOT NULL").select("run_id", "next_url", F.lit(False)))
+        .union(failures.select(*PAGE, F.lit(False)))
     )
-    segments = watched.groupBy(*_SEGMENT).agg(((F.sum("changes") + 1) / (F.sum("days") + _PRIOR_DAYS)).alias("prior"))
-    rate = (F.col("changes") + F.col("prior") * _PRIOR_DAYS) / (F.col("days") + _PRIOR_DAYS)
-    return lookup(watched, written(segments), _SEGMENT).select(
-        "listing_id", "last_loaded_at", "last_price_eur", rate.alias("changes_per_day")
+    urls = mentions.groupBy(*PAGE).agg(F.bool_or("has_cards").alias("has_cards"))
+    runs = urls.groupBy(search_of_page("url").alias("search"), "run_id").agg(F.bool_and("has_cards").alias("complete"))
+    return runs.where("complete").groupBy("search").agg(F.max("run_id").alias("complete_run"))
+
+
+def card_sightings(result_captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """Each listing's last card in each run: ``(listing_id, run_id, url, seen_at, price_eur, on_offer)``.
+
+    A card is ``on_offer`` unless a later run has been through its whole search, so a failed page withdraws nothing.
+    """
+    pages = checkpointed(priced_pages(result_captures, site))
+    searches = written(_last_complete_runs(pages, failed(result_captures)))
+    dated = lookup(pages.withColumn("search", search_of_page("url")), searches, ["search"], "left")
+    is_current = F.coalesce(F.col("run_id") >= F.col("complete_run"), F.lit(True))
+    cards = cards_of(dated.withColumn("on_offer", is_current), "on_offer").withColumn("listing_id", listing_id("url"))
+    last = F.max(F.struct("seen_at", "url", F.col("card_price_eur").alias("price_eur"))).alias("last")
+    per_run = with_numeric_id(cards).groupBy("listing_id", "run_id").agg(last, F.bool_or("on_offer").alias("on_offer"))
+    return per_run.select("listing_id", "run_id", "last.*", "on_offer")
+
+
+def _histories(silver: DataFrame, sightings: DataFrame) -> DataFrame:
+    """One row per listing that sums up its loads and cards, of which it has at most two per run."""
+    loads = silver.select("listing_id", "run_id", *_SEGMENT, *_WATCHED.values(), F.col("scraped_at").alias("seen_at"))
+    observations = loads.unionByName(sightings, allowMissingColumns=True)
+    seen_at, is_load, has_price = F.col("seen_at"), F.col("on_offer").isNull(), F.col("price_eur").isNotNull()
+    moment = F.struct(seen_at, is_load, "run_id")
+    so_far = Window.partitionBy("listing_id").orderBy(moment).rowsBetween(Window.unboundedPreceding, -1)
+
+    evidence = []
+    for kind, name in _WATCHED.items():
+        observations = observations.withColumn(kind, F.col(name) != F.last(name, ignorenulls=True).over(so_far))
+        observed_at = F.when(F.col(name).isNotNull(), seen_at)
+        watched_days = F.coalesce(_days(F.min(observed_at), F.max(observed_at)), F.lit(0.0))
+        evidence += [F.count_if(kind).alias(f"{kind}_changes"), watched_days.alias(f"{kind}_days")]
+    return observations.groupBy("listing_id").agg(
+        *evidence,
+        *(F.max_by(name, F.when(is_load, moment)).alias(name) for name in _SEGMENT),
+        F.max_by("url", F.when(F.col("on_offer"), moment)).alias("url"),
+        F.min(seen_at).alias("first_seen_at"),
+        F.max(seen_at).alias("last_seen_at"),
+        F.max(F.when(is_load, seen_at)).alias("last_loaded_at"),
+        F.max(F.when(has_price, seen_at)).alias("last_priced_at"),
+        F.min_by("price_eur", F.when(has_price, moment)).alias("first_price_eur"),
+        F.max_by("price_eur", F.when(has_price & is_load, moment)).alias("loaded_price_eur"),
+        F.max_by("price_eur", F.when(has_price, moment)).alias("last_price_eur"),
     )
 
 
-def listings_on_offer(result_captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
-    """Each listing that the result pages link to: its ``url``, and the ``card_price_eur`` it showed at ``seen_at``."""
-    cards = priced_cards(result_captures, site).withColumn("listing_id", listing_id("url"))
-    return first_per_key(with_numeric_id(cards), ["listing_id"], [F.desc("seen_at"), "url", F.desc("card_price_eur")])
+def change_rates(silver: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each listing's history with its ``price_rate`` and ``edit_rate`` per day. ``url`` is null unless it is on offer.
+
+    A rate has a gamma prior around that of the listing's operation and property type, and that around the overall one.
+    """
+    histories = checkpointed(_histories(silver, sightings))
+    sums = [F.sum(f"{kind}_{what}").alias(f"{kind}_{what}") for kind in _WATCHED for what in ("changes", "days")]
+    overall = histories.agg(*sums).fillna(0).first()
+
+    def shrunk(kind: str, prior: Column | float) -> Column:
+        return (F.col(f"{kind}_changes") + prior * _PRIOR_DAYS) / (F.col(f"{kind}_days") + _PRIOR_DAYS)
+
+    usual = {kind: (overall[f"{kind}_changes"] + 1) / (overall[f"{kind}_days"] + 365) for kind in _WATCHED}
+    priors = [shrunk(kind, rate).alias(f"{kind}_rate") for kind, rate in usual.items()]
+    segments = written(histories.groupBy(*_SEGMENT).agg(*sums).select(*_SEGMENT, *priors))
+    rates = {f"{kind}_rate": shrunk(kind, F.col(f"{kind}_rate")) for kind in _WATCHED}
+    return lookup(histories, segments, _SEGMENT).withColumns(rates)
 
 
-def recrawl_schedule(offers: DataFrame, rates: DataFrame, budget_share: float) -> DataFrame:
-    """Rank the offers by the chance that a load finds a change. The first ``budget_share`` are ``in_budget``.
+def recrawl_schedule(rates: DataFrame, budget_share: float, days_ahead: float) -> DataFrame:
+    """Rank the listings on offer for a run ``days_ahead`` of the last sighting. The first share are ``in_budget``.
 
-    The chance is 1 for a listing that was never loaded (``reason`` "new") or whose card shows another price
-    ("repriced"). Otherwise ("due") it follows from the listing's change rate and the time since its last load.
+    First come those whose card has shown a new price since they were loaded, or first seen if they never were
+    (``reason`` "repriced"). The others ("due", or "unloaded") follow by the chance of a change that nobody has seen
+    yet, which grows with their rates and the time since each kind was last observed. That also orders the repriced.
     """
-    reason = (
-        F.when(F.col("last_loaded_at").isNull(), "new")
-        .when(F.col("card_price_eur") != F.col("last_price_eur"), "repriced")
-        .otherwise("due")
-    )
-    days = F.greatest(seconds_between(F.col("last_loaded_at"), F.col("seen_at")) / _DAY_SECONDS, F.lit(0))
-    chance = F.when(F.col("reason") == "due", F.round(1 - F.exp(-F.col("changes_per_day") * days), 3)).otherwise(1.0)
-    scored = offers.join(rates, "listing_id", "left").withColumn("reason", reason).withColumn("change_chance", chance)
+    now = F.lit(rates.agg(F.max("last_seen_at").cast("string")).first()[0]).cast("timestamp_ntz")
+
+    def unobserved(rate: str, since: str) -> Column:
+        return F.col(rate) * (_days(F.coalesce(since, "first_seen_at"), now) + days_ahead)
+
+    hidden = 1 - F.exp(-unobserved("price_rate", "last_priced_at") - unobserved("edit_rate", "last_loaded_at"))
+    is_repriced = F.col("last_price_eur") != F.coalesce("loaded_price_eur", "first_price_eur")
+    reason = F.when(is_repriced, "repriced").when(F.col("last_loaded_at").isNull(), "unloaded").otherwise("due")
+    steps = F.round(_PRIORITY_STEPS * (hidden + F.when(is_repriced, 1).otherwise(0))).cast("long")
+    scored = checkpointed(rates.where("url IS NOT NULL").withColumns({"reason": reason, "priority": steps}))
 
-    lot = F.round(-1000 * F.col("change_chance")).cast("long") * _LOTS + F.pmod(F.hash("listing_id"), F.lit(_LOTS))
-    ranked = with_row_number(checkpointed(scored), [], ["listing_id"], lot, "fetch_rank", "candidates")
-    return ranked.select(
+    lot = F.pmod(F.hash("listing_id"), F.lit(_LOTS_PER_STEP)) - F.col("priority") * _LOTS_PER_STEP
+    return with_row_number(scored, [], ["listing_id"], lot, "fetch_rank", "candidates").select(
         "fetch_rank",
         "listing_id",
         "url",
         "reason",
         "last_loaded_at",
-        "changes_per_day",
-        "change_chance",
+        (F.col("price_rate") + F.col("edit_rate")).alias("changes_per_day"),
+        F.least(F.col("priority") / _PRIORITY_STEPS, F.lit(1.0)).alias("change_chance"),
         (F.col("fetch_rank") <= F.ceil(budget_share * F.col("candidates"))).alias("in_budget"),
     )

@@ -1,66 +1,136 @@
-"""Finding where a field went after a redesign, by looking for values that earlier runs recorded."""
+"""Finding where a field went after a redesign, by looking for values that earlier runs recorded.
 
-from pyspark.sql import Column, DataFrame, Window
+A *gap* is a field that the site's own selector leaves empty on a page. Elements that hold a value which the listing had
+before propose selectors. The pages are then read with those, and the most reliable are chosen one after the other.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casario.functions.selection import Selection
-from casario.functions.text import shortened, trimmed
+from casario.functions.text import cleaned, shortened
 from casario.functions.values import THOUSANDS_SEPARATORS
-from casario.lineage import checkpointed
+from casario.lineage import written
 from casario.operators.captures import loaded
 from casario.operators.html import select_fields
 from casario.operators.listings import with_identity
 from casario.operators.silver import latest_rows, with_numeric_id
-from casario.operators.skew import first_per_key, lookup
-from casario.site import PORTAL, SiteProfile
-
-_SUGGESTION = ("run_id", "field", "class")
-
-
-def _fingerprint(text: Column, site: SiteProfile) -> Column:
-    """A hash of the text as a run would record it, without spaces and thousands separators."""
-    limits = [field.max_chars for field in site.fields.values() if field.max_chars]
-    recorded = shortened(trimmed(text), min(limits)) if limits else trimmed(text)
-    return F.xxhash64(F.regexp_replace(recorded, f"[{THOUSANDS_SEPARATORS}]", ""))
-
-
-def _page_prints(captures: DataFrame, site: SiteProfile) -> DataFrame:
-    """One page per run and listing: the fingerprints of its ``fields``, and of its ``elements`` under each class."""
-
-    def per_class(names: Column, value: Column) -> Column:
-        return F.transform(F.split(names, r"\s+"), lambda name: F.struct(name.alias("class"), value.alias("found")))
-
-    classed = {"names": Selection("[class]", read="@class", every=True), "texts": Selection("[class]", every=True)}
-    pages = select_fields(with_numeric_id(with_identity(loaded(captures))), site.fields, also=classed)
-    elements = F.flatten(F.zip_with("names", F.transform("texts", lambda text: _fingerprint(text, site)), per_class))
-    values = F.array(*[F.when(F.col(name) != "", _fingerprint(F.col(name), site)) for name in site.fields])
-    prints = pages.withColumns({"fields": F.map_from_arrays(F.lit(list(site.fields)), values), "elements": elements})
-    latest = first_per_key(prints, ["listing_id", "run_id"], [F.desc("fetched_at"), F.desc("capture_id")])
-    return latest.select("run_id", "listing_id", "fields", "elements")
-
-
-def _finds(pages: DataFrame) -> DataFrame:
-    """One row per page and ``class``, with what extraction would have ``found`` there: its first element's text."""
-    first = F.element_at("elements.found", F.array_position("elements.class", F.col("class")).cast("int"))
-    classes = pages.withColumn("class", F.explode(F.array_distinct("elements.class")))
-    return classes.withColumn("found", F.nullif(first, F.xxhash64(F.lit(""))))
-
-
-def _gaps(pages: DataFrame, bronze: DataFrame, site: SiteProfile) -> DataFrame:
-    """One row per page and empty ``field``, with the fingerprints ``known`` for it from the listing's earlier runs."""
-    fields = pages.select("run_id", "listing_id", "elements", F.explode("fields").alias("field", "value"))
-    gaps = fields.where(F.col("value").isNull())
-    text = F.map_from_arrays(F.lit(list(site.fields)), F.array(*site.fields))[F.col("field")]
-    history = (
-        latest_rows(bronze, ["listing_id", "run_id"])
-        .join(gaps.select("listing_id", "field").distinct(), "listing_id")
-        .where(text != "")
-        .groupBy("listing_id", "field")
-        .agg(F.collect_list(F.struct("run_id", _fingerprint(text, site).alias("value"))).alias("history"))
-    )
-    earlier = F.filter("history", lambda recorded: recorded["run_id"] < F.col("run_id"))
-    with_history = gaps.join(history, ["listing_id", "field"], "left")
-    return with_history.select("run_id", "field", "elements", earlier["value"].alias("known"))
+from casario.operators.skew import first_per_key
+from casario.site import PORTAL, SiteProfile, TextField
+
+_SUGGESTIONS = (
+    "field string, selector_rank int, selector string, empty_pages long, recovered_pages long, confirmed_pages long, "
+    "agreement double"
+)
+
+# Values change between runs, so even a right selector is not always confirmed. It may be this much less often so than
+# the best selector of its field.
+_AGREEMENT_WITH_BEST = 0.65
+
+# Ranking assumes this many further checks that all fail, so that a little evidence counts for little.
+_DOUBT = 3
+
+
+def _fingerprint(text: Column, field: TextField) -> Column:
+    """A hash of the text as the field records it, without spaces and thousands separators; null for no text."""
+    recorded = shortened(cleaned(text), field.max_chars, field.ellipsis) if field.max_chars else cleaned(text)
+    return F.when(recorded.isNotNull(), F.xxhash64(F.translate(recorded, THOUSANDS_SEPARATORS, "")))
+
+
+def _latest(pages: DataFrame, site: SiteProfile, finds: Mapping[str, Column]) -> DataFrame:
+    """``(run_id, listing_id, field, value, finds)`` for the last page of each run and listing."""
+
+    def of_field(name: str) -> Column:
+        value = _fingerprint(F.col(name), site.fields[name])
+        return F.struct(F.lit(name).alias("field"), value.alias("value"), finds[name].alias("finds"))
+
+    described = with_numeric_id(with_identity(pages)).withColumn("fields", F.array(*map(of_field, finds)))
+    latest = first_per_key(described, ["listing_id", "run_id"], [F.desc("fetched_at"), F.desc("capture_id"), "url"])
+    return latest.select("run_id", "listing_id", F.inline("fields"))
+
+
+def _history(bronze: DataFrame, site: SiteProfile) -> DataFrame:
+    """For each listing and field, the fingerprint that each run recorded."""
+    prints = [_fingerprint(F.col(name), field) for name, field in site.fields.items()]
+    by_field = F.explode(F.map_from_arrays(F.lit(list(site.fields)), F.array(*prints))).alias("field", "recorded")
+    values = latest_rows(bronze, ["listing_id", "run_id"]).select("listing_id", "run_id", by_field).dropna()
+    return values.groupBy("listing_id", "field").agg(F.collect_list(F.struct("run_id", "recorded")).alias("history"))
+
+
+def _with_known(fields: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the fingerprints ``known`` to be right: the page's own value, or for a gap those of earlier runs."""
+    earlier = F.filter("history", lambda recorded: recorded["run_id"] < F.col("run_id"))["recorded"]
+    known = F.when(F.col("value").isNull(), F.coalesce(earlier, F.array())).otherwise(F.array("value"))
+    return fields.join(history, ["listing_id", "field"], "left").withColumn("known", known).drop("history")
+
+
+def _proposals(
+    captures: DataFrame, history: DataFrame, site: SiteProfile, min_pages: int, min_share: float
+) -> list[Row]:
+    """``(field, selector)`` for elements that hold a known value, by their own classes and within their ancestor's."""
+    classed = {"paths": Selection("[class]", read="selector", every=True), "texts": Selection("[class]", every=True)}
+
+    def elements(name: str) -> Column:
+        prints = F.transform("texts", lambda text: _fingerprint(text, site.fields[name]))
+        return F.when(F.col(name) == "", F.arrays_zip("paths", prints.alias("found")))
+
+    pages = select_fields(loaded(captures), site.fields, also=classed)
+    fields = _latest(pages, site, {name: elements(name) for name in site.fields})
+    gaps = _with_known(fields.where("value IS NULL"), history)
+    paths = F.expr("filter(finds, find -> find.paths <> '' AND array_contains(known, find.found)).paths")
+    selectors = F.array_union(paths, F.transform(paths, lambda path: F.substring_index(path, " ", -1)))
+    counts = written(gaps.select("field", F.explode(selectors).alias("selector")).groupBy("field", "selector").count())
+    totals = counts.groupBy("field").agg(F.sum("count").alias("total"))
+    supported = (F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("total"))
+    return sorted(counts.join(totals, "field").where(supported).select("field", "selector").collect())
+
+
+def _readings(captures: DataFrame, history: DataFrame, site: SiteProfile, proposals: Sequence[Row]) -> DataFrame:
+    """For each page and field with proposals: what each of those ``finds`` there, as extraction would read it."""
+    columns = {selector: f"_read_{number}" for number, (_, selector) in enumerate(proposals)}
+
+    def finds(name: str) -> Column:
+        own = [selector for field, selector in proposals if field == name]
+        prints = F.transform(F.array(*map(columns.get, own)), lambda text: _fingerprint(text, site.fields[name]))
+        both = F.arrays_zip(F.lit(own).alias("selector"), prints.alias("found"))
+        return F.filter(both, lambda find: find["found"].isNotNull())
+
+    pages = select_fields(loaded(captures), site.fields, also={name: Selection(css) for css, name in columns.items()})
+    fields = _latest(pages, site, {name: finds(name) for name in sorted({name for name, _ in proposals})})
+    return _with_known(fields, history).selectExpr("field", "value IS NULL AS is_gap", "finds", "known")
+
+
+def _chosen(readings: DataFrame, min_confirmed: int, min_agreement: float) -> Iterator[tuple]:
+    """In each round, every field takes its most reliable selector for the gaps that are still open."""
+    empty_pages = dict(readings.where("is_gap").groupBy("field").count().collect())
+    least, rank = dict.fromkeys(empty_pages, min_agreement), 1
+    while True:
+        scores = (
+            readings.select("*", F.inline("finds"))
+            .withColumn("is_right", F.array_contains("known", F.col("found")))
+            .groupBy("field", "selector")
+            .agg(
+                F.count_if("is_gap").alias("recovered"),
+                F.expr("count_if(is_gap AND is_right) AS confirmed"),
+                F.count_if("is_right").alias("right"),
+                F.count_if(F.size("known") > 0).alias("checked"),
+            )
+            .where(F.col("confirmed") >= min_confirmed)
+            .collect()
+        )
+        scores.sort(key=lambda row: (row.right / (row.checked + _DOUBT), -len(row.selector), row.selector))
+        best = {row.field: row for row in scores if row.right >= least[row.field] * row.checked}
+        if not best:
+            return
+        for name, selector, recovered, confirmed, right, checked in best.values():
+            yield name, rank, selector, empty_pages[name], recovered, confirmed, right / checked
+            least[name] = max(least[name], _AGREEMENT_WITH_BEST * right / (checked + _DOUBT))
+            is_filled = (F.col("field") == name) & F.col("is_gap") & F.array_contains("finds.selector", selector)
+            readings = readings.where(~is_filled)
+        rank += 1
 
 
 def suggest_selectors(
@@ -69,44 +139,42 @@ def suggest_selectors(
     site: SiteProfile = PORTAL,
     min_confirmed: int = 2,
     min_agreement: float = 0.3,
+    min_share: float = 0.001,
 ) -> DataFrame:
-    """Class selectors that find a field on pages where the site's own selector finds nothing.
+    """Selectors to try for each field, by ``selector_rank``, on pages where the site's own finds nothing.
 
-    One row per run, field and selector, with the run's ``empty_pages`` for the field, the ``recovered_pages`` among
-    them on which the selector finds text, and the ``confirmed_pages`` on which that text is a value recorded for the
-    listing in an earlier run. ``agreement`` is the share of checkable finds that were right. Pages on which the field
-    is not empty are checked too, which exposes look-alikes such as a crossed-out old price.
+    Of the field's ``empty_pages``, a selector is the first to find text on ``recovered_pages``, and on
+    ``confirmed_pages`` that text is a value of the listing's earlier runs. So one element gives one suggestion.
+    ``agreement`` is the share of checkable finds that were right. Pages on which the field is not empty are checked
+    too, which exposes look-alikes such as a crossed-out old price.
+
+    A selector is considered if it has ``min_share`` of its field's proposals, which bounds their number.
     """
-    pages = checkpointed(_page_prints(captures, site))
-    gaps = checkpointed(_gaps(pages, bronze, site))
-    found = F.col("found")
-    candidates = checkpointed(
-        _finds(gaps)
-        .groupBy(*_SUGGESTION)
-        .agg(
-            F.count(found).alias("recovered_pages"),
-            F.count_if(F.array_contains("known", found)).alias("confirmed_pages"),
-            F.count_if(found.isNotNull() & (F.size("known") > 0)).alias("checked_gaps"),
-        )
-        .where((F.col("confirmed_pages") >= min_confirmed) & F.col("class").rlike(r"\A[\w-]+\z"))
-    )
-    agrees = found == F.col("fields")[F.col("field")]
-    agreement = (F.col("confirmed_pages") + F.count_if(agrees)) / (F.col("checked_gaps") + F.count(agrees))
-    verified = (
-        lookup(_finds(pages), candidates, ["run_id", "class"])
-        .groupBy(candidates.columns)
-        .agg(agreement.alias("agreement"))
-        .where(F.col("agreement") >= min_agreement)
-        .join(gaps.groupBy("run_id", "field").agg(F.count("*").alias("empty_pages")), ["run_id", "field"])
-    )
-    by_merit = Window.partitionBy("run_id", "field").orderBy(F.desc("confirmed_pages"), F.desc("agreement"), "class")
-    return verified.select(
-        "run_id",
-        "field",
-        F.row_number().over(by_merit).alias("suggestion_rank"),
-        F.concat(F.lit("."), "class").alias("selector"),
-        "empty_pages",
-        "recovered_pages",
-        "confirmed_pages",
-        "agreement",
-    )
+    history = written(_history(bronze, site))
+    suggestions = []
+    if proposals := _proposals(captures, history, site, min_confirmed, min_share):
+        readings = written(_readings(captures, history, site, proposals))
+        suggestions = list(_chosen(readings, max(min_confirmed, 1), min_agreement))
+    return captures.sparkSession.createDataFrame(suggestions, _SUGGESTIONS)
+
+
+def recover_fields(captures: DataFrame, suggestions: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """Replace ``html`` by the site's fields, filling empty ones by the suggestions; ``recovered`` names those."""
+    ranked = suggestions.orderBy("selector_rank").select("field", "selector").collect()
+    fallbacks = {
+        f"_{name}_suggested": replace(field, candidates=tuple(selector for own, selector in ranked if own == name))
+        for name, field in site.fields.items()
+    }
+    pages = select_fields(loaded(captures), {**site.fields, **fallbacks})
+    pairs = {name: (F.col(name), F.col(fallback)) for name, fallback in zip(site.fields, fallbacks)}
+    filled = {name: F.when(own == "", suggested).otherwise(own) for name, (own, suggested) in pairs.items()}
+    recovered = [F.when((own == "") & (suggested != ""), name) for name, (own, suggested) in pairs.items()]
+    return pages.withColumns({**filled, "recovered": F.array_compact(F.array(*recovered))}).drop(*fallbacks)
+
+
+def recovery_report(pages: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """For each run and field of recovered pages, how many values were ``empty_before`` and are ``empty_after``."""
+    is_empty = F.map_from_arrays(F.lit(list(site.fields)), F.array(*(F.col(name) == "" for name in site.fields)))
+    fields = pages.select("run_id", "recovered", F.explode(is_empty).alias("field", "is_empty"))
+    before = F.count_if(F.col("is_empty") | F.array_contains("recovered", F.col("field"))).alias("empty_before")
+    return fields.groupBy("run_id", "field").agg(before, F.count_if("is_empty").alias("empty_after"))

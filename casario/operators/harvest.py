@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from casario.functions.urls import link_kinds
 from casario.lineage import checkpointed
-from casario.operators.captures import attempts_per_page, latest_per_page, loaded, loaded_urls, thin_hot_pages
+from casario.operators.captures import (
+    attempts_per_page,
+    distinct_captures,
+    latest_per_page,
+    loaded,
+    loaded_urls,
+    thin_hot_pages,
+)
 from casario.operators.links import SEARCH, VISIT, explode_links
 from casario.operators.listings import extract, to_bronze
 from casario.operators.skew import first_per_key, lookup
@@ -49,6 +56,18 @@ def standing_listings(detail_captures: DataFrame, site: SiteProfile = PORTAL) ->
     return to_bronze(latest_per_page(extract(thin_hot_pages(detail_captures), site)), "run_id").drop(*MARKET)
 
 
+def standing_capture_ids(links: DataFrame, detail_captures: DataFrame) -> DataFrame:
+    """The links whose page loaded, each with the ``capture_id`` of its latest load. No HTML is shuffled."""
+    latest = latest_per_page(loaded(detail_captures).select(*PAGE, "fetched_at", "capture_id"))
+    return links.join(latest.drop("fetched_at"), list(PAGE))
+
+
+def chosen_listings(chosen: DataFrame, detail_captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """Bronze rows of only the ``chosen`` captures, with their search. Capture ids, unlike URLs, are never hot."""
+    pages = detail_captures.drop(*MARKET).join(chosen.select("capture_id", *MARKET), "capture_id")
+    return distinct_captures(to_bronze(extract(pages, site), "capture_id", "run_id")).drop("capture_id")
+
+
 def failed_links(links: DataFrame, detail_captures: DataFrame) -> DataFrame:
     """The links whose page never loaded in their run, with the ``reason`` and the attempts made."""
     tried = links.join(attempts_per_page(detail_captures), list(PAGE), "left").fillna(0, ["attempts", "failures"])

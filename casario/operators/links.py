@@ -60,12 +60,21 @@ def listing_links(pages: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     return explode_links(pages.select("run_id", "page_url", "links")).withColumns(link_kinds(F.col("url"), site))
 
 
-def priced_cards(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
-    """``(run_id, url, seen_at, card_price_eur)`` for every link on the latest loaded capture of each result page."""
+def priced_pages(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """The latest loaded capture of each result page, parsed and with the ``prices`` of its cards."""
     prices = {"prices": Selection(site.card, inner=site.card_price, every=True)}
-    cards = explode_links(latest_per_page(parse_result_pages(captures, site, also=prices)).drop("url"))
-    price = price_eur(F.get("prices", F.col("position")))
-    return cards.select("run_id", "url", F.col("fetched_at").alias("seen_at"), price.alias("card_price_eur"))
+    return latest_per_page(parse_result_pages(captures, site, also=prices).drop("hrefs"))
+
+
+def cards_of(pages: DataFrame, *also: str) -> DataFrame:
+    """``(run_id, url, seen_at, card_price_eur)`` and the columns in ``also``, for every link on the priced pages."""
+    price = price_eur(F.get("prices", F.col("position"))).alias("card_price_eur")
+    return explode_links(pages.drop("url")).select("run_id", "url", F.col("fetched_at").alias("seen_at"), price, *also)
+
+
+def priced_cards(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """The cards on the latest loaded capture of each result page."""
+    return cards_of(priced_pages(captures, site))
 
 
 def first_links(pages: DataFrame, count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from casario.functions.text import or_empty
 from casario.functions.urls import forward_slashes, listing_id
 from casario.operators.captures import loaded
 from casario.operators.html import select_fields, select_html
-from casario.schemas import BRONZE, MARKET
+from casario.schemas import BRONZE, MARKET, PAGE
 from casario.site import PORTAL, SiteProfile
 
 _SAVED_PATH = r"(?:\A|/)run_([^/]+)/([^/]+)/([^/]+)/([^/]+)/listings/([^/]+)\.html\z"
@@ -66,10 +66,27 @@ def page_energy(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     return with_energy_certificate(pages, site)
 
 
+def page_values(pages: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """Replace ``html`` by every field and feature."""
+    fields = select_fields(pages, {**site.fields, "feature_text": site.feature_text}, also=energy_notes(site))
+    return with_energy_certificate(with_features(fields, site), site)
+
+
 def extract(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     """The loaded captures with their identity and every field and feature in place of ``html``."""
-    pages = select_fields(loaded(captures), {**site.fields, "feature_text": site.feature_text}, also=energy_notes(site))
-    return with_identity(with_energy_certificate(with_features(pages, site), site))
+    return with_identity(page_values(loaded(captures), site))
+
+
+def extract_attempts(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
+    """A bronze row for every capture, with ``is_loaded``, so that one pass over the HTML also finds the failures."""
+    marked = captures.withColumn("is_loaded", F.col("html").isNotNull())
+    return to_bronze(with_identity(page_values(marked, site)), "capture_id", "run_id", "is_loaded")
+
+
+def split_attempts(attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bronze rows of the captures that loaded, and the captures that failed."""
+    failures = attempts.where("NOT is_loaded").withColumnRenamed("scraped_at", "fetched_at")
+    return attempts.where("is_loaded").drop("is_loaded"), failures.select("capture_id", *PAGE, "fetched_at", *MARKET)
 
 
 def to_bronze(rows: DataFrame, *leading: str) -> DataFrame:
@@ -96,7 +113,6 @@ def page_headings(pages: DataFrame) -> DataFrame:
     return select_html(pages, headings).withColumns({name: or_empty(name) for name in headings})
 
 
-def index_saved_pages(saved_pages: DataFrame) -> DataFrame:
-    """One row per saved listing file, with what its path and headings tell."""
-    files = page_headings(saved_listing_files(saved_pages))
-    return files.select("file_path", *_SAVED_PATH_PARTS, "title_tag", "h1_text", "url")
+def index_saved_pages(files: DataFrame) -> DataFrame:
+    """For each of the ``saved_listing_files``, what its path and headings tell."""
+    return page_headings(files).select("file_path", *_SAVED_PATH_PARTS, "title_tag", "h1_text", "url")

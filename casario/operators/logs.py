@@ -1,6 +1,6 @@
 """Crawler logs. One file may be huge, so lines are ordered in chunks and never file by file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.functions.text import captured
@@ -38,8 +38,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def log_sessions(records: DataFrame) -> DataFrame:
-    """One row per crawler session: its run, start-up and working time, errors, and whether it closed its file."""
+def _sessions(records: DataFrame) -> DataFrame:
     line_no, message = F.col("line_no"), F.col("message")
     is_start, is_opening, is_closing = map(message.startswith, (SESSION_START, FILE_OPENED, FILE_CLOSED))
     is_error = F.col("level") == "ERROR"
@@ -47,7 +46,7 @@ def log_sessions(records: DataFrame) -> DataFrame:
     markers = {"last_start": F.when(is_start, line_no), "last_opening": F.when(is_opening, line_no)}
     opening = F.when(is_opening, line_no)
     closing = F.when(is_closing & (F.col("last_opening") > F.col("session")), line_no)
-    sessions = (
+    return (
         with_nearest(events, ["log_path"], ["line_no"], F.floor(line_no / _CHUNK_LINES), markers)
         .withColumn("session", F.when(is_start, line_no).otherwise(F.col("last_start")))
         .dropna(subset="session")
@@ -60,9 +59,13 @@ def log_sessions(records: DataFrame) -> DataFrame:
             F.count_if(is_error).alias("errors"),
         )
     )
+
+
+def log_sessions(records: DataFrame) -> DataFrame:
+    """One row per crawler session: its run, start-up and working time, errors, and whether it closed its file."""
     started_at, opened_at, closed_at = map(F.col, ("started_at", "opened_at", "closed_at"))
     outcome = F.when(closed_at.isNotNull(), "closed").when(opened_at.isNotNull(), "unclosed").otherwise("not_opened")
-    return sessions.select(
+    return _sessions(records).select(
         "log_path",
         F.col("session").alias("line_no"),
         started_at,
@@ -72,3 +75,31 @@ def log_sessions(records: DataFrame) -> DataFrame:
         "errors",
         outcome.alias("outcome"),
     )
+
+
+def reconcile_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per ``path`` that a session opened or ``files(file_path, records)`` has, with what became of it.
+
+    Paths are compared with every run of slashes and backslashes as one slash. The latest session of a path counts.
+    """
+
+    def as_path(text: Column) -> Column:
+        return F.regexp_replace(text, r"[/\\]+", "/").alias("path")
+
+    named = F.trim(F.substr(F.substring_index("opening", "\n", 1), F.lit(len(FILE_OPENED) + 1)))
+    work = seconds_between(F.col("opened_at"), F.col("closed_at")).alias("work_s")
+    latest = F.max(F.struct("started_at", "log_path", "session", work)).alias("latest")
+    sessions = _sessions(records).dropna(subset="opening")
+    opened = sessions.groupBy(as_path(named)).agg(F.count("*").alias("sessions"), latest)
+    archived = files.groupBy(as_path(F.col("file_path"))).agg(F.sum("records").alias("records"))
+    paths = opened.join(archived, "path", "full").where("path <> ''").fillna(0, ["sessions"])
+    status = (
+        F.when(F.col("sessions") == 0, "unlogged")
+        .when(F.col("records").isNull(), "no_file")
+        .when(F.col("latest.work_s").isNull(), "unfinished")
+        .when(F.col("records") == 0, "empty")
+        .otherwise("complete")
+        .alias("status")
+    )
+    pace = F.try_divide("latest.work_s", "records").alias("seconds_per_record")
+    return paths.select("path", status, "sessions", "latest.started_at", "latest.work_s", "records", pace)

@@ -46,8 +46,8 @@ def latest_rows(bronze: DataFrame, keys: Sequence[str] = ("listing_id",)) -> Dat
     return first_per_key(with_numeric_id(bronze), keys, [F.desc("scraped_at")])
 
 
-def typed(bronze: DataFrame) -> DataFrame:
-    """Turn the raw text of each row into numbers, places and a date."""
+def typed(bronze: DataFrame, *also: str) -> DataFrame:
+    """Turn the raw text of each row into numbers, places and a date. The columns in ``also`` are kept."""
     parsed = {
         "title": cleaned("title"),
         "agency": cleaned("agency"),
@@ -60,7 +60,7 @@ def typed(bronze: DataFrame) -> DataFrame:
     }
     updated_on = values.latest_date(F.col("_month"), F.col("_day"), F.to_date("scraped_at"))
     rows = bronze.withColumns(parsed).withColumn("updated_on", updated_on)
-    return rows.selectExpr("run_id", "listing_id", *STATE_COLUMNS)
+    return rows.selectExpr("run_id", "listing_id", *STATE_COLUMNS, *also)
 
 
 def silver_listings(bronze: DataFrame) -> DataFrame:

@@ -5,15 +5,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.concurrency import side_by_side
-from casario.lineage import checkpointed, new_folder
+from casario.lineage import cached, checkpointed, new_folder
 from casario.operators import html, links, listings
-from casario.operators.captures import distinct_captures, failed
+from casario.operators.captures import distinct_captures
 from casario.plans.inputs import read_listing_pages
 from casario.site import ARTICLE_SITE, PORTAL, SiteProfile
 from casario.sources.files import read_saved_pages
 from casario.sources.run_folders import write_csv_runs, write_runs
-from casario.sources.tables import read_documents, read_table, spread
+from casario.sources.tables import only_runs, read_documents, read_table, spread
 
 
 def extract_listings(
@@ -29,12 +28,10 @@ def extract_listings(
     """
     output_dir = output_dir or new_folder(spark, "extract_listings")
     captures = read_table(spark, data_dir, "detail_pages", runs)
-    rows = listings.to_bronze(listings.extract(spread(captures), site), "capture_id", "run_id")
-    bronze, _ = side_by_side(
-        spark,
-        lambda: write_runs(distinct_captures(rows), f"{output_dir}/bronze", covering=captures),
-        lambda: write_runs(distinct_captures(failed(captures)), f"{output_dir}/rejects", covering=captures),
-    )
+    with cached(listings.extract_attempts(spread(captures), site)) as attempts:
+        rows, failures = map(distinct_captures, listings.split_attempts(attempts))
+        bronze = write_runs(rows, f"{output_dir}/bronze", covering=captures)
+        write_runs(failures, f"{output_dir}/rejects", covering=captures)
     return bronze
 
 
@@ -83,14 +80,18 @@ def other_site_links(spark: SparkSession, data_dir: str, site: SiteProfile = ART
 
 
 def index_saved_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
+    runs: Collection[str] | None = None,
 ) -> DataFrame:
     """Index saved listing files by their path, page title and heading.
 
     Reads the HTML files below ``files_dir``, or else the table ``saved_pages``. Writes ``index`` as CSV, per run.
     """
     output_dir = output_dir or new_folder(spark, "index_saved_pages")
-    files = read_saved_pages(spark, files_dir) if files_dir else read_documents(spark, data_dir, "saved_pages")
-    index = checkpointed(listings.index_saved_pages(files))
+    files = read_saved_pages(spark, files_dir, runs) if files_dir else read_documents(spark, data_dir, "saved_pages")
+    index = checkpointed(listings.index_saved_pages(only_runs(listings.saved_listing_files(files), runs)))
     write_csv_runs(index, f"{output_dir}/index")
     return index

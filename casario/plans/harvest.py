@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 from casario.concurrency import side_by_side
 from casario.lineage import checkpointed, new_folder, written
 from casario.operators import searches
-from casario.operators.harvest import links_with_context, standing_listings, unseen
+from casario.operators.harvest import (
+    chosen_listings,
+    links_with_context,
+    standing_capture_ids,
+    standing_listings,
+    unseen,
+)
 from casario.operators.links import visit_pages
 from casario.operators.listings import to_bronze
 from casario.operators.skew import lookup
-from casario.plans.inputs import read_result_pages, read_visits
+from casario.plans.inputs import read_harvest, read_result_pages, read_visits
 from casario.schemas import MARKET, PAGE, TABLES
 from casario.site import PORTAL, SiteProfile
 from casario.sources.files import read_config_files
 from casario.sources.folders import read_stored
-from casario.sources.run_folders import append_csv_runs, append_new, read_snapshots, write_runs, write_snapshots
-from casario.sources.tables import only_runs, read_documents, read_table
+from casario.sources.run_folders import append_csv_runs, append_new, read_snapshots, run_ids, write_csv_runs, write_runs
+from casario.sources.tables import only_runs, read_documents, read_table, spread
 from casario.sources.versions import write_version
 
 log = logging.getLogger(__name__)
@@ -37,9 +43,13 @@ def _read_profiles(spark: SparkSession, data_dir: str, config_dir: str | None) -
     return profiles
 
 
-def _report_totals(listings: DataFrame, runs: DataFrame) -> None:
+def _export(listings: DataFrame, path: str, runs: DataFrame) -> None:
+    """Write a snapshot for each run, if only a header, and log its total."""
     rows = listings.select(*PAGE).unionByName(runs.select("run_id"), allowMissingColumns=True)
-    for run_id, total in sorted(rows.groupBy("run_id").agg(F.count("url")).collect()):
+    totals = sorted(rows.groupBy("run_id").agg(F.count("url")).collect())
+    empty_runs = [run_id for run_id, total in totals if not total]
+    write_csv_runs(listings, path, only_runs(runs, empty_runs).select("run_id").distinct() if empty_runs else None)
+    for run_id, total in totals:
         log.info("Run %s: %d listings", run_id, total)
 
 
@@ -75,22 +85,16 @@ def harvest_run(
     targets = read_table(spark, data_dir, "search_targets", runs)
     own_runs = read_table(spark, data_dir, "crawl_runs", runs).select("run_id").union(targets.select("run_id"))
 
-    links, pages = side_by_side(
-        spark,
-        lambda: links_with_context(targets, read_visits(spark, data_dir, site, runs)),
-        lambda: checkpointed(standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)),
-    )
-    outcome = checkpointed(to_bronze(links.join(pages, list(PAGE), "left"), "run_id", "search_url"))
+    outcome = read_harvest(spark, data_dir, site, runs)
     has_page = F.col("scraped_at").isNotNull()
     listings = outcome.where(has_page).drop("search_url")
     rejects = outcome.where(~has_page).select(*PAGE, "search_url", *MARKET)
 
     side_by_side(
         spark,
-        lambda: write_snapshots(listings, f"{output_dir}/snapshots", own_runs),
+        lambda: _export(listings, f"{output_dir}/snapshots", own_runs),
         lambda: write_runs(rejects, f"{output_dir}/rejects", covering=own_runs),
     )
-    _report_totals(listings, own_runs)
     return listings
 
 
@@ -121,10 +125,9 @@ def harvest_from_config(
         profile_links,
         lambda: checkpointed(standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)),
     )
-    listings = checkpointed(to_bronze(lookup(links, pages, PAGE), "profile", "run_id"))
+    listings = written(to_bronze(lookup(links, pages, PAGE), "profile", "run_id"))
 
-    write_snapshots(listings, f"{output_dir}/profile_snapshots", own_runs)
-    _report_totals(listings, own_runs)
+    _export(listings, f"{output_dir}/profile_snapshots", own_runs)
     return listings
 
 
@@ -150,13 +153,9 @@ def resume_harvest(
     finished = written(only_runs(finished, runs).distinct())
 
     targets = read_table(spark, data_dir, "search_targets", runs)
-    open_captures = unseen(read_documents(spark, data_dir, "detail_pages", runs), finished)
-    links, pages = side_by_side(
-        spark,
-        lambda: links_with_context(targets, read_visits(spark, data_dir, site, runs)),
-        lambda: checkpointed(standing_listings(open_captures, site)),
-    )
-    listings = checkpointed(to_bronze(links.join(pages, list(PAGE)), "run_id"))
+    open_links = written(unseen(links_with_context(targets, read_visits(spark, data_dir, site, runs)), finished))
+    captures = read_table(spark, data_dir, "detail_pages", run_ids(open_links))
+    listings = written(chosen_listings(written(standing_capture_ids(open_links, captures)), spread(captures), site))
 
     append_csv_runs(listings, snapshots)
     append_new(finished.unionByName(listings.select(*PAGE)), seen_path, PAGE)

@@ -4,9 +4,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casario.lineage import checkpointed
-from casario.operators import links, silver
+from casario.concurrency import side_by_side
+from casario.lineage import cached, checkpointed, written
+from casario.operators import harvest, links, silver
 from casario.operators.captures import loaded
+from casario.operators.listings import to_bronze
+from casario.schemas import PAGE
 from casario.site import SiteProfile
 from casario.sources.tables import read_documents, read_table
 
@@ -31,6 +34,17 @@ def read_visits(
     return links.visit_pages(targets, checkpointed(read_result_pages(spark, data_dir, site, runs)), site)
 
 
+def read_harvest(
+    spark: SparkSession, data_dir: str, site: SiteProfile, runs: Collection[str] | None = None
+) -> DataFrame:
+    """A stored bronze row with its ``search_url`` for each run and link; ``scraped_at`` is null if it never loaded."""
+    targets = read_table(spark, data_dir, "search_targets", runs)
+    with cached(harvest.standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)) as pages:
+        visits, _ = side_by_side(spark, lambda: read_visits(spark, data_dir, site, runs), pages.count)
+        linked = harvest.links_with_context(targets, visits).join(pages, list(PAGE), "left")
+        return written(to_bronze(linked, "run_id", "search_url"))
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per run and listing."""
     return silver.silver_listings(read_table(spark, data_dir, "bronze_listings"))

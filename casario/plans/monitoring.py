@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casario.lineage import checkpointed
-from casario.operators import harvest, links, logs, monitoring, quality, searches
+from casario.operators import archive, harvest, links, logs, monitoring, quality, searches
 from casario.plans.inputs import read_visits
 from casario.site import PORTAL, SiteProfile
 from casario.sources.tables import read_documents, read_table
@@ -76,3 +76,9 @@ def parse_scraper_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawler sessions in the logs: how long they took, their errors, and whether they finished."""
     return logs.log_sessions(parse_scraper_logs(spark, data_dir))
+
+
+def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged sessions beside the archived CSV files, to find lost, unfinished and unlogged snapshots."""
+    files = archive.audit_layouts(read_documents(spark, data_dir, "bronze_files"))
+    return logs.reconcile_files(parse_scraper_logs(spark, data_dir), files)

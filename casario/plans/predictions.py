@@ -1,18 +1,22 @@
 """Jobs that learn from the listings. Those with held-out rows log how well they did on them."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casario.lineage import checkpointed, new_folder
+from casario.lineage import checkpointed, new_folder, written
 from casario.models import delisting, dwelling_types, prices, recrawl, segments, selectors
 from casario.models.evaluation import probability_scores, with_held_out
-from casario.operators.captures import loaded
+from casario.operators.skew import first_per_key
 from casario.plans.inputs import read_latest, read_silver
+from casario.schemas import PAGE
 from casario.site import PORTAL, SiteProfile
-from casario.sources.tables import last_run_id, read_documents, read_table
-from casario.sources.versions import next_version
+from casario.sources.folders import exists
+from casario.sources.run_folders import write_runs
+from casario.sources.tables import read_documents, read_table, spread, table_path
+from casario.sources.versions import next_version, write_version
 
 log = logging.getLogger(__name__)
 
@@ -60,16 +64,44 @@ def market_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     return segments.market_segments(read_latest(spark, data_dir), count)
 
 
+def _listing_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``detail_pages``, and ``redesigned_pages`` if there is such a table, with the table's name as ``source``."""
+    is_redesigned = exists(spark, table_path(data_dir, "redesigned_pages"))
+    names = ["detail_pages", "redesigned_pages"] if is_redesigned else ["detail_pages"]
+    tables = (read_table(spark, data_dir, name).withColumn("source", F.lit(name)) for name in names)
+    return spread(reduce(DataFrame.unionByName, tables))
+
+
 def suggest_selectors(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:
     """Replacement selectors for fields that went empty, ready to be added to the site profile."""
-    captures, bronze = read_documents(spark, data_dir, "detail_pages"), read_table(spark, data_dir, "bronze_listings")
-    return selectors.suggest_selectors(captures, bronze, site)
+    bronze = read_table(spark, data_dir, "bronze_listings")
+    return selectors.suggest_selectors(_listing_captures(spark, data_dir), bronze, site)
+
+
+def recover_after_redesign(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: SiteProfile = PORTAL
+) -> DataFrame:
+    """Win back the fields that a redesign emptied, by reading the stored pages again with the suggested selectors.
+
+    Writes a new version of ``selectors`` and, per run, the latest capture of each page to ``repaired``. Logs for each
+    run and field how many values were empty before and after.
+    """
+    output_dir = output_dir or new_folder(spark, "recover_after_redesign")
+    suggestions = write_version(suggest_selectors(spark, data_dir, site).coalesce(1), f"{output_dir}/selectors")
+    pages = selectors.recover_fields(_listing_captures(spark, data_dir), suggestions, site)
+    latest = first_per_key(pages, [*PAGE, "source"], [F.desc("fetched_at"), F.desc("capture_id")])
+    latest = written(latest.select("source", *PAGE, "capture_id", *site.fields, "recovered"))
+    repaired = latest.withColumn("recovered", F.size("recovered"))
+    write_runs(repaired, f"{output_dir}/repaired")
+    for gaps in sorted(selectors.recovery_report(latest, site).collect()):
+        log.info("Run %s, field %s: %d values empty before, %d after", *gaps)
+    return repaired
 
 
 def recrawl_schedule(
-    spark: SparkSession, data_dir: str, budget_share: float = 0.25, site: SiteProfile = PORTAL
+    spark: SparkSession, data_dir: str, budget_share: float = 0.25, days_ahead: float = 7.0, site: SiteProfile = PORTAL
 ) -> DataFrame:
-    """The listings linked in the last captured run, ordered to catch the most changes within a fetch budget."""
-    last_run = last_run_id(loaded(read_table(spark, data_dir, "result_pages")))
-    offers = recrawl.listings_on_offer(read_documents(spark, data_dir, "result_pages", [last_run]), site)
-    return recrawl.recrawl_schedule(offers, recrawl.change_rates(read_silver(spark, data_dir)), budget_share)
+    """The listings on offer, ordered so that the next run catches the most changes within a fetch budget."""
+    sightings = recrawl.card_sightings(read_documents(spark, data_dir, "result_pages"), site)
+    rates = recrawl.change_rates(read_silver(spark, data_dir), sightings)
+    return recrawl.recrawl_schedule(rates, budget_share, days_ahead)

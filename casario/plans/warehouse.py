@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.concurrency import side_by_side
-from casario.lineage import checkpointed, new_folder
-from casario.operators import archive, history, listings, quality, silver
+from casario.functions.urls import folder_run_id
+from casario.lineage import checkpointed, new_folder, written
+from casario.operators import archive, backfill, history, listings, quality, silver
 from casario.operators.captures import loaded
 from casario.operators.skew import first_per_key
-from casario.plans.inputs import read_latest, read_silver
+from casario.plans.inputs import read_harvest, read_latest, read_silver
 from casario.schemas import RUN_BRONZE
 from casario.site import PORTAL, SiteProfile
-from casario.sources.keyed_table import KeyedTable
+from casario.sources.keyed_table import KeyedTable, bucket_of
 from casario.sources.run_folders import write_runs
 from casario.sources.tables import only_runs, read_documents, read_table, table_path
 
@@ -65,7 +66,7 @@ def current_listings(
     """
     path = f"{output_dir or new_folder(spark, 'current_listings')}/current_listings"
     incoming = history.listing_states(read_table(spark, data_dir, "bronze_listings", runs))
-    table = KeyedTable(spark, path, incoming.schema, ["listing_id"])
+    table = KeyedTable(spark, path, incoming.schema, ["listing_id"], bucket_of("listing_id"))
     table.upsert(incoming if table.is_new() else history.merge_states(table.read(), incoming))
     return history.summarise_states(table.read())
 
@@ -80,7 +81,7 @@ def price_history(
     path = f"{output_dir or new_folder(spark, 'price_history')}/price_history"
     incoming = silver.silver_listings(read_table(spark, data_dir, "bronze_listings", runs))
     versions = history.price_versions(incoming)
-    table = KeyedTable(spark, path, versions.schema, ["listing_id", "version"])
+    table = KeyedTable(spark, path, versions.schema, ["listing_id", "version"], bucket_of("listing_id"))
     if table.is_new():
         table.replace(versions)
     else:
@@ -103,7 +104,7 @@ def merge_new_captures(
     and never replace what is known.
     """
     output_dir = output_dir or new_folder(spark, "merge_new_captures")
-    table = KeyedTable(spark, f"{output_dir}/listings", RUN_BRONZE, ["listing_id"])
+    table = KeyedTable(spark, f"{output_dir}/listings", RUN_BRONZE, ["listing_id"], bucket_of("listing_id"))
     if table.is_new():
         table.replace(silver.latest_rows(read_table(spark, data_dir, "bronze_listings")))
     stored = table.read()
@@ -118,6 +119,46 @@ def merge_new_captures(
     return changes.unionByName(kept)
 
 
+def backfill_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Collection[str] | None = None,
+    site: SiteProfile = PORTAL,
+) -> DataFrame:
+    """Migrate saved files, CSV snapshots, bronze rows and fresh captures into one typed row per run and listing.
+
+    Writes ``history``, and to ``quarantine`` the faulty CSV records and rows without a usable id or run. Both have one
+    folder per run, and only those of the processed runs are replaced. Logs what became of each source's rows.
+    """
+    output_dir = output_dir or new_folder(spark, "backfill_history")
+    saved = only_runs(listings.saved_listing_files(read_documents(spark, data_dir, "saved_pages")), runs)
+    files = read_documents(spark, data_dir, "bronze_files").withColumn("run_id", folder_run_id("file_path"))
+    harvested, records = side_by_side(
+        spark,
+        lambda: read_harvest(spark, data_dir, site, runs),
+        lambda: written(archive.read_records(only_runs(files, runs))),
+    )
+    sources = {
+        "bronze": read_table(spark, data_dir, "bronze_listings", runs),
+        "captured": harvested.dropna(subset="scraped_at"),
+        "csv": archive.accepted(records),
+        "saved": backfill.saved_rows(saved, read_table(spark, data_dir, "crawl_runs"), site),
+    }
+    gathered = written(backfill.gather(sources))
+    kept, quarantined = written(backfill.history(gathered)), backfill.quarantine(gathered, archive.rejected(records))
+    own_runs = gathered.select("run_id").union(records.select("run_id"))
+    *_, totals = side_by_side(
+        spark,
+        lambda: write_runs(kept, f"{output_dir}/history", covering=own_runs),
+        lambda: write_runs(quarantined, f"{output_dir}/quarantine", covering=own_runs),
+        backfill.source_totals(gathered, kept, quarantined).collect,
+    )
+    for total in sorted(totals):
+        log.info("Source %s: %d rows kept, %d superseded, %d quarantined", *total)
+    return kept
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals, departures and price changes between consecutive snapshots of each market."""
     return history.snapshot_diff(read_silver(spark, data_dir))

@@ -66,3 +66,4 @@ TABLES = {
     "scraper_logs": _record(log_path=_TEXT, line_no=_LONG, line=_TEXT),
     "pages": _record(page_id=_LONG, url=_TEXT, html=_TEXT),
 }
+TABLES["redesigned_pages"] = TABLES["detail_pages"]

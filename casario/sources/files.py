@@ -1,11 +1,15 @@
 """Folders of whole text files, read into the same shapes as the input tables."""
 
-from urllib.parse import unquote
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.sources.listing import empty_files
+from casario.sources.tables import file_stream
+
 _SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
 
@@ -17,20 +21,30 @@ def _as_text(files: DataFrame) -> DataFrame:
     return files.select(_file_path(), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
 
 
-def read_text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+def read_empty_files(
+    spark: SparkSession, folder: str, name_pattern: str, runs: Collection[str] | None = None
+) -> DataFrame:
+    """``(file_path, content)`` of the files of zero bytes, to which Spark's readers give no row."""
+    return empty_files(spark, folder, name_pattern, runs).selectExpr("path AS file_path", "'' AS content")
+
+
+def read_text_files(
+    spark: SparkSession, folder: str, name_pattern: str, runs: Collection[str] | None = None
+) -> DataFrame:
     """``(file_path, content)`` of every UTF-8 file below the folder whose name fits the pattern.
 
-    Spark lists empty files but gives them no row, so their rows come from the listing that it already holds.
+    With ``runs``, only files inside their folders ``run_<id>`` are opened.
     """
     scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(folder)
-    listing = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, scan.inputFiles()), pa.string())}))
-    empty = listing.select(_file_path()).join(scan.select(_file_path()), "file_path", "left_anti")
-    return _as_text(scan).unionByName(empty.withColumn("content", F.lit("")))
+    if runs is not None:
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        scan = scan.where(reduce(or_, (path.contains(f"/run_{run}/") for run in runs), F.lit(False)))
+    return _as_text(scan).unionByName(read_empty_files(spark, folder, name_pattern, runs))
 
 
-def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_saved_pages(spark: SparkSession, folder: str, runs: Collection[str] | None = None) -> DataFrame:
     """A tree of HTML files in the shape of ``saved_pages``. Files do not record their URL, so it is null."""
-    files = read_text_files(spark, folder, "*.html")
+    files = read_text_files(spark, folder, "*.html", runs)
     return files.select("file_path", F.lit(None).cast("string").alias("url"), F.col("content").alias("html"))
 
 
@@ -40,10 +54,9 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """CSV snapshots as they are moved into the run folders. Spark passes over files of zero bytes."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """CSV snapshots as they are moved into the run folders. One of zero bytes starts a batch but has no row in it."""
+    reader = file_stream(spark, files_per_batch).format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     return _as_text(reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder))
 
 

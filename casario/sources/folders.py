@@ -1,5 +1,7 @@
 """Questions about folders, asked through Hadoop so that they work on every file system that Spark can read."""
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +26,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The store that holds a path, as ``scheme://host``, and the absolute path within it."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
+
+
+def empty_files_below(spark: SparkSession, path: str, is_wanted: Callable[[str, bool], bool]) -> Iterator[str]:
+    """The absolute paths of empty files, following only entries for whose name and kind ``is_wanted`` holds."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        if status.isDirectory() and is_wanted(status.getPath().getName(), True):
+            yield from empty_files_below(spark, status.getPath().toString(), is_wanted)
+        elif status.isFile() and not status.getLen() and is_wanted(status.getPath().getName(), False):
+            yield status.getPath().toUri().getPath()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = [F.expr(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`") for field in schema]

@@ -1,8 +1,10 @@
 """Upserts on plain Parquet folders, for sessions without a table format such as Delta or Iceberg."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +12,38 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from casario.lineage import checkpointed
 from casario.operators.skew import first_per_key
-from casario.sources.folders import no_rows
+from casario.sources.folders import child_names, no_rows
 from casario.sources.versions import finished_versions, write_version
 
-_FULL, _CHANGES = "-full", "-changes"
+_FULL, _TIER = "-full", "-tier"
+
+
+def bucket_of(key: str, buckets: int = 32) -> Column:
+    """A ``part`` for tables that are not divided by run. A table must keep its number of buckets."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+class Written(NamedTuple):
+    """The ``rows`` of one write as they are stored, and the names of the ``parts`` that they fall into."""
+
+    rows: DataFrame
+    parts: list[str]
+
+
+class _Layer(NamedTuple):
+    folder: str
+    tier: float
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key and one writer at a time.
+    """A table with one row per key and one writer at a time, divided by ``part``, an expression over the keys.
 
-    Every write is a new version, holding either the full table or changes to it. A write that is cut short therefore
-    leaves the table as it was, and a DataFrame from ``read`` stays valid while the table moves on. An upsert costs as
-    much as its own rows; after ``max_changes`` of them the table is written in full again. Versions before the last
-    full one are no longer read.
+    Every write is a new version with a folder for each part that it touches. A write that is cut short therefore
+    leaves the table as it was, and a DataFrame from ``read`` stays valid while the table moves on.
+
+    Changes are of tier 0. Once a part has ``max_changes`` versions of one tier, they are merged into one of the next,
+    and are no longer read. So other parts are never rewritten, and a row only a logarithmic number of times.
 
     Of the rows upserted for a key, the first in the order ``precedence`` stands, and among equals the last written.
     """
@@ -32,32 +52,26 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
+    part: Column
     precedence: Sequence[Column | str] = ()
     max_changes: int = 16
+    _parts_of_version: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if nothing was written yet."""
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("_removed", BooleanType())]))
-        parts = [reader.parquet(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(self._versions())]
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(parts) > 1:
-            rows = first_per_key(rows, self.keys, [*self.precedence, "_age"]).where("_removed IS NULL")
-        return self._columns(rows)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only some parts of it; empty if nothing was written yet."""
+        return self._columns(self._merged(self._layers(parts).values()).where("_removed IS NULL"))
 
     def is_new(self) -> bool:
         """Whether nothing was written yet."""
-        return not self._versions()
+        return not any(finished_versions(self.spark, self.path))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the table's whole content, and return them as stored."""
-        return write_version(self._columns(rows), self.path, *self.partition_by, suffix=_FULL)
+    def replace(self, rows: DataFrame) -> Written:
+        """Make these rows the table's whole content."""
+        return self._write(self._columns(rows), _FULL)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or overwrite rows with distinct keys, and return them as stored."""
-        return self.replace(rows) if self.is_new() else self._write_changes(self._columns(rows))
+    def upsert(self, rows: DataFrame) -> Written:
+        """Insert or overwrite rows with distinct keys."""
+        return self._write_changes(self._columns(rows))
 
     def exchange(self, outdated: DataFrame, fresh: DataFrame) -> None:
         """Put ``fresh`` rows in the place of ``outdated`` stored ones, writing only the difference between the two.
@@ -71,16 +85,42 @@ class KeyedTable:
     def _columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
 
-    def _versions(self) -> list[str]:
-        versions = []
-        for folder in finished_versions(self.spark, self.path):
-            versions.append(folder)
-            if folder.endswith(_FULL):
+    def _parts(self, version: str) -> list[str]:
+        if version not in self._parts_of_version:
+            names = child_names(self.spark, version)
+            self._parts_of_version[version] = [name for name in names if name.startswith("part=")]
+        return self._parts_of_version[version]
+
+    def _layers(self, parts: Collection[str] | None) -> dict[str, list[_Layer]]:
+        """The folders of each part that no later merge or full version has superseded, newest first."""
+        layers = defaultdict(list)
+        for version in finished_versions(self.spark, self.path):
+            tier = float("inf" if version.endswith(_FULL) else version.rpartition(_TIER)[2])
+            for part in self._parts(version):
+                if (parts is None or part in parts) and all(tier >= later.tier for later in layers[part]):
+                    layers[part].append(_Layer(f"{version}/{part}", tier))
+            if version.endswith(_FULL):
                 break
-        return versions
-
-    def _write_changes(self, changes: DataFrame) -> DataFrame:
-        stored = write_version(changes, self.path, *self.partition_by, suffix=_CHANGES)
-        if len(self._versions()) > self.max_changes:
-            self.replace(self.read())
-        return stored
+        return layers
+
+    def _merged(self, parts: Collection[Sequence[_Layer]]) -> DataFrame:
+        """The standing row or removal mark of each key. Parts with a single layer are not shuffled."""
+        schema = StructType([*self.schema, StructField("_removed", BooleanType())])
+        found = [no_rows(self.spark, schema)]
+        if settled := [layers[0].folder for layers in parts if len(layers) == 1]:
+            found.append(self.spark.read.schema(schema).parquet(*settled))
+        if layered := [layer.folder for layers in parts if len(layers) > 1 for layer in layers]:
+            rows = self.spark.read.schema(schema).parquet(*layered).withColumn("_file", F.col("_metadata.file_path"))
+            found.append(first_per_key(rows, self.keys, [*self.precedence, F.desc("_file")]).drop("_file"))
+        return reduce(DataFrame.unionByName, found)
+
+    def _write(self, rows: DataFrame, suffix: str) -> Written:
+        stored = write_version(rows.withColumn("part", self.part), self.path, "part", suffix=suffix)
+        return Written(self._columns(stored), self._parts(next(finished_versions(self.spark, self.path))))
+
+    def _write_changes(self, changes: DataFrame, tier: int = 0) -> Written:
+        written = self._write(changes, f"{_TIER}{tier}")
+        alike = ([one for one in layers if one.tier <= tier] for layers in self._layers(written.parts).values())
+        if crowded := [layers for layers in alike if len(layers) >= self.max_changes]:
+            self._write_changes(self._merged(crowded), tier + 1)
+        return written

@@ -30,8 +30,13 @@ def run_ids(rows: DataFrame) -> set[str]:
     return {row.run_id for row in rows.select("run_id").distinct().collect()}
 
 
+def _by_run(rows: DataFrame) -> DataFrameWriter:
+    """A writer that gathers each run into few files, and still splits a large run among many tasks."""
+    return rows.hint("rebalance", "run_id").write.partitionBy("run_id")
+
+
 def _run_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy("run_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return _by_run(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def run_folders(spark: SparkSession, path: str) -> Mapping[str, str]:
@@ -67,7 +72,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     if exists(rows.sparkSession, path):
         stored = in_runs(read_stored(rows.sparkSession, path, rows.schema), run_ids(rows))
         rows = rows.join(stored, list(keys), "left_anti")
-    rows.write.partitionBy("run_id").mode("append").parquet(path)
+    _by_run(rows).mode("append").parquet(path)
 
 
 def write_csv_runs(rows: DataFrame, path: str, empty_runs: DataFrame | None = None) -> None:
@@ -83,7 +88,7 @@ def write_csv_runs(rows: DataFrame, path: str, empty_runs: DataFrame | None = No
 
 def append_csv_runs(rows: DataFrame, path: str) -> None:
     """Add the rows to the CSV folders of their runs as new files."""
-    rows.write.partitionBy("run_id").options(**_CSV_OPTIONS).csv(path, mode="append", header=True, emptyValue="")
+    _by_run(rows).options(**_CSV_OPTIONS).csv(path, mode="append", header=True, emptyValue="")
 
 
 def write_snapshots(listings: DataFrame, path: str, runs: DataFrame) -> None:

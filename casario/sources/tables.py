@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from casario.schemas import TABLES
 
@@ -43,16 +44,13 @@ def read_documents(spark: SparkSession, data_dir: str, name: str, runs: Collecti
     return spread(read_table(spark, data_dir, name, runs))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes up every new file. By default Spark ignores those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "1000000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of an input table as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only if the path is a pattern; the braces make it one.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
-def stream_documents(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a table of pages or files for parsing, spread over all cores if its batches will be small."""
-    splits = files_per_batch or read_table(spark, data_dir, name).rdd.getNumPartitions()
-    return spread(stream_table(spark, data_dir, name, files_per_batch), splits)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))

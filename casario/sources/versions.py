@@ -28,6 +28,7 @@ def finished_versions(spark: SparkSession, path: str) -> Iterator[str]:
 def write_version(rows: DataFrame, path: str, *partition_by: str, suffix: str = "") -> DataFrame:
     """Store the rows as Parquet in the next numbered folder, and return them as stored."""
     folder = next_version(rows.sparkSession, path) + suffix
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = gathered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).parquet(folder)
     return read_stored(rows.sparkSession, folder, rows.schema)

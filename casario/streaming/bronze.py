@@ -9,9 +9,9 @@ from casario.operators.history import price_changes
 from casario.operators.silver import latest_rows, with_numeric_id
 from casario.schemas import RUN_BRONZE
 from casario.sources.archive_store import ArchiveStore
-from casario.sources.files import stream_csv_files
-from casario.sources.keyed_table import KeyedTable
-from casario.sources.tables import stream_documents, stream_table
+from casario.sources.files import read_empty_files, stream_csv_files
+from casario.sources.keyed_table import KeyedTable, bucket_of
+from casario.sources.tables import spread, stream_table
 from casario.streaming.runner import CATCH_UP, Pace, derive_from_facts, run_stream
 
 
@@ -20,7 +20,8 @@ def stream_current_listings(
 ) -> DataFrame:
     """Keep each listing's latest raw row in ``listings``. A row that arrives late never replaces a newer one."""
     output_dir = output_dir or new_folder(spark, "stream_current_listings")
-    table = KeyedTable(spark, f"{output_dir}/listings", RUN_BRONZE, ["listing_id"], precedence=[F.desc("scraped_at")])
+    newest = [F.desc("scraped_at")]
+    table = KeyedTable(spark, f"{output_dir}/listings", RUN_BRONZE, ["listing_id"], bucket_of("listing_id"), newest)
     rows = stream_table(spark, data_dir, "bronze_listings", pace.files_per_batch)
     run_stream(rows, lambda batch: table.upsert(latest_rows(batch)), output_dir, pace)
     return table.read()
@@ -36,9 +37,10 @@ def stream_price_changes(
     output_dir = output_dir or new_folder(spark, "stream_price_changes")
     rows = with_numeric_id(stream_table(spark, data_dir, "bronze_listings", pace.files_per_batch))
     priced = rows.select("listing_id", "scraped_at", "run_id", price_eur("price").alias("price_eur")).dropna()
-    prices = KeyedTable(spark, f"{output_dir}/prices", priced.schema, ["listing_id", "scraped_at"])
+    bucket = bucket_of("listing_id")
+    prices = KeyedTable(spark, f"{output_dir}/prices", priced.schema, ["listing_id", "scraped_at"], bucket)
     alert_schema = price_changes(prices.read()).schema
-    alerts = KeyedTable(spark, f"{output_dir}/alerts", alert_schema, ["listing_id", "changed_at"])
+    alerts = KeyedTable(spark, f"{output_dir}/alerts", alert_schema, ["listing_id", "changed_at"], bucket)
     store = derive_from_facts(prices, alerts, ["listing_id"], price_changes)
     run_stream(priced, lambda batch: store(batch.distinct()), output_dir, pace)
     return alerts.read()
@@ -57,9 +59,13 @@ def stream_archive_ingest(
     ``load_bronze_archive``.
     """
     store = ArchiveStore(spark, output_dir or new_folder(spark, "stream_archive_ingest"))
+
+    def ingest(files: DataFrame) -> None:
+        store.ingest(files.unionByName(read_empty_files(spark, files_dir, "*.csv")) if files_dir else spread(files))
+
     if files_dir:
-        files = stream_csv_files(spark, files_dir, pace.files_per_batch)
+        arriving = stream_csv_files(spark, files_dir, pace.files_per_batch)
     else:
-        files = stream_documents(spark, data_dir, "bronze_files", pace.files_per_batch)
-    run_stream(files, store.ingest, store.path, pace)
+        arriving = stream_table(spark, data_dir, "bronze_files", pace.files_per_batch)
+    run_stream(arriving, ingest, store.path, pace)
     return store.ledger()

@@ -7,33 +7,29 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from casario.functions.times import as_instant, as_local_time
-from casario.lineage import new_folder
-from casario.operators.captures import distinct_captures, failed, loaded, outcomes
+from casario.lineage import cached, new_folder
+from casario.operators.captures import distinct_captures, loaded, outcomes
 from casario.operators.html import select_fields
 from casario.operators.links import explode_links, parse_result_pages
-from casario.operators.listings import extract, to_bronze
+from casario.operators.listings import extract_attempts, split_attempts
 from casario.operators.monitoring import CITY_CRAWL, crawl_sessions, link_latency
 from casario.operators.skew import first_per_key
 from casario.schemas import CAPTURE_BRONZE, PAGE
 from casario.site import PORTAL, SiteProfile
 from casario.sources.keyed_table import KeyedTable
 from casario.sources.run_folders import append_new
-from casario.sources.tables import stream_documents, stream_table
-from casario.streaming.runner import CATCH_UP, Pace, derive_from_facts, run_stream
-
-_BY_RUN = ("run_id",)
+from casario.sources.tables import spread, stream_table
+from casario.streaming.runner import CATCH_UP, Pace, derive_from_facts, run_stream, stream_documents
 
 
 def _link_sightings(spark: SparkSession, data_dir: str, pace: Pace, site: SiteProfile) -> DataFrame:
-    pages = parse_result_pages(stream_documents(spark, data_dir, "result_pages", pace.files_per_batch), site)
+    pages = parse_result_pages(stream_documents(spark, data_dir, "result_pages", pace), site)
     return explode_links(pages.withColumnRenamed("url", "page_url"))
 
 
-def _per_period(captures: DataFrame, keys: Sequence[str], length: str, max_lateness: str | None) -> GroupedData:
-    """The distinct captures, grouped by ``keys`` and ``window``. Without ``max_lateness`` no state is ever dropped."""
+def _per_period(captures: DataFrame, keys: Sequence[str], length: str) -> GroupedData:
+    """The distinct captures, grouped by ``keys`` and ``window``."""
     timed = captures.withColumn("event_time", as_instant(F.col("fetched_at")))
-    if max_lateness:
-        timed = timed.withWatermark("event_time", max_lateness)
     return timed.dropDuplicates(["capture_id", "event_time"]).groupBy(*keys, F.window("event_time", length))
 
 
@@ -46,13 +42,15 @@ def stream_listings(
     """
     output_dir = output_dir or new_folder(spark, "stream_listings")
     earliest = ("scraped_at", "capture_id")
-    table = KeyedTable(spark, f"{output_dir}/bronze", CAPTURE_BRONZE, PAGE, _BY_RUN, precedence=earliest)
+    table = KeyedTable(spark, f"{output_dir}/bronze", CAPTURE_BRONZE, PAGE, F.col("run_id"), precedence=earliest)
 
     def store(captures: DataFrame) -> None:
-        table.upsert(first_per_key(to_bronze(extract(captures, site), "capture_id", "run_id"), PAGE, earliest))
-        append_new(distinct_captures(failed(captures)), f"{output_dir}/rejects", ["capture_id"])
+        with cached(extract_attempts(spread(captures), site)) as attempts:
+            listings, failures = split_attempts(attempts)
+            table.upsert(first_per_key(listings, PAGE, earliest))
+            append_new(distinct_captures(failures), f"{output_dir}/rejects", ["capture_id"])
 
-    run_stream(stream_documents(spark, data_dir, "detail_pages", pace.files_per_batch), store, output_dir, pace)
+    run_stream(stream_table(spark, data_dir, "detail_pages", pace.files_per_batch), store, output_dir, pace)
     return table.read().drop("capture_id")
 
 
@@ -68,7 +66,7 @@ def stream_new_links(
         .agg(F.min(sighting).alias("first"))
         .select(*PAGE, "first.first_seen_at", "first.page_url")
     )
-    queue = KeyedTable(spark, f"{output_dir}/link_queue", links.schema, PAGE, _BY_RUN)
+    queue = KeyedTable(spark, f"{output_dir}/link_queue", links.schema, PAGE, F.col("run_id"))
     run_stream(links, queue.upsert, output_dir, pace)
     return queue.read()
 
@@ -79,14 +77,13 @@ def stream_capture_health(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     site: SiteProfile = PORTAL,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Watch a crawl in ``capture_health``: loads, failures and pages without a price, per run and ten minutes."""
     output_dir = output_dir or new_folder(spark, "stream_capture_health")
-    captures = stream_documents(spark, data_dir, "detail_pages", pace.files_per_batch)
+    captures = stream_documents(spark, data_dir, "detail_pages", pace)
     pages = select_fields(captures.withColumn("is_failed", F.col("html").isNull()), {"price": site.fields["price"]})
     counts = (
-        _per_period(pages, ["run_id"], "10 minutes", max_lateness)
+        _per_period(pages, ["run_id"], "10 minutes")
         .agg(
             F.count("*").alias("captures"),
             F.count_if("is_failed").alias("failed"),
@@ -95,7 +92,9 @@ def stream_capture_health(
         .select("run_id", as_local_time(F.col("window.start")).alias("period_start"), "captures", "failed", "no_price")
         .withColumn("failure_rate", F.col("failed") / F.col("captures"))
     )
-    table = KeyedTable(spark, f"{output_dir}/capture_health", counts.schema, ["run_id", "period_start"])
+    table = KeyedTable(
+        spark, f"{output_dir}/capture_health", counts.schema, ["run_id", "period_start"], F.col("run_id")
+    )
     run_stream(counts, table.upsert, output_dir, pace)
     return table.read()
 
@@ -106,7 +105,6 @@ def stream_crawl_sessions(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     pause_seconds: int = 300,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Keep ``sessions``, the bursts of page loads in each run and city between longer pauses.
 
@@ -115,15 +113,16 @@ def stream_crawl_sessions(
     """
     output_dir = output_dir or new_folder(spark, "stream_crawl_sessions")
     captures = outcomes(stream_table(spark, data_dir, "detail_pages", pace.files_per_batch))
-    counts = _per_period(captures, CITY_CRAWL, f"{pause_seconds} seconds", max_lateness).agg(
+    counts = _per_period(captures, CITY_CRAWL, f"{pause_seconds} seconds").agg(
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("ended_at"),
         F.count("*").alias("captures"),
         F.count_if(~F.col("is_loaded")).alias("failed"),
     )
     derive = partial(crawl_sessions, pause_seconds=pause_seconds)
-    slots = KeyedTable(spark, f"{output_dir}/slots", counts.schema, [*CITY_CRAWL, "window"])
-    sessions = KeyedTable(spark, f"{output_dir}/sessions", derive(slots.read()).schema, [*CITY_CRAWL, "started_at"])
+    slots = KeyedTable(spark, f"{output_dir}/slots", counts.schema, [*CITY_CRAWL, "window"], F.col("run_id"))
+    schema = derive(slots.read()).schema
+    sessions = KeyedTable(spark, f"{output_dir}/sessions", schema, [*CITY_CRAWL, "started_at"], slots.part)
     run_stream(counts, derive_from_facts(slots, sessions, CITY_CRAWL, derive), output_dir, pace)
     return sessions.read()
 
@@ -148,8 +147,8 @@ def stream_link_latency(
         loads.select(*PAGE, "fetched_at", F.lit(True).alias("is_load"))
     )
     derive = partial(link_latency, limit_seconds=limit_seconds)
-    events = KeyedTable(spark, f"{output_dir}/link_events", arriving.schema, arriving.columns, _BY_RUN)
-    latency = KeyedTable(spark, f"{output_dir}/link_latency", derive(events.read()).schema, PAGE, _BY_RUN)
+    events = KeyedTable(spark, f"{output_dir}/link_events", arriving.schema, arriving.columns, F.col("run_id"))
+    latency = KeyedTable(spark, f"{output_dir}/link_latency", derive(events.read()).schema, PAGE, events.part)
     store = derive_from_facts(events, latency, PAGE, derive)
     run_stream(arriving, lambda batch: store(batch.distinct()), output_dir, pace)
     return latency.read()

@@ -1,20 +1,24 @@
 """What all streams share: how they are run, and how a stored result follows stored facts.
 
-Rows may arrive any time late and must still count, so no stream sets a watermark unless it is asked to. Small per-key
-values live in Spark's state store, on disk. Whole rows and histories live in the stored tables instead.
+Rows may arrive any time late and must still count, so no stream sets a watermark. Small per-key values live in
+Spark's state store, on disk. Whole rows and histories live in the stored tables instead.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casario.operators.skew import lookup
+from casario.session import default_settings
 from casario.sources.keyed_table import KeyedTable
-from casario.sources.run_folders import in_runs, run_ids
+from casario.sources.tables import read_table, spread, stream_table
 
+MIN_STATE_PARTITIONS = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
 
@@ -26,34 +30,38 @@ class Pace:
     :param files_per_batch: the most files in one micro-batch; all that are waiting if ``None``.
     :param every: keep running and look for files at this interval, such as ``"1 minute"``. If ``None``, the stream
         works through the files that are there and stops.
+    :param state_partitions: the shuffle partitions of the stream, which its first start fixes for good. If ``None``,
+        the session's own setting, or else one per core and at least ``MIN_STATE_PARTITIONS``.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk, in one store per core, unless the session says otherwise.
+def stream_documents(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """Stream a table of pages for parsing. Only a catch-up over a small table, whose end is known, is spread out."""
+    pages = stream_table(spark, data_dir, name, pace.files_per_batch)
+    return pages if pace.every else spread(pages, read_table(spark, data_dir, name).rdd.getNumPartitions())
 
-    A query copies the session's settings when it starts, so they are needed only for that moment.
-    """
+
+def _start(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """A query copies the session's settings when it starts, so they are needed only for that moment."""
     defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        _PARTITIONS: max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _STARTING, default_settings(spark, defaults):
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 def run_stream(rows: DataFrame, store: Callable[[DataFrame], object], output_dir: str, pace: Pace) -> None:
@@ -68,8 +76,7 @@ def run_stream(rows: DataFrame, store: Callable[[DataFrame], object], output_dir
         .foreachBatch(lambda batch, _: store(batch))
         .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
     )
-    with _STARTING, _stream_defaults(rows.sparkSession):
-        query = writer.start()
+    query = _start(writer, rows.sparkSession, pace.state_partitions)
     try:
         query.awaitTermination()
     finally:
@@ -82,17 +89,17 @@ def derive_from_facts(
     """A ``store`` function for results that a late row can rewrite or withdraw.
 
     It upserts a batch into ``facts`` and derives the ``result`` rows anew for each ``group`` that the batch touches.
+    The two tables must be divided alike, so that each group lies in one part. Only the touched parts are read.
     """
 
     def store(batch: DataFrame) -> None:
-        touched = facts.upsert(batch).select(*group).distinct()
+        rows, parts = facts.upsert(batch)
         if result.is_new():
             result.replace(derive(facts.read()))
             return
-        runs = run_ids(touched) if "run_id" in group else None
 
         def touched_rows(table: KeyedTable) -> DataFrame:
-            return lookup(table.read() if runs is None else in_runs(table.read(), runs), touched, group, "left_semi")
+            return lookup(table.read(parts), rows.select(*group).distinct(), group, "left_semi")
 
         result.exchange(touched_rows(result), derive(touched_rows(facts)))
 

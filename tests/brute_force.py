@@ -5,15 +5,17 @@ import hashlib
 import io
 import json
 import re
+import tempfile
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import cache
 from itertools import product
 from operator import itemgetter
+from pathlib import Path
 
 from casario.schemas import BRONZE
 from tests.plain_html import parse
-from tests.support import ORIGIN, table_rows
+from tests.support import ORIGIN, sql_result, table_rows, write_tables
 
 FIELDS = {
     "title": ".main-info__title-main",
@@ -488,6 +490,65 @@ def with_real_id(rows):
     return [row for row in rows if re.fullmatch("[0-9]+", row["listing_id"] or "") and row["run_id"] is not None]
 
 
+def reconcile_archive(data_dir):
+    def one_slash(path):
+        return re.sub(r"[/\\]+", "/", path)
+
+    records = sorted(sql_result(data_dir, "parse_scraper_logs").to_pylist(), key=itemgetter("line_no"))
+    openings = grouped((row for row in records if row["message"].startswith("CSV created:")), "log_path")
+    sessions, files = defaultdict(list), defaultdict(list)
+    for session in sql_result(data_dir, "log_sessions").to_pylist():
+        if session["outcome"] != "not_opened":
+            message = next(
+                row["message"] for row in openings[session["log_path"]] if row["line_no"] > session["line_no"]
+            )
+            sessions[one_slash(message.split("\n")[0].removeprefix("CSV created:").strip(" "))].append(session)
+    for file in audit_csv_layouts(data_dir):
+        files[one_slash(file["file_path"])].append(file["records"])
+    for path in {*sessions, *files} - {""}:
+        latest = max(sessions[path], key=itemgetter("started_at", "log_path", "line_no"), default={})
+        total, work = sum(files[path]) if files[path] else None, latest.get("work_s")
+        faults = {"unlogged": not latest, "no_file": total is None, "unfinished": work is None, "empty": total == 0}
+        status = first(name for name, applies in faults.items() if applies) or "complete"
+        yield {
+            "path": path,
+            "status": status,
+            "sessions": len(sessions[path]),
+            "started_at": latest.get("started_at"),
+            "work_s": work,
+            "records": total,
+            "seconds_per_record": work / total if status == "complete" else None,
+        }
+
+
+def backfill_history(data_dir):
+    starts = {run["run_id"]: run["started_at"] for run in table_rows(data_dir, "crawl_runs")}
+    saved = [
+        extracted(file | {"url": "", "fetched_at": starts.get(file["run_id"])}) | file
+        for file in index_saved_pages(data_dir)
+    ]
+    sources = {
+        "bronze": table_rows(data_dir, "bronze_listings"),
+        "captured": harvest_run(data_dir),
+        "csv": load_bronze_archive(data_dir),
+        "saved": saved,
+    }
+    rows = [
+        {name: None if row[name] == "" else row[name] for name in ("run_id", *BRONZE.names)} | {"source": source}
+        for source, of_source in sources.items()
+        for row in of_source
+    ]
+
+    def rank(row):
+        age = datetime.max - (row["scraped_at"] or datetime.min)
+        return age, row["source"], [(row[name] is None, row[name]) for name in BRONZE.names]
+
+    winners = {key: min(group, key=rank) for key, group in grouped(with_real_id(rows), "run_id", "listing_id").items()}
+    with tempfile.TemporaryDirectory() as folder:
+        typed = sql_result(write_tables(Path(folder), bronze_listings=winners.values()), "silver_listings").to_pylist()
+    return [row | {"source": winners[row["run_id"], row["listing_id"]]["source"]} for row in typed]
+
+
 def listing_timeline(data_dir):
     sources = {
         "saved_runs": index_saved_pages(data_dir),

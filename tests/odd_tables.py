@@ -211,6 +211,8 @@ def _bronze_files(random: Random) -> list[dict]:
 def _scraper_logs(random: Random) -> list[dict]:
     messages = ["Logger setup completed for a", "CSV created: x/run_1//run_2/a.csv", "CSV created: x/run_"]
     messages += ["CSV file closed", "CSV created: /run_/", "", "a - b - c ", "csv created: x"]
+    messages += ["CSV created:  data\\run_a//old/{}.csv ", "CSV created: data/rerun_b/{}.csv", "CSV created: "]
+    messages += ["Logger setup completed", "CSV file closed"]
     others = ["", "  a/b", "2024-03-31 01:", "2023-02-29 00:00:00,000 - a - INFO - x"]
     others += ["2024-01-01 00:00:00,000 - a b - c - d"]
     rows = []
@@ -219,6 +221,7 @@ def _scraper_logs(random: Random) -> list[dict]:
             time = START + timedelta(milliseconds=random.randrange(9_000_000))
             stamp = time.isoformat(" ", "milliseconds").replace(".", ",")
             record = f"{stamp} - crawler - {random.choice(['INFO', 'ERROR', 'error'])} - {random.choice(messages)}"
+            record = record.format(line_no % 60)
             rows.append({"log_path": path, "line_no": line_no, "line": random.choice([record] * 9 + others)})
     return _with_copies(random, rows)
 

@@ -26,8 +26,8 @@ class Node:
         classes = self.attributes.get("class") or ""
         if step.startswith("["):
             return step.split("'")[1] in classes
-        tag, _, name = step.partition(".")
-        return tag in ("", self.tag) and (not name or name in classes.split())
+        tag, *names = step.split(".")
+        return tag in ("", self.tag) and set(names) <= set(classes.split())
 
     def select(self, css: str) -> list["Node"]:
         outer, _, last = css.rpartition(" ")

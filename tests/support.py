@@ -1,6 +1,8 @@
 """Building input tables and comparing results."""
 
 import math
+import os
+import time
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from functools import cache
@@ -48,12 +50,18 @@ def scrape(number: int | str, run: int, seconds: float = 0, **values) -> dict:
     return identity | {"scraped_at": at(seconds, days=7 * run)} | SEARCH | values
 
 
-def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
+def backdate(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+def add_file(folder: Path, table: str, rows: Iterable[Mapping], days_old: int = 0) -> None:
     """Add one Parquet file to a table. Columns that a row lacks are null."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
-    pq.write_table(content, path / f"part-{len(list(path.iterdir())):04d}.parquet")
+    file = path / f"part-{len(list(path.iterdir())):04d}.parquet"
+    pq.write_table(content, file)
+    backdate(file, days_old)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

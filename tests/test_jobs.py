@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from casario.plans import crawl, extraction, harvest, storage, warehouse
 from casario.schemas import BRONZE
 from casario.site import PORTAL, TextField
-from casario.sources import archive_store
+from casario.sources import archive_store, listing
 from casario.sources.keyed_table import KeyedTable
 from casario.sources.run_folders import read_snapshots
 from tests import brute_force
@@ -135,12 +136,16 @@ def test_extraction_takes_another_site_profile_and_keeps_rejects(spark, crawl_di
     assert values(spark.read.parquet(f"{tmp_path}/rejects"), "run_id", "url") == [("a", listing_url(3))]
 
 
-def test_saved_pages_are_read_from_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("lists_in_tasks", [True, False])
+def test_saved_pages_are_read_from_a_folder(spark, tmp_path, monkeypatch, lists_in_tasks):
+    if not lists_in_tasks:
+        monkeypatch.setattr(listing, "_arrow_root", lambda store: None)
     folder = tmp_path / "pages/run_1/sale/homes/são 5%+b/listings"
     folder.mkdir(parents=True)
     for name, html in {"1.html": "<title>É\r\n</title><h1> a </h1>", "2.html": "", "3.html.tmp": "x"}.items():
         (folder / name).write_text(html, "utf-8")
-    index = extraction.index_saved_pages(spark, "unused", str(tmp_path), files_dir=f"{tmp_path}/pages")
+    shutil.copytree(tmp_path / "pages/run_1", tmp_path / "pages/run_2")
+    index = extraction.index_saved_pages(spark, "unused", str(tmp_path), files_dir=f"{tmp_path}/pages", runs=["1"])
     assert values(index, "file_path", "title_tag", "h1_text") == [
         (f"{folder}/1.html", "É\n", " a "),
         (f"{folder}/2.html", "", ""),
@@ -197,6 +202,25 @@ def test_archive_load_from_a_folder_can_be_cut_short_and_repeated(spark, odd_dir
     assert store.quarantine().dropna(subset="reason").count() == sum(file["rejected"] for file in ledger)
 
 
+def test_backfill_quarantines_reports_and_replaces_only_its_own_runs(spark, crawl_dir, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "casario")
+    add_file(tmp_path / "data", "bronze_listings", [scrape(1, 0, run_id="a"), scrape("x", 0), *[scrape(1, 0)] * 2])
+    add_file(tmp_path / "data", "bronze_files", [{"file_path": "run_b/a.csv", "content": "header\nshort"}])
+    warehouse.backfill_history(spark, crawl_dir, str(tmp_path))
+    assert caplog.messages == [
+        "Source bronze: 1 rows kept, 1 superseded, 1 quarantined",
+        "Source captured: 4 rows kept, 0 superseded, 0 quarantined",
+        "Source csv: 0 rows kept, 0 superseded, 1 quarantined",
+    ]
+    quarantine = values(spark.read.parquet(f"{tmp_path}/quarantine"), "run_id", "source", "reason")
+    assert quarantine == [("b", "csv", "unknown_width"), ("r000", "bronze", "bad_id")]
+
+    untouched = files_under(tmp_path / "history/run_id=a")
+    assert values(warehouse.backfill_history(spark, crawl_dir, str(tmp_path), ["b"]), "run_id") == ["b", "b"]
+    assert files_under(tmp_path / "history/run_id=a") == untouched
+    assert values(spark.read.parquet(f"{tmp_path}/history"), "run_id") == ["a", "a", "b", "b", "r000"]
+
+
 def test_validation_separates_rows_and_reports(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "casario")
     rows = [scrape(1, 0, title="a")] * 2 + [scrape("x", 0, price="ask")]
@@ -239,7 +263,7 @@ def test_keyed_table_ignores_a_failed_write_and_compacts(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "key int, value string")
 
-    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], F.lit(0), max_changes=3)
     table.upsert(rows((1, "a"), (2, "a"), (3, "a")))
     earlier = table.read()
     with pytest.raises((Py4JJavaError, PySparkException)):
@@ -248,6 +272,23 @@ def test_keyed_table_ignores_a_failed_write_and_compacts(spark, tmp_path):
 
     table.exchange(table.read().where("key < 3"), rows((1, "c")))
     table.upsert(rows((4, "d")))
-    assert max(path.name for path in tmp_path.iterdir()).endswith("full")
+    assert max(path.name for path in tmp_path.iterdir()).endswith("tier1")
     assert values(table.read(), "key", "value") == [(1, "c"), (3, "a"), (4, "d")]
     assert values(earlier, "value") == ["a"] * 3
+
+
+def test_keyed_table_never_rewrites_a_run_that_no_batch_touches(spark, tmp_path):
+    def rows(run, key):
+        return spark.range(key, key + 2, numPartitions=1).select(
+            F.lit(run).alias("run_id"), "id", F.lit(key).alias("batch")
+        )
+
+    table = KeyedTable(spark, str(tmp_path), rows("a", 0).schema, ["run_id", "id"], F.col("run_id"), max_changes=4)
+    finished = table.upsert(rows("a", 0))
+    for batch in range(18):
+        table.upsert(rows("b", batch))
+    assert len(list(tmp_path.glob("*/part=a"))) == 1
+    assert "Exchange" not in table.read(finished.parts)._jdf.queryExecution().executedPlan().toString()
+    assert values(table.read(["part=b"]), "id", "batch") == [(key, min(key, 17)) for key in range(19)]
+    assert len(table.read().inputFiles()) == 4
+    assert spark.read.parquet(*map(str, tmp_path.glob("*/part=b"))).count() <= 2 * 18 + 2 * 20

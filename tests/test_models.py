@@ -1,7 +1,9 @@
 """The learned models, scored on rows that they have not seen."""
 
+import logging
 import math
 from collections import Counter
+from random import Random
 from statistics import fmean, median
 
 import numpy as np
@@ -12,11 +14,14 @@ from casario.plans import predictions
 from casario.plans.inputs import read_latest
 from tests import brute_force
 from tests.brute_force import grouped
+from tests.plain_html import parse
 from tests.support import (
+    ORIGIN,
     assert_same_rows,
     capture,
     listing_page,
     listing_url,
+    result_page,
     rows_of,
     scrape,
     sql_result,
@@ -99,11 +104,15 @@ def test_delisting_outcomes_are_the_departures_and_risks_ignore_the_future(spark
     assert_same_rows(*(one.where(one.run_id < last_run) for one in (result, other)))
 
 
-def test_an_incomplete_crawl_does_not_inflate_delisting_risks(spark, tmp_path):
-    stock = {run: range(10 * run, 10 * run + (5 if run == 3 else 100)) for run in range(11)}
-    data_dir = write_tables(tmp_path, bronze_listings=[scrape(n, run) for run in stock for n in stock[run]])
-    risks = values(predictions.delisting_risk(spark, data_dir).where("run_id = 'r002'"), "risk")
-    assert fmean(risks) < 0.2
+def test_delisting_risk_is_calibrated_when_turnover_is_uneven(spark, tmp_path):
+    random, stock, rows = Random(0), list(range(600)), []
+    for run in range(14):
+        rows += [scrape(n, run) for n in stock]
+        stock = [600 * (run + 1) + n % 600 if random.random() < (0.3 if run % 3 == 2 else 0.05) else n for n in stock]
+    result = predictions.delisting_risk(spark, write_tables(tmp_path, bronze_listings=rows))
+    known = rows_of(result.where("held_out AND gone IS NOT NULL"))
+    assert len(known) == 1800
+    assert fmean(row["risk"] for row in known) == pytest.approx(fmean(row["gone"] for row in known), abs=0.05)
 
 
 def check_segments(result):
@@ -145,10 +154,60 @@ def test_models_with_one_row_or_none_to_learn_from(spark, tmp_path):
     assert values(predictions.delisting_risk(spark, none), "risk") == [None]
 
 
-def test_selectors_of_the_redesigned_price_are_found(spark, sample_dir):
-    found = values(predictions.suggest_selectors(spark, sample_dir), "suggestion_rank", "field", "selector")
+def test_each_element_of_the_redesigned_price_gives_one_selector(spark, sample_dir, tmp_path):
+    tables = {name: table_rows(sample_dir, name) for name in ("detail_pages", "bronze_listings")}
+    result = predictions.suggest_selectors(spark, write_tables(tmp_path, **tables))
+    found = values(result, "selector_rank", "field", "selector")
     assert found[0] == (1, "price", ".askingPrice")
-    assert {selector for *_, selector in found} - {".big"} == {".askingPrice", ".price", ".preco"}
+    assert sorted(selector for *_, selector in found) == [".askingPrice", ".big.price", ".preco"]
+
+
+def test_each_field_is_compared_at_its_own_length(spark, tmp_path):
+    def text(n, ending):
+        return f"{n} {'long ' * 50}{ending}"
+
+    layout = '<p class="a-teaser">{}</p><div class="wrap"><h1 class="z big">{}</h1></div><div class="text">{}</div>'
+    pages = [layout.format(text(n, "teaser"), text(n, "title"), "About " + text(n, "more")) for n in range(6)]
+    data_dir = write_tables(
+        tmp_path,
+        bronze_listings=[
+            scrape(n, 0, title=text(n, "title"), description=f"About {text(n, '')}"[:200] + "...") for n in range(6)
+        ],
+        detail_pages=[capture(n, "r001", listing_url(n), html) for n, html in enumerate(pages)],
+    )
+    found = values(predictions.suggest_selectors(spark, data_dir), "field", "selector")
+    assert found == [("description", ".text"), ("title", ".wrap")]
+
+
+def test_recovery_fills_empty_fields_with_the_stored_selectors(spark, sample_dir, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "casario")
+    result = predictions.recover_after_redesign(spark, sample_dir, str(tmp_path))
+    stored = grouped(rows_of(spark.read.parquet(f"{tmp_path}/selectors/0000000001").orderBy("selector_rank")), "field")
+
+    def repaired(source, page):
+        row = brute_force.extracted(page)
+        found = {
+            name: parse(page["html"]).first_text(*(one["selector"] for one in own)) for name, own in stored.items()
+        }
+        found["description"] = brute_force.shorten(found["description"])
+        filled = {name: text for name, text in found.items() if text and not row[name]}
+        return row | filled | {"source": source, "recovered": len(filled)}
+
+    sources = "detail_pages", "redesigned_pages"
+    expected = [
+        repaired(source, page) for source in sources for page in brute_force.standing(sample_dir, source).values()
+    ]
+    assert_same_rows(result, expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/repaired"), expected)
+    assert len(caplog.messages) == 7 * len({row["run_id"] for row in expected})
+
+    known = grouped(table_rows(sample_dir, "bronze_listings"), "listing_id")
+    redesigned = [row for row in expected if row["source"] == "redesigned_pages" and row["listing_id"] in known]
+    for name, least in {"title": 0.9, "location": 0.9, "description": 0.9, "agency": 0.9, "price": 0.5}.items():
+        assert fmean(bool(row[name]) for row in redesigned) > 0.9
+        assert fmean(
+            row[name] in [old[name] for old in known[row["listing_id"]]] for row in redesigned if row[name]
+        ) > least
 
 
 def test_an_old_price_is_not_suggested_as_the_price(spark, tmp_path):
@@ -162,14 +221,46 @@ def test_an_old_price_is_not_suggested_as_the_price(spark, tmp_path):
     assert values(predictions.suggest_selectors(spark, data_dir), "field", "selector") == [("price", ".now")]
 
 
-def test_schedule_catches_more_changes_than_its_share_of_loads(spark, sample_dir):
-    schedule = rows_of(predictions.recrawl_schedule(spark, sample_dir, budget_share=0.6).orderBy("fetch_rank"))
+def test_schedule_puts_known_price_changes_first(spark, sample_dir):
+    schedule = rows_of(predictions.recrawl_schedule(spark, sample_dir).orderBy("fetch_rank"))
     assert [row["fetch_rank"] for row in schedule] == list(range(1, len(schedule) + 1))
-    assert sum(row["in_budget"] for row in schedule) == math.ceil(0.6 * len(schedule))
+    assert sum(row["in_budget"] for row in schedule) == math.ceil(0.25 * len(schedule))
     assert all(a["change_chance"] >= b["change_chance"] for a, b in zip(schedule, schedule[1:]))
 
-    known = {key: str(row["price_eur"]) for key, row in current(sample_dir).items()}
-    pages = brute_force.extract_listings(sample_dir)
-    actual = {row["listing_id"]: "".join(filter(str.isdigit, row["price"])) for row in pages}
-    changed = [row for row in schedule if actual.get(row["listing_id"], "") not in ("", known.get(row["listing_id"]))]
-    assert fmean(row["in_budget"] for row in changed) > 0.8
+    known = {key: row["price_eur"] for key, row in current(sample_dir).items() if row["price_eur"]}
+    actual = {row["listing_id"]: brute_force.euros(row["price"]) for row in brute_force.extract_listings(sample_dir)}
+    loaded = [row for row in schedule if row["listing_id"] in known and actual.get(row["listing_id"])]
+    assert fmean(row["in_budget"] for row in loaded if actual[row["listing_id"]] != known[row["listing_id"]]) > 0.7
+
+
+def cards(prices, next_href=None):
+    card = '<article class="item"><a class="item-link" href="{}"></a><i class="item-price">{} €</i></article>'
+    return "".join(card.format(listing_url(n), price) for n, price in prices) + result_page(next_href=next_href)
+
+
+def test_rates_learned_from_cards_catch_more_changes_of_a_held_out_run_than_a_constant_rate(spark, tmp_path):
+    random, prices = Random(0), [[1000] * 400]
+    for _ in range(11):
+        prices.append([price + (random.random() < (0.04 if n % 5 else 0.6)) for n, price in enumerate(prices[-1])])
+    *seen, held_out = prices
+    data_dir = write_tables(
+        tmp_path,
+        bronze_listings=[scrape(n, 10, 60, price=f"{price} €") for n, price in enumerate(seen[-1])],
+        result_pages=[
+            capture(run, f"r{run:03d}", f"{ORIGIN}/s/", cards(enumerate(shown)), seconds=run * 7 * 86_400)
+            for run, shown in enumerate(seen)
+        ],
+    )
+    chosen = set(values(predictions.recrawl_schedule(spark, data_dir).where("in_budget"), "listing_id"))
+    # All were loaded at the same time, so a constant rate would catch the budget's share, a quarter.
+    assert fmean(str(n) in chosen for n in range(400) if held_out[n] != seen[-1][n]) > 0.6
+
+
+def test_only_a_complete_search_withdraws_listings_from_the_schedule(spark, tmp_path):
+    def page(capture_id, run, path, numbers, next_href=None):
+        return capture(capture_id, run, ORIGIN + path, numbers and cards([(n, 5) for n in numbers], next_href))
+
+    pages = [page(1, "a", "/s/", [1], "/s/page-2"), page(2, "a", "/s/page-2", [2, 3]), page(3, "a", "/t/", [4, 5])]
+    pages += [page(4, "b", "/s/", [6], "/s/page-2"), page(5, "b", "/s/page-2", None), page(6, "b", "/t/", [5])]
+    schedule = predictions.recrawl_schedule(spark, write_tables(tmp_path, result_pages=pages))
+    assert values(schedule, "listing_id") == ["1", "2", "3", "5", "6"]

@@ -1,18 +1,25 @@
 """Properties of the physical plans that matter at scale, and of the package as a whole."""
 
+import re
 import subprocess
 import sys
+from configparser import ConfigParser
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from casario import cli
 from casario.catalog import jobs
+from casario.lineage import written
+from casario.operators.harvest import chosen_listings, standing_capture_ids
 from casario.operators.listings import extract, to_bronze
 from casario.operators.skew import lookup
+from casario.schemas import MARKET, PAGE
 from casario.sources.tables import read_table
-from tests.support import values, write_tables
+from tests.support import files_under, values, write_tables
 
 
 def plan_of(frame) -> str:
@@ -21,13 +28,14 @@ def plan_of(frame) -> str:
 
 @contextmanager
 def settings(spark, changes):
+    before = {name: spark.conf.get(name) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in changes:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def test_extraction_parses_once_and_does_not_shuffle(spark, tiny_dir):
@@ -64,14 +72,44 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark)
         assert "skew=true" in plan_of(joined)
 
 
+def exchanges_of(frame, capsys) -> list[tuple[str, str]]:
+    """The columns that each hash shuffle carries, and its keys."""
+    frame.explain("formatted")
+    return re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: hashpartitioning(.*)", capsys.readouterr().out)
+
+
+def test_resuming_shuffles_html_only_by_capture_id(spark, tiny_dir, capsys):
+    captures = read_table(spark, tiny_dir, "detail_pages")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chosen = standing_capture_ids(written(captures.select(*PAGE, *MARKET)), captures)
+        listings = chosen_listings(written(chosen), captures)
+        [keys] = [
+            keys for frame in (chosen, listings) for carried, keys in exchanges_of(frame, capsys) if "html" in carried
+        ]
+        assert "capture_id" in keys and "url" not in keys
+        assert "Anti" not in plan_of(listings) and plan_of(listings).count("EvalPython") == 1
+
+
+@pytest.mark.parametrize("partitions", [3, 24])
+def test_files_per_run_do_not_grow_with_the_shuffle_partitions(spark, tiny_dir, tmp_path, partitions):
+    changes = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, changes):
+        runs = set(values(jobs()["silver_listings"](spark, tiny_dir, str(tmp_path)), "run_id"))
+    assert len(files_under(tmp_path)) == len(runs)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_empty_tables_give_no_rows(result_of, empty_dir, name):
-    assert result_of(name, empty_dir).num_rows == 0
+def test_empty_tables_give_the_declared_columns_and_no_rows(result_of, empty_dir, name):
+    declared = ConfigParser()
+    declared.read(Path(__file__).with_name("job_columns.ini"))
+    result, expected = result_of(name, empty_dir), to_arrow_schema(StructType.fromDDL(declared["columns"][name]))
+    assert (result.schema.names, result.schema.types) == (expected.names, expected.types)
+    assert result.num_rows == 0
 
 
 def test_command_line_passes_options_to_the_job(spark, tiny_dir, tmp_path):

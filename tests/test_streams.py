@@ -5,11 +5,12 @@ from random import Random
 import pytest
 
 from casario.catalog import jobs
+from casario.streaming import runner
 from casario.streaming.bronze import stream_archive_ingest, stream_price_changes
-from casario.streaming.captures import stream_capture_health, stream_crawl_sessions
+from casario.streaming.captures import stream_capture_health, stream_crawl_sessions, stream_listings
 from casario.streaming.runner import Pace
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, at, capture, scrape, sql_result, table_rows, values
+from tests.support import add_file, assert_same_rows, at, backdate, capture, scrape, sql_result, table_rows, values
 from tests.test_results import BRUTE_FORCE, SQL
 
 INPUTS = {
@@ -33,20 +34,20 @@ def forget_last_commit(output_dir):
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_shuffled_batches_with_a_crash_give_the_exact_result(spark, odd_dir, tmp_path, name):
+def test_shuffled_batches_with_a_crash_and_a_backdated_file_give_the_exact_result(spark, odd_dir, tmp_path, name):
     data_dir, output_dir = tmp_path / "data", tmp_path / "out"
 
-    def deliver_and_run(*parts):
+    def deliver_and_run(*parts, days_old=0):
         for table in INPUTS[name]:
             rows = table_rows(odd_dir, table)
             for part in parts:
-                add_file(data_dir, table, Random(0).sample(rows, len(rows))[part::3])
+                add_file(data_dir, table, Random(0).sample(rows, len(rows))[part::3], days_old)
         return jobs()[name](spark, str(data_dir), str(output_dir), Pace(files_per_batch=1))
 
     deliver_and_run(0, 1)
     forget_last_commit(output_dir)
     expected = sql_result(odd_dir, SQL[name]).to_pylist() if name in SQL else BRUTE_FORCE[name](odd_dir)
-    assert_same_rows(deliver_and_run(2), expected)
+    assert_same_rows(deliver_and_run(2, days_old=30), expected)
 
     if name == "stream_listings":
         failures = [row for row in brute_force.attempts(odd_dir, "detail_pages") if row["html"] is None]
@@ -62,14 +63,20 @@ def test_late_capture_unites_two_sessions(spark, tmp_path):
     assert deliver_and_run(300) == [(at(0), 3), (at(901), 1)]
 
 
-@pytest.mark.parametrize("job", [stream_capture_health, stream_crawl_sessions])
-def test_bounded_lateness_ignores_only_what_is_too_late(spark, tmp_path, job):
-    def deliver_and_run(*hours):
-        add_file(tmp_path, "detail_pages", [capture(hour, "a", "url", "", 3600 * hour) for hour in hours])
-        return values(job(spark, str(tmp_path), f"{tmp_path}/out", max_lateness="5 hours"), "captures")
+def test_state_partitions_are_a_parameter(spark, tmp_path):
+    add_file(tmp_path, "detail_pages", [capture(1, "a", "url", "")])
+    stream_capture_health(spark, str(tmp_path), f"{tmp_path}/out", Pace(state_partitions=3))
+    assert len(list(tmp_path.glob("out/_progress/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
-    assert deliver_and_run(0, 10) == [1, 1]
-    assert deliver_and_run(0, 1, 8, 10) == [1, 1, 1]
+
+def test_listings_are_read_once_per_batch(spark, tmp_path, monkeypatch):
+    queries, start = [], runner._start
+    monkeypatch.setattr(runner, "_start", lambda *arguments: queries.append(start(*arguments)) or queries[-1])
+    for file in range(2):
+        add_file(tmp_path, "detail_pages", [capture(2 * file, "a", "url", ""), capture(2 * file + 1, "a", "url", None)])
+    stream_listings(spark, str(tmp_path), f"{tmp_path}/out", Pace(files_per_batch=1))
+    assert [progress.numInputRows for progress in queries[0].recentProgress] == [2, 2]
 
 
 def test_late_price_moves_an_alert(spark, tmp_path):
@@ -81,12 +88,15 @@ def test_late_price_moves_an_alert(spark, tmp_path):
     assert deliver_and_run({1: "1.000 €"}) == ["r001"]
 
 
-def test_csv_files_are_taken_up_from_run_folders(spark, tmp_path):
-    def deliver_and_run(run):
-        (tmp_path / f"files/run_{run}").mkdir(parents=True)
-        (tmp_path / f"files/run_{run}/a.csv").write_text("header\n1,u,2024-01-01T00:00:00" + "," * 14 + "\nshort")
+def test_csv_files_are_taken_up_from_run_folders_even_if_old_or_empty(spark, tmp_path):
+    def deliver_and_run(run, days_old, content="header\n1,u,2024-01-01T00:00:00" + "," * 14 + "\nshort"):
+        file = tmp_path / f"files/run_{run}/a.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(content)
+        backdate(file, days_old)
         ledger = stream_archive_ingest(spark, "unused", f"{tmp_path}/out", files_dir=f"{tmp_path}/files")
         return values(ledger, "run_id", "accepted", "rejected")
 
-    assert deliver_and_run("a") == [("a", 1, 1)]
-    assert deliver_and_run("b") == [("a", 1, 1), ("b", 1, 1)]
+    assert deliver_and_run("a", 0) == [("a", 1, 1)]
+    assert deliver_and_run("b", 30) == [("a", 1, 1), ("b", 1, 1)]
+    assert deliver_and_run("c", 0, content="") == [("a", 1, 1), ("b", 1, 1), ("c", 0, 0)]
