@@ -10,8 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casario.llm.frames import salted_join, stored, unused_name
-from casario.operators.skew import first_per_key
+from casario.llm.frames import one_per_key, salted_join, stored, unused_name
 
 Keep = Literal["smallest", "largest"]
 ContentHash = Callable[[Column], Column]
@@ -76,5 +75,4 @@ def drop_copies(
     """
     rows, digest, content = _with_content(docs, text_column, content_hash)
     by_id = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep](id_column)
-    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_column]
-    return first_per_key(rows, [digest, content], [by_id, F.struct(*others).cast("string")]).drop(digest, content)
+    return one_per_key(rows, [digest, content], [by_id], text_column).drop(digest, content)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casario.lineage import written
+from casario.operators.skew import top_per_key
 from casario.session import default_settings
 
 ROWS_PER_SALT = 256
@@ -43,6 +44,13 @@ def unused_name(stem: str, *frames: DataFrame) -> str:
     return stem
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], text_column: str) -> DataFrame:
+    """The first row of each key, reduced before the shuffle. Ties are ranked by their other columns but the text."""
+    rank = unused_name("rank", rows)
+    others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name not in (*keys, text_column)]
+    return top_per_key(rows, keys, [*order, F.struct(*others).cast("string")], 1, rank).drop(rank)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to shared storage, and have Spark release the shuffle files that led to them straight away."""
     with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):

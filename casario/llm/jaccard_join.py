@@ -14,10 +14,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casario.llm.frames import row_key, salted_join, stored, text_of, unused_name
+from casario.llm.frames import one_per_key, row_key, salted_join, stored, text_of, unused_name
 from casario.llm.shingles import describe_sets, shared_shingles
 from casario.operators.graphs import connected_components
-from casario.operators.skew import first_per_key, lookup
+from casario.operators.skew import lookup
 
 TILE_SIDE = 512
 
@@ -241,5 +241,5 @@ def drop_near_copies(
     """One row of each group of ``similarity_groups``, that with the least id, with all its columns unchanged."""
     row = unused_name("row", docs)
     staying = _first_rows(docs, id_column, text_column, similarity).where("row = first_row")
-    distinct = first_per_key(docs.withColumn(row, row_key(id_column, text_column)), [row], [row])
+    distinct = one_per_key(docs.withColumn(row, row_key(id_column, text_column)), [row], [], text_column)
     return distinct.join(staying.select(F.col("row").alias(row)), row, "semi").drop(row)

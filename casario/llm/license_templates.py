@@ -47,6 +47,7 @@ published by the Free Software Foundation, either version {} of the License"""
 _GNU_LICENSES = (
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Lesser General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),

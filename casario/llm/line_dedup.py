@@ -83,8 +83,8 @@ def remove_repeated_chunks(
     twice that less one on average. So a single repeated line stays, as do the edges of a repeated passage up to its
     first and from its last cut. Blank lines take no part in cutting and go only from inside a chunk.
 
-    Null text stays null and has no lines, like empty text. Null ids rank last. Repeated rows are one place in the
-    corpus and get the same result. Other columns are ignored, and an empty table gives no rows.
+    Null text stays null and has no lines, like empty text. Null ids rank last. Repeated rows get the same result:
+    where one is first, all are. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1 or min_lines < 2:
         raise ValueError("window must be at least 1 and min_lines at least 2")

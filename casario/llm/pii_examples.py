@@ -50,7 +50,7 @@ _VALUES = (
     ),
     ("secret", ("{}", '"{}"', "key {}"), ("sk-#" + "*" * 31, "ghp_#" + "*" * 35, "AKIA#" + "*" * 15)),
     ("secret", ('"{}"', "= '{}'"), ("%" * 40,)),
-    ("secret", ("password: {}", 'password = "{}"', "password is {}", "pwd={}"), ("~##", "^####", "#*********")),
+    ("secret", ("password: {}", 'password = "{}"', "password is {}", "pwd={}"), ("~~##", "^####", "#*********")),
     (
         "telephone",
         ("{}", "{}", "call {}", "Tel: {}", "phone {}"),

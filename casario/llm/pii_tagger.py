@@ -14,6 +14,9 @@ from casario.llm.semi_crf import Candidate, Segment, SemiCrf
 
 MAX_TOKENS = 16
 
+# Only a name can be personal data with fewer characters, so years and small numbers need no scoring.
+MIN_CHARS = 6
+
 _NAME_CUE = r"(?:Mrs?|Ms|Dr|Prof|Sra?|Mme|Herr|Frau|Dear|[Nn]ame is|[Nn]ame:)\.? "
 _MARKED_WORD = r"[^\s0-9@]*+[0-9@]\S*+"
 
@@ -21,7 +24,7 @@ _MARKED_WORD = r"[^\s0-9@]*+[0-9@]\S*+"
 TRIGGER = rf"[0-9@]|[\[(]at[\])]|{_NAME_CUE}"
 
 _STRETCH = re.compile(
-    rf"(?<!\S)(?:{_NAME_CUE}((?:[A-ZÀ-Þ]\S*+ ){{0,4}}[A-ZÀ-Þ]\S*+)"
+    rf"(?<!\S)(?:{_NAME_CUE}(?P<name>(?:[A-ZÀ-Þ]\S*+ ){{0,4}}[A-ZÀ-Þ]\S*+)"
     r"|(\S++ [\[(]at[\])] \S++(?: [\[(]dot[\])] \S++)*+)"
     rf"|({_MARKED_WORD}(?: {_MARKED_WORD})*+))"
 )
@@ -93,7 +96,8 @@ def _lattice(text: str, tokens: Sequence[tuple[int, int]], known: dict[str, tupl
 
 def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
     for stretch in _STRETCH.finditer(text):
-        yield [token.span() for token in _TOKEN.finditer(text, *stretch.span(stretch.lastindex))]
+        if stretch["name"] or len(stretch[0]) >= MIN_CHARS:
+            yield [token.span() for token in _TOKEN.finditer(text, *stretch.span(stretch.lastindex))]
 
 
 @dataclass(frozen=True)

@@ -3,16 +3,18 @@
 A sequence of tokens is divided into segments with one label each. Label 0 is for a single token outside any entity.
 A division scores the sum of its segments' feature weights and of the weights of the steps from label to label.
 
-A *lattice* gives, for each token in turn, the candidate segments that end with it. Their bounded length is what keeps
-the dynamic programs linear.
+A *lattice* gives, for each token in turn, the candidate segments that end with it. Their length is bounded, by
+``MAX_LENGTH`` at most, which keeps the dynamic programs linear.
 """
 
 import random
+from collections import deque
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+MAX_LENGTH = 255
 _CACHED_GROUPS = 100_000
 
 
@@ -124,24 +126,28 @@ class SemiCrf:
         return score
 
     def decode(self, lattice: Iterable[Sequence[Candidate]]) -> list[Segment]:
-        """The entities of the best division, choosing all boundaries and labels together."""
-        ending = np.r_[0, np.full(len(self.steps) - 1, -np.inf)]
-        entering, came_from, began_at = [self.steps[0]], [np.zeros(len(self.steps), int)], [None]
-        for token, candidates in enumerate(lattice):
-            totals = np.full((len(candidates) + 1, len(self.steps)), -np.inf)
-            totals[0, 0] = entering[token][0]
+        """The entities of the best division, choosing all boundaries and labels together.
+
+        For the way back it keeps two bytes per token and label: the best segment's length, and the best label before.
+        """
+        labels = len(self.steps)
+        ending, entering = np.r_[0, np.full(labels - 1, -np.inf)], deque([self.steps[0]], MAX_LENGTH)
+        lengths, came_from = bytearray(labels), bytearray(labels)
+        for stop, candidates in enumerate(lattice, 1):
+            totals = np.full((len(candidates) + 1, labels), -np.inf)
+            totals[0, 0] = entering[-1][0]
             for row, (start, groups) in enumerate(candidates, 1):
-                totals[row, 1:] = sum(map(self._score, groups), entering[start])[1:]
+                totals[row, 1:] = sum(map(self._score, groups), entering[start - stop])[1:]
             ending = totals.max(axis=0)
-            began_at.append(np.array([token, *(start for start, _ in candidates)])[totals.argmax(axis=0)])
             onward = ending[:, None] + self.steps
             entering.append(onward.max(axis=0))
-            came_from.append(onward.argmax(axis=0))
+            lengths.extend(stop - candidates[row - 1].start if row else 1 for row in totals.argmax(axis=0).tolist())
+            came_from.extend(onward.argmax(axis=0).tolist())
 
-        entities, stop, label = [], len(entering) - 1, int(ending.argmax())
+        entities, stop, label = [], len(lengths) // labels - 1, int(ending.argmax())
         while stop:
-            start = int(began_at[stop][label])
+            start = stop - lengths[stop * labels + label]
             if label:
                 entities.append(Segment(start, stop, label))
-            stop, label = start, int(came_from[start][label])
+            stop, label = start, came_from[start * labels + label]
         return entities[::-1]

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for results or working columns, and some that need quoting.
-CLASHING = (
-    "kept", "Row", "digest", "content", "salt", "size", "spans", "quality", "carried", "new_text", "ids", "a.b c"
-)
+CLASHING = (*"kept Row digest content salt size spans quality carried new_text ids rank _rank".split(), "a.b c")
 
 
 def prose(seed: int, words: int = 120, words_per_line: int = 20) -> str:
