@@ -1,5 +1,7 @@
 """Cutting lineage on shared storage, so that intermediate results outlive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _own_local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="casario-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
     context = spark.sparkContext
@@ -15,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="casario-"))
+        context.setCheckpointDir(configured or _own_local_folder())
     return context.getCheckpointDir()
 
 

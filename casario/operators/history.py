@@ -98,7 +98,8 @@ def price_changes(prices: DataFrame) -> DataFrame:
     These are single scrapes, not one per run, so a promoted listing has very many and is ordered in chunks.
     """
     chunk = period_number(F.col("scraped_at"), _PRICE_CHUNK_SECONDS)
-    compared = with_nearest(prices, ["listing_id"], ["scraped_at"], chunk, {"old_price_eur": F.col("price_eur")})
+    earlier = {"old_price_eur": F.col("price_eur")}
+    compared = with_nearest(prices, ["listing_id"], ["scraped_at"], chunk, earlier, chunks_per_block=10_000)
     return compared.where(F.col("old_price_eur") != F.col("price_eur")).select(
         "listing_id",
         F.col("scraped_at").alias("changed_at"),

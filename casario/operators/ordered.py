@@ -20,10 +20,12 @@ def with_nearest(
     values: Mapping[str, Column],
     *,
     following: bool = False,
+    chunks_per_block: int | None = None,
 ) -> DataFrame:
     """Add, for each of ``values``, its nearest non-null value among the earlier rows of the same group.
 
     With ``following``, the later rows are searched instead. A row never supplies its own value. Keys must not be null.
+    Where a group can have very many chunks, ``chunks_per_block`` treats their summary rows in the same way again.
     """
     direction, outermost = (F.desc, F.min_by) if following else (F.asc, F.max_by)
 
@@ -38,7 +40,13 @@ def with_nearest(
     ends = chunked.groupBy(chunk_keys).agg(
         *[outermost(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items()]
     )
-    carried = ends.select(*chunk_keys, *[nearest(name, keys, ["_chunk"]).alias(name) for name in values])
+    if chunks_per_block:
+        summaries = ends.toDF(*keys, "_step", *(f"_{name}" for name in values))
+        own, block = {name: F.col(f"_{name}") for name in values}, F.floor(F.col("_step") / chunks_per_block)
+        found = with_nearest(summaries, keys, ["_step"], block, own, following=following)
+        carried = found.select(*keys, F.col("_step").alias("_chunk"), *values)
+    else:
+        carried = ends.select(*chunk_keys, *[nearest(name, keys, ["_chunk"]).alias(name) for name in values])
     filled = {name: F.coalesce(nearest(value, chunk_keys, order), name) for name, value in values.items()}
     return chunked.join(carried, chunk_keys).withColumns(filled).drop("_chunk")
 

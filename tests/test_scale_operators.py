@@ -46,11 +46,12 @@ def sparse_rows(spark):
 
 
 @pytest.mark.parametrize("following", [False, True])
-def test_nearest_value_is_carried_across_chunks(sparse_rows, following):
+@pytest.mark.parametrize("chunks_per_block", [None, 4])
+def test_nearest_value_is_carried_across_chunks(sparse_rows, following, chunks_per_block):
     whole_group = Window.partitionBy("key").orderBy(F.desc("n") if following else "n")
     nearest = F.last("value", ignorenulls=True).over(whole_group.rowsBetween(Window.unboundedPreceding, -1))
-    chunk = F.floor(F.col("n") / 15)
-    result = with_nearest(sparse_rows, ["key"], ["n"], chunk, {"nearest": F.col("value")}, following=following)
+    chunk, options = F.floor(F.col("n") / 15), {"following": following, "chunks_per_block": chunks_per_block}
+    result = with_nearest(sparse_rows, ["key"], ["n"], chunk, {"nearest": F.col("value")}, **options)
     assert_same_rows(result, sparse_rows.withColumn("nearest", nearest))
 
 
