@@ -68,10 +68,11 @@ _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _TEXT_AND_MARKUP = re.compile(
     rf"""([^<]*+(?:<(?![a-z!?]|/.)[^<]*+)*+)
-         (?: <(/?[a-z]{_TAG_REST})>         # a tag
-           | <!--(?:-?>|.*?(?:--!?>|\Z))    # a comment
-           | </?[a-z].*                     # a tag that is cut off
-           | <[^>]*+>?                      # a declaration
+         (?: <((?:/[a-z]|([a-z][^\s/>]*+)){_TAG_REST})>  # a tag,
+             (?(3)(?:([^<]*+)</\3>)?)                    # with its text and end tag if nothing else is inside
+           | <!--(?:-?>|.*?(?:--!?>|\Z))                 # a comment
+           | </?[a-z].*                                  # a tag that is cut off
+           | <[^>]*+>?                                   # a declaration
            | \Z
          )""",
     _FLAGS,
@@ -112,7 +113,8 @@ class Tag:
         self.name = intern(name[1].lower())
         self.is_end, self.self_closing = source[0] == "/", source[-1] == "/"
         self.is_special, self.is_irregular = self.name in _SPECIAL, self.name in _IRREGULAR
-        self.ends_p, self.ends_own_kind = self.name in _BLOCKS, self.name in _IMPLIED_ENDS or self.name == "a"
+        self.ends_p = self.name in _BLOCKS
+        self.ends = self.name if self.name in _IMPLIED_ENDS or self.name == "a" else None
         self.attributes: dict[str, str] = {}
         for key, *value in _ATTRIBUTE.findall(source, name.end()):
             self.attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(value)))
@@ -158,9 +160,9 @@ class _Tree:
     def _read(self, html: str, position: int) -> int:
         """Read until text has to be treated differently, and tell where to go on. Common cases call no method."""
         tags, opened, by_name = self._tags, self._open, self._open_by_name
-        current, is_plain = opened[-1], False
+        current, is_plain = opened[-1], self._is_plain()
         for token in _TEXT_AND_MARKUP.finditer(html, position):
-            text, source = token.groups()
+            text, source, _, only_text = token.groups()
             if text and is_plain:
                 current.children.append(_decoded(text) if "&" in text else text)
             elif text:
@@ -176,25 +178,34 @@ class _Tree:
                     current = opened[-1]
                     continue
                 self._end(name)
-            elif is_plain and not (
-                tag.is_irregular or (tag.ends_own_kind and by_name[name]) or (tag.ends_p and by_name["p"])
-            ):
-                siblings, current = current.children, Element(tag, current.level + tag.is_special)
-                siblings.append(current)
-                opened.append(current)
-                by_name[name].append(current)
+            elif is_plain and not (tag.is_irregular or by_name[tag.ends] or (tag.ends_p and by_name["p"])):
+                element = Element(tag, current.level + tag.is_special)
+                current.children.append(element)
+                if only_text is None:
+                    current = element
+                    opened.append(element)
+                    by_name[name].append(element)
+                else:
+                    element.children.append(_decoded(only_text) if "&" in only_text else only_text)
                 continue
             elif self._start(tag) and (name in _RAW_TEXT or name == "pre"):
-                position = token.end() + (name in ("pre", "textarea") and html.startswith("\n", token.end()))
-                if name == "pre":
-                    return position
-                content = _RAW_CONTENT[name].match(html, position)
-                self._pop().children.append(_decoded(content[1]) if name in ("title", "textarea") else content[1])
-                return content.end()
-            current = opened[-1]
-            is_plain = not (self._in_head or self._interrupted or by_name["table"] or self._foreign)
+                return self._read_raw(name, html, token.end(2) + 1)
+            elif only_text is not None:
+                return token.end(2) + 1
+            current, is_plain = opened[-1], self._is_plain()
         return len(html)
 
+    def _is_plain(self) -> bool:
+        return not (self._in_head or self._interrupted or self._open_by_name["table"] or self._foreign)
+
+    def _read_raw(self, name: str, html: str, position: int) -> int:
+        position += name in ("pre", "textarea") and html.startswith("\n", position)
+        if name == "pre":
+            return position
+        content = _RAW_CONTENT[name].match(html, position)
+        self._pop().children.append(_decoded(content[1]) if name in ("title", "textarea") else content[1])
+        return content.end()
+
     def _text(self, text: str) -> None:
         is_blank = not text.strip(" \t\n\f")
         if not is_blank:
