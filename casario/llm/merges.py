@@ -13,6 +13,7 @@ import pandas as pd
 from casario.llm import arrays
 
 LONG_WORD = 128
+_SYMBOLS_AT_ONCE = 100_000
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -74,9 +75,11 @@ class MergeTable:
 
         A word needs as many rounds as merges, so the rare ones of over ``LONG_WORD`` symbols use a heap instead.
         """
-        symbols, owners, is_long = symbols.astype(np.int64), arrays.owners_of(bounds), np.diff(bounds) > LONG_WORD
-        places = np.flatnonzero(~is_long[owners])
-        self._in_rounds(symbols, places, owners[places])
+        symbols, is_long = symbols.astype(np.int64), np.diff(bounds) > LONG_WORD
+        for words in arrays.slices_by_size(np.diff(bounds), _SYMBOLS_AT_ONCE):
+            owners = arrays.owners_of(bounds[words.start : words.stop + 1])
+            places = np.flatnonzero(~is_long[words][owners])
+            self._in_rounds(symbols, bounds[words.start] + places, owners[places])
         for start, stop in zip(bounds[:-1][is_long], bounds[1:][is_long]):
             symbols[start:stop] = self._by_heap(symbols[start:stop].tolist())
         remaining = np.flatnonzero(symbols >= 0)
