@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,15 @@ MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python under 8 MB at a time instead of 64, unless the session has a limit of its own.
+
+    Several copies of a batch exist at once for each task, all outside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "7680k"))
+
+
 def text_of(column: str | Column) -> Column:
     """A text column as Python tasks need it: null is empty, and bytes that are not UTF-8 read as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
