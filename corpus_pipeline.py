@@ -7,7 +7,7 @@ last return the columns of their input.
 from pyspark.sql import DataFrame, SparkSession
 
 from casario.llm.exact_dedup import drop_copies
-from casario.llm.frames import stored
+from casario.llm.frames import stored, use_small_batches
 from casario.llm.jaccard_join import drop_near_copies
 from casario.llm.packing import pack_documents
 from casario.llm.pii import redact_personal_data
@@ -17,6 +17,7 @@ from casario.llm.queries import BYTE_TOKENIZER, END_ID, piece_layout, read_corpu
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include those with null or empty text."""
+    use_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -27,16 +28,19 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of similar texts, that with the least id. Texts without words are like no other."""
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders. All rows stay, and ``n_chars`` follows the texts that changed."""
+    use_small_batches(spark)
     return redact_personal_data(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens; one row per piece, with its ``ids``. Null text is empty."""
+    use_small_batches(spark)
     return piece_layout(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), END_ID), "ids")
 
 
