@@ -63,13 +63,21 @@ def _prefix(similarity: Similarity, extra: int = 0) -> Column:
 def size_boundary(sets: DataFrame, similarity: Similarity) -> int:
     """The largest size that counts as small: one less than the power of two that saves the most estimated work.
 
-    A small set pays for its subsets instead of its prefix, and saves scanning the lists of that prefix.
+    A small set saves scanning the lists of its prefix, and pays for further rows and for meeting the sets with equal
+    subsets. Those are estimated from pairs of neighbouring shingles. Among near copies they are as common as single
+    shingles, so a crowd of those never counts as small.
     """
-    prefixes = sets.select(F.length(F.bin("size")).alias("bits"), F.posexplode(_prefix(similarity)).alias("at", "key"))
-    cells = prefixes.groupBy("key", "bits").agg(F.count("*").alias("sets"), F.sum("at").alias("extra_rows"))
-    by_size = F.collect_list(F.struct("bits", "sets", "extra_rows"))
+    at = F.col("at")
+    as_large = F.struct(F.col("pair")[0].alias("key"), F.lit(1).alias("scans"), F.lit(0).alias("rows"))
+    as_small = F.struct(F.xxhash64("pair").alias("key"), (-1 - at).alias("scans"), at.alias("rows"))
+    pairs = F.transform(_prefix(similarity), lambda shingle, n: F.array(shingle, F.get("shingles", n + 1)))
+    prefixes = sets.select("size", F.posexplode(pairs).alias("at", "pair"))
+    both_ways = prefixes.select(F.length(F.bin("size")).alias("bits"), F.inline(F.array(as_large, as_small)))
+
+    cells = both_ways.groupBy("key", "bits").agg(*map(F.expr, ("count(*) sets", "sum(scans) scans", "sum(rows) rows")))
+    by_size = F.collect_list(F.struct("bits", "scans", "rows"))
     lists = cells.groupBy("key").agg(F.sum("sets").cast("double").alias("length"), by_size.alias("cells"))
-    saving = F.sum(F.col("sets") * F.col("length") - F.col("extra_rows") * similarity.row_cost)
+    saving = F.sum(F.col("scans") * F.col("length") - F.col("rows") * similarity.row_cost)
     savings = dict(lists.select("length", F.inline("cells")).groupBy("bits").agg(saving).collect())
     saved = list(accumulate(savings.get(bits, 0) for bits in range(32)))
     return 2 ** saved.index(max(saved)) - 1
@@ -124,25 +132,27 @@ def _may_link(one: Column, other: Column, similarity: Similarity) -> Column:
 
 
 def _scanned(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates ``(a, b)`` from ``entries(key, entry, group, scans)``: in one list, in two groups, and ``a`` scans.
+    """Candidates ``(a, b)`` from ``entries(key, entry, group)`` that are in one list but in two groups.
 
-    A long list is cut into tiles of about ``TILE_SIDE`` entries a side, which go to different tasks.
+    All entries outside a list's largest group scan it. A long list is cut into tiles of about ``TILE_SIDE`` entries a
+    side, which go to different tasks.
     """
-    summary = F.count("*").alias("length"), F.count_if("scans").alias("scanners")
-    lists = stored(entries.groupBy("key").agg(*summary).where("scanners > 0 AND length > 1"))
-    sized = stored(salted_join(entries, lists, ["key"], "length", "entry"))
+    summary = "sum(count) AS length", "sum(count) - max(count) AS scanners", "max_by(group, count) AS largest"
+    lists = entries.groupBy("key", "group").count().groupBy("key").agg(*map(F.expr, summary))
+    sized = stored(salted_join(entries, stored(lists.where("scanners > 0")), ["key"], "length", "entry"))
 
     def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
         place = F.pmod(F.col("entry.set_id"), F.ceil(F.col(own) / TILE_SIDE))
         every_place = F.explode(F.sequence(F.lit(0), F.ceil(F.col(across) / TILE_SIDE) - 1))
         return rows.withColumn(own, place).withColumn(across, every_place)
 
-    scanning = tiled(sized.where("scans"), "scanners", "length").alias("a")
+    scanning = tiled(sized.where("group <> largest"), "scanners", "length").alias("a")
     listed = tiled(sized, "length", "scanners").alias("b")
-    once = F.expr("a.group < b.group OR (a.group > b.group AND NOT b.scans)")
+    once = F.expr("a.group < b.group OR b.group = b.largest")
     met = scanning.join(listed, ["key", "scanners", "length"])
     possible = met.where(once & _may_link(F.col("a.entry"), F.col("b.entry"), similarity))
-    return possible.selectExpr("a.entry.set_id AS a", "b.entry.set_id AS b").distinct()
+    both = "a.entry.set_id", "b.entry.set_id"
+    return possible.select(F.least(*both).alias("a"), F.greatest(*both).alias("b")).distinct()
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,10 +187,8 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     first_tries = followers.groupBy(entry["set_id"].alias("a")).agg(best_leader.alias("b"))
     groups = stored(connected_components(_verified(first_tries, sets, similarity)))
 
-    grouped = entries.select("key", "entry", entry["set_id"].alias("group"), leader["set_id"].alias("led_by"))
-    grouped = _relabelled(_relabelled(grouped, "group", groups), "led_by", groups)
-    outsiders_scan = grouped.withColumn("scans", F.col("group") != F.col("led_by")).drop("led_by")
-    links = _verified(_scanned(stored(outsiders_scan), similarity), sets, similarity)
+    grouped = stored(_relabelled(entries.selectExpr("key", "entry", "entry.set_id AS group"), "group", groups))
+    links = _verified(_scanned(grouped, similarity), sets, similarity)
     merged = stored(connected_components(_relabelled(_relabelled(links, "a", groups), "b", groups)))
     return _relabelled(groups, "component", merged).unionByName(merged).withColumnRenamed("node", "set_id")
 
@@ -217,7 +225,7 @@ def similar_sets(
     many links; ``similarity_groups`` does not need them. Odd rows are treated as there.
     """
     members, sets = _members_and_sets(docs, id_column, text_column, similarity)
-    entries = _inverted_lists(sets, similarity).selectExpr("key", "entry", "entry.set_id AS group", "true AS scans")
+    entries = _inverted_lists(sets, similarity).selectExpr("key", "entry", "entry.set_id AS group")
     links = _verified(_scanned(entries, similarity), sets, similarity)
     return members.select("row.doc_id", "set_id", F.col("size").alias("n_shingles")), links
 

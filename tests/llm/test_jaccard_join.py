@@ -68,6 +68,9 @@ def test_the_boundary_follows_the_cost_of_the_lists(spark):
     assert size_boundary(sets, Similarity()) == 7
     assert size_boundary(sets, Similarity(row_cost=1e6)) == 0
 
+    crowd = spark.range(30_000).selectExpr("100L AS size", "100L AS shared", "sequence(-100L, -1L) AS shingles")
+    assert size_boundary(sets.union(crowd), Similarity()) == 7
+
 
 def test_a_crowd_of_near_copies_is_joined_with_few_comparisons(spark, monkeypatch):
     compared, verified = [], jaccard_join._verified
