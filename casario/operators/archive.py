@@ -21,9 +21,6 @@ COLUMNS = (*BRONZE.names, "completion_year", "status")
 RECORD = ("file_path", "record_num")
 _NUMBERS = ("bedrooms", "bathrooms", "completion_year")
 
-# The records of a file beyond this size are dealt out to several tasks before they are parsed.
-LARGE_FILE_BYTES = 2 << 20
-
 
 def _split(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its ``lines`` and the fields of the first as ``header``, which is null without lines."""
@@ -58,12 +55,12 @@ def _positions() -> Column:
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record after a header: its file, ``record_num``, text and typed values.
 
-    ``reason`` is null for a sound record, and otherwise names its first fault.
+    ``reason`` is null for a sound record, and otherwise names its first fault. Records are dealt out to all tasks
+    before they are parsed, so one very large file does not hold up the job.
     """
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
     texts = (
-        _record_texts(files.where(~is_large))
-        .union(_record_texts(files.where(is_large)).hint("rebalance"))
+        _record_texts(files)
+        .hint("rebalance", "file_path", "index")
         .withColumn("fields", _once(csv_fields("record")))
         .withColumn("width", F.size("fields"))
         .withColumn("values", _once(F.transform(_positions(), lambda position: csv_value(F.get("fields", position)))))

@@ -4,6 +4,7 @@ import math
 import os
 import time
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -117,3 +118,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Mapping] |
 def files_under(folder: Path) -> dict[str, bytes]:
     """The content of all data files below a folder."""
     return {str(path): path.read_bytes() for path in folder.rglob("part-*")}
+
+
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark, changes):
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -4,7 +4,6 @@ import re
 import subprocess
 import sys
 from configparser import ConfigParser
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -19,23 +18,7 @@ from casario.operators.listings import extract, to_bronze
 from casario.operators.skew import lookup
 from casario.schemas import MARKET, PAGE
 from casario.sources.tables import read_table
-from tests.support import files_under, values, write_tables
-
-
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
-@contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+from tests.support import files_under, plan_of, settings, values, write_tables
 
 
 def test_extraction_parses_once_and_does_not_shuffle(spark, tiny_dir):

@@ -13,7 +13,7 @@ from casario.operators.graphs import connected_components, find_roots, walk
 from casario.operators.ordered import with_nearest, with_row_number
 from casario.operators.quantiles import Quantile, aggregate
 from casario.sources.tables import read_table
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, plan_of, values
 
 
 @pytest.mark.parametrize("small_group_rows", [0, 200, 20_000])
@@ -88,11 +88,10 @@ def test_thinning_hot_pages_keeps_every_latest_capture(spark, odd_dir, max_pages
     assert_same_rows(latest_per_page(thinned), latest_per_page(loaded(captures)))
 
 
-def test_records_of_large_files_are_dealt_out_without_loss(spark, odd_dir, monkeypatch):
-    files = read_table(spark, odd_dir, "bronze_files")
-    in_place = read_records(files)
-    monkeypatch.setattr("casario.operators.archive.LARGE_FILE_BYTES", 500)
-    assert_same_rows(read_records(files), in_place)
+def test_files_are_scanned_once_and_their_records_dealt_out_before_parsing(spark, odd_dir):
+    plan = plan_of(read_records(read_table(spark, odd_dir, "bronze_files")))
+    assert plan.count("FileScan") == 1
+    assert plan.index("[fields#") < plan.index("REBALANCE")
 
 
 def test_roots_of_a_deep_tree_and_a_wide_one(spark):
