@@ -27,7 +27,7 @@ _MIN_SETS_IN_BATCH = 4
 
 
 class _Sets(NamedTuple):
-    """The id and size of each text's set, and the ``shingles`` of the distinct sets beside their ``holders``."""
+    """The id and size of each text's set, and the ``shingles`` of sets new to the task beside their ``holders``."""
 
     ids: np.ndarray
     sizes: np.ndarray
@@ -35,7 +35,7 @@ class _Sets(NamedTuple):
     holders: np.ndarray
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> _Sets:
+def _shingle_sets(texts: pa.Array, width: int, seen: set[int]) -> _Sets:
     words = arrays.split_words(*arrays.bytes_of(pc.ascii_lower(texts)))
     coded = words.values.dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
@@ -56,9 +56,11 @@ def _shingle_sets(texts: pa.Array, width: int) -> _Sets:
     sizes = np.bincount(owners, minlength=len(texts))
     ids = arrays.sums_of(arrays.scrambled(shingles), arrays.bounds_of(sizes))
 
-    is_first_copy = np.zeros(len(texts), bool)
-    is_first_copy[np.unique(ids, return_index=True)[1]] = True
-    wanted = is_first_copy[owners]
+    is_new = np.zeros(len(texts), bool)
+    for number, set_id in enumerate(ids.tolist()):
+        is_new[number] = set_id not in seen
+        seen.add(set_id)
+    wanted = is_new[owners]
     return _Sets(ids, sizes, shingles[wanted], ids[owners[wanted]])
 
 
@@ -69,8 +71,9 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in arrays.small_batches(batches):
-            sets = _shingle_sets(batch["text"], width)
+            sets = _shingle_sets(batch["text"], width, seen)
             shingles, counts = np.unique(sets.shingles, return_counts=True)
             often = counts >= _MIN_SETS_IN_BATCH
             entries = pa.StructArray.from_arrays([shingles[often], counts[often]], ["shingle", "sets"])
@@ -101,7 +104,7 @@ def _shared_in_bucket(shingles: np.ndarray, holders: np.ndarray, hot: pa.Table)
     recurs[order[np.repeat(lengths > 1, lengths)]] = True
     shingles, holders = shingles[recurs], holders[recurs]
 
-    # Copies of a set arrive once from each batch that holds one, and must count once.
+    # Copies of a set arrive once from each task that holds one, and must count once.
     order = np.lexsort((holders, shingles))
     order = order[arrays.run_bounds(shingles[order], holders[order])[:-1]]
     shingles, holders = shingles[order], holders[order]
@@ -135,8 +138,9 @@ def shared_shingles(texts: DataFrame, described: DataFrame, width: int) -> DataF
     hot = spark.sparkContext.broadcast(_hot_shingles(described, total))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in arrays.small_batches(batches):
-            _, _, shingles, holders = _shingle_sets(batch["text"], width)
+            _, _, shingles, holders = _shingle_sets(batch["text"], width, seen)
             targets = np.where(_hot_counts(shingles, hot.value) > 0, holders, shingles)
             yield packed(targets, buckets, shingles=shingles, holders=holders)
 

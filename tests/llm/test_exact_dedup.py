@@ -5,8 +5,7 @@ from casario.llm import queries
 from casario.llm.exact_dedup import drop_copies, mark_copies, md5_bytes
 from casario.llm.frames import salted_join, stored
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, sql_rows
-from tests.support import assert_same_rows, values
-from tests.test_plans import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings, values
 
 
 def colliding_hash(content):

@@ -9,8 +9,7 @@ import xxhash
 from casario.llm import queries
 from casario.llm.line_dedup import remove_repeated_chunks
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
-from tests.support import assert_same_rows, rows_of, table_rows, values
-from tests.test_plans import plan_of
+from tests.support import assert_same_rows, plan_of, rows_of, table_rows, values
 
 
 def chunk_ranges(lines, window, min_lines):
