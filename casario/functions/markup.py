@@ -62,14 +62,14 @@ _IMPLIED_ENDS = {
     "button": ({"button"}, _SCOPE),
 }
 # Start tags that always need more thought than being nested in the current element.
-_IRREGULAR = _FRAME | _VOID | _RAW_TEXT | _FOREIGN | _TABLE_PARTS | _HEADINGS | _names("dd dt pre table")
+_IRREGULAR = _FRAME | _VOID | _RAW_TEXT | _FOREIGN | _TABLE_PARTS | _HEADINGS | _names("dd dt pre table template")
 
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _TEXT_AND_MARKUP = re.compile(
     rf"""([^<]*+(?:<(?![a-z!?]|/.)[^<]*+)*+)
          (?: <((?:/[a-z]|([a-z][^\s/>]*+)){_TAG_REST})>  # a tag,
-             (?(3)(?:([^<]*+)</\3>)?)                    # with its text and end tag if nothing else is inside
+             (?(3)(?:([^<]++)</\3>)?)                    # with its text and end tag if nothing else is inside
            | <!--(?:-?>|.*?(?:--!?>|\Z))                 # a comment
            | </?[a-z].*                                  # a tag that is cut off
            | <[^>]*+>?                                   # a declaration
@@ -136,14 +136,15 @@ class Element:
     special elements from the root down to it, which tells whether an open barrier lies inside another open element.
     """
 
-    __slots__ = ("tag", "children", "level", "index", "stop", "start", "end", "own")
-
-    def __init__(self, tag: Tag, level: int):
-        self.tag, self.level, self.children, self.own = tag, level, [], None
+    def __init__(self, tag: Tag, level: int, only_text: str | None = None):
+        self.tag = tag
+        self.level = level
+        self.children = only_text or []
+        self.index = self.stop = self.start = self.end = self.own = None
 
 
 class _Tree:
-    """Builds the tree under ``root``. Children are elements, texts, and ``None`` for comments."""
+    """Builds the tree under ``root``. ``children`` is one text, or lists elements, texts and ``None`` for comments."""
 
     def __init__(self, html: str, tags: TagCache):
         self.root, self._tags = Element(tags["html"], 0), tags
@@ -179,19 +180,20 @@ class _Tree:
                     continue
                 self._end(name)
             elif is_plain and not (tag.is_irregular or by_name[tag.ends] or (tag.ends_p and by_name["p"])):
-                element = Element(tag, current.level + tag.is_special)
+                element = Element(tag, current.level + tag.is_special, only_text)
                 current.children.append(element)
                 if only_text is None:
                     current = element
                     opened.append(element)
                     by_name[name].append(element)
-                else:
-                    element.children.append(_decoded(only_text) if "&" in only_text else only_text)
+                elif "&" in only_text:
+                    element.children = _decoded(only_text)
                 continue
             elif self._start(tag) and (name in _RAW_TEXT or name == "pre"):
                 return self._read_raw(name, html, token.end(2) + 1)
-            elif only_text is not None:
-                return token.end(2) + 1
+            elif only_text:
+                self._text(_decoded(only_text))
+                self._end(name)
             current, is_plain = opened[-1], self._is_plain()
         return len(html)
 
@@ -358,6 +360,10 @@ class Page:
                 if type(child) is Element:
                     child.index, child.start = len(elements), len(texts)
                     elements.append(child)
+                    if type(child.children) is str:
+                        texts.append(child.children)
+                        child.own, child.stop, child.end, follows_text = child.start, len(elements), len(texts), False
+                        continue
                     above.append((element, children))
                     element, children = child, iter(() if child.tag.name == "template" else child.children)
                     break

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.concurrency import side_by_side
 from casario.lineage import cached, checkpointed, new_folder
 from casario.operators import html, links, listings
 from casario.operators.captures import distinct_captures
@@ -30,8 +31,11 @@ def extract_listings(
     captures = read_table(spark, data_dir, "detail_pages", runs)
     with cached(listings.extract_attempts(spread(captures), site)) as attempts:
         rows, failures = map(distinct_captures, listings.split_attempts(attempts))
-        bronze = write_runs(rows, f"{output_dir}/bronze", covering=captures)
-        write_runs(failures, f"{output_dir}/rejects", covering=captures)
+        bronze, _ = side_by_side(
+            spark,
+            lambda: write_runs(rows, f"{output_dir}/bronze", covering=captures),
+            lambda: write_runs(failures, f"{output_dir}/rejects", covering=captures),
+        )
     return bronze
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from casario.concurrency import side_by_side
 from casario.functions.times import as_instant, as_local_time
 from casario.lineage import cached, new_folder
 from casario.operators.captures import distinct_captures, loaded, outcomes
@@ -47,8 +48,11 @@ def stream_listings(
     def store(captures: DataFrame) -> None:
         with cached(extract_attempts(spread(captures), site)) as attempts:
             listings, failures = split_attempts(attempts)
-            table.upsert(first_per_key(listings, PAGE, earliest))
-            append_new(distinct_captures(failures), f"{output_dir}/rejects", ["capture_id"])
+            side_by_side(
+                spark,
+                lambda: table.upsert(first_per_key(listings, PAGE, earliest)),
+                lambda: append_new(distinct_captures(failures), f"{output_dir}/rejects", ["capture_id"]),
+            )
 
     run_stream(stream_table(spark, data_dir, "detail_pages", pace.files_per_batch), store, output_dir, pace)
     return table.read().drop("capture_id")
