@@ -15,7 +15,7 @@ from casario.operators.skew import first_per_key
 from casario.sources.folders import child_names, no_rows
 from casario.sources.versions import finished_versions, write_version
 
-_FULL, _TIER = "-full", "-tier"
+_FULL, _TIER = "-whole", "-tier"
 
 
 def bucket_of(key: str, buckets: int = 32) -> Column:
