@@ -228,11 +228,13 @@ class _Tree:
         while name in _ENDS_FOREIGN and self._open[-1] in self._foreign:
             self._pop()
         is_foreign = self._open[-1] in self._foreign
-        if name in _TABLE_PARTS if is_foreign else not self._make_room(tag):
+        opens_element = name not in _TABLE_PARTS if is_foreign else self._make_room(tag)
+        if not opens_element:
             return False
         self._push(tag)
         is_foreign = is_foreign or name in _FOREIGN
-        if tag.self_closing if is_foreign else name in _VOID:
+        is_empty = tag.self_closing if is_foreign else name in _VOID
+        if is_empty:
             self._pop()
         elif is_foreign and name not in _HTML_IN_FOREIGN:
             self._foreign.add(self._open[-1])
