@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 last return the columns of their input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casario.llm.exact_dedup import drop_copies
@@ -13,6 +15,7 @@ from casario.llm.packing import pack_documents
 from casario.llm.pii import redact_personal_data
 from casario.llm.quality import drop_low_quality
 from casario.llm.queries import BYTE_TOKENIZER, END_ID, piece_layout, read_corpus_table, tokenizer_file
+from casario.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a table of documents.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
