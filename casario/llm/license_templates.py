@@ -83,7 +83,7 @@ TEMPLATES = (
         for wording in (_GNU, "under the GNU {} Public License, version {}")
     ),
     *(
-        Template(f"CC-{short}-{version}", f"licensed under {name} {version}", f"{name} {version}")
+        Template(f"CC-{short}-{version}", f"under {name} {version}", f"{name} {version}")
         for short, long in _COMMONS_TERMS.items()
         for version in ("3.0", "4.0")
         for name in (f"CC {short}", f"Creative Commons {long}")
