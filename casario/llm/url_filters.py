@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: by an explicit rule where one fits, and otherwise by the reputation of their host."""
 
 import string
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casario.llm.frames import salted_join, stored
 from casario.llm.quality import score_quality
 from casario.llm.reputation import LONG_SUFFIXES, host_reputation
+from casario.llm.url_rules import Rules, with_fitting_rule
 
 _NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|nav|footer)\b.*?(?:</\1\s*>|\z)"
 _BLOCK_TAG = r"(?i)</?(?:p|br|div|li|tr|h[1-6]|article|section)\b[^<>]*+>"
@@ -25,18 +26,6 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def _fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
-    """The longest ``rule`` that fits and its ``verdict``, or null. Of two equally long ones, a block wins."""
-    fitting = [F.lit(None).cast("struct<rule: string, verdict: string>")]
-    for rule, verdict in sorted(rules.items(), key=lambda item: (len(item[0]), item[1], item[0]), reverse=True):
-        if verdict not in ("allow", "block"):
-            raise ValueError(f"The verdict of {rule!r} must be 'allow' or 'block'")
-        domain, slash, rest = rule.partition("/")
-        fits = F.concat(F.lit("."), host).endswith("." + domain.lower()) & path.startswith(slash + rest)
-        fitting.append(F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))))
-    return F.coalesce(*fitting)
-
-
 def label_by_content(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """Outcomes ``(page_id, url, bad)`` for pages with ``url`` and ``html`` that nobody has labelled.
 
@@ -51,7 +40,7 @@ def label_by_content(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Mapping[str, str],
+    rules: Rules,
     id_column: str = "page_id",
     url_column: str = "url",
     bad_column: str = "bad",
@@ -61,9 +50,10 @@ def judge_urls(
 ) -> DataFrame:
     """One row per input row: ``(page_id, host, path, rule, verdict, domain, risk, risk_bound)``.
 
-    ``rules`` maps a host and path prefix, such as ``"example.org/es/"``, to ``"allow"`` or ``"block"``. A rule fits
-    its host and all subdomains, and the longest wins. Without one, a page is blocked if its host's share of bad pages
-    is over ``max_risk`` with the given confidence. Reputation ignores a host's user name, port and final dot.
+    ``rules`` maps a host and path prefix, such as ``"example.org/es/"``, to ``"allow"`` or ``"block"``; pass a long
+    list as a table ``(rule, verdict)``. A rule fits its host and all subdomains, and the longest wins. Without one, a
+    page is blocked if its host's share of bad pages is over ``max_risk`` with the given confidence. Reputation ignores
+    a host's user name, port and final dot.
 
     ``bad_column`` holds the known outcomes and is null elsewhere. A null URL, or one without ``://``, has an empty host
     and path, and such pages share one reputation. Null ids pass through, a repeated row counts and is returned each
@@ -78,5 +68,5 @@ def judge_urls(
     rated = salted_join(urls, stored(hosts.withColumnRenamed("host", "site")), ["site"], "pages", "page_id")
     by_reputation = F.when(F.col("risk_bound") > max_risk, "block").otherwise("allow")
     verdict = F.coalesce("fitting.verdict", by_reputation).alias("verdict")
-    ruled = rated.withColumn("fitting", _fitting_rule(host, F.col("path"), rules))
+    ruled = with_fitting_rule(rated, rules, "page_id")
     return ruled.select("page_id", "host", "path", "fitting.rule", verdict, "domain", "risk", "risk_bound")
