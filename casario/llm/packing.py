@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -192,3 +192,22 @@ def pack_conversations(
     examples = grouped.agg(F.sort_array(F.collect_set(F.struct("turn", part.alias("part"))))["part"].alias("parts"))
     pieces = _pack(examples, tokenizer_path, end_id, limits, max_gap=None)
     return pieces.select("doc_id.*", *pieces.columns[1:])
+
+
+def assemble_sequences(pieces: DataFrame, pad_id: int, tokens: int = Limits.tokens) -> DataFrame:
+    """From packed pieces, the rows that a trainer reads: ``(sequence_id, n_tokens, segment_lengths, ids, loss_mask)``.
+
+    ``ids`` and ``loss_mask`` are those of the pieces in order, padded to ``tokens`` with ``pad_id``, which bears no
+    loss. ``segment_lengths`` tells where attention and positions start anew. A sequence of over ``tokens`` is an
+    error, and no pieces give no rows. The limits of the packing bound each group.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", "loss_mask")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
+    width = F.when(F.col("n_tokens") <= tokens, tokens).otherwise(F.raise_error(f"A sequence exceeds {tokens} tokens"))
+
+    def padded(name: str, filler: bytes) -> Column:
+        joined = F.aggregate(F.col("pieces")[name], F.lit(b""), lambda before, piece: F.concat(before, piece))
+        return F.rpad(joined, width * len(filler), F.lit(filler)).alias(name)
+
+    content = padded("ids", pad_id.to_bytes(4, "little")), padded("loss_mask", b"\0")
+    return sequences.select("sequence_id", "n_tokens", F.col("pieces.length").alias("segment_lengths"), *content)

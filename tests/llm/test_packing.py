@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from casario.llm import queries
-from casario.llm.packing import Limits, Piece, fill_sequences, pack_conversations, pack_documents
+from casario.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack_conversations, pack_documents
 from casario.llm.tokens import BatchTokenizer
 from tests.brute_force import grouped
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
@@ -120,6 +120,23 @@ def test_only_the_assistant_bears_loss_and_conversations_that_fit_stay_whole(spa
     assert placed_tokens(pieces, "conv_id") == expected
 
 
+def test_assembled_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    rows = [(None, None), *((n, prose(n, 7 * n)) for n in range(20))]
+    pieces = pack_documents(documents(spark, rows), PATH, end_id=1, limits=Limits(256, 4, 200))
+    expected = []
+    for sequence_id, own in grouped(rows_of(pieces.orderBy("offset")), "sequence_id").items():
+        lengths = [piece["length"] for piece in own]
+        ids = b"".join(piece["ids"] for piece in own) + np.full(256 - sum(lengths), 50_256, "<u4").tobytes()
+        mask = b"\1" * sum(lengths) + b"\0" * (256 - sum(lengths))
+        expected.append((sequence_id, sum(lengths), lengths, ids, mask))
+
+    sequences = assemble_sequences(pieces.repartition(5), pad_id=50_256, tokens=256)
+    assert sorted(tuple(row.values()) for row in rows_of(sequences)) == sorted(expected)
+    assert assemble_sequences(pieces.limit(0), pad_id=0).isEmpty()
+    with pytest.raises(Exception, match="exceeds 100 tokens"):
+        assemble_sequences(pieces, pad_id=0, tokens=100).collect()
+
+
 def test_query_places_every_token_once_with_little_padding(spark, sample_dir, ids_of):
     result = queries.packed_documents(spark, sample_dir)
     names = "doc_id start length ids_crc32 doc_tokens sequence_id offset".split()
