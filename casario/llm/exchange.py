@@ -1,17 +1,34 @@
-"""Shuffling very many 64-bit numbers as packed arrays. One Spark row for each would be several times larger."""
+"""Shuffling very many 64-bit numbers as packed arrays. One Spark row for each would be several times larger.
 
-from collections.abc import Iterable
+A batch that is dealt to millions of buckets would have about one number for each. So a task deals to at most
+``MAX_FAN_OUT`` of them, and where there are more, a second hop splits each of those further.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from casario.llm import arrays
 
+MAX_FAN_OUT = 4_096
+MAX_TASKS = 100_000
+
+Columns = dict[str, np.ndarray]
+BatchMap = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets for each to fit into a task's memory, and no fewer than the session's shuffle partitions."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // per_bucket))
+    needed = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // per_bucket))
+    return -(-needed // first_hop(needed)) * first_hop(needed)
+
+
+def first_hop(buckets: int) -> int:
+    """The number of buckets to pack for before ``relayed``. It divides any ``bucket_count``."""
+    return min(buckets, MAX_FAN_OUT)
 
 
 def bucket_order(targets: np.ndarray, buckets: int) -> np.ndarray:
@@ -35,3 +52,32 @@ def unpacked(batches: Iterable[pa.RecordBatch], *names: str) -> list[np.ndarray]
         for name, column in columns.items():
             column.extend(arrays.bytes_of(batch[name])[0])
     return [np.frombuffer(column, np.int64) for column in columns.values()]
+
+
+def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    return rows.repartition(min(groups, MAX_TASKS), *keys).groupBy(*keys)
+
+
+def relayed(rows: DataFrame, buckets: int, target_of: Callable[[Columns], np.ndarray]) -> DataFrame:
+    """Rows packed for the ``first_hop``, packed anew for all buckets. A task holds one bucket's worth at a time."""
+    lanes, names = buckets // first_hop(buckets), rows.columns[1:]
+    if lanes == 1:
+        return rows
+
+    def repack(share: pa.Table) -> pa.Table:
+        columns = dict(zip(names, unpacked(share.to_batches(), *names)))
+        return pa.table(packed(target_of(columns), buckets, **columns))
+
+    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*names), F.lit(lanes)))
+    return _grouped(dealt, buckets, "bucket", "lane").applyInArrow(repack, rows.schema)
+
+
+def map_buckets(rows: DataFrame, buckets: int, function: BatchMap, schema: str) -> DataFrame:
+    """Apply the function to all packed rows of each bucket. Beyond ``MAX_TASKS``, a task takes several in turn."""
+    if buckets <= MAX_TASKS:
+        return rows.repartitionById(buckets, "bucket").mapInArrow(function, schema)
+
+    def apply(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(function(bucket.to_batches()))
+
+    return _grouped(rows, buckets, "bucket").applyInArrow(apply, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from casario.llm import arrays
-from casario.llm.exchange import bucket_count, bucket_order, packed, unpacked
+from casario.llm.exchange import Columns, bucket_count, bucket_order, first_hop, map_buckets, packed, relayed, unpacked
 from casario.llm.frames import keyed_schema, stored, text_of
 
 BATCHES_PER_BUCKET = 8
@@ -75,6 +75,10 @@ def _vocabulary(target: DataFrame, max_words: int, min_count: int) -> pa.Array:
     return common.toArrow()["word"].combine_chunks().cast(pa.binary())
 
 
+def _bigram_hashes(counted: Columns) -> np.ndarray:
+    return arrays.scrambled(counted["cells"] // 2)
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     received = list(batches)
     if received:
@@ -109,16 +113,19 @@ def fit_models(
     vocabulary = _vocabulary(target.select("text"), max_words, min_count)
     tokens, total_bytes = len(vocabulary) + _FIRST_WORD, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, total_bytes, BATCHES_PER_BUCKET * arrays.BATCH_BYTES)
+    fan_out = first_hop(buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             ids, lengths = _tokens(batch["text"], vocabulary)
             halves, models = (np.repeat(batch[name].to_numpy(), lengths) for name in ("half", "model"))
             cells, counts = np.unique(_bigram_keys(ids, halves, tokens) * 2 + models, return_counts=True)
-            yield packed(arrays.scrambled(cells // 2), buckets, cells=cells, counts=counts)
+            counted = {"cells": cells, "counts": counts}
+            yield packed(_bigram_hashes(counted), fan_out, **counted)
 
     schema = "bucket int, cells binary, counts binary"
-    bigrams = stored(texts.mapInArrow(count, schema).repartitionById(buckets, "bucket").mapInArrow(_add_up, schema))
+    by_bigram = relayed(texts.mapInArrow(count, schema), buckets, _bigram_hashes)
+    bigrams = stored(map_buckets(by_bigram, buckets, _add_up, schema))
     return PairedModels(vocabulary, _unigrams(bigrams, tokens), bigrams, buckets)
 
 

@@ -7,6 +7,7 @@ one exchange of every hash.
 
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casario.llm import arrays
-from casario.llm.exchange import bucket_count, packed, unpacked
+from casario.llm.exchange import Columns, bucket_count, first_hop, map_buckets, packed, relayed, unpacked
 from casario.llm.frames import keyed_schema, stored
 
 SHINGLES_PER_TASK = 2_000_000
@@ -96,7 +97,7 @@ def _hot_counts(shingles: np.ndarray, hot: pa.Table) -> np.ndarray:
     return hot["sets"].take(pc.index_in(shingles, hot["shingle"])).fill_null(0).to_numpy()
 
 
-def _shared_in_bucket(shingles: np.ndarray, holders: np.ndarray, hot: pa.Table) -> dict[str, np.ndarray]:
+def _shared_in_bucket(shingles: np.ndarray, holders: np.ndarray, hot: pa.Table) -> Columns:
     """The ``shingles`` that several sets hold, with their ``counts``, in the order of their ``holders``."""
     order = np.argsort(shingles)
     lengths = np.diff(arrays.run_bounds(shingles[order]))
@@ -135,26 +136,27 @@ def shared_shingles(texts: DataFrame, described: DataFrame, width: int) -> DataF
     spark = texts.sparkSession
     total = described.agg(F.sum("size")).first()[0] or 0
     buckets = bucket_count(spark, total, SHINGLES_PER_TASK)
+    fan_out = first_hop(buckets)
     hot = spark.sparkContext.broadcast(_hot_shingles(described, total))
 
+    def target_of(held: Columns) -> np.ndarray:
+        return np.where(_hot_counts(held["shingles"], hot.value) > 0, held["holders"], held["shingles"])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in arrays.small_batches(batches):
-            _, _, shingles, holders = _shingle_sets(batch["text"], width, seen)
-            targets = np.where(_hot_counts(shingles, hot.value) > 0, holders, shingles)
-            yield packed(targets, buckets, shingles=shingles, holders=holders)
+            sets = _shingle_sets(batch["text"], width, seen)
+            held = {"shingles": sets.shingles, "holders": sets.holders}
+            yield packed(target_of(held), fan_out, **held)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = _shared_in_bucket(*unpacked(batches, "shingles", "holders"), hot.value)
-        yield packed(shared["holders"], buckets, **shared)
-
-    by_set = (
-        texts.select("text")
-        .mapInArrow(deal, "bucket int, shingles binary, holders binary")
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(count, "bucket int, shingles binary, holders binary, counts binary")
-        .groupBy("bucket")
-    )
+        yield packed(shared["holders"], fan_out, **shared)
+
+    schema = "bucket int, shingles binary, holders binary"
+    by_shingle = relayed(texts.select("text").mapInArrow(deal, schema), buckets, target_of)
+    counted = map_buckets(by_shingle, buckets, count, f"{schema}, counts binary")
+    by_set = relayed(counted, buckets, itemgetter("holders")).groupBy("bucket")
     sizes = described.where("size > 0").select("set_id", "size").distinct()
     sizes_by_set = sizes.withColumn("bucket", F.pmod("set_id", F.lit(buckets)).cast("int")).groupBy("bucket")
     ranked = "set_id long, size long, shared long, shingles array<long>"
