@@ -1,6 +1,7 @@
 """How a crawl went: pacing, retries, outages and selector health.
 
-One city may hold much of a run's captures, so they are ordered second by second and never as a whole.
+One city may hold much of a run's captures, and so may one instant, as after a bulk import. So captures are first
+reduced to their instants, and those are ordered second by second and never as a whole.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from casario.functions.text import trimmed
 from casario.functions.times import period_number, seconds_between
 from casario.functions.values import price_eur
+from casario.lineage import written
 from casario.operators.captures import latest_per_page, loaded, outcomes
 from casario.operators.html import select_fields, select_html
 from casario.operators.links import priced_cards
@@ -20,16 +22,26 @@ from casario.schemas import PAGE
 from casario.site import PORTAL, SiteProfile, TextField
 
 CITY_CRAWL = ("run_id", "city")
+_INSTANT = (*CITY_CRAWL, "fetched_at")
 _CHUNK_SECONDS = 1
 
+# Loads of one instant are ordered in ranges of ids. These sizes bound every task, however the 64-bit ids are spread.
+_ID_CHUNK_BITS, _ID_BLOCK_CHUNKS = 16, 2**24
+
+
+def _with_nearest_instant(instants: DataFrame, name: str, value: str, following: bool = False) -> DataFrame:
+    second = period_number(F.col("fetched_at"), _CHUNK_SECONDS)
+    return with_nearest(instants, CITY_CRAWL, ["fetched_at"], second, {name: F.col(value)}, following=following)
+
 
 def capture_pacing(captures: DataFrame, pause_seconds: float = 8) -> DataFrame:
     """Per run and city: the gaps between consecutive page loads, and how many are shorter than the crawler's pause."""
-    time = F.col("fetched_at")
-    loads = captures.select("capture_id", *CITY_CRAWL, time).distinct()
-    paired = with_nearest(loads, CITY_CRAWL, ["fetched_at"], period_number(time, _CHUNK_SECONDS), {"before": time})
+    loads = captures.select("capture_id", *_INSTANT)
+    instants = loads.groupBy(*_INSTANT).agg(F.min("capture_id").alias("first_id"))
+    paired = lookup(loads.distinct(), _with_nearest_instant(instants, "before", "fetched_at"), _INSTANT)
+    before = F.expr("if(capture_id = first_id, before, fetched_at)")
     return aggregate(
-        paired.select(*CITY_CRAWL, seconds_between(F.col("before"), time).alias("gap")),
+        paired.select(*CITY_CRAWL, seconds_between(before, F.col("fetched_at")).alias("gap")),
         CITY_CRAWL,
         captures=F.count("*"),
         min_gap_s=F.min("gap"),
@@ -57,17 +69,27 @@ def retry_outcomes(captures: DataFrame) -> DataFrame:
     )
 
 
+def _failures_with_next_success(loads: DataFrame) -> DataFrame:
+    """Each distinct failed ``attempt`` with the next ``success``, be that of its own instant or of a later one."""
+    success = F.when(F.col("is_loaded"), F.col("attempt"))
+    instants = loads.groupBy(*_INSTANT).agg(F.min(success).alias("first"), F.every("is_loaded").alias("all_loaded"))
+    failing = _with_nearest_instant(instants, "later", "first", following=True).where("NOT all_loaded")
+    affected = written(lookup(loads, failing.select(*_INSTANT, "later"), _INSTANT).distinct())
+
+    ids = F.shiftright("capture_id", _ID_CHUNK_BITS)
+    tied = with_nearest(
+        affected, _INSTANT, ["capture_id"], ids, {"tied": success}, following=True, chunks_per_block=_ID_BLOCK_CHUNKS
+    )
+    return tied.where("NOT is_loaded").withColumn("success", F.coalesce("tied", "later"))
+
+
 def failure_streaks(captures: DataFrame, min_failures: int = 2) -> DataFrame:
     """The stretches of consecutive failed loads in a run and city, found as the failures that one success ends."""
-    order = ["fetched_at", "capture_id"]
-    attempt = F.struct(*order)
-    loads = outcomes(captures).select(*CITY_CRAWL, *order, "is_loaded").distinct()
-    chunk = period_number(F.col("fetched_at"), _CHUNK_SECONDS)
+    attempt = F.struct("fetched_at", "capture_id").alias("attempt")
     return (
-        with_nearest(loads, CITY_CRAWL, order, chunk, {"success": F.when(F.col("is_loaded"), attempt)}, following=True)
-        .where(~F.col("is_loaded"))
+        _failures_with_next_success(outcomes(captures).select(*_INSTANT, "capture_id", attempt, "is_loaded"))
         .groupBy(*CITY_CRAWL, "success")
-        .agg(F.min(attempt).alias("first"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("failures"))
+        .agg(F.min("attempt").alias("first"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("failures"))
         .where(F.col("failures") >= min_failures)
         .select(
             F.col("first.capture_id").alias("first_capture_id"),

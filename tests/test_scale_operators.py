@@ -1,5 +1,7 @@
 """The operators for large groups and graphs, against direct computation."""
 
+from datetime import datetime, timedelta
+from itertools import groupby
 from random import Random
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from casario.operators.archive import read_records
 from casario.operators.captures import latest_per_page, loaded, thin_hot_pages
 from casario.operators.graphs import connected_components, find_roots, walk
+from casario.operators.monitoring import capture_pacing, failure_streaks
 from casario.operators.ordered import with_nearest, with_row_number
 from casario.operators.quantiles import Quantile, aggregate
 from casario.sources.tables import read_table
@@ -55,6 +58,35 @@ def test_nearest_value_is_carried_across_chunks(sparse_rows, following, chunks_p
     assert_same_rows(result, sparse_rows.withColumn("nearest", nearest))
 
 
+@pytest.fixture(scope="module")
+def crowded_loads(spark):
+    """Loads in their order, most of them at one instant and with ids near and far apart, and a table with copies."""
+    random, start = Random(2), datetime(2024, 1, 1)
+    ids = {random.randrange(-(2**bits), 2**bits) for bits in (8, 18, 42, 63) for _ in range(150)}
+    times = [start + timedelta(seconds=random.choice([2, 2, 2, random.randrange(40) / 8])) for _ in ids]
+    loads = sorted((time, capture_id, random.choice([None, None, ""])) for time, capture_id in zip(times, ids))
+    rows = spark.createDataFrame(loads[::-1] + loads[::5], "fetched_at timestamp_ntz, capture_id long, html string")
+    return loads, rows.selectExpr("*", "'run' AS run_id", "'city' AS city")
+
+
+def test_streaks_follow_the_ids_within_a_crowded_instant(crowded_loads):
+    loads, captures = crowded_loads
+    stretches = [list(stretch) for _, stretch in groupby(loads, lambda load: load[2])]
+    expected = [
+        {"first_capture_id": own[0][1], "ended_at": own[-1][0], "failures": len(own), "recovered_at": after[0][0]}
+        for own, after in zip(stretches, [*stretches[1:], [[None]]])
+        if own[0][2] is None and len(own) > 1
+    ]
+    assert_same_rows(failure_streaks(captures).select(*expected[0]), expected)
+
+
+def test_loads_of_one_instant_have_gaps_of_zero(crowded_loads):
+    loads, captures = crowded_loads
+    gaps = [gap.total_seconds() for gap in np.diff([time for time, _, _ in loads])]
+    expected = {"captures": len(loads), "mean_gap_s": sum(gaps) / len(gaps), "short_gaps": gaps.count(0)}
+    assert_same_rows(capture_pacing(captures, pause_seconds=0.01).select(*expected), [expected])
+
+
 def test_rows_are_numbered_across_chunks(sparse_rows):
     group = Window.partitionBy("key")
     rank, size = F.row_number().over(group.orderBy("n")), F.count("*").over(group)
