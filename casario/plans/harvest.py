@@ -24,7 +24,15 @@ from casario.schemas import MARKET, PAGE, TABLES
 from casario.site import PORTAL, SiteProfile
 from casario.sources.files import read_config_files
 from casario.sources.folders import read_stored
-from casario.sources.run_folders import append_csv_runs, append_new, read_snapshots, run_ids, write_csv_runs, write_runs
+from casario.sources.run_folders import (
+    append_csv_runs,
+    append_new,
+    read_snapshots,
+    run_ids,
+    write_csv_headers,
+    write_csv_runs,
+    write_runs,
+)
 from casario.sources.tables import only_runs, read_documents, read_table, spread
 from casario.sources.versions import write_version
 
@@ -46,10 +54,11 @@ def _read_profiles(spark: SparkSession, data_dir: str, config_dir: str | None) -
 def _export(listings: DataFrame, path: str, runs: DataFrame) -> None:
     """Write a snapshot for each run, if only a header, and log its total."""
     rows = listings.select(*PAGE).unionByName(runs.select("run_id"), allowMissingColumns=True)
-    totals = sorted(rows.groupBy("run_id").agg(F.count("url")).collect())
-    empty_runs = [run_id for run_id, total in totals if not total]
-    write_csv_runs(listings, path, only_runs(runs, empty_runs).select("run_id").distinct() if empty_runs else None)
-    for run_id, total in totals:
+    counted = rows.groupBy("run_id").agg(F.count("url"))
+    totals, _ = side_by_side(listings.sparkSession, counted.collect, lambda: write_csv_runs(listings, path))
+    if empty_runs := [run_id for run_id, total in totals if not total]:
+        write_csv_headers(only_runs(runs, empty_runs), path, listings.columns)
+    for run_id, total in sorted(totals):
         log.info("Run %s: %d listings", run_id, total)
 
 

@@ -1,6 +1,7 @@
 """Derived inputs that several queries start from."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,20 @@ def read_harvest(
     spark: SparkSession, data_dir: str, site: SiteProfile, runs: Collection[str] | None = None
 ) -> DataFrame:
     """A stored bronze row with its ``search_url`` for each run and link; ``scraped_at`` is null if it never loaded."""
-    targets = read_table(spark, data_dir, "search_targets", runs)
-    with cached(harvest.standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)) as pages:
-        visits, _ = side_by_side(spark, lambda: read_visits(spark, data_dir, site, runs), pages.count)
-        linked = harvest.links_with_context(targets, visits).join(pages, list(PAGE), "left")
-        return written(to_bronze(linked, "run_id", "search_url"))
+
+    def follow_searches() -> DataFrame:
+        visits = read_visits(spark, data_dir, site, runs)
+        return harvest.links_with_context(read_table(spark, data_dir, "search_targets", runs), visits)
+
+    def parse_pages(held: ExitStack) -> DataFrame:
+        captures = read_documents(spark, data_dir, "detail_pages", runs)
+        parsed = held.enter_context(cached(harvest.standing_listings(captures, site)))
+        parsed.count()
+        return parsed
+
+    with ExitStack() as held:
+        found, pages = side_by_side(spark, follow_searches, lambda: parse_pages(held))
+        return written(to_bronze(found.join(pages, list(PAGE), "left"), "run_id", "search_url"))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:

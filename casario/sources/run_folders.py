@@ -75,15 +75,16 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     _by_run(rows).mode("append").parquet(path)
 
 
-def write_csv_runs(rows: DataFrame, path: str, empty_runs: DataFrame | None = None) -> None:
-    """Export the rows as CSV with a header in every file, replacing the folders of their runs.
-
-    Each ``run_id`` of ``empty_runs`` gets a file that holds only the header.
-    """
+def write_csv_runs(rows: DataFrame, path: str) -> None:
+    """Export the rows as CSV with a header in every file, replacing the folders of their runs."""
     _run_writer(rows).options(**_CSV_OPTIONS).csv(path, header=True, emptyValue="")
-    if empty_runs is not None:
-        header = [F.lit(name).alias(name) for name in rows.columns if name != "run_id"]
-        _run_writer(empty_runs.select("run_id", *header)).options(**_CSV_OPTIONS).csv(path, header=False)
+
+
+def write_csv_headers(runs: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Replace the folder of each ``run_id`` by a file that holds only the header."""
+    header = [F.lit(name).alias(name) for name in columns if name != "run_id"]
+    lines = runs.select("run_id").distinct().select("run_id", *header)
+    _run_writer(lines).options(**_CSV_OPTIONS).csv(path, header=False)
 
 
 def append_csv_runs(rows: DataFrame, path: str) -> None:
@@ -93,8 +94,8 @@ def append_csv_runs(rows: DataFrame, path: str) -> None:
 
 def write_snapshots(listings: DataFrame, path: str, runs: DataFrame) -> None:
     """Export listing rows as one CSV snapshot per run. Each of ``runs`` gets a snapshot, if only a header."""
-    filled_runs = listings.select("run_id").distinct()
-    write_csv_runs(listings, path, runs.select("run_id").distinct().join(filled_runs, "run_id", "left_anti"))
+    write_csv_runs(listings, path)
+    write_csv_headers(runs.join(listings.select("run_id").distinct(), "run_id", "left_anti"), path, listings.columns)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
