@@ -2,6 +2,9 @@
 
 Each text is cut into chunks where a rolling hash over its line hashes has a local minimum. A cut depends only on the
 few lines around it, so a passage is cut alike wherever it stands, and its inner chunks repeat exactly.
+
+Chunks leave the edges of a passage, and often all of a short one. A second pass therefore compares the shortest runs of
+lines at every offset. It names each line by the first place that has its bytes, so the runs travel without their text.
 """
 
 from collections.abc import Callable
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.llm.exact_dedup import mark_copies
-from casario.llm.frames import row_key
+from casario.llm.frames import row_key, salted_join, stored
 from casario.operators.skew import lookup
 
 
@@ -47,6 +50,11 @@ def _chunk_edges(rolling: Column, min_lines: int) -> Column:
     return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(rolling, edge)), F.array(count))
 
 
+def _filled(lines: Column) -> Column:
+    """The numbers of the lines that are not blank."""
+    return F.array_compact(F.transform(lines, lambda line, number: F.when(F.btrim(line, F.lit(" \t\r")) != "", number)))
+
+
 def _chunks(lines: Column, window: int, min_lines: int) -> Column:
     """The ``first`` and ``last`` line number and the ``content`` of each chunk; null for too few lines."""
 
@@ -64,8 +72,41 @@ def _chunks(lines: Column, window: int, min_lines: int) -> Column:
         chunks = _let(_let(rolling, lambda values: _chunk_edges(values, min_lines)), between)
         return F.when(F.size(filled) >= min_lines, chunks)
 
-    numbers = F.transform(lines, lambda line, number: F.when(F.btrim(line, F.lit(" \t\r")) != "", number))
-    return _let(F.array_compact(numbers), of_filled)
+    return _let(_filled(lines), of_filled)
+
+
+def _repeated_lines(texts: DataFrame, short_line_words: int) -> DataFrame:
+    """For each ``row``, its number of ``copies`` and, in order, those of its ``lines`` that stand more than once."""
+
+    def numbered(lines: Column) -> Column:
+        return F.transform(_filled(lines), lambda at: F.struct(at.alias("number"), lines[at].alias("content")))
+
+    lines = texts.select("row", F.posexplode(_let(F.split("text", "\n"), numbered)).alias("rank", "line"))
+    placed = lines.select(F.struct("row", "line.number").alias("place"), "rank", "line.content")
+    sized = placed.withColumn("long", F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{short_line_words}}}+\S"))
+    repeated = mark_copies(sized, "place", "content").where("group_size > 1")
+    distinct = F.collect_set(F.struct("rank", "place.number", "long", F.col("keep_id").alias("name")))
+    copies = (F.count("*") / F.size(distinct)).cast("long")
+    return stored(repeated.groupBy("place.row").agg(F.sort_array(distinct).alias("lines"), copies.alias("copies")))
+
+
+def _marked_runs(texts: DataFrame, min_lines: int, short_line_words: int) -> DataFrame:
+    """``(place, kept, group_size)`` of each repeated long line, and of every ``min_lines`` repeated lines in a row."""
+    lines = F.col("lines")
+
+    def runs_of(length: int) -> Column:
+        def run(first: Column, index: Column) -> Column:
+            last = F.get(lines, index + length - 1)
+            place = F.struct("row", first["number"].alias("first"), last["number"].alias("last"))
+            fields = F.struct(place.alias("place"), F.slice(lines, index + 1, length)["name"].alias("names"))
+            return F.when(first["long"] if length == 1 else last["rank"] - first["rank"] == length - 1, fields)
+
+        return F.array_compact(F.transform(lines, run))
+
+    runs = _repeated_lines(texts, short_line_words).select("copies", F.inline(F.concat(runs_of(1), runs_of(min_lines))))
+    groups = stored(runs.groupBy("names").agg(F.min("place").alias("earliest"), F.sum("copies").alias("group_size")))
+    marked = salted_join(runs, groups, ["names"], "group_size", "place")
+    return marked.select("place", F.col("place").eqNullSafe(F.col("earliest")).alias("kept"), "group_size")
 
 
 def remove_repeated_chunks(
@@ -75,13 +116,17 @@ def remove_repeated_chunks(
     window: int = 2,
     min_lines: int = 2,
     keep_first: bool = True,
+    short_line_words: int = 50,
 ) -> DataFrame:
     """One row per input row: ``(doc_id, text, n_lines, n_removed_lines, n_removed_chunks)``.
 
-    A chunk goes if the same bytes form a chunk elsewhere, in any text or its own. With ``keep_first``, the one in the
-    least id, and there the earliest, stays. Chunks have at least ``min_lines`` lines that are not blank, and about
-    twice that less one on average. So a single repeated line stays, as do the edges of a repeated passage up to its
-    first and from its last cut. Blank lines take no part in cutting and go only from inside a chunk.
+    A line goes if it is among ``min_lines`` lines in a row that stand elsewhere with the same bytes, in any text or its
+    own. A line of more than ``short_line_words`` words also goes if it is repeated alone. With ``keep_first``, only
+    what stands earlier counts, by id and then by position, so every line stays at least once. Blank lines take no part
+    in cutting or in runs, and go only from inside a removed chunk or run.
+
+    ``n_removed_chunks`` counts the chunks that repeat as a whole. They have at least ``min_lines`` lines that are not
+    blank, and about twice that less one on average. ``n_removed_lines`` counts all lines that go.
 
     Null text stays null and has no lines, like empty text. Null ids rank last. Repeated rows get the same result:
     where one is first, all are. Other columns are ignored, and an empty table gives no rows.
@@ -92,14 +137,16 @@ def remove_repeated_chunks(
     all_lines = F.split("text", "\n")
 
     chunks = texts.select("row", F.inline(_let(all_lines, lambda lines: _chunks(lines, window, min_lines))))
-    marked = mark_copies(chunks.select(F.struct("row", "first", "last").alias("place"), "content"), "place", "content")
-    removals = (
+    placed = chunks.select(F.struct("row", "first", "last").alias("place"), "content")
+    whole = mark_copies(placed, "place", "content").select("place", "kept", "group_size", F.lit(True).alias("chunk"))
+    marked = whole.unionByName(_marked_runs(texts, min_lines, short_line_words).withColumn("chunk", F.lit(False)))
+    removals = stored(
         marked.where(~F.col("kept") if keep_first else F.col("group_size") > 1)
         .groupBy("place.row")
-        .agg(F.collect_set(F.struct("place.first", "place.last")).alias("removed"))
+        .agg(F.collect_set(F.struct("place.first", "place.last", "chunk")).alias("removed"))
     )
 
-    gone = F.flatten(F.transform("removed", lambda chunk: F.sequence(chunk["first"], chunk["last"])))
+    gone = F.array_distinct(F.flatten(F.transform("removed", lambda part: F.sequence(part["first"], part["last"]))))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
@@ -108,10 +155,11 @@ def remove_repeated_chunks(
     def count(items: Column) -> Column:
         return F.coalesce(F.array_size(items), F.lit(0)).cast("long")
 
-    return lookup(texts, removals, ["row"], "left").select(
+    # Lists of line numbers are far larger in memory than as stored, so their size must not lead to a broadcast.
+    return lookup(texts, removals.hint("merge"), ["row"], "left").select(
         "row.doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(_let(all_lines, remaining)).alias("text"),
         count(F.when(F.col("text") != "", all_lines)).alias("n_lines"),
         count(gone).alias("n_removed_lines"),
-        count(F.col("removed")).alias("n_removed_chunks"),
+        count(F.filter("removed", lambda part: part["chunk"])).alias("n_removed_chunks"),
     )

@@ -1,5 +1,5 @@
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -8,6 +8,7 @@ import xxhash
 
 from casario.llm import queries
 from casario.llm.line_dedup import remove_repeated_chunks
+from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_same_rows, plan_of, rows_of, table_rows, values
 
@@ -29,6 +30,19 @@ def chunk_ranges(lines, window, min_lines):
     return [range(filled[start], filled[stop - 1] + 1) for start, stop in pairwise(edges)]
 
 
+def lines_in_repeated_runs(texts, min_lines, keep_first):
+    places, gone = defaultdict(list), defaultdict(set)
+    for doc_id, lines in texts.items():
+        filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
+        runs = [filled[start : start + min_lines] for start in range(len(filled) - min_lines + 1)]
+        for run in runs + [[number] for number in filled if len(plain.words(lines[number])) > 50]:
+            places[tuple(lines[number] for number in run)].append((doc_id, run))
+    for found in places.values():
+        for doc_id, run in found[1:] if keep_first or len(found) == 1 else found:
+            gone[doc_id].update(range(run[0], run[-1] + 1))
+    return gone
+
+
 def without_repeats(rows, window=2, min_lines=2, keep_first=True):
     texts = {doc_id: text.split("\n") if text else [] for doc_id, text in sorted(rows)}
     chunks = {
@@ -36,12 +50,13 @@ def without_repeats(rows, window=2, min_lines=2, keep_first=True):
         for doc_id, lines in texts.items()
     }
     totals, seen = Counter(content for own in chunks.values() for _, content in own), Counter()
+    in_runs = lines_in_repeated_runs(texts, min_lines, keep_first)
     for doc_id, lines in texts.items():
         removed = []
         for numbers, content in chunks[doc_id]:
             seen[content] += 1
             removed += [numbers] if (seen if keep_first else totals)[content] > 1 else []
-        gone = set().union(*removed)
+        gone = in_runs[doc_id].union(*removed)
         text = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         counts = {"n_lines": len(lines), "n_removed_lines": len(gone), "n_removed_chunks": len(removed)}
         yield {"doc_id": doc_id, "text": text, **counts}
@@ -60,10 +75,30 @@ def test_a_passage_goes_wherever_it_is_shifted_to_but_a_single_line_stays(spark)
     first, *others = rows_of(remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id"))
     assert first["text"] == rows[0][1]
     for row in others:
-        assert 30 <= row["n_removed_lines"] <= 40
+        assert row["n_removed_lines"] == 40
         assert row["text"].startswith(prose(row["doc_id"], 20 * row["doc_id"])) and row["text"].endswith(footer)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_short_passages_go_entirely_at_every_offset(spark, keep_first):
+    rows, expected = [], []
+    for length in range(1, 7):
+        per_line = 50 // length + 1
+        passage = prose(length, length * per_line, per_line)
+        for offset in range(7):
+            own = prose(100 + len(rows)).split("\n")
+            text = "\n".join([*own[:offset], passage, *own[offset:]])
+            expected.append({"doc_id": len(rows), "text": text if keep_first and not offset else "\n".join(own)})
+            rows.append((len(rows), text))
+    result = remove_repeated_chunks(documents(spark, rows), keep_first=keep_first)
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
+def test_a_line_alone_goes_only_above_fifty_words(spark):
+    rows = list(enumerate(f" {prose(words, words, words)} " for words in (50, 50, 51, 51)))
+    assert values(remove_repeated_chunks(documents(spark, rows)).where("n_removed_lines > 0"), "doc_id") == [3]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     emptied = [(8, prose(1)), (None, prose(2))]
     expected = [{"doc_id": row[0], "text": "" if row in emptied else row[1]} for row in ODD_ROWS]
