@@ -49,8 +49,9 @@ BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 
 def _with_signals(docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
-    measured = docs.select(carried.alias("carried"), text_signals(text_column).alias("signals"))
-    return measured.select("carried", "signals.*")
+    text_hash = F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("text_hash")
+    measured = docs.select(carried.alias("carried"), text_hash, text_signals(text_column).alias("signals"))
+    return measured.select("carried", "text_hash", "signals.*")
 
 
 def _judged(signals: DataFrame, rules: Sequence[Rule], model: LabelModel, min_quality: float) -> DataFrame:
@@ -61,8 +62,8 @@ def _judged(signals: DataFrame, rules: Sequence[Rule], model: LabelModel, min_qu
 
 
 def _fitted(signals: DataFrame, rules: Sequence[Rule]) -> LabelModel:
-    """Texts that agree in all signals count once, or a single much-copied text would define what junk looks like."""
-    return fit_label_model(signals.select(*SIGNALS).distinct(), [rule.vote() for rule in rules])
+    """Copies of a text count once, or a single much-copied text would define what junk looks like."""
+    return fit_label_model(signals.select("text_hash", *SIGNALS).distinct(), [rule.vote() for rule in rules])
 
 
 def fit_rules(docs: DataFrame, text_column: str = "text", rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -87,7 +88,7 @@ def score_quality(
     if model is None:
         signals = stored(signals)
         model = _fitted(signals, rules)
-    return _judged(signals, rules, model, min_quality)
+    return _judged(signals.drop("text_hash"), rules, model, min_quality)
 
 
 def drop_low_quality(

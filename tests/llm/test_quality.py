@@ -7,7 +7,7 @@ import pytest
 
 from casario.llm import queries
 from casario.llm.label_model import fit_label_model
-from casario.llm.quality import RULES, Rule, drop_low_quality, score_quality
+from casario.llm.quality import RULES, Rule, drop_low_quality, fit_rules, score_quality
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_same_rows, rows_of, table_rows, values
@@ -47,6 +47,15 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert [*model.accuracy_on_good, *model.accuracy_on_bad] == pytest.approx([*on_good, *on_bad], abs=0.03)
 
 
+def test_different_texts_with_equal_signals_all_count_but_copies_do_not(spark):
+    # The junk is made up for the test.
+    junk = [(-n, prose(n, 100 + n).upper().replace(" ", "$$$ ")) for n in range(1, 21)]
+    rows = [(n, f"Item{n:03} {prose(0)}") for n in range(200)] + junk
+    votes = score_quality(documents(spark, rows)).select("votes.*")
+    expected = fit_label_model(votes, [votes[name] for name in votes.columns])
+    assert fit_rules(documents(spark, rows + junk * 5)).good_share == pytest.approx(expected.good_share)
+
+
 def test_an_unreliable_rule_rejects_nothing_by_itself(spark):
     # The junk is made up for the test.
     rows = [(n, prose(n, 100 + n) if n % 5 else prose(n, 100 + n).upper().replace(" ", "$$$ ")) for n in range(600)]
