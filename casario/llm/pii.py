@@ -5,6 +5,7 @@ always stay. A semi-Markov conditional random field adds what they miss. The def
 and knows these kinds: ``account``, ``device``, ``identity``, ``mailbox``, ``person``, ``secret`` and ``telephone``.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from functools import cache
 
@@ -18,7 +19,7 @@ from casario.llm import arrays
 from casario.llm.frames import keyed_schema, text_of, texts_of, unused_name
 from casario.llm.pii_examples import made_up_examples
 from casario.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from casario.llm.pii_tagger import TRIGGER, Tagger
+from casario.llm.pii_tagger import MAX_TOKENS, TRIGGER, Tagger
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()})
 
@@ -26,24 +27,34 @@ _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int6
 @cache
 def default_tagger() -> Tagger:
     """The tagger for those who have no labelled texts. Fitting it takes a few seconds, once per process."""
-    return Tagger.fit(list(made_up_examples(2_000)))
+    return Tagger.fit(list(made_up_examples(2_000)), everywhere=False)
 
 
 def fit_tagger(labelled: DataFrame, max_texts: int = 20_000) -> Tagger:
     """Learn from ``labelled(text, spans)``, where spans have a ``kind``, ``start`` and ``end``.
 
     At most ``max_texts`` rows, chosen by their hash, are collected for the fit. Null spans mark a text as clean.
+
+    Marks such as bare names or street addresses make the tagger read every token, which is much slower. Marks that it
+    cannot represent even then are counted in a warning and in ``Tagger.skipped``.
     """
     sample = labelled.select(text_of("text").alias("text"), "spans").orderBy(F.xxhash64("text", "spans"))
     rows = sample.limit(max_texts).collect()
-    return Tagger.fit([(text, [Span(s.kind, s.start, s.end) for s in spans or ()]) for text, spans in rows])
+    tagger = Tagger.fit([(text, [Span(s.kind, s.start, s.end) for s in spans or ()]) for text, spans in rows])
+    if tagger.skipped:
+        warnings.warn(
+            f"Marks not learned, by kind: {dict(tagger.skipped)}. A mark must cover 1 to {MAX_TOKENS} whole tokens, "
+            "begin with a letter, digit, + or (, end with a letter or digit, and overlap no other.",
+            stacklevel=2,
+        )
+    return tagger
 
 
 def _detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, str, list[tuple]]]:
     """The position, text and ordered ``(kind, start, end, learned)`` spans of those texts that may have any."""
     for part in arrays.text_slices(texts):
         suspect = pc.match_substring_regex(texts[part], TRIGGER).to_numpy(zero_copy_only=False)
-        positions = (part.start + np.flatnonzero(suspect)).tolist()
+        positions = (part.start + np.flatnonzero(suspect | tagger.everywhere)).tolist()
         chosen = [texts[position].as_py() for position in positions]
         for position, text, learned in zip(positions, chosen, tagger.spans(chosen)):
             certain, covered = pattern_spans(text), np.zeros(len(text), bool)

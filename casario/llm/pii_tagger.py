@@ -3,9 +3,12 @@
 Entities are looked for in *stretches*: runs of words with a digit or an ``@``, addresses that spell out "at" and
 "dot", and capitalised words after a title or an introduction. Every span of up to ``MAX_TOKENS`` tokens in a stretch is
 a candidate. It is scored by its shape as a whole and by what stands on either side.
+
+Stretches are only a shortcut. A tagger whose training marks lie outside them takes each whole text as one stretch.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -73,6 +76,10 @@ def _flank_features(side: str, flank: str, words: Sequence[str]) -> tuple[str, .
     return f"{side} {near[0]}", f"{side} {near}", *(f"{side} word {word.lower()}" for word in words)
 
 
+def _opens(token: str) -> bool:
+    return token.isalnum() or token in ("+", "(")
+
+
 def _lattice(text: str, tokens: Sequence[tuple[int, int]], known: dict[str, tuple]) -> Iterator[list[Candidate]]:
     """Candidates begin with a letter, digit, ``+`` or ``(``, and end with a letter or digit."""
     growing, previous_end = [], 0
@@ -80,7 +87,7 @@ def _lattice(text: str, tokens: Sequence[tuple[int, int]], known: dict[str, tupl
         token = text[start:end]
         shape, gap = _token_shape(token), " " * (start > previous_end)
         growing = [(first, span + gap + shape, left) for first, span, left in growing if number - first < MAX_TOKENS]
-        if token.isalnum() or token in ("+", "("):
+        if _opens(token):
             before = text[max(start - _CONTEXT_CHARS, 0) : start]
             growing.append((number, shape, _flank_features("left", before[::-1], _WORD.findall(before)[-2:])))
         if len(known) > _CACHED_SHAPES:
@@ -94,40 +101,78 @@ def _lattice(text: str, tokens: Sequence[tuple[int, int]], known: dict[str, tupl
         previous_end = end
 
 
-def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
+def _stretches(text: str, everywhere: bool) -> Iterator[list[tuple[int, int]]]:
+    if everywhere:
+        yield [token.span() for token in _TOKEN.finditer(text)]
+        return
     for stretch in _STRETCH.finditer(text):
         if stretch["name"] or len(stretch[0]) >= MIN_CHARS:
             yield [token.span() for token in _TOKEN.finditer(text, *stretch.span(stretch.lastindex))]
 
 
+def _placed(text: str, tokens: Sequence[tuple[int, int]], spans: Sequence[Span]) -> dict[Span, range]:
+    """The token numbers of each mark that is a candidate and overlaps no earlier such mark."""
+    firsts, lasts = ({token[side]: number for number, token in enumerate(tokens)} for side in (0, 1))
+    placed, done = {}, 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        first, last = firsts.get(span.start, -1), lasts.get(span.end, -1)
+        if done <= first <= last < first + MAX_TOKENS:
+            if _opens(text[slice(*tokens[first])]) and text[slice(*tokens[last])].isalnum():
+                placed[span], done = range(first, last + 1), last + 1
+    return placed
+
+
+def _skipped(texts: Sequence[LabelledText], everywhere: bool) -> Counter[str]:
+    """How many marks of each kind cannot be placed."""
+    skipped = Counter()
+    for text, spans in texts:
+        placed = (_placed(text, tokens, spans) for tokens in _stretches(text, everywhere))
+        skipped.update(span.kind for span in set(spans).difference(*placed))
+    return skipped
+
+
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field, and the kinds of personal data that its labels from 1 on stand for."""
+    """A fitted field, and the kinds of personal data that its labels from 1 on stand for.
+
+    :param everywhere: whether it reads all tokens, which is much slower than reading the stretches alone.
+    :param skipped: how many training marks of each kind it could not represent.
+    """
 
     kinds: tuple[str, ...]
     field: SemiCrf
+    everywhere: bool = False
+    skipped: tuple[tuple[str, int], ...] = ()
 
     @classmethod
-    def fit(cls, texts: Sequence[LabelledText], max_stretch_tokens: int = 200) -> "Tagger":
-        """Learn from texts in which all personal data is marked. A mark that is no candidate teaches nothing.
+    def fit(
+        cls, texts: Sequence[LabelledText], max_stretch_tokens: int = 200, everywhere: bool | None = None
+    ) -> "Tagger":
+        """Learn from texts in which all personal data is marked. By default, read ``everywhere`` if a mark needs it.
 
-        Longer stretches than ``max_stretch_tokens`` are learned from in parts.
+        Longer stretches than ``max_stretch_tokens`` are learned from in parts, which never end inside a mark.
         """
         kinds, known = tuple(sorted({kind for _, spans in texts for kind, _, _ in spans})), {}
+        if everywhere is None:
+            everywhere = bool(_skipped(texts, False) - _skipped(texts, True))
 
         def lattices() -> Iterable[tuple]:
             for text, spans in texts:
-                for stretch in _stretches(text):
-                    for first in range(0, len(stretch), max_stretch_tokens):
-                        tokens = stretch[first : first + max_stretch_tokens]
-                        starts, stops = ({token[side]: n + side for n, token in enumerate(tokens)} for side in (0, 1))
-                        inside = (span for span in spans if span.start in starts and span.end in stops)
+                for tokens in _stretches(text, everywhere):
+                    placed, first = _placed(text, tokens, spans), 0
+                    while first < len(tokens):
+                        stop = first + max_stretch_tokens
+                        stop = next((place.stop for place in placed.values() if stop in place[1:]), stop)
                         truth = [
-                            Segment(starts[start], stops[end], kinds.index(kind) + 1) for kind, start, end in inside
+                            Segment(place.start - first, place.stop - first, kinds.index(span.kind) + 1)
+                            for span, place in placed.items()
+                            if first <= place.start < stop
                         ]
-                        yield _lattice(text, tokens, known), truth
+                        yield _lattice(text, tokens[first:stop], known), truth
+                        first = stop
 
-        return cls(kinds, SemiCrf.fit(lattices(), len(kinds) + 1))
+        skipped = tuple(sorted(_skipped(texts, everywhere).items()))
+        return cls(kinds, SemiCrf.fit(lattices(), len(kinds) + 1), everywhere, skipped)
 
     def spans(self, texts: Iterable[str]) -> Iterator[list[Span]]:
         """The entities of each text in order. They do not overlap."""
@@ -135,6 +180,6 @@ class Tagger:
         for text in texts:
             yield [
                 Span(self.kinds[label - 1], tokens[start][0], tokens[stop - 1][1])
-                for tokens in _stretches(text)
+                for tokens in _stretches(text, self.everywhere)
                 for start, stop, label in self.field.decode(_lattice(text, tokens, known))
             ]

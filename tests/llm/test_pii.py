@@ -105,6 +105,17 @@ def test_a_tagger_learns_new_kinds_from_labelled_rows(spark):
     assert values(redacted, "text") == ["moved [PATIENT] to bed 77"]
 
 
+def test_a_tagger_learns_bare_names_and_reports_the_marks_that_it_cannot(spark):
+    names = [f"{first} {last}" for first in ("Ana", "Rui", "Vera", "Tiago") for last in ("Lima", "Quental", "Sousa")]
+    rows = [(f"we met {name} at noon", [("person", 7, 7 + len(name))]) for name in names]
+    rows.append(("we met nobody at noon", [("person", 8, 11)]))
+    labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    with pytest.warns(UserWarning, match="{'person': 1}"):
+        tagger = fit_tagger(labelled)
+    redacted = redact_personal_data(documents(spark, [(1, "they met Ines Prado at home"), (2, "")]), tagger=tagger)
+    assert values(redacted, "text") == ["", "they met [PERSON] at home"]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert_same_rows(
