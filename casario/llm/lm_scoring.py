@@ -1,21 +1,22 @@
 """Scoring texts by the difference of their cross-entropy under a target and a background language model.
 
 The lower the difference, the more a text is like the target rather than just predictable (Moore and Lewis, 2010). The
-two models are matched: both are bigram models over the target's vocabulary, smoothed alike towards their unigrams.
+two models are matched: both are bigram models over the words of both corpora, smoothed alike towards their unigrams.
 
 A model that has counted a text would know it by heart. Texts are therefore dealt into two halves by their hash, all
-are counted, and each is scored with the counts of the other half. Copies fall into the same half.
+are counted, and each is scored with the vocabulary and counts of the other half. Copies fall into the same half.
 
-Counts stay distributed, in buckets by the hash of a bigram. A batch of texts sends and asks for each of its distinct
-bigrams once, so even the most common one is no hot key.
+Words and bigrams are known by 62-bit hashes, and their counts stay distributed in buckets, so no machine holds the
+vocabulary. A batch of texts sends and asks for each distinct one once, so even the most common is no hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -26,162 +27,278 @@ from casario.llm.frames import keyed_schema, stored, text_of
 
 BATCHES_PER_BUCKET = 8
 
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
-_MODELS = ("target", "background")
+# What stands in place of a hash for the start and end of a text, and for any word outside the vocabulary.
+_BOUNDARY, _UNKNOWN = 0, 1
+_TARGET, _BACKGROUND = 0, 1
+
+_COUNTS = "bucket int, cells binary, counts binary"
+_QUESTIONS = "bucket int, cells binary, batch long"
 
 
 @dataclass(frozen=True)
 class PairedModels:
     """The counts of the target (0) and the background (1) model.
 
-    :param vocabulary: the words of tokens 2 and up. Token 0 is the start and end of a text, and 1 any other word.
-    :param unigrams: counts indexed by token, half and model.
-    :param bigrams: a stored table with the sorted ``cells`` of each ``bucket`` and their ``counts``, as packed arrays.
-        A cell numbers a previous token, a next token, a half and a model.
+    :param words: a stored table with the sorted ``cells`` of each ``bucket`` and their ``counts``, compressed. A cell
+        is a hash followed by one bit for the half and one for the model.
+    :param bigrams: a table of the same form, in which all words outside the vocabulary are one.
+    :param tokens: the size of each half's vocabulary, with the boundary and the unknown word.
+    :param totals: the number of all tokens, by half and model.
+    :param unknown: the number of those outside the vocabulary, by half and model.
     """
 
-    vocabulary: pa.Array
-    unigrams: np.ndarray
+    words: DataFrame
     bigrams: DataFrame
     buckets: int
+    min_count: int
+    tokens: np.ndarray
+    totals: np.ndarray
+    unknown: np.ndarray
 
 
-def _halved(docs: DataFrame, text_column: str, *more: Column) -> DataFrame:
-    text = text_of(text_column)
-    return docs.select(*more, text.alias("text"), F.pmod(F.xxhash64(text), F.lit(2)).alias("half"))
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers compressed with all their first bytes together, and so on, which makes unused high bytes free."""
+    planes = np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T.copy().ravel()
+    return len(planes).to_bytes(8, "big") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _restored(squeezed: pa.Scalar) -> np.ndarray:
+    data = squeezed.as_buffer()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "big"), "zstd", asbytes=True)
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view(np.int64).ravel()
 
 
-def _tokens(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts in a row, and how many each has. A text with words ends in the boundary token."""
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[number : number + 1] for batch in batches for number in range(len(batch)))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct tokens, all tokens in a row as indexes into those, and how many each text has.
+
+    A text with words ends in the boundary token.
+    """
     words = arrays.split_words(*arrays.bytes_of(texts))
-    ids = pc.index_in(words.values, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    counts = np.diff(words.bounds)
-    return np.insert(ids, words.bounds[1:][counts > 0], _BOUNDARY), counts + (counts > 0)
+    coded, counts = words.values.dictionary_encode(), np.diff(words.bounds)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64) >> 2
+    ids = np.insert(coded.indices.to_numpy() + 1, words.bounds[1:][counts > 0], 0)
+    return np.insert(hashes, 0, _BOUNDARY), ids, counts + (counts > 0)
 
 
-def _bigram_keys(ids: np.ndarray, halves: np.ndarray, tokens: int) -> np.ndarray:
-    """For each token, the cell of its bigram without the model."""
-    return (np.roll(ids, 1).astype(np.int64) * tokens + ids) * 2 + halves
+def _encoded_batches(docs: DataFrame, doc_id: Column, text_column: str, model: int = _BACKGROUND) -> DataFrame:
+    """A stored row per ``batch`` of texts, whose number is even or odd as the model is.
 
+    It has the texts' ``doc_ids``, ``halves`` and ``lengths``, their ``words`` and token ``ids``, and their ``size``.
+    """
 
-def _vocabulary(target: DataFrame, max_words: int, min_count: int) -> pa.Array:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            counted = arrays.split_words(*arrays.bytes_of(batch["text"])).values.value_counts()
-            yield pa.record_batch(counted.flatten(), ["word", "times"])
+            words, ids, lengths = _tokens(batch["text"])
+            per_text, size = (batch["doc_id"], batch["half"], lengths), pc.sum(pc.binary_length(batch["text"])).as_py()
+            lists = [arrays.list_array(values, np.array([0, len(batch)])) for values in per_text]
+            yield pa.record_batch([*lists, [words.tobytes()], [_squeezed(ids)], [size]], schema.names)
+
+    text = text_of(text_column)
+    texts = docs.select(doc_id.alias("doc_id"), text.alias("text"), F.pmod(F.xxhash64(text), F.lit(2)).alias("half"))
+    fields = StructType.fromDDL("halves array<long>, lengths array<long>, words binary, ids binary, size long")
+    schema = StructType([StructField("doc_ids", ArrayType(texts.schema["doc_id"].dataType)), *fields])
+    return stored(texts.mapInArrow(encode, schema).withColumn("batch", F.monotonically_increasing_id() * 2 + model))
+
+
+def _words_of(encoded: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(encoded["words"][0].as_py(), np.int64)
 
-    words = target.mapInArrow(count_words, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    common = words.where(F.col("times") >= min_count).orderBy(F.desc("times"), "word").limit(max_words)
-    return common.toArrow()["word"].combine_chunks().cast(pa.binary())
+
+def _decoded(encoded: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the first row of encoded batches: the hashes of its distinct tokens, and each token's index and half."""
+    halves, lengths = (encoded[name][0].values.to_numpy() for name in ("halves", "lengths"))
+    return _words_of(encoded), _restored(encoded["ids"][0]), np.repeat(halves, lengths)
 
 
-def _bigram_hashes(counted: Columns) -> np.ndarray:
-    return arrays.scrambled(counted["cells"] // 2)
+def _hashes(counted: Columns) -> np.ndarray:
+    return counted["cells"] >> 2
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     received = list(batches)
     if received:
-        cells, counts = unpacked(received, "cells", "counts")
-        order = np.argsort(cells)
-        bounds = arrays.run_bounds(cells[order])
-        cells, counts = cells[order[bounds[:-1]]].tobytes(), arrays.sums_of(counts[order], bounds).tobytes()
-        yield pa.record_batch({"bucket": received[0]["bucket"][:1], "cells": [cells], "counts": [counts]})
+        bucket, (cells, counts) = received[0]["bucket"].take([0]), unpacked(received, "cells", "counts")
+        received.clear()
+        counts = counts[np.argsort(cells)]
+        cells.sort()
+        starts = arrays.run_bounds(cells)[:-1]
+        cells, counts = _squeezed(np.diff(cells[starts], prepend=0)), _squeezed(np.add.reduceat(counts, starts))
+        yield pa.record_batch({"bucket": bucket, "cells": [cells], "counts": [counts]})
 
 
-def _unigrams(bigrams: DataFrame, tokens: int) -> np.ndarray:
-    def by_next_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, counts = unpacked([batch], "cells", "counts")
-            sums = np.bincount(cells % (4 * tokens), counts)
-            yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
+def _count_table(counted: DataFrame, buckets: int) -> DataFrame:
+    return stored(map_buckets(relayed(counted, buckets, _hashes), buckets, _add_up, _COUNTS))
 
-    cells, counts = bigrams.mapInArrow(by_next_token, "cell long, count double").groupBy("cell").sum("count").toArrow()
-    return np.bincount(cells.to_numpy(), counts.to_numpy(), 4 * tokens).reshape(tokens, 2, 2)
 
+def _cells_of(bucket: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and counts in a bucket's row of a count table, which a bucket without cells lacks."""
+    if not len(bucket):
+        return np.zeros(1, np.int64), np.zeros(1, np.int64)
+    return np.cumsum(_restored(bucket["cells"][0])), _restored(bucket["counts"][0])
 
-def fit_models(
-    target: DataFrame, background: DataFrame, text_column: str = "text", max_words: int = 65_536, min_count: int = 2
-) -> PairedModels:
-    """Count all bigrams of all texts of both corpora; none is pruned. Words are separated by ASCII white space.
 
-    The vocabulary is the target's ``max_words`` most common words that occur ``min_count`` times. Null and empty texts
-    add nothing, a repeated row counts each time, and an empty corpus gives a uniform model.
-    """
-    target = _halved(target, text_column, F.lit(0).alias("model"))
-    texts = target.union(_halved(background, text_column, F.lit(1).alias("model")))
-    vocabulary = _vocabulary(target.select("text"), max_words, min_count)
-    tokens, total_bytes = len(vocabulary) + _FIRST_WORD, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts.sparkSession, total_bytes, BATCHES_PER_BUCKET * arrays.BATCH_BYTES)
-    fan_out = first_hop(buckets)
+def _questions(encoded: pa.RecordBatch | pa.Table, cells: np.ndarray, buckets: int) -> pa.RecordBatch:
+    questions = packed(cells >> 2, buckets, cells=cells)
+    return questions.append_column("batch", pa.repeat(encoded["batch"][0], len(questions)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            ids, lengths = _tokens(batch["text"], vocabulary)
-            halves, models = (np.repeat(batch[name].to_numpy(), lengths) for name in ("half", "model"))
-            cells, counts = np.unique(_bigram_keys(ids, halves, tokens) * 2 + models, return_counts=True)
-            counted = {"cells": cells, "counts": counts}
-            yield packed(_bigram_hashes(counted), fan_out, **counted)
 
-    schema = "bucket int, cells binary, counts binary"
-    by_bigram = relayed(texts.mapInArrow(count, schema), buckets, _bigram_hashes)
-    bigrams = stored(map_buckets(by_bigram, buckets, _add_up, schema))
-    return PairedModels(vocabulary, _unigrams(bigrams, tokens), bigrams, buckets)
+def _answers(questions: DataFrame, table: DataFrame, width: int, lanes: int) -> DataFrame:
+    """Stored ``(batch, bucket, counts)``: the counts of ``width`` cells from each on that was asked for, in order."""
 
+    def look_up(asked: pa.Table, bucket: pa.Table) -> pa.Table:
+        cells, counts = _cells_of(bucket)
 
-def _encoded_batches(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """A stored row per ``batch`` of texts: their ``doc_ids``, ``halves`` and ``lengths``, and all token ``ids``."""
+        def answer(question: pa.Scalar) -> bytes:
+            wanted = np.frombuffer(question.as_py(), np.int64)[:, None] + np.arange(width)
+            rows = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+            return _squeezed(np.where(cells[rows] == wanted, counts[rows], 0))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            ids, lengths = _tokens(batch["text"], vocabulary)
-            per_text = batch["doc_id"], batch["half"], lengths
-            lists = [arrays.list_array(values, np.array([0, len(batch)])) for values in per_text]
-            yield pa.record_batch([*lists, [pa.compress(ids, "zstd", asbytes=True)]], schema.names)
+        found = pa.array([answer(question) for question in asked["cells"]], pa.binary())
+        return pa.table({"batch": asked["batch"], "bucket": asked["bucket"], "counts": found})
 
-    id_lists = StructField("doc_ids", ArrayType(texts.schema["doc_id"].dataType))
-    schema = StructType([id_lists, *StructType.fromDDL("halves array<long>, lengths array<long>, ids binary")])
-    return stored(texts.mapInArrow(encode, schema).withColumn("batch", F.monotonically_increasing_id()))
+    dealt = questions.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes))).groupBy("bucket", "lane")
+    known = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("bucket", "lane")
+    return stored(dealt.cogroup(known).applyInArrow(look_up, "batch long, bucket int, counts binary"))
 
 
-def _held_out_keys(encoded: pa.RecordBatch | pa.Table, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the first row of encoded batches: each token's bigram in the other half, and the lengths of the texts."""
-    halves, lengths = (encoded[name][0].values.to_numpy() for name in ("halves", "lengths"))
-    ids = np.frombuffer(pa.decompress(encoded["ids"][0].as_buffer(), 4 * lengths.sum(), "zstd"), np.int32)
-    return _bigram_keys(ids, np.repeat(1 - halves, lengths), tokens), lengths
+def _answered(cells: np.ndarray, answers: pa.Table, width: int, buckets: int) -> np.ndarray:
+    """One batch's answers, as a row of counts for each cell that it asked for."""
+    counts = np.empty((len(cells), width), np.int64)
+    if len(cells):
+        found = np.concatenate([_restored(answer) for answer in answers.sort_by("bucket")["counts"]])
+        counts[bucket_order(cells >> 2, buckets)] = found.reshape(-1, width)
+    return counts
 
 
-def _looked_up(questions: pa.Table, bucket: pa.Table) -> pa.Table:
-    """Answer each row of ``keys`` with their counts in both models, in the same order."""
-    [keys] = unpacked(questions.to_batches(), "keys")
-    cells, counts = unpacked(bucket.to_batches(), "cells", "counts")
-    cells, counts = np.append(cells, np.iinfo(np.int64).max), np.append(counts, 0)
-    bounds = arrays.bounds_of(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
-    answers = questions.select(["batch", "bucket"])
-    for model, name in enumerate(_MODELS):
-        rows = np.searchsorted(cells, keys * 2 + model)
-        found = np.where(cells[rows] == keys * 2 + model, counts[rows], 0)
-        answers = answers.append_column(name, arrays.binary_array(found, bounds))
-    return answers
+def _lanes(encoded: DataFrame, buckets: int) -> int:
+    """When far more is scored than was counted, several tasks answer for each bucket."""
+    size, batches = encoded.agg(F.sum("size"), F.count("*")).first()
+    return min((size or 0) // (buckets * BATCHES_PER_BUCKET * arrays.BATCH_BYTES), batches) + 1
 
 
-def _bigram_counts(encoded: DataFrame, models: PairedModels) -> DataFrame:
-    """``(batch, bucket, target, background)``: the counts of each batch's distinct bigrams, as they were asked for."""
-    tokens, buckets = len(models.unigrams), models.buckets
+def _word_counts(encoded: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
+    """The answers that give the counts of each batch's distinct words in both halves and models."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
-            keys, _ = np.unique(_held_out_keys(row, tokens)[0], return_counts=True)
-            questions = packed(arrays.scrambled(keys), buckets, keys=keys)
-            yield questions.append_column("batch", pa.repeat(row["batch"][0], len(questions)))
+        return (_questions(row, _words_of(row) * 4, buckets) for row in _rows(batches))
+
+    return _answers(encoded.select("batch", "words").mapInArrow(ask, _QUESTIONS), words, 4, _lanes(encoded, buckets))
+
+
+def _unigrams(words: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
+    """Counts indexed by word, half and model."""
+    return _answered(words * 4, answers, 4, buckets).reshape(-1, 2, 2)
+
+
+def _is_rare(words: np.ndarray, unigrams: np.ndarray, min_count: int) -> np.ndarray:
+    """Whether a word is outside the vocabulary, by word and half."""
+    return (unigrams.sum(axis=2) < min_count) & (words != _BOUNDARY)[:, None]
+
 
-    # When far more is scored than was counted, several tasks answer for each bucket.
-    lanes = encoded.count() // (buckets * BATCHES_PER_BUCKET) + 1
-    questions = encoded.mapInArrow(ask, "bucket int, keys binary, batch long")
-    asked = questions.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes))).groupBy("bucket", "lane")
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    known = models.bigrams.withColumn("lane", every_lane).groupBy("bucket", "lane")
-    return asked.cogroup(known).applyInArrow(_looked_up, "batch long, bucket int, target binary, background binary")
+def _bigram_cells(words: np.ndarray, rare: np.ndarray, ids: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """For each token, the cell of its bigram in the first model."""
+    tokens = np.where(rare[ids, halves], _UNKNOWN, words[ids])
+    return (arrays.scrambled(arrays.scrambled(np.roll(tokens, 1)) + tokens) >> 2) * 4 + halves * 2
+
+
+def _summary(words: DataFrame, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``tokens``, ``totals`` and ``unknown`` of ``PairedModels``."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells, counts in map(_cells_of, _rows(batches)):
+            hashes, places = np.unique(cells >> 2, return_inverse=True)
+            unigrams = np.zeros((len(hashes), 2, 2), np.int64)
+            unigrams[places, cells >> 1 & 1, cells & 1] = counts
+            rare = _is_rare(hashes, unigrams, min_count)
+            parts = ~rare[hashes != _BOUNDARY], unigrams, unigrams * rare[:, :, None]
+            yield pa.record_batch({"sums": [np.concatenate([part.sum(axis=0).ravel() for part in parts])]})
+
+    per_bucket = words.mapInArrow(summarise, "sums array<long>")
+    sums = [total or 0 for total in per_bucket.agg(*(F.sum(F.col("sums")[at]) for at in range(10))).first()]
+    return np.array(sums[:2]) + 2, *np.reshape(sums[2:], (2, 2, 2))
+
+
+def _fitted(target: DataFrame, background: DataFrame, min_count: int) -> tuple[PairedModels, DataFrame]:
+    """The models of two encoded corpora, and the ``_word_counts`` of the background's batches."""
+    encoded = target.drop("doc_ids").union(background.drop("doc_ids"))
+    total_bytes = encoded.agg(F.sum("size")).first()[0] or 0
+    buckets = bucket_count(encoded.sparkSession, total_bytes, BATCHES_PER_BUCKET * arrays.BATCH_BYTES)
+    fan_out = first_hop(buckets)
+
+    def counted(batch: pa.RecordBatch | pa.Table, all_cells: np.ndarray) -> pa.RecordBatch:
+        cells, counts = np.unique(all_cells + batch["batch"][0].as_py() % 2, return_counts=True)
+        return packed(cells >> 2, fan_out, cells=cells, counts=counts)
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _rows(batches):
+            hashes, ids, halves = _decoded(batch)
+            yield counted(batch, hashes[ids] * 4 + halves * 2)
+
+    def count_bigrams(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, ids, halves = _decoded(batch)
+        rare = _is_rare(hashes, _unigrams(hashes, answers, buckets), min_count)
+        return pa.table(counted(batch, _bigram_cells(hashes, rare, ids, halves)))
+
+    words = _count_table(encoded.mapInArrow(count_words, _COUNTS), buckets)
+    word_counts = _word_counts(encoded, words, buckets)
+    with_counts = encoded.groupBy("batch").cogroup(word_counts.groupBy("batch"))
+    bigrams = _count_table(with_counts.applyInArrow(count_bigrams, _COUNTS), buckets)
+    models = PairedModels(words, bigrams, buckets, min_count, *_summary(words, min_count))
+    return models, word_counts.where(F.col("batch") % 2 == _BACKGROUND)
+
+
+def _scored(encoded: DataFrame, word_counts: DataFrame, models: PairedModels, smoothing: float) -> DataFrame:
+    buckets, min_count, unknown = models.buckets, models.min_count, models.unknown
+    prior_totals = models.totals + models.tokens[:, None]
+
+    def ask(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        words, ids, halves = _decoded(batch)
+        rare = _is_rare(words, _unigrams(words, answers, buckets), min_count)
+        cells, _ = np.unique(_bigram_cells(words, rare, ids, 1 - halves), return_counts=True)
+        return pa.table(_questions(batch, cells, buckets))
+
+    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        words, ids, halves = _decoded(batch)
+        other, lengths = 1 - halves, batch["lengths"][0].values.to_numpy()
+        unigrams = _unigrams(words, answers.filter(pc.equal(answers["order"], 1)), buckets)
+        rare = _is_rare(words, unigrams, min_count)
+        unigrams = np.where(rare[:, :, None], unknown, unigrams)
+        cells, places = np.unique(_bigram_cells(words, rare, ids, other), return_inverse=True)
+        bigrams = _answered(cells, answers.filter(pc.equal(answers["order"], 2)), 2, buckets)
+
+        def mean_bits(model: int) -> pa.Array:
+            prior = (unigrams[ids, other, model] + 1) / prior_totals[other, model]
+            contexts = unigrams[np.roll(ids, 1), other, model]
+            bits = -np.log2((bigrams[places, model] + smoothing * prior) / (contexts + smoothing))
+            totals = arrays.sums_of(bits, arrays.bounds_of(lengths), float)
+            return pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
+
+        return pa.table([batch["doc_ids"][0].values, lengths, mean_bits(_TARGET), mean_bits(_BACKGROUND)], schema.names)
+
+    doc_ids = encoded.select(F.explode("doc_ids").alias("doc_id"))
+    schema = keyed_schema(doc_ids, "doc_id", "n_tokens long, target_bits double, background_bits double")
+    questions = encoded.groupBy("batch").cogroup(word_counts.groupBy("batch")).applyInArrow(ask, _QUESTIONS)
+    bigram_counts = _answers(questions, models.bigrams, 2, _lanes(encoded, buckets))
+    counts = word_counts.withColumn("order", F.lit(1)).union(bigram_counts.withColumn("order", F.lit(2)))
+    scored = encoded.groupBy("batch").cogroup(counts.groupBy("batch")).applyInArrow(score, schema)
+    return scored.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
+
+
+def fit_models(target: DataFrame, background: DataFrame, text_column: str = "text", min_count: int = 2) -> PairedModels:
+    """Count all bigrams of all texts of both corpora; none is pruned. Words are separated by ASCII white space.
+
+    A half's vocabulary is every word that occurs ``min_count`` times in its target and background texts together. It is
+    held out like the counts: a word known only from the scored text would favour whichever model has counted less.
+
+    Null and empty texts add nothing, a repeated row counts each time, and an empty corpus gives a uniform model.
+    """
+    encoded = (_encoded_batches(docs, F.lit(0), text_column, model) for model, docs in enumerate([target, background]))
+    return _fitted(*encoded, min_count)[0]
 
 
 def score_texts(
@@ -199,25 +316,19 @@ def score_texts(
     A null text or one without words has no tokens and null scores. Null ids and repeated rows pass through, other
     columns are ignored, and an empty table gives no rows.
     """
-    unigrams, tokens, buckets = models.unigrams, len(models.unigrams), models.buckets
+    encoded = _encoded_batches(docs, F.col(id_column), text_column)
+    return _scored(encoded, _word_counts(encoded, models.words, models.buckets), models, smoothing)
 
-    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        all_keys, lengths = _held_out_keys(batch, tokens)
-        keys, places = np.unique(all_keys, return_inverse=True)
-        counts = np.empty((len(keys), len(_MODELS)))
-        counts[bucket_order(arrays.scrambled(keys), buckets)] = np.transpose(
-            unpacked(answers.sort_by("bucket").to_batches(), *_MODELS)
-        )
-        previous, following, half = keys // 2 // tokens, keys // 2 % tokens, keys % 2
-        prior = (unigrams[following, half] + 1) / (unigrams.sum(axis=0)[half] + tokens)
-        bits = -np.log2((counts + smoothing * prior) / (unigrams[previous, half] + smoothing))
-        totals = (arrays.sums_of(of_model[places], arrays.bounds_of(lengths), float) for of_model in bits.T)
-        means = [pa.array(total / np.maximum(lengths, 1), mask=lengths == 0) for total in totals]
-        return pa.table([batch["doc_ids"][0].values, lengths, *means], schema.names)
-
-    texts = _halved(docs, text_column, F.col(id_column).alias("doc_id"))
-    schema = keyed_schema(texts, "doc_id", "n_tokens long, target_bits double, background_bits double")
-    encoded = _encoded_batches(texts, models.vocabulary)
-    answers = stored(_bigram_counts(encoded, models))
-    scored = encoded.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
-    return scored.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
+
+def score_corpus(
+    docs: DataFrame,
+    target: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_count: int = 2,
+    smoothing: float = 1_000.0,
+) -> DataFrame:
+    """The same as ``score_texts(docs, fit_models(target, docs))``, but reading and encoding the documents once."""
+    encoded = _encoded_batches(docs, F.col(id_column), text_column)
+    models, word_counts = _fitted(_encoded_batches(target, F.lit(0), text_column, _TARGET), encoded, min_count)
+    return _scored(encoded, word_counts, models, smoothing)

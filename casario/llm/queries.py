@@ -16,7 +16,7 @@ from casario.llm.frames import stored
 from casario.llm.jaccard_join import similarity_groups
 from casario.llm.licenses import scan_licenses
 from casario.llm.line_dedup import remove_repeated_chunks
-from casario.llm.lm_scoring import fit_models, score_texts
+from casario.llm.lm_scoring import score_corpus
 from casario.llm.packing import pack_documents
 from casario.llm.pieces import PieceModel, encode_texts
 from casario.llm.pii import find_personal_data
@@ -126,4 +126,4 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     # Spark then drops most other documents before the shuffle, with a Bloom filter of bounded size.
     with default_settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0}):
         target = stored(docs.join(good, "doc_id", "semi"))
-    return score_texts(docs, fit_models(target, docs))
+    return score_corpus(docs, target)

@@ -9,19 +9,14 @@ import pytest
 import xxhash
 
 from casario.llm import queries
-from casario.llm.lm_scoring import fit_models, score_texts
+from casario.llm.lm_scoring import fit_models, score_corpus, score_texts
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_same_rows, table_rows, values
 
 
-def plain_scores(rows, target, background, max_words, smoothing):
-    counted = Counter(word for _, text in target for word in plain.words(text))
-    vocabulary = set(
-        sorted((word for word in counted if counted[word] > 1), key=lambda word: (-counted[word], word))[:max_words]
-    )
-
-    def bigrams(text):
+def plain_scores(rows, target, background, smoothing):
+    def bigrams(text, vocabulary=()):
         tokens = [word if word in vocabulary else " unknown" for word in plain.words(text)]
         return list(pairwise([" edge", *tokens, " edge"])) if tokens else []
 
@@ -29,10 +24,14 @@ def plain_scores(rows, target, background, max_words, smoothing):
         return xxhash.xxh64_intdigest((text or "").encode(), 42) % 2
 
     def bits(text, corpus):
-        pairs = Counter(pair for _, other in corpus if half(other) != half(text) for pair in bigrams(other))
+        others = [other for _, other in target + background if half(other) != half(text)]
+        counted = Counter(word for other in others for word in plain.words(other))
+        vocabulary = {word for word in counted if counted[word] > 1}
+        pairs = Counter(pair for _, other in corpus if half(other) != half(text) for pair in bigrams(other, vocabulary))
         singles, total = Counter(first for first, _ in pairs.elements()), pairs.total() + len(vocabulary) + 2
         chances = [
-            (pairs[a, b] + smoothing * (singles[b] + 1) / total) / (singles[a] + smoothing) for a, b in bigrams(text)
+            (pairs[a, b] + smoothing * (singles[b] + 1) / total) / (singles[a] + smoothing)
+            for a, b in bigrams(text, vocabulary)
         ]
         return -fmean(map(math.log2, chances)) if chances else None
 
@@ -44,15 +43,32 @@ def plain_scores(rows, target, background, max_words, smoothing):
 
 def test_odd_rows_score_alike_however_they_are_batched(spark, monkeypatch):
     target, unseen = [(n, prose(n % 5)) for n in range(9)] + [(None, None)], [(20, "in in the of and and unheard")]
-    models = fit_models(documents(spark, target), odd_documents(spark), max_words=150)
+    models = fit_models(documents(spark, target), odd_documents(spark))
     docs = odd_documents(spark).unionByName(documents(spark, unseen), allowMissingColumns=True)
-    expected = list(plain_scores(ODD_ROWS + unseen, target, ODD_ROWS, max_words=150, smoothing=5))
+    expected = list(plain_scores(ODD_ROWS + unseen, target, ODD_ROWS, smoothing=5))
     assert_same_rows(score_texts(docs, models, smoothing=5), expected)
     monkeypatch.setattr("casario.llm.arrays.BATCH_BYTES", 10)
     monkeypatch.setattr("casario.llm.lm_scoring.BATCHES_PER_BUCKET", 1)
     assert_same_rows(score_texts(docs, models, smoothing=5), expected)
 
 
+def test_every_repeated_word_of_either_corpus_counts_however_many_there_are(spark):
+    many = " ".join(f"w{number}" for number in range(70_000))
+    target = [(1, f"{many} {many}")]
+    background = [(n, f"only in the background {n}") for n in range(20)]
+    rows = [(1, "w9997 w9998 w9999"), (2, "w9999 w9998 w9997"), (3, "only in the background"), (4, "never seen")]
+    rows += [(n, f"w{n} w{n + 1} in the background") for n in range(9_990, 9_996)]
+    models = fit_models(documents(spark, target), documents(spark, background))
+    assert_same_rows(score_texts(documents(spark, rows), models), plain_scores(rows, target, background, 1_000))
+    assert models.tokens.max() == 70_000 + 4 + 2
+
+
+def test_a_corpus_is_scored_against_a_part_of_itself(spark):
+    target = ODD_ROWS[5:12]
+    scored = score_corpus(odd_documents(spark), documents(spark, target))
+    assert_same_rows(scored, plain_scores(ODD_ROWS, target, ODD_ROWS, 1_000))
+
+
 def test_empty_corpora_give_uniform_models(spark):
     nothing = documents(spark, [])
     models = fit_models(nothing, nothing)
