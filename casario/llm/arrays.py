@@ -48,6 +48,18 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each item in turn, ``lengths`` consecutive numbers from its start."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, found by a hash table, and each value's number among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+
+
 def sums_of(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each item's values; 0 for an empty item."""
     sums, filled = np.zeros(len(bounds) - 1, dtype), np.diff(bounds) > 0
@@ -97,7 +109,11 @@ def cut_at(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Words:
 
 def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """The runs of bytes other than ASCII white space."""
-    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    return marked_runs(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+
+def marked_runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
+    """The runs of bytes that are marked as ``inside`` a word."""
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[bounds] = False

@@ -11,9 +11,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casario.llm.divergence import audit_sources
 from casario.llm.exact_dedup import mark_copies
 from casario.llm.frames import stored
 from casario.llm.jaccard_join import similarity_groups
+from casario.llm.language_id import fit_languages, identify_languages
 from casario.llm.licenses import scan_licenses
 from casario.llm.line_dedup import remove_repeated_chunks
 from casario.llm.lm_scoring import score_corpus
@@ -37,9 +39,10 @@ URL_RULES = {
     "com/de/": "block",
 }
 
-# Two of the queries stated plainly in DuckDB SQL, without regard for scale. Tests compare the Spark jobs with them.
+# Some of the queries stated plainly in DuckDB SQL, without regard for scale. Tests compare the Spark jobs with them.
 EXACT_DUPLICATES_SQL = resources.files(__package__).joinpath("sql/exact_duplicates.sql").read_text(encoding="utf-8")
 NEAR_DUPLICATES_SQL = resources.files(__package__).joinpath("sql/near_duplicates.sql").read_text(encoding="utf-8")
+SOURCE_DIVERGENCE_SQL = resources.files(__package__).joinpath("sql/source_divergence.sql").read_text(encoding="utf-8")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -127,3 +130,16 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     with default_settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0}):
         target = stored(docs.join(good, "doc_id", "semi"))
     return score_corpus(docs, target)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of every language, how far its wording is from each other source's, and its 50 pet terms."""
+    return audit_sources(read_corpus_table(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its languages. A quarter of them is ``held_out`` from learning, to measure accuracy on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_corpus_table(spark, data_dir)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "mixture")

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -94,3 +96,18 @@ def url_rule(url: str | None, rules: dict[str, str]) -> tuple[str, str, str | No
         return (host == domain or host.endswith("." + domain)) and path.startswith(rule[len(domain) :])
 
     return host, path, max(filter(fits, rules), key=len, default=None)
+
+
+def periodic_runs(sequence: list[str], min_length: int = 12) -> list[tuple[int, int, int]]:
+    """``(start, length, period)`` of all runs, from comparing the whole sequence with itself at every lag."""
+    ids, smallest = np.unique(np.array(sequence, object), return_inverse=True)[1], {}
+    for lag in range(1, len(ids) // 2 + 1):
+        edges = np.flatnonzero(np.diff(ids[lag:] == ids[:-lag], prepend=False, append=False)).reshape(-1, 2)
+        for start, stop in edges[edges[:, 1] - edges[:, 0] + lag >= max(min_length, 2 * lag)].tolist():
+            smallest.setdefault((start, stop + lag - start), lag)
+    return sorted(((*stretch, lag) for stretch, lag in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(sequence: list[str], runs: list[tuple[int, int, int]]) -> list[str]:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(sequence) if at not in dropped]
