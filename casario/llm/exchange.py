@@ -54,7 +54,8 @@ def unpacked(batches: Iterable[pa.RecordBatch], *names: str) -> list[np.ndarray]
     return [np.frombuffer(column, np.int64) for column in columns.values()]
 
 
-def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+def grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """The rows by key, over as many tasks as there are groups. Their packed size says little about the work."""
     return rows.repartition(min(groups, MAX_TASKS), *keys).groupBy(*keys)
 
 
@@ -69,15 +70,16 @@ def relayed(rows: DataFrame, buckets: int, target_of: Callable[[Columns], np.nda
         return pa.table(packed(target_of(columns), buckets, **columns))
 
     dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*names), F.lit(lanes)))
-    return _grouped(dealt, buckets, "bucket", "lane").applyInArrow(repack, rows.schema)
+    return grouped(dealt, buckets, "bucket", "lane").applyInArrow(repack, rows.schema)
 
 
 def map_buckets(rows: DataFrame, buckets: int, function: BatchMap, schema: str) -> DataFrame:
     """Apply the function to all packed rows of each bucket. Beyond ``MAX_TASKS``, a task takes several in turn."""
     if buckets <= MAX_TASKS:
-        return rows.repartitionById(buckets, "bucket").mapInArrow(function, schema)
+        return rows.repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(function, schema)
 
     def apply(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(function(bucket.to_batches()))
+        results = list(function(bucket.to_batches()))
+        return pa.Table.from_batches(results) if results else pa.table({})
 
-    return _grouped(rows, buckets, "bucket").applyInArrow(apply, schema)
+    return grouped(rows, buckets, "bucket").applyInArrow(apply, schema)

@@ -6,12 +6,14 @@ two models are matched: both are bigram models over the words of both corpora, s
 A model that has counted a text would know it by heart. Texts are therefore dealt into two halves by their hash, all
 are counted, and each is scored with the vocabulary and counts of the other half. Copies fall into the same half.
 
-Words and bigrams are known by 62-bit hashes, and their counts stay distributed in buckets, so no machine holds the
-vocabulary. A batch of texts sends and asks for each distinct one once, so even the most common is no hot key.
+All counts stay distributed in a ``Tally``, so no machine holds the vocabulary. A batch of texts sends each distinct
+word and bigram once, so even the most common is no hot key. Words travel as 62-bit hashes and come back with a short
+vocabulary id, and two ids make the key of a bigram.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,270 +24,222 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from casario.llm import arrays
-from casario.llm.exchange import Columns, bucket_count, bucket_order, first_hop, map_buckets, packed, relayed, unpacked
+from casario.llm.exchange import bucket_count, grouped
 from casario.llm.frames import keyed_schema, stored, text_of
+from casario.llm.tally import MESSAGES, Tally, keys_of, received, restored, squeezed
 
-BATCHES_PER_BUCKET = 8
+BATCHES_PER_BUCKET = 6
 
-# What stands in place of a hash for the start and end of a text, and for any word outside the vocabulary.
-_BOUNDARY, _UNKNOWN = 0, 1
+_HASH_BITS = 62
+# The ids of the start and end of a text, which is also its hash, and of any word outside the vocabulary.
+_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _TARGET, _BACKGROUND = 0, 1
+_MODELS = "in_target", "in_background"
 
-_COUNTS = "bucket int, cells binary, counts binary"
-_QUESTIONS = "bucket int, cells binary, batch long"
 
+class _Vocabulary(NamedTuple):
+    """What every task knows about the words.
 
-@dataclass(frozen=True)
-class PairedModels:
-    """The counts of the target (0) and the background (1) model.
-
-    :param words: a stored table with the sorted ``cells`` of each ``bucket`` and their ``counts``, compressed. A cell
-        is a hash followed by one bit for the half and one for the model.
-    :param bigrams: a table of the same form, in which all words outside the vocabulary are one.
+    :param id_limit: a number beyond all vocabulary ids.
     :param tokens: the size of each half's vocabulary, with the boundary and the unknown word.
     :param totals: the number of all tokens, by half and model.
     :param unknown: the number of those outside the vocabulary, by half and model.
     """
 
-    words: DataFrame
-    bigrams: DataFrame
-    buckets: int
     min_count: int
+    id_limit: int
     tokens: np.ndarray
     totals: np.ndarray
     unknown: np.ndarray
 
+    @property
+    def bigram_bits(self) -> int:
+        return min(2 * self.id_limit.bit_length(), _HASH_BITS)
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """Numbers compressed with all their first bytes together, and so on, which makes unused high bytes free."""
-    planes = np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T.copy().ravel()
-    return len(planes).to_bytes(8, "big") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _restored(squeezed: pa.Scalar) -> np.ndarray:
-    data = squeezed.as_buffer()
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "big"), "zstd", asbytes=True)
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view(np.int64).ravel()
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[number : number + 1] for batch in batches for number in range(len(batch)))
 
+@dataclass(frozen=True)
+class PairedModels:
+    """The stored totals of ``words`` and ``bigrams``. Each key has four counts: by half, in target and background."""
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, all tokens in a row as indexes into those, and how many each text has.
+    words: DataFrame
+    bigrams: DataFrame | None
+    buckets: int
+    vocabulary: _Vocabulary
 
-    A text with words ends in the boundary token.
-    """
-    words = arrays.split_words(*arrays.bytes_of(texts))
-    coded, counts = words.values.dictionary_encode(), np.diff(words.bounds)
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64) >> 2
-    ids = np.insert(coded.indices.to_numpy() + 1, words.bounds[1:][counts > 0], 0)
-    return np.insert(hashes, 0, _BOUNDARY), ids, counts + (counts > 0)
+    @property
+    def tokens(self) -> np.ndarray:
+        """The size of each half's vocabulary, with the boundary and the unknown word."""
+        return self.vocabulary.tokens
 
 
-def _encoded_batches(docs: DataFrame, doc_id: Column, text_column: str, model: int = _BACKGROUND) -> DataFrame:
-    """A stored row per ``batch`` of texts, whose number is even or odd as the model is.
+class _Encoded(NamedTuple):
+    """A stored row for each batch of texts, and the number of buckets that their size calls for.
 
-    It has the texts' ``doc_ids``, ``halves`` and ``lengths``, their ``words`` and token ``ids``, and their ``size``.
+    A row has its number as ``sender``, a list of its ``texts`` without their wording, the sorted hashes of its distinct
+    ``words``, and all tokens as ``ids`` into those. A text with words ends in the boundary token.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            words, ids, lengths = _tokens(batch["text"])
-            per_text, size = (batch["doc_id"], batch["half"], lengths), pc.sum(pc.binary_length(batch["text"])).as_py()
-            lists = [arrays.list_array(values, np.array([0, len(batch)])) for values in per_text]
-            yield pa.record_batch([*lists, [words.tobytes()], [_squeezed(ids)], [size]], schema.names)
+    batches: DataFrame
+    buckets: int
 
-    text = text_of(text_column)
-    texts = docs.select(doc_id.alias("doc_id"), text.alias("text"), F.pmod(F.xxhash64(text), F.lit(2)).alias("half"))
-    fields = StructType.fromDDL("halves array<long>, lengths array<long>, words binary, ids binary, size long")
-    schema = StructType([StructField("doc_ids", ArrayType(texts.schema["doc_id"].dataType)), *fields])
-    return stored(texts.mapInArrow(encode, schema).withColumn("batch", F.monotonically_increasing_id() * 2 + model))
+    def with_replies(self, replies: DataFrame):
+        own = grouped(self.batches.select("sender", "texts", "ids"), self.buckets, "sender")
+        return own.cogroup(grouped(replies, self.buckets, "sender"))
 
 
-def _words_of(encoded: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.frombuffer(encoded["words"][0].as_py(), np.int64)
+def _texts(docs: DataFrame, doc_id: Column, text_column: str, *in_models: Column | bool) -> DataFrame:
+    flags = (F.coalesce(F.lit(flag), F.lit(False)).alias(name) for name, flag in zip(_MODELS, in_models))
+    half = F.pmod(F.xxhash64(text_of(text_column)), F.lit(2))
+    return docs.select(doc_id.alias("doc_id"), half.alias("half"), *flags, text_of(text_column).alias("text"))
 
 
-def _decoded(encoded: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the first row of encoded batches: the hashes of its distinct tokens, and each token's index and half."""
-    halves, lengths = (encoded[name][0].values.to_numpy() for name in ("halves", "lengths"))
-    return _words_of(encoded), _restored(encoded["ids"][0]), np.repeat(halves, lengths)
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches):
+        data, bounds = arrays.bytes_of(batch["text"])
+        words = arrays.split_words(data, bounds)
+        coded, counts = words.values.dictionary_encode(), np.diff(words.bounds)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) >> 64 - _HASH_BITS
+        hashes, places = np.unique(np.append(hashes.view(np.int64), _BOUNDARY), return_inverse=True)
+        ids = np.insert(places[coded.indices.to_numpy()], words.bounds[1:][counts > 0], _BOUNDARY)
+        texts = batch.drop_columns("text").append_column("n_tokens", pa.array(counts + (counts > 0)))
+        columns = {"words": [hashes.tobytes()], "ids": [squeezed(ids[None])], "size": [len(data)]}
+        yield pa.record_batch({"texts": arrays.list_array(texts.to_struct_array(), [0, len(batch)]), **columns})
 
 
-def _hashes(counted: Columns) -> np.ndarray:
-    return counted["cells"] >> 2
+def _encoded(texts: DataFrame) -> _Encoded:
+    described = StructField("texts", ArrayType(texts.drop("text").schema.add("n_tokens", "long")))
+    schema = StructType([described, *StructType.fromDDL("words binary, ids binary, size long")])
+    batches = stored(texts.mapInArrow(_encode, schema).withColumn("sender", F.monotonically_increasing_id()))
+    size, count = batches.agg(F.sum("size"), F.count("*")).first()
+    per_bucket = BATCHES_PER_BUCKET * arrays.BATCH_BYTES
+    return _Encoded(batches, bucket_count(texts.sparkSession, min(size or 0, count * per_bucket), per_bucket))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = list(batches)
-    if received:
-        bucket, (cells, counts) = received[0]["bucket"].take([0]), unpacked(received, "cells", "counts")
-        received.clear()
-        counts = counts[np.argsort(cells)]
-        cells.sort()
-        starts = arrays.run_bounds(cells)[:-1]
-        cells, counts = _squeezed(np.diff(cells[starts], prepend=0)), _squeezed(np.add.reduceat(counts, starts))
-        yield pa.record_batch({"bucket": bucket, "cells": [cells], "counts": [counts]})
+def _per_token(texts: pa.StructArray, name: str) -> np.ndarray:
+    return texts.field(name).to_numpy(zero_copy_only=False).repeat(texts.field("n_tokens").to_numpy())
 
 
-def _count_table(counted: DataFrame, buckets: int) -> DataFrame:
-    return stored(map_buckets(relayed(counted, buckets, _hashes), buckets, _add_up, _COUNTS))
+def _counts(texts: pa.StructArray, places: np.ndarray, size: int) -> np.ndarray:
+    """The four counts of each of ``size`` keys, from the place of each token's key. Only texts in a model count."""
+    cells = _per_token(texts, "half") * size + places
+    by_model = [np.bincount(cells[_per_token(texts, name)], minlength=2 * size).reshape(2, size) for name in _MODELS]
+    return np.stack(by_model, axis=1).reshape(4, size)
 
 
-def _cells_of(bucket: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The cells and counts in a bucket's row of a count table, which a bucket without cells lacks."""
-    if not len(bucket):
-        return np.zeros(1, np.int64), np.zeros(1, np.int64)
-    return np.cumsum(_restored(bucket["cells"][0])), _restored(bucket["counts"][0])
+def _is_common(counts: np.ndarray, min_count: int) -> np.ndarray:
+    """By half and word, whether the word is in that half's vocabulary."""
+    return counts[0::2] + counts[1::2] >= min_count
 
 
-def _questions(encoded: pa.RecordBatch | pa.Table, cells: np.ndarray, buckets: int) -> pa.RecordBatch:
-    questions = packed(cells >> 2, buckets, cells=cells)
-    return questions.append_column("batch", pa.repeat(encoded["batch"][0], len(questions)))
+def _word_messages(encoded: _Encoded, tally: Tally, is_counting: bool) -> DataFrame:
+    pack = tally.packer()
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            words = np.frombuffer(row["words"].as_py(), np.int64)
+            counts = np.zeros((4, len(words)), np.int64)
+            if is_counting:
+                counts = _counts(row["texts"].values, restored(row["ids"])[0], len(words))
+            yield pack(row["sender"].as_py(), words, counts)
 
-def _answers(questions: DataFrame, table: DataFrame, width: int, lanes: int) -> DataFrame:
-    """Stored ``(batch, bucket, counts)``: the counts of ``width`` cells from each on that was asked for, in order."""
+    return (encoded.batches if is_counting else encoded.batches.select("sender", "words")).mapInArrow(send, MESSAGES)
 
-    def look_up(asked: pa.Table, bucket: pa.Table) -> pa.Table:
-        cells, counts = _cells_of(bucket)
 
-        def answer(question: pa.Scalar) -> bytes:
-            wanted = np.frombuffer(question.as_py(), np.int64)[:, None] + np.arange(width)
-            rows = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
-            return _squeezed(np.where(cells[rows] == wanted, counts[rows], 0))
+def _unigram_models(encoded: _Encoded, min_count: int) -> PairedModels:
+    if min_count < 1:
+        raise ValueError("min_count must be at least 1")
 
-        found = pa.array([answer(question) for question in asked["cells"]], pa.binary())
-        return pa.table({"batch": asked["batch"], "bucket": asked["bucket"], "counts": found})
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            counts, is_word = restored(row["counts"]), keys_of(row["keys"]) != _BOUNDARY
+            common = _is_common(counts, min_count)
+            parts = common & is_word, counts, counts * (~common & is_word).repeat(2, axis=0)
+            yield pa.record_batch({"ids": [common.any(axis=0).sum()], "sums": [np.vstack(parts).sum(axis=1)]})
 
-    dealt = questions.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes))).groupBy("bucket", "lane")
-    known = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("bucket", "lane")
-    return stored(dealt.cogroup(known).applyInArrow(look_up, "batch long, bucket int, counts binary"))
+    tally = Tally(_HASH_BITS, encoded.buckets)
+    words = stored(tally.totals(_word_messages(encoded, tally, is_counting=True)))
+    overall = F.max("ids"), *(F.sum(F.col("sums")[at]) for at in range(10))
+    per_bucket = words.mapInArrow(summarise, "ids long, sums array<long>")
+    most_ids, *sums = (value or 0 for value in per_bucket.agg(*overall).first())
+    id_limit = (_FIRST_WORD + most_ids * encoded.buckets) | 1
+    vocabulary = _Vocabulary(min_count, id_limit, np.array(sums[:2]) + _FIRST_WORD, *np.reshape(sums[2:], (2, 2, 2)))
+    return PairedModels(words, None, encoded.buckets, vocabulary)
 
 
-def _answered(cells: np.ndarray, answers: pa.Table, width: int, buckets: int) -> np.ndarray:
-    """One batch's answers, as a row of counts for each cell that it asked for."""
-    counts = np.empty((len(cells), width), np.int64)
-    if len(cells):
-        found = np.concatenate([_restored(answer) for answer in answers.sort_by("bucket")["counts"]])
-        counts[bucket_order(cells >> 2, buckets)] = found.reshape(-1, width)
-    return counts
+def _tally(key_bits: int, encoded: _Encoded, models: PairedModels) -> Tally:
+    return Tally(key_bits, models.buckets, copies=-(-encoded.buckets // models.buckets))
 
 
-def _lanes(encoded: DataFrame, buckets: int) -> int:
-    """When far more is scored than was counted, several tasks answer for each bucket."""
-    size, batches = encoded.agg(F.sum("size"), F.count("*")).first()
-    return min((size or 0) // (buckets * BATCHES_PER_BUCKET * arrays.BATCH_BYTES), batches) + 1
+def _word_replies(encoded: _Encoded, models: PairedModels) -> DataFrame:
+    """Stored replies with the four counts of each word of a batch, and then its id if either half has it."""
+    tally, min_count, buckets = _tally(_HASH_BITS, encoded, models), models.vocabulary.min_count, models.buckets
 
+    def with_ids(bucket: int, _: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        has_id = _is_common(totals, min_count).any(axis=0)
+        return np.vstack([totals, has_id * (_FIRST_WORD + bucket + buckets * (np.cumsum(has_id) - 1))])
 
-def _word_counts(encoded: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
-    """The answers that give the counts of each batch's distinct words in both halves and models."""
+    return stored(tally.replies(_word_messages(encoded, tally, is_counting=False), models.words, with_ids))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_questions(row, _words_of(row) * 4, buckets) for row in _rows(batches))
 
-    return _answers(encoded.select("batch", "words").mapInArrow(ask, _QUESTIONS), words, 4, _lanes(encoded, buckets))
+class _Bigrams:
+    """A batch's distinct bigram ``keys``, and each token's place among them in its ``own`` and the ``other`` half."""
 
+    def __init__(self, batch: pa.Table, word_replies: pa.Table, vocabulary: _Vocabulary):
+        self.texts, [self.ids] = batch["texts"][0].values, restored(batch["ids"][0])
+        counts, [word_ids] = np.split(received(word_replies), [4])
+        known, self.halves = _is_common(counts, vocabulary.min_count), _per_token(self.texts, "half")
+        known[:, _BOUNDARY], word_ids[_BOUNDARY] = True, _BOUNDARY
+        self.unigrams = np.where(known[:, None], counts.reshape(2, 2, -1), vocabulary.unknown[:, :, None])
 
-def _unigrams(words: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
-    """Counts indexed by word, half and model."""
-    return _answered(words * 4, answers, 4, buckets).reshape(-1, 2, 2)
+        tokens = np.where(known, word_ids, _UNKNOWN)[np.stack([self.halves, 1 - self.halves]), self.ids]
+        pairs, bits = np.roll(tokens, 1, axis=1) * vocabulary.id_limit + tokens, vocabulary.bigram_bits
+        # Multiplying by an odd number spreads the pairs evenly and keeps them distinct. This one is the golden ratio.
+        spread = pairs * (0x9E3779B97F4A7C15 >> 64 - bits | 1) & (1 << bits) - 1
+        self.keys, places = np.unique(spread.ravel(), return_inverse=True)
+        self.own, self.other = np.split(places, 2)
 
 
-def _is_rare(words: np.ndarray, unigrams: np.ndarray, min_count: int) -> np.ndarray:
-    """Whether a word is outside the vocabulary, by word and half."""
-    return (unigrams.sum(axis=2) < min_count) & (words != _BOUNDARY)[:, None]
+def _bigram_messages(encoded: _Encoded, word_replies: DataFrame, models: PairedModels) -> tuple[Tally, DataFrame]:
+    """A batch counts its bigrams as its own half reads them, and also names them as the other half does."""
+    vocabulary = models.vocabulary
+    tally = _tally(vocabulary.bigram_bits, encoded, models)
+    pack = tally.packer()
 
+    def send(batch: pa.Table, replies: pa.Table) -> pa.Table:
+        found = _Bigrams(batch, replies, vocabulary)
+        return pa.table(pack(batch["sender"][0].as_py(), found.keys, _counts(found.texts, found.own, len(found.keys))))
 
-def _bigram_cells(words: np.ndarray, rare: np.ndarray, ids: np.ndarray, halves: np.ndarray) -> np.ndarray:
-    """For each token, the cell of its bigram in the first model."""
-    tokens = np.where(rare[ids, halves], _UNKNOWN, words[ids])
-    return (arrays.scrambled(arrays.scrambled(np.roll(tokens, 1)) + tokens) >> 2) * 4 + halves * 2
+    return tally, encoded.with_replies(word_replies).applyInArrow(send, MESSAGES)
 
 
-def _summary(words: DataFrame, min_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``tokens``, ``totals`` and ``unknown`` of ``PairedModels``."""
+def _scored(encoded: _Encoded, models: PairedModels, smoothing: float) -> DataFrame:
+    vocabulary = models.vocabulary
+    prior_totals = vocabulary.totals + vocabulary.tokens[:, None]
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, counts in map(_cells_of, _rows(batches)):
-            hashes, places = np.unique(cells >> 2, return_inverse=True)
-            unigrams = np.zeros((len(hashes), 2, 2), np.int64)
-            unigrams[places, cells >> 1 & 1, cells & 1] = counts
-            rare = _is_rare(hashes, unigrams, min_count)
-            parts = ~rare[hashes != _BOUNDARY], unigrams, unigrams * rare[:, :, None]
-            yield pa.record_batch({"sums": [np.concatenate([part.sum(axis=0).ravel() for part in parts])]})
-
-    per_bucket = words.mapInArrow(summarise, "sums array<long>")
-    sums = [total or 0 for total in per_bucket.agg(*(F.sum(F.col("sums")[at]) for at in range(10))).first()]
-    return np.array(sums[:2]) + 2, *np.reshape(sums[2:], (2, 2, 2))
-
-
-def _fitted(target: DataFrame, background: DataFrame, min_count: int) -> tuple[PairedModels, DataFrame]:
-    """The models of two encoded corpora, and the ``_word_counts`` of the background's batches."""
-    encoded = target.drop("doc_ids").union(background.drop("doc_ids"))
-    total_bytes = encoded.agg(F.sum("size")).first()[0] or 0
-    buckets = bucket_count(encoded.sparkSession, total_bytes, BATCHES_PER_BUCKET * arrays.BATCH_BYTES)
-    fan_out = first_hop(buckets)
-
-    def counted(batch: pa.RecordBatch | pa.Table, all_cells: np.ndarray) -> pa.RecordBatch:
-        cells, counts = np.unique(all_cells + batch["batch"][0].as_py() % 2, return_counts=True)
-        return packed(cells >> 2, fan_out, cells=cells, counts=counts)
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _rows(batches):
-            hashes, ids, halves = _decoded(batch)
-            yield counted(batch, hashes[ids] * 4 + halves * 2)
-
-    def count_bigrams(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, ids, halves = _decoded(batch)
-        rare = _is_rare(hashes, _unigrams(hashes, answers, buckets), min_count)
-        return pa.table(counted(batch, _bigram_cells(hashes, rare, ids, halves)))
-
-    words = _count_table(encoded.mapInArrow(count_words, _COUNTS), buckets)
-    word_counts = _word_counts(encoded, words, buckets)
-    with_counts = encoded.groupBy("batch").cogroup(word_counts.groupBy("batch"))
-    bigrams = _count_table(with_counts.applyInArrow(count_bigrams, _COUNTS), buckets)
-    models = PairedModels(words, bigrams, buckets, min_count, *_summary(words, min_count))
-    return models, word_counts.where(F.col("batch") % 2 == _BACKGROUND)
-
-
-def _scored(encoded: DataFrame, word_counts: DataFrame, models: PairedModels, smoothing: float) -> DataFrame:
-    buckets, min_count, unknown = models.buckets, models.min_count, models.unknown
-    prior_totals = models.totals + models.tokens[:, None]
-
-    def ask(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        words, ids, halves = _decoded(batch)
-        rare = _is_rare(words, _unigrams(words, answers, buckets), min_count)
-        cells, _ = np.unique(_bigram_cells(words, rare, ids, 1 - halves), return_counts=True)
-        return pa.table(_questions(batch, cells, buckets))
-
-    def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        words, ids, halves = _decoded(batch)
-        other, lengths = 1 - halves, batch["lengths"][0].values.to_numpy()
-        unigrams = _unigrams(words, answers.filter(pc.equal(answers["order"], 1)), buckets)
-        rare = _is_rare(words, unigrams, min_count)
-        unigrams = np.where(rare[:, :, None], unknown, unigrams)
-        cells, places = np.unique(_bigram_cells(words, rare, ids, other), return_inverse=True)
-        bigrams = _answered(cells, answers.filter(pc.equal(answers["order"], 2)), 2, buckets)
+    def score(batch: pa.Table, replies: pa.Table) -> pa.Table:
+        found = _Bigrams(batch, replies.filter(replies["is_word"]), vocabulary)
+        bigrams = received(replies.filter(pc.invert(replies["is_word"]))) if len(found.keys) else np.zeros((4, 0))
+        other, lengths = 1 - found.halves, found.texts.field("n_tokens").to_numpy()
 
         def mean_bits(model: int) -> pa.Array:
-            prior = (unigrams[ids, other, model] + 1) / prior_totals[other, model]
-            contexts = unigrams[np.roll(ids, 1), other, model]
-            bits = -np.log2((bigrams[places, model] + smoothing * prior) / (contexts + smoothing))
+            prior = (found.unigrams[other, model, found.ids] + 1) / prior_totals[other, model]
+            contexts = found.unigrams[other, model, np.roll(found.ids, 1)]
+            bits = -np.log2((bigrams[2 * other + model, found.other] + smoothing * prior) / (contexts + smoothing))
             totals = arrays.sums_of(bits, arrays.bounds_of(lengths), float)
             return pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
 
-        return pa.table([batch["doc_ids"][0].values, lengths, mean_bits(_TARGET), mean_bits(_BACKGROUND)], schema.names)
-
-    doc_ids = encoded.select(F.explode("doc_ids").alias("doc_id"))
-    schema = keyed_schema(doc_ids, "doc_id", "n_tokens long, target_bits double, background_bits double")
-    questions = encoded.groupBy("batch").cogroup(word_counts.groupBy("batch")).applyInArrow(ask, _QUESTIONS)
-    bigram_counts = _answers(questions, models.bigrams, 2, _lanes(encoded, buckets))
-    counts = word_counts.withColumn("order", F.lit(1)).union(bigram_counts.withColumn("order", F.lit(2)))
-    scored = encoded.groupBy("batch").cogroup(counts.groupBy("batch")).applyInArrow(score, schema)
+        scores = [found.texts.field("doc_id"), lengths, mean_bits(_TARGET), mean_bits(_BACKGROUND)]
+        is_only_target = pc.and_not(*map(found.texts.field, _MODELS))
+        return pa.table(scores, schema.names).filter(pc.invert(is_only_target))
+
+    added = "n_tokens long, target_bits double, background_bits double"
+    schema = keyed_schema(encoded.batches.select(F.inline("texts")), "doc_id", added)
+    word_replies = _word_replies(encoded, models)
+    tally, sent = _bigram_messages(encoded, word_replies, models)
+    bigram_replies = stored(tally.replies(sent, models.bigrams))
+    replies = word_replies.withColumn("is_word", F.lit(True)).union(bigram_replies.withColumn("is_word", F.lit(False)))
+    scored = encoded.with_replies(replies).applyInArrow(score, schema)
     return scored.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -295,10 +249,14 @@ def fit_models(target: DataFrame, background: DataFrame, text_column: str = "tex
     A half's vocabulary is every word that occurs ``min_count`` times in its target and background texts together. It is
     held out like the counts: a word known only from the scored text would favour whichever model has counted less.
 
-    Null and empty texts add nothing, a repeated row counts each time, and an empty corpus gives a uniform model.
+    Null and empty texts add nothing, texts of any length count whole, a repeated row counts each time, and an empty
+    corpus gives a uniform model.
     """
-    encoded = (_encoded_batches(docs, F.lit(0), text_column, model) for model, docs in enumerate([target, background]))
-    return _fitted(*encoded, min_count)[0]
+    targeted = _texts(target, F.lit(0), text_column, True, False)
+    encoded = _encoded(targeted.union(_texts(background, F.lit(0), text_column, False, True)))
+    models = _unigram_models(encoded, min_count)
+    tally, sent = _bigram_messages(encoded, _word_replies(encoded, models), models)
+    return replace(models, bigrams=stored(tally.totals(sent)))
 
 
 def score_texts(
@@ -310,25 +268,31 @@ def score_texts(
 ) -> DataFrame:
     """One row per input row: ``(doc_id, n_tokens, target_bits, background_bits, difference)``, in bits per token.
 
-    The tokens are a text's words and its end. ``smoothing`` is the number of tokens for which the unigram prior counts
-    in each context.
+    The tokens are all words of a text, however long it is, and its end. ``smoothing`` is the number of tokens for which
+    the unigram prior counts in each context.
 
     A null text or one without words has no tokens and null scores. Null ids and repeated rows pass through, other
     columns are ignored, and an empty table gives no rows.
     """
-    encoded = _encoded_batches(docs, F.col(id_column), text_column)
-    return _scored(encoded, _word_counts(encoded, models.words, models.buckets), models, smoothing)
+    return _scored(_encoded(_texts(docs, F.col(id_column), text_column, False, False)), models, smoothing)
 
 
 def score_corpus(
     docs: DataFrame,
-    target: DataFrame,
+    target: DataFrame | Column,
     id_column: str = "doc_id",
     text_column: str = "text",
     min_count: int = 2,
     smoothing: float = 1_000.0,
 ) -> DataFrame:
-    """The same as ``score_texts(docs, fit_models(target, docs))``, but reading and encoding the documents once."""
-    encoded = _encoded_batches(docs, F.col(id_column), text_column)
-    models, word_counts = _fitted(_encoded_batches(target, F.lit(0), text_column, _TARGET), encoded, min_count)
-    return _scored(encoded, word_counts, models, smoothing)
+    """The same as ``score_texts(docs, fit_models(target, docs))``, but each text is read once and no bigram is stored.
+
+    If the target is a part of the documents, give it as a condition on them; null counts as false.
+    """
+    if isinstance(target, Column):
+        texts = _texts(docs, F.col(id_column), text_column, target, True)
+    else:
+        targeted = _texts(target, F.lit(None), text_column, True, False)
+        texts = _texts(docs, F.col(id_column), text_column, False, True).union(targeted)
+    encoded = _encoded(texts)
+    return _scored(encoded, _unigram_models(encoded, min_count), smoothing)

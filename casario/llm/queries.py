@@ -24,7 +24,6 @@ from casario.llm.pieces import PieceModel, encode_texts
 from casario.llm.pii import find_personal_data
 from casario.llm.quality import score_quality
 from casario.llm.url_filters import judge_urls, label_by_content
-from casario.session import default_settings
 from casario.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -126,10 +125,8 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much more it is like those labelled good and not toxic than like the whole corpus."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    # Spark then drops most other documents before the shuffle, with a Bloom filter of bounded size.
-    with default_settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0}):
-        target = stored(docs.join(good, "doc_id", "semi"))
-    return score_corpus(docs, target)
+    marked = docs.join(good.select("doc_id", F.lit(True).alias("is_good")).distinct(), "doc_id", "left")
+    return score_corpus(marked, F.col("is_good"))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

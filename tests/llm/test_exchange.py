@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from casario.llm import exchange
 from casario.llm.lm_scoring import fit_models, score_texts
 from casario.llm.shingles import describe_sets, shared_shingles
+from casario.llm.tally import Tally, received
 from tests.llm.corpus import documents, prose
 from tests.support import plan_of, rows_of
 
@@ -35,6 +37,22 @@ def test_two_hops_bring_every_number_to_its_bucket_in_long_rows(spark, narrow):
     assert buckets == 30 and len(rows) <= numbers.size / 20
 
 
+@pytest.mark.parametrize("hops", [1, 2])
+def test_every_sender_is_told_the_totals_of_its_keys(spark, narrow, hops):
+    if hops == 2:
+        narrow()
+    random, tally = np.random.default_rng(0), Tally(key_bits=10, buckets=30)
+    keys = [np.unique(random.integers(0, 1_024, 200)) for _ in range(40)]
+    counts, totals = [random.integers(0, 2**40, (2, len(own))) for own in keys], np.zeros((2, 1_024), np.int64)
+    for own, added in zip(keys, counts):
+        totals[:, own] += added
+    sent = pa.Table.from_batches(map(tally.packer(), range(40), keys, counts))
+    replies = tally.replies(spark.createDataFrame(sent)).toArrow()
+    assert len(sent) == len(replies) <= 40 * exchange.first_hop(30)
+    for sender, own in enumerate(keys):
+        assert (received(replies.filter(pc.field("sender") == sender)) == totals[:, own]).all()
+
+
 def test_shared_shingles_do_not_depend_on_the_hops(spark, narrow):
     texts = documents(spark, ROWS).selectExpr("doc_id AS row", "nvl(text, '') AS text")
     described = describe_sets(texts, 5)

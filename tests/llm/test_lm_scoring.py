@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 from random import Random
 from statistics import fmean
@@ -7,6 +8,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from casario.llm import queries
 from casario.llm.lm_scoring import fit_models, score_corpus, score_texts
@@ -23,12 +25,17 @@ def plain_scores(rows, target, background, smoothing):
     def half(text):
         return xxhash.xxh64_intdigest((text or "").encode(), 42) % 2
 
-    def bits(text, corpus):
-        others = [other for _, other in target + background if half(other) != half(text)]
+    @cache
+    def model(held_out_half, is_target):
+        others = [other for _, other in target + background if half(other) != held_out_half]
         counted = Counter(word for other in others for word in plain.words(other))
         vocabulary = {word for word in counted if counted[word] > 1}
-        pairs = Counter(pair for _, other in corpus if half(other) != half(text) for pair in bigrams(other, vocabulary))
-        singles, total = Counter(first for first, _ in pairs.elements()), pairs.total() + len(vocabulary) + 2
+        corpus = [other for _, other in (target if is_target else background) if half(other) != held_out_half]
+        pairs = Counter(pair for other in corpus for pair in bigrams(other, vocabulary))
+        return vocabulary, pairs, Counter(first for first, _ in pairs.elements()), pairs.total() + len(vocabulary) + 2
+
+    def bits(text, corpus):
+        vocabulary, pairs, singles, total = model(half(text), corpus is target)
         chances = [
             (pairs[a, b] + smoothing * (singles[b] + 1) / total) / (singles[a] + smoothing)
             for a, b in bigrams(text, vocabulary)
@@ -69,6 +76,12 @@ def test_a_corpus_is_scored_against_a_part_of_itself(spark):
     assert_same_rows(scored, plain_scores(ODD_ROWS, target, ODD_ROWS, 1_000))
 
 
+def test_the_target_may_be_a_condition(spark):
+    target = [row for row in ODD_ROWS if row[0] is not None and row[0] > 5]
+    scored = score_corpus(odd_documents(spark), F.col("doc_id") > 5)
+    assert_same_rows(scored, plain_scores(ODD_ROWS, target, ODD_ROWS, 1_000))
+
+
 def test_empty_corpora_give_uniform_models(spark):
     nothing = documents(spark, [])
     models = fit_models(nothing, nothing)
@@ -87,9 +100,11 @@ def test_held_out_texts_are_told_apart_by_word_order_alone(spark):
     assert values(score_texts(corpus, models).orderBy("difference").limit(20), "doc_id") == list(range(20))
 
 
-def test_query_ranks_junk_below_good_documents(spark, sample_dir):
-    scores = dict(values(queries.cross_entropy_scores(spark, sample_dir), "doc_id", "difference"))
-    assert len(scores) == len(table_rows(sample_dir, "documents"))
-    labels = table_rows(sample_dir, "labels")
+def test_query_agrees_with_brute_force_and_ranks_junk_below_good_documents(spark, sample_dir):
+    result, labels = queries.cross_entropy_scores(spark, sample_dir), table_rows(sample_dir, "labels")
+    rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "documents")]
+    chosen = {row["doc_id"] for row in labels if row["quality"] == 1 and row["toxic"] == 0}
+    assert_same_rows(result, plain_scores(rows, [row for row in rows if row[0] in chosen], rows, 1_000))
+    scores = dict(values(result, "doc_id", "difference"))
     junk, good = (np.array([scores[row["doc_id"]] for row in labels if row["quality"] == label]) for label in (0, 1))
     assert (junk[:, None] > good).mean() == pytest.approx(1, abs=0.2)
