@@ -1,8 +1,9 @@
 """Finding and redacting personal data. Nothing is shuffled.
 
 Strict patterns find e-mail addresses, IP addresses, card numbers and international phone numbers, and those spans
-always stay. A semi-Markov conditional random field adds what they miss. The default one learns from made-up sentences
-and knows these kinds: ``account``, ``device``, ``identity``, ``mailbox``, ``person``, ``secret`` and ``telephone``.
+always stay. A semi-Markov conditional random field judges every token and adds what they miss. The default one learns
+from made-up prose and knows the kinds ``account``, ``device``, ``identity``, ``mailbox``, ``person``, ``secret`` and
+``telephone``.
 """
 
 import warnings
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from casario.llm import arrays
 from casario.llm.frames import keyed_schema, text_of, texts_of, unused_name
 from casario.llm.pii_examples import made_up_examples
-from casario.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from casario.llm.pii_tagger import MAX_TOKENS, TRIGGER, Tagger
+from casario.llm.pii_features import MAX_TOKENS
+from casario.llm.pii_patterns import PATTERN_KINDS, PATTERN_SIGN, Span, pattern_spans
+from casario.llm.pii_tagger import Tagger
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()})
 
@@ -27,16 +29,14 @@ _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int6
 @cache
 def default_tagger() -> Tagger:
     """The tagger for those who have no labelled texts. Fitting it takes a few seconds, once per process."""
-    return Tagger.fit(list(made_up_examples(2_000)), everywhere=False)
+    return Tagger.fit(list(made_up_examples(5_000)))
 
 
 def fit_tagger(labelled: DataFrame, max_texts: int = 20_000) -> Tagger:
     """Learn from ``labelled(text, spans)``, where spans have a ``kind``, ``start`` and ``end``.
 
     At most ``max_texts`` rows, chosen by their hash, are collected for the fit. Null spans mark a text as clean.
-
-    Marks such as bare names or street addresses make the tagger read every token, which is much slower. Marks that it
-    cannot represent even then are counted in a warning and in ``Tagger.skipped``.
+    Marks that the tagger cannot represent are counted in a warning and in ``Tagger.skipped``.
     """
     sample = labelled.select(text_of("text").alias("text"), "spans").orderBy(F.xxhash64("text", "spans"))
     rows = sample.limit(max_texts).collect()
@@ -50,18 +50,16 @@ def fit_tagger(labelled: DataFrame, max_texts: int = 20_000) -> Tagger:
     return tagger
 
 
-def _detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, str, list[tuple]]]:
-    """The position, text and ordered ``(kind, start, end, learned)`` spans of those texts that may have any."""
+def _detect(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[tuple]]]:
+    """Each text with its ordered ``(kind, start, end, learned)`` spans."""
     for part in arrays.text_slices(texts):
-        suspect = pc.match_substring_regex(texts[part], TRIGGER).to_numpy(zero_copy_only=False)
-        positions = (part.start + np.flatnonzero(suspect | tagger.everywhere)).tolist()
-        chosen = [texts[position].as_py() for position in positions]
-        for position, text, learned in zip(positions, chosen, tagger.spans(chosen)):
-            certain, covered = pattern_spans(text), np.zeros(len(text), bool)
+        plain, may_match = texts[part].to_pylist(), pc.match_substring_regex(texts[part], PATTERN_SIGN).to_pylist()
+        for text, has_sign, learned in zip(plain, may_match, tagger.spans(plain)):
+            certain, covered = pattern_spans(text) if has_sign else [], np.zeros(len(text), bool)
             for _, start, end in certain:
                 covered[start:end] = True
             added = [(*span, True) for span in learned if not covered[span.start : span.end].all()]
-            yield position, text, sorted([(*span, False) for span in certain] + added, key=lambda span: span[1])
+            yield text, sorted([(*span, False) for span in certain] + added, key=lambda span: span[1])
 
 
 def find_personal_data(
@@ -72,15 +70,14 @@ def find_personal_data(
     A span is ``(kind, start, end, learned)`` in code points, end exclusive. They are ordered by start, then by pattern,
     learned ones last. A learned span is left out if patterns cover all of it.
 
-    Null and empty texts have no spans. Null ids and repeated rows pass through, other columns are ignored, and an
-    empty table gives no rows.
+    Null and empty texts have no spans, and texts of any length are searched whole. Null ids and repeated rows pass
+    through, other columns are ignored, and an empty table gives no rows.
     """
     tagger = tagger or default_tagger()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {position: spans for position, _, spans in _detect(batch["text"], tagger)}
-            spans = pa.array([found.get(position, []) for position in range(len(batch))], pa.list_(_SPAN_TYPE))
+            spans = pa.array([found for _, found in _detect(batch["text"], tagger)], pa.list_(_SPAN_TYPE))
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
     texts = texts_of(docs, id_column, text_column)
@@ -104,13 +101,14 @@ def redact_personal_data(
     """All rows and columns, with each span of ``find_personal_data`` replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans are replaced together, under the kind of the first. A text without spans is unchanged, null too.
-    Where a text changes, ``length_column`` is set to its new number of characters.
+    Where a text changes, ``length_column`` is set to its new number of characters. Texts of any length are searched
+    whole, repeated rows stay and are redacted alike, and an empty table stays empty.
     """
     tagger = tagger or default_tagger()
 
     def redact(texts: pa.Array) -> pa.Array:
-        changed = {position: _redacted(text, spans) for position, text, spans in _detect(texts, tagger) if spans}
-        return pa.array(map(changed.get, range(len(texts))), pa.string())
+        changed = [_redacted(text, spans) if spans else None for text, spans in _detect(texts, tagger)]
+        return pa.array(changed, pa.string())
 
     new_text = unused_name("new_text", docs)
     updates = {text_column: F.coalesce(new_text, text_column)}

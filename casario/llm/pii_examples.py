@@ -1,7 +1,7 @@
-"""Made-up sentences with marked personal data, from which the default tagger learns. No value in them is real.
+"""Made-up prose with marked personal data, from which the default tagger learns. No value in it is real.
 
-In a form, ``#`` stands for a digit, ``%`` for a hexadecimal digit, ``*`` for a letter or digit, ``~`` for a word in
-lower case and ``^`` for a capitalised one.
+In a form, ``#`` stands for a digit, ``%`` for a hexadecimal digit, ``*`` for a letter or digit, ``?`` for a letter,
+``!`` for a capital, ``~`` for a word in lower case and ``^`` for a capitalised one.
 """
 
 import random
@@ -11,97 +11,174 @@ from collections.abc import Iterator
 from casario.llm.pii_patterns import Span
 from casario.llm.pii_tagger import LabelledText
 
+_TITLES = "Mr.|Mr|Mrs.|Mrs|Ms|Ms.|Miss|Dr.|Dr|Prof.|Professor|Sr.|Sra.|Mme|Herr|Frau".split("|")
+_PHONE_CUES = (
+    "call {}", "Call us on {}", "call me at {}", "Tel: {}", "Tel. {}", "phone {}", "Phone: {}", "Telephone: {}",
+    "phone number is {}", "mobile {}", "Mobile: {}", "Fax: {}", "cell {}", "Telefon {}", "telefone: {}", "WhatsApp {}",
+)
+_SECRET_CUES = (
+    'token = "{}"', "token: {}", "token={}", "api_key={}", "API key {}", 'API_KEY = "{}"', '"secret": "{}"',
+    "secret = '{}'", "client_secret: {}", "Bearer {}", "access key is {}", 'TOKEN = "{}"', "apikey: '{}'",
+)
+
 # Each entry is a kind (None for harmless values), the phrases that may hold it, and its forms.
 _VALUES = (
     (
         "account",
-        ("{}", "{}", "card {}", "card number: {}", "IBAN {}", "account {}"),
-        ("#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####",
-         "DE## #### #### #### #### ##", "PT## #### #### #### #### #### #", "FR" + "#" * 25, "GB##WEST" + "#" * 14),
+        ("{}", "{}", "{}", "card {}", "card number: {}", "Visa {}", "account {}"),
+        ("#" * 16, "#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
+    ),
+    (
+        "account",
+        ("{}", "IBAN {}", "IBAN: {}", "account {}"),
+        ("!!## #### #### #### #### ##", "!!## #### #### #### #### #### #", "!!## #### #### #### #### ####",
+         "!!## !!!! #### #### #### ##", "!!## !!!! #### #### ##", "!!" + "#" * 20, "!!" + "#" * 25,
+         "!!##!!!!" + "#" * 14),
     ),
+    ("account", ("account number {}", "account no. {}", "Account: {}"), ("#" * 8, "#" * 10, "#" * 12)),
     (
         "device",
         ("{}", "{}", "from {}", "address {}", "host={}"),
-        ("1##.##.1##.##", "##.1##.#.2##", "#.##.###.#", "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%",
-         "2001:db8::%%%%:%%%", "%#:%%:%%:%%:%%:%%"),
+        ("1##.##.1##.##", "##.1##.#.2##", "1##.1##.#.#", "2##.1##.2##.1##", "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%",
+         "2001:db8::%%%%:%%%", "fe80::%%%%:%%%%:%%%%:%%%%", "%#:%%:%%:%%:%%:%%", "%%:%%:%%:%%:%%:%%"),
     ),
-    ("identity", ("{}", "SSN {}", "social security number {}"), ("###-##-####",)),
+    ("identity", ("{}", "SSN {}", "social security number {}"), ("###-##-####",) * 3),
     (
         "identity",
-        ("passport {}", "passport number: {}", "tax number {}", "SSN: {}"),
-        ("#" * 9, "C########", "AB#######"),
+        ("passport {}", "passport number: {}", "passport no. {}", "tax number {}", "tax ID {}", "SSN: {}", "NIF {}"),
+        ("#" * 9, "!########", "!!#######"),
     ),
     (
         "mailbox",
         ("{}", "{}", "write to {}", "email: {}", "<{}>", "mailto:{}"),
         ("~@~.com", "~.~@~.org", "~.##@~#.~.com", "~_~##@~.co.uk", "^.^@~-~.net", "~ [at] ~ [dot] com",
-         "~.~ (at) ~ (dot) org", "~## [at] ~.net", "~[at]~.com", "~(at)~(dot)org"),
+         "~.~ (at) ~ (dot) org", "~## [at] ~.net", "~[at]~.com", "~(at)~(dot)org", "~ [at] ~ [dot] ~", "~ (at) ~.~"),
     ),
     (
         "person",
-        ("Mr. {}", "Mrs. {}", "Ms {}", "Dr. {}", "Prof. {}", "Sr. {}", "Sra. {}", "Mme {}", "Herr {}", "Frau {}",
-         "Dear {},", "my name is {}", "Name: {}"),
-        ("^", "^ ^", "^ ^", "^ ^ ^", "^ ^-^"),
+        (*(f"{title} {{}}" for title in _TITLES), "Dear {},", "Dear {},", "my name is {}", "Name: {}", "Regards, {}"),
+        ("^", "^", "^ ^", "^ ^", "^ ^", "^ ^ ^", "^ ^-^", "^ !. ^"),
     ),
     (
         "secret",
-        ('token = "{}"', "token: {}", "api_key={}", "API key {}", '"secret": "{}"', "secret = '{}'", "Bearer {}"),
-        ("%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "#" + "*" * 39),
+        _SECRET_CUES,
+        ("%" * 32, "%" * 40, "%" * 64, "*" * 20, "*" * 24, "*" * 40, "?" * 24, "?" * 36, "*" * 12 + "-" + "*" * 20,
+         "eyJ" + "*" * 20 + "." + "*" * 30 + "." + "*" * 30),
     ),
-    ("secret", ("{}", '"{}"', "key {}"), ("sk-#" + "*" * 31, "ghp_#" + "*" * 35, "AKIA#" + "*" * 15)),
+    ("secret", ("{}", '"{}"', "key {}"), ("sk-" + "*" * 32, "ghp_" + "*" * 36, "AKIA#!!!!#!!!!!#!!!!")),
     ("secret", ('"{}"', "= '{}'"), ("%" * 40,)),
-    ("secret", ("password: {}", 'password = "{}"', "password is {}", "pwd={}"), ("~~##", "^####", "#*********")),
+    (
+        "secret",
+        ("password: {}", 'password = "{}"', "password is {}", "pwd={}", "Password {}", "passwd: {}"),
+        ("~~##", "^####", "#*********", "^#~#", "~#"),
+    ),
     (
         "telephone",
-        ("{}", "{}", "call {}", "Tel: {}", "phone {}"),
+        ("{}", "{}", "{}", "{}", *_PHONE_CUES[:6]),
         ("+# (###) ###-####", "+## ## #### ####", "+### ### ### ###", "+###########", "(###) ###-####",
          "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####", "1-###-###-####"),
     ),
+    (
+        "telephone",
+        _PHONE_CUES,
+        ("### ### ###", "### ### ####", "###-####", "#" * 9, "#" * 10, "0#### ######", "## ### ## ##", "0## #######"),
+    ),
     (
         None,
-        ("{}", "{}", "{}", "in {}", "on {}", "version {}", "({})", "page {}", "about {}", '"{}"'),
+        ("{}", "{}", "in {}", "on {}", "is {}", "at {}", "({})", "page {}", "about {}", '"{}"', "~ = {}", "^: {}"),
         ("#", "##", "###", "19##", "20##", "#####", "######", "#.#", "#.##.#", "v#.#", "20##-##-##", "##/##/20##",
          "##.##.20##", "##:##", "##:##:##", "20##-##-## ##:##:##", "19##-20##", "$#,###.##", "#,###,###", "###.##",
          "# ## ###", "## ## ##", "19## 20## 20##", "###-###", "##km", "#x#", "~#", "~###", "~-##", "#th", "#.######",
-         "###x###", "https://~.com/~/####", "~_~#.txt", "[##]", "@~", "1#########", "~## ~## ~##"),
+         "###x###", "https://~.com/~/####", "~_~#.txt", "[##]", "@~", "1#########", "~## ~## ~##", "#.###############",
+         "0.################", "##.##########", "#.####e-##", "-##.####, ##.####", "###,###,###,###", "0x%%%%%%%%",
+         "## ### # #### ## ###", "### ## #### ### #", "##.# ##.# ###.# #.##", "### ### ### ### ###", "#### ## ####",
+         "19##, 20##, 20##", "20##-##-##T##:##:##Z", "!!!-####", "!!####", "#.#.#", "########", "www.~.org", "~.~.~"),
     ),
+    (
+        None,
+        ("{}", "{}", "'{}'", "by {}", "~: {}"),
+        ("+#", "+##.#", "+#.######", "U+00%%", "UTC+0#:00", "0b######", "~.~.~.~", "~.~['~']", "'~.~.com'.~('~')",
+         "~.__~__.~", "#### # #### ### # # #### ####", "## ### #### #### # #####", "# #### ### #### #### ## ## ##"),
+    ),
+    (None, ("version {}", "Version {}", "section {}", "build {}", "release {}"), ("#.#.#.#", "##.#.####.##", "#.#")),
+    (None, ("{} people", "{} euros", "{} bytes", "{} km"), ("### ### ###", "## ### ###", "#########", "###.###.###")),
     (
         None,
         ("commit {}", "sha256: {}", "checksum {}", "md5 {}", "hash {}"),
         ("#" + "%" * 6, "%" * 32, "%" * 40, "%" * 64),
     ),
     (None, ("ISBN {}", "order {}", "invoice {}", "item {}"), ("978-#-###-#####-#", "978##########", "#" * 9, "A-####")),
+    (
+        None,
+        ("Dear {},", "Dear {}"),
+        ("Customer", "Customers", "Valued Customer", "Sir", "Sirs", "Madam", "Sir or Madam", "Team", "All", "Friend",
+         "Friends", "Colleague", "Colleagues", "Reader", "Readers", "User", "Member", "Members", "Parents", "Editor"),
+    ),
+    (None, ("Mr. {}", "Dear Mr. {}"), ("President", "Speaker", "Chairman")),
+    (
+        None,
+        ("{}", "{}", "the {}", "password is {}", "token {}", "name is {}", "secret {}", "call {}", "key {}", "dear {}"),
+        ("~", "~ ~", "~_~", "~.~()", "~^^", "~(~)", "~-~", "~[~]", "~ at ~"),
+    ),
+    (None, ("token = {}", "password = {}", "secret: {}"), ("~_~()", "None", "~.~", "~^(~)", '""')),
+    (None, ("{}", "the {}", "in {}", "by {}", "^: {}"), ("^", "^ ^", "^ ^ ^", "^ of ^", "!!!", "^^^", "^ ^ ^-^")),
 )
 
+_COMMON_WORDS = """
+    the of and to in a is that for it as was with be by on not he this are or his from at which but have an had they you
+    were their one all we can her has there been if more when will would who so no number name time people use please de
+    la que el en y los le et les des un une der die und das mit von zu não para com uma
+""".split()
+_ONSETS = "b c d f g h j k l m n p r s t v w z ch th st sch qu ñ ç".split() + [""] * 4
+_RHYMES = "a e i o u a e i o u an en er on in ou al es ing é ü ó".split()
 _ENDINGS = ("", "", "", "", ".", ".", ",", ";", "!", "?", ")")
+_ALPHABETS = {
+    "#": string.digits,
+    "%": "0123456789abcdef",
+    "*": string.ascii_letters + string.digits,
+    "?": string.ascii_letters,
+    "!": string.ascii_uppercase,
+}
 
 
 def _word(rng: random.Random) -> str:
-    return "".join(rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(rng.randint(1, 4)))
+    syllables = rng.choice((1, 2, 2, 2, 3, 3, 4)) if rng.random() < 0.98 else 8
+    return "".join(rng.choice(_ONSETS) + rng.choice(_RHYMES) for _ in range(syllables))
 
 
 def _filled(form: str, rng: random.Random) -> str:
-    alphabets = {"#": string.digits, "%": "0123456789abcdef", "*": string.ascii_letters + string.digits}
-
     def fill(char: str) -> str:
         if char in "~^":
             return _word(rng) if char == "~" else _word(rng).capitalize()
-        return rng.choice(alphabets.get(char, char))
+        return rng.choice(_ALPHABETS.get(char, char))
 
     return "".join(map(fill, form))
 
 
+def _prose(rng: random.Random, opens_sentence: bool, litter: str) -> str:
+    """A few words, each followed by the litter and white space. They may run across the end of a sentence."""
+    text = ""
+    for _ in range(rng.choice((0, 0, 1, 2, 3, 4, 6))):
+        word = rng.choice(_COMMON_WORDS) if rng.random() < 0.5 else _word(rng)
+        ending = rng.choice(".,.,:") if rng.random() < 0.2 else ""
+        text += (word.capitalize() if opens_sentence else word) + ending + litter
+        opens_sentence = ending == "."
+        text += "\n" if opens_sentence and rng.random() < 0.3 else " "
+    return text.upper() if litter.startswith("!") else text
+
+
 def made_up_examples(count: int, seed: int = 0) -> Iterator[LabelledText]:
-    """Sentences of filler words around two values each, of which about half are harmless. Some are littered."""
+    """Lines of prose around two values each, of which about half are harmless. Some are littered or shouted."""
     rng = random.Random(seed)
     weights = [len(forms) + len(phrases) / 2 for _, phrases, forms in _VALUES]
     for _ in range(count):
-        text, spans = _filled("^ ~ "[: rng.choice((0, 2, 4))], rng), []
+        litter = "" if rng.random() < 0.85 else rng.choice((" |", "!!", rng.choice("!#$%&*") * rng.randint(1, 3)))
+        text, spans = _prose(rng, True, litter), []
         for kind, phrases, forms in rng.choices(_VALUES, weights, k=2):
             (before, after), value = rng.choice(phrases).split("{}"), _filled(rng.choice(forms), rng)
-            text += before
+            text += _filled(before, rng)
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            ending = rng.choice(_ENDINGS) if rng.random() < 0.85 else rng.choice("!#$%&*|") * rng.randint(1, 3)
-            text += value + after + ending + _filled(rng.choice((" ", "\n", " ^ " if ending else " ~ ", " ~ ~ ")), rng)
+            ending = rng.choice(_ENDINGS)
+            text += value + after + ending + litter + rng.choice("      \n") + _prose(rng, ending == ".", litter)
         yield text, spans

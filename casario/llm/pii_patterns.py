@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
+# Every match of the four patterns holds one of these characters.
+PATTERN_SIGN = "[0-9@]"
+
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")

@@ -1,185 +1,86 @@
 """Finding personal data that no strict pattern describes, with a semi-Markov conditional random field.
 
-Entities are looked for in *stretches*: runs of words with a digit or an ``@``, addresses that spell out "at" and
-"dot", and capitalised words after a title or an introduction. Every span of up to ``MAX_TOKENS`` tokens in a stretch is
-a candidate. It is scored by its shape as a whole and by what stands on either side.
-
-Stretches are only a shortcut. A tagger whose training marks lie outside them takes each whole text as one stretch.
+Every span of up to ``MAX_TOKENS`` tokens, anywhere in a text, is a candidate. It is scored by its shape as a whole, by
+its parts, and by what stands on either side.
 """
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from casario.llm.pii_patterns import Span
-from casario.llm.semi_crf import Candidate, Segment, SemiCrf
-
-MAX_TOKENS = 16
+import numpy as np
 
-# Only a name can be personal data with fewer characters, so years and small numbers need no scoring.
-MIN_CHARS = 6
+from casario.llm import arrays
+from casario.llm.pii_features import MAX_TOKENS, Tokens
+from casario.llm.pii_patterns import Span
+from casario.llm.semi_crf import Lattice, Segment, SemiCrf
 
-_NAME_CUE = r"(?:Mrs?|Ms|Dr|Prof|Sra?|Mme|Herr|Frau|Dear|[Nn]ame is|[Nn]ame:)\.? "
-_MARKED_WORD = r"[^\s0-9@]*+[0-9@]\S*+"
+# The characters that are tagged together, and those that make one step of learning.
+_CHARS_AT_ONCE = 200_000
+_CHARS_PER_STEP = 2_500
+# Texts are learned from in parts of about this many tokens, which never end inside a mark.
+_TOKENS_PER_PART = 32
 
-# A text without this has no stretch.
-TRIGGER = rf"[0-9@]|[\[(]at[\])]|{_NAME_CUE}"
+LabelledText = tuple[str, Sequence[Span]]
 
-_STRETCH = re.compile(
-    rf"(?<!\S)(?:{_NAME_CUE}(?P<name>(?:[A-ZÀ-Þ]\S*+ ){{0,4}}[A-ZÀ-Þ]\S*+)"
-    r"|(\S++ [\[(]at[\])] \S++(?: [\[(]dot[\])] \S++)*+)"
-    rf"|({_MARKED_WORD}(?: {_MARKED_WORD})*+))"
-)
-_TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|[^\W_]+|\S")
-_WORD = re.compile(r"[^\W\d_]+")
-_CONTEXT_CHARS = 40
-_CACHED_SHAPES = 50_000
 
-LabelledText = tuple[str, Sequence[Span]]
+def _by_size(texts: Sequence[str], limit: int) -> list[slice]:
+    return arrays.slices_by_size(np.array([len(text) + 1 for text in texts]), limit)
 
 
-def _token_shape(token: str) -> str:
-    """One letter per character of a number (9), a word (a, A) or a mixture (h if hexadecimal, else x)."""
-    if not token.isalnum():
-        return {"at": "@", "dot": "."}.get(token[1:-1], token)
-    if token.isalpha():
-        return ("A" if token[0].isupper() else "a") * min(len(token), 64)
-    return ("9" if token.isdigit() else "x" if token.strip("0123456789abcdefABCDEF") else "h") * min(len(token), 64)
-
-
-def _outline(shape: str) -> str:
-    return re.sub(r"(.)\1+", r"\1", shape)
-
-
-def _span_features(shape: str) -> tuple[str, ...]:
-    digits, size = min(shape.count("9"), 24), min(len(shape), 64).bit_length()
-    letters, signs = ("".join(sorted({c for c in shape if c.isalnum() == wanted})) for wanted in (True, False))
-    parts = re.findall(r"\w+", shape)
-    return (
-        "entity",
-        "shape " + re.sub(r"([aAhx])\1+", r"\1", shape),
-        f"outline {_outline(shape)}",
-        f"opens {_outline(shape)[:2]} {size}",
-        f"digits {letters} {digits}",
-        f"signs {signs} {len(parts)}",
-        f"signs and digits {signs} {digits}",
-        f"size {letters} {size}",
-        f"longest part {letters[-1:]} {max(map(len, parts), default=0).bit_length()}",
-        *(f"has {sign}" for sign in signs),
-    )
-
-
-def _flank_features(side: str, flank: str, words: Sequence[str]) -> tuple[str, ...]:
-    """``flank`` reads away from the span, and ``words`` are the nearest ones on that side."""
-    near = "".join(" " if char.isspace() else _token_shape(char.lower()[0]) for char in flank[:2]).ljust(2)
-    return f"{side} {near[0]}", f"{side} {near}", *(f"{side} word {word.lower()}" for word in words)
-
-
-def _opens(token: str) -> bool:
-    return token.isalnum() or token in ("+", "(")
-
-
-def _lattice(text: str, tokens: Sequence[tuple[int, int]], known: dict[str, tuple]) -> Iterator[list[Candidate]]:
-    """Candidates begin with a letter, digit, ``+`` or ``(``, and end with a letter or digit."""
-    growing, previous_end = [], 0
-    for number, (start, end) in enumerate(tokens):
-        token = text[start:end]
-        shape, gap = _token_shape(token), " " * (start > previous_end)
-        growing = [(first, span + gap + shape, left) for first, span, left in growing if number - first < MAX_TOKENS]
-        if _opens(token):
-            before = text[max(start - _CONTEXT_CHARS, 0) : start]
-            growing.append((number, shape, _flank_features("left", before[::-1], _WORD.findall(before)[-2:])))
-        if len(known) > _CACHED_SHAPES:
-            known.clear()
-        right, candidates = _flank_features("right", text[end : end + 2], ()), []
-        for first, span, left in growing if token.isalnum() else ():
-            if span not in known:
-                known[span] = _span_features(span)
-            candidates.append(Candidate(first, (known[span], left, right)))
-        yield candidates
-        previous_end = end
-
-
-def _stretches(text: str, everywhere: bool) -> Iterator[list[tuple[int, int]]]:
-    if everywhere:
-        yield [token.span() for token in _TOKEN.finditer(text)]
-        return
-    for stretch in _STRETCH.finditer(text):
-        if stretch["name"] or len(stretch[0]) >= MIN_CHARS:
-            yield [token.span() for token in _TOKEN.finditer(text, *stretch.span(stretch.lastindex))]
-
-
-def _placed(text: str, tokens: Sequence[tuple[int, int]], spans: Sequence[Span]) -> dict[Span, range]:
-    """The token numbers of each mark that is a candidate and overlaps no earlier such mark."""
-    firsts, lasts = ({token[side]: number for number, token in enumerate(tokens)} for side in (0, 1))
+def _placed(tokens: Tokens, lattice: Lattice, number: int, marks: Sequence[Span]) -> dict[Span, range]:
+    """The token numbers of each mark of a text that is a candidate and overlaps no earlier such mark."""
+    own = range(*tokens.bounds[number : number + 2])
+    firsts, lasts = (dict(zip(places[own.start : own.stop].tolist(), own)) for places in (tokens.starts, tokens.ends))
     placed, done = {}, 0
-    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
-        first, last = firsts.get(span.start, -1), lasts.get(span.end, -1)
-        if done <= first <= last < first + MAX_TOKENS:
-            if _opens(text[slice(*tokens[first])]) and text[slice(*tokens[last])].isalnum():
-                placed[span], done = range(first, last + 1), last + 1
+    for mark in sorted(marks, key=lambda mark: (mark.start, -mark.end)):
+        first, last = firsts.get(mark.start, -1), lasts.get(mark.end, -1)
+        if done <= first <= last < first + MAX_TOKENS and lattice.may_open[first] and lattice.may_close[last]:
+            placed[mark], done = range(first, last + 1), last + 1
     return placed
 
 
-def _skipped(texts: Sequence[LabelledText], everywhere: bool) -> Counter[str]:
-    """How many marks of each kind cannot be placed."""
-    skipped = Counter()
-    for text, spans in texts:
-        placed = (_placed(text, tokens, spans) for tokens in _stretches(text, everywhere))
-        skipped.update(span.kind for span in set(spans).difference(*placed))
-    return skipped
+def _in_parts(lattice: Lattice, truth: Sequence[Segment]) -> Lattice:
+    cuts = np.flatnonzero(arrays.ranges(0 * lattice.bounds[1:], np.diff(lattice.bounds)) % _TOKENS_PER_PART == 0)
+    inside_marks = [token for start, stop, _ in truth for token in range(start + 1, stop)]
+    return lattice._replace(bounds=np.union1d(lattice.bounds, cuts[~np.isin(cuts, inside_marks)]))
 
 
 @dataclass(frozen=True)
 class Tagger:
     """A fitted field, and the kinds of personal data that its labels from 1 on stand for.
 
-    :param everywhere: whether it reads all tokens, which is much slower than reading the stretches alone.
     :param skipped: how many training marks of each kind it could not represent.
     """
 
     kinds: tuple[str, ...]
     field: SemiCrf
-    everywhere: bool = False
     skipped: tuple[tuple[str, int], ...] = ()
 
     @classmethod
-    def fit(
-        cls, texts: Sequence[LabelledText], max_stretch_tokens: int = 200, everywhere: bool | None = None
-    ) -> "Tagger":
-        """Learn from texts in which all personal data is marked. By default, read ``everywhere`` if a mark needs it.
-
-        Longer stretches than ``max_stretch_tokens`` are learned from in parts, which never end inside a mark.
-        """
-        kinds, known = tuple(sorted({kind for _, spans in texts for kind, _, _ in spans})), {}
-        if everywhere is None:
-            everywhere = bool(_skipped(texts, False) - _skipped(texts, True))
-
-        def lattices() -> Iterable[tuple]:
-            for text, spans in texts:
-                for tokens in _stretches(text, everywhere):
-                    placed, first = _placed(text, tokens, spans), 0
-                    while first < len(tokens):
-                        stop = first + max_stretch_tokens
-                        stop = next((place.stop for place in placed.values() if stop in place[1:]), stop)
-                        truth = [
-                            Segment(place.start - first, place.stop - first, kinds.index(span.kind) + 1)
-                            for span, place in placed.items()
-                            if first <= place.start < stop
-                        ]
-                        yield _lattice(text, tokens[first:stop], known), truth
-                        first = stop
-
-        skipped = tuple(sorted(_skipped(texts, everywhere).items()))
-        return cls(kinds, SemiCrf.fit(lattices(), len(kinds) + 1), everywhere, skipped)
-
-    def spans(self, texts: Iterable[str]) -> Iterator[list[Span]]:
+    def fit(cls, labelled: Sequence[LabelledText]) -> "Tagger":
+        """Learn from texts in which all personal data is marked."""
+        kinds, skipped = tuple(sorted({mark.kind for _, marks in labelled for mark in marks})), Counter()
+        texts = [text for text, _ in labelled]
+
+        def lattices() -> Iterator[tuple[Lattice, list[Segment]]]:
+            for part in _by_size(texts, _CHARS_PER_STEP) if kinds else ():
+                tokens, truth = Tokens(texts[part]), []
+                lattice = tokens.lattice()
+                for number, (_, marks) in enumerate(labelled[part]):
+                    placed = _placed(tokens, lattice, number, marks)
+                    truth += [Segment(at.start, at.stop, kinds.index(mark.kind) + 1) for mark, at in placed.items()]
+                    skipped.update(mark.kind for mark in set(marks) - placed.keys())
+                yield _in_parts(lattice, truth), truth
+
+        return cls(kinds, SemiCrf.fit(lattices(), len(kinds) + 1), tuple(sorted(skipped.items())))
+
+    def spans(self, texts: Sequence[str]) -> Iterator[list[Span]]:
         """The entities of each text in order. They do not overlap."""
-        known = {}
-        for text in texts:
-            yield [
-                Span(self.kinds[label - 1], tokens[start][0], tokens[stop - 1][1])
-                for tokens in _stretches(text, self.everywhere)
-                for start, stop, label in self.field.decode(_lattice(text, tokens, known))
-            ]
+        for part in _by_size(texts, _CHARS_AT_ONCE):
+            tokens, found = Tokens(texts[part]), [[] for _ in texts[part]]
+            owners = arrays.owners_of(tokens.bounds)
+            for start, stop, label in self.field.decode(tokens.lattice()):
+                span = Span(self.kinds[label - 1], tokens.starts.item(start), tokens.ends.item(stop - 1))
+                found[owners[start]].append(span)
+            yield from found

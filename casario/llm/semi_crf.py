@@ -1,28 +1,30 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004), on flat arrays for many sequences at once.
 
-A sequence of tokens is divided into segments with one label each. Label 0 is for a single token outside any entity.
-A division scores the sum of its segments' feature weights and of the weights of the steps from label to label.
+A sequence of tokens is divided into entities of bounded length, with labels from 1, and single tokens of label 0. A
+division scores the sum of its entities' feature weights, and of the weights of the steps between entities that touch.
 
-A *lattice* gives, for each token in turn, the candidate segments that end with it. Their length is bounded, by
-``MAX_LENGTH`` at most, which keeps the dynamic programs linear.
+Every span of every sequence is a candidate. A span whose score cannot make up for its steps is better left as single
+tokens, so it is on no best division. Bounds from the weights show that for nearly all spans before their whole-span
+features are computed, and the dynamic program runs over the rest.
 """
 
 import random
-from collections import deque
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-MAX_LENGTH = 255
-_CACHED_GROUPS = 100_000
+from casario.llm import arrays
 
+TRAIT_BITS = 5
 
-class Candidate(NamedTuple):
-    """A segment from token ``start``, and its features in three groups: of the whole span and of what flanks it."""
-
-    start: int
-    groups: tuple[tuple[str, ...], ...]
+_TEMPLATE_BITS = 4
+_NEVER = -1e9
+_STARTS_AT_ONCE = 20_000
+# Weights are multiples of this, so that their sums are exact and a result does not depend on the rest of the batch.
+_GRAIN = 2.0**-10
 
 
 class Segment(NamedTuple):
@@ -33,121 +35,237 @@ class Segment(NamedTuple):
     label: int
 
 
+class Spans(NamedTuple):
+    """Candidates from ``starts`` up to ``stops``, each with the ``traits`` of any of its tokens."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+    traits: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Spans":
+        return Spans(*(column[chosen] for column in self))
+
+
+class Lattice(NamedTuple):
+    """Sequences of tokens, one after the other. Features are 64-bit numbers, with a row for each template.
+
+    :param opening: for each token, the features of a span that starts with it; ``closing`` of one that ends with it.
+    :param joining: for each token, the features of a span that holds both it and the token before.
+    :param whole: gives the features of whole spans, from their starts and stops.
+    :param traits: ``TRAIT_BITS`` flags for each token. Whole-span features are weighed separately for each combination,
+        which keeps the bound low for spans that have nothing of an entity.
+    """
+
+    bounds: np.ndarray
+    may_open: np.ndarray
+    may_close: np.ndarray
+    opening: np.ndarray
+    closing: np.ndarray
+    joining: np.ndarray
+    whole: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    traits: np.ndarray
+    max_length: int
+
+    def spans(self, starts: np.ndarray | None = None) -> Spans:
+        """The candidates with these starts, or all of them, by start and stop."""
+        starts = np.flatnonzero(self.may_open) if starts is None else starts
+        limits = self.bounds[np.searchsorted(self.bounds, starts, "right"), None]
+        lasts = starts[:, None] + np.arange(self.max_length)
+        traits = np.bitwise_or.accumulate(self.traits.take(lasts, mode="clip"), axis=1)
+        fits = (lasts < limits) & self.may_close.take(lasts, mode="clip")
+        return Spans(starts.repeat(fits.sum(axis=1)), lasts[fits] + 1, traits[fits])
+
+    def whole_features(self, spans: Spans) -> np.ndarray:
+        """The whole-span features, whose last bits name their template and the span's traits."""
+        features = self.whole(spans.starts, spans.stops)
+        return (features << _TEMPLATE_BITS | np.arange(len(features))[:, None]) << TRAIT_BITS | spans.traits
+
+
+def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
+    peak = values.max(axis=axis, keepdims=True)
+    return np.log(np.exp(np.maximum(values - peak, -50)).sum(axis=axis)) + peak.squeeze(axis)
+
+
+def _over_windows(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Each row combined with at least the ``width - 1`` rows after it."""
+    values = values.copy()
+    for power in range((width - 1).bit_length()):
+        values[: -(1 << power)] = combine(values[: -(1 << power)], values[1 << power :])
+    return values
+
+
+def _heads_and_tails(opening: np.ndarray, closing: np.ndarray, joining: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By token and label. A span scores its first token's head and its last one's tail, and then as a whole."""
+    joined = np.cumsum(joining, axis=0, dtype=float)
+    return opening - joined, closing + joined
+
+
 class _Example:
-    """A training lattice as arrays, in which candidate ``bounds[t]`` is token ``t`` by itself outside any entity."""
-
-    def __init__(self, lattice: Iterable[Sequence[Candidate]], truth: Sequence[Segment], features: dict[str, int]):
-        starts, self.bounds, cells, labelled = [], [0], [], {}
-        wanted = {(start, stop): label for start, stop, label in truth}
-        for token, candidates in enumerate(lattice):
-            starts.append(token)
-            for start, groups in candidates:
-                if (start, token + 1) in wanted:
-                    labelled[start] = len(starts), wanted[start, token + 1], token + 1
-                cells += [(len(starts), features.setdefault(name, len(features))) for group in groups for name in group]
-                starts.append(start)
-            self.bounds.append(len(starts))
-        rows, columns = np.array(cells, int).reshape(-1, 2).T
-        self.starts, (self.features, columns) = np.array(starts), np.unique(columns, return_inverse=True)
-        self.has_feature = np.zeros((len(starts), len(self.features)), bool)
-        self.has_feature[rows, columns] = True
-
-        self.path, token = [], 0
-        while token < len(self.bounds) - 1:
-            row, label, token = labelled.get(token, (self.bounds[token], 0, token + 1))
-            self.path.append((row, label))
+    """A lattice with its true entities, and its ``features`` in four groups that ``number`` turns into weight rows."""
+
+    def __init__(self, lattice: Lattice, truth: Sequence[Segment]):
+        self.spans, self.max_length = lattice.spans(), lattice.max_length
+        self.features = lattice.opening, lattice.closing, lattice.joining, lattice.whole_features(self.spans)
+        self.lengths, self.sequences = np.diff(lattice.bounds), arrays.owners_of(lattice.bounds)[self.spans.starts]
+        self.places = self.spans.starts - lattice.bounds[self.sequences]
+        starts, stops, self.labels = np.array(sorted(truth), np.int64).reshape(-1, 3).T
+        self.true_spans = np.searchsorted(self.spans.starts << 32 | self.spans.stops, starts << 32 | stops)
+        touches = (starts[1:] == stops[:-1]) & ~np.isin(starts[1:], lattice.bounds)
+        self.true_steps = self.labels[:-1][touches], self.labels[1:][touches]
+
+    def number(self, known: pd.Index) -> None:
+        """From now on ``rows`` are the weight rows that matter here, and ``features`` are places among those."""
+        self.rows, places = arrays.numbered(known.get_indexer(np.concatenate([part.ravel() for part in self.features])))
+        parts = np.split(places.astype(np.int32), np.cumsum([part.size for part in self.features]))
+        self.features = [part.reshape(old.shape) for part, old in zip(parts, self.features)]
+
+    def _expected(self, scores: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each span under each entity label, and the expected number of each step."""
+        longest, size, reach = self.lengths.max(), len(self.lengths), self.max_length
+        extents = self.spans.stops - self.spans.starts
+        by_start, by_stop = np.full((2, longest + 1, reach, size, len(steps) - 1), _NEVER)
+        by_start[self.places, extents - 1, self.sequences] = scores
+        by_stop[self.places + extents, reach - extents, self.sequences] = scores
+
+        # Beyond its end a sequence goes on with single tokens, which score nothing.
+        ending, starting = np.full((2, longest + 1, size, len(steps)), _NEVER)
+        entering, leaving = np.zeros((2, longest + 1 + reach, size, len(steps)))
+        ending[0, :, 0] = 0
+        for place in range(1, longest + 1):
+            ending[place, :, 0] = entering[reach + place - 1, :, 0]
+            ending[place, :, 1:] = _log_sum(entering[place : reach + place, :, 1:] + by_stop[place], 0)
+            entering[reach + place] = _log_sum(ending[place].T[:, :, None] + steps[:, None], 0)
+        for place in reversed(range(longest)):
+            starting[place, :, 0] = leaving[place + 1, :, 0]
+            starting[place, :, 1:] = _log_sum(leaving[place + 1 : place + 1 + reach, :, 1:] + by_start[place], 0)
+            leaving[place] = _log_sum(starting[place].T[:, :, None] + steps.T[:, None], 0)
+
+        totals = leaving[0, :, 0]
+        around = entering[reach + self.places, self.sequences] + leaving[self.places + extents, self.sequences]
+        of_steps = np.exp(ending[..., None] + steps + starting[:, :, None] - totals[:, None, None]).sum(axis=(0, 1))
+        return np.exp(around[:, 1:] + scores - totals[self.sequences, None]), of_steps
 
     def gradients(self, weights: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the log likelihood, for this example's features and the steps: observed minus expected counts."""
-        total, tokens = np.logaddexp.reduce, len(self.bounds) - 1
-        scores = self.has_feature @ weights[self.features]
-        scores[:, 0] = scores[self.bounds[:-1]] = -np.inf
-        scores[self.bounds[:-1], 0] = 0
-
-        ending, entering, leaving = (np.full((tokens + 1, len(steps)), -np.inf) for _ in range(3))
-        ending[0, 0], entering[0] = 0, steps[0]
-        for token in range(tokens):
-            rows = slice(*self.bounds[token : token + 2])
-            ending[token + 1] = total(entering[self.starts[rows]] + scores[rows])
-            entering[token + 1] = total(ending[token + 1, :, None] + steps)
-        for token in reversed(range(tokens)):
-            rows = slice(*self.bounds[token : token + 2])
-            scores[rows] += total(steps + leaving[token + 1], axis=1) if token + 1 < tokens else 0
-            np.logaddexp.at(leaving, self.starts[rows], scores[rows])
-
-        normaliser = total(ending[tokens])
-        of_segments = -np.exp(entering[self.starts] + scores - normaliser)
-        of_steps = -np.exp(ending[:-1, :, None] + steps + leaving[:-1, None, :] - normaliser).sum(axis=0)
-        previous = 0
-        for row, label in self.path:
-            of_segments[row, label] += 1
-            of_steps[previous, label] += 1
-            previous = label
-        return self.has_feature.T @ of_segments, of_steps
+        """Of the log likelihood, for the weights of ``rows`` and for the steps: observed less expected counts."""
+        own, lasts = weights[self.rows], self.spans.stops - 1
+        *local, whole = (own.take(part, axis=0).sum(axis=0) for part in self.features)
+        heads, tails = _heads_and_tails(*local)
+        of_spans, of_steps = map(np.negative, self._expected(heads[self.spans.starts] + tails[lasts] + whole, steps))
+        of_spans[self.true_spans, self.labels - 1] += 1
+        np.add.at(of_steps, self.true_steps, 1)
+        of_steps[0] = of_steps[:, 0] = 0
+
+        def of_label(surplus: np.ndarray) -> np.ndarray:
+            opened, closed = (np.bincount(tokens, surplus, len(heads)) for tokens in (self.spans.starts, lasts))
+            joined = np.cumsum((closed - opened)[::-1])[::-1]
+            groups = zip(self.features, (opened, closed, joined, surplus))
+            return sum(np.bincount(part.ravel(), np.tile(values, len(part)), len(own)) for part, values in groups)
+
+        return np.stack([of_label(surplus) for surplus in of_spans.T], axis=1) * (self.rows >= 0)[:, None], of_steps
 
 
 class SemiCrf:
-    """The ``weights`` of each of the ``features`` for each label, and those of the ``steps`` between labels."""
+    """The ``weights`` of each of the ``features`` for each entity label, and those of the ``steps`` between labels.
+
+    Steps from and to label 0 weigh nothing, and so do features that are not listed. ``is_whole`` marks the features of
+    whole spans. They give the ceilings: for each combination of traits, the most that a span can gain as a whole and
+    from its steps.
+    """
 
-    def __init__(self, features: dict[str, int], weights: np.ndarray, steps: np.ndarray):
-        self.features, self.weights, self.steps = features, weights, steps
-        self._group_scores: dict[tuple[str, ...], np.ndarray] = {}
+    def __init__(self, features: np.ndarray, is_whole: np.ndarray, weights: np.ndarray, steps: np.ndarray):
+        self.features, self.steps, labels = pd.Index(features), steps, len(steps) - 1
+        self.weights = np.vstack([weights, np.zeros(labels)]).astype(np.float32)
+        best = np.zeros((1 << _TEMPLATE_BITS + TRAIT_BITS, labels))
+        np.maximum.at(best, features[is_whole] % len(best), self.weights[:-1][is_whole])
+        self._best_steps = (steps.max(axis=0) + steps.max(axis=1))[1:]
+        self._ceilings = best.reshape(1 << _TEMPLATE_BITS, 1 << TRAIT_BITS, labels).sum(axis=0) + self._best_steps
 
     @classmethod
     def fit(
         cls,
-        labelled: Iterable[tuple[Iterable[Sequence[Candidate]], Sequence[Segment]]],
+        labelled: Iterable[tuple[Lattice, Sequence[Segment]]],
         labels: int,
         epochs: int = 3,
+        min_steps: int = 100,
         rate: float = 0.5,
-        decay: float = 1e-4,
+        min_count: int = 3,
     ) -> "SemiCrf":
-        """Maximise the likelihood of each lattice's true entities with AdaGrad, in a fixed random order."""
-        features, shuffler = {}, random.Random(0)
-        examples = [_Example(lattice, truth, features) for lattice, truth in labelled]
-        weights, steps = np.zeros((len(features), labels)), np.zeros((labels, labels))
-        weight_squares, step_squares = np.full_like(weights, 0.01), np.full_like(steps, 0.01)
-        for _ in range(epochs):
+        """Maximise the likelihood of the true entities with AdaGrad, one lattice at a time in a fixed random order.
+
+        Features of fewer than ``min_count`` tokens or spans are left out.
+        """
+        examples = [_Example(lattice, truth) for lattice, truth in labelled if lattice.may_open.any()]
+
+        def frequent(groups: slice) -> np.ndarray:
+            parts = [part.ravel() for example in examples for part in example.features[groups]]
+            features, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_counts=True)
+            return features[counts >= min_count]
+
+        whole = frequent(slice(3, 4))
+        known = pd.Index(np.union1d(frequent(slice(3)), whole))
+        for example in examples:
+            example.number(known)
+
+        weights, steps = np.zeros((len(known) + 1, labels - 1)), np.zeros((labels, labels))
+        weight_squares, step_squares, shuffler = np.full_like(weights, 0.1), np.full_like(steps, 0.1), random.Random(0)
+        for _ in range(max(epochs, -(-min_steps // max(len(examples), 1)))):
             for example in shuffler.sample(examples, len(examples)):
                 of_weights, of_steps = example.gradients(weights, steps)
-                of_weights -= decay * weights[example.features]
-                weight_squares[example.features] += of_weights**2
+                of_weights = of_weights.clip(-2, 2)
+                weight_squares[example.rows] += of_weights**2
                 step_squares += of_steps**2
-                weights[example.features] += rate * of_weights / np.sqrt(weight_squares[example.features])
+                weights[example.rows] += rate * of_weights / np.sqrt(weight_squares[example.rows])
                 steps += rate * of_steps / np.sqrt(step_squares)
-        return cls(features, weights, steps)
+        weights, steps = (np.round(part / _GRAIN) * _GRAIN for part in (weights[:-1], steps))
+        matters = np.abs(weights).max(axis=1, initial=0) > 0.02
+        return cls(known[matters].to_numpy(), known[matters].isin(whole), weights[matters], steps)
 
-    def _score(self, group: tuple[str, ...]) -> np.ndarray:
-        if (score := self._group_scores.get(group)) is None:
-            if len(self._group_scores) >= _CACHED_GROUPS:
-                self._group_scores.clear()
-            known = [self.features[name] for name in group if name in self.features]
-            score = self._group_scores[group] = self.weights[known].sum(axis=0)
-        return score
+    def _weighed(self, features: np.ndarray) -> np.ndarray:
+        total = np.zeros((features.shape[1], self.weights.shape[1]), np.float32)
+        for template in features:
+            total += self.weights.take(self.features.get_indexer(template), axis=0)
+        return total
 
-    def decode(self, lattice: Iterable[Sequence[Candidate]]) -> list[Segment]:
-        """The entities of the best division, choosing all boundaries and labels together.
+    def promising(self, lattice: Lattice) -> list[tuple[Segment, float]]:
+        """By start, all entities that could be on a best division, with their scores."""
+        heads, tails = _heads_and_tails(*map(self._weighed, (lattice.opening, lattice.closing, lattice.joining)))
+        tails[~lattice.may_close] = -np.inf
+        nearby_traits = _over_windows(np.bitwise_or, lattice.traits, lattice.max_length)
+        combinations = np.arange(len(self._ceilings))
+        is_within = (combinations[:, None] & combinations) == combinations
+        any_ceilings = np.where(is_within[:, :, None], self._ceilings, 0).max(axis=1)
+        hopes = heads + _over_windows(np.maximum, tails, lattice.max_length) + any_ceilings.take(nearby_traits, axis=0)
+        starts, found = np.flatnonzero((hopes > 0).any(axis=1) & lattice.may_open), []
 
-        For the way back it keeps two bytes per token and label: the best segment's length, and the best label before.
-        """
-        labels = len(self.steps)
-        ending, entering = np.r_[0, np.full(labels - 1, -np.inf)], deque([self.steps[0]], MAX_LENGTH)
-        lengths, came_from = bytearray(labels), bytearray(labels)
-        for stop, candidates in enumerate(lattice, 1):
-            totals = np.full((len(candidates) + 1, labels), -np.inf)
-            totals[0, 0] = entering[-1][0]
-            for row, (start, groups) in enumerate(candidates, 1):
-                totals[row, 1:] = sum(map(self._score, groups), entering[start - stop])[1:]
-            ending = totals.max(axis=0)
-            onward = ending[:, None] + self.steps
-            entering.append(onward.max(axis=0))
-            lengths.extend(stop - candidates[row - 1].start if row else 1 for row in totals.argmax(axis=0).tolist())
-            came_from.extend(onward.argmax(axis=0).tolist())
-
-        entities, stop, label = [], len(lengths) // labels - 1, int(ending.argmax())
-        while stop:
-            start = stop - lengths[stop * labels + label]
-            if label:
-                entities.append(Segment(start, stop, label))
-            stop, label = start, came_from[start * labels + label]
+        for first in range(0, len(starts), _STARTS_AT_ONCE):
+            spans = lattice.spans(starts[first : first + _STARTS_AT_ONCE])
+            scores = heads.take(spans.starts, axis=0) + tails.take(spans.stops - 1, axis=0)
+            has_hope = (scores + self._ceilings.take(spans.traits, axis=0) > 0).any(axis=1)
+            spans = spans.where(has_hope)
+            scores = scores[has_hope] + self._weighed(lattice.whole_features(spans))
+            rows, labels = np.nonzero(scores + self._best_steps > 0)
+            segments = map(Segment, spans.starts[rows].tolist(), spans.stops[rows].tolist(), (labels + 1).tolist())
+            found += zip(segments, scores[rows, labels].tolist())
+        return found
+
+    def decode(self, lattice: Lattice) -> list[Segment]:
+        """The entities of the best division of every sequence, choosing all boundaries and labels together."""
+        firsts, steps = set(lattice.bounds.tolist()), self.steps.tolist()
+        # A path is its total, its last entity and the path before that. ``ending`` has the best by stop and label.
+        settled, ending = (0.0, None, None), defaultdict(dict)
+        for segment, score in [*self.promising(lattice), (Segment(len(lattice.traits) + 1, 0, 0), 0)]:
+            for stop in sorted(stop for stop in ending if stop < segment.start):
+                settled = max(settled, *ending.pop(stop).values(), key=lambda path: path[0])
+            total, before = settled[0], settled
+            for label, path in ending.get(segment.start, {}).items():
+                stepped = path[0] + (0 if segment.start in firsts else steps[label][segment.label])
+                total, before = (stepped, path) if stepped > total else (total, before)
+            rival = ending[segment.stop].get(segment.label)
+            if not rival or total + score > rival[0]:
+                ending[segment.stop][segment.label] = total + score, segment, before
+
+        entities = []
+        while settled[1]:
+            _, entity, settled = settled
+            entities.append(entity)
         return entities[::-1]

@@ -1,8 +1,10 @@
 """Every address, number, name and credential here is made up for the tests."""
 
 import time
+from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,19 +13,17 @@ from pyspark.sql import functions as F
 from casario.llm import queries
 from casario.llm.pii import default_tagger, find_personal_data, fit_tagger, redact_personal_data
 from casario.llm.pii_examples import made_up_examples
+from casario.llm.pii_features import Tokens
 from casario.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from casario.llm.semi_crf import Candidate, Segment, SemiCrf, _Example
+from casario.llm.semi_crf import Segment, SemiCrf, _Example
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, as_dicts, documents, odd_documents
+from tests.llm.written_sentences import SENTENCES, unmarked
 from tests.support import assert_same_rows, rows_of, table_rows, values
 
 FRAGMENTS = [*"@.+-_ ()aé٣0125", "255", "256", "0001", "1.2.3.4", "4111111111111111", "0000000", "a@b.c", "+1 555", "🏠"]
 
 TOKENS, LABELS = 4, 3
-LATTICE = [
-    [Candidate(start, ((f"{start}-{stop}",),)) for start in range(max(stop - 3, 0), stop)]
-    for stop in range(1, TOKENS + 1)
-]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
@@ -47,35 +47,99 @@ def divisions(start=0):
             yield from ([Segment(start, stop, label), *rest] for rest in divisions(stop))
 
 
-def score(field, division):
+def span_scores(field, lattice):
+    """The score of every candidate under each entity label, added up feature by feature with no bound."""
+
+    def weighed(features):
+        return field.weights[field.features.get_indexer(features.ravel())].reshape(*features.shape, -1).sum(0, float)
+
+    spans = lattice.spans()
+    opening, closing, joining = map(weighed, (lattice.opening, lattice.closing, lattice.joining))
+    return {
+        (start, stop): opening[start] + joining[start + 1 : stop].sum(axis=0) + closing[stop - 1] + whole
+        for start, stop, whole in zip(spans.starts, spans.stops, weighed(lattice.whole_features(spans)))
+    }
+
+
+def score(field, scores, division):
     labels = [0, *(label for *_, label in division)]
-    spans = sum(field.weights[field.features[f"{start}-{stop}"], label] for start, stop, label in division if label)
+    spans = sum(scores[start, stop][label - 1] for start, stop, label in division if label)
     return spans + field.steps[labels[:-1], labels[1:]].sum()
 
 
-@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("seed", range(20))
 def test_decoding_and_gradients_agree_with_enumerating_all_divisions(seed):
-    random, features, truth = np.random.default_rng(seed), {}, [Segment(0, 1, 0), Segment(1, 3, 2), Segment(3, 4, 1)]
-    example = _Example(LATTICE, truth[1:], features)
-    field = SemiCrf(features, random.normal(size=(len(features), LABELS)), random.normal(size=(LABELS, LABELS)))
-    best = max(divisions(), key=lambda division: score(field, division))
-    assert field.decode(LATTICE) == [segment for segment in best if segment.label]
+    random, truth = np.random.default_rng(seed), [Segment(0, 1, 0), Segment(1, 3, 2), Segment(3, 4, 1)]
+    lattice = Tokens(["ask Vera 12 b7"]).lattice()._replace(max_length=3)
+    example = _Example(lattice, truth[1:])
+    features = pd.Index(np.unique(np.concatenate([part.ravel() for part in example.features])))
+    is_whole = features.isin(example.features[-1].ravel())
+    example.number(features)
 
-    def log_likelihood(model):
-        return score(model, truth) - np.logaddexp.reduce([score(model, division) for division in divisions()])
+    def parameters(size):
+        weights = np.round(size * random.normal(-0.02 * seed, size=(len(features), LABELS - 1)) * 2**20) / 2**20
+        return weights, np.pad(3 * size * random.normal(size=(LABELS - 1, LABELS - 1)), (1, 0))
 
-    nudges = [1e-6 * random.normal(size=part.shape) for part in (field.weights, field.steps)]
-    change = log_likelihood(
-        SemiCrf(features, field.weights + nudges[0], field.steps + nudges[1])
-    ) - log_likelihood(field)
-    assert sum(map(np.vdot, example.gradients(field.weights, field.steps), nudges)) == pytest.approx(change, rel=1e-3)
+    def log_likelihood(model):
+        scores = span_scores(model, lattice)
+        return score(model, scores, truth) - np.logaddexp.reduce([score(model, scores, one) for one in divisions()])
+
+    start, nudges = parameters(1), parameters(1e-4)
+    field = SemiCrf(features.to_numpy(), is_whole, *start)
+    best = max(divisions(), key=lambda division: score(field, span_scores(field, lattice), division))
+    assert field.decode(lattice) == [segment for segment in best if segment.label]
+
+    above, below = (SemiCrf(features.to_numpy(), is_whole, *map(move, start, nudges)) for move in (np.add, np.subtract))
+    slope = sum(map(np.vdot, example.gradients(*start), (nudges[0][example.rows], nudges[1])))
+    assert slope == pytest.approx((log_likelihood(above) - log_likelihood(below)) / 2, rel=1e-3)
+
+
+def unpruned_entities(tagger, text):
+    """The textbook dynamic program over all spans and labels of one text."""
+    tokens, by_stop = Tokens([text]), defaultdict(list)
+    for (start, stop), scores in span_scores(tagger.field, tokens.lattice()).items():
+        by_stop[stop] += [(start, label, value) for label, value in enumerate(scores.tolist(), 1)]
+    steps = tagger.field.steps.tolist()
+    entering = [[(0, ())] * len(steps)]
+    for stop in range(1, len(tokens.starts) + 1):
+        ending = {0: entering[-1][0]}
+        for start, label, value in by_stop[stop]:
+            total, path = entering[start][label]
+            if label not in ending or total + value > ending[label][0]:
+                entity = tagger.kinds[label - 1], tokens.starts[start], tokens.ends[stop - 1]
+                ending[label] = total + value, (*path, entity)
+        onward = [[(total + steps[a][b], path) for a, (total, path) in ending.items()] for b in range(len(steps))]
+        entering.append(list(map(max, onward)))
+    return list(entering[-1][0][1])
+
+
+def test_bounds_never_change_the_best_division_of_whole_documents(sample_dir):
+    docs = [doc["text"] for doc in table_rows(sample_dir, "documents")]
+    texts = [text for text in docs if "@" in text or "token" in text or "555" in text][:25] + docs[:10]
+    texts += [" ".join(unmarked(one)[0] for one in SENTENCES), *(text for text, _ in made_up_examples(200, seed=2))]
+    assert list(default_tagger().spans(texts)) == [unpruned_entities(default_tagger(), text) for text in texts]
+
+
+def precision_and_recall(examples):
+    texts, truth = zip(*examples)
+    sides = default_tagger().spans(texts), truth
+    found, wanted = ({(n, span) for n, spans in enumerate(side) for span in spans} for side in sides)
+    return len(found & wanted) / len(found), len(found & wanted) / len(wanted)
 
 
 def test_held_out_spans_are_found_with_their_kind_and_boundaries():
-    texts, truth = zip(*made_up_examples(600, seed=1))
-    sides = default_tagger().spans(texts), truth
-    found, wanted = ({(n, span) for n, spans in enumerate(side) for span in spans} for side in sides)
-    assert len(found & wanted) > 0.95 * max(len(found), len(wanted))
+    assert min(precision_and_recall(made_up_examples(600, seed=1))) > 0.95
+
+
+def test_sentences_that_the_generator_did_not_make():
+    assert min(precision_and_recall(map(unmarked, SENTENCES))) > 0.85
+
+
+def test_a_table_of_numbers_is_tagged_quickly():
+    tagger, table = default_tagger(), " ".join(str(number**3 % 99_991) for number in range(100_000))
+    started = time.process_time()
+    list(tagger.spans([table]))
+    assert time.process_time() - started < 10
 
 
 def test_redaction_replaces_personal_data_and_nothing_else(spark):
@@ -85,10 +149,14 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark):
         "Pay by 4111 1111 1111 1111 or with 4111111111111112.": "Pay by [CARD] or with [ACCOUNT].",
         "Ask Dr. Vera Quental about SSN 900-12-3456": "Ask Dr. [PERSON] about SSN [IDENTITY]",
         'token = "ab4111111111111111cdef0a1b2c3d4e5f6a7b8c" ends': 'token = "[SECRET]" ends',
+        'token = "QWERTYuiopASDFghjklZXCVbnmQWERTYuiop"': 'token = "[SECRET]"',
+        "IBAN GB82 WEST 1234 5698 7654 32": "IBAN [ACCOUNT]",
+        "Tel: 912 345 678": "Tel: [TELEPHONE]",
     }
     harmless = [
         "On 2024-03-05 at 10:45 the 3 flats cost $291,000.50 each.", "Apache License, Version 2.0.", "From 1999 to 2004"
     ]
+    harmless += ["pi is 3.141592653589793", "Dear Customer"]
     docs = documents(spark, list(enumerate([*changed, *harmless]))).withColumn("length", F.lit(-1))
     expected = [(text, len(text)) for text in changed.values()] + [(text, -1) for text in harmless]
     assert values(redact_personal_data(docs, length_column="length"), "text", "length") == sorted(expected)
@@ -116,6 +184,11 @@ def test_a_tagger_learns_bare_names_and_reports_the_marks_that_it_cannot(spark):
     assert values(redacted, "text") == ["", "they met [PERSON] at home"]
 
 
+def test_a_tagger_without_marks_adds_nothing(spark):
+    labelled = spark.createDataFrame([("a b", [])], "text string, spans array<struct<kind: string>>")
+    assert list(fit_tagger(labelled).spans(["call 555-0100", ""])) == [[], []]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     assert_same_rows(
