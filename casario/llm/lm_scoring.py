@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from casario.llm import arrays
 from casario.llm.exchange import bucket_count, grouped
 from casario.llm.frames import keyed_schema, stored, text_of
-from casario.llm.tally import MESSAGES, Tally, keys_of, received, restored, squeezed
+from casario.llm.tally import MESSAGES, Tally, keys_of, received, restored, squeezed, squeezed_keys
 
 BATCHES_PER_BUCKET = 6
 
@@ -103,8 +103,14 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, places = np.unique(np.append(hashes.view(np.int64), _BOUNDARY), return_inverse=True)
         ids = np.insert(places[coded.indices.to_numpy()], words.bounds[1:][counts > 0], _BOUNDARY)
         texts = batch.drop_columns("text").append_column("n_tokens", pa.array(counts + (counts > 0)))
-        columns = {"words": [hashes.tobytes()], "ids": [squeezed(ids[None])], "size": [len(data)]}
-        yield pa.record_batch({"texts": arrays.list_array(texts.to_struct_array(), [0, len(batch)]), **columns})
+        yield pa.record_batch(
+            {
+                "texts": arrays.list_array(texts.to_struct_array(), [0, len(batch)]),
+                "words": [squeezed_keys(hashes)],
+                "ids": [squeezed(ids[None])],
+                "size": [len(data)],
+            }
+        )
 
 
 def _encoded(texts: DataFrame) -> _Encoded:
@@ -137,7 +143,7 @@ def _word_messages(encoded: _Encoded, tally: Tally, is_counting: bool) -> DataFr
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
-            words = np.frombuffer(row["words"].as_py(), np.int64)
+            words = keys_of(row["words"])
             counts = np.zeros((4, len(words)), np.int64)
             if is_counting:
                 counts = _counts(row["texts"].values, restored(row["ids"])[0], len(words))
@@ -172,12 +178,13 @@ def _tally(key_bits: int, encoded: _Encoded, models: PairedModels) -> Tally:
 
 
 def _word_replies(encoded: _Encoded, models: PairedModels) -> DataFrame:
-    """Stored replies with the four counts of each word of a batch, and then its id if either half has it."""
+    """Stored replies with the id of each word of a batch and a bit for each half that has it, then its counts."""
     tally, min_count, buckets = _tally(_HASH_BITS, encoded, models), models.vocabulary.min_count, models.buckets
 
     def with_ids(bucket: int, _: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        has_id = _is_common(totals, min_count).any(axis=0)
-        return np.vstack([totals, has_id * (_FIRST_WORD + bucket + buckets * (np.cumsum(has_id) - 1))])
+        halves = [1, 2] @ _is_common(totals, min_count)
+        ids = _FIRST_WORD + bucket + buckets * (np.cumsum(halves > 0) - 1)
+        return np.vstack([(halves > 0) * ids << 2 | halves, totals])
 
     return stored(tally.replies(_word_messages(encoded, tally, is_counting=False), models.words, with_ids))
 
@@ -187,18 +194,21 @@ class _Bigrams:
 
     def __init__(self, batch: pa.Table, word_replies: pa.Table, vocabulary: _Vocabulary):
         self.texts, [self.ids] = batch["texts"][0].values, restored(batch["ids"][0])
-        counts, [word_ids] = np.split(received(word_replies), [4])
-        known, self.halves = _is_common(counts, vocabulary.min_count), _per_token(self.texts, "half")
-        known[:, _BOUNDARY], word_ids[_BOUNDARY] = True, _BOUNDARY
-        self.unigrams = np.where(known[:, None], counts.reshape(2, 2, -1), vocabulary.unknown[:, :, None])
+        self._replies, self.halves = received(word_replies), _per_token(self.texts, "half")
+        self._replies[0, _BOUNDARY] = _BOUNDARY << 2 | 3
+        self._known, self._unknown = self._replies[0] & [[1], [2]] > 0, vocabulary.unknown
 
-        tokens = np.where(known, word_ids, _UNKNOWN)[np.stack([self.halves, 1 - self.halves]), self.ids]
+        tokens = np.where(self._known, self._replies[0] >> 2, _UNKNOWN)[[self.halves, 1 - self.halves], self.ids]
         pairs, bits = np.roll(tokens, 1, axis=1) * vocabulary.id_limit + tokens, vocabulary.bigram_bits
         # Multiplying by an odd number spreads the pairs evenly and keeps them distinct. This one is the golden ratio.
         spread = pairs * (0x9E3779B97F4A7C15 >> 64 - bits | 1) & (1 << bits) - 1
         self.keys, places = np.unique(spread.ravel(), return_inverse=True)
         self.own, self.other = np.split(places, 2)
 
+    def unigrams(self, model: int) -> np.ndarray:
+        """By half and word, its count in the model, or that of all unknown words if it is one of them."""
+        return np.where(self._known, self._replies[1 + model :: 2], self._unknown[:, model, None])
+
 
 def _bigram_messages(encoded: _Encoded, word_replies: DataFrame, models: PairedModels) -> tuple[Tally, DataFrame]:
     """A batch counts its bigrams as its own half reads them, and also names them as the other half does."""
@@ -210,7 +220,8 @@ def _bigram_messages(encoded: _Encoded, word_replies: DataFrame, models: PairedM
         found = _Bigrams(batch, replies, vocabulary)
         return pa.table(pack(batch["sender"][0].as_py(), found.keys, _counts(found.texts, found.own, len(found.keys))))
 
-    return tally, encoded.with_replies(word_replies).applyInArrow(send, MESSAGES)
+    only_ids = word_replies.withColumn("values", F.slice("values", 1, 1))
+    return tally, encoded.with_replies(only_ids).applyInArrow(send, MESSAGES)
 
 
 def _scored(encoded: _Encoded, models: PairedModels, smoothing: float) -> DataFrame:
@@ -223,8 +234,9 @@ def _scored(encoded: _Encoded, models: PairedModels, smoothing: float) -> DataFr
         other, lengths = 1 - found.halves, found.texts.field("n_tokens").to_numpy()
 
         def mean_bits(model: int) -> pa.Array:
-            prior = (found.unigrams[other, model, found.ids] + 1) / prior_totals[other, model]
-            contexts = found.unigrams[other, model, np.roll(found.ids, 1)]
+            unigrams = found.unigrams(model)
+            prior = (unigrams[other, found.ids] + 1) / prior_totals[other, model]
+            contexts = unigrams[other, np.roll(found.ids, 1)]
             bits = -np.log2((bigrams[2 * other + model, found.other] + smoothing * prior) / (contexts + smoothing))
             totals = arrays.sums_of(bits, arrays.bounds_of(lengths), float)
             return pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)

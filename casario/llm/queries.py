@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from casario.llm.divergence import audit_sources
 from casario.llm.exact_dedup import mark_copies
-from casario.llm.frames import stored
 from casario.llm.jaccard_join import similarity_groups
 from casario.llm.language_id import fit_languages, identify_languages
 from casario.llm.licenses import scan_licenses
@@ -125,8 +124,9 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much more it is like those labelled good and not toxic than like the whole corpus."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    marked = docs.join(good.select("doc_id", F.lit(True).alias("is_good")).distinct(), "doc_id", "left")
-    return score_corpus(marked, F.col("is_good"))
+    # Labels grow with the corpus, so they are not broadcast at any size.
+    marks = good.select("doc_id", F.lit(True).alias("is_good")).distinct().hint("merge")
+    return score_corpus(docs.join(marks, "doc_id", "left"), F.col("is_good"))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ many senders for a range of buckets, send them on, and share out the replies on
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from casario.llm.exchange import first_hop, grouped, map_buckets
 
 MESSAGES = "bucket long, sender long, keys binary, counts binary"
 
-_REPLIES = "bucket long, sender long, values binary"
+_REPLIES = "bucket long, sender long, values array<binary>"
+_ROWS = pa.list_(pa.binary())
 _NOBODY = -1
 
 # What is replied about a bucket's keys, from its number, its keys and their totals: a matrix with a column per key.
@@ -50,14 +51,19 @@ def restored(packed: pa.Scalar) -> np.ndarray:
     return matrix.view("<i8")[:, :, 0]
 
 
-def keys_of(message_keys: pa.Scalar) -> np.ndarray:
-    """The ascending keys of a message."""
-    return np.cumsum(restored(message_keys))
+def squeezed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys, compressed as their differences."""
+    return squeezed(np.diff(keys, prepend=0)[None])
+
+
+def keys_of(packed: pa.Scalar) -> np.ndarray:
+    """The keys behind a value of ``squeezed_keys``."""
+    return np.cumsum(restored(packed))
 
 
 def received(replies: pa.Table) -> np.ndarray:
     """All replies to one sender, as a matrix with a column for each key that it sent."""
-    return np.hstack([restored(values) for values in replies.sort_by("bucket")["values"]])
+    return np.hstack([np.vstack(list(map(restored, rows))) for rows in replies.sort_by("bucket")["values"]])
 
 
 def _messages(sender: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
@@ -66,7 +72,7 @@ def _messages(sender: int, keys: np.ndarray, counts: np.ndarray, width: int) ->
     columns = {
         "bucket": keys[bounds[:-1]] // width,
         "sender": np.full(len(parts), sender),
-        "keys": pa.array([squeezed(np.diff(keys[None, part], prepend=0)) for part in parts], pa.binary()),
+        "keys": pa.array([squeezed_keys(keys[part]) for part in parts], pa.binary()),
         "counts": pa.array([squeezed(counts[:, part]) for part in parts], pa.binary()),
     }
     return pa.record_batch(columns)
@@ -87,9 +93,9 @@ def _added_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarr
 
 
 def _replies(messages: pa.Table, values: np.ndarray, places: Iterable[np.ndarray]) -> pa.Table:
-    senders = messages["sender"].to_pylist()
-    found = [None if sender == _NOBODY else squeezed(values.take(own, axis=1)) for sender, own in zip(senders, places)]
-    return messages.select(["bucket", "sender"]).append_column("values", pa.array(found, pa.binary())).drop_null()
+    asks = messages["sender"].to_numpy() != _NOBODY
+    found = pa.array(([squeezed(row[None, own]) for row in values] for own in compress(places, asks)), _ROWS)
+    return messages.select(["bucket", "sender"]).filter(asks).append_column("values", found)
 
 
 @dataclass(frozen=True)
@@ -129,7 +135,10 @@ class Tally:
         return map_buckets(self._forwarded(sent), self.buckets, add_up, MESSAGES)
 
     def replies(self, sent: DataFrame, known: DataFrame | None = None, describe: Describe | None = None) -> DataFrame:
-        """``(bucket, sender, values)`` for ``received``: the totals over all messages and the ``known`` totals."""
+        """``(bucket, sender, values)`` for ``received``: the totals over all messages and the ``known`` totals.
+
+        ``values`` has an entry for each row of the reply, so that rows which are not needed can be left behind.
+        """
         buckets = self.buckets
 
         def reply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
