@@ -1,18 +1,21 @@
-"""The per-page helper behind ``select_html``: lists a page's elements as a browser would nest them.
+"""The per-page helper behind ``page_elements``: puts tags and texts in a balanced order, as a browser nests them.
 
 It follows the HTML standard's recovery rules for raw text, void elements, inline SVG, implied and stray end tags,
-misnested formatting, content misplaced in tables and cut input. It runs no scripts.
+misnested formatting, content misplaced in tables and cut input. It builds no tree, selects nothing and runs no scripts.
 """
 
 import re
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
+from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5 as NAMED_ENTITIES
-from itertools import pairwise
 from operator import attrgetter
 from sys import intern
 
+# An event is the number of a text, from 0 upwards, one of these marks, or a tag's code, from ``FIRST_CODE`` downwards.
+CLOSE, COMMENT, FIRST_CODE = -1, -2, -3
+
 
 def _names(names: str) -> frozenset[str]:
     return frozenset(map(intern, names.split()))
@@ -105,89 +108,117 @@ def _attribute_entity(match: re.Match) -> str:
     return _decoded(match[0]) if match[1].startswith("#") else NAMED_ENTITIES.get(match[1], match[0])
 
 
-class Tag:
+class _Tag:
     """A start or end tag, from the text between its angle brackets."""
 
-    def __init__(self, source: str):
-        name = _TAG_NAME.match(source)
+    def __init__(self, source: str, outline: "Outline"):
+        name, attributes = _TAG_NAME.match(source), {}
         self.name = intern(name[1].lower())
         self.is_end, self.self_closing = source[0] == "/", source[-1] == "/"
         self.is_special, self.is_irregular = self.name in _SPECIAL, self.name in _IRREGULAR
         self.ends_p = self.name in _BLOCKS
         self.ends = self.name if self.name in _IMPLIED_ENDS or self.name == "a" else None
-        self.attributes: dict[str, str] = {}
         for key, *value in _ATTRIBUTE.findall(source, name.end()):
-            self.attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(value)))
-        self.classes = frozenset(re.findall(r"[^ \t\n\f\r]+", self.attributes.get("class", "")))
+            if key.lower() in outline.attributes:
+                attributes.setdefault(key.lower(), _ATTRIBUTE_ENTITY.sub(_attribute_entity, "".join(value)))
+        kind, self.has_attributes = (self.name, *sorted(attributes.items())), bool(attributes)
+        self.code = outline.codes.setdefault(kind, FIRST_CODE - len(outline.codes))
+
 
+class Outline(dict):
+    """The ``events`` of the pages added so far, their ``texts``, and the ``codes`` of each ``(name, *attributes)``.
 
-class TagCache(dict):
-    """Tags by their source text. Pages of one site repeat most tags, so each is taken apart only once."""
+    Only the given ``attributes`` are kept, so tags that differ in others are alike. As a mapping it gives the tag for a
+    source text: pages of one site repeat most tags, and each is taken apart only once.
+    """
 
-    def __missing__(self, source: str) -> Tag:
-        tag = self[source] = Tag(source)
+    def __init__(self, attributes: Collection[str]):
+        self.attributes, self.events, self.texts, self.codes = attributes, [], [], {}
+
+    def __missing__(self, source: str) -> _Tag:
+        tag = self[source] = _Tag(source, self)
         return tag
 
+    def add(self, html: str) -> None:
+        """Append a page. Its events open and close exactly one outermost element."""
+        self.events += _Balancer(self).events_of(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+
 
-class Element:
-    """An element, which is ``page.elements[index]``. Those inside it follow up to ``stop``.
+class _Open:
+    """An open element. Its start is ``home[at]``, and its content goes to the end of ``sink``.
 
-    Its text is ``page.texts[start:end]``, and ``own`` is the index of its first direct text node. ``level`` counts the
-    special elements from the root down to it, which tells whether an open barrier lies inside another open element.
+    ``level`` counts the special elements from the root down to it, which tells whether a barrier lies inside it.
     """
 
-    def __init__(self, tag: Tag, level: int, only_text: str | None = None):
-        self.tag = tag
-        self.level = level
-        self.children = only_text or []
-        self.index = self.stop = self.start = self.end = self.own = None
-
-
-class _Tree:
-    """Builds the tree under ``root``. ``children`` is one text, or lists elements, texts and ``None`` for comments."""
-
-    def __init__(self, html: str, tags: TagCache):
-        self.root, self._tags = Element(tags["html"], 0), tags
-        self._open, self._open_by_name = [self.root], defaultdict(list)
-        self._interrupted: list[Tag] = []
-        self._table_parents: dict[Element, Element] = {}
-        self._foreign: set[Element] = set()
-        self._in_head = True
-        self._push(tags["head"])
-        position = 0
+    __slots__ = "tag", "level", "sink", "home", "at"
+
+    def __init__(self, tag: _Tag, level: int, sink: list):
+        self.tag, self.level, self.sink, self.home, self.at = tag, level, sink, sink, len(sink)
+
+
+def _flattened(events: list) -> Iterator[int]:
+    waiting = [events]
+    while waiting:
+        if type(event := waiting.pop()) is list:
+            waiting += reversed(event)
+        else:
+            yield event
+
+
+class _Balancer:
+    """Reads one page. Events that belong before ones already written go into a nested list at that place."""
+
+    def __init__(self, outline: Outline):
+        self._tags, self._texts = outline, outline.texts
+        self._open, self._open_by_name = [_Open(outline["html"], 0, [])], defaultdict(list)
+        self._interrupted: list[_Tag] = []
+        self._alike: dict[int, int] = defaultdict(int)
+        self._foreign: set[_Open] = set()
+        self._in_head, self._is_nested = True, False
+
+    def events_of(self, html: str) -> list[int]:
+        events, position = self._open[0].sink, 0
+        events.append(self._open[0].tag.code)
+        self._push(self._tags["head"])
         while position < len(html):
             position = self._read(html, position)
+        for element in reversed(self._open):
+            element.sink.append(CLOSE)
+        return list(_flattened(events)) if self._is_nested else events
 
     def _read(self, html: str, position: int) -> int:
         """Read until text has to be treated differently, and tell where to go on. Common cases call no method."""
-        tags, opened, by_name = self._tags, self._open, self._open_by_name
+        tags, texts, opened, by_name = self._tags, self._texts, self._open, self._open_by_name
         current, is_plain = opened[-1], self._is_plain()
         for token in _TEXT_AND_MARKUP.finditer(html, position):
             text, source, _, only_text = token.groups()
+            sink = current.sink
             if text and is_plain:
-                current.children.append(_decoded(text) if "&" in text else text)
+                sink.append(len(texts))
+                texts.append(_decoded(text) if "&" in text else text)
             elif text:
                 self._text(_decoded(text))
             if not source:
-                opened[-1].children.append(None)
+                opened[-1].sink.append(COMMENT)
                 continue
             tag = tags[source]
             name = tag.name
             if tag.is_end:
                 if is_plain and name is current.tag.name and name != "body":
+                    sink.append(CLOSE)
                     del opened[-1], by_name[name][-1]
                     current = opened[-1]
                     continue
                 self._end(name)
             elif is_plain and not (tag.is_irregular or by_name[tag.ends] or (tag.ends_p and by_name["p"])):
-                element = Element(tag, current.level + tag.is_special, only_text)
-                current.children.append(element)
-                if only_text is None:
-                    current = element
-                    opened.append(element)
-                    by_name[name].append(element)
-                elif "&" in only_text:
-                    element.children = _decoded(only_text)
+                if only_text:
+                    sink += tag.code, len(texts), CLOSE
+                    texts.append(_decoded(only_text) if "&" in only_text else only_text)
+                else:
+                    current = _Open(tag, current.level + tag.is_special, sink)
+                    sink.append(tag.code)
+                    opened.append(current)
+                    by_name[name].append(current)
                 continue
             elif self._start(tag) and (name in _RAW_TEXT or name == "pre"):
                 return self._read_raw(name, html, token.end(2) + 1)
@@ -205,7 +236,8 @@ class _Tree:
         if name == "pre":
             return position
         content = _RAW_CONTENT[name].match(html, position)
-        self._pop().children.append(_decoded(content[1]) if name in ("title", "textarea") else content[1])
+        self._write_text(_decoded(content[1]) if name in ("title", "textarea") else content[1], True)
+        self._pop()
         return content.end()
 
     def _text(self, text: str) -> None:
@@ -214,7 +246,7 @@ class _Tree:
             self._leave_head()
         if not (is_blank and self._open[-1].tag.name in _TABLE_FRAME):
             self._resume_formatting()
-        self._insert(text, self._open[-1], is_blank)
+        self._write_text(text, is_blank)
 
     def _leave_head(self) -> None:
         if self._in_head and not self._open_by_name["template"]:
@@ -222,7 +254,7 @@ class _Tree:
             self._close(self._open[1])
             self._push(self._tags["body"])
 
-    def _start(self, tag: Tag) -> bool:
+    def _start(self, tag: _Tag) -> bool:
         """Apply a start tag, and tell whether it has opened an HTML element."""
         name = tag.name
         while name in _ENDS_FOREIGN and self._open[-1] in self._foreign:
@@ -240,14 +272,15 @@ class _Tree:
             self._foreign.add(self._open[-1])
         return not is_foreign
 
-    def _make_room(self, tag: Tag) -> bool:
+    def _make_room(self, tag: _Tag) -> bool:
         """Close the elements that a start tag ends, and tell whether it opens one of its own."""
         name = tag.name
         if name not in _HEAD and name not in ("html", "head"):
             self._leave_head()
         if name in _FRAME:
-            for element in self._open[:2] if tag.attributes and not self._open_by_name["template"] else ():
-                element.tag = tag if element.tag.name == name else element.tag
+            for element in self._open[:2]:
+                if element.tag.name == name and tag.has_attributes and not self._open_by_name["template"]:
+                    element.home[element.at] = tag.code
             return False
         if name in _IMPLIED_ENDS:
             self._close(self._find_open(*_IMPLIED_ENDS[name]))
@@ -269,6 +302,7 @@ class _Tree:
     def _end(self, name: str) -> None:
         for tag in reversed(self._interrupted):
             if tag.name == name:
+                self._alike[tag.code] -= 1
                 return self._interrupted.remove(tag)
         wanted = _HEADINGS if name in _HEADINGS else () if name in _FRAME else (name,)
         element = self._find_open(wanted, _END_BARRIERS.get(name, _SPECIAL))
@@ -280,7 +314,7 @@ class _Tree:
             self._push(self._tags[name])
             self._pop()
 
-    def _end_formatting(self, element: Element) -> None:
+    def _end_formatting(self, element: _Open) -> None:
         """Blocks outlive a formatting element: each moves out and gets a copy inside. The standard moves eight."""
         opened, by_name, level = self._open, self._open_by_name, attrgetter("level")
         for _ in range(8):
@@ -288,19 +322,18 @@ class _Tree:
                 return self._close(element)
             start = opened.index(element, bisect_left(opened, element.level, key=level))
             stop = bisect_right(opened, element.level, key=level)
-            block = opened[stop - 1].children.pop()
-            for passed in opened[start:stop]:
-                by_name[passed.tag.name].remove(passed)
-            around = [Element(e.tag, e.level) for e in opened[start + 1 : stop][-3:] if e.tag.name in _FORMATTING]
-            element = Element(element.tag, block.level)
-            element.children, block.children = block.children, []
-            for parent, child in pairwise([opened[start - 1], *around, block, element]):
-                self._insert(child, parent, False)
+            *passed, block = opened[start : stop + 1]
+            for one in passed:
+                by_name[one.tag.name].remove(one)
+            around = [_Open(one.tag, one.level, one.sink) for one in passed[1:][-3:] if one.tag.name in _FORMATTING]
+            element = _Open(element.tag, block.level, block.sink)
+            block.home[block.at] = moved = [CLOSE] * len(passed) + [one.tag.code for one in (*around, block, element)]
+            block.home, block.at, self._is_nested = moved, len(moved) - 2, True
             for copy in (*around, element):
                 insort(by_name[copy.tag.name], copy, key=level)
             opened[start : stop + 1] = *around, block, element
 
-    def _find_open(self, wanted, barriers) -> Element | None:
+    def _find_open(self, wanted, barriers) -> _Open | None:
         """The innermost open element with a wanted name, unless one of the barriers is open inside it."""
         by_name, found = self._open_by_name, None
         for name in wanted:
@@ -310,76 +343,55 @@ class _Tree:
             return found
         return None if any(by_name[name] and by_name[name][-1].level > found.level for name in barriers) else found
 
-    def _close(self, element: Element | None) -> None:
+    def _close(self, element: _Open | None) -> None:
         """Close an element and all inside it. Formatting that this cuts short resumes later, up to three alike."""
         closed = None
         while closed is not element:
             closed = self._pop()
             if closed.tag.name in _SCOPE:
-                self._interrupted.clear()
-            elif closed.tag.name in _FORMATTING and closed is not element and self._interrupted.count(closed.tag) < 3:
+                self._forget_formatting()
+            elif closed.tag.name in _FORMATTING and closed is not element and self._alike[closed.tag.code] < 3:
                 self._interrupted.insert(0, closed.tag)
+                self._alike[closed.tag.code] += 1
 
     def _resume_formatting(self) -> None:
         for tag in self._interrupted:
             self._push(tag)
-        self._interrupted.clear()
+        self._forget_formatting()
 
-    def _insert(self, node: Element | str, parent: Element, fits_table: bool) -> None:
-        """What has no place between the rows and cells of a table goes before that table."""
-        if parent.tag.name in _TABLE_FRAME and not fits_table and self._open_by_name["table"]:
-            self._table_parents[self._open_by_name["table"][-1]].children.insert(-1, node)
-        else:
-            parent.children.append(node)
-
-    def _push(self, tag: Tag) -> None:
-        parent = self._open[-1]
-        element = Element(tag, parent.level + (tag.name in _SPECIAL))
-        self._insert(element, parent, tag.name in _IN_TABLE_FRAME)
+    def _forget_formatting(self) -> None:
+        self._interrupted.clear()
+        self._alike.clear()
+
+    def _sink(self, fits_table: bool) -> list:
+        """What has no place between the rows and cells of a table goes into the list before that table."""
+        parent, tables = self._open[-1], self._open_by_name["table"]
+        if tables and not fits_table and parent.tag.name in _TABLE_FRAME:
+            return tables[-1].home[tables[-1].at - 1]
+        return parent.sink
+
+    def _write_text(self, text: str, fits_table: bool) -> None:
+        if text:
+            self._sink(fits_table).append(len(self._texts))
+            self._texts.append(text)
+
+    def _push(self, tag: _Tag) -> None:
+        sink = self._sink(tag.name in _IN_TABLE_FRAME)
         if tag.name == "table":
-            self._table_parents[element] = parent
+            sink.append([])
+            self._is_nested = True
+        element = _Open(tag, self._open[-1].level + tag.is_special, sink)
+        sink.append(tag.code)
+        if tag.name == "template":
+            # Its content is no part of the page, and goes to a list that nothing reads.
+            sink.append(CLOSE)
+            element.sink = []
         self._open.append(element)
         self._open_by_name[tag.name].append(element)
 
-    def _pop(self) -> Element:
+    def _pop(self) -> _Open:
         element = self._open.pop()
+        element.sink.append(CLOSE)
         self._open_by_name[element.tag.name].pop()
         self._foreign.discard(element)
         return element
-
-
-class Page:
-    """The ``elements`` and text nodes (``texts``) of one page, both in document order, without those of templates."""
-
-    def __init__(self, html: str, tags: TagCache):
-        root = _Tree(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""), tags).root
-        self.elements, self.texts = elements, texts = [root], []
-        root.index = root.start = 0
-        element, children, above = root, iter(root.children), [(None, None)]
-        while element:
-            follows_text = False
-            for child in children:
-                if type(child) is Element:
-                    child.index, child.start = len(elements), len(texts)
-                    elements.append(child)
-                    if type(child.children) is str:
-                        texts.append(child.children)
-                        child.own, child.stop, child.end, follows_text = child.start, len(elements), len(texts), False
-                        continue
-                    above.append((element, children))
-                    element, children = child, iter(() if child.tag.name == "template" else child.children)
-                    break
-                if child and follows_text:
-                    texts[-1] += child
-                elif child:
-                    if element.own is None:
-                        element.own = len(texts)
-                    texts.append(child)
-                follows_text = child
-            else:
-                element.stop, element.end = len(elements), len(texts)
-                element, children = above.pop()
-
-    def text(self, element: Element) -> str:
-        """All text inside the element."""
-        return "".join(self.texts[element.start : element.end])

@@ -1,37 +1,58 @@
-"""Selecting elements of an HTML column: one Arrow UDF that parses each page once for all selections."""
+"""Selecting from the result of ``page_elements`` with Spark's array functions. No Python sees a selector's matches.
+
+Arrays of elements are always in document order and hold no element twice. No step compares all pairs of elements, so
+finding matches takes about linear time however many there are and however deeply they are nested.
+"""
 
 import re
-import sys
-from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from casario.functions import markup
-from casario.functions.markup import Element, Page, TagCache
+_STEP = re.compile(r"(?:\*|([a-zA-Z][\w-]*))?((?:\.[\w-]+)*)(?:\[([\w-]+)(?:\*='([^']+)')?\])?")
+
+
+class _Step(NamedTuple):
+    """What one step of a selector asks of an element. Empty parts ask nothing."""
+
+    tag: str
+    classes: list[str]
+    attribute: str
+    part: str
+
+    def fitting(self, elements: Column) -> Column:
+        def fits(element: Column) -> Column:
+            tests = [F.array_contains(element["classes"], name) for name in self.classes]
+            if self.tag:
+                tests.insert(0, element["tag"] == self.tag)
+            if self.attribute:
+                tests.append(attribute_of(element, self.attribute).contains(self.part))
+            return reduce(and_, tests)
 
-# The UDF travels with its helpers, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(markup)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        return F.filter(elements, fits) if any(self) else elements
 
-_CLASS_NAME = re.compile(r"[\w-]+")
-_STEP = re.compile(r"(\*|[a-zA-Z][\w-]*)?((?:\.[\w-]+)*)(?:\[([\w-]+)(?:\*='([^']+)')?\])?")
+
+def _steps(css: str) -> list[_Step]:
+    found = [_STEP.fullmatch(step) for step in css.split()]
+    if not found or not all(found):
+        raise ValueError(f"Unsupported selector {css!r}")
+    parts = (step.groups("") for step in found)
+    return [_Step(tag.lower(), classes.split(".")[1:], name.lower(), part) for tag, classes, name, part in parts]
 
 
 @dataclass(frozen=True)
 class Selection:
-    """Which elements to find on a page, and what to read from them.
+    """Which elements to find on a page, and what to read from them. An unsupported selection is refused at once.
 
     :param css: steps of the form ``tag.class[attribute*='part']``, separated by spaces for "inside".
     :param containing: keep only elements whose first direct text node contains one of these strings.
     :param inner: read from the first element inside each match that fits this selector, null if there is none.
-    :param read: ``"text"`` for all text inside the element, untrimmed; ``"tag"``; ``"@name"`` for an attribute; or
-        ``"selector"`` for one made of its classes and those of its nearest ancestor with any, empty without classes.
+    :param read: ``"text"`` for all text inside the element, untrimmed; ``"tag"``; or ``"@name"`` for an attribute.
     :param every: give an array over all matches instead of the value of the first, which is null without a match.
     """
 
@@ -41,119 +62,116 @@ class Selection:
     read: str = "text"
     every: bool = False
 
+    def __post_init__(self):
+        for css in (self.css, self.inner or "*"):
+            _steps(css)
+        if self.read not in ("text", "tag") and not self.read.startswith("@"):
+            raise ValueError(f"Cannot read {self.read!r} from an element")
+
+    @property
+    def classes(self) -> set[str]:
+        """The classes that this selection relies on."""
+        return {name for step in _steps(f"{self.css} {self.inner or ''}") for name in step.classes}
+
+    @property
+    def attributes(self) -> set[str]:
+        """The attributes that a page's elements must list for this selection."""
+        tested = {step.attribute for step in _steps(f"{self.css} {self.inner or ''}")}
+        return (tested | {self.read.partition("@")[2].lower()}) - {""}
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def attribute_of(element: Column, name: str) -> Column:
+    """The value of a listed attribute; null if the element lacks it."""
+    return F.try_element_at(element["attributes"], F.lit(name.lower()))
+
+
+def text_of(page: Column, element: Column) -> Column:
+    """All text inside an element, untrimmed and without separators; null for a null element."""
+    return F.array_join(F.slice(page["texts"], element["text_start"] + 1, element["text_count"]), "")
+
+
+def inside(page: Column, outer: Column) -> Column:
+    """The elements inside any of the outer ones.
+
+    Pairing the starts with the sorted stops covers the same elements as the ranges do, but no pair lies within another.
+    Cutting each off at the next start then leaves stretches that do not overlap.
+    """
+
+    def stretches(found: Column) -> Column:
+        def stretch(stop: Column, number: Column) -> Column:
+            start, next_start = F.get(found, number)["index"], F.get(found, number + 1)["index"]
+            return F.slice(page["elements"], start + 2, F.least(stop - 1, next_start) - start)
+
+        return F.flatten(F.transform(F.sort_array(found["stop"]), stretch))
+
+    return _once(outer, stretches)
+
+
+def first_inside(outer: Column, inner: Column) -> Column:
+    """For each outer element, the first of the inner ones that lies inside it; null if none does.
+
+    Both arrays are merged by index. An outer element's place in the merge, less its own number, is the number of inner
+    elements up to it, and so that of the first one after it.
+    """
+
+    def firsts(outers: Column, inners: Column) -> Column:
+        outer_keys = F.transform(outers, lambda element: 2 * element["index"] + 1)
+        merged = F.sort_array(F.concat(outer_keys, F.transform(inners, lambda element: 2 * element["index"])))
+        places = F.array_compact(F.transform(merged, lambda key, place: F.when(key % 2 == 1, place)))
+        following = F.transform(places, lambda place, number: F.get(inners, place - number))
+        return F.zip_with(outers, following, lambda around, first: F.when(first["index"] < around["stop"], first))
+
+    return _once(outer, lambda outers: _once(inner, lambda inners: firsts(outers, inners)))
+
+
+def classes_around(page: Column, element: Column) -> Column:
+    """The distinct classes of the elements that an element lies inside, from the innermost."""
+
+    def climb(state: Column, _: Column) -> Column:
+        parent = F.get(page["elements"], state["parent"])
+        return F.struct(parent["parent"].alias("parent"), F.array_union(state["seen"], parent["classes"]).alias("seen"))
+
+    start = F.struct(element["parent"].alias("parent"), F.array().cast("array<string>").alias("seen"))
+    return F.aggregate(F.array_repeat(F.lit(0), element["depth"]), start, climb)["seen"]
+
+
+def matching(page: Column, css: str) -> Column:
+    """The elements that fit a selector."""
+    first, *further = _steps(css)
+    return reduce(lambda found, step: step.fitting(inside(page, found)), further, first.fitting(page["elements"]))
+
+
+def mentioning(page: Column, elements: Column, phrases: Sequence[str]) -> Column:
+    """Those of the elements whose first direct text node contains one of the phrases."""
+
+    def mentions(element: Column) -> Column:
+        own_text = F.get(page["texts"], element["own_text"])
+        return reduce(or_, (own_text.contains(phrase) for phrase in phrases), F.lit(False))
+
+    return F.filter(elements, mentions)
+
+
+def selected(page: Column, selection: Selection, finish: Callable[[Column], Column] | None = None) -> Column:
+    """What a selection reads on a page whose elements list its ``attributes``, each value passed through ``finish``."""
+
+    def read(element: Column) -> Column:
+        if selection.read == "text":
+            return text_of(page, element)
+        return element["tag"] if selection.read == "tag" else attribute_of(element, selection.read[1:])
 
-def _inside(page: Page, outer: Iterable[Element]) -> Iterator[Element]:
-    """The elements inside any of the outer ones, each once and in document order."""
-    done = 0
-    for element in outer:
-        if element.index >= done:
-            yield from page.elements[element.index + 1 : element.stop]
-            done = element.stop
-
-
-def _step_filter(step: str) -> Callable:
-    parts = _STEP.fullmatch(step)
-    if not step or not parts:
-        raise ValueError(f"Unsupported selector step {step!r}")
-    name, classes, attribute, part = (parts[1] or "*").lower(), parts[2].split(".")[1:], parts[3], parts[4] or ""
-
-    def keep(elements):
-        if classes:
-            first = classes[0]
-            elements = (e for e in elements if first in e.tag.classes and e.tag.classes.issuperset(classes))
-        if name != "*":
-            elements = (e for e in elements if e.tag.name == name)
-        if attribute:
-            elements = (e for e in elements if attribute in e.tag.attributes and part in e.tag.attributes[attribute])
-        return elements
-
-    return keep
-
-
-def _finder(css: str) -> Callable[[Page], Iterator[Element]]:
-    first, *further = map(_step_filter, css.split() or [""])
-
-    def find(page):
-        found = first(page.elements)
-        for step in further:
-            found = step(_inside(page, found))
-        return iter(found)
-
-    return find
-
-
-def _first_inside(outer: Element, inner: Sequence[Element]) -> Element | None:
-    following = bisect_right(inner, outer.index, key=lambda element: element.index)
-    return inner[following] if following < len(inner) and inner[following].index < outer.stop else None
-
-
-def _class_selectors(page: Page) -> list[str]:
-    """For each element: the classes of its nearest ancestor that has any and its own, as in ``.box .big.price``."""
-    selectors, around = [], [(len(page.elements), "")]
-    for element in page.elements:
-        while around[-1][0] <= element.index:
-            around.pop()
-        own = "".join(f".{name}" for name in sorted(element.tag.classes) if _CLASS_NAME.fullmatch(name))
-        selectors.append(own and around[-1][1] + own)
-        if own:
-            around.append((element.stop, f"{own} "))
-    return selectors
-
-
-def _value_reader(read: str) -> Callable[[Page], Callable[[Element], str | None]]:
-    def selector_reader(page):
-        selectors = _class_selectors(page)
-        return lambda element: selectors[element.index]
-
-    if read == "text":
-        return lambda page: page.text
-    if read == "tag":
-        return lambda page: lambda element: element.tag.name
-    if read == "selector":
-        return selector_reader
-    if read.startswith("@"):
-        return lambda page: lambda element: element.tag.attributes.get(read[1:])
-    raise ValueError(f"Cannot read {read!r} from an element")
-
-
-def page_reader(selection: Selection) -> Callable[[Page], str | list | None]:
-    """The function that applies a selection to one page. An unsupported selection fails here, not in a task."""
-    find, value_reader = _finder(selection.css), _value_reader(selection.read)
-    find_inner = _finder(selection.inner) if selection.inner else None
-    mentions = re.compile("|".join(map(re.escape, selection.containing)))
-
-    def read(page):
-        found = find(page)
-        if selection.containing:
-            found = (e for e in found if e.own is not None and mentions.search(page.texts[e.own]))
-        if find_inner:
-            inner = list(find_inner(page))
-            found = (_first_inside(element, inner) for element in found)
-        value = value_reader(page)
-        values = (element and value(element) for element in found)
-        return list(values) if selection.every else next(values, None)
-
-    return read
-
-
-def select_elements(html: Column, selections: Mapping[str, Selection]) -> Column:
-    """A struct with one field per selection. Null HTML counts as an empty page; copies in a batch are parsed once."""
-    names = list(selections)
-    readers = [page_reader(selection) for selection in selections.values()]
-    repeated = [selection.every for selection in selections.values()]
-
-    def select(pages: pa.Array) -> pa.Array:
-        distinct, tags = pages.fill_null("").dictionary_encode(), TagCache()
-        columns = [[] for _ in names]
-        for source in distinct.dictionary:
-            page = Page(source.as_py(), tags)
-            for column, read in zip(columns, readers):
-                column.append(read(page))
-        types = [pa.list_(pa.string()) if many else pa.string() for many in repeated]
-        return pa.StructArray.from_arrays(list(map(pa.array, columns, types)), names=names).take(distinct.indices)
-
-    fields = [
-        StructField(name, ArrayType(StringType()) if many else StringType()) for name, many in zip(names, repeated)
-    ]
-    # Without the flag, Spark copies the UDF into filters on its result and parses every page twice.
-    return F.arrow_udf(select, StructType(fields)).asNondeterministic()(html)
+    found = matching(page, selection.css)
+    if selection.containing:
+        found = mentioning(page, found, selection.containing)
+    if not selection.every:
+        found = F.slice(found, 1, 1)
+    if selection.inner:
+        found = first_inside(found, matching(page, selection.inner))
+    values = F.transform(found, read)
+    if finish:
+        values = F.transform(values, lambda value: finish(value))
+    return values if selection.every else F.get(values, 0)

@@ -1,161 +1,198 @@
-"""Finding where a field went after a redesign, by looking for values that earlier runs recorded.
+"""Finding where a field went after a redesign, by looking for the values that earlier runs recorded.
 
-A *gap* is a field that the site's own selector leaves empty on a page. Elements that hold a value which the listing had
-before propose selectors. The pages are then read with those, and the most reliable are chosen one after the other.
+A *gap* is a field that the site's own selector leaves empty on a page although an earlier run knew its value. Elements
+that hold that value propose selectors. Joining the proposals to the elements of all pages tells what each would read,
+and the most reliable are chosen one after the other. Pages are parsed once, and the proposals stay distributed, so a
+layout is recovered however rare it is.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casario.functions.selection import Selection
-from casario.functions.text import cleaned, shortened
-from casario.functions.values import THOUSANDS_SEPARATORS
+from casario.functions.selection import classes_around, text_of
+from casario.functions.text import non_empty, trimmed
+from casario.functions.urls import listing_id
 from casario.lineage import written
 from casario.operators.captures import loaded
-from casario.operators.html import select_fields
-from casario.operators.listings import with_identity
-from casario.operators.silver import latest_rows, with_numeric_id
-from casario.operators.skew import first_per_key
-from casario.site import PORTAL, SiteProfile, TextField
+from casario.operators.html import as_recorded, attributes_for, first_text, from_elements, select_fields
+from casario.operators.silver import with_numeric_id
+from casario.operators.skew import first_per_key, lookup
+from casario.schemas import PAGE
+from casario.site import PORTAL, SiteProfile
 
-_SUGGESTIONS = (
-    "field string, selector_rank int, selector string, empty_pages long, recovered_pages long, confirmed_pages long, "
-    "agreement double"
-)
-
-# Values change between runs, so even a right selector is not always confirmed. It may be this much less often so than
-# the best selector of its field.
-_AGREEMENT_WITH_BEST = 0.65
+CAPTURE = ("source", "capture_id")
 
 # Ranking assumes this many further checks that all fail, so that a little evidence counts for little.
 _DOUBT = 3
+# A selector waits until it agrees at least this often compared with the best. A crossed-out old price is always right
+# where it stands, and must still come after the price itself.
+_SHARE_OF_BEST = 0.25
 
-
-def _fingerprint(text: Column, field: TextField) -> Column:
-    """A hash of the text as the field records it, without spaces and thousands separators; null for no text."""
-    recorded = shortened(cleaned(text), field.max_chars, field.ellipsis) if field.max_chars else cleaned(text)
-    return F.when(recorded.isNotNull(), F.xxhash64(F.translate(recorded, THOUSANDS_SEPARATORS, "")))
-
-
-def _latest(pages: DataFrame, site: SiteProfile, finds: Mapping[str, Column]) -> DataFrame:
-    """``(run_id, listing_id, field, value, finds)`` for the last page of each run and listing."""
-
-    def of_field(name: str) -> Column:
-        value = _fingerprint(F.col(name), site.fields[name])
-        return F.struct(F.lit(name).alias("field"), value.alias("value"), finds[name].alias("finds"))
-
-    described = with_numeric_id(with_identity(pages)).withColumn("fields", F.array(*map(of_field, finds)))
-    latest = first_per_key(described, ["listing_id", "run_id"], [F.desc("fetched_at"), F.desc("capture_id"), "url"])
-    return latest.select("run_id", "listing_id", F.inline("fields"))
-
-
-def _history(bronze: DataFrame, site: SiteProfile) -> DataFrame:
-    """For each listing and field, the fingerprint that each run recorded."""
-    prints = [_fingerprint(F.col(name), field) for name, field in site.fields.items()]
-    by_field = F.explode(F.map_from_arrays(F.lit(list(site.fields)), F.array(*prints))).alias("field", "recorded")
-    values = latest_rows(bronze, ["listing_id", "run_id"]).select("listing_id", "run_id", by_field).dropna()
-    return values.groupBy("listing_id", "field").agg(F.collect_list(F.struct("run_id", "recorded")).alias("history"))
+_CLASS_NAME = r"\A[\p{L}\p{Nd}_-]+\z"
 
 
-def _with_known(fields: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the fingerprints ``known`` to be right: the page's own value, or for a gap those of earlier runs."""
-    earlier = F.filter("history", lambda recorded: recorded["run_id"] < F.col("run_id"))["recorded"]
-    known = F.when(F.col("value").isNull(), F.coalesce(earlier, F.array())).otherwise(F.array("value"))
-    return fields.join(history, ["listing_id", "field"], "left").withColumn("known", known).drop("history")
+def _fingerprint(text: Column) -> Column:
+    return F.when(text != "", F.xxhash64(text))
 
 
-def _proposals(
-    captures: DataFrame, history: DataFrame, site: SiteProfile, min_pages: int, min_share: float
-) -> list[Row]:
-    """``(field, selector)`` for elements that hold a known value, by their own classes and within their ancestor's."""
-    classed = {"paths": Selection("[class]", read="selector", every=True), "texts": Selection("[class]", every=True)}
+def _parsed(captures: DataFrame, site: SiteProfile) -> DataFrame:
+    """Each loaded capture with the fingerprints of its ``values`` and its classed ``elements``.
 
-    def elements(name: str) -> Column:
-        prints = F.transform("texts", lambda text: _fingerprint(text, site.fields[name]))
-        return F.when(F.col(name) == "", F.arrays_zip("paths", prints.alias("found")))
-
-    pages = select_fields(loaded(captures), site.fields, also=classed)
-    fields = _latest(pages, site, {name: elements(name) for name in site.fields})
-    gaps = _with_known(fields.where("value IS NULL"), history)
-    paths = F.expr("filter(finds, find -> find.paths <> '' AND array_contains(known, find.found)).paths")
-    selectors = F.array_union(paths, F.transform(paths, lambda path: F.substring_index(path, " ", -1)))
-    counts = written(gaps.select("field", F.explode(selectors).alias("selector")).groupBy("field", "selector").count())
-    totals = counts.groupBy("field").agg(F.sum("count").alias("total"))
-    supported = (F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("total"))
-    return sorted(counts.join(totals, "field").where(supported).select("field", "selector").collect())
+    An element has its ``index``, ``tag`` and ``classes``, the classes ``around`` it, and in ``texts`` the fingerprint
+    of what each field would record for it. Like ``values``, that array is in the order of the site's fields.
+    """
 
+    def usable(classes: Column) -> Column:
+        return F.array_distinct(F.filter(classes, lambda name: name.rlike(_CLASS_NAME)))
+
+    def columns(page: Column) -> dict[str, Column]:
+        def described(element: Column) -> Column:
+            return F.struct(
+                element["index"].alias("index"),
+                element["tag"].alias("tag"),
+                usable(element["classes"]).alias("classes"),
+                usable(classes_around(page, element)).alias("around"),
+                trimmed(text_of(page, element)).alias("texts"),
+            )
 
-def _readings(captures: DataFrame, history: DataFrame, site: SiteProfile, proposals: Sequence[Row]) -> DataFrame:
-    """For each page and field with proposals: what each of those ``finds`` there, as extraction would read it."""
-    columns = {selector: f"_read_{number}" for number, (_, selector) in enumerate(proposals)}
+        def fingerprinted(element: Column) -> Column:
+            texts = (_fingerprint(as_recorded(element["texts"], field)) for field in site.fields.values())
+            return element.withField("texts", F.array(*texts))
 
-    def finds(name: str) -> Column:
-        own = [selector for field, selector in proposals if field == name]
-        prints = F.transform(F.array(*map(columns.get, own)), lambda text: _fingerprint(text, site.fields[name]))
-        both = F.arrays_zip(F.lit(own).alias("selector"), prints.alias("found"))
-        return F.filter(both, lambda find: find["found"].isNotNull())
+        classed = F.filter(page["elements"], lambda element: F.size(element["classes"]) > 0)
+        values = {name: first_text(page, field) for name, field in site.fields.items()}
+        return values | {"elements": F.transform(F.transform(classed, described), fingerprinted)}
 
-    pages = select_fields(loaded(captures), site.fields, also={name: Selection(css) for css, name in columns.items()})
-    fields = _latest(pages, site, {name: finds(name) for name in sorted({name for name, _ in proposals})})
-    return _with_known(fields, history).selectExpr("field", "value IS NULL AS is_gap", "finds", "known")
+    attributes = attributes_for([selection for field in site.fields.values() for selection in field.selections])
+    values = F.array(*(_fingerprint(as_recorded(F.col(name), field)) for name, field in site.fields.items()))
+    pages = from_elements(loaded(captures), columns, attributes)
+    return pages.select(*CAPTURE, *PAGE, "fetched_at", values.alias("values"), "elements")
 
 
-def _chosen(readings: DataFrame, min_confirmed: int, min_agreement: float) -> Iterator[tuple]:
+def _history(bronze: DataFrame, site: SiteProfile) -> DataFrame:
+    """For each listing its ``history``: per run and field, when it last had a value and the fingerprint of that."""
+    latest = [
+        F.max(F.when(non_empty(name).isNotNull(), F.struct("scraped_at", F.xxhash64(name).alias("text")))).alias(name)
+        for name in site.fields
+    ]
+    runs = with_numeric_id(bronze).groupBy("listing_id", "run_id").agg(*latest)
+    return runs.groupBy("listing_id").agg(F.collect_list(F.struct("run_id", *site.fields)).alias("history"))
+
+
+def _expectations(pages: DataFrame, bronze: DataFrame, site: SiteProfile) -> DataFrame:
+    """For the latest capture of each page, what is ``expected`` of each field: its own value, or else the known one."""
+    latest = first_per_key(pages.drop("elements"), ["source", *PAGE], [F.desc("fetched_at"), F.desc("capture_id")])
+    joined = lookup(latest.withColumn("listing_id", listing_id("url")), _history(bronze, site), ["listing_id"], "left")
+    earlier = joined.withColumn("history", F.filter("history", lambda run: run["run_id"] < F.col("run_id")))
+    known = F.array(*(F.array_max(F.col("history")[name])["text"] for name in site.fields))
+    expected = F.zip_with("values", known, lambda own, old: F.coalesce(own, old))
+    return earlier.select(*CAPTURE, expected.alias("expected"))
+
+
+def _proposals(elements: DataFrame, min_agreed: int) -> DataFrame:
+    """The selectors of elements that hold the known value of at least ``min_agreed`` gaps of a field ``number``.
+
+    Each names a class, optionally with the ``wanted_tag`` or a ``second`` class, and optionally ``within`` a class.
+    ``parts`` counts these, and ``unnamed`` the classes of the element that it leaves out.
+    """
+    holds = "filter(sequence(0, size(texts) - 1), at -> values[at] IS NULL AND texts[at] = expected[at])"
+    kinds = elements.select("tag", "classes", "around", F.explode(F.expr(holds)).alias("number"))
+    forms = (
+        kinds.groupBy(kinds.columns)
+        .count()
+        .selectExpr("*", "explode(classes) AS class")
+        .selectExpr("*", "explode(array_append(filter(classes, other -> other > class), NULL)) AS second")
+        .selectExpr("*", "explode(if(second IS NULL, array(tag, NULL), array(NULL))) AS wanted_tag")
+        .selectExpr("*", "explode(array_append(around, NULL)) AS within")
+        .where(F.coalesce(F.col("wanted_tag").rlike(r"\A[a-z][a-z0-9_-]*\z"), F.lit(True)))
+    )
+    pieces = "within", "wanted_tag", "class", "second"
+    unnamed = F.min(F.size("classes") - F.size(F.array_compact(F.array("class", "second")))).alias("unnamed")
+    supported = forms.groupBy("number", *pieces).agg(F.sum("count").alias("count"), unnamed)
+    selector = "concat_ws('', '.' || within || ' ', wanted_tag, '.' || class, '.' || second)"
+    parts = F.size(F.array_compact(F.array(*pieces)))
+    return supported.where(F.col("count") >= min_agreed).withColumns({"selector": F.expr(selector), "parts": parts})
+
+
+def _outcomes(elements: DataFrame, proposals: DataFrame) -> DataFrame:
+    """How many ``pages`` share an outcome for a field ``number``: the proposals that read text, and which are right."""
+    fits = """
+        expected[number] IS NOT NULL AND (wanted_tag IS NULL OR wanted_tag = tag)
+        AND (second IS NULL OR array_contains(classes, second)) AND (within IS NULL OR array_contains(around, within))
+    """
+    matches = lookup(elements.withColumn("class", F.explode("classes")), proposals, ["class"]).where(fits)
+    kind = "number", "is_gap", "is_shown"
+    judged = matches.selectExpr(
+        *CAPTURE,
+        "number",
+        "values[number] IS NULL AS is_gap",
+        "shown[number] AS is_shown",
+        "selector",
+        "index",
+        "texts[number] = expected[number] AS is_right",
+    )
+    firsts = judged.groupBy(*CAPTURE, *kind, "selector").agg(F.min_by("is_right", "index").alias("is_right"))
+    finds = F.sort_array(F.collect_list(F.struct("selector", "is_right"))).alias("finds")
+    per_page = firsts.dropna(subset="is_right").groupBy(*CAPTURE, *kind).agg(finds)
+    return per_page.groupBy(*kind, "finds").agg(F.count("*").alias("pages"))
+
+
+def _chosen(outcomes: DataFrame, proposals: DataFrame, min_agreed: int, max_filled_per_agreed: int) -> Iterator[tuple]:
     """In each round, every field takes its most reliable selector for the gaps that are still open."""
-    empty_pages = dict(readings.where("is_gap").groupBy("field").count().collect())
-    least, rank = dict.fromkeys(empty_pages, min_agreement), 1
-    while True:
-        scores = (
-            readings.select("*", F.inline("finds"))
-            .withColumn("is_right", F.array_contains("known", F.col("found")))
-            .groupBy("field", "selector")
-            .agg(
-                F.count_if("is_gap").alias("recovered"),
-                F.expr("count_if(is_gap AND is_right) AS confirmed"),
-                F.count_if("is_right").alias("right"),
-                F.count_if(F.size("known") > 0).alias("checked"),
-            )
-            .where(F.col("confirmed") >= min_confirmed)
-            .collect()
-        )
-        scores.sort(key=lambda row: (row.right / (row.checked + _DOUBT), -len(row.selector), row.selector))
-        best = {row.field: row for row in scores if row.right >= least[row.field] * row.checked}
+    tallies = {
+        "filled": "is_gap",
+        "agreed": "is_gap AND is_right",
+        "missed": "is_gap AND is_shown AND NOT is_right",
+        "contradicted": "NOT is_gap AND NOT is_right",
+    }
+    sums = [F.expr(f"sum(if({condition}, pages, 0))").alias(name) for name, condition in tallies.items()]
+    agreed = F.col("agreed")
+    is_sound = (agreed >= min_agreed) & (max_filled_per_agreed * agreed >= F.col("filled"))
+    is_major = agreed >= _SHARE_OF_BEST * F.max(agreed).over(Window.partitionBy("number"))
+    reliability = agreed / (agreed + F.col("missed") + _DOUBT)
+    order = [F.desc("is_major"), reliability.desc(), "filled", "contradicted", "unnamed", "parts", "selector"]
+    for rank in count(1):
+        scores = outcomes.select("*", F.inline("finds")).groupBy("number", "selector").agg(*sums).where(is_sound)
+        candidates = scores.join(proposals, ["number", "selector"]).withColumn("is_major", is_major)
+        best = first_per_key(candidates, ["number"], order).select("number", "selector", "filled", "agreed").collect()
         if not best:
             return
-        for name, selector, recovered, confirmed, right, checked in best.values():
-            yield name, rank, selector, empty_pages[name], recovered, confirmed, right / checked
-            least[name] = max(least[name], _AGREEMENT_WITH_BEST * right / (checked + _DOUBT))
-            is_filled = (F.col("field") == name) & F.col("is_gap") & F.array_contains("finds.selector", selector)
-            readings = readings.where(~is_filled)
-        rank += 1
+        yield from ((number, rank, *evidence) for number, *evidence in best)
+        taken = F.create_map(*(F.lit(value) for row in best for value in (row.number, row.selector)))[F.col("number")]
+        outcomes = outcomes.where(taken.isNotNull() & ~(F.col("is_gap") & F.array_contains("finds.selector", taken)))
 
 
 def suggest_selectors(
     captures: DataFrame,
     bronze: DataFrame,
     site: SiteProfile = PORTAL,
-    min_confirmed: int = 2,
-    min_agreement: float = 0.3,
-    min_share: float = 0.001,
+    min_agreed: int = 3,
+    max_filled_per_agreed: int = 3,
 ) -> DataFrame:
-    """Selectors to try for each field, by ``selector_rank``, on pages where the site's own finds nothing.
+    """``(field, selector_rank, selector, filled, agreed)``: what to try, in order, where the site's own finds nothing.
 
-    Of the field's ``empty_pages``, a selector is the first to find text on ``recovered_pages``, and on
-    ``confirmed_pages`` that text is a value of the listing's earlier runs. So one element gives one suggestion.
-    ``agreement`` is the share of checkable finds that were right. Pages on which the field is not empty are checked
-    too, which exposes look-alikes such as a crossed-out old price.
+    The latest loaded capture of each run and URL counts, separately for each ``source`` if there is such a column. A
+    field's known value is the latest non-empty one that an earlier run recorded for the page's numeric listing id.
 
-    A selector is considered if it has ``min_share`` of its field's proposals, which bounds their number.
+    A gap goes to the first selector that reads text on its page. ``filled`` counts a selector's gaps, and ``agreed``
+    those in which it reads exactly the known value. Values change between runs, so a selector is blamed only where
+    another element shows the known value. Among equals, the one wins that least often contradicts a field that is not
+    empty, which exposes look-alikes, and then the simplest that names all classes of its element.
     """
-    history = written(_history(bronze, site))
-    suggestions = []
-    if proposals := _proposals(captures, history, site, min_confirmed, min_share):
-        readings = written(_readings(captures, history, site, proposals))
-        suggestions = list(_chosen(readings, max(min_confirmed, 1), min_agreement))
-    return captures.sparkSession.createDataFrame(suggestions, _SUGGESTIONS)
+    captures = captures if "source" in captures.columns else captures.withColumn("source", F.lit(""))
+    pages, min_agreed = written(_parsed(captures, site)), max(min_agreed, 1)
+    shown = F.expr("transform(expected, (text, at) -> exists(elements, element -> element.texts[at] <=> text))")
+    checked = pages.join(written(_expectations(pages, bronze, site)), list(CAPTURE)).withColumn("shown", shown)
+    elements = checked.select(*CAPTURE, "values", "expected", "shown", F.inline("elements"))
+    proposals = written(_proposals(elements, min_agreed))
+    chosen = _chosen(written(_outcomes(elements, proposals)), proposals, min_agreed, max_filled_per_agreed)
+    suggestions = [(list(site.fields)[number], *rest) for number, *rest in chosen]
+    schema = "field string, selector_rank int, selector string, filled long, agreed long"
+    return captures.sparkSession.createDataFrame(suggestions, schema)
 
 
 def recover_fields(captures: DataFrame, suggestions: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:

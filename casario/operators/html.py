@@ -1,35 +1,83 @@
-"""Replacing an ``html`` column by what selectors find in it. Every operator here parses each page once."""
+"""Replacing an ``html`` column by what selectors find in it.
 
-from collections.abc import Mapping, Sequence
+Every operator here has each page's elements listed once, selects from that list in the JVM and shuffles nothing, so all
+of them also work on streams. Spark moves no filter past the listing, so filter before it.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casario.functions.selection import Selection, select_elements
+from casario.functions.elements import page_elements
+from casario.functions.selection import Selection, matching, mentioning, selected, text_of
 from casario.functions.text import cleaned, or_empty, shortened, trimmed
 from casario.site import TextField
 
 
+def from_elements(
+    pages: DataFrame, columns: Callable[[Column], Mapping[str, Column]], attributes: Collection[str] = ()
+) -> DataFrame:
+    """Replace ``html`` by columns that are computed from its ``page_elements``."""
+    listed = pages.withColumn("_page", page_elements("html", attributes)).drop("html")
+    return listed.withColumns(dict(columns(F.col("_page")))).drop("_page")
+
+
+def attributes_for(selections: Collection[Selection]) -> set[str]:
+    """The attributes that any of the selections tests or reads."""
+    return {name for selection in selections for name in selection.attributes}
+
+
+def element_rows(pages: DataFrame, css: str = "*", attributes: Collection[str] = ()) -> DataFrame:
+    """One row for each element that fits the selector, for joins and aggregates over the markup of many pages.
+
+    In place of ``html`` stand its ``tag``, ``classes``, ``attributes``, ``index``, ``stop``, ``parent`` and ``depth``
+    as in ``page_elements``, its first direct text node ``own_text``, and all its ``text``, untrimmed.
+    """
+
+    def with_texts(page: Column) -> dict[str, Column]:
+        def described(element: Column) -> Column:
+            own = element.withField("own_text", F.get(page["texts"], element["own_text"]))
+            return own.withField("text", text_of(page, element)).dropFields("text_start", "text_count")
+
+        return {"_elements": F.transform(matching(page, css), described)}
+
+    found = from_elements(pages, with_texts, {*attributes, *Selection(css).attributes})
+    return found.select("*", F.inline_outer("_elements")).where("index IS NOT NULL").drop("_elements")
+
+
 def select_html(pages: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
-    """Replace ``html`` by one column per selection. Spark moves no filter past this step, so filter before it."""
-    found = pages.withColumn("_found", select_elements(F.col("html"), selections))
-    return found.select("*", "_found.*").drop("html", "_found")
+    """Replace ``html`` by one column per selection."""
+
+    def columns(page: Column) -> dict[str, Column]:
+        return {name: selected(page, selection) for name, selection in selections.items()}
+
+    return from_elements(pages, columns, attributes_for(selections.values()))
+
+
+def first_text(page: Column, field: TextField) -> Column:
+    """The first non-empty trimmed text among a field's candidates, not yet shortened. Later ones are not tried."""
+    return or_empty(*(selected(page, selection, cleaned) for selection in field.selections))
+
+
+def as_recorded(text: Column, field: TextField) -> Column:
+    """The text at the length at which the field keeps it."""
+    return text if field.max_chars is None else shortened(text, field.max_chars, field.ellipsis)
 
 
 def select_fields(
     pages: DataFrame, fields: Mapping[str, TextField], also: Mapping[str, Selection] | None = None
 ) -> DataFrame:
     """Replace ``html`` by text fields, each ``""`` if the page lacks it, and by the raw selections in ``also``."""
-    candidates = {
-        name: {f"_{name}_{number}": selection for number, selection in enumerate(field.selections)}
-        for name, field in fields.items()
-    }
-    selections = {column: selection for group in candidates.values() for column, selection in group.items()}
-    texts = {name: or_empty(*map(cleaned, group)) for name, group in candidates.items()}
-    for name, field in fields.items():
-        if field.max_chars is not None:
-            texts[name] = shortened(texts[name], field.max_chars, field.ellipsis)
-    return select_html(pages, {**selections, **(also or {})}).withColumns(texts).drop(*selections)
+    also = also or {}
+
+    def columns(page: Column) -> dict[str, Column]:
+        raw = {name: selected(page, selection) for name, selection in also.items()}
+        return raw | {name: first_text(page, field) for name, field in fields.items()}
+
+    selections = [*also.values(), *(selection for field in fields.values() for selection in field.selections)]
+    found = from_elements(pages, columns, attributes_for(selections))
+    return found.withColumns({name: as_recorded(F.col(name), field) for name, field in fields.items()})
 
 
 def elements_mentioning(pages: DataFrame, phrases: Sequence[str]) -> DataFrame:
@@ -37,28 +85,32 @@ def elements_mentioning(pages: DataFrame, phrases: Sequence[str]) -> DataFrame:
 
     Only an element's first direct text node is searched for the phrases; ``text`` is all its text, trimmed.
     """
-    selections = {read: Selection(containing=tuple(phrases), read=read, every=True) for read in ("tag", "text")}
-    matches = F.arrays_zip("tag", F.transform("text", lambda text: trimmed(text)).alias("text"))
-    return select_html(pages, selections).withColumn("matches", matches).drop(*selections)
+
+    def columns(page: Column) -> dict[str, Column]:
+        def described(element: Column) -> Column:
+            return F.struct(element["tag"].alias("tag"), trimmed(text_of(page, element)).alias("text"))
+
+        return {"matches": F.transform(mentioning(page, page["elements"], phrases), described)}
+
+    return from_elements(pages, columns)
 
 
 def probe_selectors(pages: DataFrame, selectors: Sequence[str], sample_chars: int = 50) -> DataFrame:
     """Replace ``html`` by ``page_title`` and ``probes``.
 
-    ``probes`` holds ``(selector, matches, first_text, second_text)`` for each selector that matches on the page.
+    ``probes`` holds ``(selector, matches, first_text, second_text)`` for each selector that matches on the page. The
+    text of further matches is never put together.
     """
-    selections = {f"_probe_{number}": Selection(css, every=True) for number, css in enumerate(selectors)}
-    probes = [
-        F.struct(
-            F.lit(selection.css).alias("selector"),
-            F.size(texts).alias("matches"),
-            shortened(trimmed(F.get(texts, 0)), sample_chars).alias("first_text"),
-            shortened(trimmed(F.get(texts, 1)), sample_chars).alias("second_text"),
-        )
-        for texts, selection in selections.items()
-    ]
-    return (
-        select_fields(pages, {"page_title": TextField(("title",))}, also=selections)
-        .withColumn("probes", F.filter(F.array(*probes), lambda probe: probe["matches"] > 0))
-        .drop(*selections)
-    )
+
+    def columns(page: Column) -> dict[str, Column]:
+        def probe(selector: Column, found: Column) -> Column:
+            first, second = (shortened(trimmed(text_of(page, F.get(found, at))), sample_chars) for at in (0, 1))
+            counted = selector.alias("selector"), F.size(found).alias("matches")
+            return F.when(F.size(found) > 0, F.struct(*counted, first.alias("first_text"), second.alias("second_text")))
+
+        # The last entry only gives the array its type when there is no selector.
+        matches = F.slice(F.array(*(matching(page, css) for css in selectors), page["elements"]), 1, len(selectors))
+        probes = F.array_compact(F.zip_with(F.lit(list(selectors)).cast("array<string>"), matches, probe))
+        return {"page_title": first_text(page, TextField(("title",))), "probes": probes}
+
+    return from_elements(pages, columns, attributes_for([Selection(css) for css in selectors]))

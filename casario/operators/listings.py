@@ -10,7 +10,7 @@ from casario.functions.text import or_empty
 from casario.functions.urls import forward_slashes, listing_id
 from casario.operators.captures import loaded
 from casario.operators.html import select_fields, select_html
-from casario.schemas import BRONZE, MARKET, PAGE
+from casario.schemas import BRONZE, FAILED_CAPTURES, MARKET
 from casario.site import PORTAL, SiteProfile
 
 _SAVED_PATH = r"(?:\A|/)run_([^/]+)/([^/]+)/([^/]+)/([^/]+)/listings/([^/]+)\.html\z"
@@ -86,7 +86,7 @@ def extract_attempts(captures: DataFrame, site: SiteProfile = PORTAL) -> DataFra
 def split_attempts(attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bronze rows of the captures that loaded, and the captures that failed."""
     failures = attempts.where("NOT is_loaded").withColumnRenamed("scraped_at", "fetched_at")
-    return attempts.where("is_loaded").drop("is_loaded"), failures.select("capture_id", *PAGE, "fetched_at", *MARKET)
+    return attempts.where("is_loaded").drop("is_loaded"), failures.select(FAILED_CAPTURES.names)
 
 
 def to_bronze(rows: DataFrame, *leading: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.concurrency import side_by_side
-from casario.lineage import cached, checkpointed, new_folder
-from casario.operators import html, links, listings
-from casario.operators.captures import distinct_captures
-from casario.plans.inputs import read_listing_pages
+from casario.lineage import checkpointed, new_folder
+from casario.operators import html, layouts, links, listings
+from casario.operators.captures import distinct_captures, failed, loaded
+from casario.plans.inputs import read_listing_captures, read_listing_pages
 from casario.site import ARTICLE_SITE, PORTAL, SiteProfile
 from casario.sources.files import read_saved_pages
 from casario.sources.run_folders import write_csv_runs, write_runs
@@ -29,13 +29,13 @@ def extract_listings(
     """
     output_dir = output_dir or new_folder(spark, "extract_listings")
     captures = read_table(spark, data_dir, "detail_pages", runs)
-    with cached(listings.extract_attempts(spread(captures), site)) as attempts:
-        rows, failures = map(distinct_captures, listings.split_attempts(attempts))
-        bronze, _ = side_by_side(
-            spark,
-            lambda: write_runs(rows, f"{output_dir}/bronze", covering=captures),
-            lambda: write_runs(failures, f"{output_dir}/rejects", covering=captures),
-        )
+    rows = listings.to_bronze(listings.extract(spread(captures), site), "capture_id", "run_id")
+    # Dropping copies is the only shuffle of the wide rows, and also deals them out evenly for writing.
+    bronze, _ = side_by_side(
+        spark,
+        lambda: write_runs(distinct_captures(rows), f"{output_dir}/bronze", covering=captures, gather=False),
+        lambda: write_runs(distinct_captures(failed(captures)), f"{output_dir}/rejects", covering=captures),
+    )
     return bronze
 
 
@@ -70,6 +70,40 @@ def probe_price_selectors(spark: SparkSession, data_dir: str, site: SiteProfile
     return probes.select("capture_id", "selector", "page_title", "matches", "first_text", "second_text")
 
 
+def listing_page_elements(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Collection[str] | None = None,
+    selector: str = "*",
+) -> DataFrame:
+    """Turn the loaded listing pages into a table of their elements, for trying out extraction rules in plain SQL.
+
+    Writes ``elements``, one folder per run. The elements inside one are those with a ``position`` between its own and
+    its ``stop``; ``own_text`` is its first direct text node.
+    """
+    captures = read_table(spark, data_dir, "detail_pages", runs)
+    # A page is smaller than its rows of elements, so copies are dropped first.
+    pages = distinct_captures(loaded(captures).select("capture_id", "run_id", "html"))
+    elements = html.element_rows(pages, selector, ["class", "href"]).withColumnRenamed("index", "position")
+    place, content = ("position", "stop", "parent", "depth"), ("tag", "attributes.class", "attributes.href")
+    rows = elements.select("capture_id", "run_id", *place, *content, "own_text", "text")
+    path = f"{output_dir or new_folder(spark, 'listing_page_elements')}/elements"
+    return write_runs(rows, path, covering=captures, gather=False)
+
+
+def markup_changes(
+    spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL, min_shift: float = 0.05
+) -> DataFrame:
+    """The classes that came or went on the listing pages from one run to the next, as early notice of a redesign."""
+    return layouts.markup_changes(read_listing_captures(spark, data_dir), site, min_shift)
+
+
+def feature_phrases(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:
+    """The wording of the feature lists, and how often the feature rules find anything in each phrase."""
+    return layouts.feature_phrases(read_documents(spark, data_dir, "detail_pages"), site)
+
+
 def other_site_fields(spark: SparkSession, data_dir: str, site: SiteProfile = ARTICLE_SITE) -> DataFrame:
     """The text fields of the raw pages in ``pages``, as another site's profile defines them."""
     return html.select_fields(read_documents(spark, data_dir, "pages").drop("url"), site.fields)

@@ -2,8 +2,10 @@
 
 from collections.abc import Collection
 from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casario.concurrency import side_by_side
 from casario.lineage import cached, checkpointed, written
@@ -12,7 +14,8 @@ from casario.operators.captures import loaded
 from casario.operators.listings import to_bronze
 from casario.schemas import PAGE
 from casario.site import SiteProfile
-from casario.sources.tables import read_documents, read_table
+from casario.sources.folders import exists
+from casario.sources.tables import read_documents, read_table, spread, table_path
 
 
 def read_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +23,14 @@ def read_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded(read_documents(spark, data_dir, "detail_pages")).select("capture_id", "html")
 
 
+def read_listing_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``detail_pages``, and ``redesigned_pages`` if there is such a table, with the table's name as ``source``."""
+    is_redesigned = exists(spark, table_path(data_dir, "redesigned_pages"))
+    names = ["detail_pages", "redesigned_pages"] if is_redesigned else ["detail_pages"]
+    tables = (read_table(spark, data_dir, name).withColumn("source", F.lit(name)) for name in names)
+    return spread(reduce(DataFrame.unionByName, tables))
+
+
 def read_result_pages(
     spark: SparkSession, data_dir: str, site: SiteProfile, runs: Collection[str] | None = None
 ) -> DataFrame:

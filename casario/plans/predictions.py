@@ -1,7 +1,6 @@
 """Jobs that learn from the listings. Those with held-out rows log how well they did on them."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,11 @@ from casario.lineage import checkpointed, new_folder, written
 from casario.models import delisting, dwelling_types, prices, recrawl, segments, selectors
 from casario.models.evaluation import probability_scores, with_held_out
 from casario.operators.skew import first_per_key
-from casario.plans.inputs import read_latest, read_silver
+from casario.plans.inputs import read_latest, read_listing_captures, read_silver
 from casario.schemas import PAGE
 from casario.site import PORTAL, SiteProfile
-from casario.sources.folders import exists
 from casario.sources.run_folders import write_runs
-from casario.sources.tables import read_documents, read_table, spread, table_path
+from casario.sources.tables import read_documents, read_table
 from casario.sources.versions import next_version, write_version
 
 log = logging.getLogger(__name__)
@@ -64,18 +62,10 @@ def market_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     return segments.market_segments(read_latest(spark, data_dir), count)
 
 
-def _listing_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``detail_pages``, and ``redesigned_pages`` if there is such a table, with the table's name as ``source``."""
-    is_redesigned = exists(spark, table_path(data_dir, "redesigned_pages"))
-    names = ["detail_pages", "redesigned_pages"] if is_redesigned else ["detail_pages"]
-    tables = (read_table(spark, data_dir, name).withColumn("source", F.lit(name)) for name in names)
-    return spread(reduce(DataFrame.unionByName, tables))
-
-
 def suggest_selectors(spark: SparkSession, data_dir: str, site: SiteProfile = PORTAL) -> DataFrame:
     """Replacement selectors for fields that went empty, ready to be added to the site profile."""
     bronze = read_table(spark, data_dir, "bronze_listings")
-    return selectors.suggest_selectors(_listing_captures(spark, data_dir), bronze, site)
+    return selectors.suggest_selectors(read_listing_captures(spark, data_dir), bronze, site)
 
 
 def recover_after_redesign(
@@ -88,7 +78,7 @@ def recover_after_redesign(
     """
     output_dir = output_dir or new_folder(spark, "recover_after_redesign")
     suggestions = write_version(suggest_selectors(spark, data_dir, site).coalesce(1), f"{output_dir}/selectors")
-    pages = selectors.recover_fields(_listing_captures(spark, data_dir), suggestions, site)
+    pages = selectors.recover_fields(read_listing_captures(spark, data_dir), suggestions, site)
     latest = first_per_key(pages, [*PAGE, "source"], [F.desc("fetched_at"), F.desc("capture_id")])
     latest = written(latest.select("source", *PAGE, "capture_id", *site.fields, "recovered"))
     repaired = latest.withColumn("recovered", F.size("recovered"))

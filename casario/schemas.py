@@ -67,3 +67,5 @@ TABLES = {
     "pages": _record(page_id=_LONG, url=_TEXT, html=_TEXT),
 }
 TABLES["redesigned_pages"] = TABLES["detail_pages"]
+
+FAILED_CAPTURES = StructType([field for field in TABLES["detail_pages"] if field.name != "html"])

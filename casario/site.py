@@ -73,6 +73,7 @@ class SiteProfile:
     :param next_links: the ways to find a result page's successor, in order of preference.
     :param max_pages: the number of result pages after which a search is not followed further.
     :param feature_text: the block that lists rooms, dwelling type and condition.
+    :param feature_items: the single items of a listing's feature lists.
     :param price_probes: selectors worth trying when the price selector stops matching.
     """
 
@@ -87,6 +88,7 @@ class SiteProfile:
     next_links: tuple[Selection, ...] = ()
     max_pages: int = 100
     feature_text: TextField = TextField(())
+    feature_items: str = "li"
     price_probes: tuple[str, ...] = ()
     vocabulary: Vocabulary = field(default_factory=Vocabulary)
 
@@ -112,6 +114,7 @@ PORTAL = SiteProfile(
         "agency": TextField((".professional-name .name",)),
     },
     feature_text=TextField((".details-property_features", ".info-features", ".details-property")),
+    feature_items=".details-property_features li",
     price_probes=("[class*='price']", "[class*='Price']", ".price", ".preco"),
 )
 

@@ -30,13 +30,13 @@ def run_ids(rows: DataFrame) -> set[str]:
     return {row.run_id for row in rows.select("run_id").distinct().collect()}
 
 
-def _by_run(rows: DataFrame) -> DataFrameWriter:
+def _by_run(rows: DataFrame, gather: bool = True) -> DataFrameWriter:
     """A writer that gathers each run into few files, and still splits a large run among many tasks."""
-    return rows.hint("rebalance", "run_id").write.partitionBy("run_id")
+    return (rows.hint("rebalance", "run_id") if gather else rows).write.partitionBy("run_id")
 
 
-def _run_writer(rows: DataFrame) -> DataFrameWriter:
-    return _by_run(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _run_writer(rows: DataFrame, gather: bool = True) -> DataFrameWriter:
+    return _by_run(rows, gather).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def run_folders(spark: SparkSession, path: str) -> Mapping[str, str]:
@@ -45,17 +45,19 @@ def run_folders(spark: SparkSession, path: str) -> Mapping[str, str]:
     return {unquote(name.removeprefix(_FOLDER_PREFIX)): f"{path}/{name}" for name in names}
 
 
-def write_runs(rows: DataFrame, path: str, covering: DataFrame | None = None) -> DataFrame:
+def write_runs(rows: DataFrame, path: str, covering: DataFrame | None = None, gather: bool = True) -> DataFrame:
     """Store the rows as Parquet, replacing the folders of their runs, and return the whole stored table.
 
     ``covering`` holds the ``run_id`` of every run that the job has processed. If one of them is stored but has no rows
     now, its folder is written empty, so that no outdated rows stay behind.
+
+    Without ``gather`` the rows are not shuffled, and each task writes a file for each of its runs.
     """
     spark = rows.sparkSession
     stored = {} if covering is None else run_folders(spark, path)
     redone = stored.keys() & run_ids(covering) if stored else ()
     earlier_files = {stored[run]: child_names(spark, stored[run]) for run in redone}
-    _run_writer(rows).parquet(path)
+    _run_writer(rows, gather).parquet(path)
     for folder, files in earlier_files.items():
         if child_names(spark, folder) == files:
             no_rows(spark, rows.schema).drop("run_id").write.mode("overwrite").parquet(folder)

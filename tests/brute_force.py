@@ -9,11 +9,13 @@ import tempfile
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import cache
-from itertools import product
+from html import escape
+from itertools import pairwise, product
 from operator import itemgetter
 from pathlib import Path
 
 from casario.schemas import BRONZE
+from casario.site import PORTAL
 from tests.plain_html import parse
 from tests.support import ORIGIN, sql_result, table_rows, write_tables
 
@@ -136,6 +138,40 @@ def probe_price_selectors(data_dir):
             yield row | samples | {"selector": css, "page_title": page.first_text("title"), "matches": len(texts)}
 
 
+def markup_changes(data_dir):
+    captures = [*standing(data_dir, "detail_pages").values(), *standing(data_dir, "redesigned_pages").values()]
+    captures.sort(key=lambda row: (row["fetched_at"], row["capture_id"]))
+    shares = {}
+    for run_id, rows in grouped({(row["run_id"], row["url"]): row for row in captures}.values(), "run_id").items():
+        pages = ([node.attributes.get("class") or "" for node in parse(row["html"]).descendants()] for row in rows)
+        counts = Counter(name for classes in pages for name in set(" ".join(classes).split()))
+        shares[run_id] = {name: count / len(rows) for name, count in counts.items()}
+    fields = [*PORTAL.fields.values(), PORTAL.feature_text]
+    selectors = " ".join(selection.css for field in fields for selection in field.selections).split()
+    for previous, run_id in pairwise(sorted(shares)):
+        for name in shares[previous].keys() | shares[run_id].keys():
+            old, new = shares[previous].get(name, 0.0), shares[run_id].get(name, 0.0)
+            change = "appeared" if not old else "vanished" if not new else "rose" if new > old else "fell"
+            row = {"run_id": run_id, "previous_run_id": previous, "class_name": name, "change": change}
+            if abs(new - old) >= 0.05:
+                yield row | {"share_before": old, "share": new, "is_selected": f".{name}" in selectors}
+
+
+def feature_phrases(data_dir):
+    def is_understood(item):
+        row = extracted(pages[0] | {"html": f"<div class=info-features>{escape(item)}"})
+        names = "bedrooms", "bathrooms", "property_type_detail", "completion_year", "status"
+        return any(row[name] is not None for name in names)
+
+    pages, phrases = list(standing(data_dir, "detail_pages").values()), defaultdict(list)
+    for node in (node for page in pages for node in parse(page["html"]).select(".details-property_features li")):
+        if item := " ".join(node.text.lower().split()):
+            phrases[re.sub("[0-9]+", "#", item)].append(item)
+    for phrase, items in phrases.items():
+        understood = sum(count for item, count in Counter(items).items() if is_understood(item))
+        yield {"phrase": phrase, "items": len(items), "understood": understood, "example": min(items)}
+
+
 def selector_coverage(data_dir):
     for run_id, rows in grouped(standing(data_dir, "detail_pages").values(), "run_id").items():
         for css in (*FIELDS.values(), *FEATURE_BLOCKS):

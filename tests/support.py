@@ -77,10 +77,12 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def sql_result(data_dir: str, name: str) -> pa.Table:
+def sql_result(data_dir: str, name: str, **views: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        for view, rows in views.items():
+            connection.register(view, rows)
         return connection.sql(plain_sql(name)).to_arrow_table()
 
 

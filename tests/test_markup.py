@@ -1,129 +1,210 @@
 """Page reading, with expectations worked out by hand from the HTML standard. The damaged markup is made up."""
 
 import time
+from functools import cache
+from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from casario.functions.markup import Page, TagCache
-from casario.functions.selection import Selection, page_reader
+from casario.functions.elements import page_elements
+from casario.functions.markup import CLOSE, FIRST_CODE, Outline
+from casario.functions.selection import Selection, classes_around
+from casario.operators.html import element_rows, from_elements, probe_selectors, select_fields, select_html
+from casario.plans import extraction
+from casario.site import TextField
+from tests.plain_html import Node
+from tests.support import assert_same_rows, plan_of, rows_of, sql_result, values
 
+TEXTS_OF_MATCHES = [
+    ("<p>a<p>b<div>c</div>", "p", ["a", "b"]),
+    ("<div>a</p>b</div>", "p", [""]),
+    ("<p>a<button><p>b</button>c", "p", ["abc", "b"]),
+    ("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>", "li", ["abc", "b", "c", "d"]),
+    ("<li><div>a<li>b", "li", ["a", "b"]),
+    ("<dl><dt>a<dd>b<dt>c</dl>", "dd", ["b"]),
+    ("<table><tr><td>a<td>b<tr><td>c</table>d", "tr", ["ab", "c"]),
+    ("<div><table><tr><td>a</div>b</table>c</div>d", "div", ["abc"]),
+    ("<td>a</td>", "td", []),
+    ("<select><option>a<option>b</select>", "option", ["a", "b"]),
+    ("<h1>a</h2>b", "h1", ["a"]),
+    ("<h1>a<h2>b</h2>", "h1", ["a"]),
+    ("<span>a<div>b</span>c</div>d</span>e", "span", ["abcd"]),
+    ("<div>a</span></section>b</div>", "div", ["ab"]),
+    ("<div/>a", "div", ["a"]),
+    ("<svg><path/>a</svg>", "path", [""]),
+    ("<p>a<br>b<img src=x>c</p>", "br", [""]),
+    ("<body><div>a</body></html>b", "div", ["ab"]),
+    ("<p><b>a<p>b</b>c", "b", ["a", "b"]),
+    ("<b>a<i>b</b>c</i>d", "i", ["b", "c"]),
+    ("<b><p>a</b>c</p>d", "p", ["ac"]),
+    ("<a>a<a>b</a>c", "a", ["a", "b"]),
+    ("<table><tr><td><b>a</td><td>b</td></table>c", "b", ["a"]),
+    ("<p>a<!-- <p>b --><!---->c<!-->d<?x?>e<!DOCTYPE x>f</ g>h", "p", ["acdefh"]),
+    ("<p>a<script>'</p><p>&amp;</scripts>'</SCRIPT >b", "p", ["a'</p><p>&amp;</scripts>'b"]),
+    ("<title>a <b> &amp; c</title>", "title", ["a <b> & c"]),
+    ("<div><template><p>a</p></template>b</div>", "div", ["b"]),
+    ("<pre>\n\na</pre><textarea>\n<b></textarea>", "body", ["\na<b>"]),
+    ("<p>a\r\nb\rc\0", "p", ["a\nb\nc"]),
+    ("<p>1 < 2 <3 &lt &notit; &#x80; &#0; &am", "p", ["1 < 2 <3 < ¬it; € � &am"]),
+    (f"<p>&#{'9' * 5000};", "p", ["�"]),
+    ("<p title='>'>a<i x=\">\">b", "p", ["ab"]),
+    ("<p>a<span class='b>c</p>", "p", ["a"]),
+    ("<p>a<!-- b", "p", ["a"]),
+    ("<p>a<", "p", ["a<"]),
+    ("<p>a</", "p", ["a</"]),
+    ("<p>a<script>b", "p", ["ab"]),
+    ("plain", "body", ["plain"]),
+    ("<body class=x>a", ".x", ["a"]),
+    ("<P CLASS=a class=b>1<p class='A ab'>2<p class='b\ta'>3<p class='b\xa0a'>4", "p.a", ["1", "3"]),
+    ("<p class='a b'>1<p class=a>2", ".a.b", ["1"]),
+    ("<div class=a><div class=a><i class=b>1</i></div></div><i class='a b'>2</i>", ".a .b", ["1"]),
+    ("<div><p><b>1</b></p></div><p><b>2</b></p><div><b>3</b></div>", "div p b", ["1"]),
+    ("<p class=old-price>1<p class=Price>2<p id=price>3", "[class*='price']", ["1"]),
+    ("<svg><title/></svg><p>5 €", "p", ["5 €"]),
+    ("<svg><style/><script/></svg><p>5 €", "p", ["5 €"]),
+    ("<svg><title>a<b>c</b></title><g><p>d", "svg", ["ac"]),
+    ("<svg><foreignObject><style><p>a</style><p>b</p></foreignObject></svg>", "svg p", ["b"]),
+    ("<title/><p>a", "title", ["<p>a"]),
+    ("<template><template></template><p>0 €</p></template><p>5 €", "p", ["5 €"]),
+    ("<div>a<template></div><td><table></template>b</div>c", "div", ["ab"]),
+    ("<script><!--<script>x</script><p>0 €</p>--></script><p>5 €", "p", ["5 €"]),
+    ("<script><!-- x</script><p>a</p><script><!--><script></script><p>b", "p", ["a", "b"]),
+    ("<table><tr><td class=a>80 m²</td></tr><div class=a>90 m²</div></table>", ".a", ["90 m²", "80 m²"]),
+    ("<div>a<table> <tr>b<td>c</td><i>d<tr><td>e</table></div>", "div", ["abd ce"]),
+    ("<table><tr><td>a</td></tr><table><tr><td>b</table>", "table", ["a", "b"]),
+    ("<table><td>a<table>b<td>c</table></table>", "td", ["abc", "c"]),
+    ("<b class=price>1<p>2</b>3</p>", ".price", ["1", "2"]),
+    ("<b>1<i>2<div>3<p>4</b>5</p></div>6", "b", ["12", "3", "4"]),
+    ("<b>1<i>2<div>3<p>4</b>5</p></div>6", "i", ["2", "3456"]),
+    ("<div>" * 600 + "<p><span>5</span> €", "p", ["5 €"]),
+    ("<b><i><p>1</i>2</b>3", "b", ["", "12"]),
+    ("<table><b>1<p>2</b>3<td>4</table>", "p", ["23"]),
+    ("<p data-x>1<p DATA-X=ab>2<p>3", "p[data-x]", ["1", "2"]),
+    ("<p data-x>1<p DATA-X=ab>2<p>3", "[Data-X*='b']", ["2"]),
+]
+TAGS_THAT_MENTION_AREA = [
+    ("<p>Area <b>90</b> m²</p>", []),
+    ("<p><b>90</b> m²</p>", ["p"]),
+    ("<p>90<!-- -->m²</p>", []),
+    ("<p>90 m</span>&sup2;</p>", ["p"]),
+    ("<p title='m²'><!-- m² --></p>", []),
+    ("<title>m²</title><script>'m²'</script>m²", ["title", "script", "body"]),
+    ("<p><b>a<p>m²", ["b"]),
+]
 
-def select(html, css="*", **options):
-    return page_reader(Selection(css, every=True, **options))(Page(html, TagCache()))
 
+def pages_of(spark, sources):
+    return spark.createDataFrame(pa.table({"page": range(len(sources)), "html": pa.array(sources, pa.string())}))
 
-@pytest.mark.parametrize(
-    ("html", "css", "texts"),
-    [
-        ("<p>a<p>b<div>c</div>", "p", ["a", "b"]),
-        ("<div>a</p>b</div>", "p", [""]),
-        ("<p>a<button><p>b</button>c", "p", ["abc", "b"]),
-        ("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>", "li", ["abc", "b", "c", "d"]),
-        ("<li><div>a<li>b", "li", ["a", "b"]),
-        ("<dl><dt>a<dd>b<dt>c</dl>", "dd", ["b"]),
-        ("<table><tr><td>a<td>b<tr><td>c</table>d", "tr", ["ab", "c"]),
-        ("<div><table><tr><td>a</div>b</table>c</div>d", "div", ["abc"]),
-        ("<td>a</td>", "td", []),
-        ("<select><option>a<option>b</select>", "option", ["a", "b"]),
-        ("<h1>a</h2>b", "h1", ["a"]),
-        ("<h1>a<h2>b</h2>", "h1", ["a"]),
-        ("<span>a<div>b</span>c</div>d</span>e", "span", ["abcd"]),
-        ("<div>a</span></section>b</div>", "div", ["ab"]),
-        ("<div/>a", "div", ["a"]),
-        ("<svg><path/>a</svg>", "path", [""]),
-        ("<p>a<br>b<img src=x>c</p>", "br", [""]),
-        ("<body><div>a</body></html>b", "div", ["ab"]),
-        ("<p><b>a<p>b</b>c", "b", ["a", "b"]),
-        ("<b>a<i>b</b>c</i>d", "i", ["b", "c"]),
-        ("<b><p>a</b>c</p>d", "p", ["ac"]),
-        ("<a>a<a>b</a>c", "a", ["a", "b"]),
-        ("<table><tr><td><b>a</td><td>b</td></table>c", "b", ["a"]),
-        ("<p>a<!-- <p>b --><!---->c<!-->d<?x?>e<!DOCTYPE x>f</ g>h", "p", ["acdefh"]),
-        ("<p>a<script>'</p><p>&amp;</scripts>'</SCRIPT >b", "p", ["a'</p><p>&amp;</scripts>'b"]),
-        ("<title>a <b> &amp; c</title>", "title", ["a <b> & c"]),
-        ("<div><template><p>a</p></template>b</div>", "div", ["b"]),
-        ("<pre>\n\na</pre><textarea>\n<b></textarea>", "body", ["\na<b>"]),
-        ("<p>a\r\nb\rc\0", "p", ["a\nb\nc"]),
-        ("<p>1 < 2 <3 &lt &notit; &#x80; &#0; &am", "p", ["1 < 2 <3 < ¬it; € � &am"]),
-        (f"<p>&#{'9' * 5000};", "p", ["�"]),
-        ("<p title='>'>a<i x=\">\">b", "p", ["ab"]),
-        ("<p>a<span class='b>c</p>", "p", ["a"]),
-        ("<p>a<!-- b", "p", ["a"]),
-        ("<p>a<", "p", ["a<"]),
-        ("<p>a</", "p", ["a</"]),
-        ("<p>a<script>b", "p", ["ab"]),
-        ("plain", "body", ["plain"]),
-        ("<body class=x>a", ".x", ["a"]),
-        ("<P CLASS=a class=b>1<p class='A ab'>2<p class='b\ta'>3<p class='b\xa0a'>4", "p.a", ["1", "3"]),
-        ("<p class='a b'>1<p class=a>2", ".a.b", ["1"]),
-        ("<div class=a><div class=a><i class=b>1</i></div></div><i class='a b'>2</i>", ".a .b", ["1"]),
-        ("<div><p><b>1</b></p></div><p><b>2</b></p><div><b>3</b></div>", "div p b", ["1"]),
-        ("<p class=old-price>1<p class=Price>2<p id=price>3", "[class*='price']", ["1"]),
-        ("<svg><title/></svg><p>5 €", "p", ["5 €"]),
-        ("<svg><style/><script/></svg><p>5 €", "p", ["5 €"]),
-        ("<svg><title>a<b>c</b></title><g><p>d", "svg", ["ac"]),
-        ("<svg><foreignObject><style><p>a</style><p>b</p></foreignObject></svg>", "svg p", ["b"]),
-        ("<title/><p>a", "title", ["<p>a"]),
-        ("<template><template></template><p>0 €</p></template><p>5 €", "p", ["5 €"]),
-        ("<div>a<template></div><td><table></template>b</div>c", "div", ["ab"]),
-        ("<script><!--<script>x</script><p>0 €</p>--></script><p>5 €", "p", ["5 €"]),
-        ("<script><!-- x</script><p>a</p><script><!--><script></script><p>b", "p", ["a", "b"]),
-        ("<table><tr><td class=a>80 m²</td></tr><div class=a>90 m²</div></table>", ".a", ["90 m²", "80 m²"]),
-        ("<div>a<table> <tr>b<td>c</td><i>d<tr><td>e</table></div>", "div", ["abd ce"]),
-        ("<table><tr><td>a</td></tr><table><tr><td>b</table>", "table", ["a", "b"]),
-        ("<table><td>a<table>b<td>c</table></table>", "td", ["abc", "c"]),
-        ("<b class=price>1<p>2</b>3</p>", ".price", ["1", "2"]),
-        ("<b>1<i>2<div>3<p>4</b>5</p></div>6", "b", ["12", "3", "4"]),
-        ("<b>1<i>2<div>3<p>4</b>5</p></div>6", "i", ["2", "3456"]),
-        pytest.param("<div>" * 600 + "<p><span>5</span> €", "p", ["5 €"], id="deep"),
-    ],
-)
-def test_text_of_matches(html, css, texts):
-    assert select(html, css) == texts
 
+def select_all(spark, sources, selections):
+    """For each page, what each of the selections reads."""
+    named = {f"found_{number}": selection for number, selection in enumerate(selections)}
+    rows = sorted(rows_of(select_html(pages_of(spark, sources), named)), key=lambda row: row["page"])
+    return [{selection: row[name] for name, selection in named.items()} for row in rows]
 
-@pytest.mark.parametrize(
-    ("html", "tags"),
-    [
-        ("<p>Area <b>90</b> m²</p>", []),
-        ("<p><b>90</b> m²</p>", ["p"]),
-        ("<p>90<!-- -->m²</p>", []),
-        ("<p>90 m</span>&sup2;</p>", ["p"]),
-        ("<p title='m²'><!-- m² --></p>", []),
-        ("<title>m²</title><script>'m²'</script>m²", ["title", "script", "body"]),
-        ("<p><b>a<p>m²", ["b"]),
-    ],
-)
-def test_only_the_first_direct_text_node_is_searched(html, tags):
-    assert select(html, containing=("m²",), read="tag") == tags
+
+def select(spark, html, css="*", **options):
+    [[found]] = map(dict.values, select_all(spark, [html], [Selection(css, every=True, **options)]))
+    return found
+
+
+MENTIONS_AREA = Selection(containing=("m²",), read="tag", every=True)
+
+
+@cache
+def worked_cases(spark):
+    sources = [html for html, *_ in TEXTS_OF_MATCHES + TAGS_THAT_MENTION_AREA]
+    selections = {Selection(css, every=every) for _, css, _ in TEXTS_OF_MATCHES for every in (True, False)}
+    return dict(zip(sources, select_all(spark, sources, [*selections, MENTIONS_AREA])))
+
+
+@pytest.mark.parametrize(("html", "css", "texts"), TEXTS_OF_MATCHES, ids=lambda value: ascii(value)[:50])
+def test_text_of_matches(spark, html, css, texts):
+    found = worked_cases(spark)[html]
+    assert found[Selection(css, every=True)] == texts
+    assert found[Selection(css)] == next(iter(texts), None)
+
+
+@pytest.mark.parametrize(("html", "tags"), TAGS_THAT_MENTION_AREA)
+def test_only_the_first_direct_text_node_is_searched(spark, html, tags):
+    assert worked_cases(spark)[html][MENTIONS_AREA] == tags
+
+
+def test_a_page_is_listed_as_flat_elements_and_texts(spark):
+    pages = pages_of(spark, ["<p class='a  b' id=x>1<!-- -->2<a href=u>3</a></i>&lt;<br>"])
+    page = pages.select(page_elements("html", ["href"])).first()[0]
+    assert page.texts == ["1", "2", "3", "<"]
+    assert list(map(tuple, page.elements)) == [
+        ("html", [], {}, 0, 6, None, 0, 0, 4, None),
+        ("head", [], {}, 1, 2, 0, 1, 0, 0, None),
+        ("body", [], {}, 2, 6, 0, 1, 0, 4, None),
+        ("p", ["a", "b"], {}, 3, 6, 2, 2, 0, 4, 0),
+        ("a", [], {"href": "u"}, 4, 5, 3, 3, 2, 1, 2),
+        ("br", [], {}, 5, 6, 3, 3, 4, 0, None),
+    ]
 
 
-def test_attributes_keep_query_parameters_that_look_like_entities():
+def test_elements_become_rows_without_a_shuffle(spark):
+    rows = element_rows(pages_of(spark, ["<ul><li id=a>1<b>2</b><li>3</ul><li id=c>", None, ""]), "ul li", ["id"])
+    found = values(rows, "page", "attributes.id", "depth", "own_text", "text")
+    assert found == [(0, None, 3, "3", "3"), (0, "a", 3, "1", "12")]
+    assert plan_of(rows).count("EvalPython") == 1 and "Exchange" not in plan_of(rows)
+
+
+def test_classes_around_an_element(spark):
+    def columns(page):
+        return {"around": F.transform(page["elements"], lambda element: classes_around(page, element))}
+
+    pages = pages_of(spark, ["<div class='a b'><p><b class='c a'><i class=d></i></b></div><hr>"])
+    assert values(from_elements(pages, columns), "around") == [[[]] * 4 + [["a", "b"]] * 2 + [["c", "a", "b"], []]]
+
+
+def test_a_field_takes_its_first_candidate_with_text(spark):
+    pages = pages_of(spark, ["<h1>\xa0</h1><h1>a</h1><h2> long text </h2>", "<h1>a</h1><h2>b</h2>", None])
+    fields = {"heading": TextField(("h1", "h2"), max_chars=4, ellipsis="…"), "nothing": TextField(())}
+    assert values(select_fields(pages, fields), "page", *fields) == [(0, "long…", ""), (1, "a", ""), (2, "", "")]
+
+
+def test_probes_count_all_matches_and_sample_two(spark):
+    pages = pages_of(spark, ["<title> T </title>" + "<div class=old-price> abc" * 3_000])
+    probed = probe_selectors(pages, ["[class*='price']", ".price", "title"], sample_chars=5)
+    expected = [("[class*='price']", 3_000, "abc a", "abc a"), ("title", 1, "T", None)]
+    assert values(probed, "page_title", "probes") == [("T", expected)]
+    assert values(probe_selectors(pages, []), "probes") == [[]]
+
+
+def test_attributes_keep_query_parameters_that_look_like_entities(spark):
     html = '<a href=" ?a=1&amp;b=2&copy=3&section=4&#233;&reg">'
-    assert select(html, "a", read="@href") == [" ?a=1&b=2&copy=3&section=4é®"]
+    assert select(spark, html, "a", read="@href") == [" ?a=1&b=2&copy=3&section=4é®"]
 
 
-def test_inner_selection_gives_one_entry_per_outer_match():
+def test_inner_selection_gives_one_entry_per_outer_match(spark):
     html = "<li><a href=1></a><a href=2></a><li><li><a></a><a href=3></a><li><ul><li><a href=4>"
-    assert select(html, "li", inner="a", read="@href") == ["1", None, None, "4", "4"]
+    assert select(spark, html, "li", inner="a", read="@href") == ["1", None, None, "4", "4"]
 
 
-@pytest.mark.parametrize("selection", [Selection("a > b"), Selection("#id"), Selection(""), Selection(read="html")])
-def test_unsupported_selections_are_refused(selection):
+@pytest.mark.parametrize("options", [{"css": "a > b"}, {"css": "#id"}, {"css": ""}, {"read": "html"}, {"inner": "a,b"}])
+def test_unsupported_selections_are_refused(options):
     with pytest.raises(ValueError):
-        page_reader(selection)
+        Selection(**options)
 
 
 @pytest.mark.parametrize(
     "unit",
     ["<a ", "<a b='", "<!--", "<", "&a", "<p><b>x", "<div>", "<li><span>", "</i>x", "<script "]
-    + ["<div class=b>", "<p><button>", "<b><div></b>", "<table>x<td>", "<svg><g>", "<template>", "<script><!--"],
+    + ["<div class=b>", "<p><button>", "<b><div></b>", "<table>x<td>", "<svg><g>", "<template>", "<script><!--"]
+    + ["<div class='a b'>", "<p class=a><i class=b>x</i>", "<p><font color={}>x</p>"],
 )
-def test_repetitive_markup_is_read_quickly(unit):
+def test_repetitive_markup_is_read_quickly(spark, unit):
+    selections = [Selection(".a .b", every=True), Selection(".a", inner=".b", every=True)]
+    worked_cases(spark)
     started = time.perf_counter()
-    select(unit * 30_000, ".a .b")
+    select_all(spark, ["".join(map(unit.format, range(30_000)))], selections)
     assert time.perf_counter() - started < 5
 
 
@@ -132,8 +213,49 @@ TAGS += "i template tbody caption desc".split()
 PIECES = [f"<{tag}>" for tag in TAGS] + [f"</{tag}>" for tag in TAGS] + [f"<{tag}/>" for tag in TAGS]
 
 
+def tree_of(html):
+    """A page's events as a tree of nodes, which answer selectors by walking their children."""
+    outline, path = Outline({"class"}), [Node("document")]
+    outline.add(html)
+    kinds = list(outline.codes)
+    for event in outline.events:
+        if event >= 0:
+            path[-1].children.append(outline.texts[event])
+        elif event <= FIRST_CODE:
+            name, *attributes = kinds[FIRST_CODE - event]
+            path[-1].children.append(Node(name, attributes))
+            path.append(path[-1].children[-1])
+        elif event == CLOSE:
+            path.pop()
+    [document] = path
+    return document
+
+
 @given(st.lists(st.sampled_from(PIECES) | st.text("<>/!-='\" &#;ax\0", max_size=5), max_size=30))
 @settings(max_examples=2000, deadline=None, database=None)
-def test_any_markup_can_be_read(pieces):
-    whole, *parts = select("".join(pieces))
-    assert all(part in whole for part in parts)
+def test_any_markup_gives_one_balanced_page(pieces):
+    [root] = tree_of("".join(pieces)).children
+    assert root.tag == "html" and root.children[0].tag == "head"
+
+
+def test_index_ranges_select_what_walking_the_tree_does(spark):
+    random = Random(0)
+    classed = [f"<{tag} class='{names}'>" for tag in ("div", "b", "li", "td") for names in ("a", "b", "b a", "ab")]
+    pieces = PIECES + 3 * classed + [*"0123456789 <&"] * 3
+    sources = ["".join(random.choices(pieces, k=random.randint(0, 40))) for _ in range(2_000)]
+    plain = [Selection(css, every=True) for css in (".a .b", "div .a.b b", ".a .a .a", "[class*='b']", "body li")]
+    nested = Selection(".a", inner="div .b", every=True)
+    for html, found in zip(sources, select_all(spark, sources, [*plain, nested])):
+        page = tree_of(html)
+        assert [found[one] for one in plain] == [[node.text for node in page.select(one.css)] for one in plain]
+        inner = page.select(nested.inner)
+        firsts = [next((node.text for node in card.descendants() if node in inner), None) for card in page.select(".a")]
+        assert found[nested] == firsts
+
+
+def test_selections_agree_with_sql_over_the_element_table(spark, data_dir, tmp_path):
+    elements = extraction.listing_page_elements(spark, data_dir, str(tmp_path)).toArrow()
+    for job in (extraction.listing_fields, extraction.find_elements_by_text, extraction.probe_price_selectors):
+        expected = sql_result(data_dir, job.__name__, listing_page_elements=elements)
+        assert expected.num_rows > 0
+        assert_same_rows(job(spark, data_dir), expected.to_pylist())

@@ -1,6 +1,5 @@
 """The learned models, scored on rows that they have not seen."""
 
-import logging
 import math
 from collections import Counter
 from random import Random
@@ -14,12 +13,10 @@ from casario.plans import predictions
 from casario.plans.inputs import read_latest
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.plain_html import parse
 from tests.support import (
     ORIGIN,
     assert_same_rows,
     capture,
-    listing_page,
     listing_url,
     result_page,
     rows_of,
@@ -154,73 +151,6 @@ def test_models_with_one_row_or_none_to_learn_from(spark, tmp_path):
     assert values(predictions.delisting_risk(spark, none), "risk") == [None]
 
 
-def test_each_element_of_the_redesigned_price_gives_one_selector(spark, sample_dir, tmp_path):
-    tables = {name: table_rows(sample_dir, name) for name in ("detail_pages", "bronze_listings")}
-    result = predictions.suggest_selectors(spark, write_tables(tmp_path, **tables))
-    found = values(result, "selector_rank", "field", "selector")
-    assert found[0] == (1, "price", ".askingPrice")
-    assert sorted(selector for *_, selector in found) == [".askingPrice", ".big.price", ".preco"]
-
-
-def test_each_field_is_compared_at_its_own_length(spark, tmp_path):
-    def text(n, ending):
-        return f"{n} {'long ' * 50}{ending}"
-
-    layout = '<p class="a-teaser">{}</p><div class="wrap"><h1 class="z big">{}</h1></div><div class="text">{}</div>'
-    pages = [layout.format(text(n, "teaser"), text(n, "title"), "About " + text(n, "more")) for n in range(6)]
-    data_dir = write_tables(
-        tmp_path,
-        bronze_listings=[
-            scrape(n, 0, title=text(n, "title"), description=f"About {text(n, '')}"[:200] + "...") for n in range(6)
-        ],
-        detail_pages=[capture(n, "r001", listing_url(n), html) for n, html in enumerate(pages)],
-    )
-    found = values(predictions.suggest_selectors(spark, data_dir), "field", "selector")
-    assert found == [("description", ".text"), ("title", ".wrap")]
-
-
-def test_recovery_fills_empty_fields_with_the_stored_selectors(spark, sample_dir, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "casario")
-    result = predictions.recover_after_redesign(spark, sample_dir, str(tmp_path))
-    stored = grouped(rows_of(spark.read.parquet(f"{tmp_path}/selectors/0000000001").orderBy("selector_rank")), "field")
-
-    def repaired(source, page):
-        row = brute_force.extracted(page)
-        found = {
-            name: parse(page["html"]).first_text(*(one["selector"] for one in own)) for name, own in stored.items()
-        }
-        found["description"] = brute_force.shorten(found["description"])
-        filled = {name: text for name, text in found.items() if text and not row[name]}
-        return row | filled | {"source": source, "recovered": len(filled)}
-
-    sources = "detail_pages", "redesigned_pages"
-    expected = [
-        repaired(source, page) for source in sources for page in brute_force.standing(sample_dir, source).values()
-    ]
-    assert_same_rows(result, expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/repaired"), expected)
-    assert len(caplog.messages) == 7 * len({row["run_id"] for row in expected})
-
-    known = grouped(table_rows(sample_dir, "bronze_listings"), "listing_id")
-    redesigned = [row for row in expected if row["source"] == "redesigned_pages" and row["listing_id"] in known]
-    for name, least in {"title": 0.9, "location": 0.9, "description": 0.9, "agency": 0.9, "price": 0.5}.items():
-        assert fmean(bool(row[name]) for row in redesigned) > 0.9
-        assert fmean(
-            row[name] in [old[name] for old in known[row["listing_id"]]] for row in redesigned if row[name]
-        ) > least
-
-
-def test_an_old_price_is_not_suggested_as_the_price(spark, tmp_path):
-    old_price = '<s class="was">7 €</s>'
-    pages = [old_price + ('<b class="now">7\xa0€</b>' if n < 3 else listing_page("Home", "6 €")) for n in range(20)]
-    data_dir = write_tables(
-        tmp_path,
-        bronze_listings=[scrape(n, 0, price="7 €") for n in range(20)],
-        detail_pages=[capture(n, "r001", listing_url(n), html) for n, html in enumerate(pages)],
-    )
-    assert values(predictions.suggest_selectors(spark, data_dir), "field", "selector") == [("price", ".now")]
-
-
 def test_schedule_puts_known_price_changes_first(spark, sample_dir):
     schedule = rows_of(predictions.recrawl_schedule(spark, sample_dir).orderBy("fetch_rank"))
     assert [row["fetch_rank"] for row in schedule] == list(range(1, len(schedule) + 1))
