@@ -1,13 +1,16 @@
 """Folders of whole text files, read into the same shapes as the input tables."""
 
-from collections.abc import Collection
-from functools import reduce
-from operator import or_
+import re
+from collections.abc import Collection, Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from casario.sources.listing import empty_files
+from casario.sources.folders import no_rows, qualified, subfolder_names
+from casario.sources.listing import FileChoice, open_store
 from casario.sources.tables import file_stream
 
 _SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
@@ -21,25 +24,50 @@ def _as_text(files: DataFrame) -> DataFrame:
     return files.select(_file_path(), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
 
 
-def read_empty_files(
-    spark: SparkSession, folder: str, name_pattern: str, runs: Collection[str] | None = None
-) -> DataFrame:
+def _covered_folders(spark: SparkSession, folder: str, choice: FileChoice) -> Iterator[str]:
+    """The outermost folders that belong to chosen runs. No folder of a run is listed to find them."""
+    if choice.covers(folder):
+        yield folder
+        return
+    for name in subfolder_names(spark, folder):
+        if choice.takes(f"{folder}/{name}", is_folder=True):
+            yield from _covered_folders(spark, f"{folder}/{name}", choice)
+
+
+def _read_through_hadoop(spark: SparkSession, folder: str, choice: FileChoice) -> tuple[DataFrame, DataFrame]:
+    """The chosen files with content and those without, from one listing by Spark's own reader."""
+    folders = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in _covered_folders(spark, folder, choice)]
+    if not folders:
+        return (no_rows(spark, StructType.fromDDL("file_path string, content string")),) * 2
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=choice.name_pattern)
+    scan = reader.load(folders)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, scan.inputFiles()), pa.string())}))
+    empty = listed.select(_file_path()).join(scan.select(_file_path()), "file_path", "left_anti")
+    return _as_text(scan), empty.withColumn("content", F.lit(""))
+
+
+def read_empty_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """``(file_path, content)`` of the files of zero bytes, to which Spark's readers give no row."""
-    return empty_files(spark, folder, name_pattern, runs).selectExpr("path AS file_path", "'' AS content")
+    (address, top), choice = qualified(spark, folder), FileChoice(name_pattern)
+    if store := open_store(address, top):
+        return store.list_files(spark, top, choice).where("size = 0").selectExpr("path AS file_path", "'' AS content")
+    return _read_through_hadoop(spark, address + top, choice)[1]
 
 
 def read_text_files(
     spark: SparkSession, folder: str, name_pattern: str, runs: Collection[str] | None = None
 ) -> DataFrame:
-    """``(file_path, content)`` of every UTF-8 file below the folder whose name fits the pattern.
+    """``(file_path, content)`` of every UTF-8 file below the folder whose name fits the pattern, empty ones included.
 
-    With ``runs``, only files inside their folders ``run_<id>`` are opened.
+    With ``runs``, only files inside their folders ``run_<id>`` count, and other folders named ``run_...`` are never
+    listed. Tasks do the listing and reading. Only for a store that Arrow cannot open does the driver hold the names of
+    the chosen files.
     """
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(folder)
-    if runs is not None:
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        scan = scan.where(reduce(or_, (path.contains(f"/run_{run}/") for run in runs), F.lit(False)))
-    return _as_text(scan).unionByName(read_empty_files(spark, folder, name_pattern, runs))
+    (address, top), choice = qualified(spark, folder), FileChoice(name_pattern, runs)
+    if store := open_store(address, top):
+        return _as_text(store.read_files(store.list_files(spark, top, choice)))
+    filled, empty = _read_through_hadoop(spark, address + top, choice)
+    return filled.union(empty)
 
 
 def read_saved_pages(spark: SparkSession, folder: str, runs: Collection[str] | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Questions about folders, asked through Hadoop so that they work on every file system that Spark can read."""
 
-from collections.abc import Callable, Iterator
+import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,14 +34,27 @@ def qualified(spark: SparkSession, path: str) -> tuple[str, str]:
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
 
 
-def empty_files_below(spark: SparkSession, path: str, is_wanted: Callable[[str, bool], bool]) -> Iterator[str]:
-    """The absolute paths of empty files, following only entries for whose name and kind ``is_wanted`` holds."""
+def subfolder_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly inside a folder."""
     file_system, location = _locate(spark, path)
-    for status in file_system.listStatus(location):
-        if status.isDirectory() and is_wanted(status.getPath().getName(), True):
-            yield from empty_files_below(spark, status.getPath().toString(), is_wanted)
-        elif status.isFile() and not status.getLen() and is_wanted(status.getPath().getName(), False):
-            yield status.getPath().toUri().getPath()
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which readers see whole or not at all. It must not exist yet."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as file:
+        file.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Could not create {path}; another writer may have been faster")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

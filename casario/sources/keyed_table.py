@@ -1,21 +1,21 @@
 """Upserts on plain Parquet folders, for sessions without a table format such as Delta or Iceberg."""
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from casario.lineage import checkpointed
-from casario.operators.skew import first_per_key
-from casario.sources.folders import child_names, no_rows
-from casario.sources.versions import finished_versions, write_version
+from casario.functions.text import non_empty
+from casario.lineage import cached, written
+from casario.operators.skew import lookup
+from casario.sources.folders import child_names, exists, no_rows, publish_text, read_text
 
-_FULL, _TIER = "-whole", "-tier"
+# A folder's part, followed by its period if the table has periods.
+_Place = tuple[str, ...]
 
 
 def bucket_of(key: str, buckets: int = 32) -> Column:
@@ -23,29 +23,22 @@ def bucket_of(key: str, buckets: int = 32) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-class Written(NamedTuple):
-    """The ``rows`` of one write as they are stored, and the names of the ``parts`` that they fall into."""
+def hour_of(time: str) -> Column:
+    """A ``period`` such as ``2024-04-08T09``, from a local time."""
+    return F.translate(F.substring(F.col(time).cast("string"), 1, 13), " ", "T")
 
-    rows: DataFrame
-    parts: list[str]
 
-
-class _Layer(NamedTuple):
-    folder: str
-    tier: float
-
-
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """A table with one row per key and one writer at a time, divided by ``part``, an expression over the keys.
 
-    Every write is a new version with a folder for each part that it touches. A write that is cut short therefore
+    Spark merges each change with the folders that it touches and writes those anew under ``data``. A short text file
+    under ``versions`` then names the table's current folders. So reading needs no shuffle, a write that is cut short
     leaves the table as it was, and a DataFrame from ``read`` stays valid while the table moves on.
 
-    Changes are of tier 0. Once a part has ``max_changes`` versions of one tier, they are merged into one of the next,
-    and are no longer read. So other parts are never rewritten, and a row only a logarithmic number of times.
-
-    Of the rows upserted for a key, the first in the order ``precedence`` stands, and among equals the last written.
+    :param precedence: of the rows upserted for a key, the first in this order stands, and among equals the last.
+    :param period: divides each part further by any columns. If it follows arrival, as a row's hour does, a batch
+        rewrites only the latest period of a large part and reads just the keys and precedence of the others.
     """
 
     spark: SparkSession
@@ -54,73 +47,90 @@ class KeyedTable:
     keys: Sequence[str]
     part: Column
     precedence: Sequence[Column | str] = ()
-    max_changes: int = 16
-    _parts_of_version: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
+    period: Column | None = None
+    _version: int = field(default=0, init=False, repr=False)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only some parts of it; empty if nothing was written yet."""
-        return self._columns(self._merged(self._layers(parts).values()).where("_removed IS NULL"))
+        return self._rows_in(folder for place, folder in self._folders().items() if parts is None or place[0] in parts)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that the rows fall into."""
+        return {row.part for row in self._placed(rows, "part").select("part").distinct().collect()}
 
     def is_new(self) -> bool:
         """Whether nothing was written yet."""
-        return not any(finished_versions(self.spark, self.path))
+        return not self._newest_version()
 
-    def replace(self, rows: DataFrame) -> Written:
+    def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
-        return self._write(self._columns(rows), _FULL)
-
-    def upsert(self, rows: DataFrame) -> Written:
-        """Insert or overwrite rows with distinct keys."""
-        return self._write_changes(self._columns(rows))
+        self._write(rows, beside=())
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or overwrite rows with distinct keys. Rows that lose to stored ones cause no writing."""
+        if self.is_new():
+            return self.replace(rows)
+        incoming = written(rows.select(self.schema.names))
+        rivals = self._with_keys_of(incoming, self.read(self.parts_of(incoming)))
+        contest = incoming.withColumn("_is_new", F.lit(True)).union(rivals.withColumn("_is_new", F.lit(False)))
+        ranking = Window.partitionBy(*self.keys).orderBy(*self.precedence, F.desc("_is_new"))
+        self._rewrite(contest.withColumn("_wins", F.first("_is_new").over(ranking)).where("_wins"), incoming)
 
     def exchange(self, outdated: DataFrame, fresh: DataFrame) -> None:
-        """Put ``fresh`` rows in the place of ``outdated`` stored ones, writing only the difference between the two.
-
-        This removes keys, and so is only for tables without a ``precedence``.
-        """
-        outdated, fresh = checkpointed(self._columns(outdated)), checkpointed(self._columns(fresh))
-        removed = outdated.join(fresh, list(self.keys), "left_anti").withColumn("_removed", F.lit(True))
-        self._write_changes(fresh.exceptAll(outdated).unionByName(removed, allowMissingColumns=True))
-
-    def _columns(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names)
-
-    def _parts(self, version: str) -> list[str]:
-        if version not in self._parts_of_version:
-            names = child_names(self.spark, version)
-            self._parts_of_version[version] = [name for name in names if name.startswith("part=")]
-        return self._parts_of_version[version]
-
-    def _layers(self, parts: Collection[str] | None) -> dict[str, list[_Layer]]:
-        """The folders of each part that no later merge or full version has superseded, newest first."""
-        layers = defaultdict(list)
-        for version in finished_versions(self.spark, self.path):
-            tier = float("inf" if version.endswith(_FULL) else version.rpartition(_TIER)[2])
-            for part in self._parts(version):
-                if (parts is None or part in parts) and all(tier >= later.tier for later in layers[part]):
-                    layers[part].append(_Layer(f"{version}/{part}", tier))
-            if version.endswith(_FULL):
-                break
-        return layers
-
-    def _merged(self, parts: Collection[Sequence[_Layer]]) -> DataFrame:
-        """The standing row or removal mark of each key. Parts with a single layer are not shuffled."""
-        schema = StructType([*self.schema, StructField("_removed", BooleanType())])
-        found = [no_rows(self.spark, schema)]
-        if settled := [layers[0].folder for layers in parts if len(layers) == 1]:
-            found.append(self.spark.read.schema(schema).parquet(*settled))
-        if layered := [layer.folder for layers in parts if len(layers) > 1 for layer in layers]:
-            rows = self.spark.read.schema(schema).parquet(*layered).withColumn("_file", F.col("_metadata.file_path"))
-            found.append(first_per_key(rows, self.keys, [*self.precedence, F.desc("_file")]).drop("_file"))
-        return reduce(DataFrame.unionByName, found)
-
-    def _write(self, rows: DataFrame, suffix: str) -> Written:
-        stored = write_version(rows.withColumn("part", self.part), self.path, "part", suffix=suffix)
-        return Written(self._columns(stored), self._parts(next(finished_versions(self.spark, self.path))))
-
-    def _write_changes(self, changes: DataFrame, tier: int = 0) -> Written:
-        written = self._write(changes, f"{_TIER}{tier}")
-        alike = ([one for one in layers if one.tier <= tier] for layers in self._layers(written.parts).values())
-        if crowded := [layers for layers in alike if len(layers) >= self.max_changes]:
-            self._write_changes(self._merged(crowded), tier + 1)
-        return written
+        """Put ``fresh`` rows in the place of ``outdated`` stored ones, rewriting only folders where the two differ."""
+        with cached(outdated.select(self.schema.names)) as old, cached(fresh.select(self.schema.names)) as new:
+            self._rewrite(old.exceptAll(new).union(new.exceptAll(old)), new)
+
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        return ("part",) if self.period is None else ("part", "period")
+
+    def _placed(self, rows: DataFrame, *levels: str) -> DataFrame:
+        values = {"part": self.part, "period": self.period}
+        return rows.withColumns({at: F.coalesce(non_empty(values[at].cast("string")), F.lit("none")) for at in levels})
+
+    def _with_keys_of(self, others: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, others.select(*self.keys), self.keys, how)
+
+    def _rows_in(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010d}"
+
+    def _newest_version(self) -> int:
+        """Lists the versions only until one is known, and from then on just asks for its successor."""
+        if not self._version:
+            names = child_names(self.spark, f"{self.path}/versions")
+            self._version = max((int(name) for name in names if name.isdigit()), default=0)
+        if not self._version and any(name[0].isdigit() for name in child_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} holds a table of an earlier layout; start on a new folder")
+        while exists(self.spark, self._version_file(self._version + 1)):
+            self._version += 1
+        return self._version
+
+    def _folders(self) -> Mapping[_Place, str]:
+        version = self._newest_version()
+        folders = read_text(self.spark, self._version_file(version)).split("\n")[:-1] if version else []
+        return {tuple(unquote(name.partition("=")[2]) for name in folder.split("/")[2:]): folder for folder in folders}
+
+    def _rewrite(self, changing: DataFrame, fresh: DataFrame) -> None:
+        """Give the keys of ``changing``, which has their stored and their fresh rows, the fresh ones only."""
+        with cached(self._placed(changing, *self._levels).select(*self.keys, *self._levels)) as changes:
+            if touched := set(map(tuple, changes.select(*self._levels).distinct().collect())):
+                folders = self._folders()
+                stored = self._rows_in(folders[place] for place in touched & folders.keys())
+                rows = self._with_keys_of(changes, stored, "left_anti").union(self._with_keys_of(changes, fresh))
+                self._write(rows, beside=[folders[place] for place in folders.keys() - touched])
+
+    def _write(self, rows: DataFrame, beside: Sequence[str]) -> None:
+        version = self._newest_version() + 1
+        folders = [f"data/{version:010d}-{uuid.uuid4().hex[:8]}"]
+        placed = self._placed(rows.select(self.schema.names), *self._levels)
+        placed.hint("rebalance", *self._levels).write.partitionBy(*self._levels).parquet(f"{self.path}/{folders[0]}")
+        for level in self._levels:
+            entries = ((above, name) for above in folders for name in child_names(self.spark, f"{self.path}/{above}"))
+            folders = [f"{above}/{name}" for above, name in entries if name.startswith(f"{level}=")]
+        lines = (f"{folder}\n" for folder in sorted([*beside, *folders]))
+        publish_text(self.spark, self._version_file(version), "".join(lines))

@@ -1,61 +1,108 @@
-"""Listing large folder trees in tasks, for what Spark's file readers do not tell: they pass over empty files."""
+"""Listing and reading large trees of small files in tasks.
 
+Spark's own readers keep every file's name on the driver, list a whole tree before any filter applies, and pass over
+empty files. Here tasks list one level of folders at a time, and folders of unwanted runs are never opened.
+"""
+
+import sys
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casario.lineage import checkpointed
-from casario.sources.folders import empty_files_below, no_rows, qualified
+from casario.sources.folders import no_rows
 
-_ENTRY = "path string, is_folder boolean"
+# Task functions travel with their helpers, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BYTES_PER_TASK = 128 << 20
+FILES_PER_TASK = 5_000
 
-def _arrow_root(store: str) -> tuple[fs.FileSystem, str] | None:
-    """Arrow's file system for a store such as ``s3a://bucket``, and its root there; ``None`` if it has none."""
-    try:
-        file_system, root = fs.FileSystem.from_uri(f"{store}/".replace("s3a://", "s3://", 1))
-    except (pa.ArrowException, OSError):
-        return None
-    return file_system, root.rstrip("/")
+_RUN_PREFIX = "run_"
+_BATCH_BYTES = 16 << 20
+_ENTRY = "path string, size long"
 
 
-def empty_files(spark: SparkSession, folder: str, name_pattern: str, runs: Collection[str] | None = None) -> DataFrame:
-    """The ``path``, without scheme and host, of each file of zero bytes below the folder whose name fits the pattern.
+@dataclass(frozen=True)
+class FileChoice:
+    """The files whose name fits ``name_pattern`` and that, if ``runs`` are given, lie below a folder ``run_<id>``.
 
-    Tasks list one level of folders at a time and return only subfolders and such files. They skip names that start
-    with ``_`` or ``.``, as Spark does, and with ``runs`` all other folders named ``run_<id>``. A store that only Hadoop
-    can open is walked from the submitting process instead.
+    Names that start with ``_`` or ``.`` are skipped, as Spark does.
     """
-    store, top = qualified(spark, folder)
-    run_folders = None if runs is None else {f"run_{run}" for run in runs}
-
-    def is_wanted(name: str, is_folder: bool) -> bool:
-        is_other_run = run_folders is not None and name.startswith("run_") and name not in run_folders
-        return not name.startswith(("_", ".")) and (not is_other_run if is_folder else fnmatchcase(name, name_pattern))
-
-    if not (arrow_root := _arrow_root(store)):
-        paths = pa.array(empty_files_below(spark, folder, is_wanted), pa.string())
-        return spark.createDataFrame(pa.table({"path": paths}))
-    file_system, root = arrow_root
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = [
-                {"path": entry.path.removeprefix(root), "is_folder": not entry.is_file}
-                for path in batch["path"].to_pylist()
-                for entry in file_system.get_file_info(fs.FileSelector(root + path, allow_not_found=True))
-                if not entry.size and is_wanted(entry.base_name, not entry.is_file)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-    folders = spark.createDataFrame([(top, True)], _ENTRY)
-    found = no_rows(spark, folders.schema)
-    while not folders.isEmpty():
-        level = checkpointed(
-            folders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(list_folders, _ENTRY)
-        )
-        folders, found = level.where("is_folder"), found.union(level.where("NOT is_folder"))
-    return found.select("path")
+
+    name_pattern: str
+    runs: Collection[str] | None = None
+
+    def covers(self, folder: str) -> bool:
+        """Whether everything below the folder belongs to a chosen run."""
+        return self.runs is None or any(f"/{_RUN_PREFIX}{run}/" in f"{folder}/" for run in self.runs)
+
+    def takes(self, path: str, is_folder: bool) -> bool:
+        """Whether a file is chosen, or a folder may hold chosen files."""
+        parent, _, name = path.rpartition("/")
+        if name.startswith(("_", ".")):
+            return False
+        if is_folder:
+            return self.covers(path) or not name.startswith(_RUN_PREFIX)
+        return fnmatchcase(name, self.name_pattern) and self.covers(parent)
+
+
+@dataclass(frozen=True)
+class TaskStore:
+    """A store that tasks can open through Arrow. Paths in it are absolute, without scheme and host."""
+
+    file_system: fs.FileSystem
+    root: str
+
+    def list_files(self, spark: SparkSession, folder: str, choice: FileChoice) -> DataFrame:
+        """The ``path`` and ``size`` of each chosen file below the folder."""
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path in batch["path"].to_pylist():
+                    found = self.file_system.get_file_info(fs.FileSelector(self.root + path, allow_not_found=True))
+                    entries = ({"path": entry.path.removeprefix(self.root), "size": entry.size} for entry in found)
+                    taken = [entry for entry in entries if choice.takes(entry["path"], entry["size"] is None)]
+                    yield pa.RecordBatch.from_pylist(taken, batch.schema)
+
+        folders = spark.createDataFrame([(folder, None)], _ENTRY)
+        files, tasks = no_rows(spark, folders.schema), spark.sparkContext.defaultParallelism
+        while not folders.isEmpty():
+            level = checkpointed(folders.repartition(tasks, "path").mapInArrow(list_folders, _ENTRY))
+            folders, files = level.where("size IS NULL"), files.union(level.where("size IS NOT NULL"))
+        return files
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The ``path`` and binary ``content`` of listed files. They are dealt out anew, so a large folder is shared."""
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                contents, held = [], 0
+                for done, path in enumerate(batch["path"].to_pylist(), 1):
+                    with self.file_system.open_input_stream(self.root + path, compression=None) as file:
+                        contents.append(file.read())
+                    held += len(contents[-1])
+                    if held >= _BATCH_BYTES or done == len(batch):
+                        yield pa.record_batch({"path": batch["path"][done - len(contents) : done], "content": contents})
+                        contents, held = [], 0
+
+        count, size = files.agg(F.count("*"), F.sum("size")).first()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, count // FILES_PER_TASK, (size or 0) // BYTES_PER_TASK)
+        return files.repartition(tasks, "path").mapInArrow(read, "path string, content binary")
+
+
+def open_store(address: str, folder: str) -> TaskStore | None:
+    """The store at an address such as ``s3a://bucket``; ``None`` unless Arrow can see the folder in it."""
+    try:
+        file_system, root = fs.FileSystem.from_uri(f"{address}/".replace("s3a://", "s3://", 1))
+        is_visible = file_system.get_file_info(root.rstrip("/") + folder).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError):
+        return None
+    return TaskStore(file_system, root.rstrip("/")) if is_visible else None

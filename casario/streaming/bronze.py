@@ -37,9 +37,9 @@ def stream_price_changes(
     output_dir = output_dir or new_folder(spark, "stream_price_changes")
     rows = with_numeric_id(stream_table(spark, data_dir, "bronze_listings", pace.files_per_batch))
     priced = rows.select("listing_id", "scraped_at", "run_id", price_eur("price").alias("price_eur")).dropna()
-    bucket = bucket_of("listing_id")
-    prices = KeyedTable(spark, f"{output_dir}/prices", priced.schema, ["listing_id", "scraped_at"], bucket)
-    alert_schema = price_changes(prices.read()).schema
+    bucket, run = bucket_of("listing_id"), F.col("run_id")
+    prices = KeyedTable(spark, f"{output_dir}/prices", priced.schema, ["listing_id", "scraped_at"], bucket, period=run)
+    alert_schema = price_changes(prices.read(parts=())).schema
     alerts = KeyedTable(spark, f"{output_dir}/alerts", alert_schema, ["listing_id", "changed_at"], bucket)
     store = derive_from_facts(prices, alerts, ["listing_id"], price_changes)
     run_stream(priced, lambda batch: store(batch.distinct()), output_dir, pace)

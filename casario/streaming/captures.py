@@ -6,19 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from casario.concurrency import side_by_side
 from casario.functions.times import as_instant, as_local_time
-from casario.lineage import cached, new_folder
-from casario.operators.captures import distinct_captures, loaded, outcomes
+from casario.lineage import new_folder
+from casario.operators.captures import loaded, outcomes
 from casario.operators.html import select_fields
 from casario.operators.links import explode_links, parse_result_pages
-from casario.operators.listings import extract_attempts, split_attempts
+from casario.operators.listings import extract_attempts
 from casario.operators.monitoring import CITY_CRAWL, crawl_sessions, link_latency
-from casario.operators.skew import first_per_key
-from casario.schemas import CAPTURE_BRONZE, PAGE
+from casario.schemas import PAGE
 from casario.site import PORTAL, SiteProfile
-from casario.sources.keyed_table import KeyedTable
-from casario.sources.run_folders import append_new
+from casario.sources.keyed_table import KeyedTable, hour_of
+from casario.sources.listing_store import ListingStore
 from casario.sources.tables import spread, stream_table
 from casario.streaming.runner import CATCH_UP, Pace, derive_from_facts, run_stream, stream_documents
 
@@ -39,23 +37,14 @@ def stream_listings(
 ) -> DataFrame:
     """Extract listings as their pages arrive. Each run and URL keeps the row of its earliest loaded capture.
 
-    Keeps ``bronze`` and, for the captures that failed, ``rejects``; both are divided by run.
+    Keeps ``bronze`` and, for the captures that failed, ``rejects``, which ``ListingStore`` reads. Both are divided by
+    run and hour, and a batch rewrites only the hours that it changes.
     """
     output_dir = output_dir or new_folder(spark, "stream_listings")
-    earliest = ("scraped_at", "capture_id")
-    table = KeyedTable(spark, f"{output_dir}/bronze", CAPTURE_BRONZE, PAGE, F.col("run_id"), precedence=earliest)
-
-    def store(captures: DataFrame) -> None:
-        with cached(extract_attempts(spread(captures), site)) as attempts:
-            listings, failures = split_attempts(attempts)
-            side_by_side(
-                spark,
-                lambda: table.upsert(first_per_key(listings, PAGE, earliest)),
-                lambda: append_new(distinct_captures(failures), f"{output_dir}/rejects", ["capture_id"]),
-            )
-
-    run_stream(stream_table(spark, data_dir, "detail_pages", pace.files_per_batch), store, output_dir, pace)
-    return table.read().drop("capture_id")
+    store = ListingStore(spark, output_dir)
+    captures = stream_table(spark, data_dir, "detail_pages", pace.files_per_batch)
+    run_stream(captures, lambda batch: store.add(extract_attempts(spread(batch), site)), output_dir, pace)
+    return store.bronze.read().drop("capture_id")
 
 
 def stream_new_links(
@@ -70,7 +59,8 @@ def stream_new_links(
         .agg(F.min(sighting).alias("first"))
         .select(*PAGE, "first.first_seen_at", "first.page_url")
     )
-    queue = KeyedTable(spark, f"{output_dir}/link_queue", links.schema, PAGE, F.col("run_id"))
+    hour = hour_of("first_seen_at")
+    queue = KeyedTable(spark, f"{output_dir}/link_queue", links.schema, PAGE, F.col("run_id"), period=hour)
     run_stream(links, queue.upsert, output_dir, pace)
     return queue.read()
 
@@ -125,7 +115,7 @@ def stream_crawl_sessions(
     )
     derive = partial(crawl_sessions, pause_seconds=pause_seconds)
     slots = KeyedTable(spark, f"{output_dir}/slots", counts.schema, [*CITY_CRAWL, "window"], F.col("run_id"))
-    schema = derive(slots.read()).schema
+    schema = derive(slots.read(parts=())).schema
     sessions = KeyedTable(spark, f"{output_dir}/sessions", schema, [*CITY_CRAWL, "started_at"], slots.part)
     run_stream(counts, derive_from_facts(slots, sessions, CITY_CRAWL, derive), output_dir, pace)
     return sessions.read()
@@ -151,8 +141,10 @@ def stream_link_latency(
         loads.select(*PAGE, "fetched_at", F.lit(True).alias("is_load"))
     )
     derive = partial(link_latency, limit_seconds=limit_seconds)
-    events = KeyedTable(spark, f"{output_dir}/link_events", arriving.schema, arriving.columns, F.col("run_id"))
-    latency = KeyedTable(spark, f"{output_dir}/link_latency", derive(events.read()).schema, PAGE, events.part)
+    run, hour = F.col("run_id"), hour_of("fetched_at")
+    events = KeyedTable(spark, f"{output_dir}/link_events", arriving.schema, arriving.columns, run, period=hour)
+    schema = derive(events.read(parts=())).schema
+    latency = KeyedTable(spark, f"{output_dir}/link_latency", schema, PAGE, run, period=hour_of("first_seen_at"))
     store = derive_from_facts(events, latency, PAGE, derive)
     run_stream(arriving, lambda batch: store(batch.distinct()), output_dir, pace)
     return latency.read()

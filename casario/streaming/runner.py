@@ -11,6 +11,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from casario.lineage import checkpointed
 from casario.operators.skew import lookup
 from casario.session import default_settings
 from casario.sources.keyed_table import KeyedTable
@@ -93,10 +94,13 @@ def derive_from_facts(
     """
 
     def store(batch: DataFrame) -> None:
-        rows, parts = facts.upsert(batch)
         if result.is_new():
+            facts.upsert(batch)
             result.replace(derive(facts.read()))
             return
+        rows = checkpointed(batch)
+        facts.upsert(rows)
+        parts = facts.parts_of(rows)
 
         def touched_rows(table: KeyedTable) -> DataFrame:
             return lookup(table.read(parts), rows.select(*group).distinct(), group, "left_semi")

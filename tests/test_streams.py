@@ -5,12 +5,24 @@ from random import Random
 import pytest
 
 from casario.catalog import jobs
+from casario.sources.listing_store import ListingStore
 from casario.streaming import runner
 from casario.streaming.bronze import stream_archive_ingest, stream_price_changes
 from casario.streaming.captures import stream_capture_health, stream_crawl_sessions, stream_listings
 from casario.streaming.runner import Pace
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, at, backdate, capture, scrape, sql_result, table_rows, values
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    backdate,
+    capture,
+    listing_page,
+    scrape,
+    sql_result,
+    table_rows,
+    values,
+)
 from tests.test_results import BRUTE_FORCE, SQL
 
 INPUTS = {
@@ -51,7 +63,7 @@ def test_shuffled_batches_with_a_crash_and_a_backdated_file_give_the_exact_resul
 
     if name == "stream_listings":
         failures = [row for row in brute_force.attempts(odd_dir, "detail_pages") if row["html"] is None]
-        assert_same_rows(spark.read.parquet(f"{output_dir}/rejects"), failures)
+        assert_same_rows(ListingStore(spark, str(output_dir)).rejects.read(), failures)
 
 
 def test_late_capture_unites_two_sessions(spark, tmp_path):
@@ -79,6 +91,19 @@ def test_listings_are_read_once_per_batch(spark, tmp_path, monkeypatch):
     assert [progress.numInputRows for progress in queries[0].recentProgress] == [2, 2]
 
 
+def test_a_batch_rewrites_only_the_hours_of_its_run_that_it_changes(spark, tmp_path):
+    def deliver_and_run(*pages):
+        rows = [capture(hour, "a", url, listing_page(f"at {hour}"), seconds=3_600 * hour) for url, hour in pages]
+        add_file(tmp_path, "detail_pages", rows)
+        before = set(tmp_path.glob("out/bronze/data/*/part=a/*"))
+        listings = values(stream_listings(spark, str(tmp_path), f"{tmp_path}/out"), "url", "title")
+        return listings, sorted(int(path.name[-2:]) for path in set(tmp_path.glob("out/bronze/data/*/*/*")) - before)
+
+    assert deliver_and_run(("x", 2), ("y", 3)) == ([("x", "at 2"), ("y", "at 3")], [2, 3])
+    assert deliver_and_run(("z", 4), ("x", 5)) == ([("x", "at 2"), ("y", "at 3"), ("z", "at 4")], [4])
+    assert deliver_and_run(("y", 1)) == ([("x", "at 2"), ("y", "at 1"), ("z", "at 4")], [1])
+
+
 def test_late_price_moves_an_alert(spark, tmp_path):
     def deliver_and_run(prices):
         add_file(tmp_path, "bronze_listings", [scrape(1, run, price=price) for run, price in prices.items()])
