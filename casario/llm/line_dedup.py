@@ -3,8 +3,9 @@
 Each text is cut into chunks where a rolling hash over its line hashes has a local minimum. A cut depends only on the
 few lines around it, so a passage is cut alike wherever it stands, and its inner chunks repeat exactly.
 
-Chunks leave the edges of a passage, and often all of a short one. A second pass therefore compares the shortest runs of
-lines at every offset. It names each line by the first place that has its bytes, so the runs travel without their text.
+Repeated chunks go first. They leave the edges of a passage, and often all of a short one, so a second pass compares the
+shortest runs of lines that include a line that is left. Both passes work on line hashes. Only chunks and runs whose
+hash repeats are then fetched from their texts and compared byte by byte.
 """
 
 from collections.abc import Callable
@@ -50,63 +51,90 @@ def _chunk_edges(rolling: Column, min_lines: int) -> Column:
     return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(rolling, edge)), F.array(count))
 
 
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
+
 def _filled(lines: Column) -> Column:
-    """The numbers of the lines that are not blank."""
-    return F.array_compact(F.transform(lines, lambda line, number: F.when(F.btrim(line, F.lit(" \t\r")) != "", number)))
+    """The numbers of the lines that are not blank. A line's place in this array is its *rank*."""
+    return F.array_compact(F.transform(lines, lambda line, number: F.when(_is_filled(line), number)))
+
+
+def _hashed_lines(texts: DataFrame, short_line_words: int) -> DataFrame:
+    """Each ``row`` with the ``hashes`` of its lines that are not blank, and the ranks of the ``long`` ones."""
+
+    def rank_if_long(line: Column, rank: Column) -> Column:
+        has_room = F.octet_length(line) > 2 * short_line_words
+        return F.when(has_room & line.rlike(rf"^\s*+(?:\S++\s++){{{short_line_words}}}+\S"), rank)
 
+    lines = texts.select("row", F.filter(F.split("text", "\n"), _is_filled).alias("lines"))
+    hashes, long = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", rank_if_long)
+    return stored(lines.select("row", hashes.alias("hashes"), F.array_compact(long).alias("long")))
 
-def _chunks(lines: Column, window: int, min_lines: int) -> Column:
-    """The ``first`` and ``last`` line number and the ``content`` of each chunk; null for too few lines."""
 
-    def chunk(first: Column, last: Column) -> Column:
-        content = F.array_join(F.transform(F.sequence(first, last), lambda number: lines[number]), "\n")
-        return F.struct(first.alias("first"), last.alias("last"), content.alias("content"))
+def _stretch(rank: Column, length: Column | int) -> Column:
+    """``length`` lines from the one of this ``rank`` on, and their ``hash``."""
+    digest = F.xxhash64(F.slice("hashes", rank + 1, length))
+    return F.struct(rank.alias("rank"), F.lit(length).alias("length"), digest.alias("hash"))
 
-    def of_filled(filled: Column) -> Column:
-        def between(edges: Column) -> Column:
-            ends = F.slice(edges, 2, F.size(edges))
-            return F.transform(ends, lambda end, index: chunk(filled[edges[index]], filled[end - 1]))
 
-        line_hashes = F.transform(filled, lambda number: F.xxhash64(lines[number]))
-        rolling = _let(line_hashes, lambda hashes: _rolling_hashes(hashes, window))
-        chunks = _let(_let(rolling, lambda values: _chunk_edges(values, min_lines)), between)
-        return F.when(F.size(filled) >= min_lines, chunks)
+def _suspect_chunks(lines: DataFrame, window: int, min_lines: int) -> DataFrame:
+    """By ``row``, the ``chunks`` whose hash repeats, and the ranks of the lines that ``go`` with the later copies."""
 
-    return _let(_filled(lines), of_filled)
+    def between(edges: Column) -> Column:
+        return F.transform(F.slice(edges, 2, F.size(edges)), lambda end, at: _stretch(edges[at], end - edges[at]))
 
+    edges = _let(_rolling_hashes(F.col("hashes"), window), lambda rolling: _chunk_edges(rolling, min_lines))
+    chunks = lines.where(F.size("hashes") >= min_lines).select("row", F.inline(_let(edges, between)))
+    place = F.struct("row", "rank")
+    groups = chunks.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("uses")).where("uses > 1")
+    repeated = salted_join(chunks.withColumn("place", place), stored(groups), ["hash"], "uses", "place")
+    ranks = F.when(~F.col("place").eqNullSafe(F.col("earliest")), F.expr("sequence(rank, rank + length - 1)"))
+    found = F.collect_set(F.struct("rank", "length")).alias("chunks"), F.flatten(F.collect_set(ranks)).alias("go")
+    return stored(repeated.groupBy("row").agg(*found))
 
-def _repeated_lines(texts: DataFrame, short_line_words: int) -> DataFrame:
-    """For each ``row``, its number of ``copies`` and, in order, those of its ``lines`` that stand more than once."""
 
-    def numbered(lines: Column) -> Column:
-        return F.transform(_filled(lines), lambda at: F.struct(at.alias("number"), lines[at].alias("content")))
+def _suspect_runs(lines: DataFrame, chunks: DataFrame, min_lines: int) -> DataFrame:
+    """By ``row``, the ``runs`` whose hash repeats among those that include a line that the chunks leave."""
+    count, go = F.size("hashes"), F.coalesce("go", F.array())
+    ranks = F.sequence(F.lit(0), count - 1)
+    reaching = F.transform(F.array_except(ranks, go), lambda left: F.sequence(left - min_lines + 1, left))
+    firsts = F.when(F.size(go) > 0, F.array_distinct(F.flatten(reaching))).otherwise(ranks)
+    in_a_row = F.transform(
+        F.filter(firsts, lambda rank: rank.between(0, count - min_lines)), lambda rank: _stretch(rank, min_lines)
+    )
+    alone = F.transform(F.array_except("long", go), lambda rank: _stretch(rank, 1))
+    runs = _by_row(lines.where(count > 0), chunks.drop("chunks")).select("row", F.inline(F.concat(in_a_row, alone)))
+    groups = stored(runs.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1"))
+    repeated = salted_join(runs.withColumn("place", F.struct("row", "rank")), groups, ["hash"], "uses", "place")
+    return stored(repeated.groupBy("row").agg(F.collect_set(F.struct("rank", "length")).alias("runs")))
+
+
+def _by_row(rows: DataFrame, lists: DataFrame, how: str = "left") -> DataFrame:
+    """Lists of line numbers are far larger in memory than as stored, so their size must not lead to a broadcast."""
+    return lookup(rows, lists.hint("merge"), ["row"], how)
 
-    lines = texts.select("row", F.posexplode(_let(F.split("text", "\n"), numbered)).alias("rank", "line"))
-    placed = lines.select(F.struct("row", "line.number").alias("place"), "rank", "line.content")
-    sized = placed.withColumn("long", F.col("content").rlike(rf"^\s*+(?:\S++\s++){{{short_line_words}}}+\S"))
-    repeated = mark_copies(sized, "place", "content").where("group_size > 1")
-    distinct = F.collect_set(F.struct("rank", "place.number", "long", F.col("keep_id").alias("name")))
-    copies = (F.count("*") / F.size(distinct)).cast("long")
-    return stored(repeated.groupBy("place.row").agg(F.sort_array(distinct).alias("lines"), copies.alias("copies")))
 
+def _confirmed(texts: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
+    """By ``row``, the ``first`` and ``last`` line of each chunk or run that is ``removed``, as its bytes repeat."""
 
-def _marked_runs(texts: DataFrame, min_lines: int, short_line_words: int) -> DataFrame:
-    """``(place, kept, group_size)`` of each repeated long line, and of every ``min_lines`` repeated lines in a row."""
-    lines = F.col("lines")
+    def fetched(lines: Column, filled: Column, is_chunk: bool) -> Column:
+        def with_content(stretch: Column) -> Column:
+            numbers = F.slice(filled, stretch["rank"] + 1, stretch["length"])
+            ends = F.array_min(numbers).alias("first"), F.array_max(numbers).alias("last")
+            # The first line keeps the two passes apart.
+            content = F.concat_ws("\n", F.lit(str(is_chunk)), F.transform(numbers, lambda number: lines[number]))
+            place = F.struct("row", *ends, F.lit(is_chunk).alias("is_chunk"))
+            return F.struct(place.alias("place"), content.alias("text"))
 
-    def runs_of(length: int) -> Column:
-        def run(first: Column, index: Column) -> Column:
-            last = F.get(lines, index + length - 1)
-            place = F.struct("row", first["number"].alias("first"), last["number"].alias("last"))
-            fields = F.struct(place.alias("place"), F.slice(lines, index + 1, length)["name"].alias("names"))
-            return F.when(first["long"] if length == 1 else last["rank"] - first["rank"] == length - 1, fields)
+        return F.transform(F.coalesce("chunks" if is_chunk else "runs", F.array()), with_content)
 
-        return F.array_compact(F.transform(lines, run))
+    def of_lines(lines: Column) -> Column:
+        return _let(_filled(lines), lambda filled: F.concat(*(fetched(lines, filled, kind) for kind in (True, False))))
 
-    runs = _repeated_lines(texts, short_line_words).select("copies", F.inline(F.concat(runs_of(1), runs_of(min_lines))))
-    groups = stored(runs.groupBy("names").agg(F.min("place").alias("earliest"), F.sum("copies").alias("group_size")))
-    marked = salted_join(runs, groups, ["names"], "group_size", "place")
-    return marked.select("place", F.col("place").eqNullSafe(F.col("earliest")).alias("kept"), "group_size")
+    contents = stored(_by_row(texts, suspects, "inner").select(F.inline(_let(F.split("text", "\n"), of_lines))))
+    repeats = mark_copies(contents, "place").where(~F.col("kept") if keep_first else F.col("group_size") > 1)
+    return stored(repeats.groupBy("place.row").agg(F.collect_set(F.col("place").dropFields("row")).alias("removed")))
 
 
 def remove_repeated_chunks(
@@ -118,35 +146,34 @@ def remove_repeated_chunks(
     keep_first: bool = True,
     short_line_words: int = 50,
 ) -> DataFrame:
-    """One row per input row: ``(doc_id, text, n_lines, n_removed_lines, n_removed_chunks)``.
+    """One row per input row: ``doc_id``, the ``text`` that is left, ``n_lines``, and counts of what was removed.
 
-    A line goes if it is among ``min_lines`` lines in a row that stand elsewhere with the same bytes, in any text or its
-    own. A line of more than ``short_line_words`` words also goes if it is repeated alone. With ``keep_first``, only
-    what stands earlier counts, by id and then by position, so every line stays at least once. Blank lines take no part
-    in cutting or in runs, and go only from inside a removed chunk or run.
+    First go the ``n_removed_chunks``, with ``n_chunk_lines``, whose bytes stand elsewhere as a chunk, in any text or
+    their own. Chunks have at least ``min_lines`` lines, and about twice that less one on average.
 
-    ``n_removed_chunks`` counts the chunks that repeat as a whole. They have at least ``min_lines`` lines that are not
-    blank, and about twice that less one on average. ``n_removed_lines`` counts all lines that go.
+    The second pass sees every ``min_lines`` lines in a row that do not all lie in later copies of chunks, and each such
+    line of more than ``short_line_words`` words, which is a passage by itself. Those that it sees again give the
+    ``n_run_lines``. ``n_removed_lines`` is the sum of both. With ``keep_first``, only what stands earlier counts, by id
+    and then by position, so every line stays at least once. Blank lines take no part in cutting or comparing, and go
+    only from inside a removed chunk or run.
 
-    Null text stays null and has no lines, like empty text. Null ids rank last. Repeated rows get the same result:
-    where one is first, all are. Other columns are ignored, and an empty table gives no rows.
+    Null text stays null and has no lines, like empty text, and texts of any length are read whole. Null ids rank last.
+    Repeated rows get the same result: where one is first, all are. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if window < 1 or min_lines < 2:
         raise ValueError("window must be at least 1 and min_lines at least 2")
     texts = docs.select(row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
-    all_lines = F.split("text", "\n")
-
-    chunks = texts.select("row", F.inline(_let(all_lines, lambda lines: _chunks(lines, window, min_lines))))
-    placed = chunks.select(F.struct("row", "first", "last").alias("place"), "content")
-    whole = mark_copies(placed, "place", "content").select("place", "kept", "group_size", F.lit(True).alias("chunk"))
-    marked = whole.unionByName(_marked_runs(texts, min_lines, short_line_words).withColumn("chunk", F.lit(False)))
-    removals = stored(
-        marked.where(~F.col("kept") if keep_first else F.col("group_size") > 1)
-        .groupBy("place.row")
-        .agg(F.collect_set(F.struct("place.first", "place.last", "chunk")).alias("removed"))
-    )
+    hashed = _hashed_lines(texts, short_line_words)
+    chunks = _suspect_chunks(hashed, window, min_lines)
+    suspects = chunks.drop("go").join(_suspect_runs(hashed, chunks, min_lines), "row", "full")
+    removals = _confirmed(texts, suspects, keep_first)
+
+    def numbers_in(parts: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(parts, lambda part: F.sequence(part["first"], part["last"]))))
 
-    gone = F.array_distinct(F.flatten(F.transform("removed", lambda part: F.sequence(part["first"], part["last"]))))
+    all_lines, gone = F.split("text", "\n"), numbers_in(F.col("removed"))
+    removed_chunks = F.filter("removed", lambda part: part["is_chunk"])
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
@@ -155,11 +182,12 @@ def remove_repeated_chunks(
     def count(items: Column) -> Column:
         return F.coalesce(F.array_size(items), F.lit(0)).cast("long")
 
-    # Lists of line numbers are far larger in memory than as stored, so their size must not lead to a broadcast.
-    return lookup(texts, removals.hint("merge"), ["row"], "left").select(
+    return _by_row(texts, removals).select(
         "row.doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(_let(all_lines, remaining)).alias("text"),
         count(F.when(F.col("text") != "", all_lines)).alias("n_lines"),
         count(gone).alias("n_removed_lines"),
-        count(F.filter("removed", lambda part: part["chunk"])).alias("n_removed_chunks"),
+        count(removed_chunks).alias("n_removed_chunks"),
+        count(numbers_in(removed_chunks)).alias("n_chunk_lines"),
+        (count(gone) - count(numbers_in(removed_chunks))).alias("n_run_lines"),
     )

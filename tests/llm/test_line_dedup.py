@@ -1,6 +1,6 @@
 import time
-from collections import Counter, defaultdict
-from itertools import pairwise
+from collections import defaultdict
+from itertools import filterfalse, pairwise
 from random import Random
 
 import pytest
@@ -27,39 +27,46 @@ def chunk_ranges(lines, window, min_lines):
         if all(rolling[at] < rolling[near] for near in range(at - min_lines + 1, at + min_lines) if near != at)
     ]
     edges = [0, *cuts, len(filled)] if len(filled) >= min_lines else []
-    return [range(filled[start], filled[stop - 1] + 1) for start, stop in pairwise(edges)]
+    return [filled[start:stop] for start, stop in pairwise(edges)]
 
 
-def lines_in_repeated_runs(texts, min_lines, keep_first):
-    places, gone = defaultdict(list), defaultdict(set)
+def repeats(texts, stretches, keep_first):
+    """By document, those of its stretches of line numbers whose lines stand in another stretch too."""
+    places, found = defaultdict(list), defaultdict(list)
     for doc_id, lines in texts.items():
-        filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
-        runs = [filled[start : start + min_lines] for start in range(len(filled) - min_lines + 1)]
-        for run in runs + [[number] for number in filled if len(plain.words(lines[number])) > 50]:
-            places[tuple(lines[number] for number in run)].append((doc_id, run))
-    for found in places.values():
-        for doc_id, run in found[1:] if keep_first or len(found) == 1 else found:
-            gone[doc_id].update(range(run[0], run[-1] + 1))
-    return gone
+        for numbers in stretches(doc_id, lines):
+            places[tuple(lines[number] for number in numbers)].append((doc_id, numbers))
+    for same in places.values():
+        for doc_id, numbers in same[1:] if keep_first or len(same) == 1 else same:
+            found[doc_id].append(range(numbers[0], numbers[-1] + 1))
+    return found
 
 
 def without_repeats(rows, window=2, min_lines=2, keep_first=True):
+    def chunks(_, lines):
+        return chunk_ranges(lines, window, min_lines)
+
+    def runs_left(doc_id, lines):
+        filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
+        runs = [filled[start : start + min_lines] for start in range(len(filled) - min_lines + 1)]
+        runs += [[number] for number in filled if len(plain.words(lines[number])) > 50]
+        return filterfalse(set().union(*later_chunks[doc_id]).issuperset, runs)
+
     texts = {doc_id: text.split("\n") if text else [] for doc_id, text in sorted(rows)}
-    chunks = {
-        doc_id: [(numbers, tuple(lines[n] for n in numbers)) for numbers in chunk_ranges(lines, window, min_lines)]
-        for doc_id, lines in texts.items()
-    }
-    totals, seen = Counter(content for own in chunks.values() for _, content in own), Counter()
-    in_runs = lines_in_repeated_runs(texts, min_lines, keep_first)
+    later_chunks, removed_chunks = repeats(texts, chunks, True), repeats(texts, chunks, keep_first)
+    removed_runs = repeats(texts, runs_left, keep_first)
     for doc_id, lines in texts.items():
-        removed = []
-        for numbers, content in chunks[doc_id]:
-            seen[content] += 1
-            removed += [numbers] if (seen if keep_first else totals)[content] > 1 else []
-        gone = in_runs[doc_id].union(*removed)
-        text = "\n".join(line for number, line in enumerate(lines) if number not in gone)
-        counts = {"n_lines": len(lines), "n_removed_lines": len(gone), "n_removed_chunks": len(removed)}
-        yield {"doc_id": doc_id, "text": text, **counts}
+        in_chunks = set().union(*removed_chunks[doc_id])
+        gone = in_chunks.union(*removed_runs[doc_id])
+        yield {
+            "doc_id": doc_id,
+            "text": "\n".join(line for number, line in enumerate(lines) if number not in gone),
+            "n_lines": len(lines),
+            "n_removed_lines": len(gone),
+            "n_removed_chunks": len(removed_chunks[doc_id]),
+            "n_chunk_lines": len(in_chunks),
+            "n_run_lines": len(gone - in_chunks),
+        }
 
 
 @pytest.mark.parametrize("options", [{}, {"window": 3, "min_lines": 3, "keep_first": False}])
@@ -75,7 +82,7 @@ def test_a_passage_goes_wherever_it_is_shifted_to_but_a_single_line_stays(spark)
     first, *others = rows_of(remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id"))
     assert first["text"] == rows[0][1]
     for row in others:
-        assert row["n_removed_lines"] == 40
+        assert row["n_removed_lines"] == 40 and row["n_chunk_lines"] > 30
         assert row["text"].startswith(prose(row["doc_id"], 20 * row["doc_id"])) and row["text"].endswith(footer)
 
 
