@@ -3,6 +3,8 @@
 from bisect import bisect_left
 from collections.abc import Hashable, Sequence
 
+import numpy as np
+
 Match = tuple[int, int]
 
 
@@ -27,16 +29,27 @@ def longest_increasing(matches: Sequence[Match]) -> list[Match]:
     return selection[::-1]
 
 
-def patience_align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Match]:
-    """Pairs of positions of equal words, rising in both sequences.
+def patience_align(text: Sequence[Hashable], template: Sequence[Hashable], through: Match | None = None) -> list[Match]:
+    """Pairs of positions of equal words, rising in both sequences, and including ``through`` if that is given.
 
-    Words that occur once on each side are anchors, and their longest increasing subsequence is matched. Every gap
-    between those is aligned in the same way; a word that was common overall is often unique there. A gap without
-    anchors gives up the equal words at its two ends, and what is left of it is tried again.
+    Words that occur once on each side are anchors, and their longest increasing subsequence is matched, along with the
+    equal words next to each. Every gap between those is aligned in the same way; a word that was common overall is
+    often unique there. A gap without anchors gives up the equal words at its two ends, and the rest is tried again.
     """
     matches, gaps = [], [(0, len(text), 0, len(template))]
+    if through:
+        here, there = through
+        matches, gaps = [through], [(0, here, 0, there), (here + 1, len(text), there + 1, len(template))]
     while gaps:
         start, stop, template_start, template_stop = gaps.pop()
+        while 0 < start < stop and template_start < template_stop and text[start] == template[template_start]:
+            matches.append((start, template_start))
+            start, template_start = start + 1, template_start + 1
+        while start < stop < len(text) and template_start < template_stop:
+            if text[stop - 1] != template[template_stop - 1]:
+                break
+            stop, template_stop = stop - 1, template_stop - 1
+            matches.append((stop, template_stop))
         if start >= stop or template_start >= template_stop:
             continue
         in_text = _unique_positions(text, start, stop)
@@ -52,3 +65,15 @@ def patience_align(text: Sequence[Hashable], template: Sequence[Hashable]) -> li
         if anchors:
             gaps.append((start, stop, template_start, template_stop))
     return sorted(matches)
+
+
+def coherent_part(matches: Sequence[Match]) -> Sequence[Match]:
+    """The stretch of an alignment that hangs together best, without the stray words that it picks up further away.
+
+    Each match counts 1. Where one side skips ``n`` words more than the other, that costs ``1.5 * log2(1 + n)``, so a
+    phrase outweighs an insertion of any realistic length and a lone word does not.
+    """
+    skews = np.abs(np.diff([here - there for here, there in matches]))
+    totals = np.concatenate([[0], np.cumsum(1 - 1.5 * np.log2(1 + skews))])
+    last = np.argmax(totals - np.minimum.accumulate(totals))
+    return matches[np.argmin(totals[: last + 1]) : last + 1]

@@ -1,34 +1,54 @@
-"""The wording of common licenses and of the notices that name them, under their SPDX identifiers."""
+"""The whole texts of common licenses, and the short notices that name them, under their SPDX identifiers."""
 
 from dataclasses import dataclass
+from importlib import resources
+
+BODY, NOTICE = "body", "notice"
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. A match must include the ``required`` words, which tell it from similar wordings."""
+    """One wording of a license: its whole ``BODY``, or a ``NOTICE`` that puts a work under it.
+
+    :param required: the phrases, separated by semicolons, that tell it from similar wordings.
+    """
 
     license: str
     text: str
     required: str = ""
+    kind: str = NOTICE
+
+
+# The licenses in the folder ``license_texts``, each with its title or the conditions that set it apart.
+_BODIES = {
+    "MIT": "permission notice; shall be included",
+    "ISC": "with or without fee; permission notice appear in all copies",
+    "BSD-2-Clause": "must retain; must reproduce",
+    "BSD-3-Clause": "must retain; must reproduce; endorse or promote",
+    "BSD-4-Clause": "advertising materials; endorse or promote",
+    "Zlib": "must not be misrepresented; is not required",
+    "Unlicense": "free and unencumbered software",
+    "Apache-2.0": "Apache License Version 2.0",
+    "Artistic-1.0-Perl": "Artistic License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
 
-
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
-this permission notice shall be included in all copies or substantial portions of the Software."""
-
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies."""
-
-_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
-list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
-
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission."""
+# How notices name the licenses that have no version or family of their own below.
+_NAMES = {
+    "MIT": "MIT License",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+}
 
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
@@ -36,18 +56,19 @@ compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at"""
 
-_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
-publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
-purpose, commercial or non-commercial, and by any means."""
-
-_GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as
-published by the Free Software Foundation, either version {} of the License"""
+_GNU = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+    "published by the Free Software Foundation, either version {} of the License",
+    "under the terms of the GNU {} Public License, version {}",
+    "under the GNU {} Public License, version {}",
+)
 
 # Identifier, name and version of the GNU licenses.
 _GNU_LICENSES = (
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
     ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
@@ -63,24 +84,27 @@ _COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+
+def _body(license: str) -> str:
+    return resources.files(__package__).joinpath(f"license_texts/{license}.txt").read_text(encoding="utf-8").strip()
+
+
 TEMPLATES = (
-    Template("MIT", _MIT),
-    Template("MIT", "under the MIT License", "MIT License"),
-    Template("ISC", _ISC),
-    Template("BSD-2-Clause", _BSD),
-    Template("BSD-2-Clause", "under the BSD 2-Clause License", "BSD 2 Clause"),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse promote"),
-    Template("BSD-3-Clause", "under the BSD 3-Clause License", "BSD 3 Clause"),
-    Template("Apache-2.0", _APACHE, "Apache 2"),
-    Template("Apache-2.0", "under the Apache License, Version 2.0", "Apache 2"),
-    Template("MPL-2.0", _MOZILLA, "Mozilla 2"),
-    Template("Unlicense", _UNLICENSE, "unencumbered"),
+    *(Template(license, _body(license), required, BODY) for license, required in _BODIES.items()),
+    *(
+        Template(license, f"{lead} {name}", f"under; {name}")
+        for license, name in _NAMES.items()
+        for lead in ("under the", "under the terms of the")
+    ),
+    Template("Apache-2.0", _APACHE, "Apache License; 2"),
+    Template("Apache-2.0", "under the Apache License, Version 2.0", "under; Apache License; 2"),
+    Template("MPL-2.0", _MOZILLA, "Mozilla Public License; 2"),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(
-        Template(license, wording.format(name, version), f"GNU {name} {version}")
+        Template(license, wording.format(name, version), f"under; GNU {name}; version {version}")
         for license, name, version in _GNU_LICENSES
-        for wording in (_GNU, "under the GNU {} Public License, version {}")
+        for wording in _GNU
     ),
     *(
         Template(f"CC-{short}-{version}", f"under {name} {version}", f"{name} {version}")

@@ -1,37 +1,48 @@
 """Finding license wording in texts by patience alignment with templates. Nothing is shuffled.
 
-Words are compared without ASCII case and punctuation. A passage can reach a coverage only if it has enough of the
-template's words, so that is tested first, on whole batches, and only such passages are aligned. Aligning passages
-rather than whole texts also keeps words unique when a text repeats a license or uses its words elsewhere.
+Words are compared without ASCII case and punctuation. A text can reach a coverage only if it has enough of a template's
+words, so that is tested first, on whole batches. Each copy of a wording is then aligned once, outwards from its longest
+verbatim stretch and as far as the next copy on either side, which keeps words unique when a text repeats a license.
 """
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casario.llm import arrays
-from casario.llm.alignment import patience_align
+from casario.llm.alignment import Match, coherent_part, patience_align
 from casario.llm.frames import keyed_schema, texts_of
-from casario.llm.license_templates import TEMPLATES, Template
+from casario.llm.license_templates import BODY, NOTICE, TEMPLATES, Template
 
-MAX_STRETCH = 1.3
+UNKNOWN = "LicenseRef-Unknown"
+
+# A copy is recognised by this many words in a row that stand only once in the template.
+SEED_WORDS = {BODY: 5, NOTICE: 2}
 
 _FOLDED = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower())
+_MATCH = pa.struct(
+    {"license": pa.string(), "kind": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+)
 
 
 class _Passage(NamedTuple):
+    """A text's words ``first`` to ``last``. ``standing`` is 2 for a known body, 1 for an unknown, 0 for a notice."""
+
+    standing: int
     matched: int
     coverage: float
-    license: str
-    first_word: int
-    last_word: int
+    template: int
+    first: int
+    last: int
 
 
 def _plain_words(texts: pa.Array) -> arrays.Words:
@@ -43,74 +54,124 @@ def _plain_words(texts: pa.Array) -> arrays.Words:
     return arrays.split_words(folded, bounds)
 
 
+def _seeds(words: np.ndarray, kind: str) -> np.ndarray:
+    return arrays.window_hashes(words, np.zeros(len(words)), SEED_WORDS[kind])[1]
+
+
+def _place_of(phrase: list[int], words: list[int]) -> range | None:
+    starts = (start for start in range(len(words)) if words[start : start + len(phrase)] == phrase)
+    return next((range(start, start + len(phrase)) for start in starts), None)
+
+
 class _Wording:
     """A template as numbers of words in the scanner's vocabulary."""
 
-    def __init__(self, license: str, words: list[int], required: list[int], min_coverage: float):
-        if not words or not set(required) <= set(words):
-            raise ValueError(f"A template of {license} has no words, or lacks one that it requires")
-        self.license, self.words, self.required = license, words, set(required)
-        self.needed = math.ceil(min_coverage * len(words) - 1e-9)
-
-    def passages(self, positions: np.ndarray, words: np.ndarray) -> Iterator[_Passage]:
-        """The aligned passages of a text, given the positions and numbers of its words that any template has."""
-        own = np.isin(words, self.words, kind="table")
-        positions, words = positions[own], words[own].tolist()
-        stops = np.searchsorted(positions, positions + int(MAX_STRETCH * len(self.words)))
-        for start in np.flatnonzero(stops - np.arange(len(words)) >= self.needed).tolist():
-            window = words[start : stops[start]]
-            if not self.required.issubset(window):
+    def __init__(self, number: int, template: Template, phrases: Sequence[np.ndarray], min_coverage: float):
+        words, *required = phrases
+        self.number, self.kind, self.words = number, template.kind, words.tolist()
+        self.needed, self._uses = math.ceil(min_coverage * len(words) - 1e-9), np.pad(np.bincount(words), 1)
+        self._required = [_place_of(phrase.tolist(), self.words) for phrase in required if len(phrase)]
+        self.indispensable = np.unique(np.concatenate(required)) if self.kind == NOTICE else []
+        seeds, offsets, counts = np.unique(_seeds(words, self.kind), return_index=True, return_counts=True)
+        self._seeds, self._offsets = pd.Index(seeds[counts == 1]), offsets[counts == 1]
+        if not len(self._seeds) or None in self._required:
+            raise ValueError(f"A template of {template.license} is too short, or lacks a phrase that it requires")
+
+    def _has_required(self, matches: Sequence[Match]) -> bool:
+        """Whether each required phrase is aligned in one piece with its first place in the template."""
+        shifts = {there: here - there for here, there in matches}
+        return all(own[0] in shifts and len({shifts.get(there) for there in own}) == 1 for own in self._required)
+
+    def _verbatim_stretches(self, seeds: np.ndarray, size: int) -> Iterator[list[int]]:
+        """Longest first: where each starts in text and template, and the part of the text that holds its seed once."""
+        found = self._seeds.get_indexer(seeds)
+        heres = np.flatnonzero(found >= 0)
+        theres = self._offsets[found[heres]]
+        by_seed = np.argsort(theres, kind="stable")
+        repeats = np.flatnonzero(np.diff(theres[by_seed]) == 0)
+        earlier, later, starts, stops = by_seed[repeats], by_seed[repeats + 1], 0 * heres, np.full(len(heres), size)
+        starts[later], stops[earlier] = heres[earlier] + 1, heres[later]
+        runs = arrays.run_bounds(heres - theres, heres - np.arange(len(heres)))
+        longest_first = runs[np.argsort(-np.diff(runs), kind="stable")]
+        return iter(np.stack([heres, theres, starts, stops], axis=1)[longest_first].tolist())
+
+    def reach(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For distinct words that a text has this often, how many of each could be aligned at most."""
+        return np.minimum(self._uses.take(words + 1, mode="clip"), counts)
+
+    def passages(self, words: np.ndarray, seeds: np.ndarray, to_beat: np.ndarray, reach: int) -> Iterator[_Passage]:
+        """The passages of a text that have the coverage. None starts where it could not align ``to_beat`` words."""
+        is_settled = to_beat > reach
+        for here, there, start, stop in self._verbatim_stretches(seeds, len(words)):
+            if is_settled[here]:
                 continue
-            aligned = [start + here for here, _ in patience_align(window, self.words)]
-            if len(aligned) >= self.needed and self.required <= {words[at] for at in aligned}:
-                span = positions[aligned[0]], positions[aligned[-1]]
-                yield _Passage(len(aligned), len(aligned) / len(self.words), self.license, *span)
+            if self.reach(*np.unique(words[start:stop], return_counts=True)).sum() < max(self.needed, to_beat[here]):
+                continue
+            matches = coherent_part(patience_align(words[start:stop].tolist(), self.words, (here - start, there)))
+            first, last = start + matches[0][0], start + matches[-1][0]
+            is_settled[first : last + 1] = True
+            is_named = self._has_required(matches)
+            if len(matches) >= self.needed and (is_named or self.kind == BODY):
+                standing = 1 + is_named if self.kind == BODY else 0
+                yield _Passage(standing, len(matches), len(matches) / len(self.words), self.number, first, last)
 
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
-        texts = [text for template in templates for text in (template.text, template.required)]
-        words = _plain_words(pa.array(texts, pa.string()))
+        phrases = [[template.text, *template.required.split(";")] for template in templates]
+        words = _plain_words(pa.array([phrase for own in phrases for phrase in own], pa.string()))
         coded = words.values.dictionary_encode()
-        lists = arrays.list_array(coded.indices, words.bounds).to_pylist()
-        self._vocabulary = coded.dictionary
+        numbered = iter(np.split(coded.indices.to_numpy().astype(np.int64), words.bounds[1:-1]))
+        self._vocabulary, self._licenses = coded.dictionary, [template.license for template in templates]
         self._wordings = [
-            _Wording(template.license, *lists[2 * n : 2 * n + 2], min_coverage) for n, template in enumerate(templates)
+            _Wording(number, template, [next(numbered) for _ in phrases[number]], min_coverage)
+            for number, template in enumerate(templates)
         ]
 
-    def _candidates(self, owners: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, _Wording]]:
-        """The texts that have all required words of a wording and enough of the others."""
-        size = len(self._vocabulary)
-        distinct = np.unique(owners * size + words, return_counts=True)[0]
-        owners, words = distinct // size, distinct % size
+    def _candidates(self, numbers: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[int, _Wording]]]:
+        """By text, the wordings of which it has enough words, each with the most that could be aligned."""
+        size, candidates = len(self._vocabulary), defaultdict(list)
+        distinct, counts = np.unique((arrays.owners_of(bounds) * size + numbers)[numbers >= 0], return_counts=True)
+        owners, words = np.divmod(distinct, size)
         for wording in self._wordings:
-            reach = np.bincount(owners, np.bincount(wording.words, minlength=size)[words])
-            required = np.bincount(owners, np.isin(np.arange(size), list(wording.required))[words])
-            for owner in np.flatnonzero((reach >= wording.needed) & (required == len(wording.required))).tolist():
-                yield owner, wording
-
-    def scan(self, texts: pa.Array) -> list[list[dict]]:
-        """The matches of each text in order. Of overlapping passages, the one that aligns the most words stays."""
-        words = _plain_words(texts)
-        numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
-        positions = np.flatnonzero(numbers >= 0)
-        bounds = np.searchsorted(positions, words.bounds)
-        passages = []
-        for owner, wording in self._candidates(arrays.owners_of(bounds), numbers[positions]):
-            own = positions[bounds[owner] : bounds[owner + 1]]
-            passages += [(passage, owner) for passage in wording.passages(own, numbers[own])]
-
-        data, byte_bounds = arrays.bytes_of(texts)
-        inner_bytes = np.flatnonzero((data & 0xC0) == 0x80)
-        taken, matches = np.zeros(len(numbers), bool), [[] for _ in range(len(texts))]
-        for (_, coverage, license, first, last), owner in sorted(passages, reverse=True):
-            if not taken[first : last + 1].any():
-                taken[first : last + 1] = True
+            reach = np.bincount(owners, wording.reach(words, counts))
+            present = np.bincount(owners, np.isin(np.arange(size), wording.indispensable)[words])
+            for owner in np.flatnonzero((reach >= wording.needed) & (present == len(wording.indispensable))).tolist():
+                candidates[owner].append((reach[owner], wording))
+        return candidates
+
+    def _best_passages(self, words: np.ndarray, candidates: Sequence[tuple[int, _Wording]]) -> list[_Passage]:
+        """The passages of one text in order. A wording is not tried where a known body aligns more than it could."""
+        seeds = {kind: _seeds(words, kind) for kind in {wording.kind for _, wording in candidates}}
+        passages, most_matched = [], np.zeros(len(words), np.int64)
+        for reach, wording in sorted(candidates, key=lambda candidate: -candidate[0]):
+            for passage in wording.passages(words, seeds[wording.kind], most_matched, reach):
+                passages.append(passage)
+                if passage.standing == 2:
+                    covered = most_matched[passage.first : passage.last + 1]
+                    np.maximum(covered, passage.matched, out=covered)
+        chosen, is_taken = [], np.zeros(len(words), bool)
+        for passage in sorted(passages, key=lambda one: (-one.standing, -one.matched, -one.coverage, *one[3:])):
+            if not is_taken[passage.first : passage.last + 1].any():
+                is_taken[passage.first : passage.last + 1] = True
+                chosen.append(passage)
+        return sorted(chosen, key=lambda passage: passage.first)
+
+    def scan(self, texts: pa.Array) -> list[list[tuple]]:
+        """The ``(license, kind, coverage, start, end)`` of each text's matches in order."""
+        words, (data, byte_bounds) = _plain_words(texts), arrays.bytes_of(texts)
+        numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+        inner_bytes, matches = np.flatnonzero((data & 0xC0) == 0x80), [[] for _ in range(len(texts))]
+        for owner, candidates in self._candidates(numbers, words.bounds).items():
+            own = slice(*words.bounds[owner : owner + 2])
+            for passage in self._best_passages(numbers[own], candidates):
+                first, last = own.start + passage.first, own.start + passage.last
                 places = byte_bounds[owner], words.starts[first], words.starts[last] + len(words.values[last].as_py())
                 code_points = places - np.searchsorted(inner_bytes, places)
-                start, end = (code_points[1:] - code_points[0]).tolist()
-                matches[owner].append({"license": license, "coverage": coverage, "start": start, "end": end})
-        return [sorted(found, key=lambda match: match["start"]) for found in matches]
+                license = UNKNOWN if passage.standing == 1 else self._licenses[passage.template]
+                kind = self._wordings[passage.template].kind
+                matches[owner].append((license, kind, passage.coverage, *(code_points[1:] - code_points[0]).tolist()))
+        return matches
 
 
 def scan_licenses(
@@ -120,27 +181,31 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     min_coverage: float = 0.75,
 ) -> DataFrame:
-    """One row per input row: ``(doc_id, license, coverage, matches)``.
+    """One row per input row: ``(doc_id, license, kind, coverage, matches)``.
+
+    ``matches`` lists ``(license, kind, coverage, start, end)`` in code points, end exclusive. ``kind`` is ``body`` or
+    ``notice``, and coverage is the share of a template's words that are aligned, however much stands between them. A
+    body that lacks a required phrase is some other license, and is reported as ``UNKNOWN``.
 
-    ``matches`` lists ``(license, coverage, start, end)`` in code points, end exclusive. Coverage is the share of a
-    template's words that are aligned, within a passage of at most ``MAX_STRETCH`` times its length. ``license`` and
-    ``coverage`` are those of the longest match, the first if several tie, and null without any.
+    Of overlapping matches, a known body stays before an unknown one and that before a notice; then the one with more
+    aligned words, the higher coverage, and the earlier template. ``license``, ``kind`` and ``coverage`` are those of
+    the longest body, or else of the longest notice; the first if several tie, and null without any.
 
-    Null and empty texts have no matches. Null ids and repeated rows pass through, other columns are ignored, and an
-    empty table gives no rows.
+    Null and empty texts have no matches, and texts of any length are searched whole. Null ids and repeated rows pass
+    through, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must lie in (0, 1]")
     scanner = _Scanner(templates, min_coverage)
-    match_type = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            matches = pa.array(scanner.scan(batch["text"]), pa.list_(match_type))
+            matches = pa.array(scanner.scan(batch["text"]), pa.list_(_MATCH))
             yield pa.record_batch({"doc_id": batch["doc_id"], "matches": matches})
 
     texts = texts_of(docs, id_column, text_column)
-    added = "matches array<struct<license: string, coverage: double, start: long, end: long>>"
-    best = F.expr("array_max(transform(matches, m -> struct(m.end - m.start, -m.start, m AS found))).found")
+    added = "matches array<struct<license: string, kind: string, coverage: double, start: long, end: long>>"
+    ranked = f"transform(matches, m -> struct(m.kind = '{BODY}', m.end - m.start, -m.start, m AS found))"
+    best = F.array_max(F.expr(ranked))["found"]
     scanned = texts.mapInArrow(scan, keyed_schema(texts, "doc_id", added)).withColumn("best", best)
-    return scanned.select("doc_id", "best.license", "best.coverage", "matches")
+    return scanned.select("doc_id", "best.license", "best.kind", "best.coverage", "matches")

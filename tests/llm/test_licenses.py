@@ -1,4 +1,8 @@
-from itertools import combinations, pairwise
+import re
+import time
+from collections import Counter
+from itertools import combinations, pairwise, takewhile
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -6,12 +10,13 @@ from hypothesis import strategies as st
 
 from casario.llm import queries
 from casario.llm.alignment import longest_increasing, patience_align
-from casario.llm.license_templates import TEMPLATES, Template
-from casario.llm.licenses import scan_licenses
+from casario.llm.license_templates import BODY, TEMPLATES, Template
+from casario.llm.licenses import UNKNOWN, scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_same_rows, rows_of, table_rows, values
 
-MIT = TEMPLATES[0].text
+BODIES = {template.license: template.text for template in TEMPLATES if template.kind == BODY}
+MIT = BODIES["MIT"]
 
 
 def scanned(spark, texts, **options):
@@ -64,6 +69,71 @@ def test_edited_and_repeated_licenses_are_found_but_not_their_scattered_words(sp
     assert backwards["matches"] == scattered["matches"] == other["matches"] == []
 
 
+def plainly_aligned(text, template):
+    """The number of words that textbook patience alignment matches, with no filter, seed or window."""
+    if not text or not template:
+        return 0
+    for side in (1, -1):
+        if same := len(list(takewhile(lambda pair: pair[0] == pair[1], zip(text[::side], template[::side])))):
+            return same + plainly_aligned(text[::side][same:][::side], template[::side][same:][::side])
+    in_text, in_template, places = Counter(text), Counter(template), {word: at for at, word in enumerate(template)}
+    unique = [(here, places[word]) for here, word in enumerate(text) if in_text[word] == in_template[word] == 1]
+    gaps = pairwise([(-1, -1), *longest_increasing(unique), (len(text), len(template))]) if unique else []
+    return sum(1 + plainly_aligned(text[a + 1 : b], template[c + 1 : d]) for (a, c), (b, d) in gaps) - bool(unique)
+
+
+def test_edited_bodies_get_the_license_and_coverage_of_a_plain_alignment(spark):
+    def words(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def edited(body):
+        own = words(body)
+        own[125::4] = [random.choice([word, word, word, f"{word} added", "other", ""]) for word in own[125::4]]
+        return " ".join(own)
+
+    random, templates = Random(0), {name: words(body) for name, body in BODIES.items()}
+    texts = [f"Lorem ipsum dolor. {edited(body)} Sit amet." for body in BODIES.values()]
+    for name, text, row in zip(BODIES, texts, scanned(spark, texts)):
+        aligned = {other: plainly_aligned(words(text), template) for other, template in templates.items()}
+        best = max(aligned, key=lambda other: aligned[other] ** 2 / len(templates[other]))
+        assert (row["license"], row["kind"]) == (best, BODY) == (name, BODY)
+        assert row["coverage"] == pytest.approx(aligned[best] / len(templates[best]), abs=0.02)
+
+
+def test_bodies_with_insertions_or_without_their_appendix_and_mere_mentions(spark):
+    half = MIT.index("The above")
+    terms = BODIES["Apache-2.0"].partition("APPENDIX")[0]
+    texts = [f"{MIT[:half]} {prose(1, count)} {MIT[half:]}" for count in (50, 5_000)]
+    texts += [terms, "We compared the MIT License with others.", f"All rights reserved. {prose(2)} {BODIES['ISC']}"]
+    found = scanned(spark, texts)
+    assert [(row["license"], row["coverage"], [match["kind"] for match in row["matches"]]) for row in found] == [
+        ("MIT", 1, ["body"]),
+        ("MIT", 1, ["body"]),
+        ("Apache-2.0", pytest.approx(0.9, abs=0.02), ["body"]),
+        (None, None, []),
+        ("ISC", 1, ["notice", "body"]),
+    ]
+
+
+@pytest.mark.parametrize("name", ["GFDL-1.3", "LGPL-2.0", "GPL-2.0"])
+def test_an_unknown_license_does_not_get_the_id_of_one_that_it_resembles(spark, name):
+    [row] = scanned(spark, [BODIES[name]], templates=[one for one in TEMPLATES if one.license != name])
+    assert (row["license"], row["kind"]) == (UNKNOWN, BODY)
+
+
+def test_very_many_copies_of_a_license_are_scanned_quickly(spark):
+    scanned(spark, [MIT])
+    started = time.perf_counter()
+    [row] = scanned(spark, [f"{MIT}\n{BODIES['BSD-3-Clause']}\n" * 1_000])
+    assert [match["license"] for match in row["matches"]] == ["MIT", "BSD-3-Clause"] * 1_000
+    assert time.perf_counter() - started < 15
+
+
+def test_a_tie_goes_to_the_earlier_template(spark):
+    own = [Template(name, "for house use only") for name in "BAC"]
+    assert scanned(spark, ["For house use only."], templates=own)[0]["license"] == "B"
+
+
 def test_own_templates(spark):
     own = [Template("House", "só para uso interno da casa", "interno")]
     found = scanned(spark, ["Só para uso interno de casa!", "só para uso externo da casa"], templates=own)
@@ -73,7 +143,7 @@ def test_own_templates(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    nothing = {"license": None, "coverage": None, "matches": []}
+    nothing = {"license": None, "kind": None, "coverage": None, "matches": []}
     assert_same_rows(scan_licenses(odd_documents(spark)), [nothing | {"doc_id": doc_id} for doc_id, _ in ODD_ROWS])
     assert scanned(spark, []) == []
 
