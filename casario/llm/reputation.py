@@ -22,8 +22,9 @@ LONG_SUFFIXES = (
 
 _LEVELS = ("host", "domain", "suffix", "everything")
 
-# For how many pages a prior counts at least, without evidence, and at most. Only hosts share an owner with siblings.
-_STRENGTHS = {"host": (2.0, 20.0, 1_000.0), "domain": (2.0, 5.0, 5.0), "suffix": (2.0, 20.0, 20.0)}
+# For how many pages a prior is expected to count before any siblings are compared. Only hosts share an owner with their
+# siblings. This expectation weighs as much as a few siblings, so on real data the estimate stands, however large.
+_EXPECTED_STRENGTHS, _EXPECTATION_SIBLINGS = {"host": 20.0, "domain": 5.0, "suffix": 20.0}, 10
 
 
 def _with_parents(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame:
@@ -51,12 +52,12 @@ def _prior_strength(nodes: DataFrame, level: str, parent: str) -> float:
         F.expr("sum(trials) - sum(trials * trials) / sum(trials) AS weight"),
     )
     informative = families.where("freedom > 0 AND share BETWEEN 1e-9 AND 1 - 1e-9")
-    totals = informative.selectExpr("sum(spread / share / (1 - share) - freedom)", "sum(weight - freedom)")
-    excess, weight = totals.first()
-    least, usual, most = _STRENGTHS[level]
-    if weight is None or weight < 1:
-        return usual
-    return min(max(weight / excess - 1, least), most) if excess > 0 else most
+    sums = "sum(spread / share / (1 - share) - freedom)", "sum(weight - freedom)", "sum(freedom)"
+    excess, weight, freedom = (value or 0 for value in informative.selectExpr(*sums).first())
+    siblings = min(freedom, weight) if weight >= 1 else 0
+    measured, expected = siblings and min(max(excess / weight, 0), 1), 1 / (1 + _EXPECTED_STRENGTHS[level])
+    correlation = (siblings * measured + _EXPECTATION_SIBLINGS * expected) / (siblings + _EXPECTATION_SIBLINGS)
+    return 1 / correlation - 1
 
 
 def _posteriors(nodes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
@@ -72,13 +73,15 @@ def _posteriors(nodes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     worth = (strength + 1) / (strength + F.greatest(trials, F.lit(1)))
     evidence = F.sum(trials * worth).alias("trials"), F.sum(failures * worth).alias("failures")
     parents = _posteriors(nodes.groupBy(*above).agg(*evidence, F.count("*").alias(f"{level}_count")), tuple(above))
-    parents = parents.selectExpr(above[0], f"{level}_count AS siblings", "alpha", "alpha + beta AS parent_trials")
+    kept = above[0], "alpha", *(f"{higher}_prior" for higher in above[:-1])
+    parents = parents.selectExpr(*kept, f"{level}_count AS siblings", "alpha + beta AS parent_trials")
 
     # The prior is what the parent knows without this child, and is the weaker the less that is.
     known = F.col("parent_trials") - trials * worth
     share, weight = (F.col("alpha") - failures * worth) / known, strength * known / (strength + known + 1)
     posterior = {"alpha": failures + weight * share, "beta": trials - failures + weight * (1 - share)}
-    return salted_join(nodes, stored(parents), above[:1], "siblings", level).withColumns(posterior)
+    with_parents = salted_join(nodes, stored(parents), above[:1], "siblings", level)
+    return with_parents.withColumns({**posterior, f"{level}_prior": F.lit(strength)})
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
@@ -97,11 +100,13 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, long_suffixes: Collection[str] = LONG_SUFFIXES
 ) -> DataFrame:
-    """From ``outcomes(host, bad)``, one row per host: ``(host, domain, suffix, pages, labelled, risk, risk_bound)``.
+    """From ``outcomes(host, bad)``, per host ``(host, domain, suffix, pages, labelled, risk, risk_bound, priors)``.
 
     ``risk`` is the posterior mean of the host's share of bad pages, which is over ``risk_bound`` with the given
-    confidence. A null ``bad`` is a page without a label; a host with only such pages gets its domain's prior. A null
-    host is the empty one, other columns are ignored, and an empty table gives no rows.
+    confidence. ``priors`` tells for how many pages the prior of each level was estimated to count.
+
+    A null ``bad`` is a page without a label; a host with only such pages gets its domain's prior. A null host is the
+    empty one, other columns are ignored, and an empty table gives no rows.
     """
     if not 0.5 <= confidence <= 0.999:
         raise ValueError("confidence must lie between 0.5 and 0.999")
@@ -117,4 +122,5 @@ def host_reputation(
         F.col("trials").cast("long").alias("labelled"),
         (alpha / (alpha + beta)).alias("risk"),
         beta_lower_bound(alpha, beta, confidence).alias("risk_bound"),
+        F.struct(*(F.col(f"{level}_prior").alias(level) for level in _LEVELS[:-1])).alias("priors"),
     )

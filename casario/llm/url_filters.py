@@ -29,7 +29,9 @@ def path_of(url: Column) -> Column:
 def label_by_content(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """Outcomes ``(page_id, url, bad)`` for pages with ``url`` and ``html`` that nobody has labelled.
 
-    A page is bad if the quality rules reject its text outside navigation and footer. Null HTML gives no label.
+    A page is bad if the quality rules reject its text outside navigation and footer. Null HTML gives no label, and
+    empty HTML is bad. HTML of any length is read whole. Null ids and repeated rows pass through, other columns are
+    ignored, and an empty table gives no rows.
     """
     lines = F.regexp_replace(F.regexp_replace("html", _NOT_CONTENT, " "), _BLOCK_TAG, "\n")
     text = F.regexp_replace(lines, r"<[^<>]*+>|&#?\w++;", "")
