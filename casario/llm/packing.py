@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from casario.llm import arrays
-from casario.llm.frames import keyed_schema, text_of
+from casario.llm.frames import keyed_schema, stored, text_of
 from casario.llm.tokens import BatchTokenizer
+from casario.operators.skew import lookup
 
 POOL_PIECES = 1_024
 _ROWS_PER_BATCH = 1_000
@@ -179,17 +180,24 @@ def pack_conversations(
     loss_roles: Collection[str] = ("assistant",),
     turns_per_example: int = 1_000,
 ) -> DataFrame:
-    """Pack ``turns(conv_id, turn, role, text)`` like documents, with ``conv_id`` and ``section`` for ``doc_id``.
+    """Pack ``turns(conv_id, turn, role, text)`` like documents, with ``(conv_id, section, share)`` for ``doc_id``.
 
     Each turn is followed by ``end_id``, and only those of ``loss_roles`` bear loss. Every ``turns_per_example`` turn
     numbers of a conversation form one ``section``, which is cut only if it exceeds a limit by itself. A repeated turn
     counts once. A null text is empty, a null role bears no loss, and a null turn number comes first in section 0.
+
+    ``share`` is 0 but for damaged input. A turn with a null id is an example of its own, and a section with over twice
+    as many rows as turn numbers is dealt into shares. Other columns are ignored, and an empty table gives no rows.
     """
     bears_loss = F.coalesce(F.col("role").isin(list(loss_roles)), F.lit(False))
     part = F.struct(text_of("text").alias("text"), bears_loss.alias("loss"))
     section = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_example)
-    grouped = turns.groupBy(F.struct("conv_id", section.alias("section")).alias("doc_id"))
-    examples = grouped.agg(F.sort_array(F.collect_set(F.struct("turn", part.alias("part"))))["part"].alias("parts"))
+    rows, keys = turns.select("conv_id", section.alias("section"), "turn", part.alias("part")), ["conv_id", "section"]
+    crowded = stored(rows.groupBy(keys).count().where(F.col("count") > 2 * turns_per_example))
+    identity, shares = F.xxhash64("turn", "part"), F.coalesce(F.ceil(F.col("count") / turns_per_example), F.lit(1))
+    share = F.when(F.col("conv_id").isNull(), identity).otherwise(F.pmod(identity, shares))
+    grouped = lookup(rows, crowded, keys, "left").groupBy(F.struct(*keys, share.alias("share")).alias("doc_id"))
+    examples = grouped.agg(F.sort_array(F.collect_set(F.struct("turn", "part")))["part"].alias("parts"))
     pieces = _pack(examples, tokenizer_path, end_id, limits, max_gap=None)
     return pieces.select("doc_id.*", *pieces.columns[1:])
 

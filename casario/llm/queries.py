@@ -1,7 +1,8 @@
 """Each operator applied to the tables of a data folder, as a function of ``(spark, data_dir)``.
 
-The tables are ``documents(doc_id, text, ...)``, ``labels(doc_id, quality, toxic)`` and ``pages(page_id, url, html)``.
-Bulky results such as token ids are reported as digests, which is enough to compare two runs.
+The tables are ``documents(doc_id, text, ...)``, ``labels(doc_id, quality, toxic)``, ``pages(page_id, url, html)`` and
+``conversations(conv_id, turn, role, text)``. Bulky results such as token ids are reported as digests, which is enough
+to compare two runs.
 """
 
 import os
@@ -18,7 +19,7 @@ from casario.llm.language_id import fit_languages, identify_languages
 from casario.llm.licenses import scan_licenses
 from casario.llm.line_dedup import remove_repeated_chunks
 from casario.llm.lm_scoring import score_corpus
-from casario.llm.packing import pack_documents
+from casario.llm.packing import pack_conversations, pack_documents
 from casario.llm.pieces import PieceModel, encode_texts
 from casario.llm.pii import find_personal_data
 from casario.llm.quality import score_quality
@@ -92,6 +93,13 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return piece_layout(pack_documents(read_corpus_table(spark, data_dir), tokenizer, END_ID), "loss_tokens")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The layout of all conversations in sequences of at most 2,048 tokens, 16 segments and 1,536 assistant tokens."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    pieces = pack_conversations(turns, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page, whether ``URL_RULES`` or else the quality of its host's pages allow or block it."""
     return judge_urls(label_by_content(read_corpus_table(spark, data_dir, "pages")), URL_RULES)

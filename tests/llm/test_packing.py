@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from casario.llm.packing import Limits, Piece, assemble_sequences, fill_sequence
 from casario.llm.tokens import BatchTokenizer
 from tests.brute_force import grouped
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, rows_of, table_rows, values
 
 PATH = queries.tokenizer_file(queries.BYTE_TOKENIZER)
 SPACES = [*map(chr, (0x09, 0x0A, 0x0D, 0x1C, 0x20, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000)), "  "]
@@ -120,6 +121,26 @@ def test_only_the_assistant_bears_loss_and_conversations_that_fit_stay_whole(spa
     assert placed_tokens(pieces, "conv_id") == expected
 
 
+def test_turns_without_an_id_or_a_number_are_not_gathered_in_one_example(spark):
+    # These chat turns are made up for the test.
+    turns = spark.range(900).selectExpr("if(id < 300, NULL, 7) AS conv_id", "int(NULL) AS turn", "'user' AS role", "id")
+    pieces = pack_conversations(turns.withColumn("text", F.hex("id")), PATH, 1, turns_per_example=20)
+    examples = pieces.select("conv_id", "share").distinct().groupBy("conv_id").count()
+    assert values(examples, "conv_id", "count") == [(None, 300), (7, 30)]
+    assert sum(np.frombuffer(ids, "<u4").tolist().count(1) for ids in values(pieces, "ids")) == 900
+    assert pack_conversations(turns.withColumn("text", F.lit("")).limit(0), PATH, 1).isEmpty()
+
+
+def test_query_packs_every_conversation_under_all_three_limits(spark, sample_dir, ids_of):
+    pieces, expected = queries.packed_conversations(spark, sample_dir), []
+    for conv_id, turns in grouped(table_rows(sample_dir, "conversations"), "conv_id").items():
+        sizes = [(len(ids_of(turn["text"])), turn["role"] == "assistant") for turn in turns]
+        expected.append((conv_id, sum(size for size, _ in sizes), sum(size * has_loss for size, has_loss in sizes)))
+    totals = F.sum("length").alias("tokens"), F.sum("loss_tokens").alias("loss"), F.count("*").alias("segments")
+    assert values(pieces.groupBy("conv_id").agg(*totals), "conv_id", "tokens", "loss") == sorted(expected)
+    assert pieces.groupBy("sequence_id").agg(*totals).where("tokens > 2048 OR loss > 1536 OR segments > 16").isEmpty()
+
+
 def test_assembled_sequences_hold_their_pieces_in_order_and_then_padding(spark):
     rows = [(None, None), *((n, prose(n, 7 * n)) for n in range(20))]
     pieces = pack_documents(documents(spark, rows), PATH, end_id=1, limits=Limits(256, 4, 200))
