@@ -37,9 +37,10 @@ def mark_copies(
 ) -> DataFrame:
     """Add to every row ``keep_id``, the id that stays for its text, ``group_size`` and ``kept``.
 
-    Null text equals empty text. A repeated row counts and is returned each time, with the same values. A null id
-    stays only if its group has no other. Input columns named like the three new ones are replaced, and an empty
-    table gives no rows. Drop the text from the result unless it is needed: it is then not shuffled a second time.
+    Null text equals empty text, and texts of any length are compared whole. A repeated row counts and is returned each
+    time, with the same values. A null id stays only if its group has no other. Input columns named like the three new
+    ones are replaced, and an empty table gives no rows. Drop the text from the result unless it is needed: it is then
+    not shuffled a second time.
     """
     rows, digest, content = _with_content(docs, text_column, content_hash)
     rows = rows.drop("keep_id", "group_size", "kept")
@@ -71,7 +72,8 @@ def drop_copies(
 ) -> DataFrame:
     """Exactly one row for each text, with all its columns unchanged: the one that ``mark_copies`` keeps.
 
-    Rows that tie in id are ranked by their other columns, so the choice does not depend on their order.
+    Rows that tie in id are ranked by their other columns, so the choice does not depend on their order. A repeated row
+    stays once, and an empty table stays empty.
     """
     rows, digest, content = _with_content(docs, text_column, content_hash)
     by_id = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep](id_column)

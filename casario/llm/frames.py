@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,12 @@ MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """From now on, hand Python under 8 MB at a time instead of 64, unless the session has a limit of its own.
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, hand Python under 8 MB at a time instead of 64, unless the session has a limit of its own.
 
     Several copies of a batch exist at once for each task, all outside the executor's heap.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, "7680k"))
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "7680k"})
 
 
 def text_of(column: str | Column) -> Column:

@@ -237,7 +237,8 @@ def similarity_groups(
 
     A text with fewer words than a shingle is one shingle. A null text or one without words has none and links to
     nothing. Rows with a repeated or null id are each judged by their own text, and ``component_id`` is null only if
-    all ids of the component are. Other columns are ignored, and an empty table gives no rows.
+    all ids of the component are. Texts of any length are shingled whole. Other columns are ignored, and an empty table
+    gives no rows.
     """
     rows = _first_rows(docs, id_column, text_column, similarity)
     return rows.selectExpr("row.doc_id", "size AS n_shingles", "first_row.doc_id AS component_id")
@@ -246,7 +247,10 @@ def similarity_groups(
 def drop_near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """One row of each group of ``similarity_groups``, that with the least id, with all its columns unchanged."""
+    """One row of each group of ``similarity_groups``, that with the least id, with all its columns unchanged.
+
+    A repeated row stays at most once, even if it has no words, and an empty table stays empty.
+    """
     row = unused_name("row", docs)
     staying = _first_rows(docs, id_column, text_column, similarity).where("row = first_row")
     distinct = one_per_key(docs.withColumn(row, row_key(id_column, text_column)), [row], [], text_column)

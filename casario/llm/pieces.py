@@ -120,8 +120,8 @@ def encode_texts(
 ) -> DataFrame:
     """One row per input row: ``(doc_id, ids)``, and with ``round_trip`` also the text ``decoded`` from those ids.
 
-    Null and empty texts have no ids and decode to empty text. Null ids and repeated rows pass through, other columns
-    are ignored, and an empty table gives no rows.
+    Null and empty texts have no ids and decode to empty text, and texts of any length are encoded whole. Null ids and
+    repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,8 +81,9 @@ def score_quality(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``SIGNALS``, ``votes``, ``quality``, ``base_failed`` and ``kept``.
 
-    Without a ``model``, one is fitted on these texts. Null and empty texts have no words and fail the base test. Null
-    ids and repeated rows pass through, other columns are ignored, and an empty table gives no rows.
+    Without a ``model``, one is fitted on these texts. Null and empty texts have no words and fail the base test, and
+    texts of any length are measured whole. Null ids and repeated rows pass through, other columns are ignored, and an
+    empty table gives no rows.
     """
     signals = _with_signals(docs, F.col(id_column), text_column).withColumnRenamed("carried", "doc_id")
     if model is None:
@@ -100,7 +101,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns unchanged.
 
-    Texts are measured once to fit the model and once to filter, which spares shuffling or storing them.
+    Texts are measured once to fit the model and once to filter, which spares shuffling or storing them. Null and empty
+    texts go, long ones are measured whole, repeated rows stay or go together, and an empty table stays empty.
     """
     model = model or fit_rules(docs, text_column, rules)
     judged = _judged(_with_signals(docs, F.struct("*"), text_column), rules, model, min_quality)

@@ -39,9 +39,10 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     ).decode(ids[:-1]) == f"{prose(24)} Write to [EMAIL] soon."
 
 
-def test_an_empty_table_stays_empty(spark, tmp_path):
+def test_an_empty_table_stays_empty_and_the_session_keeps_its_settings(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
 
 
 def test_it_runs_without_the_package_on_executors_and_writes_to_the_shared_folder(tiny_dir, tmp_path):

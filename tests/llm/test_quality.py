@@ -1,3 +1,5 @@
+import math
+from collections import Counter
 from random import Random
 from statistics import fmean
 
@@ -73,6 +75,39 @@ def test_clean_texts_stay_and_junk_goes_whatever_their_shares(spark, junk_copies
     assert values(drop_low_quality(documents(spark, clean + junk)), "doc_id") == list(range(300))
 
 
+def plain_posterior(patterns):
+    """Expectation-maximisation with plain probabilities. Gives the chance of being good for each pattern of votes."""
+
+    def mean(weights, is_hit, prior):
+        return (sum(weights[one] for one in weights if is_hit(one)) + 50 * prior) / (sum(weights.values()) + 50)
+
+    def chance(votes):
+        good = share * math.prod(right if vote > 0 else 1 - right for vote, right in zip(votes, on_good) if vote)
+        bad = (1 - share) * math.prod(right if vote < 0 else 1 - right for vote, right in zip(votes, on_bad) if vote)
+        return good / (good + bad)
+
+    share, on_good, on_bad = 0.85, [0.99] * len(RULES), [0.3] * len(RULES)
+    for _ in range(500):
+        good = {votes: count * chance(votes) for votes, count in patterns.items()}
+        share = (sum(good.values()) + 50 * 0.85) / (patterns.total() + 50)
+        for rule in range(len(RULES)):
+            voted = [votes for votes in patterns if votes[rule]]
+            on_good[rule] = mean({votes: good[votes] for votes in voted}, lambda votes: votes[rule] > 0, 0.99)
+            bad = {votes: patterns[votes] - good[votes] for votes in voted}
+            on_bad[rule] = max(mean(bad, lambda votes: votes[rule] < 0, 0.3), 1 - on_good[rule])
+    return chance
+
+
+def test_query_fits_and_decides_as_brute_force_does(spark, sample_dir):
+    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_dir, "documents")}
+    rows = rows_of(queries.document_quality(spark, sample_dir))
+    chance = plain_posterior(Counter({texts[row["doc_id"]]: tuple(row["votes"].values()) for row in rows}.values()))
+    for row in rows:
+        quality = chance(tuple(row["votes"].values()))
+        assert row["quality"] == pytest.approx(quality, abs=1e-5)
+        assert row["kept"] == (quality >= 0.5 and not row["base_failed"])
+
+
 def test_query_agrees_with_the_labels_that_it_never_saw(spark, sample_dir):
     result = queries.document_quality(spark, sample_dir)
     assert result.columns[:8] == ["doc_id", *plain.base_signals(""), "kept"]
