@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
-last return the columns of their input.
+last return the columns of their input, whatever their names.
 """
 
 import argparse
@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from casario.llm.exact_dedup import drop_copies
-from casario.llm.frames import stored, use_small_batches
+from casario.llm.frames import small_arrow_batches, stored
 from casario.llm.jaccard_join import drop_near_copies
 from casario.llm.packing import pack_documents
 from casario.llm.pii import redact_personal_data
@@ -19,31 +19,44 @@ from casario.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which include those with null or empty text."""
-    use_small_batches(spark)
-    return drop_low_quality(docs)
+    """Drop the documents that the quality rules reject, which include those with null or empty text.
+
+    Long texts are measured whole, repeated rows stay or go together, and an empty table stays empty.
+    """
+    with small_arrow_batches(spark):
+        return drop_low_quality(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row for each text, that with the largest id. Null text equals empty text, and null ids rank last."""
+    """Keep one row for each text, that with the largest id. Null text equals empty text, and null ids rank last.
+
+    Long texts are compared whole, a repeated row stays once, and an empty table stays empty.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar texts, that with the least id. Texts without words are like no other."""
-    use_small_batches(spark)
-    return drop_near_copies(docs)
+    """Keep one row of each group of similar texts, that with the least id. Texts without words are like no other.
+
+    Long texts are shingled whole, a repeated row stays at most once, and an empty table stays empty.
+    """
+    with small_arrow_batches(spark):
+        return drop_near_copies(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. All rows stay, and ``n_chars`` follows the texts that changed."""
-    use_small_batches(spark)
+    """Replace personal data by placeholders. All rows stay, and ``n_chars`` follows the texts that changed.
+
+    Null stays null, long texts are searched whole, repeated rows are redacted alike, and an empty table stays empty.
+    """
     return redact_personal_data(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens; one row per piece, with its ``ids``. Null text is empty."""
-    use_small_batches(spark)
+    """Pack every row into sequences of 2,048 tokens; one row per piece, with its ``ids``. Null text is empty.
+
+    Long texts are cut into several pieces, a repeated row is packed each time, and an empty table gives no pieces.
+    """
     return piece_layout(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), END_ID), "ids")
 
 
@@ -62,8 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     An empty table stays empty through all of them.
     """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with small_arrow_batches(spark):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
