@@ -215,14 +215,14 @@ def identify_languages(
     was learned. Every word of a text counts, however long it is. Null ids and repeated rows pass through, other columns
     are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(profiles))
     # A task holds a number for every word and language, so with many languages it takes less text at a time.
     slice_bytes = arrays.BATCH_BYTES * 4 // max(len(profiles.languages), 4)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices_by_size(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
-                found = _identify(batch["text"][part], shared.value, penalty)
+                found = _identify(batch["text"][part], LanguageProfiles(**shared.value), penalty)
                 yield pa.record_batch([batch["doc_id"][part], *found], schema.names)
 
     texts = texts_of(docs, id_column, text_column)

@@ -16,6 +16,7 @@ from casario.llm import arrays
 from casario.llm.frames import keyed_schema, texts_of
 
 PROBES_AT_ONCE = 1 << 20
+BATCH_ROUNDS = 16
 
 _RESULT = "n_words long, runs array<struct<start: long, length: long, period: long>>, n_dropped long, text string"
 
@@ -36,11 +37,29 @@ def _occurrences_around(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, after
 
 
+def _split_from_the_ends(segments: list, before: np.ndarray, after: np.ndarray, min_length: int) -> Iterator[list]:
+    """Split each segment at the lone word nearest to either end, which costs only as much as the smaller part."""
+    while segments:
+        start, stop = segments.pop()
+        if stop - start >= min_length:
+            inwards = (at for step in range((stop - start + 1) // 2) for at in (start + step, stop - 1 - step))
+            cut = next((at for at in inwards if before[at] < start and after[at] >= stop), None)
+            if cut is None:
+                yield [[start], [stop]]
+            else:
+                segments += (start, cut), (cut + 1, stop)
+
+
 def stable_segments(ids: np.ndarray, bounds: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and stops of the longest stretches, of at least ``min_length``, in which every word occurs twice."""
+    """The starts and stops of the longest stretches, of at least ``min_length``, in which every word occurs twice.
+
+    All segments are split together for some rounds. Where each cut only leads to the next, as in a numbered list that
+    names every item's predecessor, more rounds would take quadratic time, so the rest is split from the ends.
+    """
     before, after = _occurrences_around(ids)
-    segments, stable = np.stack([bounds[:-1], bounds[1:]]), [np.zeros((2, 0), np.int64)]
-    while (segments := segments[:, segments[1] - segments[0] >= min_length]).size:
+    segments, stable = np.stack([bounds[:-1], bounds[1:]]), []
+    for _ in range(BATCH_ROUNDS):
+        segments = segments[:, segments[1] - segments[0] >= min_length]
         starts, stops = segments
         lengths = stops - starts
         positions = arrays.ranges(starts, lengths)
@@ -48,6 +67,7 @@ def stable_segments(ids: np.ndarray, bounds: np.ndarray, min_length: int) -> tup
         cuts, is_cut = positions[is_alone], arrays.sums_of(is_alone, arrays.bounds_of(lengths)) > 0
         stable.append(segments[:, ~is_cut])
         segments = np.sort(np.hstack([segments[:, is_cut], [cuts + 1, cuts]]))
+    stable += _split_from_the_ends(segments.T.tolist(), before, after, min_length)
     return tuple(np.sort(np.hstack(stable)))
 
 

@@ -53,8 +53,14 @@ def test_it_runs_without_the_package_on_executors_and_writes_to_the_shared_folde
 import sys
 sys.path.insert(0, {str(Path(__file__).parents[2])!r})
 import corpus_pipeline
+from casario.llm import queries
+from casario.llm.periodic_runs import collapse_runs
 from casario.session import build_session
 pieces = corpus_pipeline.run(build_session("local[2]", {settings!r}), {tiny_dir!r})
 assert pieces.count() and all("/shared/" in path for path in pieces.inputFiles())
+for query in (queries.document_licenses, queries.cross_entropy_scores, queries.source_divergence):
+    assert query(pieces.sparkSession, {tiny_dir!r}).collect()
+assert queries.document_languages(pieces.sparkSession, {tiny_dir!r}).collect()
+assert collapse_runs(queries.read_corpus_table(pieces.sparkSession, {tiny_dir!r})).collect()
 """
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=600)

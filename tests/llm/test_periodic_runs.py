@@ -1,3 +1,4 @@
+import time
 from random import Random
 
 import numpy as np
@@ -26,6 +27,7 @@ def check(docs, rows, min_length=12):
 @pytest.mark.parametrize("min_length", [2, 5, 12])
 def test_overlapping_and_nested_runs_over_few_words(spark, monkeypatch, min_length):
     monkeypatch.setattr("casario.llm.periodic_runs.PROBES_AT_ONCE", 500)
+    monkeypatch.setattr("casario.llm.periodic_runs.BATCH_ROUNDS", min_length // 2)
     random = Random(min_length)
 
     def stutter(depth):
@@ -59,3 +61,10 @@ def test_splitting_goes_on_until_every_word_of_a_segment_repeats_in_it():
     ids = np.array([1, 2, 3, 3, 3, 4, 2, 1, 9, 4, 5, 6, 5, 6])
     starts, stops = stable_segments(ids, np.array([0, len(ids)]), 3)
     assert list(zip(starts, stops)) == [(2, 5), (10, 14)]
+
+
+def test_a_cascade_of_cuts_takes_about_linear_time():
+    numbers, started = np.arange(200_000), time.process_time()
+    ids = np.concatenate([np.stack([numbers + 2, numbers + 1], axis=1).ravel(), np.zeros(20, int)])
+    assert np.ravel(stable_segments(ids, np.array([0, len(ids)]), 12)).tolist() == [400_000, 400_020]
+    assert time.process_time() - started < 10
