@@ -8,6 +8,7 @@ import sys
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -53,8 +54,7 @@ class FileChoice:
         return fnmatchcase(name, self.name_pattern) and self.covers(parent)
 
 
-@dataclass(frozen=True)
-class TaskStore:
+class TaskStore(NamedTuple):
     """A store that tasks can open through Arrow. Paths in it are absolute, without scheme and host."""
 
     file_system: fs.FileSystem
@@ -62,12 +62,13 @@ class TaskStore:
 
     def list_files(self, spark: SparkSession, folder: str, choice: FileChoice) -> DataFrame:
         """The ``path`` and ``size`` of each chosen file below the folder."""
+        file_system, root = self
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for path in batch["path"].to_pylist():
-                    found = self.file_system.get_file_info(fs.FileSelector(self.root + path, allow_not_found=True))
-                    entries = ({"path": entry.path.removeprefix(self.root), "size": entry.size} for entry in found)
+                    found = file_system.get_file_info(fs.FileSelector(root + path, allow_not_found=True))
+                    entries = ({"path": entry.path.removeprefix(root), "size": entry.size} for entry in found)
                     taken = [entry for entry in entries if choice.takes(entry["path"], entry["size"] is None)]
                     yield pa.RecordBatch.from_pylist(taken, batch.schema)
 
@@ -80,12 +81,13 @@ class TaskStore:
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """The ``path`` and binary ``content`` of listed files. They are dealt out anew, so a large folder is shared."""
+        file_system, root = self
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 contents, held = [], 0
                 for done, path in enumerate(batch["path"].to_pylist(), 1):
-                    with self.file_system.open_input_stream(self.root + path, compression=None) as file:
+                    with file_system.open_input_stream(root + path, compression=None) as file:
                         contents.append(file.read())
                     held += len(contents[-1])
                     if held >= _BATCH_BYTES or done == len(batch):

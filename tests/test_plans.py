@@ -112,5 +112,8 @@ from casario.session import build_session
 spark = build_session("local[2]", {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2"}})
 for name in ("walk_pagination", "market_segments", "canonical_parishes"):
     assert jobs()[name](spark, {tiny_dir!r}).collect()
+assert jobs()["index_saved_pages"](spark, "unused", files_dir={str(tmp_path)!r}, runs=["1"]).collect()
 """
+    (tmp_path / "run_1/sale/homes/alfa/listings").mkdir(parents=True)
+    (tmp_path / "run_1/sale/homes/alfa/listings/1.html").write_text("<h1>Home")
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=300)
