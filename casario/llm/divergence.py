@@ -8,7 +8,6 @@ Terms are dealt into blocks and sources into tiles. One task compares two tiles
 and Spark adds up the blocks, so no task holds a language's vocabulary or all its sources.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,18 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casario.llm import arrays
 from casario.llm.count_trees import CountForest
 from casario.llm.frames import stored, text_of
+from casario.llm.term_counts import GROUP, common_term_uses
 from casario.operators.skew import lookup, top_per_key
 
 TERMS_PER_BLOCK = 3_800
 SOURCES_PER_TILE = 64
 
-GROUP = ("lang", "source")
-
-_BATCH_COUNTS = "lang string, term string, n_docs long, uses long, by_source array<struct<source: string, uses: long>>"
-
 
 @dataclass(frozen=True)
 class Shares:
@@ -65,32 +60,6 @@ class TermCounts(NamedTuple):
     uses: DataFrame
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each language and term of a batch, so that neither a common term nor a large source is a hot key."""
-    for unsorted in arrays.small_batches(batches):
-        batch = unsorted.sort_by([(name, "ascending") for name in GROUP])
-        langs, sources = (batch[name].dictionary_encode().indices.to_numpy() for name in GROUP)
-        data, bounds = arrays.bytes_of(pc.ascii_lower(batch["text"]))
-        found = arrays.marked_runs(data, bounds, (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))))
-        coded = found.values.dictionary_encode()
-        cells = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | arrays.owners_of(found.bounds))
-
-        by_doc = arrays.run_bounds(cells)
-        terms, docs = np.divmod(cells[by_doc[:-1]], 1 << 32)
-        by_lang, by_source = arrays.run_bounds(terms, langs[docs]), arrays.run_bounds(terms, langs[docs], sources[docs])
-        parts = [batch["source"].take(docs[by_source[:-1]]), np.diff(by_doc[by_source])]
-        uses = pa.StructArray.from_arrays(parts, ["source", "uses"])
-        yield pa.record_batch(
-            {
-                "lang": batch["lang"].take(docs[by_lang[:-1]]),
-                "term": coded.dictionary.take(terms[by_lang[:-1]]).cast(pa.string()),
-                "n_docs": np.diff(by_lang),
-                "uses": np.diff(by_doc[by_lang]),
-                "by_source": arrays.list_array(uses, np.searchsorted(by_source, by_lang)),
-            }
-        )
-
-
 def count_terms(
     docs: DataFrame,
     text_column: str = "text",
@@ -98,24 +67,20 @@ def count_terms(
     source_column: str = "source",
     min_docs: int = 30,
 ) -> TermCounts:
-    """Count the terms that stand in at least ``min_docs`` documents of their language, reading each text once.
-
-    A term is a run of ASCII letters and characters beyond ASCII, with only A to Z lower-cased.
-    """
+    """Count the terms that stand in at least ``min_docs`` documents of their language, and give them ids."""
     named = {"lang": lang_column, "source": source_column, "text": text_column}
     texts = docs.select(*(text_of(F.col(column).cast("string")).alias(name) for name, column in named.items()))
-    batches = stored(texts.mapInArrow(_count_batches, _BATCH_COUNTS))
-    terms = batches.groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs"), F.sum("uses").alias("lang_uses"))
-    kept = stored(terms.where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    sizes = stored(texts.groupBy(*GROUP).agg(F.sum(F.octet_length("text")).alias("size")))
+    counted = stored(common_term_uses(texts, sizes.agg(F.sum("size")).first()[0] or 0, min_docs))
+    kept = stored(counted.groupBy("lang", "term").agg(F.sum("uses").alias("lang_uses")))
     langs = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_uses").alias("lang_total"))
 
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("n_terms") / TERMS_PER_BLOCK)).alias("block")
     slot = F.row_number().over(Window.partitionBy("lang", "block").orderBy(F.desc("lang_uses"), "term")) - 1
     vocabulary = stored(lookup(kept, langs, ["lang"]).select(*kept.columns, block).withColumn("slot", slot))
 
-    used = batches.join(vocabulary, ["lang", "term"]).select(*vocabulary.columns, F.inline("by_source"))
-    uses = stored(used.groupBy(*vocabulary.columns, "source").agg(F.sum("uses").alias("uses")))
-    every_group = texts.select(*GROUP, F.lit(0).alias("uses")).union(uses.select(*GROUP, "uses"))
+    uses = stored(counted.join(vocabulary, ["lang", "term"]))
+    every_group = sizes.select(*GROUP, F.lit(0).alias("uses")).union(counted.select(*GROUP, "uses"))
     totals = every_group.groupBy(*GROUP).agg(F.sum("uses").alias("total"))
     return TermCounts(stored(lookup(totals, langs, ["lang"], "left").fillna(0)), vocabulary, uses)
 
@@ -190,7 +155,8 @@ def audit_sources(
     """``(lang, source, part, item, value, rank)``: two rankings for every group, by falling ``value`` from rank 1.
 
     Part ``pair`` has all its ``source_distances``, and part ``term`` the first ``top_terms`` of its ``overused_terms``.
-    Ties go by the UTF-8 bytes of ``item``.
+    Ties go by the UTF-8 bytes of ``item``. A term is a run of ASCII letters and characters beyond ASCII, with only A to
+    Z lower-cased, and is kept if it stands in ``min_docs`` documents of its language.
 
     A null text, language or source counts as the empty one. Texts of any length are counted whole, and a repeated row
     counts each time. A group without kept terms gives them all equal shares. Other columns are ignored, and an empty

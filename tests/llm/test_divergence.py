@@ -50,7 +50,8 @@ def test_odd_rows_ties_and_groups_without_terms(spark):
     check(spark, rows + [("tie", "d", "w w w w")] * 2, min_docs=2)
 
 
-def test_many_blocks_and_tiles_give_the_same_audit(spark, monkeypatch):
+def test_many_hops_blocks_and_tiles_give_the_same_audit(spark, monkeypatch):
+    monkeypatch.setattr("casario.llm.term_counts.FAN_OUT", 2)
     monkeypatch.setattr("casario.llm.divergence.TERMS_PER_BLOCK", 7)
     monkeypatch.setattr("casario.llm.divergence.SOURCES_PER_TILE", 4)
     random, terms = Random(0), [first + second for first in "abcDEFé" for second in "ghiJKL"]
