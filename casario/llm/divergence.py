@@ -85,8 +85,9 @@ def count_terms(
     return TermCounts(stored(lookup(totals, langs, ["lang"], "left").fillna(0)), vocabulary, uses)
 
 
-def _block_distances(rows: pa.Table, shares: Shares) -> pa.Table:
-    """One block's part of the distances within a tile, or between two. Each pair of sources is priced once."""
+def _block_distances(unsorted: pa.Table, shares: Shares) -> pa.Table:
+    """One block's part of the distances within a tile, or between two. In each pair the lesser source comes first."""
+    rows = unsorted.sort_by("source")
     leaves = rows["leaves"].combine_chunks()
     counts, filled = np.zeros((len(rows), rows["width"][0].as_py()), np.int64), leaves.flatten()
     counts[pc.list_parent_indices(leaves).to_numpy(), filled.field("slot").to_numpy()] = filled.field("uses")

@@ -10,7 +10,7 @@ from casario.llm import queries
 from casario.llm.count_trees import CountForest
 from casario.llm.divergence import Shares, audit_sources
 from tests.llm.corpus import ODD_ROWS, as_dicts, sql_rows, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 SCHEMA = "lang string, source string, text string"
 
@@ -59,7 +59,10 @@ def test_many_hops_blocks_and_tiles_give_the_same_audit(spark, monkeypatch):
     def text():
         return "_".join(terms[int(len(terms) * random.random() ** 3)] for _ in range(random.randint(0, 12)))
 
-    check(spark, [(random.choice("xy"), f"s{max(random.randint(-9, 17), 0)}", text()) for _ in range(300)], min_docs=6)
+    rows = [(random.choice("xy"), f"s{max(random.randint(-9, 17), 0)}", text()) for _ in range(300)]
+    # As on a cluster, the sources then reach each block in another order.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        check(spark, rows, min_docs=6)
 
 
 def test_empty_table(spark):
