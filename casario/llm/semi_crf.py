@@ -179,6 +179,10 @@ class SemiCrf:
         np.maximum.at(best, features[is_whole] % len(best), self.weights[:-1][is_whole])
         self._best_steps = (steps.max(axis=0) + steps.max(axis=1))[1:]
         self._ceilings = best.reshape(1 << _TEMPLATE_BITS, 1 << TRAIT_BITS, labels).sum(axis=0) + self._best_steps
+        # A span has at least the traits of its first token, and at most those of the tokens within reach.
+        least, most, own = np.indices((1 << TRAIT_BITS,) * 3).reshape(3, -1, 1 << TRAIT_BITS)
+        is_between = (least & own == least) & (own & most == own)
+        self._ceilings_between = np.where(is_between[:, :, None], self._ceilings, 0).max(axis=1)
 
     @classmethod
     def fit(
@@ -231,10 +235,8 @@ class SemiCrf:
         heads, tails = _heads_and_tails(*map(self._weighed, (lattice.opening, lattice.closing, lattice.joining)))
         tails[~lattice.may_close] = -np.inf
         nearby_traits = _over_windows(np.bitwise_or, lattice.traits, lattice.max_length)
-        combinations = np.arange(len(self._ceilings))
-        is_within = (combinations[:, None] & combinations) == combinations
-        any_ceilings = np.where(is_within[:, :, None], self._ceilings, 0).max(axis=1)
-        hopes = heads + _over_windows(np.maximum, tails, lattice.max_length) + any_ceilings.take(nearby_traits, axis=0)
+        ceilings = self._ceilings_between.take(lattice.traits.astype(int) << TRAIT_BITS | nearby_traits, axis=0)
+        hopes = heads + _over_windows(np.maximum, tails, lattice.max_length) + ceilings
         starts, found = np.flatnonzero((hopes > 0).any(axis=1) & lattice.may_open), []
 
         for first in range(0, len(starts), _STARTS_AT_ONCE):
