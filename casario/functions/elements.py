@@ -1,12 +1,14 @@
 """Pages as flat arrays of elements and texts, which Spark's array functions, generators and joins can query.
 
-Both arrays are in document order and numbered from 0. An element has:
+All arrays are in document order and numbered from 0. An element has:
 
-- ``tag``, in lower case, ``classes``, and a map of the ``attributes`` that were asked for;
+- ``tag``, in lower case, ``classes``, and a map of the ``attributes`` that were asked for, null without any;
 - its own ``index``, and ``stop``: the elements inside it are those between the two, both excluded;
 - the index of its ``parent``, null for the root, and its ``depth``, the number of elements around it;
 - ``text_start`` and ``text_count``, the text nodes inside it;
-- ``own_text``, the index of its first direct text node, null if it has none.
+- ``own_text``, its first direct text node, null if it has none.
+
+``class_names`` has the classes of all elements in a row, and ``class_owners`` the index of the element of each.
 """
 
 import re
@@ -30,9 +32,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_TYPE = """
     elements array<struct<
         tag: string, classes: array<string>, attributes: map<string, string>,
-        index: int, stop: int, parent: int, depth: int, text_start: int, text_count: int, own_text: int
+        index: int, stop: int, parent: int, depth: int, text_start: int, text_count: int, own_text: string
     >>,
-    texts array<string>
+    texts array<string>,
+    class_names array<string>,
+    class_owners array<int>
 """
 
 _PAGES_AT_ONCE = 500
@@ -42,7 +46,7 @@ _CLASS = re.compile(r"[^ \t\n\f\r]+")
 def _tag_columns(outline: Outline, attributes: Collection[str]) -> pa.RecordBatch:
     """One row for each code of the outline."""
     classes = [_CLASS.findall(dict(kind[1:]).get("class", "")) for kind in outline.codes]
-    listed = [[pair for pair in kind[1:] if pair[0] in attributes] for kind in outline.codes]
+    listed = [[pair for pair in kind[1:] if pair[0] in attributes] or None for kind in outline.codes]
     return pa.record_batch(
         {
             "tag": pa.array([kind[0] for kind in outline.codes], pa.string()),
@@ -90,17 +94,26 @@ def _flat_pages(sources: Sequence[str], attributes: Collection[str]) -> pa.Array
         "depth": depths[starts],
         "text_start": texts_so_far[starts] - first_text,
         "text_count": texts_so_far[ends] - texts_so_far[starts],
-        "own_text": np.ma.array(texts_so_far[followers] - first_text - 1, mask=is_end[followers]),
     }
     elements = _tag_columns(outline, attributes).take(FIRST_CODE - events[starts])
     for name, numbers in positions.items():
         elements = elements.append_column(name, pa.array(numbers.astype(np.int32)))
-    lists = _lists(elements.to_struct_array(), np.flatnonzero(is_root)), _lists(texts, first_text[is_root])
-    return pa.StructArray.from_arrays(lists, ["elements", "texts"])
+    own_texts = texts.take(pa.array(texts_so_far[followers] - 1, mask=is_end[followers]))
+    elements = elements.append_column("own_text", own_texts)
+
+    page_starts, classes = np.flatnonzero(is_root), elements["classes"]
+    class_starts, owners = classes.offsets.to_numpy()[page_starts], pc.list_parent_indices(classes)
+    lists = {
+        "elements": _lists(elements.to_struct_array(), page_starts),
+        "texts": _lists(texts, first_text[is_root]),
+        "class_names": _lists(classes.values, class_starts),
+        "class_owners": _lists(elements["index"].take(owners), class_starts),
+    }
+    return pa.record_batch(lists).to_struct_array()
 
 
 def page_elements(html: Column | str, attributes: Collection[str] = ()) -> Column:
-    """The struct ``(elements, texts)`` of a page, with entities decoded and without comments and template content.
+    """A page as a struct of ``PAGE_TYPE``, with entities decoded and without comments and template content.
 
     Null HTML counts as an empty page, and copies within a batch are parsed once. Give the result a column of its own
     before using it in several places, as each use of the expression parses anew.

@@ -80,7 +80,7 @@ class Selection:
         return (tested | {self.read.partition("@")[2].lower()}) - {""}
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing the value once however often it is used."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
@@ -109,7 +109,7 @@ def inside(page: Column, outer: Column) -> Column:
 
         return F.flatten(F.transform(F.sort_array(found["stop"]), stretch))
 
-    return _once(outer, stretches)
+    return once(outer, stretches)
 
 
 def first_inside(outer: Column, inner: Column) -> Column:
@@ -126,7 +126,7 @@ def first_inside(outer: Column, inner: Column) -> Column:
         following = F.transform(places, lambda place, number: F.get(inners, place - number))
         return F.zip_with(outers, following, lambda around, first: F.when(first["index"] < around["stop"], first))
 
-    return _once(outer, lambda outers: _once(inner, lambda inners: firsts(outers, inners)))
+    return once(outer, lambda outers: once(inner, lambda inners: firsts(outers, inners)))
 
 
 def classes_around(page: Column, element: Column) -> Column:
@@ -146,32 +146,39 @@ def matching(page: Column, css: str) -> Column:
     return reduce(lambda found, step: step.fitting(inside(page, found)), further, first.fitting(page["elements"]))
 
 
-def mentioning(page: Column, elements: Column, phrases: Sequence[str]) -> Column:
-    """Those of the elements whose first direct text node contains one of the phrases."""
+def first_matching(page: Column, css: str) -> Column:
+    """The first element that fits a selector, or null. A lone class or tag is found without testing each element."""
+    match _steps(css):
+        case [_Step("", [name], "", "")]:
+            index = F.get(page["class_owners"], F.array_position(page["class_names"], name).cast("int") - 1)
+        case [_Step(tag, [], "", "")] if tag:
+            index = F.array_position(page["elements"]["tag"], tag).cast("int") - 1
+        case _:
+            return F.get(matching(page, css), 0)
+    return F.get(page["elements"], index)
 
-    def mentions(element: Column) -> Column:
-        own_text = F.get(page["texts"], element["own_text"])
-        return reduce(or_, (own_text.contains(phrase) for phrase in phrases), F.lit(False))
 
-    return F.filter(elements, mentions)
+def mentioning(elements: Column, phrases: Sequence[str]) -> Column:
+    """Those of the elements whose first direct text node contains one of the phrases."""
+    return F.filter(elements, lambda element: reduce(or_, map(element["own_text"].contains, phrases), F.lit(False)))
 
 
-def selected(page: Column, selection: Selection, finish: Callable[[Column], Column] | None = None) -> Column:
-    """What a selection reads on a page whose elements list its ``attributes``, each value passed through ``finish``."""
+def selected(page: Column, selection: Selection) -> Column:
+    """What a selection reads on a page whose elements list its ``attributes``."""
 
     def read(element: Column) -> Column:
         if selection.read == "text":
             return text_of(page, element)
         return element["tag"] if selection.read == "tag" else attribute_of(element, selection.read[1:])
 
-    found = matching(page, selection.css)
     if selection.containing:
-        found = mentioning(page, found, selection.containing)
-    if not selection.every:
-        found = F.slice(found, 1, 1)
+        found = mentioning(matching(page, selection.css), selection.containing)
+        found = found if selection.every else F.slice(found, 1, 1)
+    elif selection.every:
+        found = matching(page, selection.css)
+    else:
+        found = F.array(first_matching(page, selection.css))
     if selection.inner:
         found = first_inside(found, matching(page, selection.inner))
     values = F.transform(found, read)
-    if finish:
-        values = F.transform(values, lambda value: finish(value))
     return values if selection.every else F.get(values, 0)

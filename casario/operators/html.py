@@ -5,22 +5,31 @@ of them also work on streams. Spark moves no filter past the listing, so filter
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casario.functions.elements import page_elements
-from casario.functions.selection import Selection, matching, mentioning, selected, text_of
+from casario.functions.selection import Selection, matching, mentioning, once, selected, text_of
 from casario.functions.text import cleaned, or_empty, shortened, trimmed
 from casario.site import TextField
 
+_PAGE = "_page"
+
+
+@lru_cache(maxsize=256)
+def _of_page(expression: Callable[..., Column], wanted: Selection | TextField) -> Column:
+    """Each expression takes hundreds of calls to the JVM to build, and a stream needs it again for every batch."""
+    return expression(F.col(_PAGE), wanted)
+
 
 def from_elements(
     pages: DataFrame, columns: Callable[[Column], Mapping[str, Column]], attributes: Collection[str] = ()
 ) -> DataFrame:
     """Replace ``html`` by columns that are computed from its ``page_elements``."""
-    listed = pages.withColumn("_page", page_elements("html", attributes)).drop("html")
-    return listed.withColumns(dict(columns(F.col("_page")))).drop("_page")
+    listed = pages.withColumn(_PAGE, page_elements("html", attributes)).drop("html")
+    return listed.withColumns(dict(columns(F.col(_PAGE)))).drop(_PAGE)
 
 
 def attributes_for(selections: Collection[Selection]) -> set[str]:
@@ -31,14 +40,13 @@ def attributes_for(selections: Collection[Selection]) -> set[str]:
 def element_rows(pages: DataFrame, css: str = "*", attributes: Collection[str] = ()) -> DataFrame:
     """One row for each element that fits the selector, for joins and aggregates over the markup of many pages.
 
-    In place of ``html`` stand its ``tag``, ``classes``, ``attributes``, ``index``, ``stop``, ``parent`` and ``depth``
-    as in ``page_elements``, its first direct text node ``own_text``, and all its ``text``, untrimmed.
+    In place of ``html`` stand its ``tag``, ``classes``, ``attributes``, ``index``, ``stop``, ``parent``, ``depth`` and
+    ``own_text`` as in ``page_elements``, and all its ``text``, untrimmed.
     """
 
     def with_texts(page: Column) -> dict[str, Column]:
         def described(element: Column) -> Column:
-            own = element.withField("own_text", F.get(page["texts"], element["own_text"]))
-            return own.withField("text", text_of(page, element)).dropFields("text_start", "text_count")
+            return element.withField("text", text_of(page, element)).dropFields("text_start", "text_count")
 
         return {"_elements": F.transform(matching(page, css), described)}
 
@@ -48,16 +56,12 @@ def element_rows(pages: DataFrame, css: str = "*", attributes: Collection[str] =
 
 def select_html(pages: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Replace ``html`` by one column per selection."""
-
-    def columns(page: Column) -> dict[str, Column]:
-        return {name: selected(page, selection) for name, selection in selections.items()}
-
-    return from_elements(pages, columns, attributes_for(selections.values()))
+    return select_fields(pages, {}, also=selections)
 
 
 def first_text(page: Column, field: TextField) -> Column:
     """The first non-empty trimmed text among a field's candidates, not yet shortened. Later ones are not tried."""
-    return or_empty(*(selected(page, selection, cleaned) for selection in field.selections))
+    return or_empty(*(once(selected(page, selection), cleaned) for selection in field.selections))
 
 
 def as_recorded(text: Column, field: TextField) -> Column:
@@ -70,14 +74,11 @@ def select_fields(
 ) -> DataFrame:
     """Replace ``html`` by text fields, each ``""`` if the page lacks it, and by the raw selections in ``also``."""
     also = also or {}
-
-    def columns(page: Column) -> dict[str, Column]:
-        raw = {name: selected(page, selection) for name, selection in also.items()}
-        return raw | {name: first_text(page, field) for name, field in fields.items()}
-
+    columns = {name: _of_page(selected, selection) for name, selection in also.items()}
+    columns |= {name: _of_page(first_text, field) for name, field in fields.items()}
     selections = [*also.values(), *(selection for field in fields.values() for selection in field.selections)]
-    found = from_elements(pages, columns, attributes_for(selections))
-    return found.withColumns({name: as_recorded(F.col(name), field) for name, field in fields.items()})
+    cut = {name: as_recorded(F.col(name), field) for name, field in fields.items() if field.max_chars is not None}
+    return from_elements(pages, lambda _: columns, attributes_for(selections)).withColumns(cut)
 
 
 def elements_mentioning(pages: DataFrame, phrases: Sequence[str]) -> DataFrame:
@@ -90,7 +91,7 @@ def elements_mentioning(pages: DataFrame, phrases: Sequence[str]) -> DataFrame:
         def described(element: Column) -> Column:
             return F.struct(element["tag"].alias("tag"), trimmed(text_of(page, element)).alias("text"))
 
-        return {"matches": F.transform(mentioning(page, page["elements"], phrases), described)}
+        return {"matches": F.transform(mentioning(page["elements"], phrases), described)}
 
     return from_elements(pages, columns)
 

@@ -21,7 +21,7 @@ def class_usage(captures: DataFrame) -> DataFrame:
     """``(run_id, class_name, pages)`` over the latest loaded capture of each page. A null class counts all pages."""
 
     def columns(page: Column) -> dict[str, Column]:
-        return {"classes": F.array_distinct(F.flatten(page["elements"]["classes"]))}
+        return {"classes": F.array_distinct(page["class_names"])}
 
     pages = latest_per_page(from_elements(_loaded_pages(captures), columns))
     named = pages.select("run_id", F.explode(F.array_append("classes", F.lit(None))).alias("class_name"))

@@ -1,5 +1,7 @@
 """From captured listing pages to bronze rows. Nothing here shuffles, and all of it also works on streams."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,7 +13,7 @@ from casario.functions.urls import forward_slashes, listing_id
 from casario.operators.captures import loaded
 from casario.operators.html import select_fields, select_html
 from casario.schemas import BRONZE, FAILED_CAPTURES, MARKET
-from casario.site import PORTAL, SiteProfile
+from casario.site import PORTAL, SiteProfile, Vocabulary
 
 _SAVED_PATH = r"(?:\A|/)run_([^/]+)/([^/]+)/([^/]+)/([^/]+)/listings/([^/]+)\.html\z"
 _SAVED_PATH_PARTS = ("run_id", *MARKET, "listing_id")
@@ -22,10 +24,25 @@ def energy_notes(site: SiteProfile) -> dict[str, Selection]:
     return {"energy_notes": Selection(containing=site.vocabulary.energy_markers, every=True)}
 
 
+@lru_cache
+def _features(vocabulary: Vocabulary) -> dict[str, Column]:
+    """Built once, like the next, as a stream needs them again for every batch."""
+    return feature_columns(F.col("feature_text"), vocabulary)
+
+
+@lru_cache
+def _grades(vocabulary: Vocabulary) -> dict[str, Column]:
+    description = F.col("description")
+    return {
+        "_in_description": energy_grade(description, vocabulary),
+        "_on_page": F.when(description != "", first_energy_grade(F.col("energy_notes"), vocabulary)),
+    }
+
+
 def with_features(pages: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
     """Lower-case ``feature_text`` and add the rooms, dwelling type, completion year and status that it states."""
     lowered = pages.withColumn("feature_text", F.lower("feature_text"))
-    return lowered.withColumns(feature_columns(F.col("feature_text"), site.vocabulary))
+    return lowered.withColumns(_features(site.vocabulary))
 
 
 def with_energy_certificate(pages: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:
@@ -33,11 +50,7 @@ def with_energy_certificate(pages: DataFrame, site: SiteProfile = PORTAL) -> Dat
 
     The description is searched first, then the notes. A page without a description gets no grade at all.
     """
-    description, in_description, on_page = F.col("description"), F.col("_in_description"), F.col("_on_page")
-    grades = {
-        "_in_description": energy_grade(description, site.vocabulary),
-        "_on_page": F.when(description != "", first_energy_grade(F.col("energy_notes"), site.vocabulary)),
-    }
+    grades, in_description, on_page = _grades(site.vocabulary), F.col("_in_description"), F.col("_on_page")
     choice = {
         "energy_certificate": F.coalesce(in_description, on_page),
         "energy_source": F.when(in_description.isNotNull(), "description").when(on_page.isNotNull(), "page"),

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same plans for every batch, with more generated classes than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

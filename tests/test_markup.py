@@ -138,14 +138,14 @@ def test_only_the_first_direct_text_node_is_searched(spark, html, tags):
 def test_a_page_is_listed_as_flat_elements_and_texts(spark):
     pages = pages_of(spark, ["<p class='a  b' id=x>1<!-- -->2<a href=u>3</a></i>&lt;<br>"])
     page = pages.select(page_elements("html", ["href"])).first()[0]
-    assert page.texts == ["1", "2", "3", "<"]
+    assert (page.texts, page.class_names, page.class_owners) == (["1", "2", "3", "<"], ["a", "b"], [3, 3])
     assert list(map(tuple, page.elements)) == [
-        ("html", [], {}, 0, 6, None, 0, 0, 4, None),
-        ("head", [], {}, 1, 2, 0, 1, 0, 0, None),
-        ("body", [], {}, 2, 6, 0, 1, 0, 4, None),
-        ("p", ["a", "b"], {}, 3, 6, 2, 2, 0, 4, 0),
-        ("a", [], {"href": "u"}, 4, 5, 3, 3, 2, 1, 2),
-        ("br", [], {}, 5, 6, 3, 3, 4, 0, None),
+        ("html", [], None, 0, 6, None, 0, 0, 4, None),
+        ("head", [], None, 1, 2, 0, 1, 0, 0, None),
+        ("body", [], None, 2, 6, 0, 1, 0, 4, None),
+        ("p", ["a", "b"], None, 3, 6, 2, 2, 0, 4, "1"),
+        ("a", [], {"href": "u"}, 4, 5, 3, 3, 2, 1, "3"),
+        ("br", [], None, 5, 6, 3, 3, 4, 0, None),
     ]
 
 
@@ -186,6 +186,9 @@ def test_attributes_keep_query_parameters_that_look_like_entities(spark):
 def test_inner_selection_gives_one_entry_per_outer_match(spark):
     html = "<li><a href=1></a><a href=2></a><li><li><a></a><a href=3></a><li><ul><li><a href=4>"
     assert select(spark, html, "li", inner="a", read="@href") == ["1", None, None, "4", "4"]
+    first = Selection("li", inner="a", read="@href")
+    found = select_all(spark, [html, "<a href=1>", "<li><li><a href=1>"], [first])
+    assert [page[first] for page in found] == ["1", None, None]
 
 
 @pytest.mark.parametrize("options", [{"css": "a > b"}, {"css": "#id"}, {"css": ""}, {"read": "html"}, {"inner": "a,b"}])

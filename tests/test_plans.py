@@ -16,6 +16,7 @@ from casario.lineage import written
 from casario.operators.harvest import chosen_listings, standing_capture_ids
 from casario.operators.listings import extract, to_bronze
 from casario.operators.skew import lookup
+from casario.plans import extraction
 from casario.schemas import MARKET, PAGE
 from casario.sources.tables import read_table
 from tests.support import files_under, plan_of, settings, values, write_tables
@@ -73,6 +74,15 @@ def test_resuming_shuffles_html_only_by_capture_id(spark, tiny_dir, capsys):
         assert "Anti" not in plan_of(listings) and plan_of(listings).count("EvalPython") == 1
 
 
+def test_extracted_rows_are_shuffled_once_on_their_way_to_storage(spark, tiny_dir, monkeypatch, capsys):
+    writes = {}
+    monkeypatch.setattr(extraction, "write_runs", lambda rows, path, **how: writes.update({path: (rows, how)}))
+    extraction.extract_listings(spark, tiny_dir, "out")
+    rows, how = writes["out/bronze"]
+    assert len(exchanges_of(rows, capsys)) == 1 and not how["gather"] and "InMemoryRelation" not in plan_of(rows)
+    assert "EvalPython" not in plan_of(writes["out/rejects"][0])
+
+
 @pytest.mark.parametrize("partitions", [3, 24])
 def test_files_per_run_do_not_grow_with_the_shuffle_partitions(spark, tiny_dir, tmp_path, partitions):
     changes = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
