@@ -22,11 +22,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casario.functions import markup
+from casario.functions import markup, nesting
 from casario.functions.markup import CLOSE, FIRST_CODE, Outline
+from casario.functions.nesting import Reading, read_sound_pages
 
-# The UDF travels with its helper, so executors need no copy of this package.
+# The UDF travels with its helpers, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(nesting)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_TYPE = """
@@ -60,14 +62,27 @@ def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
 
 
-def _flat_pages(sources: Sequence[str], attributes: Collection[str]) -> pa.Array:
-    outline = Outline({"class", *attributes})
-    for source in sources:
-        outline.add(source)
+def _repaired(sources: Sequence[str], pages: np.ndarray, outline: Outline) -> Reading:
+    for page in pages:
+        outline.add(sources[page])
     events = np.array(outline.events, np.int64)
+    return Reading(pages, events, pa.array(outline.texts, pa.string()).take(events[events >= 0]))
+
+
+def _read(pages: Sequence[str], outline: Outline) -> Reading:
+    """All the pages, with the sound ones first."""
+    sources = [page.replace("\r\n", "\n").replace("\r", "\n") if "\r" in page else page for page in pages]
+    sources = [source.replace("\0", "") for source in sources]
+    sound = read_sound_pages(sources, outline)
+    broken = _repaired(sources, np.setdiff1d(np.arange(len(sources)), sound.pages), outline)
+    numbers, events, pieces = zip(sound, broken)
+    return Reading(np.concatenate(numbers), np.concatenate(events), pa.concat_arrays(pieces))
+
+
+def _flat_pages(reading: Reading, tags: pa.RecordBatch) -> pa.Array:
+    _, events, pieces = reading
     is_piece = events >= 0
     starts_text = is_piece & ~np.roll(is_piece, 1)
-    pieces = pa.array(outline.texts, pa.string()).take(events[is_piece])
     texts = pc.binary_join(_lists(pieces, np.flatnonzero(starts_text[is_piece])), "")
 
     events = events[starts_text | (events == CLOSE) | (events <= FIRST_CODE)]
@@ -95,7 +110,7 @@ def _flat_pages(sources: Sequence[str], attributes: Collection[str]) -> pa.Array
         "text_start": texts_so_far[starts] - first_text,
         "text_count": texts_so_far[ends] - texts_so_far[starts],
     }
-    elements = _tag_columns(outline, attributes).take(FIRST_CODE - events[starts])
+    elements = tags.take(FIRST_CODE - events[starts])
     for name, numbers in positions.items():
         elements = elements.append_column(name, pa.array(numbers.astype(np.int32)))
     own_texts = texts.take(pa.array(texts_so_far[followers] - 1, mask=is_end[followers]))
@@ -112,6 +127,17 @@ def _flat_pages(sources: Sequence[str], attributes: Collection[str]) -> pa.Array
     return pa.record_batch(lists).to_struct_array()
 
 
+def _listed(pages: pa.Array, attributes: Collection[str]) -> pa.Array:
+    distinct = pages.fill_null("").dictionary_encode()
+    flat, numbers = [], []
+    for first in range(0, max(len(distinct.dictionary), 1), _PAGES_AT_ONCE):
+        outline = Outline({"class", *attributes})
+        reading = _read(distinct.dictionary.slice(first, _PAGES_AT_ONCE).to_pylist(), outline)
+        flat.append(_flat_pages(reading, _tag_columns(outline, attributes)))
+        numbers.append(first + reading.pages)
+    return pa.concat_arrays(flat).take(np.argsort(np.concatenate(numbers))[distinct.indices])
+
+
 def page_elements(html: Column | str, attributes: Collection[str] = ()) -> Column:
     """A page as a struct of ``PAGE_TYPE``, with entities decoded and without comments and template content.
 
@@ -121,10 +147,7 @@ def page_elements(html: Column | str, attributes: Collection[str] = ()) -> Colum
     listed = frozenset(name.lower() for name in attributes)
 
     def list_elements(pages: pa.Array) -> pa.Array:
-        distinct = pages.fill_null("").dictionary_encode()
-        firsts = range(0, max(len(distinct.dictionary), 1), _PAGES_AT_ONCE)
-        flat = [_flat_pages(distinct.dictionary.slice(first, _PAGES_AT_ONCE).to_pylist(), listed) for first in firsts]
-        return pa.concat_arrays(flat).take(distinct.indices)
+        return _listed(pages, listed)
 
     # Without the flag, Spark copies the UDF into filters on its result and parses every page twice.
     return F.arrow_udf(list_elements, PAGE_TYPE).asNondeterministic()(F.make_valid_utf8(html))

@@ -23,23 +23,23 @@ def _names(names: str) -> frozenset[str]:
 
 # Element categories of the HTML standard.
 _FRAME = _names("html head body")
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_HEAD = _names("base link meta noscript script style template title")
+VOID = _names("area base br col embed hr img input link meta param source track wbr")
+HEAD = _names("base link meta noscript script style template title")
 _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _TABLE_PARTS = _names("caption colgroup tbody td tfoot th thead tr")
 _TABLE_FRAME = _names("table tbody tfoot thead tr")
 _IN_TABLE_FRAME = _TABLE_PARTS | _names("col script style template")
 _RAW_TEXT = _names("iframe noembed noframes script style textarea title xmp")
 _FOREIGN = _names("math svg")
 _HTML_IN_FOREIGN = _names("desc foreignobject mi mn mo ms mtext title")
-_ENDS_FOREIGN = _HEADINGS | _names(
+_ENDS_FOREIGN = HEADINGS | _names(
     "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre ruby "
     "s small span strike strong sub sup table tt u ul var"
 )
 _TABLE_SCOPE = _names("table template")
 _SCOPE = _TABLE_SCOPE | _names("applet caption marquee object td th")
-_BLOCKS = _HEADINGS | _names(
+_BLOCKS = HEADINGS | _names(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp"
 )
@@ -65,11 +65,11 @@ _IMPLIED_ENDS = {
     "button": ({"button"}, _SCOPE),
 }
 # Start tags that always need more thought than being nested in the current element.
-_IRREGULAR = _FRAME | _VOID | _RAW_TEXT | _FOREIGN | _TABLE_PARTS | _HEADINGS | _names("dd dt pre table template")
+_IRREGULAR = _FRAME | VOID | _RAW_TEXT | _FOREIGN | _TABLE_PARTS | HEADINGS | _names("dd dt pre table template")
 
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
-_TEXT_AND_MARKUP = re.compile(
+TEXT_AND_MARKUP = re.compile(
     rf"""([^<]*+(?:<(?![a-z!?]|/.)[^<]*+)*+)
          (?: <((?:/[a-z]|([a-z][^\s/>]*+)){_TAG_REST})>  # a tag,
              (?(3)(?:([^<]++)</\3>)?)                    # with its text and end tag if nothing else is inside
@@ -95,7 +95,7 @@ _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
@@ -105,7 +105,7 @@ def _decoded(text: str) -> str:
 
 def _attribute_entity(match: re.Match) -> str:
     """Attributes decode only whole entity names, which keeps ``?a=1&copy=2`` intact."""
-    return _decoded(match[0]) if match[1].startswith("#") else NAMED_ENTITIES.get(match[1], match[0])
+    return decoded(match[0]) if match[1].startswith("#") else NAMED_ENTITIES.get(match[1], match[0])
 
 
 class _Tag:
@@ -140,8 +140,8 @@ class Outline(dict):
         return tag
 
     def add(self, html: str) -> None:
-        """Append a page. Its events open and close exactly one outermost element."""
-        self.events += _Balancer(self).events_of(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+        """Append a page without carriage returns and NULs. Its events open and close exactly one outermost element."""
+        self.events += _Balancer(self).events_of(html)
 
 
 class _Open:
@@ -190,14 +190,14 @@ class _Balancer:
         """Read until text has to be treated differently, and tell where to go on. Common cases call no method."""
         tags, texts, opened, by_name = self._tags, self._texts, self._open, self._open_by_name
         current, is_plain = opened[-1], self._is_plain()
-        for token in _TEXT_AND_MARKUP.finditer(html, position):
+        for token in TEXT_AND_MARKUP.finditer(html, position):
             text, source, _, only_text = token.groups()
             sink = current.sink
             if text and is_plain:
                 sink.append(len(texts))
-                texts.append(_decoded(text) if "&" in text else text)
+                texts.append(decoded(text) if "&" in text else text)
             elif text:
-                self._text(_decoded(text))
+                self._text(decoded(text))
             if not source:
                 opened[-1].sink.append(COMMENT)
                 continue
@@ -213,7 +213,7 @@ class _Balancer:
             elif is_plain and not (tag.is_irregular or by_name[tag.ends] or (tag.ends_p and by_name["p"])):
                 if only_text:
                     sink += tag.code, len(texts), CLOSE
-                    texts.append(_decoded(only_text) if "&" in only_text else only_text)
+                    texts.append(decoded(only_text) if "&" in only_text else only_text)
                 else:
                     current = _Open(tag, current.level + tag.is_special, sink)
                     sink.append(tag.code)
@@ -223,7 +223,7 @@ class _Balancer:
             elif self._start(tag) and (name in _RAW_TEXT or name == "pre"):
                 return self._read_raw(name, html, token.end(2) + 1)
             elif only_text:
-                self._text(_decoded(only_text))
+                self._text(decoded(only_text))
                 self._end(name)
             current, is_plain = opened[-1], self._is_plain()
         return len(html)
@@ -236,7 +236,7 @@ class _Balancer:
         if name == "pre":
             return position
         content = _RAW_CONTENT[name].match(html, position)
-        self._write_text(_decoded(content[1]) if name in ("title", "textarea") else content[1], True)
+        self._write_text(decoded(content[1]) if name in ("title", "textarea") else content[1], True)
         self._pop()
         return content.end()
 
@@ -265,7 +265,7 @@ class _Balancer:
             return False
         self._push(tag)
         is_foreign = is_foreign or name in _FOREIGN
-        is_empty = tag.self_closing if is_foreign else name in _VOID
+        is_empty = tag.self_closing if is_foreign else name in VOID
         if is_empty:
             self._pop()
         elif is_foreign and name not in _HTML_IN_FOREIGN:
@@ -275,7 +275,7 @@ class _Balancer:
     def _make_room(self, tag: _Tag) -> bool:
         """Close the elements that a start tag ends, and tell whether it opens one of its own."""
         name = tag.name
-        if name not in _HEAD and name not in ("html", "head"):
+        if name not in HEAD and name not in ("html", "head"):
             self._leave_head()
         if name in _FRAME:
             for element in self._open[:2]:
@@ -286,14 +286,14 @@ class _Balancer:
             self._close(self._find_open(*_IMPLIED_ENDS[name]))
         if name in _BLOCKS:
             self._close(self._find_open(("p",), _END_BARRIERS["p"]))
-            if name in _HEADINGS and self._open[-1].tag.name in _HEADINGS:
+            if name in HEADINGS and self._open[-1].tag.name in HEADINGS:
                 self._pop()
         elif name in _TABLE_PARTS:
             if not self._find_open(("table",), _TABLE_SCOPE):
                 return False
             while self._open[-1].tag.name not in _TABLE_FRAME:
                 self._pop()
-        elif name not in _HEAD:
+        elif name not in HEAD:
             if name == "a":
                 self._end("a")
             self._resume_formatting()
@@ -304,7 +304,7 @@ class _Balancer:
             if tag.name == name:
                 self._alike[tag.code] -= 1
                 return self._interrupted.remove(tag)
-        wanted = _HEADINGS if name in _HEADINGS else () if name in _FRAME else (name,)
+        wanted = HEADINGS if name in HEADINGS else () if name in _FRAME else (name,)
         element = self._find_open(wanted, _END_BARRIERS.get(name, _SPECIAL))
         if element and name in _FORMATTING:
             self._end_formatting(element)
