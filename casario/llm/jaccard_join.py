@@ -249,9 +249,15 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each group of ``similarity_groups``, that with the least id, with all its columns unchanged.
 
-    A repeated row stays at most once, even if it has no words, and an empty table stays empty.
+    A repeated row stays at most once, even if it has no words, and an empty table stays empty. The rows are joined only
+    with the keys of those that go or repeat, so their text is not shuffled while Spark measures that list as small.
     """
     row = unused_name("row", docs)
-    staying = _first_rows(docs, id_column, text_column, similarity).where("row = first_row")
-    distinct = one_per_key(docs.withColumn(row, row_key(id_column, text_column)), [row], [], text_column)
-    return distinct.join(staying.select(F.col("row").alias(row)), row, "semi").drop(row)
+    verdicts = _first_rows(docs, id_column, text_column, similarity).groupBy("row")
+    counted = verdicts.agg(F.count_if(F.col("row") == F.col("first_row")).alias("staying"))
+    exceptions = stored(counted.where("staying <> 1").withColumnRenamed("row", row))
+    keyed, repeats = docs.withColumn(row, row_key(id_column, text_column)), exceptions.where("staying > 1")
+    kept = keyed.join(exceptions.select(row), row, "anti")
+    if not repeats.isEmpty():
+        kept = kept.unionByName(one_per_key(keyed.join(repeats.select(row), row, "semi"), [row], [], text_column))
+    return kept.drop(row)

@@ -7,7 +7,7 @@ from casario.llm import jaccard_join, queries, shingles
 from casario.llm.jaccard_join import Similarity, drop_near_copies, similar_sets, similarity_groups, size_boundary
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, as_dicts, documents, odd_documents, prose, sql_rows
-from tests.support import assert_same_rows, rows_of, values
+from tests.support import assert_same_rows, plan_of, rows_of, values
 
 COLUMNS = "doc_id n_shingles component_id"
 
@@ -37,6 +37,13 @@ def test_empty_table(spark):
     assert similarity_groups(documents(spark, [])).isEmpty()
 
 
+def test_dropping_a_few_rows_shuffles_no_text(spark):
+    rows = edited_families(seed=3)
+    remaining = drop_near_copies(documents(spark, rows))
+    assert values(remaining, "doc_id") == sorted({component for *_, component in plain.similarity_groups(rows)})
+    assert "hashpartitioning" not in plan_of(remaining)
+
+
 def test_groups_are_exact_with_hot_shingles_and_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(shingles, "MIN_HOT_SETS", 8)
     monkeypatch.setattr(jaccard_join, "TILE_SIDE", 3)
