@@ -1,14 +1,13 @@
 """Derived inputs that several queries start from."""
 
 from collections.abc import Collection
-from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casario.concurrency import side_by_side
-from casario.lineage import cached, checkpointed, written
+from casario.lineage import checkpointed, written
 from casario.operators import harvest, links, silver
 from casario.operators.captures import loaded
 from casario.operators.listings import to_bronze
@@ -55,15 +54,12 @@ def read_harvest(
         visits = read_visits(spark, data_dir, site, runs)
         return harvest.links_with_context(read_table(spark, data_dir, "search_targets", runs), visits)
 
-    def parse_pages(held: ExitStack) -> DataFrame:
-        captures = read_documents(spark, data_dir, "detail_pages", runs)
-        parsed = held.enter_context(cached(harvest.standing_listings(captures, site)))
-        parsed.count()
-        return parsed
+    def plan_parsing() -> DataFrame:
+        return harvest.standing_listings(read_documents(spark, data_dir, "detail_pages", runs), site)
 
-    with ExitStack() as held:
-        found, pages = side_by_side(spark, follow_searches, lambda: parse_pages(held))
-        return written(to_bronze(found.join(pages, list(PAGE), "left"), "run_id", "search_url"))
+    found, pages = side_by_side(spark, follow_searches, plan_parsing)
+    # Both sides come partitioned and sorted by page, so the merge adds no shuffle and the wide rows are stored once.
+    return written(to_bronze(found.join(pages.hint("merge"), list(PAGE), "left"), "run_id", "search_url"))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from casario.lineage import written
 from casario.operators.harvest import chosen_listings, standing_capture_ids
 from casario.operators.listings import extract, to_bronze
 from casario.operators.skew import lookup
-from casario.plans import extraction
+from casario.plans import extraction, inputs
 from casario.schemas import MARKET, PAGE
+from casario.site import PORTAL
 from casario.sources.tables import read_table
 from tests.support import files_under, plan_of, settings, values, write_tables
 
@@ -83,6 +84,13 @@ def test_extracted_rows_are_shuffled_once_on_their_way_to_storage(spark, tiny_di
     assert "EvalPython" not in plan_of(writes["out/rejects"][0])
 
 
+def test_harvested_rows_are_shuffled_once_and_neither_cached_nor_broadcast(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr(inputs, "written", lambda rows: rows)
+    rows = inputs.read_harvest(spark, tiny_dir, PORTAL)
+    assert sum("description" in carried for carried, _ in exchanges_of(rows, capsys)) == 1
+    assert re.search(r"\w+Join", plan_of(rows))[0] == "SortMergeJoin" and "InMemoryRelation" not in plan_of(rows)
+
+
 @pytest.mark.parametrize("partitions", [3, 24])
 def test_files_per_run_do_not_grow_with_the_shuffle_partitions(spark, tiny_dir, tmp_path, partitions):
     changes = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
