@@ -12,8 +12,10 @@ from tests.support import table_rows, values
 
 COMMON = "div span p a b li ul h1 h2 dl dd dt select option button noscript DIV".split()
 RARE = "table td svg pre template textarea iframe title script style body html head".split()
-LEAVES = ["x", " ", "\n", "a &amp; é", "1 > 0", "&#1;", "<br>", "<hr>", "<img src=x/>", "<meta>", "<!-- <p> -->", "<!x>"]
+LEAVES = ["x", " ", "\n", "a &amp; é", "1 > 0", "&#1;", "<br>", "<hr>", "<img src=x/>", "<meta>"]
+LEAVES += ["<!-- <p> -->", "<!x>"]
 LEAVES += ["<script>'<p>&lt;</p>'</script>", "<STYLE a>b>i{}</style >", "<title>&lt;</title>", "</body>", "</head>"]
+ATTRIBUTES = ["", " class='a b'", " href=&amp;", "/", ' href="a>b"', " href='<!--'"]
 DAMAGE = ["<", ">", "'", '"', "x", "<p>", "</p>", "</br>", "<li>", "<!--", "-->", "<script>", "</script>", "<!-->", "/"]
 
 
@@ -25,7 +27,7 @@ def random_markup(random: Random, depth: int) -> str:
     if not depth or random.random() < 0.3:
         return random.choice(LEAVES)
     name = random.choice(RARE if random.random() < 0.05 else COMMON)
-    attributes = random.choices(["", " class='a b'", " href=&amp;", "/", ' href="a>b"', " href='<!--'"], [9, 9, 9, 2, 1, 1])
+    attributes = random.choices(ATTRIBUTES, [9, 9, 9, 2, 1, 1])
     content = "".join(random_markup(random, depth - 1) for _ in range(random.randrange(3)))
     return f"<{name}{attributes[0]}>{content}</{name}>"
 
