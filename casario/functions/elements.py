@@ -13,7 +13,7 @@ All arrays are in document order and numbered from 0. An element has:
 
 import re
 import sys
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ PAGE_TYPE = """
 """
 
 _PAGES_AT_ONCE = 500
+_BYTES_AT_ONCE = 1 << 20
 _CLASS = re.compile(r"[^ \t\n\f\r]+")
 
 
@@ -127,27 +128,34 @@ def _flat_pages(reading: Reading, tags: pa.RecordBatch) -> pa.Array:
     return pa.record_batch(lists).to_struct_array()
 
 
+def _portions(pages: pa.Array) -> Iterator[pa.Array]:
+    """The pages in order, in slices that keep to both limits. A page that is too large for any has one to itself."""
+    bytes_before = np.append(0, np.cumsum(pc.binary_length(pages).fill_null(0).to_numpy()))
+    first = 0
+    while first < len(pages):
+        fitting = np.searchsorted(bytes_before, bytes_before[first] + _BYTES_AT_ONCE, "right") - 1 - first
+        count = min(max(int(fitting), 1), _PAGES_AT_ONCE)
+        yield pages.slice(first, count)
+        first += count
+
+
 def _listed(pages: pa.Array, attributes: Collection[str]) -> pa.Array:
-    distinct = pages.fill_null("").dictionary_encode()
-    flat, numbers = [], []
-    for first in range(0, max(len(distinct.dictionary), 1), _PAGES_AT_ONCE):
-        outline = Outline({"class", *attributes})
-        reading = _read(distinct.dictionary.slice(first, _PAGES_AT_ONCE).to_pylist(), outline)
-        flat.append(_flat_pages(reading, _tag_columns(outline, attributes)))
-        numbers.append(first + reading.pages)
-    return pa.concat_arrays(flat).take(np.argsort(np.concatenate(numbers))[distinct.indices])
+    distinct, outline = pages.fill_null("").dictionary_encode(), Outline({"class", *attributes})
+    reading = _read(distinct.dictionary.to_pylist(), outline)
+    return _flat_pages(reading, _tag_columns(outline, attributes)).take(np.argsort(reading.pages)[distinct.indices])
 
 
 def page_elements(html: Column | str, attributes: Collection[str] = ()) -> Column:
     """A page as a struct of ``PAGE_TYPE``, with entities decoded and without comments and template content.
 
-    Null HTML counts as an empty page, and copies within a batch are parsed once. Give the result a column of its own
-    before using it in several places, as each use of the expression parses anew.
+    Null HTML counts as an empty page. Pages are parsed and handed back about a megabyte at a time, as their elements
+    take several times the room of their HTML; copies within such a portion are parsed once. Give the result a column
+    of its own before using it in several places, as each use of the expression parses anew.
     """
     listed = frozenset(name.lower() for name in attributes)
 
-    def list_elements(pages: pa.Array) -> pa.Array:
-        return _listed(pages, listed)
+    def list_elements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_listed(pages, listed) for batch in batches for pages in _portions(batch))
 
     # Without the flag, Spark copies the UDF into filters on its result and parses every page twice.
     return F.arrow_udf(list_elements, PAGE_TYPE).asNondeterministic()(F.make_valid_utf8(html))
