@@ -10,8 +10,10 @@ from collections.abc import Iterator
 from dataclasses import replace
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casario.functions.selection import classes_around, text_of
 from casario.functions.text import non_empty, trimmed
@@ -191,8 +193,10 @@ def suggest_selectors(
     proposals = written(_proposals(elements, min_agreed))
     chosen = _chosen(written(_outcomes(elements, proposals)), proposals, min_agreed, max_filled_per_agreed)
     suggestions = [(list(site.fields)[number], *rest) for number, *rest in chosen]
-    schema = "field string, selector_rank int, selector string, filled long, agreed long"
-    return captures.sparkSession.createDataFrame(suggestions, schema)
+    schema = StructType.fromDDL("field string, selector_rank int, selector string, filled long, agreed long")
+    # Unlike a list of rows, an Arrow table is read without starting a second set of Python workers.
+    table = pa.table({name: [row[at] for row in suggestions] for at, name in enumerate(schema.names)})
+    return captures.sparkSession.createDataFrame(table, schema)
 
 
 def recover_fields(captures: DataFrame, suggestions: DataFrame, site: SiteProfile = PORTAL) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.support import (
     capture,
     listing_page,
     listing_url,
+    plan_of,
     rows_of,
     scrape,
     table_rows,
@@ -165,3 +166,14 @@ def test_an_old_price_is_not_suggested_as_the_price(spark, tmp_path):
         detail_pages=[capture(n, "r001", listing_url(n), html) for n, html in enumerate(pages)],
     )
     assert values(predictions.suggest_selectors(spark, data_dir), "field", "selector") == [("price", ".asking-now")]
+
+
+def test_suggestions_are_read_without_further_python_workers(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        bronze_listings=[scrape(n, 0, price="1 €") for n in range(3)],
+        detail_pages=[capture(n, "r005", listing_url(n), "<p class=a>1 €</p>") for n in range(3)],
+    )
+    suggestions = predictions.suggest_selectors(spark, data_dir)
+    assert "ExistingRDD" not in plan_of(suggestions)
+    assert values(suggestions, *suggestions.columns) == [("price", 1, ".a", 3, 3)]
