@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -45,10 +45,18 @@ def quarantine(gathered: DataFrame, rejected_records: DataFrame) -> DataFrame:
     return unusable.unionByName(rejected_records.withColumn("source", F.lit("csv")), allowMissingColumns=True)
 
 
+def _row_digest() -> Column:
+    """The SHA-256 of a row's run and bronze values. Their lengths come first, so that no two rows are spelled alike."""
+    texts = [F.col(name).cast("string") for name in RUN_BRONZE.names]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def source_totals(gathered: DataFrame, kept: DataFrame, quarantined: DataFrame) -> DataFrame:
     """For each source, how many distinct rows were ``kept``, ``superseded`` and ``quarantined``."""
+    usable = gathered.where("reason IS NULL").select("source", _row_digest().alias("digest")).distinct()
     tallies = (
-        gathered.where("reason IS NULL").distinct().selectExpr("source", "0 AS kept", "1 AS usable", "0 AS quarantined")
+        usable.selectExpr("source", "0 AS kept", "1 AS usable", "0 AS quarantined")
         .union(kept.selectExpr("source", "1", "0", "0"))
         .union(quarantined.selectExpr("source", "0", "0", "1"))
     )

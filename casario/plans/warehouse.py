@@ -16,7 +16,7 @@ from casario.plans.inputs import read_harvest, read_latest, read_silver
 from casario.schemas import RUN_BRONZE
 from casario.site import PORTAL, SiteProfile
 from casario.sources.keyed_table import KeyedTable, bucket_of
-from casario.sources.run_folders import write_runs
+from casario.sources.run_folders import run_ids, write_runs
 from casario.sources.tables import only_runs, read_documents, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -134,27 +134,31 @@ def backfill_history(
     output_dir = output_dir or new_folder(spark, "backfill_history")
     saved = only_runs(listings.saved_listing_files(read_documents(spark, data_dir, "saved_pages")), runs)
     files = read_documents(spark, data_dir, "bronze_files").withColumn("run_id", folder_run_id("file_path"))
-    harvested, records = side_by_side(
+    text_if_faulty = F.when(F.col("reason").isNotNull(), F.col("record"))
+    harvested, records, saved_rows = side_by_side(
         spark,
         lambda: read_harvest(spark, data_dir, site, runs),
-        lambda: written(archive.read_records(only_runs(files, runs))),
+        lambda: written(archive.read_records(only_runs(files, runs)).withColumn("record", text_if_faulty)),
+        lambda: written(backfill.saved_rows(saved, read_table(spark, data_dir, "crawl_runs"), site)),
     )
     sources = {
         "bronze": read_table(spark, data_dir, "bronze_listings", runs),
         "captured": harvested.dropna(subset="scraped_at"),
         "csv": archive.accepted(records),
-        "saved": backfill.saved_rows(saved, read_table(spark, data_dir, "crawl_runs"), site),
+        "saved": saved_rows,
     }
-    gathered = written(backfill.gather(sources))
-    kept, quarantined = written(backfill.history(gathered)), backfill.quarantine(gathered, archive.rejected(records))
+    gathered = backfill.gather(sources)
+    quarantined = written(backfill.quarantine(gathered, archive.rejected(records)))
     own_runs = gathered.select("run_id").union(records.select("run_id"))
-    *_, totals = side_by_side(
+    # Choosing each listing's row is the only shuffle of the gathered rows, and also deals them out evenly for writing.
+    stored, _, processed = side_by_side(
         spark,
-        lambda: write_runs(kept, f"{output_dir}/history", covering=own_runs),
+        lambda: write_runs(backfill.history(gathered), f"{output_dir}/history", covering=own_runs, gather=False),
         lambda: write_runs(quarantined, f"{output_dir}/quarantine", covering=own_runs),
-        backfill.source_totals(gathered, kept, quarantined).collect,
+        lambda: run_ids(own_runs),
     )
-    for total in sorted(totals):
+    kept = only_runs(stored, processed)
+    for total in sorted(backfill.source_totals(gathered, kept, quarantined).collect()):
         log.info("Source %s: %d rows kept, %d superseded, %d quarantined", *total)
     return kept
 
