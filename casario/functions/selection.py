@@ -134,12 +134,33 @@ def classes_around(page: Column, element: Column) -> Column:
 
     def climb(state: Column, _: Column) -> Column:
         parent = F.get(page["elements"], state["parent"])
-        return F.struct(parent["parent"].alias("parent"), F.array_union(state["seen"], parent["classes"]).alias("seen"))
+        seen = F.when(F.size(parent["classes"]) > 0, F.array_union(state["seen"], parent["classes"]))
+        return F.struct(parent["parent"].alias("parent"), seen.otherwise(state["seen"]).alias("seen"))
 
     start = F.struct(element["parent"].alias("parent"), F.array().cast("array<string>").alias("seen"))
     return F.aggregate(F.array_repeat(F.lit(0), element["depth"]), start, climb)["seen"]
 
 
+def classes_around_each(page: Column, elements: Column) -> Column:
+    """``classes_around`` for each of the elements, worked out once for all that have the same parent.
+
+    Each parent's result is repeated up to the index of the next parent, so that an element finds its own by position.
+    """
+
+    def by_parent(parents: Column) -> Column:
+        def stretch(parent: Column, number: Column) -> Column:
+            first_child, length = F.get(page["elements"], parent + 1), F.get(parents, number + 1) - parent
+            return F.array_repeat(classes_around(page, first_child), F.coalesce(length, F.lit(1)))
+
+        return F.flatten(F.transform(parents, stretch))
+
+    def looked_up(parents: Column) -> Column:
+        table = once(F.sort_array(F.array_union(F.array(F.lit(-1)), parents)), by_parent)
+        return once(table, lambda arounds: F.transform(parents, lambda parent: F.get(arounds, parent + 1)))
+
+    return once(F.transform(elements, lambda element: F.coalesce(element["parent"], F.lit(-1))), looked_up)
+
+
 def matching(page: Column, css: str) -> Column:
     """The elements that fit a selector."""
     first, *further = _steps(css)

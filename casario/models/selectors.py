@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casario.functions.selection import classes_around, text_of
+from casario.functions.selection import classes_around_each, once, text_of
 from casario.functions.text import non_empty, trimmed
 from casario.functions.urls import listing_id
 from casario.lineage import written
@@ -24,7 +24,7 @@ from casario.operators.html import as_recorded, attributes_for, first_text, from
 from casario.operators.silver import with_numeric_id
 from casario.operators.skew import first_per_key, lookup
 from casario.schemas import PAGE
-from casario.site import PORTAL, SiteProfile
+from casario.site import PORTAL, SiteProfile, TextField
 
 CAPTURE = ("source", "capture_id")
 
@@ -41,33 +41,41 @@ def _fingerprint(text: Column) -> Column:
     return F.when(text != "", F.xxhash64(text))
 
 
+def _usable(classes: str) -> Column:
+    return F.array_distinct(F.filter(classes, lambda name: name.rlike(_CLASS_NAME)))
+
+
+def _cuts(site: SiteProfile) -> tuple[list[TextField], Column]:
+    """The distinct ways in which the site's fields shorten a text, and an array with the number of each field's way."""
+    cuts = [replace(field, candidates=()) for field in site.fields.values()]
+    distinct = list(dict.fromkeys(cuts))
+    return distinct, F.lit([distinct.index(cut) for cut in cuts])
+
+
 def _parsed(captures: DataFrame, site: SiteProfile) -> DataFrame:
-    """Each loaded capture with the fingerprints of its ``values`` and its classed ``elements``.
+    """Each loaded capture with the fingerprints of its ``values``, one for each field, and its classed ``elements``.
 
     An element has its ``index``, ``tag`` and ``classes``, the classes ``around`` it, and in ``texts`` the fingerprint
-    of what each field would record for it. Like ``values``, that array is in the order of the site's fields.
+    of its text under each of the ``_cuts``.
     """
-
-    def usable(classes: Column) -> Column:
-        return F.array_distinct(F.filter(classes, lambda name: name.rlike(_CLASS_NAME)))
+    cuts, _ = _cuts(site)
 
     def columns(page: Column) -> dict[str, Column]:
-        def described(element: Column) -> Column:
+        def fingerprints(text: Column) -> Column:
+            return F.array(*(_fingerprint(as_recorded(text, cut)) for cut in cuts))
+
+        def described(element: Column, around: Column) -> Column:
             return F.struct(
                 element["index"].alias("index"),
                 element["tag"].alias("tag"),
-                usable(element["classes"]).alias("classes"),
-                usable(classes_around(page, element)).alias("around"),
-                trimmed(text_of(page, element)).alias("texts"),
+                element["classes"].alias("classes"),
+                around.alias("around"),
+                once(trimmed(text_of(page, element)), fingerprints).alias("texts"),
             )
 
-        def fingerprinted(element: Column) -> Column:
-            texts = (_fingerprint(as_recorded(element["texts"], field)) for field in site.fields.values())
-            return element.withField("texts", F.array(*texts))
-
         classed = F.filter(page["elements"], lambda element: F.size(element["classes"]) > 0)
-        values = {name: first_text(page, field) for name, field in site.fields.items()}
-        return values | {"elements": F.transform(F.transform(classed, described), fingerprinted)}
+        elements = once(classed, lambda found: F.zip_with(found, classes_around_each(page, found), described))
+        return {name: first_text(page, field) for name, field in site.fields.items()} | {"elements": elements}
 
     attributes = attributes_for([selection for field in site.fields.values() for selection in field.selections])
     values = F.array(*(_fingerprint(as_recorded(F.col(name), field)) for name, field in site.fields.items()))
@@ -101,11 +109,12 @@ def _proposals(elements: DataFrame, min_agreed: int) -> DataFrame:
     Each names a class, optionally with the ``wanted_tag`` or a ``second`` class, and optionally ``within`` a class.
     ``parts`` counts these, and ``unnamed`` the classes of the element that it leaves out.
     """
-    holds = "filter(sequence(0, size(texts) - 1), at -> values[at] IS NULL AND texts[at] = expected[at])"
+    holds = "filter(sequence(0, size(cuts) - 1), at -> values[at] IS NULL AND texts[cuts[at]] = expected[at])"
     kinds = elements.select("tag", "classes", "around", F.explode(F.expr(holds)).alias("number"))
     forms = (
         kinds.groupBy(kinds.columns)
         .count()
+        .withColumns({"classes": _usable("classes"), "around": _usable("around")})
         .selectExpr("*", "explode(classes) AS class")
         .selectExpr("*", "explode(array_append(filter(classes, other -> other > class), NULL)) AS second")
         .selectExpr("*", "explode(if(second IS NULL, array(tag, NULL), array(NULL))) AS wanted_tag")
@@ -135,7 +144,7 @@ def _outcomes(elements: DataFrame, proposals: DataFrame) -> DataFrame:
         "shown[number] AS is_shown",
         "selector",
         "index",
-        "texts[number] = expected[number] AS is_right",
+        "texts[cuts[number]] = expected[number] AS is_right",
     )
     firsts = judged.groupBy(*CAPTURE, *kind, "selector").agg(F.min_by("is_right", "index").alias("is_right"))
     finds = F.sort_array(F.collect_list(F.struct("selector", "is_right"))).alias("finds")
@@ -187,10 +196,12 @@ def suggest_selectors(
     """
     captures = captures if "source" in captures.columns else captures.withColumn("source", F.lit(""))
     pages, min_agreed = written(_parsed(captures, site)), max(min_agreed, 1)
-    shown = F.expr("transform(expected, (text, at) -> exists(elements, element -> element.texts[at] <=> text))")
-    checked = pages.join(written(_expectations(pages, bronze, site)), list(CAPTURE)).withColumn("shown", shown)
-    elements = checked.select(*CAPTURE, "values", "expected", "shown", F.inline("elements"))
-    proposals = written(_proposals(elements, min_agreed))
+    _, cuts = _cuts(site)
+    is_shown = "values[at] IS NULL AND text IS NOT NULL AND exists(elements, one -> one.texts[cuts[at]] <=> text)"
+    checked = pages.join(written(_expectations(pages, bronze, site)), list(CAPTURE)).withColumn("cuts", cuts)
+    checked = checked.withColumn("shown", F.expr(f"transform(expected, (text, at) -> {is_shown})"))
+    elements = checked.select(*CAPTURE, "cuts", "values", "expected", "shown", F.inline("elements"))
+    proposals = written(_proposals(elements.where(F.array_contains("shown", True)), min_agreed))
     chosen = _chosen(written(_outcomes(elements, proposals)), proposals, min_agreed, max_filled_per_agreed)
     suggestions = [(list(site.fields)[number], *rest) for number, *rest in chosen]
     schema = StructType.fromDDL("field string, selector_rank int, selector string, filled long, agreed long")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casario.functions.elements import page_elements
 from casario.functions.markup import CLOSE, FIRST_CODE, Outline
-from casario.functions.selection import Selection, classes_around
+from casario.functions.selection import Selection, classes_around, classes_around_each, matching
 from casario.operators.html import element_rows, from_elements, probe_selectors, select_fields, select_html
 from casario.plans import extraction
 from casario.site import TextField
@@ -164,6 +164,18 @@ def test_classes_around_an_element(spark):
     assert values(from_elements(pages, columns), "around") == [[[]] * 4 + [["a", "b"]] * 2 + [["c", "a", "b"], []]]
 
 
+@pytest.mark.parametrize("css", ["*", ".a", "i", "table"])
+def test_classes_around_many_elements_are_those_around_each(spark, css):
+    def columns(page):
+        found = matching(page, css)
+        one_by_one = F.transform(found, lambda element: classes_around(page, element))
+        return {"shared": classes_around_each(page, found), "one_by_one": one_by_one}
+
+    nested = "<div class='a b'><p><b class='c a'><i class=d></i><i></i></b></div><hr><u class=e><i class=a>"
+    rows = rows_of(from_elements(pages_of(spark, [nested, f"<html class=a>{nested * 3}", None]), columns))
+    assert len(rows) == 3 and all(row["shared"] == row["one_by_one"] for row in rows)
+
+
 def test_a_field_takes_its_first_candidate_with_text(spark):
     pages = pages_of(spark, ["<h1>\xa0</h1><h1>a</h1><h2> long text </h2>", "<h1>a</h1><h2>b</h2>", None])
     fields = {"heading": TextField(("h1", "h2"), max_chars=4, ellipsis="…"), "nothing": TextField(())}

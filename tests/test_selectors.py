@@ -4,7 +4,8 @@ import logging
 from collections import Counter, defaultdict
 from statistics import fmean
 
-from casario.plans import predictions
+from casario.models import selectors
+from casario.plans import inputs, predictions
 from casario.site import PORTAL
 from tests import brute_force
 from tests.brute_force import grouped
@@ -177,3 +178,20 @@ def test_suggestions_are_read_without_further_python_workers(spark, tmp_path):
     suggestions = predictions.suggest_selectors(spark, data_dir)
     assert "ExistingRDD" not in plan_of(suggestions)
     assert values(suggestions, *suggestions.columns) == [("price", 1, ".a", 3, 3)]
+
+
+def test_an_element_is_fingerprinted_once_per_length_and_meets_no_pattern(spark, tmp_path):
+    data_dir = write_tables(tmp_path, detail_pages=[capture(1, "r005", listing_url(1), "<p class=a>1 €</p>")])
+    pages = selectors._parsed(inputs.read_listing_captures(spark, data_dir), PORTAL)
+    [[element]] = values(pages, "elements")
+    assert len(element.texts) == 2 and "RLIKE" not in plan_of(pages)
+
+
+def test_classes_that_no_selector_can_name_are_not_proposed(spark, tmp_path):
+    pages = ["<div class='w-1/2'><p class='md:big z z'>{}</p></div>"] * 3 + ["<p class='md:big'>{}</p>"] * 3
+    data_dir = write_tables(
+        tmp_path,
+        bronze_listings=[scrape(n, 0, price=f"{n} €") for n in range(6)],
+        detail_pages=[capture(n, "r005", listing_url(n), html.format(f"{n} €")) for n, html in enumerate(pages)],
+    )
+    assert values(predictions.suggest_selectors(spark, data_dir), "selector", "filled", "agreed") == [(".z", 3, 3)]
